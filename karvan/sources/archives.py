@@ -41,9 +41,7 @@ def archive_members(archives: DataFrame, unpack: tuple[str, ...] = WORKBOOK_SUFF
     """
 
     def members(zip_bytes: bytes | None) -> Iterator[tuple[dict, int]]:
-        try:
-            archive = ZipFile(io.BytesIO(zip_bytes), metadata_encoding="utf-8")
-        except ZIP_ERRORS:
+        if (archive := _open_complete(zip_bytes)) is None:
             yield {}, 0
             return
         for member in archive.infolist():
@@ -61,5 +59,15 @@ def archive_members(archives: DataFrame, unpack: tuple[str, ...] = WORKBOOK_SUFF
     return listed.selectExpr("*", _FILE_NAME)
 
 
+def _open_complete(zip_bytes: bytes | None) -> ZipFile | None:
+    try:
+        archive = ZipFile(io.BytesIO(zip_bytes), metadata_encoding="utf-8")
+    except ZIP_ERRORS:
+        return None
+    # A workbook is a ZIP file too. In an archive that was cut short, the directory found may be a workbook's.
+    first_entry = min((member.header_offset for member in archive.infolist()), default=0)
+    return None if first_entry and zip_bytes.startswith(b"PK\x03\x04") else archive
+
+
 def _binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)

@@ -55,7 +55,8 @@ class UpsertTable:
 
         def newest(rows: DataFrame) -> DataFrame:
             values = F.struct(*(name for name in rows.columns if name not in keys))
-            return rows.groupBy(*keys).agg(F.max_by(values, "increment").alias("row")).select(*keys, "row.*")
+            latest = rows.groupBy(*keys).agg(F.max_by(values, "increment").alias("row"))
+            return latest.select(*(name if name in keys else f"row.{name}" for name in rows.columns))
 
         return cls(table, newest)
 

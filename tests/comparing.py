@@ -1,7 +1,10 @@
 """Comparing DataFrames with SQL results and with rows worked out by hand."""
 
+import csv
+import json
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +22,21 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+def read_json(folder: Path) -> list[dict]:
+    """The records of an exported JSON Lines folder, in file order."""
+    return [json.loads(line) for part in sorted(folder.glob("part-*")) for line in part.read_bytes().splitlines()]
+
+
+def read_csv(folder: Path) -> list[dict]:
+    """The records of an exported CSV folder, in file order. Each file must have a byte-order mark."""
+    records = []
+    for part in sorted(folder.glob("part-*")):
+        with part.open(encoding="utf-8", newline="") as lines:
+            assert lines.read(1) == "\N{BYTE ORDER MARK}"
+            records += csv.DictReader(lines)
+    return records
+
+
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
