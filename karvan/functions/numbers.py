@@ -15,7 +15,7 @@ def stable_sum(name: str) -> Column:
 
 
 def rounded(name: str, places: int = 6) -> Column:
-    """A double column to ``places`` decimals. Unlike ``F.round``, this builds no decimal object per row."""
+    """A double column to ``places`` decimals. Unlike Spark's own function, it builds no object per row."""
     return F.expr(f"rint(`{name}` * 1e{places}) / 1e{places} + 0d").alias(name)
 
 

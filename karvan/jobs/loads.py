@@ -82,7 +82,7 @@ class Load:
         """Stage the landed extract without reading the source, then retire the landing."""
         landing, batch = self._warehouse.landing, (self.feed.batch_type, self.batch_id)
         with self._recording_failure():
-            count = self._stage(landing.read(*batch), landing.manifest(*batch)["row_count"])
+            count = self._stage(*landing.open(*batch))
             landing.retire(*batch)
             return count
 

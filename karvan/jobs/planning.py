@@ -150,7 +150,8 @@ def plan_with_exceptions(
     standard = score_products(allocate_exact(planning_model(grid, settings))).selectExpr(
         "product_id", "total_quantity as standard_quantity", "objective as standard_objective"
     )
-    compared = scores.select("product_id", "status", *effects, "total_quantity", "objective").join(standard, "product_id")
+    outcomes = scores.select("product_id", "status", *effects, "total_quantity", "objective")
+    compared = outcomes.join(standard, "product_id")
     return compared.withColumns({name: rounded(name) for name, kind in compared.dtypes if kind == "double"})
 
 

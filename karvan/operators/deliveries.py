@@ -69,7 +69,7 @@ def delivery_snapshot_by_month(
         for month in months
     ]
     by_name = _by_name(received(staged)).agg(F.array(*snapshots).alias("months"))
-    rows = with_ids(by_name, products, distributors).select(*PAIR, F.inline("months"))
+    rows = with_ids(by_name, products, distributors).select(*PAIR, F.inline_outer("months"))
     return rows.select("snapshot_yyyymm", "snapshot_date", *PAIR, *MEASURES)
 
 

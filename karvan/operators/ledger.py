@@ -49,8 +49,8 @@ def rejected_events(events: DataFrame) -> DataFrame:
         when not complete then 'blank_status'
         when started is null then 'never_started'
     end as reason"""
-    judged = others.distinct().join(started, "batch_id", "left")
-    return judged.selectExpr("event_id", "batch_id", "event_kind", "event_at", reason).dropna(subset="reason")
+    checked = others.distinct().join(started, "batch_id", "left")
+    return checked.selectExpr("event_id", "batch_id", "event_kind", "event_at", reason).dropna(subset="reason")
 
 
 def left_running(states: DataFrame, started_before: datetime) -> DataFrame:

@@ -32,7 +32,8 @@ def parse_manifests(files: DataFrame) -> DataFrame:
     schema = f"array<struct<seal string, {', '.join(f'{name} variant' for name in _FIELDS)}>>"
     strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
     whole = "size(objects) = 2 and get(objects, 1).seal = md5(manifest_json)"
-    parsed = with_formulas(files, objects=f"from_json({sealed}, '{schema}', {strict})")
+    # Parsing inside a generator keeps later filters from being pushed down as further copies of the parser.
+    parsed = with_formulas(files, objects=f"explode(array(from_json({sealed}, '{schema}', {strict})))")
     parsed = with_formulas(parsed, manifest=f"if({whole}, get(objects, 0), null)")
     fields = parsed.selectExpr(
         "batch_id",
@@ -58,4 +59,4 @@ def _text(field: str) -> str:
 
 
 def _integer(field: str) -> str:
-    return f"try_cast(to_json(manifest.{field}) as bigint)"
+    return f"if(schema_of_variant(manifest.{field}) = 'BIGINT', bigint(manifest.{field}), null)"

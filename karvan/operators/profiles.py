@@ -1,7 +1,6 @@
 """Profiles of the stock source, staging and snapshots, for checking a load before and after it runs."""
 
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -104,7 +104,9 @@ def _history(month: JalaliMonth, since: date) -> Column:
         f"sum(if(months_back = {back} and as_of_datetime >= date'{since}', sales_qty, null))"
         for back in range(1, earlier_months + 1)
     )
-    return F.expr(f"array_compact(array({', '.join(sums)}))")
+    # Does what array_compact does, but keeps the aggregation in generated code.
+    present = ", ".join(f"nvl2({total}, array({total}), array())" for total in sums)
+    return F.expr(f"concat({present})")
 
 
 def _averages(history: str) -> list[Column]:

@@ -5,7 +5,9 @@ advances all of its chains together, one array operation per step.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,23 +15,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError
+from karvan.plans.grid import by_product
 from karvan.plans.proportional import allocate_proportional
 from karvan.plans.rules import PRODUCT_WINDOW
-from karvan.runtime import task_count
+from karvan.plans.settings import SOFT_RULES
 
 # A product with more pairs than this is annealed as several chains, each with its share of supply and target.
 MAX_CHAIN_PAIRS = 1024
 
-_PAIR_INPUTS = ("eligible", "start_quantity", "demand_gap", "delivery_low", "delivery_high", "chain_share")
-_PRODUCT_INPUTS = (
+_SEARCH_INPUTS = (
+    "eligible",
+    "start_quantity",
+    "chain_share",
     "supply_limit",
-    "factory_supply",
+    "demand_gap",
     "target_gap",
-    "weight_demand",
-    "weight_target_units",
-    "weight_smoothing",
-    "weight_shipment",
+    "delivery_low",
+    "delivery_high",
+    *SOFT_RULES.values(),
 )
+# How many moves are drawn at once: enough to spread numpy's cost per call, few enough to stay in cache.
+_MOVES_PER_DRAW = 8192
 
 
 @dataclass(frozen=True)
@@ -88,91 +94,109 @@ def allocate_annealed(model: DataFrame, schedule: Schedule = SCHEDULES["default"
         best = _anneal(columns, sizes, chain_keys.to_numpy(), schedule, seed)
         return pa.ListArray.from_arrays(np.concatenate([[0], sizes.cumsum()]), best)
 
-    start = allocate_proportional(model.repartition(task_count(model.sparkSession), "product_id"))
     place = "row_number() over (partition by product_id, scenario order by distributor_id) - 1"
-    eligible_share = f"try_divide(int(eligible), count_if(eligible) over {PRODUCT_WINDOW})"
-    rows = start.selectExpr(
-        "not eligible as idle",
+    equal_share = f"try_divide(int(eligible), count_if(eligible) over {PRODUCT_WINDOW})"
+    rows = allocate_proportional(by_product(model)).selectExpr(
         "* except (quantity)",
         f"{schedule.initial_scale!r}d * quantity as start_quantity",
-        f"coalesce(if(factory_supply > 0, quantity / factory_supply, {eligible_share}), 0) as chain_share",
+        f"coalesce(if(factory_supply > 0, quantity / factory_supply, {equal_share}), 0) as chain_share",
         f"({place}) div {MAX_CHAIN_PAIRS} as chain_no",
     )
-    # Sorting puts a chain's eligible pairs first, in the order of their ids.
-    members = F.struct("idle", "distributor_id", *(c for c in rows.columns if c not in ("idle", "distributor_id")))
-    chains = rows.groupBy("product_id", "scenario", "chain_no").agg(F.sort_array(F.collect_list(members)).alias("pairs"))
-    inputs = F.arrays_zip(*(F.col(f"pairs.{name}").alias(name) for name in _PAIR_INPUTS + _PRODUCT_INPUTS))
-    searched = chains.select("pairs", search(inputs, F.xxhash64("product_id", "chain_no")).alias("quantity"))
-    pairs = searched.select(F.inline(F.arrays_zip("pairs", "quantity"))).select("pairs.*", "quantity")
-    return pairs.selectExpr(*model.columns, "start_quantity", "quantity", "status")
+    in_order = "sort_array(collect_list(struct(distributor_id as position, * except (product_id)))) as pairs"
+    chains = rows.groupBy("product_id", "scenario", "chain_no").agg(F.expr(in_order))
+    inputs = F.expr(f"transform(pairs, pair -> struct({', '.join(f'pair.{name}' for name in _SEARCH_INPUTS)}))")
+    searched = chains.withColumn("quantity", search(inputs, F.xxhash64("product_id", "chain_no")))
+    pairs = searched.selectExpr("product_id", "inline(arrays_zip(pairs, quantity))")
+    return pairs.select("product_id", "pairs.*", "quantity").drop("position", "chain_share", "chain_no")
+
+
+class _Move(NamedTuple):
+    """One step's proposal for every chain. ``pairs`` has two rows: who gives in a transfer, and who is changed."""
+
+    pairs: np.ndarray
+    is_transfer: np.ndarray
+    length: np.ndarray
+    tolerated_rise: np.ndarray
+
+
+class _Chains:
+    """The current and the best plan of many chains, whose pairs lie end to end in flat arrays."""
+
+    def __init__(self, pairs: dict[str, np.ndarray], sizes: np.ndarray):
+        self.sizes, self.starts = sizes, sizes.cumsum() - sizes
+        self._pairs = pairs
+        self._weights = {rule: pairs[weight][self.starts] for rule, weight in SOFT_RULES.items()}
+        share = self._sum(pairs["chain_share"]).clip(np.finfo(float).tiny, 1)
+        self._limit, self._target_gap = (pairs[name][self.starts] * share for name in ("supply_limit", "target_gap"))
+        wanted = self._sum(np.maximum(pairs["demand_gap"], pairs["delivery_low"]).clip(min=0))
+        self.scale = np.where(np.isfinite(self._limit), self._limit, np.maximum(wanted, self._target_gap))
+
+        self._current, self.best = pairs["start_quantity"].copy(), pairs["start_quantity"].copy()
+        self._total, self._above_best = self._sum(self._current), np.zeros(len(sizes))
+
+    def attempt(self, move: _Move) -> None:
+        """Shorten each move to what the hard rules allow, and make it if it raises the cost little enough."""
+        before = self._current.take(move.pairs)
+        available = np.where(move.is_transfer, before[0], np.maximum(self._limit - self._total, 0))
+        change = np.maximum(np.minimum(move.length, available), -before[1])
+        given = change * move.is_transfer
+        after, total = before + (-given, change), self._total + (change - given)
+        rise = self._rise(move.pairs, before, after, total)
+
+        made = np.flatnonzero(rise <= move.tolerated_rise)
+        self._current[move.pairs[0].take(made)] = after[0].take(made)
+        self._current[move.pairs[1].take(made)] = after[1].take(made)
+        self._total[made] = total.take(made)
+        self._above_best[made] += rise.take(made)
+        if (improved := self._above_best < -1e-9).any():
+            np.copyto(self.best, self._current, where=improved.repeat(self.sizes))
+            self._above_best[improved] = 0
+
+    def _rise(self, where: np.ndarray, before: np.ndarray, after: np.ndarray, total: np.ndarray) -> np.ndarray:
+        gap, low, high = (self._pairs[name].take(where) for name in ("demand_gap", "delivery_low", "delivery_high"))
+        unmet = np.minimum(before, gap) - np.minimum(after, gap)
+        unusual = np.minimum(before, low) - np.minimum(after, low) + np.maximum(after, high) - np.maximum(before, high)
+        off_target = np.minimum(self._total, self._target_gap) - np.minimum(total, self._target_gap)
+        return (
+            self._weights["demand_coverage"] * (unmet[0] + unmet[1])
+            + self._weights["delivery_smoothing"] * (unusual[0] + unusual[1])
+            + self._weights["target_units"] * off_target
+            + self._weights["shipment"] * (total - self._total)
+        )
+
+    def _sum(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(np.arange(len(self.sizes)).repeat(self.sizes), values)
+
+
+def _moves(chains: _Chains, keys: np.ndarray, schedule: Schedule, seed: int) -> Iterator[_Move]:
+    """Draw the moves of all steps. Chains share one stream of random numbers; each scrambles it with its key."""
+    stream = np.random.default_rng(seed).integers(1 << 32, size=(6, schedule.steps, 1), dtype=np.uint32)
+    temperatures = schedule.initial_temp * schedule.cooling_rate ** np.arange(schedule.steps)[:, None]
+    scramblers, steps_per_draw = keys.astype(np.uint32) | 1, math.ceil(_MOVES_PER_DRAW / len(keys))
+    for first_step in range(0, schedule.steps, steps_per_draw):
+        steps = slice(first_step, first_step + steps_per_draw)
+        kind, pick, skip, reach, direction, luck = (numbers[steps] * scramblers * 2.0**-32 for numbers in stream)
+        changed = (pick * chains.sizes).astype(int)
+        giver = changed + 1 + (skip * (chains.sizes - 1)).astype(int)
+        giver -= chains.sizes * (giver >= chains.sizes)
+        is_transfer = (kind < schedule.transfer_fraction) & (chains.sizes > 1)
+        upward = is_transfer | (direction >= (1 + schedule.decrease_bias) / 2)
+        # Most moves are far shorter than the longest, as supply often dwarfs what any one pair wants.
+        length = schedule.step_scale * chains.scale * reach * reach * reach * (2.0 * upward - 1)
+        pairs = chains.starts + np.stack([giver, changed], axis=1)
+        yield from map(_Move, pairs, is_transfer, length, -temperatures[steps] * np.log(1 - luck))
 
 
 def _anneal(
-    columns: dict[str, np.ndarray], sizes: np.ndarray, chain_keys: np.ndarray, schedule: Schedule, seed: int
+    columns: dict[str, np.ndarray], sizes: np.ndarray, keys: np.ndarray, schedule: Schedule, seed: int
 ) -> np.ndarray:
-    """Anneal chains that lie end to end in ``columns``, and return the best quantity of every pair."""
+    """The best quantity of every pair of some chains. Pairs that can't be supplied take no part."""
     result = columns["start_quantity"].copy()
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    free = np.flatnonzero(columns["eligible"] & (columns["supply_limit"] > 0))
-    if not len(free):
-        return result
-    pair = {name: values[free] for name, values in columns.items()}
-    chain_ids, first, chain_of, count = np.unique(
-        owner[free], return_index=True, return_inverse=True, return_counts=True
-    )
-    chain = {name: pair[name][first] for name in _PRODUCT_INPUTS}
-
-    share = np.clip(np.bincount(chain_of, pair["chain_share"]), np.finfo(float).tiny, 1)
-    limit, target_gap = chain["supply_limit"] * share, chain["target_gap"] * share
-    wanted = np.bincount(chain_of, np.maximum(pair["demand_gap"], pair["delivery_low"]).clip(min=0))
-    longest_move = schedule.step_scale * np.where(np.isfinite(limit), limit, np.maximum(wanted, target_gap))
-
-    def pair_cost(where: np.ndarray, quantity: np.ndarray) -> np.ndarray:
-        unmet = np.maximum(pair["demand_gap"][where] - quantity, 0)
-        below = np.maximum(pair["delivery_low"][where] - quantity, 0)
-        above = np.maximum(quantity - pair["delivery_high"][where], 0)
-        return pair["weight_demand"][where] * unmet + pair["weight_smoothing"][where] * (below + above)
-
-    def total_cost(total: np.ndarray) -> np.ndarray:
-        return chain["weight_shipment"] * total + chain["weight_target_units"] * np.maximum(target_gap - total, 0)
-
-    current = pair["start_quantity"].copy()
-    best, total = current.copy(), np.bincount(chain_of, current)
-    costs, above_best = pair_cost(np.arange(len(free)), current), np.zeros(len(first))
-
-    # All chains share one stream of random numbers, and each scrambles it with its own key.
-    stream = np.random.default_rng(seed)
-    scramblers = chain_keys[chain_ids].view(np.uint64) | np.uint64(1)
-    for step in range(schedule.steps):
-        bits = stream.integers(1 << 64, size=(6, 1), dtype=np.uint64) * scramblers
-        kind, pick, pick_other, reach, direction, luck = (bits >> np.uint64(32)) * 2.0**-32
-
-        one = (pick * count).astype(int)
-        other = (one + 1 + (pick_other * (count - 1)).astype(int)) % count
-        both = first + np.array([other, one])
-        before = current[both]
-        transfer = (kind < schedule.transfer_fraction) & (count > 1)
-        downward = ~transfer & (direction < (1 + schedule.decrease_bias) / 2)
-        # Most moves are far shorter than the longest, as supply often dwarfs what any one pair wants.
-        length = longest_move * np.exp(-7 * reach * reach)
-        available = np.where(transfer, before[0], np.maximum(limit - total, 0))
-        change = np.where(downward, -np.minimum(length, before[1]), np.minimum(length, available))
-
-        after = before + np.array([-change * transfer, change])
-        new_costs, new_total = pair_cost(both, after), total + change * ~transfer
-        rise = new_costs - costs[both]
-        rise = rise[0] + rise[1] + total_cost(new_total) - total_cost(total)
-        temperature = schedule.initial_temp * schedule.cooling_rate**step
-        taken = np.flatnonzero(rise <= -temperature * np.log1p(-luck))
-
-        for side in (0, 1):
-            moved = both[side][taken]
-            current[moved], costs[moved] = after[side][taken], new_costs[side][taken]
-        total[taken] = new_total[taken]
-        above_best[taken] += rise[taken]
-        if (improved := above_best < -1e-9).any():
-            np.copyto(best, current, where=improved[chain_of])
-            above_best[improved] = 0
-
-    result[free] = best
+    free = columns["eligible"] & (columns["supply_limit"] > 0)
+    if free.any():
+        active, free_sizes = np.unique(np.arange(len(sizes)).repeat(sizes)[free], return_counts=True)
+        chains = _Chains({name: values[free] for name, values in columns.items()}, free_sizes)
+        for move in _moves(chains, keys[active], schedule, seed):
+            chains.attempt(move)
+        result[free] = chains.best
     return result

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError
 from karvan.operators.reshape import with_formulas
+from karvan.plans.grid import by_product
 from karvan.plans.scoring import pair_cost
-from karvan.runtime import task_count
 from karvan.schemas import PAIR
 
 POINTS = 500
@@ -20,7 +20,7 @@ def pair_cost_curve(plan: DataFrame, points: int = POINTS) -> DataFrame:
     """For each eligible pair, its own coverage and cost at ``points`` evenly spaced shipments."""
     landmarks = "coverage_ratio * demand, delivery_high, quantity"
     pairs = with_formulas(plan.where("eligible"), axis=f"greatest(factory_supply, 1.5 * greatest({landmarks}))")
-    return _along_axis(pairs, PAIR, points).selectExpr(
+    return _along_axis(pairs, points).selectExpr(
         "scenario", *PAIR, "point_no", "quantity", "quantity + inventory as coverage", f"{pair_cost()} as cost"
     )
 
@@ -38,7 +38,7 @@ def product_cost_curve(plan: DataFrame, points: int = POINTS) -> DataFrame:
         f"weight_shipment * quantity + {OVERSUPPLY_PENALTY} * greatest(quantity - factory_supply, 0)"
         " + weight_target_units * greatest(target_coverage - (quantity + total_inventory), 0)"
     )
-    return _along_axis(products, ["product_id"], points).selectExpr(
+    return _along_axis(products, points).selectExpr(
         "scenario",
         "product_id",
         "point_no",
@@ -50,10 +50,9 @@ def product_cost_curve(plan: DataFrame, points: int = POINTS) -> DataFrame:
     )
 
 
-def _along_axis(rows: DataFrame, keys: list[str], points: int) -> DataFrame:
+def _along_axis(rows: DataFrame, points: int) -> DataFrame:
     """Repeat each row for quantities from 0 to its ``axis``, after spreading the rows over all tasks."""
     if points < 2:
         raise ConfigurationError("A curve needs at least two points")
-    spread = rows.repartition(task_count(rows.sparkSession), *keys)
-    numbered = with_formulas(spread, point_no=f"explode(sequence(0, {points - 1}))")
+    numbered = with_formulas(by_product(rows), point_no=f"explode(sequence(0, {points - 1}))")
     return with_formulas(numbered, quantity=f"greatest(axis, {_SHORTEST_AXIS}) * point_no / {points - 1}")

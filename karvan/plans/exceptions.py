@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from karvan.errors import ConfigurationError
 from karvan.operators.integrity import require_key
 from karvan.operators.reshape import with_formulas
-from karvan.plans.grid import unobserved_pairs, with_pair_values
+from karvan.plans.grid import planned_distributors, unobserved_pairs, with_pair_values
 from karvan.plans.rules import with_scenarios, with_thresholds
 from karvan.plans.settings import NUMBERS, RULES, SOFT_RULES, Settings
 from karvan.schemas import PAIR
@@ -32,10 +32,9 @@ def model_with_exceptions(
 
     listed = with_pair_values(grid, whitelist.select(*PAIR).distinct().withColumn("whitelisted", F.lit(True)))
     if "delivery_history" in settings.rules_off or "rules_off" in overrides.columns:
-        open_to_all = _with_own_settings(grid.select("product_id").distinct(), settings, overrides).where(
-            "array_contains(rules_off, 'delivery_history')"
-        )
-        newcomers = unobserved_pairs(grid, open_to_all).join(whitelist, PAIR, "left_anti")
+        products = _with_own_settings(grid, settings, overrides)
+        open_to_all = products.where("array_contains(rules_off, 'delivery_history')").select(grid.columns)
+        newcomers = unobserved_pairs(open_to_all, planned_distributors(grid)).join(whitelist, PAIR, "left_anti")
         listed = listed.unionByName(newcomers.withColumn("whitelisted", F.lit(False)))
     model = with_thresholds(_with_own_settings(listed, settings, overrides))
     return with_formulas(model, eligible="eligible or whitelisted")

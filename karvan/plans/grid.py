@@ -6,10 +6,11 @@ all zeros and never eligible. Every row carries its product's figures.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from karvan.operators import extracts
@@ -19,14 +20,13 @@ from karvan.operators.inventory import distributor_snapshot, factory_snapshot
 from karvan.operators.reshape import stack, with_formulas
 from karvan.operators.sales import sales_snapshot
 from karvan.operators.targets import target_snapshot
+from karvan.runtime import task_count
 from karvan.schemas import PAIR
 from karvan.sources.inputs import Inputs
 
 PRODUCT_FIGURES = ["factory_supply", "target_units", "total_inventory", "total_sales_mtd", "remaining_target"]
 MAX_LISTED_DISTRIBUTORS = 4096
 
-# Columns of the grid, and of the reports made from it, that all rows of a product share.
-_SAME_FOR_PRODUCT = {"scenario", "product_id", "product", "product_en", "product_quantity", *PRODUCT_FIGURES}
 _SUMMED = {
     "inventory": "bigint",
     "sales_ma_3": "decimal(18,4)",
@@ -65,6 +65,11 @@ class Snapshots:
         )
 
 
+def by_product(rows: DataFrame) -> DataFrame:
+    """Spread rows over all tasks by product. Spark skips the shuffle if they lie that way already."""
+    return rows.repartition(task_count(rows.sparkSession), "product_id")
+
+
 def planning_grid(snapshots: Snapshots) -> DataFrame:
     """Assemble the grid in one shuffle. Whatever a snapshot lacks is 0 or false."""
     figures = stack(
@@ -75,7 +80,7 @@ def planning_grid(snapshots: Snapshots) -> DataFrame:
         snapshots.targets.selectExpr("product_id", "target_quantity as target_units"),
     )
     rows = (
-        figures.repartition("product_id")
+        by_product(figures)
         .groupBy(*PAIR)
         .agg(
             F.expr("distributor_id is not null as observed"),
@@ -109,50 +114,48 @@ def product_position(grid: DataFrame) -> DataFrame:
     return products.agg(F.count_if("has_delivery_last_6m").alias("eligible_distributors"))
 
 
-def unobserved_pairs(grid: DataFrame, only_products: DataFrame | None = None) -> DataFrame:
-    """Rows of zeros for the pairs of a planned product and a planned distributor that no snapshot knows.
+def unobserved_pairs(
+    grid: DataFrame, distributors: DataFrame, per_product: Sequence[str] = PRODUCT_FIGURES
+) -> DataFrame:
+    """The rows that the products of ``grid`` lack to have one for each of ``distributors``.
 
-    Planning doesn't need them, only reports that list every pair. ``grid`` is read twice, so store it first.
+    They have the product's values in the columns ``per_product``, and zeros in all others.
     """
-    wanted = grid if only_products is None else grid.join(only_products, "product_id", "left_semi")
-    shared = [name for name in grid.columns if name in _SAME_FOR_PRODUCT]
-    products = wanted.groupBy(*shared)
-    distributors = planned_distributors(grid)
-    listed = distributors.take(MAX_LISTED_DISTRIBUTORS + 1)
+    products = grid.groupBy("product_id", *per_product)
+    listed = sorted(row.distributor_id for row in distributors.take(MAX_LISTED_DISTRIBUTORS + 1))
     if len(listed) <= MAX_LISTED_DISTRIBUTORS:
-        everyone = f"cast(array({', '.join(str(row.distributor_id) for row in sorted(listed))}) as array<bigint>)"
+        everyone = f"cast(array({', '.join(map(str, listed))}) as array<bigint>)"
         absent = products.agg(F.expr(f"array_except({everyone}, collect_set(distributor_id)) as absent"))
         missing = absent.withColumn("distributor_id", F.explode("absent"))
     else:
-        # Too many to list: each product meets them in buckets of bounded size, through a shuffle.
+        # Too many to list: each product meets them in small buckets, through a shuffle.
         buckets = math.ceil(distributors.count() / math.isqrt(MAX_LISTED_DISTRIBUTORS))
         bucketed = with_formulas(distributors, bucket=f"int(pmod(xxhash64(distributor_id), {buckets}))")
         copies = with_formulas(products.count(), bucket=f"explode(sequence(0, {buckets - 1}))")
         missing = copies.join(bucketed, "bucket").join(grid, PAIR, "left_anti")
-    zeros = (f"{zero} as {name}" for name, zero in _pair_zeros(grid).items())
-    return missing.selectExpr(*shared, "distributor_id", *zeros)
+    zeros = (f"{zero} as {name}" for name, zero in _zeros(grid, per_product).items())
+    return missing.selectExpr(*PAIR, *per_product, *zeros)
+
 
+def fill_grid(grid: DataFrame, per_product: Sequence[str] = PRODUCT_FIGURES) -> DataFrame:
+    """Give every planned product a row for every planned distributor, for reports that list all pairs.
 
-def fill_grid(grid: DataFrame) -> DataFrame:
-    """A stored grid with its ``unobserved_pairs`` added."""
-    return grid.unionByName(unobserved_pairs(grid))
+    ``grid`` is read several times, so store it first. The new rows are made after the last shuffle.
+    """
+    return grid.unionByName(unobserved_pairs(grid, planned_distributors(grid), per_product))
 
 
-def with_pair_values(grid: DataFrame, values: DataFrame, every_pair: bool = False) -> DataFrame:
+def with_pair_values(grid: DataFrame, values: DataFrame) -> DataFrame:
     """Add the columns of ``values``, which has one row per pair, to a stored grid; 0 where it has none.
 
-    An unobserved pair gets a row if it has values, or if ``every_pair`` is wanted. Values of unplanned products
-    and distributors are ignored.
+    An unobserved pair that has values gets a row. Values of unplanned products and distributors are ignored.
     """
-    relevant = values.join(planned_distributors(grid), "distributor_id", "left_semi")
-    joined = (fill_grid(grid) if every_pair else grid).join(relevant, PAIR, "full")
-    product = Window.partitionBy("product_id")
-    planned = joined.withColumns({name: F.max(name).over(product) for name in PRODUCT_FIGURES})
-    filled = {name: f"coalesce({name}, {zero})" for name, zero in _pair_zeros(joined).items()}
-    return with_formulas(planned.where("factory_supply is not null"), **filled)
-
-
-def _pair_zeros(rows: DataFrame) -> dict[str, str]:
-    """SQL for the 0, or false, of each column that belongs to a pair."""
-    others = {"distributor_id", *_SAME_FOR_PRODUCT}
-    return {name: f"cast(0 as {kind})" for name, kind in rows.dtypes if name not in others}
+    joined = grid.join(values.join(planned_distributors(grid), "distributor_id", "left_semi"), PAIR, "full")
+    shared = {name: f"max({name}) over (partition by product_id)" for name in PRODUCT_FIGURES}
+    own = {name: f"coalesce({name}, {zero})" for name, zero in _zeros(joined, PRODUCT_FIGURES).items()}
+    return with_formulas(by_product(joined), **shared, **own).where("factory_supply is not null")
+
+
+def _zeros(rows: DataFrame, per_product: Sequence[str]) -> dict[str, str]:
+    """SQL for the 0, or false, of each column that describes a pair."""
+    return {name: f"cast(0 as {kind})" for name, kind in rows.dtypes if name not in (*PAIR, *per_product)}

@@ -38,7 +38,9 @@ def plan_detail(plan: DataFrame, products: DataFrame, distributors: DataFrame) -
         "scenario", *PAIR, *(name if name == "has_delivery_last_6m" else two_places(name) for name in figures)
     )
     # Product names are joined while the plan is still sparse.
-    named = with_distributor_labels(pairs_of(fill_grid(with_product_labels(shown, products))), distributors)
+    per_product = ["scenario", "product", "product_en", "product_quantity", "target_units", "factory_supply"]
+    every_pair = pairs_of(fill_grid(with_product_labels(shown, products), per_product))
+    named = with_distributor_labels(every_pair, distributors)
     return named.select("scenario", *PAIR, "distributor", "product", "product_en", *figures)
 
 

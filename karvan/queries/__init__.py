@@ -1,8 +1,8 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` that return a DataFrame.
 
-``data_dir`` holds the input tables as ``NAME.parquet`` and is never changed. A query that stores anything does
-so under ``output``, by default a new folder in the cluster's scratch space. Beside each module, ``*_sql`` states
-the same results in DuckDB's SQL, and the tests compare the two.
+``data_dir`` holds the input tables as ``NAME.parquet`` and is never changed. Tables are stored under
+``warehouse_dir`` and reports under ``output``; each defaults to a new folder in the cluster's scratch space.
+Beside each module, ``*_sql`` states the same results in DuckDB's SQL, and the tests compare the two.
 """
 
 from datetime import date

@@ -1,4 +1,4 @@
-"""Loading the feeds, whole or step by step. ``output`` is the warehouse to load into."""
+"""Loading the feeds, whole or step by step. ``warehouse_dir`` is the warehouse to load into."""
 
 import logging
 from dataclasses import asdict
@@ -28,55 +28,55 @@ _STAGING_COLUMNS = ("batch_id", "ingested_at", "source_table")
 
 
 def refresh_factory_inventory(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the factory stock dated after all that is staged, and return the published stock per product."""
     inputs = ParquetFolder(spark, data_dir)
-    warehouse = Warehouse(spark, output).adopt(inputs, "stg_factory_inventory")
+    warehouse = Warehouse(spark, warehouse_dir).adopt(inputs, "stg_factory_inventory")
     return _published(Load(feeds.FACTORY_INVENTORY, inputs, warehouse, day, LoadMode.INCREMENTAL))
 
 
 def refresh_factory_inventory_direct(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The short factory stock job: no landing, and rows of zero or unknown stock are kept."""
-    return _published(_open(feeds.RAW_FACTORY_INVENTORY, spark, data_dir, day, output))
+    return _published(_open(feeds.RAW_FACTORY_INVENTORY, spark, data_dir, day, warehouse_dir))
 
 
 def refresh_distributor_inventory(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load one day's distributor stock, and return the published stock per pair."""
-    return _published(_open(feeds.DISTRIBUTOR_INVENTORY, spark, data_dir, day, output, LoadMode.SINGLE_DATE))
+    return _published(_open(feeds.DISTRIBUTOR_INVENTORY, spark, data_dir, day, warehouse_dir, LoadMode.SINGLE_DATE))
 
 
 def refresh_sales_snapshot(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Reload the rolling sales window, and return the published month-to-date sales and averages."""
-    return _published(_open(feeds.SALES, spark, data_dir, day, output))
+    return _published(_open(feeds.SALES, spark, data_dir, day, warehouse_dir))
 
 
 def refresh_target_snapshot(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Reload the Jalali year's targets, and return the published targets of the current month."""
-    return _published(_open(feeds.TARGETS, spark, data_dir, day, output))
+    return _published(_open(feeds.TARGETS, spark, data_dir, day, warehouse_dir))
 
 
 def refresh_delivery_snapshot(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the factories' workbooks, and return the published mean delivery and eligibility of each pair."""
-    return _published(_open(feeds.DELIVERIES, spark, data_dir, day, output))
+    return _published(_open(feeds.DELIVERIES, spark, data_dir, day, warehouse_dir))
 
 
 def refresh_all_feeds(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The daily load: run all five feeds, each as its own batch, and return their outcomes."""
     inputs = ParquetFolder(spark, data_dir)
-    warehouse = Warehouse(spark, output).adopt(inputs, "stg_factory_inventory")
+    warehouse = Warehouse(spark, warehouse_dir).adopt(inputs, "stg_factory_inventory")
     outcomes = [
         vars(outcome) | asdict(outcome.changes) | {"total_count": outcome.changes.total_count}
         for outcome in refresh_feeds(inputs, warehouse, day)
@@ -87,10 +87,10 @@ def refresh_all_feeds(
 
 
 def publish_staged_deliveries(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish the delivery snapshot from the rows already staged, of any batch, and return it."""
-    inputs, warehouse, feed = ParquetFolder(spark, data_dir), Warehouse(spark, output), feeds.DELIVERIES
+    inputs, warehouse, feed = ParquetFolder(spark, data_dir), Warehouse(spark, warehouse_dir), feeds.DELIVERIES
     snapshot = warehouse.table(feed.snapshot_table)
     batch_id = warehouse.ledger.start(feed.batch_type, triggered_by="publish from staging")
     with warehouse.ledger.recording_failure(batch_id):
@@ -100,10 +100,10 @@ def publish_staged_deliveries(
     return snapshot.read().drop("batch_id", "created_at")
 
 
-def publish_staged_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def publish_staged_batch(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the newest staged batch of factory stock for its newest date, unless it is inconsistent."""
     inputs, feed = ParquetFolder(spark, data_dir), feeds.FACTORY_INVENTORY
-    warehouse = Warehouse(spark, output).adopt(
+    warehouse = Warehouse(spark, warehouse_dir).adopt(
         inputs, feed.staging_table, feed.snapshot_table, "batch_events", "extract_manifests"
     )
     nothing = report_frame(spark, [], f"{feed.snapshot_schema}, batch_id bigint")
@@ -122,10 +122,10 @@ def publish_staged_batch(spark: SparkSession, data_dir: str, output: str | None
 
 
 def land_extracts(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Land each table feed's extract, ask for it again, then force it; return the manifest after each request."""
-    inputs, warehouse = ParquetFolder(spark, data_dir), Warehouse(spark, output)
+    inputs, warehouse = ParquetFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
 
     def land(feed: feeds.Feed) -> list[dict]:
         load = Load(feed, inputs, warehouse, day, LoadMode.FULL)
@@ -142,43 +142,43 @@ def land_extracts(
 
 
 def stage_inventory_incremental(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Add the factory stock dated after staging's high-water mark as a new batch, and return that batch."""
     inputs = ParquetFolder(spark, data_dir)
-    warehouse = Warehouse(spark, output).adopt(inputs, "stg_factory_inventory")
+    warehouse = Warehouse(spark, warehouse_dir).adopt(inputs, "stg_factory_inventory")
     load = Load(feeds.FACTORY_INVENTORY, inputs, warehouse, day, LoadMode.INCREMENTAL)
     window = {"load_type": F.lit(load.window.mode.name), "since_date": F.lit(load.window.since).cast("date")}
     return _staged(load).withColumns(window)
 
 
 def stage_distributor_inventory_raw(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Stage all distributor stock unfiltered, marking the rows that the regular extract would keep."""
-    return _staged(_open(feeds.RAW_DISTRIBUTOR_INVENTORY, spark, data_dir, day, output, LoadMode.FULL))
+    return _staged(_open(feeds.RAW_DISTRIBUTOR_INVENTORY, spark, data_dir, day, warehouse_dir, LoadMode.FULL))
 
 
 def stage_daily_sales(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Replace sales staging by the daily sums of the rolling window, and return it."""
-    return _staged(_open(feeds.SALES, spark, data_dir, day, output))
+    return _staged(_open(feeds.SALES, spark, data_dir, day, warehouse_dir))
 
 
 def stage_yearly_targets(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Replace target staging by the Jalali year's sums per product and month, and return it."""
-    return _staged(_open(feeds.TARGETS, spark, data_dir, day, output))
+    return _staged(_open(feeds.TARGETS, spark, data_dir, day, warehouse_dir))
 
 
 def stage_delivery_workbooks(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Replace delivery staging by the typed rows of all workbooks, and return it; no rows if that is refused."""
     try:
-        staged = _staged(_open(feeds.DELIVERIES, spark, data_dir, day, output))
+        staged = _staged(_open(feeds.DELIVERIES, spark, data_dir, day, warehouse_dir))
     except BatchRefused as refusal:
         log.error("%s", refusal)
         staged = report_frame(spark, [], TABLES["stg_deliveries"])
@@ -216,10 +216,10 @@ def _open(
     spark: SparkSession,
     data_dir: str,
     day: date,
-    output: str | None,
+    warehouse_dir: str | None,
     mode: LoadMode | None = None,
 ) -> Load:
-    return Load(feed, ParquetFolder(spark, data_dir), Warehouse(spark, output), day, mode)
+    return Load(feed, ParquetFolder(spark, data_dir), Warehouse(spark, warehouse_dir), day, mode)
 
 
 def _staged(load: Load) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Upkeep of stored tables. Each query changes its own copy, in the warehouse at ``output``."""
+"""Upkeep of stored tables. Each query changes its own copy, in the warehouse at ``warehouse_dir``."""
 
 from dataclasses import asdict
 from datetime import UTC, date, datetime, time, timedelta
@@ -30,10 +30,10 @@ _COPY_RUNS = (
 
 
 def copy_dimensions(
-    spark: SparkSession, data_dir: str, pattern: str = "dim_*", output: str | None = None
+    spark: SparkSession, data_dir: str, pattern: str = "dim_*", warehouse_dir: str | None = None
 ) -> DataFrame:
     """Copy the dimensions to a new store, schema first, then under each policy for an existing target."""
-    inputs, warehouse = ParquetFolder(spark, data_dir), Warehouse(spark, output)
+    inputs, warehouse = ParquetFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
     names = matching_tables(inputs, pattern)
     copies = [
         asdict(copy) | {"run_no": run_no}
@@ -45,29 +45,29 @@ def copy_dimensions(
 
 
 def purge_failed_batches(
-    spark: SparkSession, data_dir: str, dry_run: bool = False, output: str | None = None
+    spark: SparkSession, data_dir: str, dry_run: bool = False, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Take all failed batches out of factory staging and its snapshot, with row counts before and after."""
     inputs, names = ParquetFolder(spark, data_dir), ("stg_factory_inventory", "snp_factory_inventory")
-    warehouse = Warehouse(spark, output).adopt(inputs, *names)
+    warehouse = Warehouse(spark, warehouse_dir).adopt(inputs, *names)
     failed = batch_states(inputs["batch_events"]).where(F.col("status") == FAILED)
     return purge_batches([warehouse.table(name) for name in names], failed, dry_run)
 
 
-def migrate_snapshot_grain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def migrate_snapshot_grain(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rewrite the per-factory stock history as one row per date and product, and return it."""
     name = "snp_factory_inventory"
-    history = Warehouse(spark, output).adopt(ParquetFolder(spark, data_dir), name).table(name)
+    history = Warehouse(spark, warehouse_dir).adopt(ParquetFolder(spark, data_dir), name).table(name)
     migrate_grain(history, ["snapshot_date", "product_id"])
     return history.read()
 
 
 def upsert_factory_snapshot(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge daily factory stock into the stock history, and return that with each row's ``action``."""
     inputs, name = ParquetFolder(spark, data_dir), "snp_factory_inventory"
-    history = Warehouse(spark, output).adopt(inputs, name).table(name)
+    history = Warehouse(spark, warehouse_dir).adopt(inputs, name).table(name)
     next_batch = history.read().agg(F.zeroifnull(F.max("batch_id")) + 1).scalar()
     stamps = {"batch_id": next_batch, "created_at": F.lit(datetime.combine(day, MORNING_LOAD))}
     fresh = daily_factory_stock(extracts.factory_stock(inputs["inventory_fact"])).withColumns(stamps)
@@ -75,10 +75,10 @@ def upsert_factory_snapshot(
 
 
 def close_interrupted_batches(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, max_days: int = 7, output: str | None = None
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, max_days: int = 7, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Fail every batch that has been running for over a week, and return the ledger afterwards."""
-    ledger = Warehouse(spark, output).adopt(ParquetFolder(spark, data_dir), "batch_events").ledger
+    ledger = Warehouse(spark, warehouse_dir).adopt(ParquetFolder(spark, data_dir), "batch_events").ledger
     cutoff = datetime.combine(day - timedelta(max_days), time(tzinfo=UTC))
     closed = ledger.finish_all(left_running(ledger.states(), cutoff), FAILED, INTERRUPTED)
     states = ledger.states().join(closed.selectExpr("batch_id", "true as closed"), "batch_id", "left")

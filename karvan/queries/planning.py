@@ -13,7 +13,7 @@ from karvan.operators.calendar import month_of
 from karvan.plans import annealing, curves, exact, grid, proportional
 from karvan.plans.methods import method_named
 from karvan.plans.rules import planning_model
-from karvan.plans.scoring import score_products
+from karvan.plans.scoring import check_plan, score_products
 from karvan.plans.settings import Settings, settings_for
 from karvan.queries import SNAPSHOT_DATE
 from karvan.runtime import materialize, scratch_path
@@ -63,14 +63,18 @@ def plan_summary(
 
 
 def refresh_and_plan(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SNAPSHOT_DATE,
+    warehouse_dir: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """The whole day's work: load all five feeds, then plan from what they published.
 
     A feed with nothing to publish counts as empty. Any other failure stops the job before it plans.
     """
-    output = output or scratch_path(spark, "day")
-    inputs, warehouse = ParquetFolder(spark, data_dir), Warehouse(spark, output)
+    output = output or scratch_path(spark, "plan")
+    inputs, warehouse = ParquetFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
     for outcome in refresh_feeds(inputs, warehouse, day):
         if outcome.error and not isinstance(outcome.error, BatchRefused):
             raise outcome.error
@@ -131,6 +135,12 @@ def allocate_annealed(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_D
     return grid.pairs_of(plan).select(*PAIR, "start_quantity", "quantity")
 
 
+def explain_shipments(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
+    """Why the least-cost plan ships what it does: the constraints of every product and observed pair."""
+    constraints = check_plan(exact.allocate_exact(_model(spark, data_dir, day))).drop("scenario")
+    return constraints.withColumns({name: rounded(name) for name in ("lhs", "rhs", "shortfall")})
+
+
 def pair_cost_curve(
     spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, points: int = curves.POINTS
 ) -> DataFrame:

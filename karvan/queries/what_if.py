@@ -97,7 +97,7 @@ def plan_with_forecast(
 
 def score_requested_plan(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
     """What the planners' own allocation for the month costs by the planning rules, beside the least cost."""
-    least = allocate_exact(planning_model(_grid_with_requests(spark, data_dir, day)))
+    least = allocate_exact(_model_with_requests(spark, data_dir, day))
     plan = scoring.as_plan(least.withColumnRenamed("quantity", "least_quantity"), "requested")
     scores = scoring.score_products(plan, scoring.objective_of("least_quantity").alias("least_objective"))
     slacks = ("demand_slack", "low_slack", "high_slack", "target_slack")
@@ -106,22 +106,44 @@ def score_requested_plan(spark: SparkSession, data_dir: str, day: date = SNAPSHO
 
 def check_requested_plan(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
     """The planners' own allocation against every constraint, with each shortfall and violation."""
-    model = planning_model(_grid_with_requests(spark, data_dir, day, every_pair=True))
-    constraints = scoring.check_plan(scoring.as_plan(model, "requested")).drop("scenario")
+    constraints = _requested_constraints(spark, data_dir, day).drop("scenario")
     return constraints.withColumns({name: rounded(name) for name in ("lhs", "rhs", "shortfall")})
 
 
+def requested_plan_by_rule(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
+    """For each rule, how many constraints the planners' own allocation meets exactly, misses and violates."""
+    return scoring.rule_summary(_requested_constraints(spark, data_dir, day)).drop("scenario")
+
+
 def plan_distance(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
     """How far the planners' own allocation (a) lies from the proportional plan (b), per product and overall."""
-    plans = allocate_proportional(planning_model(_grid_with_requests(spark, data_dir, day)))
+    plans = allocate_proportional(_model_with_requests(spark, data_dir, day))
     distances = scoring.plan_distance(plans.selectExpr(*PAIR, "requested as quantity_a", "quantity as quantity_b"))
     return distances.withColumns({name: rounded(name, 8) for name in ("quantity_a", "quantity_b", "distance")})
 
 
-def _grid_with_requests(spark: SparkSession, data_dir: str, day: date, every_pair: bool = False) -> DataFrame:
+def preset_plan_distance(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, a: str = "default", b: str = "high_coverage"
+) -> DataFrame:
+    """How many units a change from one preset to another would move, per product and overall."""
+    model = planning_model(load_grid(spark, data_dir, day), {"a": settings_for(a), "b": settings_for(b)})
+    plans = materialize(allocate_exact(model).select("scenario", *PAIR, "quantity"))
+    return scoring.plan_distance(scoring.side_by_side(plans.where("scenario = 'a'"), plans.where("scenario = 'b'")))
+
+
+def _grid_and_requests(spark: SparkSession, data_dir: str, day: date) -> tuple[DataFrame, DataFrame]:
     inputs = ParquetFolder(spark, data_dir)
     snapshots = grid.Snapshots.from_inputs(inputs, day)
     dimensions = inputs["dim_product"], inputs["dim_distributor"]
     requests = requested_shipments(inputs["stg_deliveries"], *dimensions, snapshots.month)
-    rows = materialize(grid.planning_grid(snapshots))
-    return grid.with_pair_values(rows, requests.withColumnRenamed("quantity", "requested"), every_pair)
+    return materialize(grid.planning_grid(snapshots)), requests.withColumnRenamed("quantity", "requested")
+
+
+def _model_with_requests(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
+    return planning_model(grid.with_pair_values(*_grid_and_requests(spark, data_dir, day)))
+
+
+def _requested_constraints(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
+    sparse, requests = _grid_and_requests(spark, data_dir, day)
+    every_pair = grid.fill_grid(sparse).join(requests, PAIR, "left")
+    return scoring.check_plan(scoring.as_plan(planning_model(every_pair), "zeroifnull(requested)"))

@@ -71,6 +71,13 @@ SELECT rule_name, product_id, distributor_id, {to_places(6, "lhs")}, sense, {to_
 FROM (SELECT *, greatest(if(sense = '<=', lhs - rhs, rhs - lhs), 0) AS shortfall FROM sides)
 """
 
+REQUESTED_PLAN_BY_RULE = f"""
+SELECT rule_name, count(*) AS constraints, count(*) FILTER (lhs = rhs) AS binding,
+       count(*) FILTER (shortfall > 0) AS unmet, count(*) FILTER (violated) AS violated,
+       fsum(shortfall) AS shortfall
+FROM ({CHECK_REQUESTED_PLAN}) GROUP BY 1
+"""
+
 PLAN_DISTANCE = f"""
 {_WITH_REQUESTED},
 distances AS (

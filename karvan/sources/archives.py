@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from zipfile import BadZipFile, ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from karvan.sources.blobs import expand_files
 

@@ -95,14 +95,18 @@ class LandingZone:
         self._save(*batch, manifest | counts | {"status": COMPLETE, "last_verified_step": SOURCE_VERIFIED})
         return False
 
-    def read(self, batch_type: str, batch_id: int) -> DataFrame:
-        """The landed rows, provided that they were verified and are all still there."""
+    def open(self, batch_type: str, batch_id: int) -> tuple[DataFrame, int]:
+        """The rows of a verified landing, and how many the caller must find when it reads them."""
         manifest = self.manifest(batch_type, batch_id)
         if not _is_reusable(manifest):
             raise LandingError(f"{batch_type} batch {batch_id} has no verified landing; extract it first")
         folder = self._batch_folder(batch_type, batch_id) / manifest["folder"]
-        rows = self._folder.spark.read.schema(manifest["schema"]).parquet(folder.uri)
-        require_equal_counts(manifest=manifest["row_count"], landing=rows.count())
+        return self._folder.spark.read.schema(manifest["schema"]).parquet(folder.uri), manifest["row_count"]
+
+    def read(self, batch_type: str, batch_id: int) -> DataFrame:
+        """The rows of a verified landing, provided that they are all still there."""
+        rows, expected = self.open(batch_type, batch_id)
+        require_equal_counts(manifest=expected, landing=rows.count())
         return rows
 
     def retire(self, batch_type: str, batch_id: int) -> None:

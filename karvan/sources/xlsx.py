@@ -20,13 +20,12 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _DAYS_FROM_1900_TO_1904 = 1462
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
-_ROW_EDGE = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|!\[CDATA\[.*?(?:]]>|\Z)"
-    r"|(?P<row>(?:\w++:)?row[\s/>])|(?P<end>/(?:\w++:)?sheetData|(?:\w++:)?sheetData\s*/>))",
-    re.DOTALL,
-)
-_ROW_NUMBER = re.compile(r"""[^>]*?\sr\s*=\s*["'](\d+)""")
-_PLAIN_INTEGER = re.compile(r">\s*+([0-9]{1,9})\s*+<")
+_COMMENT_OR_CDATA = r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:]]>|\Z)"
+_NAMESPACE_PREFIX = re.compile(r"<([\w.-]+:|)\w+sheet[\s/>]")
+_ROW_NUMBER = re.compile(r"""[^>]*?\sr\s*=\s*["']([0-9]{1,9})""")
+_TABLE_LINK = re.compile(r"""tablePart\s[^>]*?id\s*=\s*["']([^"']+)""")
+# Finds the value of every shared-string cell. A false find only adds a string that isn't needed.
+_STRING_ID = re.compile(r"""t\s*=\s*["']s["'].*?>\s*([0-9]{1,9})\s*</(?:[\w.-]+:)??v\s*>""", re.DOTALL)
 
 
 class Area(NamedTuple):
@@ -78,8 +77,8 @@ class Workbook:
         if not rows:
             return None
         numbers, pieces = zip(*rows)
-        prefix, xml = pieces[0][1 : pieces[0].index("row")], "".join(pieces)
-        string_ids = [key for key in map(int, set(_PLAIN_INTEGER.findall(xml))) if key < len(self._strings)]
+        prefix, xml = _prefix_of(opening), "".join(pieces)
+        string_ids = [key for key in map(int, set(_STRING_ID.findall(xml))) if key < len(self._strings)]
         return {
             "xml": f"{opening}{xml}</{prefix}sheetData></{prefix}worksheet>",
             "row_numbers": numbers,
@@ -111,9 +110,8 @@ class Workbook:
             checker.Parse(text)
             ending = ending[-(1 << 20) :] + text
         checker.Parse("", True)
-        listed = re.findall(r"""tablePart\s[^>]*?id\s*=\s*["']([^"']+)""", ending)
         tables = {key: part for key, (kind, part) in self._links(self.sheets[sheet_name]).items() if kind == "table"}
-        for key in listed or tables:
+        for key in _TABLE_LINK.findall(ending) or tables:
             table = self._xml(tables[key])
             corners = re.findall(r"([A-Z]+)\$?(\d+)", table.get("ref"))
             (left, top), (right, bottom) = corners[0], corners[-1]
@@ -127,16 +125,18 @@ class Workbook:
 
     def _pieces(self, sheet_name: str) -> Iterator[str]:
         """Cut a sheet's XML before each row, ending with the last one."""
-        pending = ""
+        pending, prefix = "", None
         for text in self._chunks(sheet_name):
             pending, start = pending + text, 0
-            for edge in _ROW_EDGE.finditer(pending, 1):
-                if edge.lastgroup:
-                    yield pending[start : edge.start()]
-                    start = edge.start()
-                if edge["end"]:
-                    return
+            prefix = _prefix_of(pending) if prefix is None else prefix
+            row_tag = rf"(<{re.escape(prefix)}row[\s/>])"
+            pattern = f"{_COMMENT_OR_CDATA}|{row_tag}" if "<!" in pending else row_tag
+            for found in re.compile(pattern, re.DOTALL).finditer(pending, 1):
+                if found[1]:
+                    yield pending[start : found.start()]
+                    start = found.start()
             pending = pending[start:]
+        yield pending.rpartition(f"</{prefix}sheetData")[0]
 
 
 def decode_block(block: dict | None) -> list[tuple[int, list]]:
@@ -181,6 +181,11 @@ def decode_block(block: dict | None) -> list[tuple[int, list]]:
     return [row for row in decoded if row[1]]
 
 
+def _prefix_of(sheet_xml: str) -> str:
+    root = _NAMESPACE_PREFIX.search(sheet_xml)
+    return root[1] if root else ""
+
+
 def _link_id(element: ElementTree.Element) -> str:
     return next(value for name, value in element.items() if name.endswith("}id"))
 

@@ -91,7 +91,8 @@ def _read_table(name, headers, body):
 def _alike(one, other):
     one, other = one.strip(), other.strip()
     a, b = ("".join(letter for letter in name if unicodedata.category(letter) != "Cf") for name in (one, other))
-    pairs = [(a, b), *([unicodedata.normalize(f, name) for name in (one, other)] for f in ("NFC", "NFD", "NFKC", "NFKD"))]
+    forms = ("NFC", "NFD", "NFKC", "NFKD")
+    pairs = [(a, b), *([unicodedata.normalize(form, name) for name in (one, other)] for form in forms)]
     return a.replace(" ", "") == b.replace(" ", "") or a.lower() == b.lower() or any(x in y or y in x for x, y in pairs)
 
 
@@ -128,7 +129,8 @@ def _sheets(book):
     def target(part, node):
         folder, name = posixpath.split(part)
         links = {link.getAttribute("Id"): link for link in elements(f"{folder}/_rels/{name}.rels", "Relationship")}
-        return posixpath.normpath(posixpath.join("/", folder, links[node.getAttribute("r:id")].getAttribute("Target")))[1:]
+        path = links[node.getAttribute("r:id")].getAttribute("Target")
+        return path[1:] if path.startswith("/") else posixpath.normpath(f"{folder}/{path}")
 
     def place(address):
         letters, row = re.fullmatch(r"([A-Z]+)(\d+)", address).groups()

@@ -7,7 +7,7 @@ from datetime import date
 from decimal import Decimal
 
 from karvan.operators.calendar import JalaliMonth
-from karvan.plans.grid import Snapshots, planning_grid
+from karvan.plans.grid import Snapshots, pairs_of, planning_grid
 from karvan.plans.settings import SOFT_RULES, Settings
 
 
@@ -92,5 +92,5 @@ def grid_of(frame, products: list[Product]):
 
 def shipments_of(plan, column: str = "quantity") -> dict[tuple[str, int], list[float]]:
     """Each scenario's and product's shipments, in distributor order."""
-    rows = sorted(plan.where("distributor_id is not null").select("scenario", "product_id", "distributor_id", column).collect())
+    rows = sorted(pairs_of(plan).select("scenario", "product_id", "distributor_id", column).collect())
     return {key: [row[3] for row in group] for key, group in itertools.groupby(rows, lambda row: row[:2])}

@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from karvan.errors import CalendarError
 from karvan.functions import cells, jalali, numbers, text

@@ -67,7 +67,7 @@ def test_snapshots_move_to_coarser_and_finer_keys(frame, warehouse):
 
 def test_closing_interrupted_batches_again_closes_nothing(spark, data_dir, tmp_path):
     def close():
-        return maintenance.close_interrupted_batches(spark, data_dir, output=str(tmp_path)).where("closed_now")
+        return maintenance.close_interrupted_batches(spark, data_dir, warehouse_dir=str(tmp_path)).where("closed_now")
 
     closed = close().count()
     assert closed > 0

@@ -111,7 +111,12 @@ def test_rules_that_are_off_have_no_constraints(frame):
     summary = scoring.rule_summary(checked(frame, Settings(rules_off=("delivery_history", "delivery_smoothing"))))
     assert_rows(
         summary.select("rule_name", "constraints", "unmet", "violated"),
-        [("factory_supply", 1, 1, 1), ("non_negative", 2, 1, 1), ("demand_coverage", 2, 1, 0), ("target_units", 1, 1, 0)],
+        [
+            ("factory_supply", 1, 1, 1),
+            ("non_negative", 2, 1, 1),
+            ("demand_coverage", 2, 1, 0),
+            ("target_units", 1, 1, 0),
+        ],
     )
 
 

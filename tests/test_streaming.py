@@ -81,13 +81,15 @@ def test_late_stock_adds_to_its_day_and_older_stock_changes_nothing(frame, wareh
 
 
 def test_ledger_events_may_come_in_any_order(frame, warehouse, deliver):
-    def event(event_id, batch_id, text):
-        kind = {"event_kind": "FINISH", "status": text} if text.isupper() else {"event_kind": "START", "batch_type": text}
-        return {"event_id": event_id, "batch_id": batch_id, "event_at": datetime(2025, 6, event_id, tzinfo=UTC)} | kind
+    def start(day, batch_id, batch_type):
+        return (day, batch_id, "START", datetime(2025, 6, day, tzinfo=UTC), batch_type, None, None, None, None)
+
+    def finish(day, batch_id, status):
+        return (day, batch_id, "FINISH", datetime(2025, 6, day, tzinfo=UTC), None, None, None, status, None)
 
     increments = [
-        [event(9, 1, "SUCCESS"), event(5, 2, "later start"), event(7, 3, "FAILED")],
-        [event(1, 1, "only start"), event(8, 1, "FAILED"), event(4, 2, "earlier start"), event(5, 2, "later start")],
+        [finish(9, 1, "SUCCESS"), start(5, 2, "later start"), finish(7, 3, "FAILED")],
+        [start(1, 1, "only start"), finish(8, 1, "FAILED"), start(4, 2, "earlier start"), start(5, 2, "later start")],
     ]
     tables = [frame("batch_events", events).toArrow() for events in increments]
     deliver("batch_events", tables, lambda events: current.stream_ledger(events, warehouse))

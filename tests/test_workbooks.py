@@ -2,7 +2,6 @@
 
 import unicodedata
 from collections import Counter
-from datetime import date
 
 import pytest
 
@@ -140,8 +139,9 @@ def test_headers_are_repaired_and_the_leftmost_duplicate_wins(files):
 
 
 def test_cell_kinds(files):
+    rich_text = "<is><r><t>a </t></r><r><rPr/><t>b</t></r><rPh><t>x</t></rPh></is>"
     cells = {
-        Raw('t="inlineStr"', "<is><r><t>a </t></r><r><rPr/><t>b</t></r><rPh><t>x</t></rPh></is>"): ("text", "a b", None),
+        Raw('t="inlineStr"', rich_text): ("text", "a b", None),
         Raw('t="str"', "<f>A1</f><v>one_x000A_two</v>"): ("text", "one\ntwo", None),
         Raw('t="e"', "<v>#N/A</v>"): ("text", "#N/A", None),
         Raw('t="s"', "<v>999</v>"): ("text", "#VALUE!", None),
