@@ -146,13 +146,13 @@ def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
 def _copy(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Copy dimension tables into the warehouse, or only list them."""
     inputs = ParquetFolder(spark, options.data)
-    names = dimensions.matching_tables(inputs, *options.patterns)
+    tables = dimensions.list_tables(inputs, *options.patterns)
     if options.list:
-        for name, rows in dimensions.count_tables(inputs, names).items():
+        for name, rows in tables.items():
             print(f"{name}: {rows} rows")
         return False
     warehouse = Warehouse(spark, options.warehouse)
-    copies = dimensions.copy_tables(inputs, warehouse, names, options.content, options.if_exists)
+    copies = dimensions.copy_tables(inputs, warehouse, tables, options.content, options.if_exists)
     for copy in copies:
         print(f"{copy.table_name}: {copy.outcome} ({copy.target_rows} of {copy.source_rows} rows)")
     return any(copy.outcome == "failed" for copy in copies)

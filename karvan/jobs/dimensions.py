@@ -1,7 +1,7 @@
 """Copying dimension tables from a source system into the warehouse."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from fnmatch import fnmatchcase
@@ -48,20 +48,16 @@ class Copy:
     target_rows: int | None = None
 
 
-def matching_tables(inputs: Inputs, *patterns: str) -> list[str]:
-    """The names of the tables that match any of some names or glob patterns."""
-    return sorted(name for name in inputs if any(fnmatchcase(name, pattern) for pattern in patterns))
-
-
-def count_tables(inputs: Inputs, names: Sequence[str]) -> dict[str, int]:
-    """Each table's number of rows."""
+def list_tables(inputs: Inputs, *patterns: str) -> dict[str, int]:
+    """The tables that match any of some names or glob patterns, each with its number of rows."""
+    names = (name for name in sorted(inputs) if any(fnmatchcase(name, pattern) for pattern in patterns))
     return {name: inputs[name].count() for name in names}
 
 
 def copy_tables(
     inputs: Inputs,
     warehouse: Warehouse,
-    names: Sequence[str],
+    names: Iterable[str],
     content: Content = Content.BOTH,
     if_exists: IfExists = IfExists.SKIP,
     merge_keys: Mapping[str, Sequence[str]] | None = None,

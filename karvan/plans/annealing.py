@@ -102,12 +102,12 @@ def allocate_annealed(model: DataFrame, schedule: Schedule = SCHEDULES["default"
         f"coalesce(if(factory_supply > 0, quantity / factory_supply, {equal_share}), 0) as chain_share",
         f"({place}) div {MAX_CHAIN_PAIRS} as chain_no",
     )
-    in_order = "sort_array(collect_list(struct(distributor_id as position, * except (product_id)))) as pairs"
+    in_order = "sort_array(collect_list(struct(distributor_id as position, *))) as pairs"
     chains = rows.groupBy("product_id", "scenario", "chain_no").agg(F.expr(in_order))
     inputs = F.expr(f"transform(pairs, pair -> struct({', '.join(f'pair.{name}' for name in _SEARCH_INPUTS)}))")
     searched = chains.withColumn("quantity", search(inputs, F.xxhash64("product_id", "chain_no")))
-    pairs = searched.selectExpr("product_id", "inline(arrays_zip(pairs, quantity))")
-    return pairs.select("product_id", "pairs.*", "quantity").drop("position", "chain_share", "chain_no")
+    pairs = searched.selectExpr("inline(arrays_zip(pairs, quantity))").select("pairs.*", "quantity")
+    return pairs.drop("position", "chain_share", "chain_no")
 
 
 class _Move(NamedTuple):

@@ -37,10 +37,15 @@ def refresh_factory_inventory(
 
 
 def refresh_factory_inventory_direct(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SNAPSHOT_DATE,
+    warehouse_dir: str | None = None,
+    triggered_by: str = "direct job",
 ) -> DataFrame:
     """The short factory stock job: no landing, and rows of zero or unknown stock are kept."""
-    return _published(_open(feeds.RAW_FACTORY_INVENTORY, spark, data_dir, day, warehouse_dir))
+    inputs, warehouse = ParquetFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
+    return _published(Load(feeds.RAW_FACTORY_INVENTORY, inputs, warehouse, day, triggered_by=triggered_by))
 
 
 def refresh_distributor_inventory(

@@ -1,12 +1,13 @@
 """Upkeep of stored tables. Each query changes its own copy, in the warehouse at ``warehouse_dir``."""
 
+import logging
 from dataclasses import asdict
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karvan.jobs.dimensions import Content, IfExists, copy_tables, matching_tables
+from karvan.jobs.dimensions import Content, IfExists, copy_tables, list_tables
 from karvan.jobs.publishing import merge_into, migrate_grain, purge_batches
 from karvan.operators import extracts
 from karvan.operators.inventory import daily_factory_stock
@@ -16,6 +17,9 @@ from karvan.runtime import report_frame
 from karvan.sources.inputs import ParquetFolder
 from karvan.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+# The time of day at which rows merged into the stock history count as created.
 MORNING_LOAD = time(6, tzinfo=UTC)
 
 # From an empty store to a full one, and then over it again under each policy.
@@ -34,11 +38,12 @@ def copy_dimensions(
 ) -> DataFrame:
     """Copy the dimensions to a new store, schema first, then under each policy for an existing target."""
     inputs, warehouse = ParquetFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
-    names = matching_tables(inputs, pattern)
+    tables = list_tables(inputs, pattern)
+    log.info("Rows of the tables to copy: %s", tables)
     copies = [
         asdict(copy) | {"run_no": run_no}
         for run_no, (content, if_exists) in enumerate(_COPY_RUNS, 1)
-        for copy in copy_tables(inputs, warehouse, names, content, if_exists)
+        for copy in copy_tables(inputs, warehouse, tables, content, if_exists)
     ]
     schema = "table_name string, run_no int, outcome string, source_rows bigint, target_rows bigint"
     return report_frame(spark, copies, schema)

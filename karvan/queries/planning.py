@@ -115,10 +115,15 @@ def rule_thresholds(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAT
 
 
 def allocate_exact(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SNAPSHOT_DATE,
+    preset: str = "default",
+    overrides: Mapping | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Each product's outcome under the least-cost plan, which is written to ``plan``."""
-    plan = exact.allocate_exact(_model(spark, data_dir, day))
+    plan = exact.allocate_exact(_model(spark, data_dir, day, settings_for(preset, overrides)))
     stored = planning.store_plan(plan, output or scratch_path(spark, "plan"))
     return score_products(stored).select("product_id", "status", *map(rounded, _OUTCOME))
 

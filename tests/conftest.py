@@ -26,7 +26,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[4]", settings)
+    # Tasks get a second attempt, as they would on a cluster.
+    return build_session("local[4,2]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from karvan.errors import BatchRefused, ConfigurationError, CountMismatch, KeyViolation, LandingError
 from karvan.jobs import feeds
@@ -61,6 +62,19 @@ def test_running_a_batch_again_doubles_nothing(inputs, warehouse):
     assert_rows(published(warehouse), [(10, 10, 1), (11, 5, 1)])
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, warehouse):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of a task")
+
+    columns = ["1L as factory_id", "id % 2 as product_id", "'a' as product_batch_no", f"date'{DAY}' as fact_date"]
+    stock = spark.range(30_000, numPartitions=2).selectExpr(*columns, "1L as qty")
+    inputs = {"inventory_fact": stock.mapInArrow(die_on_first_attempt, stock.schema)}
+    assert Load(FEED, inputs, warehouse, DAY).run().staged_rows == 30_000
+    assert_rows(published(warehouse), [(0, 15_000, 1), (1, 15_000, 1)])
+
+
 def test_a_stopped_load_resumes_from_its_landing_in_another_process(spark, inputs, tmp_path):
     def next_run():
         return Load(FEED, {}, Warehouse(spark, str(tmp_path)), DAY, batch_id=1)

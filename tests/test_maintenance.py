@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 import pytest
 
 from karvan.errors import KeyViolation
-from karvan.jobs.dimensions import Copy, copy_tables, count_tables, matching_tables
+from karvan.jobs.dimensions import Copy, copy_tables, list_tables
 from karvan.jobs.publishing import Changes, merge_into, migrate_grain, purge_batches, stage_batch
 from karvan.queries import maintenance
 from karvan.sources.warehouse import Warehouse
@@ -97,6 +97,6 @@ def test_copy_policies(frame, warehouse):
 
 def test_one_failing_copy_does_not_stop_the_others(spark, warehouse):
     inputs = {"dim_a": spark.range(2), "fact": spark.range(3)}
-    assert count_tables(inputs, matching_tables(inputs, "dim_*")) == {"dim_a": 2}
+    assert list_tables(inputs, "dim_*") == {"dim_a": 2}
     copies = copy_tables(inputs, warehouse, ["dim_gone", "dim_a"])
     assert copies == [Copy("dim_gone", "failed"), Copy("dim_a", "copied", 2, 2)]

@@ -28,14 +28,17 @@ def shuffles(plan):
     return len(re.findall(r"\bExchange ", plan))
 
 
-@pytest.mark.parametrize("allocate", [allocate_exact, allocate_proportional, allocate_annealed])
-def test_planning_adds_no_shuffle_to_those_of_the_grid(spark, tiny_dir, explain, allocate):
+# Spark forgets how rows are partitioned once they have been through Python, as in annealing.
+@pytest.mark.parametrize(
+    ("allocate", "shuffles_afterwards"), [(allocate_exact, 0), (allocate_proportional, 0), (allocate_annealed, 1)]
+)
+def test_allocation_adds_no_shuffle_to_those_of_the_grid(spark, tiny_dir, explain, allocate, shuffles_afterwards):
     grid = planning.load_grid(spark, tiny_dir)
     plan = allocate(planning_model(grid, PRESETS))
-    assert shuffles(explain(grid)) == 6
+    assert shuffles(explain(grid)) == shuffles(explain(plan)) == 6
     for result in (score_products(plan), check_plan(plan)):
         physical = explain(result)
-        assert shuffles(physical) == 6
+        assert shuffles(physical) == 6 + shuffles_afterwards
         assert physical.count("FileScan") == 8
 
 
