@@ -29,13 +29,22 @@ from karvan.plans.methods import METHODS
 from karvan.plans.rules import planning_model
 from karvan.plans.scoring import check_plan
 from karvan.plans.settings import PRESETS, settings_for
-from karvan.queries import audit, deliveries, loads, maintenance, sales, what_if, workbooks
+from karvan.queries import audit, deliveries, loads, maintenance, sales, streams, what_if, workbooks
 from karvan.queries import planning as planning_queries
 from karvan.runtime import build_session, report_frame
 from karvan.sources.inputs import ParquetFolder
 from karvan.sources.warehouse import Warehouse
+from karvan.streaming import current, staging
+from karvan.streaming.inbox import read_inbox
 
 _FEEDS = {feed.batch_type.lower(): feed for feed in FEEDS}
+_STREAM_TABLES = {
+    "sales": "sales_fact",
+    "distributor_stock": "inventory_fact",
+    "ledger": "batch_events",
+    "factory_staging": "inventory_fact",
+    "delivery_staging": "delivery_archives",
+}
 _SHOWN_ROWS = 50
 
 
@@ -43,7 +52,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The functions of ``karvan.queries`` by name."""
     return {
         name: function
-        for module in (loads, maintenance, audit, workbooks, deliveries, sales, planning_queries, what_if)
+        for module in (loads, maintenance, audit, workbooks, deliveries, sales, planning_queries, what_if, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -89,6 +98,24 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{feed.batch_type} batch {load.batch_id}: {options.step} done")
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the Parquet files that arrive in a folder, continuing where the last run stopped."""
+    warehouse, day, every = Warehouse(spark, options.warehouse), options.date, options.every
+    rows = read_inbox(spark, options.inbox, _STREAM_TABLES[options.name])
+    match options.name:
+        case "sales":
+            query = current.stream_sales(rows, ParquetFolder(spark, options.data)["dim_date"], warehouse, day, every)
+        case "distributor_stock":
+            query = current.stream_distributor_stock(rows, warehouse, day, every)
+        case "ledger":
+            query = current.stream_ledger(rows, warehouse, every)
+        case "factory_staging":
+            query = staging.stream_factory_staging(rows, warehouse, every)
+        case _:
+            query = staging.stream_delivery_staging(rows, warehouse, every)
+    query.awaitTermination()
+
+
 def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
     """Plan shipments and export them as Parquet, CSV and JSON."""
     settings, method = settings_for(options.preset, dict(options.set)), METHODS[options.method]
@@ -209,6 +236,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--batch-id", type=int, help="pick this batch up again instead of opening a new one")
     add("--force", action="store_true", help="land anew even if a verified landing exists")
 
+    add = command(_stream, "data", "warehouse", "date")
+    add("name", choices=_STREAM_TABLES)
+    add("--inbox", required=True, help="the folder in which the files arrive")
+    add("--every", help="keep running and look this often, such as '5 minutes'; by default, stop when caught up")
+
     add = command(_plan, "data", "date", "output")
     add("--warehouse", help="plan from its published snapshots instead of straight from the facts")
     add("--preset", choices=PRESETS, default="default")

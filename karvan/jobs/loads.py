@@ -122,11 +122,13 @@ class Load:
         return sorted(finding.reason for finding in findings.collect())
 
     def _choose_window(self, mode: LoadMode | None, own_batch: int | None) -> LoadWindow:
-        if mode == LoadMode.FULL or (mode is None and not self.feed.keeps_history):
+        usual = LoadMode.INCREMENTAL if self.feed.keeps_history else LoadMode.FULL
+        mode = LoadMode(mode or usual)
+        if mode == LoadMode.FULL:
             return LoadWindow()
         if not self.feed.keeps_history:
             raise ConfigurationError(f"{self.feed.batch_type} is always loaded in full, not in {mode} mode")
-        if mode is not None and LoadMode(mode) == LoadMode.SINGLE_DATE:
+        if mode == LoadMode.SINGLE_DATE:
             return LoadWindow.on(self.snapshot_date)
         if not self.staging.exists():
             return LoadWindow()

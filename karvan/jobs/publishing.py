@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,10 +71,11 @@ def stage_batch(
 
     if replace_all:
         return staging.replace(stamped, verify, str(batch_id), **notes)
-    count = staging.put(str(batch_id), stamped, verify, **notes)
-    if batch_id <= staging.version().notes.get("adopted_through", batch_id - 1):
-        _purge_shared_part(staging, lambda shared: shared.where(F.col("batch_id") != batch_id))
-    return count
+    adopted_through = staging.version().notes.get("adopted_through")
+    if adopted_through is not None and batch_id <= adopted_through:
+        # The batch's earlier rows may lie among the adopted ones rather than in a folder of their own.
+        purge_batch(staging, batch_id)
+    return staging.put(str(batch_id), stamped, verify, **notes)
 
 
 def publish_snapshot(snapshot: Table, rows: DataFrame, keys: Sequence[str], batch_id: int) -> Changes:
@@ -145,7 +147,7 @@ def purge_batches(tables: Sequence[Table], batches: DataFrame, dry_run: bool = F
         _purge_shared_part(table, lambda shared: shared.join(doomed, "batch_id", "left_anti"))
         require_equal_counts(expected=0, left_behind=table.read().join(doomed, "batch_id", "left_semi").count())
 
-    concurrently(batches.sparkSession, [lambda table=table: purge(table) for table in tables])
+    concurrently(batches.sparkSession, [partial(purge, table) for table in tables])
     return preview.join(row_counts("rows_after"), ["table_name", "batch_id"], "left").fillna({"rows_after": 0})
 
 

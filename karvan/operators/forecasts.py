@@ -91,6 +91,8 @@ def fit_demand_model(history: DataFrame, backs: range, passes: int = 4) -> Deman
 
 def hold_out_last_month(history: DataFrame, months: int) -> tuple[DemandModel, DataFrame]:
     """Learn from all but the latest of a history's ``months``, and predict that one beside the plain mean."""
+    if months < LAGS + 2:
+        raise ConfigurationError(f"Learning and testing a model takes at least {LAGS + 2} months")
     known = history.where("oldest > 1")
     model = fit_demand_model(known, range(2, months - LAGS + 1))
     recent = " + ".join(f"back_{1 + lag}" for lag in range(1, BASELINE_MONTHS + 1))

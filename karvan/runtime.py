@@ -35,13 +35,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave that setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     with _scratch_lock:
         root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not root:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise ConfigurationError("Set spark.checkpoint.dir to a folder that the whole cluster shares")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="karvan-"))
             root = context.getCheckpointDir()

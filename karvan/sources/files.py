@@ -42,6 +42,10 @@ class Location:
         """The names in this folder that match a glob pattern, in order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def count(self, pattern: str) -> int:
+        """The number of ``names``, without fetching them."""
+        return len(self._matches(pattern))
+
     def last_name(self, pattern: str) -> str | None:
         """The last of ``names``, without fetching the others."""
         matches = self._matches(pattern)

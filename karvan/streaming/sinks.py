@@ -1,4 +1,4 @@
-"""Reading an inbox as a stream, and storing its increments exactly once.
+"""Storing a stream's increments exactly once.
 
 After a crash Spark hands the last increment over again. Each table records the number of its latest increment
 in the same step that publishes the rows, so a repeat is recognised and skipped.
@@ -6,25 +6,16 @@ in the same step that publishes the rows, so a repeat is recognised and skipped.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from karvan.schemas import TABLES
 from karvan.sources.tables import Table
 from karvan.sources.warehouse import Warehouse
 
 MAX_PARTS = 16
 
 
-def read_inbox(spark: SparkSession, folder: str, table: str, files_per_increment: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream under the declared schema of an input table."""
-    reader = spark.readStream.schema(TABLES[table])
-    if files_per_increment:
-        reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    return reader.parquet(folder)
-
-
 def is_stored(table: Table, increment: int) -> bool:
     """Whether a table already holds an increment."""
     return increment <= table.version().notes.get("increment", -1)

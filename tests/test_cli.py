@@ -1,5 +1,7 @@
 """The command line, on the smallest sample tables."""
 
+import shutil
+
 import pytest
 
 from karvan.cli import main
@@ -45,6 +47,15 @@ def test_a_load_step_by_step_and_its_purge(run):
     assert "nothing_staged" in refusal
 
 
+def test_a_stream_reads_each_file_once(run, tiny_dir, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    shutil.copyfile(f"{tiny_dir}/inventory_fact.parquet", inbox / "first.parquet")
+    for _ in range(2):
+        run(f"stream factory_staging DATA WAREHOUSE DATE --inbox {inbox}")
+    assert run("ledger WAREHOUSE").count("SUCCESS") == 1
+
+
 def test_copy(run):
     assert "dim_date: 1096 rows" in run("copy DATA WAREHOUSE dim_* --list")
     assert run("copy DATA WAREHOUSE dim_*").count("copied") == 3

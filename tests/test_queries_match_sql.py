@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql
 
-AREAS = ["loads", "maintenance", "audit", "deliveries", "sales", "planning", "what_if"]
+AREAS = ["loads", "maintenance", "audit", "deliveries", "sales", "planning", "what_if", "streams"]
 
 
 def stated_queries():

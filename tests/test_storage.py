@@ -193,6 +193,6 @@ def test_csv_is_ordered_and_reads_back_unchanged(frame, tmp_path):
 def test_scratch_space_is_the_shared_folder_and_a_cluster_must_name_one(spark):
     assert scratch_path(spark, "rows").startswith(spark.conf.get("spark.checkpoint.dir"))
     cluster = MagicMock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    for cluster.sparkContext.master in ("yarn", "local-cluster[2,1,1024]"):
+    for cluster.sparkContext.master in ("yarn", "k8s://example"):
         with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
             scratch_path(cluster, "rows")

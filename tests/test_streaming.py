@@ -1,5 +1,6 @@
 """Streams give the batch results whatever the order of arrival, across restarts and repeated increments."""
 
+from collections import defaultdict
 from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
@@ -9,9 +10,11 @@ from karvan.operators import extracts
 from karvan.operators.calendar import month_of
 from karvan.operators.extracts import STOCK_STATUSES
 from karvan.operators.sales import sales_snapshot
+from karvan.queries import streams
 from karvan.schemas import DELIVERY_COLUMNS
 from karvan.sources.inputs import ParquetFolder
 from karvan.streaming import current, sinks, staging
+from karvan.streaming.inbox import read_inbox
 from tests.comparing import assert_rows, rows_of
 from tests.plain_workbooks import read_archives
 
@@ -41,8 +44,8 @@ def deliver(spark, tmp_path, monkeypatch):
         for number, rows in enumerate(increments):
             pq.write_table(rows, inbox / f"{number}.parquet")
             with pytest.raises(Exception, match="made-up crash"):
-                start(sinks.read_inbox(spark, str(inbox), table)).awaitTermination()
-            start(sinks.read_inbox(spark, str(inbox), table)).awaitTermination()
+                start(read_inbox(spark, str(inbox), table)).awaitTermination()
+            start(read_inbox(spark, str(inbox), table)).awaitTermination()
 
     return run
 
@@ -116,3 +119,16 @@ def test_archives_are_staged_once_and_bad_ones_reported(frame, tiny_dir, warehou
     skipped = [row[:3] for row in expected["outcomes"] if row[2] != "loaded"]
     reported = warehouse.table(staging.SKIPPED_FILES_TABLE).read().drop("increment")
     assert_rows(reported, [(-1, None, "unreadable_archive"), *skipped])
+
+
+def test_stream_delivery_archives(spark, data_dir):
+    files = defaultdict(list)
+    for archive_id, _, source_file, *values in read_archives(data_dir)["staged"]:
+        files[archive_id, source_file].append((values[5] or 0, values[9]))
+    assert_rows(
+        streams.stream_delivery_archives(spark, data_dir),
+        [
+            (*file, len(rows), sum(row[0] for row in rows), max((row[1] for row in rows if row[1]), default=None))
+            for file, rows in files.items()
+        ],
+    )
