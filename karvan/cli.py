@@ -10,6 +10,7 @@ from datetime import date
 from functools import partial
 
 import yaml
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("karvan").setLevel(logging.INFO)
     try:
         return int(bool(options.command(SparkSession.getActiveSession() or build_session(), options)))
-    except KarvanError as error:
+    except (KarvanError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
 

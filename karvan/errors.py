@@ -9,6 +9,12 @@ class ConfigurationError(KarvanError, ValueError):
     """An argument or setting is invalid."""
 
 
+class MissingTable(KarvanError, KeyError):
+    """An input or stored table doesn't exist."""
+
+    __str__ = KarvanError.__str__
+
+
 class SchemaError(KarvanError):
     """A table lacks a column that is needed."""
 

@@ -30,7 +30,7 @@ def cell_text(cell: Column) -> Column:
     """Text as it is, whole numbers without decimals, and an empty cell as empty text."""
     number = cell["number_value"]
     whole = number.try_cast("decimal(38,0)").cast("string")
-    fraction = F.rtrim(number.try_cast("decimal(38,21)").cast("string"), F.lit("0"))
+    fraction = F.regexp_replace(number.try_cast("decimal(38,21)").cast("string"), "0+$", "")
     plain = F.when(number == F.rint(number), whole).when(F.abs(number) >= 1e-4, fraction)
     return F.coalesce(cell["text_value"], plain, number.cast("string"), F.lit(""))
 

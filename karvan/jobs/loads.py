@@ -1,7 +1,7 @@
 """Running a feed: extract, land, verify, stage, reconcile, publish, and record the outcome."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from karvan.errors import BatchRefused, ConfigurationError, describe
 from karvan.jobs.feeds import FEEDS, Feed
@@ -17,7 +18,7 @@ from karvan.operators.extracts import LoadMode, LoadWindow, high_water_mark
 from karvan.operators.ledger import FAILED, SUCCESS
 from karvan.operators.manifests import parse_manifests
 from karvan.operators.reconcile import reconcile_batches
-from karvan.runtime import concurrently
+from karvan.runtime import concurrently, report_frame
 from karvan.sources.inputs import Inputs
 from karvan.sources.landing import ExtractRequest
 from karvan.sources.warehouse import Warehouse
@@ -95,6 +96,13 @@ class Load:
         """The batch's rows in staging."""
         return staged_batch(self.staging, self.batch_id)
 
+    def published(self) -> DataFrame:
+        """The batch's rows in the snapshot, which are none unless it was the last to be published."""
+        if not self.snapshot.exists():
+            return report_frame(self.snapshot.spark, [], f"{self.feed.snapshot_schema}, batch_id bigint")
+        own_rows = self.snapshot.read().where(F.col("batch_id") == self.batch_id)
+        return own_rows.select(*StructType.fromDDL(self.feed.snapshot_schema).names, "batch_id")
+
     def publish(self) -> Changes:
         """Replace the snapshot by this batch's. An empty or inconsistent batch is purged and refused."""
         with self._recording_failure():
@@ -111,13 +119,12 @@ class Load:
         """The reasons why this batch must not be published; none if it is sound."""
         if not self.staging.exists() or (staged := self.staged()).isEmpty():
             return ["nothing_staged"]
-        published = self.snapshot.read() if self.snapshot.exists() else staged.limit(0)
         findings = reconcile_batches(
             self.feed.batch_type,
             self._warehouse.ledger.states(self.batch_id),
-            parse_manifests(self._warehouse.landing.manifests(self.batch_id)),
+            parse_manifests(self._warehouse.landing.manifests((self.feed.batch_type, self.batch_id))),
             staged,
-            published.where(F.col("batch_id") == self.batch_id),
+            self.published(),
         )
         return sorted(finding.reason for finding in findings.collect())
 
@@ -167,13 +174,21 @@ def refresh_feeds(
     A feed that fails keeps its previous snapshot and doesn't stop the others.
     """
 
-    def attempt(feed: Feed) -> Outcome:
-        load = None
+    def failure(feed: Feed, batch_id: int | None, error: Exception) -> Outcome:
+        log.error("%s failed: %s", feed.batch_type, describe(error))
+        return Outcome(feed.batch_type, batch_id, FAILED, error=error)
+
+    def run(load: Load) -> Outcome:
         try:
-            load = Load(feed, inputs, warehouse, snapshot_date, triggered_by=triggered_by)
             return load.run()
         except Exception as error:
-            log.error("%s failed: %s", feed.batch_type, describe(error))
-            return Outcome(feed.batch_type, load and load.batch_id, FAILED, error=error)
+            return failure(load.feed, load.batch_id, error)
+
+    def open_batch(feed: Feed) -> Callable[[], Outcome]:
+        try:
+            return partial(run, Load(feed, inputs, warehouse, snapshot_date, triggered_by=triggered_by))
+        except Exception as error:
+            return partial(failure, feed, None, error)
 
-    return concurrently(warehouse.spark, [partial(attempt, feed) for feed in feeds])
+    # The batches are opened one by one, so that their ids follow the order of the feeds.
+    return concurrently(warehouse.spark, [open_batch(feed) for feed in feeds])

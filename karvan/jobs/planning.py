@@ -22,7 +22,7 @@ from karvan.plans.rules import planning_model
 from karvan.plans.scoring import MEASURES, score_products, score_scenarios
 from karvan.plans.settings import NUMBERS, Scenarios, Settings
 from karvan.runtime import concurrently, materialize, report_frame, write_parquet
-from karvan.sources.exports import file_safe, write_csv, write_json
+from karvan.sources.exports import file_safe, write_csv, write_json, write_summary
 from karvan.sources.inputs import Inputs
 from karvan.sources.warehouse import Warehouse
 
@@ -58,7 +58,7 @@ def store_plan(plan: DataFrame, output: str) -> DataFrame:
 
 def export_plan_csv(plan: DataFrame, inputs: Inputs, output: str, include_inputs: bool = True) -> DataFrame:
     """Write every pair of a stored plan to ``shipments_csv``, and return them."""
-    detail = materialize(reports.plan_detail(plan, inputs["dim_product"], inputs["dim_distributor"]))
+    detail = reports.plan_detail(plan, inputs["dim_product"], inputs["dim_distributor"])
     _write_shipments(detail, output, include_inputs)
     return detail.drop("scenario")
 
@@ -111,9 +111,7 @@ def export_scenarios(
         ]
         settings_type = f"struct<{', '.join(f'{name} double' for name in NUMBERS)}>"
         schema = f"scenario string, {_OUTCOME}, settings {settings_type}, rules_off array<string>"
-        comparison = report_frame(spark, rows, schema)
-        write_json(comparison.coalesce(1), f"{output}/comparison_json")
-        return comparison.drop("settings", "rules_off")
+        return write_summary(spark, rows, schema, f"{output}/comparison_json").drop("settings", "rules_off")
 
     def write_plans() -> None:
         detail = reports.plan_detail(plans, inputs["dim_product"], inputs["dim_distributor"])
@@ -178,9 +176,8 @@ def compare_methods(
     exact = next((outcomes[name] for name in methods if methods[name] is allocate_exact), None)
     least = {"least_objective": (exact or attempt("exact", allocate_exact)).get("objective")}
     schema = f"method string, {_OUTCOME}, least_objective double, seconds double, error string"
-    comparison = report_frame(grid.sparkSession, [outcome | least for outcome in outcomes.values()], schema)
-    write_json(comparison.coalesce(1), f"{output}/methods_json")
-    return comparison
+    rows = [outcome | least for outcome in outcomes.values()]
+    return write_summary(grid.sparkSession, rows, schema, f"{output}/methods_json")
 
 
 def _write_shipments(detail: DataFrame, output: str, include_inputs: bool, folder_per: str | None = None) -> None:

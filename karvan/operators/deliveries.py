@@ -21,8 +21,6 @@ RECEIVED = "رسید شده"
 LOOK_BACK_MONTHS = 6
 MEASURES = ["delivered_qty_ma_6", "has_delivery_last_6m"]
 
-_NAMES = ["product_name", "distributor_name"]
-
 
 def received(staged: DataFrame, status: str = RECEIVED) -> DataFrame:
     """Deliveries that have arrived, with a month and a non-zero quantity."""
@@ -30,15 +28,19 @@ def received(staged: DataFrame, status: str = RECEIVED) -> DataFrame:
     return usable.where(F.rtrim("receipt_status") == status)
 
 
-def with_ids(named: DataFrame, products: DataFrame, distributors: DataFrame) -> DataFrame:
-    """Replace the two names by ids. Unknown names drop out; a title shared by several ids counts for each.
+def with_id(named: DataFrame, kind: str, dimension: DataFrame) -> DataFrame:
+    """Replace the product's or the distributor's name by its id, once for each id that has that title.
 
-    The product dimension grows, so Spark picks each join by size and splits skewed partitions if it shuffles.
+    Spark picks the join by the dimension's size, and splits skewed partitions if it has to shuffle.
     """
-    product_ids = products.select("product_id", exact_name("title").alias("product_name"))
-    distributor_ids = distributors.select("distributor_id", exact_name("title").alias("distributor_name"))
-    keyed = named.withColumns({name: exact_name(name) for name in _NAMES})
-    return keyed.join(distributor_ids, "distributor_name").join(product_ids, "product_name").drop(*_NAMES)
+    name = f"{kind}_name"
+    ids = dimension.select(f"{kind}_id", exact_name("title").alias(name))
+    return named.withColumn(name, F.rtrim(name)).join(ids, name).drop(name)
+
+
+def with_ids(named: DataFrame, products: DataFrame, distributors: DataFrame) -> DataFrame:
+    """Replace both names by ids. Rows with an unknown name drop out."""
+    return with_id(with_id(named, "distributor", distributors), "product", products)
 
 
 def resolve_delivery_keys(staged: DataFrame, products: DataFrame, distributors: DataFrame) -> DataFrame:
@@ -82,12 +84,16 @@ def requested_shipments(
     return with_ids(totals, products, distributors).select(*PAIR, "quantity")
 
 
-def delivery_size_quantiles(resolved: DataFrame, month: JalaliMonth, accuracy: int = 2000) -> DataFrame:
+def delivery_size_quantiles(
+    staged: DataFrame, products: DataFrame, distributors: DataFrame, month: JalaliMonth, accuracy: int = 2000
+) -> DataFrame:
     """Each product's 10th, 50th and 90th percentile of recent delivery sizes, from mergeable sketches."""
-    sketch = F.percentile_approx("delivered_quantity", [0.1, 0.5, 0.9], accuracy)
-    percentiles = [sketch[place].alias(name) for place, name in enumerate(["p10", "p50", "p90"])]
-    recent = resolved.where(_is_recent(month))
-    return recent.groupBy("product_id").agg(F.count("*").alias("deliveries"), *percentiles)
+    sketch = F.percentile_approx("delivered_quantity", [0.1, 0.5, 0.9], accuracy).alias("sizes")
+    recent = with_id(received(staged).where(_is_recent(month)), "distributor", distributors)
+    by_name = _by_name(recent, ["product_name"]).agg(F.count("*").alias("deliveries"), sketch)
+    return with_id(by_name, "product", products).selectExpr(
+        "product_id", "deliveries", "sizes[0] as p10", "sizes[1] as p50", "sizes[2] as p90"
+    )
 
 
 def delivery_month_limits(staged: DataFrame) -> DataFrame:
@@ -103,8 +109,8 @@ def delivery_month_limits(staged: DataFrame) -> DataFrame:
     )
 
 
-def _by_name(staged: DataFrame) -> GroupedData:
-    return staged.groupBy(*(F.rtrim(name).alias(name) for name in _NAMES))
+def _by_name(staged: DataFrame, names: Sequence[str] = ("product_name", "distributor_name")) -> GroupedData:
+    return staged.groupBy(*(F.rtrim(name).alias(name) for name in names))
 
 
 def _is_recent(month: JalaliMonth) -> Column:

@@ -77,8 +77,7 @@ def matched_tables(files: DataFrame) -> DataFrame:
 
 def header_findings(files: DataFrame) -> DataFrame:
     """How each matched table's headers differ from the expected ones."""
-    tables = factory_tables(files.where("factory is not null"), with_rows=False)
-    tables = tables.withColumns({"clean": _clean_headers(), "expected": F.lit(_HEADERS)})
+    tables = _with_clean_headers(factory_tables(files.where("factory is not null"), with_rows=False))
     findings = """explode(map(
         'missing', array_except(expected, clean),
         'extra', array_except(clean, expected),
@@ -90,7 +89,8 @@ def header_findings(files: DataFrame) -> DataFrame:
 
 def read_deliveries(files: DataFrame) -> DataFrame:
     """The readout: typed sheet rows, marked ``is_delivery`` unless blank or only standing in for a file."""
-    return _typed_rows(files).drop("sheet_cells")
+    is_delivery = F.exists("sheet_cells", has_content).eqNullSafe(True)
+    return _with_typed_columns(_sheet_rows(files).withColumn("is_delivery", is_delivery)).drop("sheet_cells")
 
 
 def deliveries(readout: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def rejected_cells(files: DataFrame) -> DataFrame:
         for place, (_, column, kind) in enumerate(DELIVERY_SHEET)
         if kind != "string"
     )
-    cells = _typed_rows(files).selectExpr(*FILE, "row_no", f"inline(array({checks}))")
+    cells = _with_typed_columns(_sheet_rows(files)).selectExpr(*FILE, "row_no", f"inline(array({checks}))")
     lost = cells.where(F.col("lost") & has_content(F.col("cell")))
     return lost.select(*FILE, "row_no", "column_name", "cell.*")
 
@@ -135,11 +135,13 @@ def audit_files(present: DataFrame, expected: DataFrame) -> DataFrame:
     return files.agg(F.expr(state).alias("state"), F.count("copy").alias("copies"))
 
 
-def _clean_headers() -> Column:
-    return F.transform("headers", lambda header: text.normal_form(text.trim_space(header), "NFC"))
+def _with_clean_headers(tables: DataFrame) -> DataFrame:
+    clean = F.transform("headers", lambda header: text.normal_form(text.trim_space(header), "NFC"))
+    return tables.withColumns({"clean": clean, "expected": F.lit(_HEADERS)})
 
 
-def _typed_rows(files: DataFrame) -> DataFrame:
+def _sheet_rows(files: DataFrame) -> DataFrame:
+    """The rows of each file's table, with ``sheet_cells`` in the order of ``DELIVERY_SHEET``."""
     problem = """case
         when member_path is null then 'unreadable_archive'
         when factory is null then 'no_factory'
@@ -147,29 +149,28 @@ def _typed_rows(files: DataFrame) -> DataFrame:
         when table_name is null then 'no_table'
     end as problem"""
     column_nos = "transform(expected, text -> first_column + nullifzero(int(array_position(clean, text))) - 1)"
-    blocks = (
-        factory_tables(files)
-        .withColumns({"clean": _clean_headers(), "expected": F.lit(_HEADERS)})
-        .selectExpr(*FILE, "file_name", problem, f"{column_nos} as column_nos", "area_no", "block_no", "body")
+    blocks = _with_clean_headers(factory_tables(files)).selectExpr(
+        *FILE, "file_name as source_file", problem, f"{column_nos} as column_nos", "area_no", "block_no", "body"
     )
     rows = with_formulas(decode_rows(blocks), sheet_cells="transform(column_nos, column_no -> cells[column_no])")
+    return rows.drop("area_no", "block_no", "cells")
+
 
-    # Columns of one type are converted together, so each conversion appears in the plan only once.
+def _with_typed_columns(rows: DataFrame) -> DataFrame:
+    """Add the staging columns. Those of one type are converted together, which keeps the plan small."""
     converters = {
         "string": cell_text,
         "date": cell_date,
-        "integer": lambda cell: cell_integer(cell),
+        "integer": lambda cell: cell_integer(cell, decimal_text=True),
         "month": lambda cell: cell_integer(cell, decimal_text=False),
     }
-    places, columns = {group: [] for group in converters}, []
+    cells, columns = {group: [] for group in converters}, []
     for place, (_, column, kind) in enumerate(DELIVERY_SHEET):
-        group = "month" if column == "delivery_month" else kind if kind in converters else "integer"
-        columns.append(f"try_cast({group}_values[{len(places[group])}] as {kind}) as {column}")
-        places[group].append(f"sheet_cells[{place}]")
-    converted = {
-        f"{group}_values": F.transform(F.expr(f"array({', '.join(places[group])})"), convert)
+        group = "month" if column == "delivery_month" else "integer" if kind.endswith("int") else kind
+        columns.append(f"try_cast({group}_values[{len(cells[group])}] as {kind}) as {column}")
+        cells[group].append(f"sheet_cells[{place}]")
+    values = {
+        f"{group}_values": F.transform(F.expr(f"array({', '.join(cells[group])})"), convert)
         for group, convert in converters.items()
     }
-    is_delivery = F.exists("sheet_cells", has_content).eqNullSafe(True)
-    about = ["file_name as source_file", "problem", "column_nos", "row_no", "is_delivery", "sheet_cells"]
-    return rows.withColumns({**converted, "is_delivery": is_delivery}).selectExpr(*FILE, *about, *columns)
+    return rows.withColumns(values).selectExpr(*rows.columns, *columns)

@@ -7,6 +7,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from karvan.errors import ConfigurationError
 from karvan.functions.jalali import jalali_year
 from karvan.schemas import PAIR
 
@@ -33,6 +34,8 @@ class LoadWindow:
     @classmethod
     def after(cls, high_water_mark: date | None) -> "LoadWindow":
         """The incremental window, which is the full one as long as nothing has been staged."""
+        if high_water_mark == date.max:
+            raise ConfigurationError(f"No day follows {date.max}; purge the batch that staged it, or load in full")
         return cls(LoadMode.INCREMENTAL, high_water_mark + timedelta(1)) if high_water_mark else cls()
 
     @classmethod

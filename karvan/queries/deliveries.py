@@ -31,7 +31,7 @@ def delivery_snapshot_by_month(
 def approx_delivery_quantiles(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
     """The spread of each product's recent delivery sizes, to see how well a band around the mean fits."""
     month = month_of(ParquetFolder(spark, data_dir)["dim_date"], day)
-    return deliveries.delivery_size_quantiles(resolve_delivery_keys(spark, data_dir), month)
+    return deliveries.delivery_size_quantiles(*_staged_and_dimensions(spark, data_dir), month)
 
 
 def unresolved_delivery_names(spark: SparkSession, data_dir: str) -> DataFrame:

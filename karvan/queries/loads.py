@@ -111,19 +111,17 @@ def publish_staged_batch(spark: SparkSession, data_dir: str, warehouse_dir: str
     warehouse = Warehouse(spark, warehouse_dir).adopt(
         inputs, feed.staging_table, feed.snapshot_table, "batch_events", "extract_manifests"
     )
-    nothing = report_frame(spark, [], f"{feed.snapshot_schema}, batch_id bigint")
     staged = warehouse.table(feed.staging_table).read().select("batch_id", "as_of_datetime")
     newest = staged.orderBy(F.desc("batch_id"), F.desc("as_of_datetime")).first()
     if newest is None or newest.as_of_datetime is None:
         log.warning("There is no dated batch to publish")
-        return nothing
+        return report_frame(spark, [], f"{feed.snapshot_schema}, batch_id bigint")
     load = Load(feed, inputs, warehouse, newest.as_of_datetime, LoadMode.FULL, newest.batch_id)
     try:
         load.publish()
     except BatchRefused as refusal:
         log.warning("%s", refusal)
-        return nothing
-    return load.snapshot.read().drop("created_at")
+    return load.published()
 
 
 def land_extracts(
@@ -238,5 +236,4 @@ def _published(load: Load) -> DataFrame:
         load.run()
     except BatchRefused as refusal:
         log.warning("%s", refusal)
-        return report_frame(load.snapshot.spark, [], load.feed.snapshot_schema)
-    return load.snapshot.read().drop("batch_id", "created_at")
+    return load.published().drop("batch_id")

@@ -24,6 +24,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # One day's jobs generate several hundred classes, and many recur.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -71,9 +73,9 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(configured) if configured.isdigit() else 1)
 
 
-def report_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
+def report_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType | str) -> DataFrame:
     """Turn a job's few outcome records into a DataFrame. Fields outside ``schema`` are ignored."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 

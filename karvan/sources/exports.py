@@ -2,7 +2,9 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from karvan.runtime import report_frame
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -31,3 +33,10 @@ def write_csv(
 def write_json(rows: DataFrame, path: str) -> None:
     """Write JSON Lines in which every record has every field, null ones too."""
     rows.write.json(path, ignoreNullFields=False)
+
+
+def write_summary(spark: SparkSession, records: list[dict], schema: str, path: str) -> DataFrame:
+    """Write a job's few outcome records, one per scenario for instance, to one JSON file, and return them."""
+    summary = report_frame(spark, records, schema)
+    write_json(summary.coalesce(1), path)
+    return summary

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from karvan.errors import ConfigurationError, SchemaError
+from karvan.errors import ConfigurationError, MissingTable, SchemaError
 from karvan.schemas import TABLES
 from karvan.sources.files import Location
 
@@ -38,7 +38,7 @@ class ParquetFolder(_Tables):
 
     def __getitem__(self, name: str) -> DataFrame:
         if not (self._folder / f"{name}.parquet").exists():
-            raise KeyError(f"No table {name} in {self._folder.uri}")
+            raise MissingTable(f"No table {name} in {self._folder.uri}")
         reader = self._folder.spark.read
         return (reader.schema(TABLES[name]) if name in TABLES else reader).parquet(self.path(name))
 
@@ -56,7 +56,7 @@ class CatalogTables(_Tables):
     def __getitem__(self, name: str) -> DataFrame:
         qualified = f"{self._database}.{name}"
         if not self._spark.catalog.tableExists(qualified):
-            raise KeyError(f"No table {qualified}")
+            raise MissingTable(f"No table {qualified}")
         return self._spark.table(qualified)
 
 

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from karvan.errors import LandingError
 from karvan.operators.integrity import counted, require_equal_counts
 from karvan.operators.manifests import COMPLETE, SOURCE_VERIFIED, STAGING_VERIFIED
-from karvan.runtime import write_parquet
+from karvan.runtime import report_frame, write_parquet
+from karvan.schemas import TABLES
 from karvan.sources.files import Location, OwnLocation
 from karvan.sources.tables import Table
 
 EXTRACTING, RETIRED = "EXTRACTING", "RETIRED"
 
+_MANIFEST = "manifest.json"
+
 
 @dataclass(frozen=True)
 class ExtractRequest:
@@ -43,27 +46,30 @@ class LandingZone:
 
     def manifest(self, batch_type: str, batch_id: int) -> dict:
         """A batch's manifest; empty if it is missing or was cut short."""
-        file = self._batch_folder(batch_type, batch_id) / "manifest.json"
+        file = self._batch_folder(batch_type, batch_id) / _MANIFEST
         try:
             manifest = json.loads(file.read_text()) if file.exists() else {}
         except ValueError:
             return {}
         return manifest if isinstance(manifest, dict) else {}
 
-    def manifests(self, batch_id: int | None = None) -> DataFrame:
-        """The text of all manifests, or of one batch's, for ``operators.manifests.parse_manifests``."""
-        pattern = f"*/{'*' if batch_id is None else batch_id}/manifest.json"
-        paths = [(self._folder / pattern).uri] if self._folder.last_name(pattern) else []
-        manifests = self._folder.spark.read.text(paths, wholetext=True).selectExpr(
-            "try_cast(split_part(_metadata.file_path, '/', -2) as bigint) as batch_id",
-            "split_part(_metadata.file_path, '/', -3) as batch_type",
-            "value as manifest_json",
-        )
+    def manifests(self, batch: tuple[str, int] | None = None) -> DataFrame:
+        """The text of all manifests, or of that of one batch type and id, for ``parse_manifests``."""
+        spark, folder = self._folder.spark, self._batch_folder(*batch) if batch else self._folder
+        manifests = report_frame(spark, [], TABLES["extract_manifests"])
+        if folder.exists():
+            files = spark.read.text(folder.uri, wholetext=True, pathGlobFilter=_MANIFEST, recursiveFileLookup=True)
+            manifests = files.selectExpr(
+                "try_cast(split_part(_metadata.file_path, '/', -2) as bigint) as batch_id",
+                "split_part(_metadata.file_path, '/', -3) as batch_type",
+                "value as manifest_json",
+            )
         if self.imported_manifests.exists():
             imported = self.imported_manifests.read()
-            not_landed_again = imported.join(manifests, ["batch_id", "batch_type"], "left_anti")
-            manifests = manifests.unionByName(not_landed_again) if paths else imported
-        return manifests if batch_id is None else manifests.where(F.col("batch_id") == batch_id)
+            if batch:
+                imported = imported.where((F.col("batch_type") == batch[0]) & (F.col("batch_id") == batch[1]))
+            manifests = manifests.unionByName(imported.join(manifests, ["batch_id", "batch_type"], "left_anti"))
+        return manifests
 
     def land(self, extract: DataFrame, request: ExtractRequest, batch_id: int, force: bool = False) -> bool:
         """Save an extract and verify its row count. Returns whether an earlier landing was reused instead.
@@ -123,7 +129,7 @@ class LandingZone:
         return self._folder / f"{batch_type}/{batch_id}"
 
     def _save(self, batch_type: str, batch_id: int, manifest: dict) -> None:
-        file = self._batch_folder(batch_type, batch_id) / "manifest.json"
+        file = self._batch_folder(batch_type, batch_id) / _MANIFEST
         file.write_text(json.dumps(manifest, indent=2))
 
 

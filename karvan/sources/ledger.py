@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from karvan.errors import LedgerError, describe
 from karvan.operators.ledger import FAILED, FINISH, INTERRUPTED, START, batch_states
+from karvan.runtime import report_frame
 from karvan.schemas import TABLES
 from karvan.sources.files import Location
 from karvan.sources.tables import Table
@@ -26,11 +27,12 @@ class Ledger:
 
     def events(self, batch_id: int | None = None) -> DataFrame:
         """All events, or those of one batch."""
-        if batch_id is None:
-            paths = [self._calls.uri] if self._calls.exists() else []
+        spark, schema = self._calls.spark, TABLES["batch_events"]
+        files = "*.json" if batch_id is None else f"{batch_id:019d}.*.json"
+        if self._calls.exists():
+            events = spark.read.json(self._calls.uri, schema, pathGlobFilter=files)
         else:
-            paths = [(self._calls / name).uri for name in self._calls.names(f"{batch_id:019d}.*.json")]
-        events = self._calls.spark.read.schema(TABLES["batch_events"]).json(paths, pathGlobFilter="*.json")
+            events = report_frame(spark, [], schema)
         if self.history.exists():
             events = events.unionByName(self.history.read(), allowMissingColumns=True)
         return events if batch_id is None else events.where(F.col("batch_id") == batch_id)

@@ -12,8 +12,8 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from karvan.errors import KarvanError
-from karvan.runtime import write_parquet
+from karvan.errors import MissingTable
+from karvan.runtime import report_frame, write_parquet
 from karvan.sources.files import Location
 
 BASE = "base"
@@ -23,7 +23,10 @@ type Audit[T] = Callable[[DataFrame], T]
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders by label, and any notes that writers keep with it."""
+    """One state of a table: its folders by label, and any notes that writers keep with it.
+
+    The table's own folders are given by name, so it can be moved. Adopted data is given by its full path.
+    """
 
     number: int = 0
     schema: dict = field(default_factory=lambda: StructType().jsonValue())
@@ -37,7 +40,7 @@ class Table:
     def __init__(self, folder: Location):
         self._folder = folder
         self.spark = folder.spark
-        self.name = folder.uri.rpartition("/")[2]
+        self.name = folder.name
 
     def version(self) -> Version:
         newest = self._folder.last_name("version-*.json")
@@ -50,9 +53,11 @@ class Table:
         """The current rows, or only those of some parts. Later changes don't affect the result."""
         version = self.version()
         if not version.number:
-            raise KarvanError(f"The table {self._folder.uri} doesn't exist")
-        paths = [path for label, path in version.parts.items() if labels is None or label in labels]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+            raise MissingTable(f"The table {self._folder.uri} doesn't exist")
+        wanted = [path for label, path in version.parts.items() if labels is None or label in labels]
+        paths = [path if "/" in path else (self._folder / path).uri for path in wanted]
+        schema = StructType.fromJson(version.schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else report_frame(self.spark, [], schema)
 
     def create(self, schema: StructType, existing_rows: str | None = None, **notes: int) -> None:
         """Start the table afresh: empty, or as a copy of the Parquet data at ``existing_rows``.
@@ -97,14 +102,14 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions, which a retention job may delete once no reader needs them."""
-        in_use = {path.rpartition("/")[2] for path in self.version().parts.values()}
+        in_use = set(self.version().parts.values())
         return [(self._folder / name).uri for name in self._folder.names("rows-*") if name not in in_use]
 
     def _write[T](self, rows: DataFrame, audit: Audit[T] | None) -> tuple[str, T]:
         draft = self._folder.new_folder("rows")
         try:
             stored = write_parquet(rows, draft.uri)
-            return draft.uri, audit(stored) if audit else None
+            return draft.name, audit(stored) if audit else None
         except Exception:
             draft.remove()
             raise

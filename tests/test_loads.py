@@ -137,6 +137,7 @@ def test_a_full_reload_replaces_all_of_staging(inputs, warehouse):
 def test_a_failing_feed_does_not_stop_the_others(inputs, warehouse):
     outcomes = refresh_feeds(inputs, warehouse, DAY)
     assert [result.status for result in outcomes] == ["SUCCESS", "FAILED", "FAILED", "SUCCESS", "FAILED"]
+    assert [result.batch_id for result in outcomes] == [1, 2, 3, 4, 5]
     recorded = warehouse.ledger.states().select("batch_id", "batch_type", "status")
     assert_rows(recorded, [(result.batch_id, result.batch_type, result.status) for result in outcomes])
 

@@ -1,6 +1,7 @@
 """Stored tables, the ledger, landed extracts, inputs and exports."""
 
 import json
+import shutil
 from dataclasses import replace
 from datetime import date
 from unittest.mock import MagicMock
@@ -8,7 +9,7 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.errors import PySparkException
 
-from karvan.errors import ConfigurationError, CountMismatch, KarvanError, LandingError, LedgerError, SchemaError
+from karvan.errors import ConfigurationError, CountMismatch, LandingError, LedgerError, MissingTable, SchemaError
 from karvan.operators.manifests import parse_manifests
 from karvan.runtime import concurrently, scratch_path
 from karvan.sources import exports
@@ -27,7 +28,7 @@ def test_a_failed_write_or_audit_leaves_the_table_as_it_was(spark, warehouse):
         raise CountMismatch(f"{stored.count()} rows")
 
     table = warehouse.table("numbers")
-    with pytest.raises(KarvanError):
+    with pytest.raises(MissingTable):
         table.read()
     table.replace(spark.range(2))
     with pytest.raises(CountMismatch, match="5 rows"):
@@ -58,6 +59,14 @@ def test_parts_are_replaced_and_dropped_by_label(spark, warehouse):
     assert_rows(table.read(), [])
 
 
+def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
+    warehouse.table("numbers").replace(spark.range(3))
+    shutil.copytree(tmp_path / "warehouse", tmp_path / "elsewhere")
+    copied = Warehouse(spark, str(tmp_path / "elsewhere")).table("numbers").read()
+    assert copied.count() == 3
+    assert all("/elsewhere/" in path for path in copied.inputFiles())
+
+
 def test_a_second_writer_cannot_overwrite_the_first(spark, warehouse):
     table = warehouse.table("numbers")
     with pytest.raises(FileExistsError):
