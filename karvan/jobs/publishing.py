@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from karvan.operators.integrity import counted, require_equal_counts, require_key
-from karvan.operators.merge import INSERT, UPDATE, regrain_snapshot, upsert
+from karvan.operators.merge import INSERT, KEEP, regrain_snapshot, upsert
 from karvan.operators.reshape import stack
 from karvan.runtime import concurrently, materialize
 from karvan.sources.inputs import conform
@@ -91,14 +91,14 @@ def merge_into(
 ) -> tuple[Changes, DataFrame]:
     """Update matching rows and insert new ones. Returns the counts, and the table with each row's ``action``.
 
-    A null or repeated key, on either side, is refused and leaves the table as it was.
+    A source with a null or repeated key is refused, and the table stays as it was.
     """
     target = table.read()
 
     def verify(stored: DataFrame) -> tuple[Changes, DataFrame]:
-        actions = stored.selectExpr(f"count_if(action = '{INSERT}')", f"count_if(action = '{UPDATE}')")
-        _, counts = concurrently(table.spark, [lambda: require_key(stored, keys), actions.first])
-        return Changes(*counts), stored
+        changed = require_key(stored.where(F.col("action") != KEEP), keys)
+        inserted = stored.where(F.col("action") == INSERT).count()
+        return Changes(inserted, changed - inserted), stored
 
     merged = upsert(target, conform(source, target.schema), keys, keep)
     changes, tagged = table.replace(merged, verify, hidden=["action"])

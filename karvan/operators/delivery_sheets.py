@@ -1,6 +1,6 @@
 """From the factories' delivery workbooks to typed rows: which files, which table, which columns.
 
-``read_deliveries`` decodes the workbooks once into a *readout*, which has a row for every delivery and at
+``read_deliveries`` parses the workbooks once into a *readout*, which has a row for every delivery and at
 least one for every file. The staging rows and all reports are views of that.
 """
 
@@ -16,7 +16,8 @@ from karvan.functions import text
 from karvan.functions.cells import cell_date, cell_integer, cell_text, has_content
 from karvan.operators.reshape import stack, with_formulas
 from karvan.schemas import DELIVERY_COLUMNS, DELIVERY_SHEET
-from karvan.sources.workbooks import FILE, decode_rows, table_blocks
+from karvan.sources.sheet_xml import cell_at
+from karvan.sources.workbooks import FILE, parse, spread, table_blocks, with_headers
 
 # Delivery workbooks are named "<prefix> - <factory> - <year>.xlsx". The yearly summary repeats their rows.
 FILE_PREFIX = "دیتابیس تحویل به پخش ها"
@@ -65,7 +66,7 @@ def factory_tables(files: DataFrame, with_rows: bool = True) -> DataFrame:
     matches = F.transform("table_names", lambda name: names_match(F.col("factory"), name))
     blocks = table_blocks(files, with_rows).withColumn("match_no", F.array_position(matches, True))
     kept = blocks.where("area_no = match_no or (zeroifnull(match_no) = 0 and area_no = 1 and block_no = 0)")
-    of_table = ("sheet_name", "table_name", "headers", "body")
+    of_table = ("sheet_name", "table_name", "first_column", "body")
     return with_formulas(kept, **{name: f"if(match_no > 0, {name}, null)" for name in of_table})
 
 
@@ -77,7 +78,7 @@ def matched_tables(files: DataFrame) -> DataFrame:
 
 def header_findings(files: DataFrame) -> DataFrame:
     """How each matched table's headers differ from the expected ones."""
-    tables = _with_clean_headers(factory_tables(files.where("factory is not null"), with_rows=False))
+    tables = _parse_tables(factory_tables(files.where("factory is not null"), with_rows=False))
     findings = """explode(map(
         'missing', array_except(expected, clean),
         'extra', array_except(clean, expected),
@@ -135,9 +136,10 @@ def audit_files(present: DataFrame, expected: DataFrame) -> DataFrame:
     return files.agg(F.expr(state).alias("state"), F.count("copy").alias("copies"))
 
 
-def _with_clean_headers(tables: DataFrame) -> DataFrame:
+def _parse_tables(blocks: DataFrame) -> DataFrame:
+    """Parse table blocks, and set their ``clean`` headers beside the ``expected`` ones."""
     clean = F.transform("headers", lambda header: text.normal_form(text.trim_space(header), "NFC"))
-    return tables.withColumns({"clean": clean, "expected": F.lit(_HEADERS)})
+    return with_headers(parse(blocks)).withColumns({"clean": clean, "expected": F.lit(_HEADERS)})
 
 
 def _sheet_rows(files: DataFrame) -> DataFrame:
@@ -149,11 +151,12 @@ def _sheet_rows(files: DataFrame) -> DataFrame:
         when table_name is null then 'no_table'
     end as problem"""
     column_nos = "transform(expected, text -> first_column + nullifzero(int(array_position(clean, text))) - 1)"
-    blocks = _with_clean_headers(factory_tables(files)).selectExpr(
-        *FILE, "file_name as source_file", problem, f"{column_nos} as column_nos", "area_no", "block_no", "body"
+    blocks = _parse_tables(spread(factory_tables(files))).selectExpr(
+        *FILE, "file_name as source_file", problem, f"{column_nos} as column_nos", "rows"
     )
-    rows = with_formulas(decode_rows(blocks), sheet_cells="transform(column_nos, column_no -> cells[column_no])")
-    return rows.drop("area_no", "block_no", "cells")
+    sheet_cells = f"transform(column_nos, column_no -> {cell_at('line', 'column_no')}) as sheet_cells"
+    rows = blocks.selectExpr("* except (rows)", "explode_outer(rows) as line")
+    return rows.selectExpr("* except (line)", "line.row_no", sheet_cells)
 
 
 def _with_typed_columns(rows: DataFrame) -> DataFrame:

@@ -131,7 +131,7 @@ class _Chains:
         wanted = self._sum(np.maximum(pairs["demand_gap"], pairs["delivery_low"]).clip(min=0))
         self.scale = np.where(np.isfinite(self._limit), self._limit, np.maximum(wanted, self._target_gap))
 
-        self._current, self.best = pairs["start_quantity"].copy(), pairs["start_quantity"].copy()
+        self._current, self._best = pairs["start_quantity"].copy(), pairs["start_quantity"].copy()
         self._total, self._above_best = self._sum(self._current), np.zeros(len(sizes))
 
     def attempt(self, move: _Move) -> None:
@@ -149,9 +149,13 @@ class _Chains:
         self._total[made] = total.take(made)
         self._above_best[made] += rise.take(made)
         if (improved := self._above_best < -1e-9).any():
-            np.copyto(self.best, self._current, where=improved.repeat(self.sizes))
+            np.copyto(self._best, self._current, where=improved.repeat(self.sizes))
             self._above_best[improved] = 0
 
+    def best_plan(self) -> np.ndarray:
+        """The best quantities seen, less any excess over the supply that rounding errors have built up."""
+        return self._best / np.maximum(self._sum(self._best) / self._limit, 1).repeat(self.sizes)
+
     def _rise(self, where: np.ndarray, before: np.ndarray, after: np.ndarray, total: np.ndarray) -> np.ndarray:
         gap, low, high = (self._pairs[name].take(where) for name in ("demand_gap", "delivery_low", "delivery_high"))
         unmet = np.minimum(before, gap) - np.minimum(after, gap)
@@ -198,5 +202,5 @@ def _anneal(
         chains = _Chains({name: values[free] for name, values in columns.items()}, free_sizes)
         for move in _moves(chains, keys[active], schedule, seed):
             chains.attempt(move)
-        result[free] = chains.best
+        result[free] = chains.best_plan()
     return result

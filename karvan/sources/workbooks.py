@@ -1,38 +1,33 @@
 """Reading named tables and plain sheets out of many workbooks.
 
 One workbook may hold a large share of all rows, so reading takes two steps. The first, which is cheap, opens
-each workbook and cuts its rows into blocks without decoding them. Spark then drops the blocks nobody wants,
-spreads the others over the cluster and decodes them there.
+each workbook and cuts its rows into blocks without looking at their cells. Spark then drops the blocks nobody
+wants, spreads the others over the cluster and parses them there.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import batched, chain
+from itertools import batched, chain, islice
 from xml.etree.ElementTree import ParseError
 from xml.parsers.expat import ExpatError
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from karvan.errors import ConfigurationError
 from karvan.functions.cells import cell_text
 from karvan.runtime import task_count
 from karvan.sources.archives import ZIP_ERRORS
 from karvan.sources.blobs import expand_files
-from karvan.sources.xlsx import Area, Workbook, decode_block
+from karvan.sources.sheet_xml import BLOCK, block_rows, cell_at
+from karvan.sources.xlsx import Area, Workbook
 
 FILE = ["archive_id", "member_path"]
 ROWS_PER_BLOCK = 500
 
 _DAMAGE = (*ZIP_ERRORS, AttributeError, ExpatError, LookupError, ParseError, StopIteration, TypeError)
-_CELLS = "map<int, struct<kind string, text_value string, number_value double>>"
-_BLOCK = f"""
-    readable boolean, table_names array<string>, area_no int, block_no int,
-    sheet_name string, table_name string, first_column int, last_column int, header {_CELLS},
-    body struct<xml string, row_numbers array<int>, string_ids array<int>, strings array<string>,
-                date_styles array<string>, day_offset int>"""
+_BLOCK_COLUMNS = f"""
+    readable boolean, table_names array<string>, area_no int, block_no int, sheet_name string,
+    table_name string, header_row int, first_column int, last_column int, body {BLOCK}"""
 
 
 def table_blocks(files: DataFrame, with_rows: bool = True) -> DataFrame:
@@ -40,13 +35,7 @@ def table_blocks(files: DataFrame, with_rows: bool = True) -> DataFrame:
 
     Every table has a block 0, even without rows. A file without tables gives one row with a null table.
     """
-    blocks = _cut(files, lambda workbook: workbook.tables, with_rows)
-
-    def header_text(column_no: Column) -> Column:
-        stored = F.nullif(cell_text(F.col("header")[column_no]), F.lit(""))
-        return F.coalesce(stored, F.concat(F.lit("Column"), column_no.cast("string")))
-
-    return blocks.withColumn("headers", F.transform(F.sequence("first_column", "last_column"), header_text))
+    return _cut(files, lambda workbook: workbook.tables, with_rows)
 
 
 def sheet_blocks(
@@ -67,24 +56,37 @@ def sheet_blocks(
     return _cut(files, wanted, with_rows=True)
 
 
-def decode_rows(blocks: DataFrame) -> DataFrame:
-    """One row per sheet row, with ``row_no`` and ``cells`` by column; a block without any gives one of nulls."""
-    row_type = DataType.fromDDL(f"array<struct<row_no int, cells {_CELLS}>>")
-    arrow_type = to_arrow_type(row_type)
+def spread(blocks: DataFrame) -> DataFrame:
+    """Deal blocks out to all tasks, whichever workbook they come from."""
+    return blocks.repartition(task_count(blocks.sparkSession), *FILE, "area_no", "block_no")
+
+
+def parse(blocks: DataFrame) -> DataFrame:
+    """Replace each block's XML by its ``header`` row and the ``rows`` below it."""
+    parsed = blocks.withColumn("body", block_rows("body"))
+    return parsed.selectExpr(
+        "* except (body)",
+        "if(get(body, 0).row_no = header_row, get(body, 0), null) as header",
+        "filter(body, line -> line.row_no > header_row) as rows",
+    )
+
+
+def with_headers(tables: DataFrame) -> DataFrame:
+    """Add the ``headers`` of parsed table blocks, from the first column on. An empty one is 'Column7' or so."""
 
-    @F.arrow_udf(row_type)
-    def decode(bodies: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([decode_block(body.as_py())], arrow_type) for body in bodies])
+    def header_text(cell: Column, column_no: Column) -> Column:
+        return F.when(cell.isNull(), F.format_string("Column%d", column_no)).otherwise(cell_text(cell))
 
-    spread = blocks.repartition(task_count(blocks.sparkSession), *FILE, "area_no", "block_no")
-    return spread.select("*", F.inline_outer(decode("body"))).drop("body")
+    columns = "sequence(first_column, last_column)"
+    cells = F.expr(f"transform({columns}, column_no -> {cell_at('header', 'column_no')})")
+    return tables.withColumn("headers", F.zip_with(cells, F.expr(columns), header_text))
 
 
 def read_tables(files: DataFrame) -> DataFrame:
     """Every cell below the header of every named table."""
-    cells = _cells(decode_rows(table_blocks(files).where("body is not null")))
+    cells = _cells(with_headers(parse(spread(table_blocks(files).where("body is not null")))))
     header = "headers[column_no - first_column] as header"
-    return cells.where("column_no between first_column and last_column").selectExpr(
+    return cells.where("cell is not null and column_no between first_column and last_column").selectExpr(
         *FILE, "table_name", "row_no", "column_no", header, "cell.*"
     )
 
@@ -97,8 +99,8 @@ def read_sheets(blocks: DataFrame) -> DataFrame:
         when header is null then 'short_sheet'
         else 'empty_sheet'
     end as if_no_cells"""
-    header = "header[column_no].text_value as header"
-    cells = _cells(decode_rows(blocks))
+    header = f"{cell_at('header', 'column_no')}.text_value as header"
+    cells = _cells(parse(spread(blocks)))
     return cells.selectExpr(*FILE, if_no_cells, "sheet_name", "row_no", "column_no", header, "cell.*")
 
 
@@ -112,8 +114,9 @@ def sheet_report(readout: DataFrame) -> DataFrame:
     return readout.groupBy(*FILE).agg(F.expr("if(count(kind) > 0, 'loaded', min(if_no_cells)) as outcome"))
 
 
-def _cells(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "explode_outer(cells) as (column_no, cell)")
+def _cells(parsed: DataFrame) -> DataFrame:
+    rows = parsed.selectExpr("* except (rows)", "inline_outer(rows)")
+    return rows.selectExpr("*", "inline_outer(arrays_zip(column_nos, cells)) as (column_no, cell)")
 
 
 def _cut(files: DataFrame, areas_of: Callable[[Workbook], list[Area]], with_rows: bool) -> DataFrame:
@@ -129,22 +132,19 @@ def _cut(files: DataFrame, areas_of: Callable[[Workbook], list[Area]], with_rows
             yield about | {"area_no": 1, "block_no": 0}, 0
         for area_no, area in enumerate(areas, 1):
             wanted = area if with_rows else area._replace(last_row=area.header_row)
-            for block_no, (header, body) in enumerate(_area_blocks(workbook, wanted)):
-                place = {"area_no": area_no, "block_no": block_no, "header": header, "body": body}
+            for block_no, body in enumerate(_bodies(workbook, wanted)):
+                place = {"area_no": area_no, "block_no": block_no, "body": body}
                 yield about | area._asdict() | place, len(body["xml"]) if body else 0
 
-    spread = files.repartition(task_count(files.sparkSession), *FILE)
-    return expand_files(spread, "content", blocks, _BLOCK)
+    return expand_files(files.repartition(task_count(files.sparkSession), *FILE), "content", blocks, _BLOCK_COLUMNS)
 
 
-def _area_blocks(workbook: Workbook, area: Area) -> Iterator[tuple[list | None, dict | None]]:
-    """An area's decoded header with each of its undecoded blocks, of which there is at least one."""
+def _bodies(workbook: Workbook, area: Area) -> Iterator[dict | None]:
+    """An area's blocks, of which there is at least one. Each repeats the header row."""
     opening, rows = workbook.rows(area)
-    header, first = None, next(rows, None)
-    if first and first[0] == area.header_row:
-        header = dict(decode_block(workbook.block(opening, [first]))).get(area.header_row)
-    elif first:
-        rows = chain([first], rows)
+    header = list(islice(rows, 1))
+    if header and header[0][0] != area.header_row:
+        header, rows = [], chain(header, rows)
     groups = batched(rows, ROWS_PER_BLOCK)
     for group in chain([next(groups, ())], groups):
-        yield header, workbook.block(opening, group)
+        yield workbook.block(opening, [*header, *group])

@@ -1,12 +1,10 @@
-"""Just enough of the .xlsx format (ECMA-376) to cut sheets into blocks of rows and decode such a block."""
+"""Just enough of the .xlsx format (ECMA-376) to find sheets and tables and cut them into blocks of rows."""
 
 import codecs
 import io
-import math
 import posixpath
 import re
 from collections.abc import Iterator, Sequence
-from datetime import datetime, timedelta
 from functools import reduce
 from typing import NamedTuple
 from xml.etree import ElementTree
@@ -15,11 +13,14 @@ from zipfile import ZipFile
 
 MAX_ROW, MAX_COLUMN = 1_048_576, 16_384
 
+_CHUNK_BYTES = 1 << 20
 # The built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _DAYS_FROM_1900_TO_1904 = 1462
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
+# Text escapes some characters as _x000D_. Inside a sheet, only those that XML can hold are restored.
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
+_ESCAPED_IN_CELLS = re.compile(r"_x(000[9AD]|005F)_")
 _COMMENT_OR_CDATA = r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:]]>|\Z)"
 _NAMESPACE_PREFIX = re.compile(r"<([\w.-]+:|)\w+sheet[\s/>]")
 _ROW_NUMBER = re.compile(r"""[^>]*?\sr\s*=\s*["']([0-9]{1,9})""")
@@ -57,7 +58,7 @@ class Workbook:
         self._day_offset = _DAYS_FROM_1900_TO_1904 if since_1904 else 0
 
     def rows(self, area: Area) -> tuple[str, Iterator[tuple[int, str]]]:
-        """A sheet's XML up to its first row, and a stream of the area's rows: number and undecoded XML."""
+        """A sheet's XML up to its first row, and a stream of the area's rows: number and unparsed XML."""
         pieces = self._pieces(area.sheet_name)
 
         def numbered() -> Iterator[tuple[int, str]]:
@@ -73,17 +74,19 @@ class Workbook:
         return next(pieces, ""), numbered()
 
     def block(self, opening: str, rows: Sequence[tuple[int, str]]) -> dict | None:
-        """Some rows with all that ``decode_block`` needs for them, including just the strings they may use."""
+        """Some rows as a sheet of their own, with just the shared strings that they use: a ``sheet_xml.BLOCK``."""
         if not rows:
             return None
         numbers, pieces = zip(*rows)
-        prefix, xml = _prefix_of(opening), "".join(pieces)
-        string_ids = [key for key in map(int, set(_STRING_ID.findall(xml))) if key < len(self._strings)]
+        prefix, xml = _prefix_of(opening), _ESCAPED_IN_CELLS.sub(r"&#x\1;", "".join(pieces))
+        used = [key for key in set(map(int, set(_STRING_ID.findall(xml)))) if key < len(self._strings)]
+        buckets = [[] for _ in range(len(used) // 4 + 1)]
+        for key in used:
+            buckets[key % len(buckets)].append((key, self._strings[key]))
         return {
             "xml": f"{opening}{xml}</{prefix}sheetData></{prefix}worksheet>",
             "row_numbers": numbers,
-            "string_ids": string_ids,
-            "strings": [self._strings[key] for key in string_ids],
+            "strings": buckets,
             "date_styles": self._date_styles,
             "day_offset": self._day_offset,
         }
@@ -104,11 +107,11 @@ class Workbook:
         }
 
     def _tables_of(self, sheet_name: str) -> Iterator[Area]:
-        """Check that a sheet is well-formed, without decoding its cells, and list its tables in order."""
+        """Check that a sheet is well-formed, without looking at its cells, and list its tables in order."""
         checker, ending = expat.ParserCreate(namespace_separator="}"), ""
         for text in self._chunks(sheet_name):
             checker.Parse(text)
-            ending = ending[-(1 << 20) :] + text
+            ending = ending[-_CHUNK_BYTES:] + text
         checker.Parse("", True)
         tables = {key: part for key, (kind, part) in self._links(self.sheets[sheet_name]).items() if kind == "table"}
         for key in _TABLE_LINK.findall(ending) or tables:
@@ -121,7 +124,8 @@ class Workbook:
     def _chunks(self, sheet_name: str) -> Iterator[str]:
         with self._zip.open(self.sheets[sheet_name]) as part:
             wide = part.peek(2).startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE))
-            yield from codecs.iterdecode(iter(lambda: part.read(1 << 20), b""), "utf-16" if wide else "utf-8-sig")
+            encoded = iter(lambda: part.read(_CHUNK_BYTES), b"")
+            yield from codecs.iterdecode(encoded, "utf-16" if wide else "utf-8-sig")
 
     def _pieces(self, sheet_name: str) -> Iterator[str]:
         """Cut a sheet's XML before each row, ending with the last one."""
@@ -139,48 +143,6 @@ class Workbook:
         yield pending.rpartition(f"</{prefix}sheetData")[0]
 
 
-def decode_block(block: dict | None) -> list[tuple[int, list]]:
-    """Each row's number and cells, a cell being ``(column_no, (kind, text, number))``. Empty ones drop out."""
-    if block is None:
-        return []
-    sheet = ElementTree.fromstring(block["xml"])
-    namespace = sheet.tag.removesuffix("worksheet")
-    value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
-    strings = dict(zip(block["string_ids"], block["strings"]))
-    date_styles, day_offset = set(block["date_styles"]), block["day_offset"]
-
-    def content(cell: ElementTree.Element) -> tuple | None:
-        kind, stored = cell.get("t", "n"), cell.findtext(value_tag) or ""
-        try:
-            if kind == "s":
-                stored = strings[int(stored)]
-            elif kind == "n" and math.isfinite(number := float(stored)):
-                dated = cell.get("s", "0") in date_styles
-                return ("date", None, number + day_offset) if dated else ("number", None, number)
-            elif kind == "b" and stored:
-                return "boolean", None, float(stored in ("1", "true"))
-            elif kind == "d":
-                elapsed = datetime.fromisoformat(stored).replace(tzinfo=None) - datetime(1899, 12, 30)
-                return "date", None, elapsed / timedelta(days=1)
-            else:
-                stored = "".join(map(_rich_text, cell.findall(inline_tag))) or _unescape(stored)
-        except (KeyError, ValueError):
-            stored = stored and "#VALUE!"
-        return ("text", stored, None) if stored else None
-
-    def cells(row: ElementTree.Element) -> list:
-        found, column_no = {}, 0
-        for cell in row:
-            letters = cell.get("r", "").rstrip("0123456789")
-            column_no = _column_no(letters) if letters else column_no + 1
-            if value := content(cell):
-                found[column_no] = value
-        return list(found.items())
-
-    decoded = zip(block["row_numbers"], map(cells, sheet.find(f"{namespace}sheetData")))
-    return [row for row in decoded if row[1]]
-
-
 def _prefix_of(sheet_xml: str) -> str:
     root = _NAMESPACE_PREFIX.search(sheet_xml)
     return root[1] if root else ""
@@ -191,25 +153,18 @@ def _link_id(element: ElementTree.Element) -> str:
 
 
 def _column_no(letters: str) -> int:
-    if len(letters) == 1:
-        return ord(letters) % 32
     return min(reduce(lambda number, letter: number * 26 + ord(letter) % 32, letters, 0), MAX_COLUMN)
 
 
-def _unescape(text: str) -> str:
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
-
-
 def _rich_text(string: ElementTree.Element) -> str:
     """The text of all runs of a string, without its phonetic hints."""
-    if len(string) == 1 and not len(string[0]):
-        return _unescape(string[0].text or "")
     runs = (run for run in string if not run.tag.endswith("rPh"))
-    return _unescape("".join(part.text or "" for run in runs for part in run.iter() if part.tag.endswith("}t")))
+    text = "".join(part.text or "" for run in runs for part in run.iter() if part.tag.endswith("}t"))
+    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
 
 
-def _date_styles(styles: ElementTree.Element) -> list[str]:
-    """The ids of the cell styles that show a number as a date."""
+def _date_styles(styles: ElementTree.Element) -> list[bool]:
+    """For each cell style, whether it shows a number as a date."""
     custom = {int(f.get("numFmtId")): f.get("formatCode") for f in styles.iterfind("{*}numFmts/{*}numFmt")}
 
     def shows_date(format_id: int) -> bool:
@@ -217,5 +172,4 @@ def _date_styles(styles: ElementTree.Element) -> list[str]:
             return bool(re.search("[dmyhs]", _FORMAT_LITERALS.sub("", custom[format_id]), re.IGNORECASE))
         return format_id in _DATE_FORMAT_IDS
 
-    cell_styles = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
-    return [str(style_id) for style_id, style in cell_styles if shows_date(int(style.get("numFmtId", 0)))]
+    return [shows_date(int(style.get("numFmtId", 0))) for style in styles.iterfind("{*}cellXfs/{*}xf")]

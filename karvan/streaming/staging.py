@@ -1,7 +1,6 @@
 """Staging rows as they arrive. Each increment is a batch of its own, in the ledger too."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from karvan.jobs.feeds import DELIVERIES, FACTORY_INVENTORY, Feed
@@ -11,9 +10,8 @@ from karvan.operators.ledger import SUCCESS
 from karvan.runtime import materialize
 from karvan.sources.archives import archive_members
 from karvan.sources.warehouse import Warehouse
-from karvan.streaming.sinks import is_stored, start_stream
-
-SKIPPED_FILES_TABLE = "rpt_skipped_delivery_files"
+from karvan.sources.workbooks import FILE
+from karvan.streaming.sinks import UpsertTable, is_stored, start_stream
 
 
 def stream_factory_staging(inventory: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -27,16 +25,20 @@ def stream_factory_staging(inventory: DataFrame, warehouse: Warehouse, every: st
     return start_stream(stock, warehouse, "factory_staging", store, every)
 
 
+def skipped_files(warehouse: Warehouse) -> UpsertTable:
+    """The archives and files that ``stream_delivery_staging`` couldn't use, each with its ``outcome``."""
+    return UpsertTable.latest_per_key(warehouse.table("cur_skipped_files"), FILE)
+
+
 def stream_delivery_staging(archives: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each new archive's deliveries to staging. What can't be used goes to ``SKIPPED_FILES_TABLE``."""
+    """Append each new archive's deliveries to staging. What can't be used goes to ``skipped_files``."""
     readout = delivery_sheets.read_deliveries(delivery_sheets.delivery_files(archive_members(archives)))
     _prepare(warehouse, DELIVERIES, delivery_sheets.deliveries(readout))
 
     def store(rows: DataFrame, increment: int) -> None:
         decoded = materialize(rows)
         skipped = delivery_sheets.load_report(decoded).where("outcome != 'loaded'").drop("staged_rows")
-        report = skipped.withColumn("increment", F.lit(increment).cast("bigint"))
-        warehouse.table(SKIPPED_FILES_TABLE).put(f"increment-{increment}", report)
+        skipped_files(warehouse).upsert(skipped, increment)
         _stage_increment(warehouse, DELIVERIES, delivery_sheets.deliveries(decoded), increment)
 
     return start_stream(readout, warehouse, "delivery_staging", store, every)

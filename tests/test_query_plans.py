@@ -66,7 +66,7 @@ def test_top_rows_are_cut_before_the_shuffle(spark, tiny_dir, explain):
     assert "TakeOrderedAndProject" in explain(audit.latest_source_rows(spark, tiny_dir))
 
 
-def test_workbooks_are_decoded_once_and_only_if_their_rows_are_needed(spark, tiny_dir, explain):
-    for query in (workbooks.read_workbook_tables, workbooks.rejected_sheet_cells):
-        assert explain(query(spark, tiny_dir)).count("ArrowEvalPython") == 1
-    assert "ArrowEvalPython" not in explain(workbooks.workbook_header_check(spark, tiny_dir))
+def test_sheets_are_parsed_once_and_only_if_their_cells_are_needed(spark, tiny_dir, explain):
+    for query in (workbooks.read_workbook_tables, workbooks.rejected_sheet_cells, workbooks.workbook_header_check):
+        assert explain(query(spark, tiny_dir)).count("from_xml(") == 1
+    assert "from_xml(" not in explain(workbooks.match_workbook_tables(spark, tiny_dir))

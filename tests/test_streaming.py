@@ -55,6 +55,15 @@ def newest_first(data_dir, table):
     return [rows.slice(len(rows) * 3 // 4), rows.slice(0, len(rows) * 3 // 4)]
 
 
+def test_upserts_survive_compaction_and_repeats(frame, warehouse, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_PARTS", 2)
+    table = sinks.UpsertTable.latest_per_key(warehouse.table("things"), ["id"])
+    changes = [[(1, "a"), (2, "a"), (3, "a")], [(2, "b")], [(3, None)], [(2, "d"), (4, "d")]]
+    for increment in (0, 1, 2, 2, 3, 1):
+        table.upsert(frame("id int, name string", changes[increment]), increment)
+    assert_rows(table.read(), [(1, "a"), (2, "d"), (3, None), (4, "d")])
+
+
 def test_late_sales_change_the_averages(spark, tiny_dir, calendar, warehouse, deliver):
     increments = newest_first(tiny_dir, "sales_fact")
     deliver("sales_fact", increments, lambda lines: current.stream_sales(lines, calendar, warehouse, DAY))
@@ -117,7 +126,7 @@ def test_archives_are_staged_once_and_bad_ones_reported(frame, tiny_dir, warehou
     staged = warehouse.table("stg_deliveries").read().select(DELIVERY_COLUMNS)
     assert_rows(staged, [row[3:] for row in expected["staged"]])
     skipped = [row[:3] for row in expected["outcomes"] if row[2] != "loaded"]
-    reported = warehouse.table(staging.SKIPPED_FILES_TABLE).read().drop("increment")
+    reported = staging.skipped_files(warehouse).read()
     assert_rows(reported, [(-1, None, "unreadable_archive"), *skipped])
 
 

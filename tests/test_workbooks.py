@@ -174,6 +174,15 @@ def test_sheets_of_other_writers(files, encoding):
     )
 
 
+def test_far_columns_and_cells_without_an_address(files):
+    places = ['r="Z2"', "", 'r="AZ2"', 'r="XFC2"', ""]
+    row = "".join(f"<c {place}><v>{number}</v></c>" for number, place in enumerate(places))
+    sheet = f'<worksheet xmlns="{MAIN}"><sheetData><row r="2">{row}</row></sheetData></worksheet>'
+    listed = files({named("a"): workbook(Sheet("a", {}), replaced={SHEET_PART: sheet})})
+    cells = workbooks.sheet_cells(workbooks.read_sheets(workbooks.sheet_blocks(listed)))
+    assert_rows(cells.select("column_no", "number_value"), [(26, 0), (27, 1), (52, 2), (16383, 3), (16384, 4)])
+
+
 def test_missing_short_and_empty_sheets_are_reported(files):
     books = {
         "loaded": workbook(Sheet("first", {5: [1]}), Sheet("wanted", {3: ["h"], 4: [2]})),
