@@ -28,19 +28,10 @@ def jalali_year(date: Column) -> Column:
     return (F.floor((_day_number(date) * 33 + 3) / _DAYS_PER_CYCLE) + 1).cast("int")
 
 
-def jalali_parts(date: Column) -> dict[str, Column]:
-    """Year, month, day, month number and the month's first day, ready for ``withColumns``."""
-    year = jalali_year(date)
+def jalali_month(date: Column, year: Column) -> Column:
+    """The Jalali month, 1 to 12, of a Gregorian date whose ``jalali_year`` is given."""
     day_of_year = _day_number(date) - _days_before_year(year)
-    month = (F.floor(F.greatest(day_of_year / 31, (day_of_year - 6) / 30)) + 1).cast("int")
-    day = (day_of_year - _days_before_month(month) + 1).cast("int")
-    return {
-        "jalali_year": year,
-        "jalali_month": month,
-        "jalali_day": day,
-        "jalali_yyyymm": year * 100 + month,
-        "month_start": F.date_sub(date, day - 1),
-    }
+    return (F.floor(F.greatest(day_of_year / 31, (day_of_year - 6) / 30)) + 1).cast("int")
 
 
 def month_start(yyyymm: Column) -> Column:

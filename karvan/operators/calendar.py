@@ -1,4 +1,4 @@
-"""Jalali months as the calendar table defines them."""
+"""Jalali months, from the calendar table or by arithmetic."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from karvan.errors import CalendarError
-from karvan.functions.jalali import jalali_parts
+from karvan.functions import jalali
 
 
 @dataclass(frozen=True)
@@ -29,11 +29,24 @@ class JalaliMonth:
         return year * 100 + month + 1
 
 
+def with_jalali_parts(rows: DataFrame, date_column: str) -> DataFrame:
+    """Add a date's Jalali year, month, day, month number and ``month_start``, without a calendar table."""
+    day, year, month = F.col(date_column), F.col("jalali_year"), F.col("jalali_month")
+    return (
+        rows.withColumn("jalali_year", jalali.jalali_year(day))
+        .withColumn("jalali_month", jalali.jalali_month(day, year))
+        .withColumn("jalali_yyyymm", year * 100 + month)
+        .withColumn("month_start", jalali.month_start(F.col("jalali_yyyymm")))
+        .withColumn("jalali_day", F.date_diff(day, "month_start") + 1)
+        .select(*rows.columns, "jalali_year", "jalali_month", "jalali_day", "jalali_yyyymm", "month_start")
+    )
+
+
 def build_calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
     """A calendar table from the arithmetic calendar, for installations that have none."""
     offsets = spark.range((last - first).days + 1)
     days = offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("calendar_date"))
-    return days.withColumns(jalali_parts(F.col("calendar_date"))).drop("month_start")
+    return with_jalali_parts(days, "calendar_date").drop("month_start")
 
 
 def month_of(calendar: DataFrame, day: date) -> JalaliMonth:

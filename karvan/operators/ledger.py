@@ -5,10 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from karvan.operators.reshape import with_formulas
+
 START, FINISH = "START", "FINISH"
 RUNNING, SUCCESS, FAILED = "RUNNING", "SUCCESS", "FAILED"
 INTERRUPTED = "Process interrupted by user"
 
+_SALTS = 4096
 _VALID_START = f"(event_kind = '{START}' and trim(batch_type) != '')"
 _VALID_FINISH = f"(event_kind = '{FINISH}' and trim(status) != '')"
 
@@ -38,19 +41,23 @@ def batch_states(events: DataFrame) -> DataFrame:
 
 
 def rejected_events(events: DataFrame) -> DataFrame:
-    """The events that ``batch_states`` ignores, each once, with the ``reason``."""
-    started = events.where(_VALID_START).selectExpr("batch_id", "true as started").distinct()
-    others = events.where(f"{_VALID_START} is not true").selectExpr(
-        "event_id", "batch_id", "event_kind", "event_at", f"{_VALID_FINISH} is true as complete"
-    )
+    """The events that ``batch_states`` ignores, each once, with the ``reason``.
+
+    Events meet the verdict on their batch under a salt, as a runaway job can flood the log with one batch.
+    """
+    salted = with_formulas(events, salt=f"pmod(xxhash64(event_id), {_SALTS})")
+    slices = salted.groupBy("batch_id", "salt").agg(F.expr(f"count_if{_VALID_START} as starts"))
+    unstarted = with_formulas(slices, starts="sum(starts) over (partition by batch_id)").where("starts = 0")
     reason = f"""case
         when event_kind = '{START}' then 'blank_batch_type'
         when event_kind is distinct from '{FINISH}' then 'unknown_kind'
         when not complete then 'blank_status'
-        when started is null then 'never_started'
+        when starts = 0 then 'never_started'
     end as reason"""
-    checked = others.distinct().join(started, "batch_id", "left")
-    return checked.selectExpr("event_id", "batch_id", "event_kind", "event_at", reason).dropna(subset="reason")
+    shown = ["event_id", "batch_id", "event_kind", "event_at"]
+    others = salted.where(f"{_VALID_START} is not true")
+    once = others.selectExpr(*shown, "salt", f"{_VALID_FINISH} is true as complete").distinct()
+    return once.join(unstarted, ["batch_id", "salt"], "left").selectExpr(*shown, reason).where("reason is not null")
 
 
 def left_running(states: DataFrame, started_before: datetime) -> DataFrame:

@@ -29,12 +29,13 @@ def monthly_sales(sales: DataFrame, calendar: DataFrame) -> DataFrame:
 def moving_averages(monthly: DataFrame) -> DataFrame:
     """Add the means of each pair's previous three and six months. A pair has just one row per month."""
     history = Window.partitionBy(*PAIR).orderBy("jalali_yyyymm")
-
-    def mean_of_previous(months: int) -> Column:
-        frame = history.rowsBetween(-months, -1)
-        return decimal_mean(F.sum("sales_qty").over(frame), F.count("sales_qty").over(frame))
-
-    return monthly.withColumns({f"sales_ma_{months}": mean_of_previous(months) for months in AVERAGE_MONTHS})
+    totals = {f"total_{n}": F.sum("sales_qty").over(history.rowsBetween(-n, -1)) for n in AVERAGE_MONTHS}
+    summed = monthly.withColumns({**totals, "earlier_months": F.row_number().over(history) - 1})
+    means = (
+        decimal_mean(F.col(f"total_{n}"), F.least("earlier_months", F.lit(n))).alias(f"sales_ma_{n}")
+        for n in AVERAGE_MONTHS
+    )
+    return summed.select(*monthly.columns, *means)
 
 
 def sales_snapshot(

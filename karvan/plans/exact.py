@@ -39,9 +39,11 @@ def allocate_exact(model: DataFrame) -> DataFrame:
         wanted="greatest(demand_gap, 0)",
         band_low="greatest(least(delivery_low, delivery_high), 0)",
         band_high="greatest(delivery_low, delivery_high, 0)",
+        price_scale="1e12 / greatest(weight_shipment, weight_demand, weight_smoothing, weight_target_units, 1e-200)",
     )
     tiers = bends.selectExpr(
         "*",
+        f"{_price('weight_target_units')} as target_saving",
         *(f"if(eligible, {room}, 0) as room_{tier}" for tier, (room, _) in enumerate(_TIERS)),
         *(f"{_price(f'weight_shipment {extra}')} as cost_{tier}" for tier, (_, extra) in enumerate(_TIERS)),
     )
@@ -53,15 +55,14 @@ def allocate_exact(model: DataFrame) -> DataFrame:
 
 def _price(cost: str) -> str:
     """A cost in whole trillionths of the largest weight, so that 0.3 - 0.1 - 0.2 ties with 0."""
-    scale = "greatest(weight_shipment, weight_demand, weight_smoothing, weight_target_units, 1e-300)"
-    return f"rint(({cost}) / {scale} * 1e12)"
+    return f"rint(({cost}) * price_scale)"
 
 
 def _taken(tier: int) -> str:
     """The units that a product ships in one tier: what is worth shipping, less all cheaper tiers."""
     worthwhile_total = f"""case
         when cost_{tier} < 0 then supply_limit
-        when cost_{tier} < {_price("weight_target_units")} then least(supply_limit, target_gap)
+        when cost_{tier} < target_saving then least(supply_limit, target_gap)
         else 0
     end"""
     cheaper = " + ".join(

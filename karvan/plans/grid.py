@@ -122,9 +122,7 @@ def unobserved_pairs(
     They have the product's values in the columns ``per_product``, and zeros in all others.
     """
     products = grid.groupBy("product_id", *per_product)
-    listed = sorted(row.distributor_id for row in distributors.take(MAX_LISTED_DISTRIBUTORS + 1))
-    if len(listed) <= MAX_LISTED_DISTRIBUTORS:
-        everyone = f"cast(array({', '.join(map(str, listed))}) as array<bigint>)"
+    if everyone := _as_array(distributors):
         absent = products.agg(F.expr(f"array_except({everyone}, collect_set(distributor_id)) as absent"))
         missing = absent.withColumn("distributor_id", F.explode("absent"))
     else:
@@ -150,12 +148,23 @@ def with_pair_values(grid: DataFrame, values: DataFrame) -> DataFrame:
 
     An unobserved pair that has values gets a row. Values of unplanned products and distributors are ignored.
     """
-    joined = grid.join(values.join(planned_distributors(grid), "distributor_id", "left_semi"), PAIR, "full")
+    distributors = planned_distributors(grid)
+    if everyone := _as_array(distributors):
+        values = values.where(f"array_contains({everyone}, distributor_id)")
+    else:
+        values = values.join(distributors, "distributor_id", "left_semi")
+    joined = grid.join(values, PAIR, "full")
     shared = {name: f"max({name}) over (partition by product_id)" for name in PRODUCT_FIGURES}
     own = {name: f"coalesce({name}, {zero})" for name, zero in _zeros(joined, PRODUCT_FIGURES).items()}
     return with_formulas(by_product(joined), **shared, **own).where("factory_supply is not null")
 
 
+def _as_array(distributors: DataFrame) -> str | None:
+    """SQL for an array of the distributors' ids; None if there are too many to send to every task."""
+    ids = sorted(row.distributor_id for row in distributors.take(MAX_LISTED_DISTRIBUTORS + 1))
+    return f"cast(array({', '.join(map(str, ids))}) as array<bigint>)" if len(ids) <= MAX_LISTED_DISTRIBUTORS else None
+
+
 def _zeros(rows: DataFrame, per_product: Sequence[str]) -> dict[str, str]:
     """SQL for the 0, or false, of each column that describes a pair."""
     return {name: f"cast(0 as {kind})" for name, kind in rows.dtypes if name not in (*PAIR, *per_product)}

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError
 from karvan.operators.reshape import with_formulas
-from karvan.plans.grid import fill_grid
+from karvan.plans.grid import by_product, fill_grid
 from karvan.plans.settings import SOFT_RULES, Settings
 from karvan.runtime import materialize
 
@@ -77,7 +77,8 @@ def planning_model(
         scenarios = {"default": scenarios}
     if any("delivery_history" in settings.rules_off for settings in scenarios.values()):
         # Without the history rule, distributors that never had the product may receive it too.
-        rows = with_scenarios(fill_grid(materialize(grid).withColumn("given", F.lit(True))), scenarios)
+        every_pair = fill_grid(materialize(grid).withColumn("given", F.lit(True)))
+        rows = with_scenarios(by_product(every_pair), scenarios)
         rows = rows.where("given or array_contains(rules_off, 'delivery_history')").drop("given")
     else:
         rows = with_scenarios(grid, scenarios)

@@ -1,5 +1,7 @@
 """Costing, checking and comparing plans. A plan is a model with a ``quantity`` and a ``status`` on each row."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from karvan.functions.numbers import stable_sum
 from karvan.operators.reshape import stack, with_formulas, with_overall
 from karvan.plans.rules import PRODUCT_WINDOW
 from karvan.plans.settings import RULES
+from karvan.runtime import report_frame
 from karvan.schemas import PAIR
 
 MEASURES = ["objective", "total_quantity", "target_slack", "demand_slack", "low_slack", "high_slack"]
@@ -68,13 +71,15 @@ def overall_status(if_empty: str = "Optimal") -> Column:
     return F.coalesce(worst, F.lit(if_empty)).alias("status")
 
 
-def score_scenarios(scores: DataFrame, scenarios: list[str], status: str = "Optimal") -> DataFrame:
-    """Sum ``score_products`` per scenario.
+def score_scenarios(
+    scores: DataFrame, scenarios: Iterable[str], status: str = "Optimal", measures: Iterable[str] = MEASURES
+) -> DataFrame:
+    """Sum the ``measures`` of ``score_products`` per scenario.
 
     Each of ``scenarios`` gets a row; if nothing was planned, it has zeros and the given ``status``.
     """
-    expected = scores.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(scenarios)).alias("scenario"))
-    return stack(scores, expected).groupBy("scenario").agg(overall_status(status), *map(stable_sum, MEASURES))
+    expected = report_frame(scores.sparkSession, [{"scenario": name} for name in scenarios], "scenario string")
+    return stack(scores, expected).groupBy("scenario").agg(overall_status(status), *map(stable_sum, measures))
 
 
 def check_plan(plan: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:

@@ -3,11 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from karvan.functions.jalali import jalali_parts
 from karvan.operators import deliveries, names
-from karvan.operators.calendar import month_of, months_numbered
+from karvan.operators.calendar import month_of, months_numbered, with_jalali_parts
 from karvan.operators.profiles import daily_counts
 from karvan.queries import SNAPSHOT_DATE
 from karvan.sources.inputs import ParquetFolder
@@ -54,8 +52,8 @@ def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def jalali_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lots' expiry dates, which lie beyond the calendar table, in the Jalali calendar."""
     dated = ParquetFolder(spark, data_dir)["stg_deliveries"].where("expiry_date is not null")
-    parts = jalali_parts(F.col("expiry_date"))
-    return daily_counts(dated, "expiry_date").withColumns(parts).select("expiry_date", *parts, "row_count")
+    dates = with_jalali_parts(daily_counts(dated, "expiry_date"), "expiry_date")
+    return dates.selectExpr("* except (row_count)", "row_count")
 
 
 def shift_delivery_months(spark: SparkSession, data_dir: str) -> DataFrame:

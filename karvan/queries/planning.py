@@ -43,7 +43,7 @@ def plan_shipments(
     settings, allocate = settings_for(preset, overrides), method_named(method)
     output = output or scratch_path(spark, "plan")
     plan = planning.store_plan(allocate(_model(spark, data_dir, day, settings)), output)
-    return planning.export_plan_csv(plan, ParquetFolder(spark, data_dir), output, include_inputs)
+    return planning.export_plan_csv(plan, ParquetFolder(spark, data_dir), output, include_inputs).drop("scenario")
 
 
 def plan_summary(

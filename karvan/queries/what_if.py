@@ -3,16 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from karvan.functions.numbers import rounded, stable_sum
-from karvan.jobs import planning
+from karvan.functions.numbers import rounded
+from karvan.jobs import comparisons
 from karvan.operators import extracts
 from karvan.operators.deliveries import requested_shipments
 from karvan.operators.forecasts import trend_forecast
-from karvan.operators.reshape import stack
 from karvan.plans import grid, scoring
-from karvan.plans.annealing import SCHEDULES, allocate_annealed
 from karvan.plans.exact import allocate_exact
 from karvan.plans.proportional import allocate_proportional
 from karvan.plans.rules import planning_model
@@ -35,20 +32,20 @@ def compare_presets(
     """Cost, volume and shortfalls under each policy preset. The comparison and every plan are written too."""
     scenarios = {preset: settings_for(preset) for preset in presets}
     inputs, output = ParquetFolder(spark, data_dir), output or scratch_path(spark, "presets")
-    comparison = planning.export_scenarios(load_grid(spark, data_dir, day), scenarios, inputs, output)
+    comparison = comparisons.export_scenarios(load_grid(spark, data_dir, day), scenarios, inputs, output)
     return comparison.withColumnRenamed("scenario", "preset")
 
 
 def plan_scenario_file(spark: SparkSession, data_dir: str, scenario_file: str, day: date = SNAPSHOT_DATE) -> DataFrame:
     """Plan all valid scenarios of a JSON or YAML file in one job; the others come back with a ``reason``."""
     scenarios = parse_scenarios(Location(spark, scenario_file).read_text())
-    return planning.plan_scenarios(load_grid(spark, data_dir, day), scenarios)
+    return comparisons.plan_scenarios(load_grid(spark, data_dir, day), scenarios)
 
 
 def compare_rule_subsets(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
     """What each rule costs, found by planning with one rule at a time switched off."""
     scenarios = {"none": Settings()} | {rule: Settings(rules_off=(rule,)) for rule in RULES}
-    comparison = planning.compare_scenarios(load_grid(spark, data_dir, day), scenarios)
+    comparison = comparisons.compare_scenarios(load_grid(spark, data_dir, day), scenarios)
     return comparison.selectExpr("scenario as rule_off", "status", "objective", "total_quantity")
 
 
@@ -56,7 +53,7 @@ def compare_methods(
     spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
 ) -> DataFrame:
     """Cost, volume and shortfalls of the exact, proportional and annealed plans. Times go to ``methods_json``."""
-    comparison = planning.compare_methods(load_grid(spark, data_dir, day), output or scratch_path(spark, "methods"))
+    comparison = comparisons.compare_methods(load_grid(spark, data_dir, day), output or scratch_path(spark, "methods"))
     return comparison.drop("seconds", "error")
 
 
@@ -64,18 +61,8 @@ def compare_annealing_presets(
     spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, seed: int = 0
 ) -> DataFrame:
     """How close each annealing schedule gets from the starting plan to the least cost."""
-    least = allocate_exact(planning_model(load_grid(spark, data_dir, day)))
-    model = materialize(least.withColumnRenamed("quantity", "least_quantity").drop("status"))
-    plans = stack(
-        *(
-            allocate_annealed(model.withColumn("scenario", F.lit(preset)), schedule, seed)
-            for preset, schedule in SCHEDULES.items()
-        )
-    )
-    others = (scoring.objective_of(f"{name}_quantity").alias(f"{name}_objective") for name in ("start", "least"))
-    scores = scoring.score_products(plans, *others)
-    totals = map(stable_sum, ("start_objective", "least_objective", "objective", "total_quantity"))
-    return scores.groupBy(F.col("scenario").alias("preset")).agg(*totals)
+    comparison = comparisons.compare_schedules(load_grid(spark, data_dir, day), seed=seed)
+    return comparison.withColumnRenamed("scenario", "preset").drop("status")
 
 
 def plan_with_forecast(
@@ -85,14 +72,8 @@ def plan_with_forecast(
     inputs = ParquetFolder(spark, data_dir)
     snapshots = grid.Snapshots.from_inputs(inputs, day)
     trends = trend_forecast(extracts.valid_sales(inputs["sales_fact"]), inputs["dim_date"], snapshots.month)
-    forecasts = trends.selectExpr(*PAIR, "cast(forecast as decimal(18,4)) as forecast")
-    rows = grid.with_pair_values(materialize(grid.planning_grid(snapshots)), forecasts)
-
-    standard = allocate_exact(planning_model(rows)).selectExpr(*rows.columns, "quantity as standard_quantity")
-    plan = allocate_exact(planning_model(standard, expected_sales="forecast"))
-    stored = planning.store_plan(plan, output or scratch_path(spark, "plan"))
-    scores = scoring.score_products(stored, F.sum("standard_quantity").alias("standard_quantity"))
-    return scores.select("product_id", "status", *map(rounded, ("total_quantity", "objective", "standard_quantity")))
+    stored = materialize(grid.planning_grid(snapshots))
+    return comparisons.plan_with_forecast(stored, trends, output or scratch_path(spark, "plan"))
 
 
 def score_requested_plan(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:

@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,6 +17,7 @@ from karvan.errors import ConfigurationError
 
 MAX_CONCURRENT_JOBS = 8
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _scratch_lock = threading.Lock()
 
 
@@ -69,10 +71,26 @@ def task_count(spark: SparkSession) -> int:
 
     Adaptive execution sizes partitions by bytes, so it would put such work into too few tasks.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS, None) or ""
     return max(spark.sparkContext.defaultParallelism, int(configured) if configured.isdigit() else 1)
 
 
+@contextmanager
+def cluster_sized_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, shuffle into ``task_count`` partitions unless the session names a number itself.
+
+    A stream keeps the number that it starts with, and pays for each partition of its state in every increment.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_PARTITIONS)
+
+
 def report_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType | str) -> DataFrame:
     """Turn a job's few outcome records into a DataFrame. Fields outside ``schema`` are ignored."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()

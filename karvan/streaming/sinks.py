@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from karvan.runtime import cluster_sized_shuffles
 from karvan.sources.tables import Table
 from karvan.sources.warehouse import Warehouse
 
@@ -27,7 +28,8 @@ def start_stream(
     """Pass each increment to ``store``: ``every`` so often, such as '5 minutes', or until the inbox is empty."""
     writer = rows.writeStream.outputMode("update").foreachBatch(store)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", warehouse.checkpoint_path(name)).start()
+    with cluster_sized_shuffles(rows.sparkSession):
+        return writer.option("checkpointLocation", warehouse.checkpoint_path(name)).start()
 
 
 class UpsertTable:

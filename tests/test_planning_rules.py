@@ -76,7 +76,9 @@ def test_the_grid_is_filled_alike_with_few_and_with_many_distributors(frame, mon
     assert_rows(grid.pairs_of(grid.fill_grid(sparse)), rows_of(listed))
 
 
-def test_values_reach_unobserved_pairs_but_not_unplanned_ones(frame):
+@pytest.mark.parametrize("max_listed", [grid.MAX_LISTED_DISTRIBUTORS, 1])
+def test_values_reach_unobserved_pairs_but_not_unplanned_ones(frame, monkeypatch, max_listed):
+    monkeypatch.setattr(grid, "MAX_LISTED_DISTRIBUTORS", max_listed)
     sparse = materialize(grid_of(frame, [TWO_DISTRIBUTORS, Product(7, 8)]))
     values = frame(SHIPMENTS, [(0, 0, 1.0), (1, 1, 2.0), (1, 99, 3.0), (99, 0, 4.0)])
     assert_rows(
