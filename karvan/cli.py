@@ -171,6 +171,11 @@ def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(purge_batches(tables, batches, dry_run=not options.apply).where("purged"))
 
 
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take over staging tables, snapshots, the ledger or manifests that earlier loads left elsewhere."""
+    Warehouse(spark, options.warehouse).adopt(ParquetFolder(spark, options.data), *options.tables)
+
+
 def _copy(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Copy dimension tables into the warehouse, or only list them."""
     inputs = ParquetFolder(spark, options.data)
@@ -264,6 +269,9 @@ def _parser() -> argparse.ArgumentParser:
     add("batch_ids", type=int, nargs="+")
     add("--apply", action="store_true", help="purge instead of previewing")
 
+    add = command(_adopt, "data", "warehouse")
+    add("tables", nargs="+", help="such as stg_factory_inventory, batch_events or extract_manifests")
+
     add = command(_copy, "data", "warehouse")
     add("patterns", nargs="+", help="table names or glob patterns")
     add("--content", choices=[content.value for content in dimensions.Content], default="both")

@@ -42,8 +42,8 @@ class Load:
     """One batch of one feed.
 
     Without ``batch_id`` this opens a new batch in the ledger; with one it picks that batch up again. ``run``
-    does all steps, or they can be called one by one, in separate processes too. Each may be repeated, and one
-    that fails marks the batch FAILED.
+    does all steps, or they can be called one by one, in separate processes too. A step that fails marks
+    the batch FAILED and can simply be run again.
     """
 
     def __init__(

@@ -2,13 +2,14 @@
 
 import hashlib
 import json
+from contextlib import suppress
 from dataclasses import astuple, dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from karvan.errors import LandingError
+from karvan.errors import CountMismatch, LandingError
 from karvan.operators.integrity import counted, require_equal_counts
 from karvan.operators.manifests import COMPLETE, SOURCE_VERIFIED, STAGING_VERIFIED
 from karvan.runtime import report_frame, write_parquet
@@ -72,14 +73,15 @@ class LandingZone:
         return manifests
 
     def land(self, extract: DataFrame, request: ExtractRequest, batch_id: int, force: bool = False) -> bool:
-        """Save an extract and verify its row count. Returns whether an earlier landing was reused instead.
+        """Save an extract and verify its row count. Returns whether an intact earlier one was reused.
 
         The source's rows are counted as they pass, so it is read only once.
         """
         batch = (request.batch_type, batch_id)
-        earlier = self.manifest(*batch)
-        if not force and _is_reusable(earlier) and earlier["extract_query_hash"] == request.fingerprint:
-            return True
+        if not force and self.manifest(*batch).get("extract_query_hash") == request.fingerprint:
+            with suppress(LandingError, CountMismatch):
+                self.read(*batch)
+                return True
 
         target = self._batch_folder(*batch).new_folder("rows")
         self._landed_in_this_run.setdefault(batch, []).append(target)
@@ -91,7 +93,7 @@ class LandingZone:
             "created_at": datetime.now(UTC).isoformat(),
             "column_names": extract.columns,
             "schema": extract.schema.toDDL(),
-            "folder": target.uri.rpartition("/")[2],
+            "folder": target.name,
         }
         self._save(*batch, manifest)
         rows, source_count = counted(extract)
@@ -107,6 +109,8 @@ class LandingZone:
         if not _is_reusable(manifest):
             raise LandingError(f"{batch_type} batch {batch_id} has no verified landing; extract it first")
         folder = self._batch_folder(batch_type, batch_id) / manifest["folder"]
+        if not folder.exists():
+            raise LandingError(f"The landed rows of {batch_type} batch {batch_id} are gone; extract it again")
         return self._folder.spark.read.schema(manifest["schema"]).parquet(folder.uri), manifest["row_count"]
 
     def read(self, batch_type: str, batch_id: int) -> DataFrame:

@@ -101,7 +101,7 @@ class Table:
             self._publish(before, StructType.fromJson(before.schema), kept, before.notes)
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions, which a retention job may delete once no reader needs them."""
+        """Folders outside the current version. A retention job may delete them while nothing else uses the table."""
         in_use = set(self.version().parts.values())
         return [(self._folder / name).uri for name in self._folder.names("rows-*") if name not in in_use]
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from karvan.errors import ConfigurationError
 from karvan.runtime import cluster_sized_shuffles
 from karvan.sources.tables import Table
 from karvan.sources.warehouse import Warehouse
@@ -18,8 +19,11 @@ MAX_PARTS = 16
 
 
 def is_stored(table: Table, increment: int) -> bool:
-    """Whether a table already holds an increment."""
-    return increment <= table.version().notes.get("increment", -1)
+    """Whether a table already holds an increment. Only the latest can come again, unless a checkpoint was lost."""
+    latest = table.version().notes.get("increment", -1)
+    if increment < latest:
+        raise ConfigurationError(f"{table.name} is ahead of its stream's checkpoint; restore that or start both anew")
+    return increment == latest
 
 
 def start_stream(

@@ -36,10 +36,10 @@ def stream_delivery_staging(archives: DataFrame, warehouse: Warehouse, every: st
     _prepare(warehouse, DELIVERIES, delivery_sheets.deliveries(readout))
 
     def store(rows: DataFrame, increment: int) -> None:
-        decoded = materialize(rows)
-        skipped = delivery_sheets.load_report(decoded).where("outcome != 'loaded'").drop("staged_rows")
+        parsed = materialize(rows)
+        skipped = delivery_sheets.load_report(parsed).where("outcome != 'loaded'").drop("staged_rows")
         skipped_files(warehouse).upsert(skipped, increment)
-        _stage_increment(warehouse, DELIVERIES, delivery_sheets.deliveries(decoded), increment)
+        _stage_increment(warehouse, DELIVERIES, delivery_sheets.deliveries(parsed), increment)
 
     return start_stream(readout, warehouse, "delivery_staging", store, every)
 

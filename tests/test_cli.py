@@ -56,6 +56,12 @@ def test_a_stream_reads_each_file_once(run, tiny_dir, tmp_path):
     assert run("ledger WAREHOUSE").count("SUCCESS") == 1
 
 
+def test_an_adopted_ledger_shows_its_batches(run):
+    assert "SUCCESS" not in run("ledger WAREHOUSE")
+    run("adopt DATA WAREHOUSE batch_events extract_manifests")
+    assert "SUCCESS" in run("ledger WAREHOUSE")
+
+
 def test_copy(run):
     assert "dim_date: 1096 rows" in run("copy DATA WAREHOUSE dim_* --list")
     assert run("copy DATA WAREHOUSE dim_*").count("copied") == 3

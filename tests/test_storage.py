@@ -134,13 +134,14 @@ def test_a_missing_unfinished_or_miscounted_landing_is_refused(spark, warehouse,
     faults = [
         (json.dumps(manifest | {"row_count": 99}), CountMismatch),
         (json.dumps(manifest | {"status": "EXTRACTING"}), LandingError),
+        (json.dumps(manifest | {"folder": "rows-gone"}), LandingError),
         (json.dumps(manifest)[:-5], LandingError),
     ]
     for text, error in faults:
         Location(spark, str(file)).write_text(text)
         with pytest.raises(error):
             landing.read(*BATCH)
-    assert not landing.land(spark.range(2), REQUEST, 1)
+        assert not landing.land(spark.range(2), REQUEST, 1)
 
 
 def test_retiring_deletes_only_what_the_same_run_landed(spark, tmp_path):

@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime
 import pyarrow.parquet as pq
 import pytest
 
+from karvan.errors import ConfigurationError
 from karvan.operators import extracts
 from karvan.operators.calendar import month_of
 from karvan.operators.extracts import STOCK_STATUSES
@@ -59,8 +60,10 @@ def test_upserts_survive_compaction_and_repeats(frame, warehouse, monkeypatch):
     monkeypatch.setattr(sinks, "MAX_PARTS", 2)
     table = sinks.UpsertTable.latest_per_key(warehouse.table("things"), ["id"])
     changes = [[(1, "a"), (2, "a"), (3, "a")], [(2, "b")], [(3, None)], [(2, "d"), (4, "d")]]
-    for increment in (0, 1, 2, 2, 3, 1):
+    for increment in (0, 1, 2, 2, 3):
         table.upsert(frame("id int, name string", changes[increment]), increment)
+    with pytest.raises(ConfigurationError, match="checkpoint"):
+        table.upsert(frame("id int, name string", changes[1]), 1)
     assert_rows(table.read(), [(1, "a"), (2, "d"), (3, None), (4, "d")])
 
 
