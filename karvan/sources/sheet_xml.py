@@ -3,12 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What ``xlsx.Workbook.block`` gives. Shared strings lie in buckets by id, as Spark searches a map linearly.
+# What ``xlsx.Workbook.blocks`` gives. It has just the shared strings that its rows use, in buckets by id
+# because Spark searches a map linearly.
 BLOCK = """struct<xml string, row_numbers array<int>, strings array<map<int, string>>,
     date_styles array<boolean>, day_offset int>"""
 
 _CELL_XML = "struct<_r string, _t string, _s string, v string, is struct<t string, r array<struct<t string>>>>"
-_SHEET_XML = f"sheetData struct<row array<struct<c array<{_CELL_XML}>>>>"
+_SHEET_XML = f"row array<struct<c array<{_CELL_XML}>>>"
 _XML_OPTIONS = "map('ignoreSurroundingSpaces', 'false', 'ignoreNamespace', 'true', 'mode', 'FAILFAST')"
 
 
@@ -18,7 +19,7 @@ def block_rows(block: str) -> Column:
     The cells are as ``functions.cells`` describes them. A formula gives its stored result.
     """
     return F.expr(
-        f"""transform(from_xml({block}.xml, '{_SHEET_XML}', {_XML_OPTIONS}).sheetData.row, (line, place) -> struct(
+        f"""transform(from_xml({block}.xml, '{_SHEET_XML}', {_XML_OPTIONS}).row, (line, place) -> struct(
             {block}.row_numbers[place] as row_no,
             {_column_nos("line.c")} as column_nos,
             transform(transform(line.c, c -> {_content(block)}), cell -> if(cell.text_value = '', null, cell)) as cells

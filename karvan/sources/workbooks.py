@@ -6,7 +6,6 @@ wants, spreads the others over the cluster and parses them there.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import batched, chain, islice
 from xml.etree.ElementTree import ParseError
 from xml.parsers.expat import ExpatError
 
@@ -24,7 +23,7 @@ from karvan.sources.xlsx import Area, Workbook
 FILE = ["archive_id", "member_path"]
 ROWS_PER_BLOCK = 500
 
-_DAMAGE = (*ZIP_ERRORS, AttributeError, ExpatError, LookupError, ParseError, StopIteration, TypeError)
+_DAMAGE = (*ZIP_ERRORS, AttributeError, ExpatError, LookupError, ParseError, TypeError)
 _BLOCK_COLUMNS = f"""
     readable boolean, table_names array<string>, area_no int, block_no int, sheet_name string,
     table_name string, header_row int, first_column int, last_column int, body {BLOCK}"""
@@ -132,19 +131,8 @@ def _cut(files: DataFrame, areas_of: Callable[[Workbook], list[Area]], with_rows
             yield about | {"area_no": 1, "block_no": 0}, 0
         for area_no, area in enumerate(areas, 1):
             wanted = area if with_rows else area._replace(last_row=area.header_row)
-            for block_no, body in enumerate(_bodies(workbook, wanted)):
+            for block_no, body in enumerate(workbook.blocks(wanted, ROWS_PER_BLOCK)):
                 place = {"area_no": area_no, "block_no": block_no, "body": body}
-                yield about | area._asdict() | place, len(body["xml"]) if body else 0
+                yield about | area._asdict() | place, len(body["xml"])
 
     return expand_files(files.repartition(task_count(files.sparkSession), *FILE), "content", blocks, _BLOCK_COLUMNS)
-
-
-def _bodies(workbook: Workbook, area: Area) -> Iterator[dict | None]:
-    """An area's blocks, of which there is at least one. Each repeats the header row."""
-    opening, rows = workbook.rows(area)
-    header = list(islice(rows, 1))
-    if header and header[0][0] != area.header_row:
-        header, rows = [], chain(header, rows)
-    groups = batched(rows, ROWS_PER_BLOCK)
-    for group in chain([next(groups, ())], groups):
-        yield workbook.block(opening, [*header, *group])

@@ -4,16 +4,16 @@ import codecs
 import io
 import posixpath
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
+from itertools import batched, chain, pairwise
 from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.parsers import expat
-from zipfile import ZipFile
+from zipfile import ZipExtFile, ZipFile
 
 MAX_ROW, MAX_COLUMN = 1_048_576, 16_384
 
-_CHUNK_BYTES = 1 << 20
 # The built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _DAYS_FROM_1900_TO_1904 = 1462
@@ -21,10 +21,6 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 # Text escapes some characters as _x000D_. Inside a sheet, only those that XML can hold are restored.
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _ESCAPED_IN_CELLS = re.compile(r"_x(000[9AD]|005F)_")
-_COMMENT_OR_CDATA = r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:]]>|\Z)"
-_NAMESPACE_PREFIX = re.compile(r"<([\w.-]+:|)\w+sheet[\s/>]")
-_ROW_NUMBER = re.compile(r"""[^>]*?\sr\s*=\s*["']([0-9]{1,9})""")
-_TABLE_LINK = re.compile(r"""tablePart\s[^>]*?id\s*=\s*["']([^"']+)""")
 # Finds the value of every shared-string cell. A false find only adds a string that isn't needed.
 _STRING_ID = re.compile(r"""t\s*=\s*["']s["'].*?>\s*([0-9]{1,9})\s*</(?:[\w.-]+:)??v\s*>""", re.DOTALL)
 
@@ -40,14 +36,61 @@ class Area(NamedTuple):
     last_column: int = MAX_COLUMN
 
 
+class _SheetIndex:
+    """Where each row lies in a sheet's XML. Finding that out also proves that the XML is well-formed."""
+
+    def __init__(self, xml: ZipExtFile):
+        self.table_links: list[str] = []
+        self.prefixes: dict[str | None, str] = {}
+        self._rows: list[tuple[int, int]] = []
+        self._open_tags: list[str] = []
+        wide = {codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}.get(xml.peek(2)[:2])
+        self._encoding = wide or "utf-8"
+        self._parser = parser = expat.ParserCreate("utf-16" if wide else "utf-8", "}", intern=None)
+        parser.StartElementHandler, parser.EndElementHandler = self._enter, self._open_tags.remove
+        parser.StartNamespaceDeclHandler, parser.StartDoctypeDeclHandler = self.prefixes.setdefault, _refuse_doctype
+        parser.ParseFile(xml)
+
+    def rows(self, xml: ZipExtFile, first: int, last: int) -> Iterator[tuple[int, str]]:
+        """The number and XML of each row from ``first`` to ``last``, read from the start of the sheet."""
+        position = 0
+        for (row_no, start), (_, end) in pairwise([*self._rows, (None, None)]):
+            if first <= row_no <= last:
+                xml.read(start - position)
+                text, position = xml.read(end and end - start).decode(self._encoding), end
+                yield row_no, text if end else text.rpartition("sheetData")[0].rpartition("</")[0]
+
+    def _enter(self, tag: str, attributes: dict[str, str]) -> None:
+        parent = _local(self._open_tags[1]) if len(self._open_tags) == 2 else None
+        if parent == "sheetData":
+            self._enter_row(tag, int(attributes.get("r", self._rows[-1][0] + 1 if self._rows else 1)))
+            return
+        if parent == "tableParts":
+            self.table_links.append(_link_id(attributes))
+        self._open_tags.append(tag)
+
+    def _enter_row(self, row_tag: str, row_no: int) -> None:
+        """Note a row's place, and pass over its cells without being told about each one's attributes."""
+
+        def leave(tag: str) -> None:
+            if tag == row_tag:
+                self._parser.StartElementHandler, self._parser.EndElementHandler = self._enter, self._open_tags.remove
+
+        if _local(row_tag) != "row" or not 1 <= row_no <= MAX_ROW:
+            raise ValueError(f"A sheet cannot hold a {row_tag} numbered {row_no}")
+        self._rows.append((row_no, self._parser.CurrentByteIndex))
+        self._parser.StartElementHandler, self._parser.EndElementHandler = None, leave
+
+
 class Workbook:
     """A workbook's sheets and named tables. Opening a damaged one raises, so no row of it is ever passed on."""
 
     def __init__(self, content: bytes):
         self._zip = ZipFile(io.BytesIO(content))
-        book_part = next(part for kind, part in self._links("").values() if kind == "officeDocument")
+        book_part = dict(self._links("").values())["officeDocument"]
         book, links = self._xml(book_part), self._links(book_part)
-        self.sheets = {sheet.get("name"): links[_link_id(sheet)][1] for sheet in book.find("{*}sheets")}
+        self.sheets = {sheet.get("name"): links[_link_id(sheet.attrib)][1] for sheet in book.find("{*}sheets")}
+        self._indexes = {name: _SheetIndex(self._zip.open(part)) for name, part in self.sheets.items()}
         self.tables = [table for sheet in self.sheets for table in self._tables_of(sheet)]
 
         parts = dict(links.values())
@@ -57,35 +100,24 @@ class Workbook:
         since_1904 = any(flags.get("date1904") in ("1", "true") for flags in book.iterfind("{*}workbookPr"))
         self._day_offset = _DAYS_FROM_1900_TO_1904 if since_1904 else 0
 
-    def rows(self, area: Area) -> tuple[str, Iterator[tuple[int, str]]]:
-        """A sheet's XML up to its first row, and a stream of the area's rows: number and unparsed XML."""
-        pieces = self._pieces(area.sheet_name)
-
-        def numbered() -> Iterator[tuple[int, str]]:
-            row_no = 0
-            for xml in pieces:
-                stated = _ROW_NUMBER.match(xml)
-                row_no = int(stated[1]) if stated else row_no + 1
-                if row_no > area.last_row:
-                    return
-                if row_no >= area.header_row:
-                    yield row_no, xml
-
-        return next(pieces, ""), numbered()
-
-    def block(self, opening: str, rows: Sequence[tuple[int, str]]) -> dict | None:
-        """Some rows as a sheet of their own, with just the shared strings that they use: a ``sheet_xml.BLOCK``."""
-        if not rows:
-            return None
-        numbers, pieces = zip(*rows)
-        prefix, xml = _prefix_of(opening), _ESCAPED_IN_CELLS.sub(r"&#x\1;", "".join(pieces))
+    def blocks(self, area: Area, rows_per_block: int) -> Iterator[dict]:
+        """An area's rows as one or more of ``sheet_xml.BLOCK``. Each block repeats the header row."""
+        index, part = self._indexes[area.sheet_name], self.sheets[area.sheet_name]
+        namespaces = "".join(f' xmlns:{prefix}="{prefix}"' for prefix in index.prefixes if prefix not in (None, "xml"))
+        header = list(index.rows(self._zip.open(part), area.header_row, area.header_row))
+        groups = batched(index.rows(self._zip.open(part), area.header_row + 1, area.last_row), rows_per_block)
+        for group in chain([next(groups, ())], groups):
+            yield self._block(namespaces, [*header, *group])
+
+    def _block(self, namespaces: str, rows: list[tuple[int, str]]) -> dict:
+        xml = _ESCAPED_IN_CELLS.sub(r"&#x\1;", "".join(row for _, row in rows))
         used = [key for key in set(map(int, set(_STRING_ID.findall(xml)))) if key < len(self._strings)]
         buckets = [[] for _ in range(len(used) // 4 + 1)]
-        for key in used:
+        for key in sorted(used):
             buckets[key % len(buckets)].append((key, self._strings[key]))
         return {
-            "xml": f"{opening}{xml}</{prefix}sheetData></{prefix}worksheet>",
-            "row_numbers": numbers,
+            "xml": f"<sheetData{namespaces}>{xml}</sheetData>",
+            "row_numbers": [row_no for row_no, _ in rows],
             "strings": buckets,
             "date_styles": self._date_styles,
             "day_offset": self._day_offset,
@@ -103,53 +135,29 @@ class Workbook:
                 link.get("Type").rpartition("/")[2],
                 posixpath.normpath(posixpath.join("/", folder, link.get("Target"))).lstrip("/"),
             )
-            for link in (self._xml(listing) if listing in self._zip.NameToInfo else [])
+            for link in (self._xml(listing) if listing in self._zip.namelist() else [])
         }
 
     def _tables_of(self, sheet_name: str) -> Iterator[Area]:
-        """Check that a sheet is well-formed, without looking at its cells, and list its tables in order."""
-        checker, ending = expat.ParserCreate(namespace_separator="}"), ""
-        for text in self._chunks(sheet_name):
-            checker.Parse(text)
-            ending = ending[-_CHUNK_BYTES:] + text
-        checker.Parse("", True)
-        tables = {key: part for key, (kind, part) in self._links(self.sheets[sheet_name]).items() if kind == "table"}
-        for key in _TABLE_LINK.findall(ending) or tables:
-            table = self._xml(tables[key])
-            corners = re.findall(r"([A-Z]+)\$?(\d+)", table.get("ref"))
+        parts = {key: part for key, (kind, part) in self._links(self.sheets[sheet_name]).items() if kind == "table"}
+        for key in self._indexes[sheet_name].table_links or parts:
+            table = self._xml(parts[key])
+            corners = re.findall(r"([A-Z]+)\$?(\d{1,7})", table.get("ref"))
             (left, top), (right, bottom) = corners[0], corners[-1]
             name = table.get("name") or table.get("displayName")
-            yield Area(sheet_name, name, int(top), min(int(bottom), MAX_ROW), *map(_column_no, (left, right)))
+            yield Area(sheet_name, name, int(top), int(bottom), _column_no(left), _column_no(right))
 
-    def _chunks(self, sheet_name: str) -> Iterator[str]:
-        with self._zip.open(self.sheets[sheet_name]) as part:
-            wide = part.peek(2).startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE))
-            encoded = iter(lambda: part.read(_CHUNK_BYTES), b"")
-            yield from codecs.iterdecode(encoded, "utf-16" if wide else "utf-8-sig")
 
-    def _pieces(self, sheet_name: str) -> Iterator[str]:
-        """Cut a sheet's XML before each row, ending with the last one."""
-        pending, prefix = "", None
-        for text in self._chunks(sheet_name):
-            pending, start = pending + text, 0
-            prefix = _prefix_of(pending) if prefix is None else prefix
-            row_tag = rf"(<{re.escape(prefix)}row[\s/>])"
-            pattern = f"{_COMMENT_OR_CDATA}|{row_tag}" if "<!" in pending else row_tag
-            for found in re.compile(pattern, re.DOTALL).finditer(pending, 1):
-                if found[1]:
-                    yield pending[start : found.start()]
-                    start = found.start()
-            pending = pending[start:]
-        yield pending.rpartition(f"</{prefix}sheetData")[0]
+def _refuse_doctype(*_) -> None:
+    raise ValueError("A sheet must not declare a document type")
 
 
-def _prefix_of(sheet_xml: str) -> str:
-    root = _NAMESPACE_PREFIX.search(sheet_xml)
-    return root[1] if root else ""
+def _local(tag: str) -> str:
+    return tag.rpartition("}")[2]
 
 
-def _link_id(element: ElementTree.Element) -> str:
-    return next(value for name, value in element.items() if name.endswith("}id"))
+def _link_id(attributes: dict[str, str]) -> str:
+    return {_local(name): value for name, value in attributes.items()}["id"]
 
 
 def _column_no(letters: str) -> int:
@@ -158,8 +166,8 @@ def _column_no(letters: str) -> int:
 
 def _rich_text(string: ElementTree.Element) -> str:
     """The text of all runs of a string, without its phonetic hints."""
-    runs = (run for run in string if not run.tag.endswith("rPh"))
-    text = "".join(part.text or "" for run in runs for part in run.iter() if part.tag.endswith("}t"))
+    namespace = string.tag.removesuffix("si")
+    text = "".join([run.findtext(f"{namespace}t", "") for run in (string, *string.findall(f"{namespace}r"))])
     return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
 
 

@@ -183,6 +183,29 @@ def test_far_columns_and_cells_without_an_address(files):
     assert_rows(cells.select("column_no", "number_value"), [(26, 0), (27, 1), (52, 2), (16383, 3), (16384, 4)])
 
 
+def test_strange_sheets_are_read_whole_or_reported(files):
+    def sheet(rows, before="", after=""):
+        return f'{before}<worksheet xmlns="{MAIN}" xmlns:x="{MAIN}"><sheetData>{rows}</sheetData>{after}</worksheet>'
+
+    # Deliberately strange XML, made up for this test.
+    row = '<row r="2"><c r="A2"><v>5</v></c></row>'
+    readable = {
+        "mixed prefixes": sheet(row.replace("row", "x:row")),
+        "rows out of order": sheet(f'<row r="50"/>{row}'),
+        "rows elsewhere": sheet(row, before='<!-- <row r="3"> -->', after='<extLst><row r="4"/></extLst>'),
+    }
+    unreadable = {
+        "wrapped rows": sheet(f"<x:other>{row}</x:other>"),
+        "own entities": sheet(row.replace("5", "&e;"), before='<!DOCTYPE worksheet [<!ENTITY e "5">]>'),
+    }
+    table = Sheet("a", {}, {"t": "A1:A9"})
+    sheets = readable | unreadable
+    listed = files({named(case): workbook(table, replaced={SHEET_PART: xml}) for case, xml in sheets.items()})
+    cells = workbooks.read_tables(listed).select("member_path", "number_value")
+    assert_rows(cells, [(named(case), 5) for case in readable])
+    assert_rows(workbooks.table_blocks(listed).where("not readable").select("factory"), zip(unreadable))
+
+
 def test_missing_short_and_empty_sheets_are_reported(files):
     books = {
         "loaded": workbook(Sheet("first", {5: [1]}), Sheet("wanted", {3: ["h"], 4: [2]})),
