@@ -86,7 +86,7 @@ def mix_sources(
         F.pmod(lot, F.col("groups")).alias("group"),
         (F.shiftrightunsigned(F.xxhash64(lot), 11) / 2**53).alias("draw"),
     )
-    rounded_type = StructType(list(dealt.schema)).add("copies", "long").toNullable()
+    rounded_type = StructType(list(dealt.schema)).add("copies", "long")
     rounded = dealt.groupBy("source", "group").applyInArrow(_round_group, rounded_type)
     return restore_row(rounded, by_name(["size", "source_size", "target", "rate", "copies"]))
 
