@@ -81,8 +81,10 @@ def fit_line_model(
     """Fit the field to documents whose ``quality`` in ``labels`` is 1, for content, or 0, for boilerplate.
 
     At most ``sample_documents`` are drawn by hash and cut into runs of ``RUN_LINES`` lines, and the features of at
-    most ``sample_runs`` runs are collected. A label holds for a whole document, so the runs are shuffled and
-    chained anew; that way the field also sees labels change. Unless both labels occur, every line is content.
+    most ``sample_runs`` runs are collected. A label holds for a whole document, although a bad one has sound
+    lines too. So a first field without neighbours tells which lines of the bad documents are content after all.
+    The runs are shuffled and chained anew, so that the second field often sees labels change. Unless both labels
+    occur, every line is content.
     """
     drawn = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
     drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_documents)
@@ -93,11 +95,10 @@ def fit_line_model(
     if len(pc.unique(shuffled["quality"])) < 2:
         return LineCrf.from_vector(np.zeros(len(FEATURES) + 4))
     run_lines = pc.list_value_length(shuffled["features"]).to_numpy() // len(FEATURES)
-    return fit_crf(
-        pc.list_flatten(shuffled["features"]).to_numpy().reshape(-1, len(FEATURES)),
-        np.add.reduceat(run_lines, np.arange(0, len(run_lines), CHAIN_RUNS)),
-        np.repeat(shuffled["quality"].to_numpy().astype(np.int64), run_lines),
-    )
+    features = pc.list_flatten(shuffled["features"]).to_numpy().reshape(-1, len(FEATURES))
+    given, alone = np.repeat(shuffled["quality"].to_numpy().astype(np.int64), run_lines), np.ones(len(features), int)
+    corrected = given | fit_crf(features, alone, given).decode(features, alone)
+    return fit_crf(features, np.add.reduceat(run_lines, np.arange(0, len(run_lines), CHAIN_RUNS)), corrected)
 
 
 def _runs(texts: pa.Array) -> dict:
