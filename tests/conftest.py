@@ -30,8 +30,20 @@ def spark(tmp_path_factory) -> SparkSession:
     return build_session("local[4,2]", settings)
 
 
+@pytest.fixture
+def shuffling_spark(spark) -> SparkSession:
+    """A session that shuffles every join into 16 tasks and never repairs skew, so that hot keys show."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
