@@ -1,7 +1,7 @@
 """Simulated annealing from a scaled-down proportional plan.
 
-Products are independent, so each is a chain of its own. Spark spreads the chains over the cluster, and a task
-advances all of its chains together, one array operation per step.
+Products are independent, so each is a chain of its own, in which any two eligible pairs can trade. Spark spreads
+the chains over the cluster, and a task advances all of its chains together, one array operation per step.
 """
 
 import math
@@ -17,16 +17,11 @@ from pyspark.sql import functions as F
 from karvan.errors import ConfigurationError
 from karvan.plans.grid import by_product
 from karvan.plans.proportional import allocate_proportional
-from karvan.plans.rules import PRODUCT_WINDOW
 from karvan.plans.settings import SOFT_RULES
 
-# A product with more pairs than this is annealed as several chains, each with its share of supply and target.
-MAX_CHAIN_PAIRS = 1024
-
 _SEARCH_INPUTS = (
     "eligible",
     "start_quantity",
-    "chain_share",
     "supply_limit",
     "demand_gap",
     "target_gap",
@@ -94,20 +89,14 @@ def allocate_annealed(model: DataFrame, schedule: Schedule = SCHEDULES["default"
         best = _anneal(columns, sizes, chain_keys.to_numpy(), schedule, seed)
         return pa.ListArray.from_arrays(np.concatenate([[0], sizes.cumsum()]), best)
 
-    place = "row_number() over (partition by product_id, scenario order by distributor_id) - 1"
-    equal_share = f"try_divide(int(eligible), count_if(eligible) over {PRODUCT_WINDOW})"
-    rows = allocate_proportional(by_product(model)).selectExpr(
-        "* except (quantity)",
-        f"{schedule.initial_scale!r}d * quantity as start_quantity",
-        f"coalesce(if(factory_supply > 0, quantity / factory_supply, {equal_share}), 0) as chain_share",
-        f"({place}) div {MAX_CHAIN_PAIRS} as chain_no",
-    )
+    start = f"{schedule.initial_scale!r}d * quantity as start_quantity"
+    rows = allocate_proportional(by_product(model)).selectExpr("* except (quantity)", start)
     in_order = "sort_array(collect_list(struct(distributor_id as position, *))) as pairs"
-    chains = rows.groupBy("product_id", "scenario", "chain_no").agg(F.expr(in_order))
+    chains = rows.groupBy("product_id", "scenario").agg(F.expr(in_order))
     inputs = F.expr(f"transform(pairs, pair -> struct({', '.join(f'pair.{name}' for name in _SEARCH_INPUTS)}))")
-    searched = chains.withColumn("quantity", search(inputs, F.xxhash64("product_id", "chain_no")))
+    searched = chains.withColumn("quantity", search(inputs, F.xxhash64("product_id")))
     pairs = searched.selectExpr("inline(arrays_zip(pairs, quantity))").select("pairs.*", "quantity")
-    return pairs.drop("position", "chain_share", "chain_no")
+    return pairs.drop("position")
 
 
 class _Move(NamedTuple):
@@ -126,8 +115,7 @@ class _Chains:
         self.sizes, self.starts = sizes, sizes.cumsum() - sizes
         self._pairs = pairs
         self._weights = {rule: pairs[weight][self.starts] for rule, weight in SOFT_RULES.items()}
-        share = self._sum(pairs["chain_share"]).clip(np.finfo(float).tiny, 1)
-        self._limit, self._target_gap = (pairs[name][self.starts] * share for name in ("supply_limit", "target_gap"))
+        self._limit, self._target_gap = (pairs[name][self.starts] for name in ("supply_limit", "target_gap"))
         wanted = self._sum(np.maximum(pairs["demand_gap"], pairs["delivery_low"]).clip(min=0))
         self.scale = np.where(np.isfinite(self._limit), self._limit, np.maximum(wanted, self._target_gap))
 
