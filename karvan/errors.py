@@ -24,7 +24,7 @@ class CalendarError(KarvanError):
 
 
 class LedgerError(KarvanError):
-    """A start or finish call is incomplete, or names an unknown batch."""
+    """A start or finish call is incomplete, or names a batch that is unknown or of another feed."""
 
 
 class LandingError(KarvanError):
@@ -43,6 +43,14 @@ class BatchRefused(KarvanError):
     """A batch has nothing to publish, or contradicts its own records."""
 
 
+class EmptyBatch(BatchRefused):
+    """The source had nothing usable for a batch."""
+
+
+class StaleSnapshot(KarvanError):
+    """A snapshot that a plan needs wasn't published for the plan's date."""
+
+
 def describe(error: Exception) -> str:
     """An error as the ledger and the logs show it."""
     return f"{type(error).__name__}: {error}"

@@ -11,13 +11,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from karvan.errors import BatchRefused
+from karvan.errors import EmptyBatch
 from karvan.functions import text
 from karvan.functions.cells import cell_date, cell_integer, cell_text, has_content
 from karvan.operators.reshape import stack, with_formulas
 from karvan.schemas import DELIVERY_COLUMNS, DELIVERY_SHEET
 from karvan.sources.sheet_xml import cell_at
-from karvan.sources.workbooks import FILE, parse, spread, table_blocks, with_headers
+from karvan.sources.workbooks import FILE, first_table_blocks, parse, spread, with_headers
 
 # Delivery workbooks are named "<prefix> - <factory> - <year>.xlsx". The yearly summary repeats their rows.
 FILE_PREFIX = "دیتابیس تحویل به پخش ها"
@@ -61,13 +61,10 @@ def names_match(factory: Column, table_name: Column) -> Column:
 def factory_tables(files: DataFrame, with_rows: bool = True) -> DataFrame:
     """The blocks of each workbook's first table that matches its factory.
 
-    A file without a match keeps one row, with a null table.
+    A file without a match keeps one row, with a null table. A file without a factory isn't opened.
     """
-    matches = F.transform("table_names", lambda name: names_match(F.col("factory"), name))
-    blocks = table_blocks(files, with_rows).withColumn("match_no", F.array_position(matches, True))
-    kept = blocks.where("area_no = match_no or (zeroifnull(match_no) = 0 and area_no = 1 and block_no = 0)")
-    of_table = ("sheet_name", "table_name", "first_column", "body")
-    return with_formulas(kept, **{name: f"if(match_no > 0, {name}, null)" for name in of_table})
+    named = with_formulas(files, content="if(factory is not null, content, null)")
+    return first_table_blocks(named, lambda name: names_match(F.col("factory"), name), with_rows)
 
 
 def matched_tables(files: DataFrame) -> DataFrame:
@@ -111,9 +108,9 @@ def require_usable(readout: DataFrame) -> None:
     present = (f"bool_or(column_nos[{place}] is not null)" for place in range(len(_HEADERS)))
     rows, *found = readout.where("is_delivery").selectExpr("count(*)", *present).first()
     if not rows:
-        raise BatchRefused("No delivery workbook is usable")
+        raise EmptyBatch("No delivery workbook is usable")
     if missing := [header for header, seen in zip(_HEADERS, found) if not seen]:
-        raise BatchRefused(f"No delivery workbook has the headers {missing}")
+        raise EmptyBatch(f"No delivery workbook has the headers {missing}")
 
 
 def rejected_cells(files: DataFrame) -> DataFrame:

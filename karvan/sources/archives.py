@@ -11,6 +11,7 @@ from zipfile import BadZipFile, ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from karvan.runtime import task_count
 from karvan.sources.blobs import expand_files
 
 WORKBOOK_SUFFIXES = (".xlsx", ".xls")
@@ -54,8 +55,11 @@ def archive_members(archives: DataFrame, unpack: tuple[str, ...] = WORKBOOK_SUFF
             yield record, len(content or member.filename)
 
     schema = "member_path string, size_bytes bigint, content binary"
-    listed = expand_files(archives.select("archive_id", "zip_bytes"), "zip_bytes", members, schema)
-    return listed.selectExpr("*", _FILE_NAME)
+    packed = archives.select("archive_id", "zip_bytes")
+    if unpack:
+        # A scan can put all archives into one task, as they are few rows. Only listing them isn't worth a shuffle.
+        packed = packed.repartition(task_count(archives.sparkSession), "archive_id")
+    return expand_files(packed, "zip_bytes", members, schema).selectExpr("*", _FILE_NAME)
 
 
 def _open_complete(zip_bytes: bytes | None) -> ZipFile | None:

@@ -11,12 +11,12 @@ _BATCH_BYTES = 8 << 20
 
 
 def expand_files(
-    files: DataFrame, content: str, read: Callable[[bytes | None], Iterable[tuple[dict, int]]], schema: str
+    files: DataFrame, content: str, read: Callable[..., Iterable[tuple[dict, int]]], schema: str, *hints: str
 ) -> DataFrame:
     """Replace the binary column ``content`` by the records that ``read`` finds in it.
 
-    ``read`` yields each record, of the given ``schema``, with its rough size. Records leave in batches of a
-    few megabytes, so a task never holds a large file's whole yield.
+    ``read`` gets the bytes and the values of the columns ``hints``. It yields each record, of the given ``schema``,
+    with its rough size. Records leave in batches of a few megabytes, so a task never holds a large file's whole yield.
     """
     kept = [column for column in files.schema if column.name != content]
     added = StructType.fromDDL(schema)
@@ -24,7 +24,7 @@ def expand_files(
 
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for origins, records in _by_size(batch[content], read):
+            for origins, records in _by_size(batch.select([content, *hints]), read):
                 parents = batch.select(kept_names).take(origins)
                 found = pa.RecordBatch.from_pylist(records, record_type)
                 yield pa.record_batch(parents.columns + found.columns, kept_names + record_type.names)
@@ -32,10 +32,10 @@ def expand_files(
     return files.mapInArrow(expand, StructType([*kept, *added]).toNullable())
 
 
-def _by_size(contents: pa.Array, read: Callable) -> Iterator[tuple[list[int], list[dict]]]:
+def _by_size(arguments: pa.RecordBatch, read: Callable) -> Iterator[tuple[list[int], list[dict]]]:
     origins, records, total = [], [], 0
-    for position, content in enumerate(contents):
-        for record, size in read(content.as_py()):
+    for position, values in enumerate(zip(*arguments.columns)):
+        for record, size in read(*(value.as_py() for value in values)):
             origins.append(position)
             records.append(record)
             if (total := total + size) >= _BATCH_BYTES:

@@ -1,14 +1,15 @@
 """Reading named tables and plain sheets out of many workbooks.
 
 One workbook may hold a large share of all rows, so reading takes two steps. The first, which is cheap, opens
-each workbook and cuts its rows into blocks without looking at their cells. Spark then drops the blocks nobody
-wants, spreads the others over the cluster and parses them there.
+each workbook and cuts the wanted rows into blocks without looking at their cells. Spark then spreads the blocks
+over the cluster and parses them there.
 """
 
 from collections.abc import Callable, Iterator
 from xml.etree.ElementTree import ParseError
 from xml.parsers.expat import ExpatError
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,31 @@ def table_blocks(files: DataFrame, with_rows: bool = True) -> DataFrame:
 
     Every table has a block 0, even without rows. A file without tables gives one row with a null table.
     """
-    return _cut(files, lambda workbook: workbook.tables, with_rows)
+    return _cut(_by_file(files), lambda workbook: workbook.tables, with_rows)
+
+
+def first_table_blocks(files: DataFrame, is_wanted: Callable[[Column], Column], with_rows: bool = True) -> DataFrame:
+    """The blocks of each workbook's first table whose name ``is_wanted``. No other table is cut.
+
+    A file without such a table gives one row with a null table.
+    """
+
+    @F.arrow_udf("array<string>")
+    def names_in(contents: pa.Array) -> pa.Array:
+        return pa.array([_table_names(content.as_py()) for content in contents], pa.list_(pa.string()))
+
+    def first(workbook: Workbook, wanted: list[str]) -> list[Area]:
+        return [table for table in workbook.tables if table.table_name in wanted][:1]
+
+    named = _by_file(files).withColumn("wanted", F.filter(names_in("content"), is_wanted))
+    return _cut(named, first, with_rows, "wanted").drop("wanted")
+
+
+def _table_names(content: bytes | None) -> list[str]:
+    try:
+        return Workbook(content).table_names()
+    except _DAMAGE:
+        return []
 
 
 def sheet_blocks(
@@ -52,7 +77,7 @@ def sheet_blocks(
         names = [name for name in workbook.sheets if sheet_name in (None, name)]
         return [Area(name, None, header_row) for name in names[:1]]
 
-    return _cut(files, wanted, with_rows=True)
+    return _cut(_by_file(files), wanted, with_rows=True)
 
 
 def spread(blocks: DataFrame) -> DataFrame:
@@ -118,15 +143,19 @@ def _cells(parsed: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "inline_outer(arrays_zip(column_nos, cells)) as (column_no, cell)")
 
 
-def _cut(files: DataFrame, areas_of: Callable[[Workbook], list[Area]], with_rows: bool) -> DataFrame:
-    def blocks(content: bytes | None) -> Iterator[tuple[dict, int]]:
+def _by_file(files: DataFrame) -> DataFrame:
+    return files.repartition(task_count(files.sparkSession), *FILE)
+
+
+def _cut(files: DataFrame, areas_of: Callable[..., list[Area]], with_rows: bool, *hints: str) -> DataFrame:
+    def blocks(content: bytes | None, *hinted) -> Iterator[tuple[dict, int]]:
         try:
             workbook = Workbook(content)
+            about = {"readable": True, "table_names": [table.table_name for table in workbook.tables]}
+            workbook.prepare(areas := areas_of(workbook, *hinted))
         except _DAMAGE:
             yield {"readable": False, "area_no": 1, "block_no": 0}, 0
             return
-        about = {"readable": True, "table_names": [table.table_name for table in workbook.tables]}
-        areas = areas_of(workbook)
         if not areas:
             yield about | {"area_no": 1, "block_no": 0}, 0
         for area_no, area in enumerate(areas, 1):
@@ -135,4 +164,4 @@ def _cut(files: DataFrame, areas_of: Callable[[Workbook], list[Area]], with_rows
                 place = {"area_no": area_no, "block_no": block_no, "body": body}
                 yield about | area._asdict() | place, len(body["xml"])
 
-    return expand_files(files.repartition(task_count(files.sparkSession), *FILE), "content", blocks, _BLOCK_COLUMNS)
+    return expand_files(files, "content", blocks, _BLOCK_COLUMNS, *hints)

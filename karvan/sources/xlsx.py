@@ -4,8 +4,8 @@ import codecs
 import io
 import posixpath
 import re
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from functools import cached_property, reduce
 from itertools import batched, chain, pairwise
 from typing import NamedTuple
 from xml.etree import ElementTree
@@ -83,17 +83,39 @@ class _SheetIndex:
 
 
 class Workbook:
-    """A workbook's sheets and named tables. Opening a damaged one raises, so no row of it is ever passed on."""
+    """A workbook's sheets and named tables. Opening it reads only its small parts."""
 
     def __init__(self, content: bytes):
         self._zip = ZipFile(io.BytesIO(content))
         book_part = dict(self._links("").values())["officeDocument"]
-        book, links = self._xml(book_part), self._links(book_part)
-        self.sheets = {sheet.get("name"): links[_link_id(sheet.attrib)][1] for sheet in book.find("{*}sheets")}
-        self._indexes = {name: _SheetIndex(self._zip.open(part)) for name, part in self.sheets.items()}
-        self.tables = [table for sheet in self.sheets for table in self._tables_of(sheet)]
-
-        parts = dict(links.values())
+        self._book, links = self._xml(book_part), self._links(book_part)
+        self.sheets = {sheet.get("name"): links[_link_id(sheet.attrib)][1] for sheet in self._book.find("{*}sheets")}
+        self._parts, self._indexes = dict(links.values()), {}
+
+    @cached_property
+    def tables(self) -> list[Area]:
+        """The named tables in workbook order. Only a sheet with several is read, to learn theirs."""
+        found = []
+        for sheet_name in self.sheets:
+            tables = self._tables_of(sheet_name)
+            listed = self._index(sheet_name).table_links if len(tables) > 1 else []
+            found += [tables[key] for key in listed or tables]
+        return found
+
+    def table_names(self) -> list[str]:
+        """The tables' names in any order, without reading a sheet."""
+        return [table.table_name for sheet in self.sheets for table in self._tables_of(sheet).values()]
+
+    def prepare(self, areas: Iterable[Area]) -> None:
+        """Get ready to cut ``areas``. This raises if any sheet is damaged, so no row of such a file is passed on."""
+        for area in areas:
+            self._index(area.sheet_name)
+        for sheet_name in self.sheets.keys() - self._indexes.keys():
+            checker = expat.ParserCreate(namespace_separator="}")
+            checker.StartDoctypeDeclHandler = _refuse_doctype
+            checker.ParseFile(self._zip.open(self.sheets[sheet_name]))
+
+        book, parts = self._book, self._parts
         strings = self._xml(parts["sharedStrings"]) if "sharedStrings" in parts else []
         self._strings = [_rich_text(string) for string in strings]
         self._date_styles = _date_styles(self._xml(parts["styles"])) if "styles" in parts else []
@@ -101,7 +123,7 @@ class Workbook:
         self._day_offset = _DAYS_FROM_1900_TO_1904 if since_1904 else 0
 
     def blocks(self, area: Area, rows_per_block: int) -> Iterator[dict]:
-        """An area's rows as one or more of ``sheet_xml.BLOCK``. Each block repeats the header row."""
+        """A prepared area's rows as one or more of ``sheet_xml.BLOCK``. Each block repeats the header row."""
         index, part = self._indexes[area.sheet_name], self.sheets[area.sheet_name]
         namespaces = "".join(f' xmlns:{prefix}="{prefix}"' for prefix in index.prefixes if prefix not in (None, "xml"))
         header = list(index.rows(self._zip.open(part), area.header_row, area.header_row))
@@ -138,14 +160,21 @@ class Workbook:
             for link in (self._xml(listing) if listing in self._zip.namelist() else [])
         }
 
-    def _tables_of(self, sheet_name: str) -> Iterator[Area]:
-        parts = {key: part for key, (kind, part) in self._links(self.sheets[sheet_name]).items() if kind == "table"}
-        for key in self._indexes[sheet_name].table_links or parts:
-            table = self._xml(parts[key])
-            corners = re.findall(r"([A-Z]+)\$?(\d{1,7})", table.get("ref"))
-            (left, top), (right, bottom) = corners[0], corners[-1]
-            name = table.get("name") or table.get("displayName")
-            yield Area(sheet_name, name, int(top), int(bottom), _column_no(left), _column_no(right))
+    def _index(self, sheet_name: str) -> _SheetIndex:
+        if sheet_name not in self._indexes:
+            self._indexes[sheet_name] = _SheetIndex(self._zip.open(self.sheets[sheet_name]))
+        return self._indexes[sheet_name]
+
+    def _tables_of(self, sheet_name: str) -> dict[str, Area]:
+        links = self._links(self.sheets[sheet_name]).items()
+        return {key: _table_area(sheet_name, self._xml(part)) for key, (kind, part) in links if kind == "table"}
+
+
+def _table_area(sheet_name: str, table: ElementTree.Element) -> Area:
+    corners = re.findall(r"([A-Z]+)\$?(\d{1,7})", table.get("ref"))
+    (left, top), (right, bottom) = corners[0], corners[-1]
+    name = table.get("name") or table.get("displayName")
+    return Area(sheet_name, name, int(top), int(bottom), _column_no(left), _column_no(right))
 
 
 def _refuse_doctype(*_) -> None:
