@@ -1,10 +1,10 @@
 """From staged deliveries, which carry hand-typed names, to figures per product and distributor.
 
 An id has one title, so grouping by the two names already gives one row per pair. Rows are therefore
-aggregated before they meet the dimensions, and a best seller's many deliveries never reach a join.
+aggregated before they meet the dimensions. Where single deliveries are wanted, the best seller's are salted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -14,6 +14,7 @@ from karvan.functions.jalali import shift_yyyymm, valid_yyyymm
 from karvan.functions.numbers import decimal_mean
 from karvan.functions.text import exact_name
 from karvan.operators.calendar import JalaliMonth
+from karvan.operators.joins import MAX_HOT_KEYS, salted_join
 from karvan.schemas import PAIR
 
 # The receipt status of a delivery that has arrived (spelt with the Persian yeh).
@@ -28,14 +29,12 @@ def received(staged: DataFrame, status: str = RECEIVED) -> DataFrame:
     return usable.where(F.rtrim("receipt_status") == status)
 
 
-def with_id(named: DataFrame, kind: str, dimension: DataFrame) -> DataFrame:
-    """Replace the product's or the distributor's name by its id, once for each id that has that title.
-
-    Spark picks the join by the dimension's size, and splits skewed partitions if it has to shuffle.
-    """
+def with_id(named: DataFrame, kind: str, dimension: DataFrame, join: Callable | None = None) -> DataFrame:
+    """Replace the product's or the distributor's name by its id, once for each id that has that title."""
     name = f"{kind}_name"
     ids = dimension.select(f"{kind}_id", exact_name("title").alias(name))
-    return named.withColumn(name, F.rtrim(name)).join(ids, name).drop(name)
+    trimmed = named.withColumn(name, F.rtrim(name))
+    return (join(trimmed, ids, name) if join else trimmed.join(ids, name)).drop(name)
 
 
 def with_ids(named: DataFrame, products: DataFrame, distributors: DataFrame) -> DataFrame:
@@ -45,8 +44,13 @@ def with_ids(named: DataFrame, products: DataFrame, distributors: DataFrame) ->
 
 def resolve_delivery_keys(staged: DataFrame, products: DataFrame, distributors: DataFrame) -> DataFrame:
     """Every received delivery under its product and distributor ids."""
-    resolved = with_ids(received(staged), products, distributors)
-    return resolved.select(*PAIR, "delivery_month", "delivered_quantity")
+    figures = ["delivery_month", "delivered_quantity"]
+    named = received(staged).select("product_name", "distributor_name", *figures)
+    # The distributors are few and hold many rows each, so they are broadcast once their number is checked.
+    are_few = distributors.limit(MAX_HOT_KEYS + 1).count() <= MAX_HOT_KEYS
+    by_distributor = (F.broadcast(distributors), None) if are_few else (distributors, salted_join)
+    resolved = with_id(with_id(named, "distributor", *by_distributor), "product", products, salted_join)
+    return resolved.select(*PAIR, *figures)
 
 
 def delivery_snapshot(

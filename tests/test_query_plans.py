@@ -1,9 +1,12 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
 import re
+from collections import Counter
 
 import pytest
 
+from karvan.operators.deliveries import RECEIVED, resolve_delivery_keys
+from karvan.operators.joins import salted_join
 from karvan.plans.annealing import allocate_annealed
 from karvan.plans.exact import allocate_exact
 from karvan.plans.proportional import allocate_proportional
@@ -70,3 +73,28 @@ def test_sheets_are_parsed_once_and_only_if_their_cells_are_needed(spark, tiny_d
     for query in (workbooks.read_workbook_tables, workbooks.rejected_sheet_cells, workbooks.workbook_header_check):
         assert explain(query(spark, tiny_dir)).count("from_xml(") == 1
     assert "from_xml(" not in explain(workbooks.match_workbook_tables(spark, tiny_dir))
+
+
+def assert_even(rows, count):
+    """Of 30,000 rows that went into a join, ``count`` came out, and no task gave far more than its share."""
+    loads = Counter(row[0] for row in rows.selectExpr("spark_partition_id()").collect())
+    assert loads.total() == count
+    assert max(loads.values()) < 1.7 * 30_000 / 16
+
+
+def test_the_best_sellers_deliveries_are_spread_without_broadcasts(shuffling_spark):
+    staged = shuffling_spark.range(30_000).selectExpr(
+        "string(if(id % 3 = 0, 0, id % 1000)) as product_name",
+        "string(id % 40) as distributor_name",
+        "140403 as delivery_month",
+        "id % 97 + 1 as delivered_quantity",
+        f"'{RECEIVED}' as receipt_status",
+    )
+    titles = shuffling_spark.range(1000).selectExpr("id as product_id", "id as distributor_id", "string(id) as title")
+    assert_even(resolve_delivery_keys(staged, titles, titles), 30_000)
+
+
+@pytest.mark.parametrize(("how", "count"), [("left_anti", 19_999), ("left_semi", 10_001), ("left", 30_000)])
+def test_nightly_batches_are_spread_when_joined_by_id(shuffling_spark, how, count):
+    rows = shuffling_spark.range(30_000).selectExpr("if(id % 3 = 2, id, id % 3) as batch_id", "id")
+    assert_even(salted_join(rows, shuffling_spark.range(1, 3).toDF("batch_id"), "batch_id", how), count)
