@@ -1,9 +1,13 @@
 """Small control files, such as manifests, on any file system that Spark can reach."""
 
+import re
 import threading
 import uuid
+from collections.abc import Callable
+from contextlib import suppress
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _naming_lock = threading.Lock()
@@ -43,6 +47,10 @@ class Location:
         """The names in this folder that match a glob pattern, in order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def find(self, pattern: str) -> list[str]:
+        """The full paths under this folder that match a glob pattern, which may span several levels."""
+        return [status.getPath().toString() for status in self._matches(pattern)]
+
     def count(self, pattern: str) -> int:
         """The number of ``names``, without fetching them."""
         return len(self._matches(pattern))
@@ -87,3 +95,32 @@ class OwnLocation(Location):
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+
+
+class NumberedFiles:
+    """Files that are created under consecutive numbers. A hint finds the last one without listing them all."""
+
+    def __init__(self, folder: Location, name_of: Callable[[int], str], pattern: str):
+        self._folder, self._name_of, self._pattern = folder, name_of, pattern
+        self._hint = folder / "_last"
+
+    def __getitem__(self, number: int) -> Location:
+        return self._folder / self._name_of(number)
+
+    def last(self, at_least: int = 0) -> int:
+        """The greatest number in use. The hint may lag behind; only without one is the folder listed."""
+        number = None
+        with suppress(Py4JJavaError, ValueError):
+            number = int(self._hint.read_text()) if self._hint.exists() else None
+        if number is None:
+            number = int(re.search(r"\d+", self._folder.last_name(self._pattern) or "0")[0])
+        number = max(number, at_least)
+        while self[number + 1].exists():
+            number += 1
+        return number
+
+    def create(self, number: int, text: str) -> None:
+        """Add a file, or raise ``FileExistsError`` if another writer took the number first."""
+        self[number].create_text(text)
+        with suppress(Py4JJavaError):
+            self._hint.write_text(f"{number:019d}")

@@ -3,7 +3,7 @@
 import hashlib
 import json
 from contextlib import suppress
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, astuple, dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
@@ -36,6 +36,14 @@ class ExtractRequest:
     def fingerprint(self) -> str:
         return hashlib.sha256(json.dumps(astuple(self), default=str).encode()).hexdigest()
 
+    def to_json(self) -> dict:
+        return {name: str(value) if isinstance(value, date) else value for name, value in asdict(self).items()}
+
+    @classmethod
+    def from_json(cls, fields: dict) -> "ExtractRequest":
+        days = {name: fields[name] and date.fromisoformat(fields[name]) for name in ("since", "snapshot_date")}
+        return cls(**fields | days)
+
 
 class LandingZone:
     """One folder per batch type and batch id, each with a ``manifest.json`` and the rows as Parquet."""
@@ -90,6 +98,7 @@ class LandingZone:
             "batch_type": request.batch_type,
             "batch_id": batch_id,
             "extract_query_hash": request.fingerprint,
+            "parameters": request.to_json(),
             "created_at": datetime.now(UTC).isoformat(),
             "column_names": extract.columns,
             "schema": extract.schema.toDDL(),
@@ -122,13 +131,23 @@ class LandingZone:
     def retire(self, batch_type: str, batch_id: int) -> None:
         """Withdraw a landing whose rows are safely staged. Its manifest stays, as a record of the counts.
 
-        Rows that this run landed are deleted. Those of an earlier run are left to the retention job.
+        Rows that this run landed are deleted. Those of an earlier run are listed by ``unused_folders``.
         """
         done = {"status": RETIRED, "last_verified_step": STAGING_VERIFIED}
         self._save(batch_type, batch_id, self.manifest(batch_type, batch_id) | done)
         for folder in self._landed_in_this_run.pop((batch_type, batch_id), []):
             folder.remove()
 
+    def unused_folders(self) -> list[str]:
+        """Landed rows that were retired or landed anew since. A retention job may delete them."""
+        unused = []
+        for rows in self._folder.find("*/[0-9]*/rows-*"):
+            batch_type, batch_id, name = rows.split("/")[-3:]
+            manifest = self.manifest(batch_type, int(batch_id))
+            if manifest.get("status") == RETIRED or manifest.get("folder", name) != name:
+                unused.append(rows)
+        return unused
+
     def _batch_folder(self, batch_type: str, batch_id: int) -> Location:
         return self._folder / f"{batch_type}/{batch_id}"
 

@@ -14,23 +14,24 @@ from karvan.errors import LedgerError, describe
 from karvan.operators.ledger import FAILED, FINISH, INTERRUPTED, START, batch_states
 from karvan.runtime import report_frame
 from karvan.schemas import TABLES
-from karvan.sources.files import Location
+from karvan.sources.files import Location, NumberedFiles
 from karvan.sources.tables import Table
 
 
 class Ledger:
-    """Single calls are one small JSON file each; imported and bulk events lie in the table ``history``."""
+    """Single calls are small JSON files in a folder per batch; imported and bulk events lie in ``history``."""
 
     def __init__(self, folder: Location):
-        self._calls = folder / "calls"
+        self._calls, self._reserved = folder / "calls", folder / "reserved"
+        self._starts = NumberedFiles(self._calls, "{:019d}/start.json".format, "[0-9]*")
         self.history = Table(folder / "history")
 
     def events(self, batch_id: int | None = None) -> DataFrame:
         """All events, or those of one batch."""
         spark, schema = self._calls.spark, TABLES["batch_events"]
-        files = "*.json" if batch_id is None else f"{batch_id:019d}.*.json"
-        if self._calls.exists():
-            events = spark.read.json(self._calls.uri, schema, pathGlobFilter=files)
+        calls = self._calls if batch_id is None else self._calls / f"{batch_id:019d}"
+        if calls.exists():
+            events = spark.read.json(calls.uri, schema, recursiveFileLookup=True)
         else:
             events = report_frame(spark, [], schema)
         if self.history.exists():
@@ -44,17 +45,19 @@ class Ledger:
     def reserve_through(self, batch_id: int) -> None:
         """Keep new ids above ``batch_id``, which imported data already uses."""
         if batch_id > self._last_id():
-            (self._calls / f"{batch_id:019d}.reserved").write_text("")
+            (self._reserved / f"{batch_id:019d}").write_text("")
 
-    def start(self, batch_type: str, triggered_by: str | None = None, query_hash: str | None = None) -> int:
-        """Open a batch and return its id, which is greater than all earlier ones."""
+    def start(
+        self, batch_type: str, triggered_by: str | None = None, query_hash: str | None = None, **parameters
+    ) -> int:
+        """Open a batch and return its id, which is greater than all earlier ones. ``opening`` gives all this back."""
         if not (batch_type or "").strip():
             raise LedgerError("A batch needs a type")
         details = {"batch_type": batch_type, "triggered_by": triggered_by, "query_hash": query_hash}
         while True:
             batch_id = self._last_id() + 1
             try:
-                self._record(batch_id, "start", START, details)
+                self._starts.create(batch_id, _event(batch_id, START, details | parameters))
             except FileExistsError:
                 if self._last_id() < batch_id:
                     raise
@@ -67,7 +70,8 @@ class Ledger:
             raise LedgerError("A finish needs a status")
         if not self.knows(batch_id):
             raise LedgerError(f"Batch {batch_id} was never started")
-        self._record(batch_id, f"finish-{uuid.uuid4().hex}", FINISH, {"status": status, "message": message})
+        call = self._calls / f"{batch_id:019d}/finish-{uuid.uuid4().hex}.json"
+        call.create_text(_event(batch_id, FINISH, {"status": status, "message": message}))
 
     @contextmanager
     def recording_failure(self, batch_id: int) -> Iterator[None]:
@@ -95,17 +99,23 @@ class Ledger:
 
     def knows(self, batch_id: int) -> bool:
         """Whether the batch has been started."""
-        return (self._calls / f"{batch_id:019d}.start.json").exists() or not self.states(batch_id).isEmpty()
+        return self.opening(batch_id) is not None
+
+    def opening(self, batch_id: int) -> dict | None:
+        """What a batch was started with, its ``batch_type`` at least; None if it never was."""
+        if self._starts[batch_id].exists():
+            return json.loads(self._starts[batch_id].read_text())
+        state = self.states(batch_id).first()
+        return state and state.asDict()
+
+    def began_empty(self) -> bool:
+        """Whether this ledger handed out id 1 itself, before any ids were reserved for imported data."""
+        return self._starts[1].exists()
 
     def _last_id(self) -> int:
-        return int((self._calls.last_name("[0-9]*") or "0").partition(".")[0])
-
-    def _record(self, batch_id: int, name: str, kind: str, details: dict) -> None:
-        event = {
-            "event_id": time.time_ns(),
-            "batch_id": batch_id,
-            "event_kind": kind,
-            "event_at": datetime.now(UTC).isoformat(),
-            **details,
-        }
-        (self._calls / f"{batch_id:019d}.{name}.json").create_text(json.dumps(event))
+        return self._starts.last(at_least=int(self._reserved.last_name("[0-9]*") or 0))
+
+
+def _event(batch_id: int, kind: str, details: dict) -> str:
+    event = {"event_id": time.time_ns(), "batch_id": batch_id, "event_kind": kind}
+    return json.dumps(event | {"event_at": datetime.now(UTC).isoformat()} | details)

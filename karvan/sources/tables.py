@@ -8,16 +8,19 @@ So a failed job leaves the table as it was, and readers never see half a change.
 import json
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from karvan.errors import MissingTable
-from karvan.runtime import report_frame, write_parquet
-from karvan.sources.files import Location
+from karvan.runtime import report_frame
+from karvan.sources.files import Location, NumberedFiles
 
 BASE = "base"
 
+_LABEL = "part_label"
+
 type Audit[T] = Callable[[DataFrame], T]
 
 
@@ -31,7 +34,7 @@ class Version:
     number: int = 0
     schema: dict = field(default_factory=lambda: StructType().jsonValue())
     parts: dict[str, str] = field(default_factory=dict)
-    notes: dict[str, int] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
 
 class Table:
@@ -39,15 +42,16 @@ class Table:
 
     def __init__(self, folder: Location):
         self._folder = folder
+        self._versions = NumberedFiles(folder, "version-{:012d}.json".format, "version-*.json")
         self.spark = folder.spark
         self.name = folder.name
 
     def version(self) -> Version:
-        newest = self._folder.last_name("version-*.json")
-        return Version(**json.loads((self._folder / newest).read_text())) if newest else Version()
+        number = self._versions.last()
+        return Version(**json.loads(self._versions[number].read_text())) if number else Version()
 
     def exists(self) -> bool:
-        return self._folder.last_name("version-*.json") is not None
+        return self._versions.last() > 0
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of some parts. Later changes don't affect the result."""
@@ -55,11 +59,11 @@ class Table:
         if not version.number:
             raise MissingTable(f"The table {self._folder.uri} doesn't exist")
         wanted = [path for label, path in version.parts.items() if labels is None or label in labels]
-        paths = [path if "/" in path else (self._folder / path).uri for path in wanted]
+        paths = [(self._folder / path).uri if path.startswith("rows-") else path for path in wanted]
         schema = StructType.fromJson(version.schema)
         return self.spark.read.schema(schema).parquet(*paths) if paths else report_frame(self.spark, [], schema)
 
-    def create(self, schema: StructType, existing_rows: str | None = None, **notes: int) -> None:
+    def create(self, schema: StructType, existing_rows: str | None = None, **notes) -> None:
         """Start the table afresh: empty, or as a copy of the Parquet data at ``existing_rows``.
 
         That data is shared rather than copied, and no change to this table ever touches it.
@@ -72,7 +76,7 @@ class Table:
         audit: Audit[T] | None = None,
         label: str = BASE,
         hidden: Collection[str] = (),
-        **notes: int,
+        **notes,
     ) -> T:
         """Make ``rows`` the whole table, unless ``audit`` raises on them as stored. Returns its result.
 
@@ -84,7 +88,7 @@ class Table:
         self._publish(before, schema, {label: path}, before.notes | notes)
         return verdict
 
-    def put[T](self, label: str, rows: DataFrame, audit: Audit[T] | None = None, **notes: int) -> T:
+    def put[T](self, label: str, rows: DataFrame, audit: Audit[T] | None = None, **notes) -> T:
         """Add ``rows`` as one part, in place of an earlier part with that label. New columns are added."""
         before = self.version()
         path, verdict = self._write(rows, audit)
@@ -93,22 +97,44 @@ class Table:
         self._publish(before, schema, before.parts | {label: path}, before.notes | notes)
         return verdict
 
-    def drop_parts(self, labels: Collection[str]) -> None:
+    def exchange[T](
+        self, labels: Collection[str], rows: DataFrame, label_of: Column, audit: Audit[T] | None = None, **notes
+    ) -> T:
+        """Put ``rows``, as one part per value of ``label_of``, in place of some parts. The columns stay."""
+        before = self.version()
+        path, verdict = self._write(rows, audit, label_of)
+        written = {unquote(name.partition("=")[2]): f"{path}/{name}" for name in (self._folder / path).names("*=*")}
+        kept = {label: path for label, path in before.parts.items() if label not in labels}
+        self._publish(before, StructType.fromJson(before.schema), kept | written, before.notes | notes)
+        return verdict
+
+    def drop_parts(self, labels: Collection[str], **notes) -> None:
         """Take parts out of the table without reading or rewriting the others."""
         before = self.version()
         kept = {label: path for label, path in before.parts.items() if label not in labels}
-        if kept != before.parts:
-            self._publish(before, StructType.fromJson(before.schema), kept, before.notes)
+        if (kept, before.notes | notes) != (before.parts, before.notes):
+            self._publish(before, StructType.fromJson(before.schema), kept, before.notes | notes)
+
+    def annotate(self, **notes) -> None:
+        """Change notes and nothing else."""
+        self.drop_parts((), **notes)
+
+    def write_report(self, **figures) -> None:
+        """Say what the latest change did, in a JSON file under ``reports`` that is named after its version."""
+        report = self._folder / f"reports/{self._versions.last():012d}.json"
+        report.write_text(json.dumps({"table": self.name, **figures}, default=str))
 
     def unused_folders(self) -> list[str]:
         """Folders outside the current version. A retention job may delete them while nothing else uses the table."""
-        in_use = set(self.version().parts.values())
+        in_use = {path.partition("/")[0] for path in self.version().parts.values()}
         return [(self._folder / name).uri for name in self._folder.names("rows-*") if name not in in_use]
 
-    def _write[T](self, rows: DataFrame, audit: Audit[T] | None) -> tuple[str, T]:
+    def _write[T](self, rows: DataFrame, audit: Audit[T] | None, label_of: Column | None = None) -> tuple[str, T]:
         draft = self._folder.new_folder("rows")
+        writer = rows.write if label_of is None else rows.withColumn(_LABEL, label_of).write.partitionBy(_LABEL)
         try:
-            stored = write_parquet(rows, draft.uri)
+            writer.parquet(draft.uri)
+            stored = self.spark.read.schema(rows.schema).parquet(draft.uri, recursiveFileLookup=True)
             return draft.name, audit(stored) if audit else None
         except Exception:
             draft.remove()
@@ -116,4 +142,4 @@ class Table:
 
     def _publish(self, before: Version, schema: StructType, parts: dict, notes: dict) -> None:
         after = Version(before.number + 1, schema.jsonValue(), parts, notes)
-        (self._folder / f"version-{after.number:012d}.json").create_text(json.dumps(asdict(after)))
+        self._versions.create(after.number, json.dumps(asdict(after)))

@@ -86,6 +86,19 @@ def test_ledger_gives_distinct_ids_and_keeps_the_latest_outcome(spark, warehouse
     assert ledger.states().where("status = 'RUNNING' and started_at is not null").count() == 5
 
 
+def test_the_next_id_and_the_current_version_are_found_without_a_listing(spark, warehouse, tmp_path, monkeypatch):
+    table, listed, list_folder = warehouse.table("numbers"), [], Location._matches
+    for number in (1, 2, 3):
+        warehouse.ledger.start("TARGET")
+        table.annotate(number=number)
+    monkeypatch.setattr(Location, "_matches", lambda path, glob: listed.append(path.name) or list_folder(path, glob))
+    # Deliberately outdated and then corrupted hints, made up for this test.
+    for batch_id, hint, folders in [(4, "1", {"reserved"}), (5, "", {"reserved", "calls", "numbers"})]:
+        for file in tmp_path.rglob("_last"):
+            Location(spark, str(file)).write_text(hint)
+        assert (warehouse.ledger.start("TARGET"), table.version().number, set(listed)) == (batch_id, 3, folders)
+
+
 def test_ledger_refuses_incomplete_calls(warehouse):
     batch_id = warehouse.ledger.start("TARGET")
     with pytest.raises(LedgerError):
@@ -153,6 +166,7 @@ def test_retiring_deletes_only_what_the_same_run_landed(spark, tmp_path):
         with pytest.raises(LandingError):
             this_run.read(REQUEST.batch_type, batch_id)
     assert [folder.parent.name for folder in tmp_path.rglob("rows-*")] == ["1"]
+    assert this_run.unused_folders() == [f"file:{folder}" for folder in tmp_path.rglob("rows-*")]
 
 
 def test_query_parameters_are_bound_and_columns_checked(frame):
