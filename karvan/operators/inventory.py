@@ -40,13 +40,14 @@ def published_stock(snapshot: DataFrame, snapshot_date: date | None = None) -> D
     return _total_stock(snapshot.where(F.col("snapshot_date") == day), "snapshot_date", "product_id")
 
 
-def latest_pair_stock(stock: DataFrame) -> DataFrame:
-    """Each pair's stock on the newest day for which it has rows.
+def latest_pair_stock(stock: DataFrame, through: date = date.max) -> DataFrame:
+    """Each pair's stock on its newest day up to ``through``, and on every later day for which it has rows.
 
     Applied to a union of its own results, this gives the result for all their input together.
     """
     days = _total_stock(stock, *PAIR, "as_of_datetime")
-    recency = F.row_number().over(Window.partitionBy(*PAIR).orderBy(F.desc("as_of_datetime")))
+    horizon = F.greatest("as_of_datetime", F.lit(through))
+    recency = F.row_number().over(Window.partitionBy(*PAIR, horizon).orderBy(F.desc("as_of_datetime")))
     return days.withColumn("recency", recency).where("recency = 1").drop("recency")
 
 

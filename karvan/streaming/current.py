@@ -1,11 +1,12 @@
 """Tables that streams keep current: the sales snapshot, distributor stock and the state of every load."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from karvan.errors import ConfigurationError
 from karvan.operators import extracts
 from karvan.operators.calendar import month_of
 from karvan.operators.inventory import latest_pair_stock
@@ -15,6 +16,8 @@ from karvan.schemas import PAIR
 from karvan.sources.warehouse import Warehouse
 from karvan.streaming.sinks import UpsertTable, start_stream
 
+_STOCK_TABLE = "cur_distributor_stock"
+
 
 def current_sales(warehouse: Warehouse, snapshot_date: date) -> UpsertTable:
     """The table that ``stream_sales`` keeps for one snapshot date."""
@@ -30,35 +33,48 @@ def stream_sales(
     """
     month = month_of(calendar, snapshot_date)
     changes = sales_snapshot(extracts.valid_sales(sales), calendar, snapshot_date, month)
-    table = current_sales(warehouse, snapshot_date)
-    table.prepare(changes)
-    return start_stream(changes, warehouse, f"sales_{snapshot_date:%Y%m%d}", table.upsert, every)
+    table, name = current_sales(warehouse, snapshot_date), f"sales_{snapshot_date:%Y%m%d}"
+    table.prepare(changes, warehouse, name)
+    return start_stream(changes, warehouse, name, table.upsert, every)
 
 
 def current_distributor_stock(warehouse: Warehouse) -> UpsertTable:
-    """The table that ``stream_distributor_stock`` keeps."""
-    return UpsertTable(warehouse.table("cur_distributor_stock"), latest_pair_stock)
+    """The table that ``stream_distributor_stock`` keeps, up to the day that it was last started for."""
+    return _stock_through(warehouse, _last_through(warehouse) or date.max)
 
 
 def stream_distributor_stock(
     inventory: DataFrame, warehouse: Warehouse, through: date | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each pair's stock on its latest known day, ignoring days after ``through``.
+    """Keep each pair's stock on its latest known day, up to ``through`` if that is given.
 
-    Each increment is reduced to its own latest day per pair and combined with the table. So the table is the
-    only state, and it doesn't grow with the number of days.
+    Each increment is reduced to its own latest day per pair and combined with the table, which is the only state.
+    Days after ``through`` wait there unseen, so a restart with a later day shows them. Older days are gone, so an
+    earlier day is refused.
     """
+    through = through or date.max
+    if through < (_last_through(warehouse) or date.min):
+        raise ConfigurationError(f"The stock table has moved past {through}; only a new warehouse can go back")
     stock = extracts.distributor_stock(inventory).select(*PAIR, "as_of_datetime", "on_hand_qty")
-    dated = stock.where(F.col("as_of_datetime") <= (through or date.max))
-    table = current_distributor_stock(warehouse)
-    table.prepare(dated)
+    dated, table = stock.where("as_of_datetime is not null"), _stock_through(warehouse, through)
+    table.prepare(dated, warehouse, "distributor_stock", through=str(through))
 
     def store(rows: DataFrame, increment: int) -> None:
-        table.upsert(latest_pair_stock(rows), increment)
+        table.upsert(latest_pair_stock(rows, through), increment)
 
     return start_stream(dated, warehouse, "distributor_stock", store, every)
 
 
+def _stock_through(warehouse: Warehouse, day: date) -> UpsertTable:
+    combine = partial(latest_pair_stock, through=day)
+    return UpsertTable(warehouse.table(_STOCK_TABLE), combine, f"as_of_datetime <= date'{day}'")
+
+
+def _last_through(warehouse: Warehouse) -> date | None:
+    noted = warehouse.table(_STOCK_TABLE).version().notes.get("through")
+    return noted and date.fromisoformat(noted)
+
+
 def current_ledger(warehouse: Warehouse) -> UpsertTable:
     """The table that ``stream_ledger`` keeps."""
     return UpsertTable.latest_per_key(warehouse.table("cur_ledger"), ["batch_id"])
@@ -68,5 +84,5 @@ def stream_ledger(events: DataFrame, warehouse: Warehouse, every: str | None = N
     """Keep every batch's state current. A finish that comes before its start waits in the stream's state."""
     changes = batch_states(events)
     table = current_ledger(warehouse)
-    table.prepare(changes)
+    table.prepare(changes, warehouse, "ledger")
     return start_stream(changes, warehouse, "ledger", table.upsert, every)

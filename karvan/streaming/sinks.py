@@ -1,9 +1,11 @@
 """Storing a stream's increments exactly once.
 
 After a crash Spark hands the last increment over again. Each table records the number of its latest increment
-in the same step that publishes the rows, so a repeat is recognised and skipped.
+in the same step that publishes the rows, so a repeat is recognised and skipped. Those numbers mean something only
+under one checkpoint, so a table also records which one that is.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from karvan.errors import ConfigurationError
 from karvan.runtime import cluster_sized_shuffles
+from karvan.sources.files import Location
 from karvan.sources.tables import Table
 from karvan.sources.warehouse import Warehouse
 
@@ -26,6 +29,17 @@ def is_stored(table: Table, increment: int) -> bool:
     return increment == latest
 
 
+def bind_to_checkpoint(table: Table, warehouse: Warehouse, stream: str) -> None:
+    """Refuse to go on unless the increments in a table, if any, were counted under the stream's present checkpoint."""
+    checkpoint, notes = Location(table.spark, warehouse.checkpoint_path(stream)), table.version().notes
+    if not (marker := checkpoint / "stream-id").exists():
+        marker.create_text(uuid.uuid4().hex)
+    if "increment" not in notes:
+        table.annotate(stream_id=marker.read_text())
+    elif notes.get("stream_id") != marker.read_text() or not (checkpoint / "offsets").exists():
+        raise ConfigurationError(f"{table.name} was filled under another checkpoint; restore that or start both anew")
+
+
 def start_stream(
     rows: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
@@ -40,11 +54,12 @@ class UpsertTable:
     """A keyed table that takes upserts at the cost of the changed rows rather than of the whole table.
 
     Each increment's changes are stored beside the earlier ones, and ``combine`` reduces them to one row per key
-    on reading. After ``MAX_PARTS`` increments the combined rows are stored in their place.
+    on reading. After ``MAX_PARTS`` increments the combined rows are stored in their place. Readers see only the
+    rows that meet the condition ``shown``.
     """
 
-    def __init__(self, table: Table, combine: Callable[[DataFrame], DataFrame]):
-        self._table, self._combine = table, combine
+    def __init__(self, table: Table, combine: Callable[[DataFrame], DataFrame], shown: str = "true"):
+        self._table, self._combine, self._shown = table, combine, shown
 
     @classmethod
     def latest_per_key(cls, table: Table, keys: Sequence[str]) -> "UpsertTable":
@@ -58,12 +73,14 @@ class UpsertTable:
         return cls(table, newest)
 
     def read(self) -> DataFrame:
-        return self._combine(self._table.read()).drop("increment")
+        return self._combine(self._table.read().where(self._shown)).drop("increment")
 
-    def prepare(self, changes: DataFrame) -> None:
-        """Create the table if it is new, so that it can be read before the first increment."""
+    def prepare(self, changes: DataFrame, warehouse: Warehouse, stream: str, **notes) -> None:
+        """Bind the table to a stream. A new one is created, so that it can be read before the first increment."""
         if not self._table.exists():
             self._table.create(_numbered(changes, 0).schema)
+        bind_to_checkpoint(self._table, warehouse, stream)
+        self._table.annotate(**notes)
 
     def upsert(self, changes: DataFrame, increment: int) -> None:
         if is_stored(self._table, increment):

@@ -11,13 +11,13 @@ from karvan.runtime import materialize
 from karvan.sources.archives import archive_members
 from karvan.sources.warehouse import Warehouse
 from karvan.sources.workbooks import FILE
-from karvan.streaming.sinks import UpsertTable, is_stored, start_stream
+from karvan.streaming.sinks import UpsertTable, bind_to_checkpoint, is_stored, start_stream
 
 
 def stream_factory_staging(inventory: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Stage factory stock by arrival instead of by date, so that late rows are not lost."""
     stock = extracts.factory_stock(inventory)
-    _prepare(warehouse, FACTORY_INVENTORY, stock)
+    _prepare(warehouse, FACTORY_INVENTORY, stock, "factory_staging")
 
     def store(rows: DataFrame, increment: int) -> None:
         _stage_increment(warehouse, FACTORY_INVENTORY, rows, increment)
@@ -33,7 +33,7 @@ def skipped_files(warehouse: Warehouse) -> UpsertTable:
 def stream_delivery_staging(archives: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each new archive's deliveries to staging. What can't be used goes to ``skipped_files``."""
     readout = delivery_sheets.read_deliveries(delivery_sheets.delivery_files(archive_members(archives)))
-    _prepare(warehouse, DELIVERIES, delivery_sheets.deliveries(readout))
+    _prepare(warehouse, DELIVERIES, delivery_sheets.deliveries(readout), "delivery_staging")
 
     def store(rows: DataFrame, increment: int) -> None:
         parsed = materialize(rows)
@@ -44,10 +44,11 @@ def stream_delivery_staging(archives: DataFrame, warehouse: Warehouse, every: st
     return start_stream(readout, warehouse, "delivery_staging", store, every)
 
 
-def _prepare(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> None:
+def _prepare(warehouse: Warehouse, feed: Feed, rows: DataFrame, stream: str) -> None:
     staging = warehouse.table(feed.staging_table)
     if not staging.exists():
         staging.create(with_staging_columns(rows, 0, feed.source_table).schema)
+    bind_to_checkpoint(staging, warehouse, stream)
 
 
 def _stage_increment(warehouse: Warehouse, feed: Feed, rows: DataFrame, increment: int) -> None:

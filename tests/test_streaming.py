@@ -95,6 +95,36 @@ def test_late_stock_adds_to_its_day_and_older_stock_changes_nothing(frame, wareh
     assert len(warehouse.table("cur_distributor_stock").version().parts) == 2
 
 
+def test_stock_of_later_days_waits_for_a_restart_with_a_later_date(spark, frame, warehouse, tmp_path, monkeypatch):
+    def stock_through(day, *arrivals):
+        if arrivals:
+            rows = [(None, 7, 1, 1, "a", date(2025, 6, on), qty, STOCK_STATUSES[0]) for on, qty in arrivals]
+            frame("inventory_fact", rows).write.mode("append").parquet(inbox)
+        stream = read_inbox(spark, inbox, "inventory_fact")
+        current.stream_distributor_stock(stream, warehouse, day and date(2025, 6, day)).awaitTermination()
+        return [row.on_hand_qty for row in current.current_distributor_stock(warehouse).read().collect()]
+
+    monkeypatch.setattr(sinks, "MAX_PARTS", 1)
+    inbox = str(tmp_path / "inbox")
+    assert stock_through(5, (5, 10), (6, 99), (8, 7)) == [10]
+    assert stock_through(5, (6, 1)) == [10]
+    assert stock_through(6) == [100]
+    with pytest.raises(ConfigurationError, match="past"):
+        stock_through(5)
+    assert stock_through(None) == [7]
+
+
+@pytest.mark.parametrize("start", [staging.stream_factory_staging, current.stream_distributor_stock])
+def test_a_new_checkpoint_is_refused_even_after_one_increment(spark, tiny_dir, warehouse, tmp_path, monkeypatch, start):
+    inbox = str(tmp_path / "inbox")
+    ParquetFolder(spark, tiny_dir)["inventory_fact"].write.parquet(inbox)
+    start(read_inbox(spark, inbox, "inventory_fact"), warehouse).awaitTermination()
+    monkeypatch.setattr(warehouse, "checkpoint_path", lambda stream: str(tmp_path / "new checkpoint"))
+    for _ in range(2):
+        with pytest.raises(ConfigurationError, match="another checkpoint"):
+            start(read_inbox(spark, inbox, "inventory_fact"), warehouse)
+
+
 def test_ledger_events_may_come_in_any_order(frame, warehouse, deliver):
     def start(day, batch_id, batch_type):
         return (day, batch_id, "START", datetime(2025, 6, day, tzinfo=UTC), batch_type, None, None, None, None)
