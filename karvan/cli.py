@@ -14,12 +14,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karvan.errors import ConfigurationError, KarvanError
-from karvan.jobs import dimensions, planning
+from karvan.errors import ConfigurationError, EmptyBatch, KarvanError
+from karvan.jobs import comparisons, dimensions, planning
 from karvan.jobs.feeds import FEEDS
-from karvan.jobs.loads import Load, refresh_feeds
+from karvan.jobs.loads import Load, publish_empty, refresh_feeds
 from karvan.jobs.publishing import purge_batches
-from karvan.operators.calendar import month_of
 from karvan.operators.extracts import LoadMode
 from karvan.operators.ledger import FAILED, INTERRUPTED
 from karvan.operators.manifests import parse_manifests
@@ -33,7 +32,7 @@ from karvan.plans.settings import PRESETS, settings_for
 from karvan.queries import audit, deliveries, loads, maintenance, sales, streams, what_if, workbooks
 from karvan.queries import planning as planning_queries
 from karvan.runtime import build_session, report_frame
-from karvan.sources.inputs import ParquetFolder
+from karvan.sources.inputs import DELIVERY_KINDS, TABLE_KINDS, Inputs, ParquetFolder, Source, open_inputs
 from karvan.sources.warehouse import Warehouse
 from karvan.streaming import current, staging
 from karvan.streaming.inbox import read_inbox
@@ -56,6 +55,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
         for module in (loads, maintenance, audit, workbooks, deliveries, sales, planning_queries, what_if, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
+        if function.__annotations__["return"] is DataFrame
     }
 
 
@@ -71,21 +71,29 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
 
 
+def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
+    files = [Source(kind, place) for kind in DELIVERY_KINDS if (place := vars(options).get(kind))]
+    return open_inputs(spark, Source(options.data_kind, options.data), *files)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run all five feeds for one date."""
-    inputs, warehouse = ParquetFolder(spark, options.data), Warehouse(spark, options.warehouse)
-    outcomes = refresh_feeds(inputs, warehouse, options.date, triggered_by="command line")
+    inputs, warehouse = _inputs(spark, options), Warehouse(spark, options.warehouse)
+    outcomes = refresh_feeds(inputs, warehouse, options.date, triggered_by="command line", mode=LoadMode.DAILY)
     for outcome in outcomes:
         summary = outcome.error or f"{outcome.staged_rows} staged, {outcome.changes.total_count} published"
         print(f"{outcome.batch_type} batch {outcome.batch_id}: {outcome.status} ({summary})")
-    return any(outcome.error for outcome in outcomes)
+    if options.allow_empty:
+        publish_empty(warehouse, options.date, outcomes)
+    tolerated = EmptyBatch if options.allow_empty else ()
+    return any(outcome.error and not isinstance(outcome.error, tolerated) for outcome in outcomes)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one feed, whole or one step of it."""
     if options.step in ("stage-from-landing", "publish") and options.batch_id is None:
         raise ConfigurationError(f"The step {options.step} needs --batch-id")
-    inputs, warehouse = ParquetFolder(spark, options.data), Warehouse(spark, options.warehouse)
+    inputs, warehouse = _inputs(spark, options), Warehouse(spark, options.warehouse)
     feed = _FEEDS[options.feed]
     load = Load(feed, inputs, warehouse, options.date, options.mode, options.batch_id, "command line")
     steps = {
@@ -104,8 +112,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse, day, every = Warehouse(spark, options.warehouse), options.date, options.every
     rows = read_inbox(spark, options.inbox, _STREAM_TABLES[options.name])
     match options.name:
+        case "sales" if not (day and options.data):
+            raise ConfigurationError("The sales stream needs --date, and --data for the calendar")
         case "sales":
-            query = current.stream_sales(rows, ParquetFolder(spark, options.data)["dim_date"], warehouse, day, every)
+            query = current.stream_sales(rows, _inputs(spark, options)["dim_date"], warehouse, day, every)
         case "distributor_stock":
             query = current.stream_distributor_stock(rows, warehouse, day, every)
         case "ledger":
@@ -126,10 +136,9 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
         except TypeError as error:
             raise ConfigurationError(f"Invalid --tune: {error}") from error
         method = partial(allocate_annealed, schedule=schedule, seed=options.seed)
-    inputs = ParquetFolder(spark, options.data)
+    inputs = _inputs(spark, options)
     if options.warehouse:
-        month = month_of(inputs["dim_date"], options.date)
-        snapshots = planning.published_snapshots(Warehouse(spark, options.warehouse), options.date, month)
+        snapshots = planning.published_snapshots(Warehouse(spark, options.warehouse), options.date)
     else:
         snapshots = Snapshots.from_inputs(inputs, options.date)
     plan = planning.store_plan(method(planning_model(planning_grid(snapshots), settings)), options.output)
@@ -138,10 +147,16 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(totals.where("grain = 'all'").drop("grain", "entity_id", "label"))
 
 
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compare policy presets and methods on a day's published snapshots."""
+    choices = options.presets, dict(options.set), options.methods, options.schedule, options.seed
+    _show(comparisons.compare_published(Warehouse(spark, options.warehouse), options.date, options.output, *choices))
+
+
 def _explain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the constraints on one product, or one pair, of a stored plan."""
     typed = report_frame(spark, [{"identifier": options.product}], "identifier string")
-    product_id = resolve_products(typed, ParquetFolder(spark, options.data)["dim_product"]).first().product_id
+    product_id = resolve_products(typed, _inputs(spark, options)["dim_product"]).first().product_id
     if product_id is None:
         raise ConfigurationError(f"No product has the id or English name {options.product!r}")
     plan = spark.read.parquet(f"{options.output}/plan").where(F.col("product_id") == product_id)
@@ -178,7 +193,7 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _copy(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Copy dimension tables into the warehouse, or only list them."""
-    inputs = ParquetFolder(spark, options.data)
+    inputs = _inputs(spark, options)
     tables = dimensions.list_tables(inputs, *options.patterns)
     if options.list:
         for name, rows in tables.items():
@@ -218,22 +233,29 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="karvan", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     shared = {
-        "data": {"help": "the folder of input tables"},
+        "data": {"help": "the folder of input tables, or their database in the catalog"},
         "warehouse": {"help": "the folder of staging tables, snapshots and the ledger"},
         "output": {"help": "the plan's folder"},
         "date": {"help": "the snapshot date, as YYYY-MM-DD", "type": date.fromisoformat},
     }
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 
-    def command(function: Callable, *required: str) -> Callable:
+    def command(function: Callable, *required: str, optional: Sequence[str] = ()) -> Callable:
         about = function.__doc__
         subparser = commands.add_parser(function.__name__.lstrip("_"), help=about, description=about)
         subparser.set_defaults(command=function)
-        for name in required:
-            subparser.add_argument(f"--{name}", required=True, **shared[name])
+        for name in (*required, *optional):
+            subparser.add_argument(f"--{name}", required=name in required, **shared[name])
+        if "data" in (*required, *optional) and function not in (_adopt, _query):
+            subparser.add_argument("--data-kind", choices=TABLE_KINDS, default="parquet_folder")
+        if function in (_refresh, _load):
+            deliveries = subparser.add_mutually_exclusive_group()
+            deliveries.add_argument("--zip-folder", help="read deliveries from the ZIP files under this folder")
+            deliveries.add_argument("--workbook-folder", help="read deliveries from the workbooks under this folder")
         return subparser.add_argument
 
-    command(_refresh, "data", "warehouse", "date")
+    add = command(_refresh, "data", "warehouse", "date")
+    add("--allow-empty", action="store_true", help="publish an empty snapshot for a feed that has nothing to load")
 
     add = command(_load, "data", "warehouse", "date")
     add("feed", choices=_FEEDS)
@@ -242,7 +264,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--batch-id", type=int, help="pick this batch up again instead of opening a new one")
     add("--force", action="store_true", help="land anew even if a verified landing exists")
 
-    add = command(_stream, "data", "warehouse", "date")
+    add = command(_stream, "warehouse", optional=("data", "date"))
     add("name", choices=_STREAM_TABLES)
     add("--inbox", required=True, help="the folder in which the files arrive")
     add("--every", help="keep running and look this often, such as '5 minutes'; by default, stop when caught up")
@@ -257,6 +279,13 @@ def _parser() -> argparse.ArgumentParser:
     add("--seed", type=int, default=0)
     add("--with-inputs", action="store_true", help="add each pair's inputs to the CSV")
 
+    add = command(_compare, "warehouse", "date", "output")
+    add("--presets", choices=PRESETS, nargs="+", default=list(PRESETS))
+    add("--set", help="override a setting in every preset", **assignments)
+    add("--methods", choices=METHODS, nargs="+", default=list(METHODS))
+    add("--schedule", choices=SCHEDULES, default="default", help="the annealing preset")
+    add("--seed", type=int, default=0)
+
     add = command(_explain, "data", "output")
     add("product", help="an id or an English name")
     add("--distributor", type=int, help="also show the constraints of this distributor's shipment")

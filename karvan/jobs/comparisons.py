@@ -2,7 +2,8 @@
 
 import logging
 import time
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,24 +11,27 @@ from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError
 from karvan.functions.numbers import rounded
-from karvan.jobs.planning import export_plan_csv, store_plan
+from karvan.jobs.planning import export_plan_csv, published_snapshots, store_plan
 from karvan.operators.reshape import stack
 from karvan.plans.annealing import SCHEDULES, Schedule, allocate_annealed
 from karvan.plans.exact import allocate_exact
 from karvan.plans.exceptions import model_with_exceptions
-from karvan.plans.grid import with_pair_values
-from karvan.plans.methods import METHODS, Method
+from karvan.plans.grid import planning_grid, with_pair_values
+from karvan.plans.methods import METHODS, Method, method_named, schedule_named
+from karvan.plans.proportional import allocate_proportional
 from karvan.plans.rules import planning_model
 from karvan.plans.scoring import MEASURES, objective_of, score_products, score_scenarios
-from karvan.plans.settings import NUMBERS, Scenarios, Settings
+from karvan.plans.settings import NUMBERS, PRESETS, Scenarios, Settings, settings_for
 from karvan.runtime import concurrently, materialize, report_frame
 from karvan.schemas import PAIR
 from karvan.sources.exports import file_safe, write_summary
 from karvan.sources.inputs import Inputs
+from karvan.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 _OUTCOME = "status string, " + ", ".join(f"{measure} double" for measure in MEASURES)
+_SETTINGS = f"settings struct<{', '.join(f'{name} double' for name in NUMBERS)}>, rules_off array<string>"
 
 
 def compare_scenarios(
@@ -54,8 +58,7 @@ def export_scenarios(
             found[folders[name]] | {"scenario": name, "settings": settings.numbers(), "rules_off": settings.rules_off}
             for name, settings in scenarios.items()
         ]
-        settings_type = f"struct<{', '.join(f'{name} double' for name in NUMBERS)}>"
-        schema = f"scenario string, {_OUTCOME}, settings {settings_type}, rules_off array<string>"
+        schema = f"scenario string, {_OUTCOME}, {_SETTINGS}"
         return write_summary(spark, rows, schema, f"{output}/comparison_json").drop("settings", "rules_off")
 
     write_plans = partial(export_plan_csv, plans, inputs, output, folder_per="scenario")
@@ -122,6 +125,46 @@ def compare_methods(
     return write_summary(grid.sparkSession, rows, schema, f"{output}/methods_json")
 
 
+def compare_published(
+    warehouse: Warehouse,
+    day: date,
+    output: str,
+    presets: Sequence[str] = tuple(PRESETS),
+    overrides: Mapping | None = None,
+    methods: Sequence[str] = tuple(METHODS),
+    schedule: str = "default",
+    seed: int = 0,
+) -> DataFrame:
+    """Plan a day's published snapshots under each preset by each method. Nothing else is read, nothing is changed.
+
+    Returns a row per preset with each method's objective and quantity, and ``start_objective``, the cost of the
+    plan that annealing starts from. Every plan's settings and slack totals go to ``comparison_json``.
+    """
+    scenarios = {preset: settings_for(preset, overrides) for preset in presets}
+    allocators = {name: method_named(name, schedule, seed) for name in methods}
+    scale = schedule_named(schedule).initial_scale
+    allocators["start"] = lambda rows: allocate_proportional(rows).withColumn("quantity", scale * F.col("quantity"))
+    model = planning_model(materialize(planning_grid(published_snapshots(warehouse, day))), scenarios)
+
+    def score(name: str) -> list[dict]:
+        status = "Optimal" if name == "exact" else "Feasible"
+        totals = score_scenarios(score_products(allocators[name](model)), scenarios, status)
+        return [row.asDict() | {"preset": row.scenario, "method": name} for row in totals.collect()]
+
+    spark, summaries = warehouse.spark, {preset: {"preset": preset} for preset in scenarios}
+    plans = [plan for scored in concurrently(spark, [partial(score, name) for name in allocators]) for plan in scored]
+    for plan in plans:
+        settings, name = scenarios[plan["preset"]], plan["method"]
+        plan |= {"settings": settings.numbers(), "rules_off": settings.rules_off}
+        figures = {f"{name}_objective": plan["objective"], f"{name}_quantity": plan["total_quantity"]}
+        summaries[plan["preset"]] |= figures | {"status": plan["status"].replace("Feasible", "Optimal")}
+    write_summary(spark, plans, f"preset string, method string, {_OUTCOME}, {_SETTINGS}", f"{output}/comparison_json")
+
+    order = [name for name in ("exact", "proportional", "start", "annealed") if name in allocators]
+    columns = ", ".join(f"{name}_objective double, {name}_quantity double" for name in order)
+    return report_frame(spark, summaries.values(), f"preset string, status string, {columns}").drop("start_quantity")
+
+
 def compare_schedules(grid: DataFrame, schedules: Mapping[str, Schedule] = SCHEDULES, seed: int = 0) -> DataFrame:
     """The cost that annealing reaches under each schedule, between its starting cost and the least possible."""
     least = allocate_exact(planning_model(grid))

@@ -17,7 +17,7 @@ from karvan.operators.targets import target_snapshot
 from karvan.runtime import concurrently, materialize
 from karvan.schemas import PAIR
 from karvan.sources.archives import archive_members
-from karvan.sources.inputs import Inputs
+from karvan.sources.inputs import LOOSE_WORKBOOKS, Inputs
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,7 @@ class Feed:
     """Everything that a load needs to know about one source. A new source needs nothing but a new ``Feed``.
 
     Attributes:
+        measure: the snapshot's main quantity, which reports add up.
         query: names what ``extract`` takes. It is part of a landing's fingerprint, so change them together.
         extract: the rows to stage, from the inputs, the load window and the snapshot date.
         snapshot: the rows to publish, from the staged batch, the inputs and the snapshot date.
@@ -40,6 +41,7 @@ class Feed:
     snapshot_table: str
     snapshot_schema: str
     snapshot_keys: tuple[str, ...]
+    measure: str
     query: str
     extract: Callable[[Inputs, LoadWindow, date], DataFrame]
     snapshot: Callable[[DataFrame, Inputs, date], DataFrame]
@@ -53,7 +55,8 @@ def _sales_snapshot(staged: DataFrame, inputs: Inputs, day: date) -> DataFrame:
 
 
 def _read_workbooks(inputs: Inputs, _window: LoadWindow, _day: date) -> DataFrame:
-    files = delivery_sheets.delivery_files(archive_members(inputs["delivery_archives"]))
+    loose = inputs.get(LOOSE_WORKBOOKS)
+    files = delivery_sheets.delivery_files(archive_members(inputs["delivery_archives"]) if loose is None else loose)
     readout = materialize(delivery_sheets.read_deliveries(files))
 
     def count_skipped_files() -> None:
@@ -77,6 +80,7 @@ FACTORY_INVENTORY = Feed(
     snapshot_table="snp_factory_inventory",
     snapshot_schema="snapshot_date date, product_id bigint, on_hand_qty bigint",
     snapshot_keys=("snapshot_date", "product_id"),
+    measure="on_hand_qty",
     query="non-zero factory stock",
     extract=lambda inputs, window, _: extracts.factory_stock(inputs["inventory_fact"], window),
     snapshot=lambda staged, _, day: factory_snapshot(staged, day),
@@ -89,6 +93,7 @@ DISTRIBUTOR_INVENTORY = Feed(
     snapshot_table="snp_distributor_inventory",
     snapshot_schema="snapshot_date date, product_id bigint, distributor_id bigint, on_hand_qty bigint",
     snapshot_keys=("snapshot_date", *PAIR),
+    measure="on_hand_qty",
     query="non-zero distributor stock, on hand or in transit",
     extract=lambda inputs, window, _: extracts.distributor_stock(inputs["inventory_fact"], window),
     snapshot=lambda staged, _, day: distributor_snapshot(staged, day),
@@ -102,6 +107,7 @@ SALES = Feed(
     snapshot_schema="""snapshot_month date, product_id bigint, distributor_id bigint, jalali_year int,
         jalali_month int, sales_mtd bigint, sales_ma_3 decimal(18,4), sales_ma_6 decimal(18,4)""",
     snapshot_keys=("snapshot_month", *PAIR),
+    measure="sales_mtd",
     query="daily sales of the rolling window",
     extract=lambda inputs, _, day: extracts.daily_sales(inputs["sales_fact"], day),
     snapshot=_sales_snapshot,
@@ -114,6 +120,7 @@ TARGETS = Feed(
     snapshot_schema="""snapshot_date date, product_id bigint, target_year int, target_month int,
         target_quantity bigint""",
     snapshot_keys=("snapshot_date", "product_id"),
+    measure="target_quantity",
     query="monthly targets of the Jalali year",
     extract=lambda inputs, _, day: extracts.yearly_targets(inputs["target_fact"], day),
     snapshot=lambda staged, inputs, day: target_snapshot(staged, day, month_of(inputs["dim_date"], day)),
@@ -126,6 +133,7 @@ DELIVERIES = Feed(
     snapshot_schema="""snapshot_date date, product_id bigint, distributor_id bigint,
         delivered_qty_ma_6 decimal(18,4), has_delivery_last_6m boolean""",
     snapshot_keys=("snapshot_date", *PAIR),
+    measure="delivered_qty_ma_6",
     query="delivery tables of all workbooks",
     extract=_read_workbooks,
     snapshot=_delivery_snapshot,

@@ -5,21 +5,30 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from karvan.errors import BatchRefused, ConfigurationError, describe
-from karvan.jobs.feeds import FEEDS, Feed
-from karvan.jobs.publishing import Changes, publish_snapshot, purge_batch, stage_batch, staged_batch
-from karvan.operators.extracts import LoadMode, LoadWindow, high_water_mark
+from karvan.errors import BatchRefused, ConfigurationError, EmptyBatch, LandingError, LedgerError, describe
+from karvan.jobs.feeds import DELIVERIES, FEEDS, Feed
+from karvan.jobs.publishing import (
+    Changes,
+    latest_dates,
+    publish_snapshot,
+    purge_batch,
+    purge_batches,
+    stage_batch,
+    staged_batch,
+)
+from karvan.operators.extracts import LoadMode, LoadWindow
 from karvan.operators.ledger import FAILED, SUCCESS
 from karvan.operators.manifests import parse_manifests
-from karvan.operators.reconcile import reconcile_batches
-from karvan.runtime import concurrently, report_frame
-from karvan.sources.inputs import Inputs
+from karvan.operators.reconcile import check_landings, reconcile_batches
+from karvan.runtime import concurrently, materialize, report_frame
+from karvan.sources.inputs import Inputs, Source, open_inputs
 from karvan.sources.landing import ExtractRequest
 from karvan.sources.warehouse import Warehouse
 
@@ -44,6 +53,9 @@ class Load:
     Without ``batch_id`` this opens a new batch in the ledger; with one it picks that batch up again. ``run``
     does all steps, or they can be called one by one, in separate processes too. A step that fails marks
     the batch FAILED and can simply be run again.
+
+    A batch that is picked up keeps the dates that it was opened for. An id that is unknown or another feed's,
+    or a snapshot date that the batch can't cover, is refused here, before anything is written or recorded.
     """
 
     def __init__(
@@ -60,18 +72,22 @@ class Load:
         self._inputs, self._warehouse = inputs, warehouse
         self.staging = warehouse.table(feed.staging_table)
         self.snapshot = warehouse.table(feed.snapshot_table)
-        self.window = self._choose_window(mode, batch_id)
-        single_date = self.window.mode == LoadMode.SINGLE_DATE
-        self.request = ExtractRequest(feed.batch_type, feed.query, self.window.since, snapshot_date, single_date)
-        if batch_id is None:
-            batch_id = warehouse.ledger.start(feed.batch_type, triggered_by, self.request.fingerprint)
+        self._is_new = batch_id is None
+        self.request = self._new_request(mode) if self._is_new else self._earlier_request(mode, batch_id)
+        self.window = _window_of(self.request)
+        if self._is_new:
+            fingerprint, request = self.request.fingerprint, self.request.to_json()
+            batch_id = warehouse.ledger.start(feed.batch_type, triggered_by, fingerprint, request=request)
         self.batch_id = batch_id
 
     def run(self) -> Outcome:
         """Go from the source to the published snapshot."""
         if self.feed.lands:
             self.land()
-        staged_rows = self.stage_from_landing() if self.feed.lands else self.stage_from_source()
+            # A batch that was opened and landed just now has left nothing behind that could contradict it.
+            staged_rows = self._stage_landing() if self._is_new else self.stage_from_landing()
+        else:
+            staged_rows = self.stage_from_source()
         return Outcome(self.feed.batch_type, self.batch_id, SUCCESS, staged_rows, self.publish())
 
     def land(self, force: bool = False) -> bool:
@@ -80,12 +96,18 @@ class Load:
             return self._warehouse.landing.land(self._extract(), self.request, self.batch_id, force)
 
     def stage_from_landing(self) -> int:
-        """Stage the landed extract without reading the source, then retire the landing."""
-        landing, batch = self._warehouse.landing, (self.feed.batch_type, self.batch_id)
+        """Stage the landed extract without reading the source, then retire the landing.
+
+        The batch is reconciled first, and whatever an inconsistent one left behind is purged. A landing that is
+        unverified, or was made with other parameters than the ledger has, must be extracted again.
+        """
         with self._recording_failure():
-            count = self._stage(*landing.open(*batch))
-            landing.retire(*batch)
-            return count
+            if reasons := self.inconsistencies(for_publish=False):
+                log.warning("Clearing batch %d before it is staged: %s", self.batch_id, ", ".join(reasons))
+                self._purge()
+            if "query_hash" in reasons:
+                raise LandingError(f"Batch {self.batch_id} was landed with other parameters; extract it again")
+        return self._stage_landing()
 
     def stage_from_source(self) -> int:
         """Extract and stage in one step, without landing. Returns the number of rows staged."""
@@ -107,17 +129,18 @@ class Load:
         """Replace the snapshot by this batch's. An empty or inconsistent batch is purged and refused."""
         with self._recording_failure():
             if reasons := self.inconsistencies():
-                purge_batch(self.staging, self.batch_id)
-                purge_batch(self.snapshot, self.batch_id)
-                raise BatchRefused(f"Batch {self.batch_id} is unfit to publish: {', '.join(reasons)}")
+                self._purge()
+                refusal = EmptyBatch if reasons == ["nothing_staged"] else BatchRefused
+                raise refusal(f"Batch {self.batch_id} is unfit to publish: {', '.join(reasons)}")
             rows = self.feed.snapshot(self.staged(), self._inputs, self.snapshot_date)
-            changes = publish_snapshot(self.snapshot, rows, self.feed.snapshot_keys, self.batch_id)
+            changes = publish_snapshot(self.snapshot, rows, self.feed.snapshot_keys, self.batch_id, self.snapshot_date)
             self._warehouse.ledger.finish(self.batch_id, SUCCESS, "OK")
             return changes
 
-    def inconsistencies(self) -> list[str]:
-        """The reasons why this batch must not be published; none if it is sound."""
-        if not self.staging.exists() or (staged := self.staged()).isEmpty():
+    def inconsistencies(self, for_publish: bool = True) -> list[str]:
+        """The reasons why this batch must not be published, or else staged as it is; none if it is sound."""
+        staged = self.staged() if self.staging.exists() else report_frame(self.staging.spark, [], "batch_id bigint")
+        if for_publish and staged.isEmpty():
             return ["nothing_staged"]
         findings = reconcile_batches(
             self.feed.batch_type,
@@ -125,25 +148,59 @@ class Load:
             parse_manifests(self._warehouse.landing.manifests((self.feed.batch_type, self.batch_id))),
             staged,
             self.published(),
+            for_publish,
         )
         return sorted(finding.reason for finding in findings.collect())
 
+    def _new_request(self, mode: LoadMode | None, own_batch: int | None = None) -> ExtractRequest:
+        window = self._choose_window(mode, own_batch)
+        single_date = window.mode == LoadMode.SINGLE_DATE
+        return ExtractRequest(self.feed.batch_type, self.feed.query, window.since, self.snapshot_date, single_date)
+
+    def _earlier_request(self, mode: LoadMode | None, batch_id: int) -> ExtractRequest:
+        opening = self._warehouse.ledger.opening(batch_id)
+        if opening is None:
+            raise LedgerError(f"Batch {batch_id} was never started")
+        if opening["batch_type"] != self.feed.batch_type:
+            raise LedgerError(f"Batch {batch_id} belongs to {opening['batch_type']}, not to {self.feed.batch_type}")
+        if "request" not in opening:
+            # An adopted ledger doesn't say which dates its batches took.
+            return self._new_request(mode or LoadMode.DAILY, batch_id)
+        request = ExtractRequest.from_json(opening["request"])
+        first_day = (request.since or date.min) if self.feed.keeps_history else request.snapshot_date
+        if not min(first_day, request.snapshot_date) <= self.snapshot_date <= request.snapshot_date:
+            raise BatchRefused(f"Batch {batch_id} was opened for {request.snapshot_date}, not {self.snapshot_date}")
+        if mode in (LoadMode.FULL, LoadMode.SINGLE_DATE) and mode != _window_of(request).mode:
+            raise BatchRefused(f"Batch {batch_id} was opened in {_window_of(request).mode} mode, not in {mode} mode")
+        return request
+
     def _choose_window(self, mode: LoadMode | None, own_batch: int | None) -> LoadWindow:
         usual = LoadMode.INCREMENTAL if self.feed.keeps_history else LoadMode.FULL
         mode = LoadMode(mode or usual)
-        if mode == LoadMode.FULL:
+        if mode == LoadMode.FULL or mode == LoadMode.DAILY and not self.feed.keeps_history:
             return LoadWindow()
         if not self.feed.keeps_history:
             raise ConfigurationError(f"{self.feed.batch_type} is always loaded in full, not in {mode} mode")
         if mode == LoadMode.SINGLE_DATE:
             return LoadWindow.on(self.snapshot_date)
-        if not self.staging.exists():
-            return LoadWindow()
-        others = self.staging.read().where(~F.col("batch_id").eqNullSafe(own_batch))
-        return LoadWindow.after(high_water_mark(others))
+        mark = max((day for label, day in latest_dates(self.staging).items() if label != str(own_batch)), default=None)
+        if mode == LoadMode.DAILY and mark and mark >= self.snapshot_date:
+            return LoadWindow.on(self.snapshot_date)
+        return LoadWindow.after(mark)
 
     def _extract(self) -> DataFrame:
-        return self.feed.extract(self._inputs, self.window, self.snapshot_date)
+        return self.feed.extract(self._inputs, self.window, self.request.snapshot_date)
+
+    def _purge(self) -> None:
+        purge_batch(self.staging, self.batch_id)
+        purge_batch(self.snapshot, self.batch_id)
+
+    def _stage_landing(self) -> int:
+        landing, batch = self._warehouse.landing, (self.feed.batch_type, self.batch_id)
+        with self._recording_failure():
+            count = self._stage(*landing.open(*batch))
+            landing.retire(*batch)
+            return count
 
     def _stage(self, rows: DataFrame, expected_rows: int | None = None) -> int:
         count = stage_batch(
@@ -155,6 +212,10 @@ class Load:
             expected_rows=expected_rows,
         )
         window = self.window
+        figures = {"rows_inserted": count, "load_type": window.mode.name, "since_date": window.since}
+        self.staging.write_report(batch_id=self.batch_id, **figures)
+        if self.feed.keeps_history:
+            latest_dates(self.staging)
         log.info("%s: staged %d rows (%s load, since %s)", self.staging.name, count, window.mode, window.since)
         return count
 
@@ -162,12 +223,19 @@ class Load:
         return self._warehouse.ledger.recording_failure(self.batch_id)
 
 
+def _window_of(request: ExtractRequest) -> LoadWindow:
+    if request.single_date:
+        return LoadWindow.on(request.since)
+    return LoadWindow(LoadMode.INCREMENTAL, request.since) if request.since else LoadWindow()
+
+
 def refresh_feeds(
     inputs: Inputs,
     warehouse: Warehouse,
     snapshot_date: date,
     feeds: Sequence[Feed] = FEEDS,
     triggered_by: str = "karvan",
+    mode: LoadMode | None = None,
 ) -> list[Outcome]:
     """Run several feeds side by side, each as its own batch.
 
@@ -186,9 +254,79 @@ def refresh_feeds(
 
     def open_batch(feed: Feed) -> Callable[[], Outcome]:
         try:
-            return partial(run, Load(feed, inputs, warehouse, snapshot_date, triggered_by=triggered_by))
+            return partial(run, Load(feed, inputs, warehouse, snapshot_date, mode, triggered_by=triggered_by))
         except Exception as error:
             return partial(failure, feed, None, error)
 
     # The batches are opened one by one, so that their ids follow the order of the feeds.
     return concurrently(warehouse.spark, [open_batch(feed) for feed in feeds])
+
+
+def refresh_day(inputs: Inputs, warehouse: Warehouse, day: date) -> list[Outcome]:
+    """Replace all five snapshots by those of one day, whatever earlier runs left in staging.
+
+    A feed whose source has nothing for the day gets an empty snapshot. Any other failure is raised, once all
+    feeds have ended.
+    """
+    outcomes = refresh_feeds(inputs, warehouse, day, mode=LoadMode.DAILY)
+    publish_empty(warehouse, day, outcomes)
+    for outcome in outcomes:
+        if outcome.error and not isinstance(outcome.error, EmptyBatch):
+            raise outcome.error
+    return outcomes
+
+
+def publish_empty(warehouse: Warehouse, day: date, outcomes: Sequence[Outcome]) -> None:
+    """Give the feeds that had nothing to load an empty snapshot for the day, so that a plan can do without them."""
+    empty = {outcome.batch_type: outcome.batch_id for outcome in outcomes if isinstance(outcome.error, EmptyBatch)}
+    for feed in FEEDS:
+        if feed.batch_type in empty:
+            snapshot = warehouse.table(feed.snapshot_table)
+            nothing = report_frame(warehouse.spark, [], feed.snapshot_schema)
+            publish_snapshot(snapshot, nothing, feed.snapshot_keys, empty[feed.batch_type], day)
+
+
+def refresh_from_sources(
+    warehouse: Warehouse, day: date, tables: Source, deliveries: Source | None = None, feeds: Sequence[Feed] = FEEDS
+) -> DataFrame:
+    """Run feeds from where a site keeps its ``tables`` and, if elsewhere, its ``deliveries``.
+
+    Returns each feed's source kind and status, the rows staged and published, and the quantity published.
+    """
+    inputs = open_inputs(warehouse.spark, tables, deliveries)
+    outcomes = refresh_feeds(inputs, warehouse, day, feeds, mode=LoadMode.DAILY)
+
+    def summary(feed: Feed, outcome: Outcome) -> dict:
+        quantity = 0
+        if outcome.status == SUCCESS:
+            quantity = warehouse.table(feed.snapshot_table).read().agg(F.sum(feed.measure)).first()[0]
+        published = {"published_rows": outcome.changes.total_count, "published_quantity": Decimal(quantity or 0)}
+        source = deliveries if deliveries and feed is DELIVERIES else tables
+        return vars(outcome) | published | {"source_kind": source.kind}
+
+    schema = """batch_type string, source_kind string, status string, staged_rows bigint, published_rows bigint,
+        published_quantity decimal(28,4)"""
+    rows = concurrently(warehouse.spark, [partial(summary, *pair) for pair in zip(feeds, outcomes)])
+    return report_frame(warehouse.spark, rows, schema)
+
+
+def clear_landed_batches(feed: Feed, warehouse: Warehouse) -> DataFrame:
+    """Check all of a feed's landed batches as ``Load.stage_from_landing`` checks one, and purge the inconsistent.
+
+    Returns each batch's reasons, whether it was purged and must be extracted again, and its rows in staging and
+    in the snapshot before and after. The ledger and the manifests stay as they are.
+    """
+    tables = {"staged": warehouse.table(feed.staging_table), "snapshot": warehouse.table(feed.snapshot_table)}
+    nothing = report_frame(warehouse.spark, [], "batch_id bigint")
+    stored = [table.read() if table.exists() else nothing for table in tables.values()]
+    manifests = parse_manifests(warehouse.landing.manifests())
+    checked = materialize(check_landings(feed.batch_type, warehouse.ledger.states(), manifests, *stored))
+
+    purged = purge_batches([table for table in tables.values() if table.exists()], checked.where("reasons != ''"))
+    counts = [
+        F.sum(F.when(F.col("table_name") == table.name, F.col(f"rows_{time}")).otherwise(0)).alias(f"{role}_{time}")
+        for time in ("before", "after")
+        for role, table in tables.items()
+    ]
+    batches = checked.selectExpr("batch_id", "reasons", "reasons != '' as purged", "extract_again")
+    return batches.join(purged.drop("purged"), "batch_id", "left").groupBy(batches.columns).agg(*counts)

@@ -1,44 +1,58 @@
 """Storing and exporting a plan. Everything goes under an output folder, which must not hold it yet."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from karvan.errors import StaleSnapshot
 from karvan.functions.numbers import two_places
 from karvan.jobs import feeds
+from karvan.jobs.loads import refresh_day
 from karvan.operators.calendar import JalaliMonth
 from karvan.plans import reports
-from karvan.plans.grid import Snapshots
-from karvan.runtime import concurrently, materialize, report_frame, write_parquet
+from karvan.plans.exact import allocate_exact
+from karvan.plans.grid import Snapshots, planning_grid
+from karvan.plans.rules import planning_model
+from karvan.runtime import concurrently, materialize, write_parquet
 from karvan.sources.exports import write_csv, write_json
 from karvan.sources.inputs import Inputs
 from karvan.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
 
+def published_snapshots(warehouse: Warehouse, day: date, month: JalaliMonth | None = None) -> Snapshots:
+    """The warehouse's snapshots for one day. One that is missing or stands for another day is refused.
 
-def published_snapshots(warehouse: Warehouse, day: date, month: JalaliMonth) -> Snapshots:
-    """The warehouse's snapshots for one day. A feed that has published nothing for it counts as empty."""
+    Planning from such a snapshot would look like a day without stock or demand, and ship nothing.
+    """
 
-    def read(feed: feeds.Feed, column: str = "snapshot_date", value: date = day) -> DataFrame:
+    def read(feed: feeds.Feed) -> DataFrame:
         table = warehouse.table(feed.snapshot_table)
-        if not table.exists():
-            log.warning("%s has never been published; planning without it", table.name)
-            return report_frame(warehouse.spark, [], feed.snapshot_schema)
-        return table.read().where(F.col(column) == value)
+        published_for = table.version().notes.get("published_for")
+        if published_for == str(day):
+            return table.read()
+        # An adopted history wasn't published for any one day, so its rows must tell.
+        if published_for is None and table.exists() and "snapshot_date" in feed.snapshot_keys:
+            if not (rows := table.read().where(F.col("snapshot_date") == day)).isEmpty():
+                return rows
+        raise StaleSnapshot(f"{table.name} is published for {published_for or 'no day'}; refresh it for {day} first")
 
     return Snapshots(
         month,
         factory_stock=read(feeds.FACTORY_INVENTORY),
         distributor_stock=read(feeds.DISTRIBUTOR_INVENTORY),
-        sales=read(feeds.SALES, "snapshot_month", month.start),
+        sales=read(feeds.SALES),
         targets=read(feeds.TARGETS),
         deliveries=read(feeds.DELIVERIES),
     )
 
 
+def plan_day(inputs: Inputs, warehouse: Warehouse, day: date, output: str) -> DataFrame:
+    """The whole day's work: publish the day's five snapshots, then store and return their least-cost plan."""
+    refresh_day(inputs, warehouse, day)
+    return store_plan(allocate_exact(planning_model(planning_grid(published_snapshots(warehouse, day)))), output)
+
+
 def store_plan(plan: DataFrame, output: str) -> DataFrame:
     """Write a plan to ``plan``, with the inputs and settings that explain it, and return it as stored."""
     return write_parquet(reports.with_product_quantity(plan), f"{output}/plan")

@@ -2,20 +2,26 @@
 
 import logging
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
-from datetime import UTC, datetime
+from dataclasses import asdict, dataclass
+from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from karvan.errors import ConfigurationError
+from karvan.operators.extracts import high_water_mark
 from karvan.operators.integrity import counted, require_equal_counts, require_key
+from karvan.operators.joins import salted_join
 from karvan.operators.merge import INSERT, KEEP, regrain_snapshot, upsert
 from karvan.operators.reshape import stack
-from karvan.runtime import concurrently, materialize
+from karvan.runtime import concurrently, materialize, report_frame
 from karvan.sources.inputs import conform
 from karvan.sources.tables import BASE, Table
 
+# A snapshot that was merged into or purged no longer stands for the one day that it was published for.
+_UNDATED = {"published_for": None}
+
 log = logging.getLogger(__name__)
 
 
@@ -56,7 +62,7 @@ def stage_batch(
     *,
     replace_all: bool = False,
     expected_rows: int | None = None,
-    **notes: int,
+    **notes,
 ) -> int:
     """Store ``rows`` as a batch, in place of its earlier rows or of the whole table. Returns their number.
 
@@ -78,32 +84,64 @@ def stage_batch(
     return staging.put(str(batch_id), stamped, verify, **notes)
 
 
-def publish_snapshot(snapshot: Table, rows: DataFrame, keys: Sequence[str], batch_id: int) -> Changes:
-    """Replace a snapshot by ``rows``, unless a key is null or repeated."""
+def latest_dates(staging: Table) -> dict[str, date]:
+    """The newest date in each part of a staging table that has one. A part is read once; the table remembers it."""
+    version = staging.version()
+    known = version.notes.get("latest_dates", {})
+    days = {label: known.get(path) for label, path in version.parts.items()}
+    unread = {label for label, path in version.parts.items() if path not in known}
+    if BASE in unread:
+        days[BASE] = high_water_mark(staging.read([BASE]))
+    if batches := unread - {BASE}:
+        by_label = staging.read(batches).groupBy(F.col("batch_id").cast("string"))
+        days |= dict(by_label.agg(F.max("as_of_datetime")).collect())
+    if unread:
+        staging.annotate(latest_dates={version.parts[label]: day and str(day) for label, day in days.items()})
+    return {label: date.fromisoformat(str(day)) for label, day in days.items() if day}
+
+
+def publish_snapshot(snapshot: Table, rows: DataFrame, keys: Sequence[str], batch_id: int, day: date) -> Changes:
+    """Replace a snapshot by the ``rows`` for one day, unless a key is null or repeated."""
     stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "created_at": F.lit(datetime.now(UTC))}
-    changes = Changes(snapshot.replace(rows.withColumns(stamps), lambda stored: require_key(stored, keys)))
-    _report(snapshot, changes)
-    return changes
+    count = snapshot.replace(rows.withColumns(stamps), partial(require_key, keys=keys), published_for=str(day))
+    return _report(snapshot, Changes(count), batch_id=batch_id, snapshot_date=day)
 
 
 def merge_into(
-    table: Table, source: DataFrame, keys: Sequence[str], keep: Collection[str] = ("created_at",)
+    table: Table,
+    source: DataFrame,
+    keys: Sequence[str],
+    keep: Collection[str] = ("created_at",),
+    partition_by: str | None = None,
 ) -> tuple[Changes, DataFrame]:
     """Update matching rows and insert new ones. Returns the counts, and the table with each row's ``action``.
 
-    A source with a null or repeated key is refused, and the table stays as it was.
+    With ``partition_by``, a key of few values such as the date, only the values that the source has are joined and
+    rewritten. A table that isn't stored that way yet is split in the same pass, once. A source with a null or
+    repeated key is refused, and the table stays as it was.
     """
+    if partition_by not in (None, *keys):
+        raise ConfigurationError(f"{partition_by} must be one of the keys {list(keys)}")
     target = table.read()
+    source = conform(source, target.schema)
 
     def verify(stored: DataFrame) -> tuple[Changes, DataFrame]:
         changed = require_key(stored.where(F.col("action") != KEEP), keys)
         inserted = stored.where(F.col("action") == INSERT).count()
         return Changes(inserted, changed - inserted), stored
 
-    merged = upsert(target, conform(source, target.schema), keys, keep)
-    changes, tagged = table.replace(merged, verify, hidden=["action"])
-    _report(table, changes)
-    return changes, tagged
+    if partition_by is None:
+        changes, tagged = table.replace(upsert(target, source, keys, keep), verify, hidden=["action"], **_UNDATED)
+        return _report(table, changes), tagged
+
+    source, label, parts = materialize(source), _label_by(partition_by), table.version().parts
+    touched = [row[0] for row in source.select(label).distinct().collect()]
+    rewritten = {part for part in parts if part in touched or not part.startswith(f"{partition_by}=")}
+    old, untouched = table.read(rewritten), table.read(parts.keys() - rewritten)
+    passing = old.where(~label.isin(touched)).withColumn("action", F.lit(KEEP))
+    merged = upsert(old.where(label.isin(touched)), source, keys, keep).unionByName(passing)
+    changes, tagged = table.exchange(rewritten, merged, label, verify, **_UNDATED)
+    return _report(table, changes), tagged.unionByName(untouched.withColumn("action", F.lit(KEEP)))
 
 
 def migrate_grain(snapshot: Table, keys: Sequence[str]) -> bool:
@@ -119,8 +157,8 @@ def migrate_grain(snapshot: Table, keys: Sequence[str]) -> bool:
 def purge_batch(table: Table, batch_id: int) -> None:
     """Take one batch's rows out of a staging or snapshot table."""
     table.drop_parts([str(batch_id)])
-    if table.exists() and not table.read([BASE]).where(F.col("batch_id") == batch_id).isEmpty():
-        _purge_shared_part(table, lambda shared: shared.where(F.col("batch_id") != batch_id))
+    is_doomed = F.col("batch_id") == batch_id
+    _purge_shared_parts(table, lambda batches: batches.where(is_doomed), lambda rows: rows.where(~is_doomed))
 
 
 def purge_batches(tables: Sequence[Table], batches: DataFrame, dry_run: bool = False) -> DataFrame:
@@ -132,7 +170,8 @@ def purge_batches(tables: Sequence[Table], batches: DataFrame, dry_run: bool = F
     doomed = materialize(batches.select("batch_id").distinct())
 
     def row_counts(name: str) -> DataFrame:
-        rows = stack(*(table.read().select(F.lit(table.name).alias("table_name"), "batch_id") for table in tables))
+        named = (table.read().select(F.lit(table.name).alias("table_name"), "batch_id") for table in tables)
+        rows = stack(report_frame(batches.sparkSession, [], "table_name string, batch_id bigint"), *named)
         return rows.groupBy("table_name", "batch_id").agg(F.count("*").alias(name))
 
     marked = row_counts("rows_before").join(doomed.selectExpr("*", "true as purged"), "batch_id", "left")
@@ -140,23 +179,42 @@ def purge_batches(tables: Sequence[Table], batches: DataFrame, dry_run: bool = F
     if dry_run:
         return preview.selectExpr("*", "if(purged, 0, rows_before) as rows_after")
 
+    def hits(batches: DataFrame) -> DataFrame:
+        return batches.join(doomed, "batch_id")
+
     def purge(table: Table) -> None:
-        if own_folders := [int(label) for label in table.version().parts if label != BASE]:
-            hit = doomed.where(f"batch_id in ({', '.join(map(str, own_folders))})")
+        if own_folders := [{"batch_id": int(label)} for label in table.version().parts if not _is_shared(label)]:
+            hit = hits(report_frame(table.spark, own_folders, "batch_id bigint"))
             table.drop_parts({str(row.batch_id) for row in hit.collect()})
-        _purge_shared_part(table, lambda shared: shared.join(doomed, "batch_id", "left_anti"))
-        require_equal_counts(expected=0, left_behind=table.read().join(doomed, "batch_id", "left_semi").count())
+        _purge_shared_parts(table, hits, lambda rows: salted_join(rows, doomed, "batch_id", "left_anti"))
 
     concurrently(batches.sparkSession, [partial(purge, table) for table in tables])
-    return preview.join(row_counts("rows_after"), ["table_name", "batch_id"], "left").fillna({"rows_after": 0})
+    after = materialize(row_counts("rows_after"))
+    require_equal_counts(expected=0, batches_left_behind=hits(after).count())
+    return preview.join(after, ["table_name", "batch_id"], "left").fillna({"rows_after": 0})
+
 
+def _purge_shared_parts(
+    table: Table, hits: Callable[[DataFrame], DataFrame], survivors: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Of the parts that can hold several batches, rewrite those with a doomed one."""
+    if shared := [label for label in table.version().parts if _is_shared(label)]:
+        label = F.lit(BASE) if shared == [BASE] else _label_by(shared[0].partition("=")[0])
+        batches = table.read(shared).groupBy(label.alias("label"), "batch_id").count()
+        if hit := [row.label for row in hits(batches).select("label").distinct().collect()]:
+            table.exchange(hit, survivors(table.read(hit)), label, **_UNDATED)
 
-def _purge_shared_part(table: Table, survivors: Callable[[DataFrame], DataFrame]) -> None:
-    """Rewrite the one part of a table that can hold several batches."""
-    if BASE in table.version().parts:
-        table.put(BASE, survivors(table.read([BASE])))
 
+def _is_shared(label: str) -> bool:
+    return label == BASE or "=" in label
 
-def _report(table: Table, changes: Changes) -> None:
-    counts = changes.inserted_count, changes.updated_count, changes.total_count
-    log.info("%s: %d rows inserted, %d updated, %d in total", table.name, *counts)
+
+def _label_by(column: str) -> Column:
+    return F.concat(F.lit(f"{column}="), F.coalesce(F.col(column).cast("string"), F.lit("")))
+
+
+def _report(table: Table, changes: Changes, **about) -> Changes:
+    counts = asdict(changes) | {"total_count": changes.total_count}
+    table.write_report(**about, **counts)
+    log.info("%s: %d rows inserted, %d updated, %d in total", table.name, *counts.values())
+    return changes

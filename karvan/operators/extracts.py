@@ -19,9 +19,12 @@ _STOCK_COLUMNS = ["product_id", "product_batch_no", "fact_date as as_of_datetime
 
 
 class LoadMode(StrEnum):
+    """How a stock load picks its dates. A daily one is incremental unless staging already reaches its date."""
+
     FULL = "full"
     INCREMENTAL = "incremental"
     SINGLE_DATE = "single_date"
+    DAILY = "daily"
 
 
 @dataclass(frozen=True)

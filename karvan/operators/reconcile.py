@@ -60,6 +60,19 @@ def reconcile_batches(
     )
 
 
+def check_landings(
+    batch_type: str, states: DataFrame, manifests: DataFrame, staged: DataFrame, snapshot: DataFrame
+) -> DataFrame:
+    """For each landed batch of a feed, before it is staged: its ``reasons``, and whether to ``extract_again``."""
+    findings = reconcile_batches(batch_type, states, manifests, staged, snapshot, for_publish=False)
+    landings = manifests.where(F.col("batch_type") == batch_type).select("batch_id", "reusable")
+    checked = landings.join(findings, "batch_id", "left").groupBy("batch_id")
+    return checked.agg(
+        F.expr("array_join(array_sort(collect_set(reason)), ',') as reasons"),
+        F.expr("bool_or(not reusable or reason <=> 'query_hash') as extract_again"),
+    )
+
+
 def verify_load_counts(batch_type: str, manifests: DataFrame, staged: DataFrame) -> DataFrame:
     """For each completely landed batch of a feed: do source, landing and staging hold equally many rows?"""
     landed = manifests.where((F.col("batch_type") == batch_type) & (F.col("status") == COMPLETE))

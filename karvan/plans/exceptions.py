@@ -40,6 +40,16 @@ def model_with_exceptions(
     return with_formulas(model, eligible="eligible or whitelisted")
 
 
+def screen_overrides(typed: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Tidy hand-typed overrides, and add the ``fault`` that makes a row unusable; null if it has none.
+
+    Names of rules are trimmed, and null, blank and repeated ones dropped. A mistyped name is a fault, not a guess.
+    """
+    names = r"transform(rules_off, name -> nullif(regexp_replace(name, r'^\s+|\s+$', ''), ''))"
+    tidy = with_formulas(typed, rules_off=f"array_distinct(array_compact({names}))")
+    return tidy.join(_faults(tidy, settings), "product_id", "left")
+
+
 def _with_own_settings(rows: DataFrame, settings: Settings, overrides: DataFrame) -> DataFrame:
     own = overrides.select("product_id", F.struct(*overrides.columns).alias("own"))
     merged = {name: f"coalesce(double(own.{name}), {name})" for name in NUMBERS if name in overrides.columns}
@@ -54,13 +64,17 @@ def _require_valid(overrides: DataFrame, settings: Settings) -> None:
     if unknown := [name for name in overrides.columns if name not in ("product_id", "rules_off", *NUMBERS)]:
         raise ConfigurationError(f"Unknown settings {unknown}")
     require_key(overrides, ["product_id"])
-    faults = [
-        "sales_window not in (3, 6)",
-        "delivery_lower_bound > delivery_upper_bound",
-        f"least({', '.join(SOFT_RULES.values())}) < 0",
-        f"exists(array({', '.join(NUMBERS)}), number -> abs(number) >= double('inf'))",
-        f"size(array_except(rules_off, array{RULES!r})) > 0",
-    ]
-    merged = _with_own_settings(overrides.select("product_id"), settings, overrides)
-    if invalid := merged.where(" or ".join(faults)).first():
+    if invalid := _faults(overrides, settings).first():
         raise ConfigurationError(f"Invalid settings for one product: {invalid.asDict()}")
+
+
+def _faults(overrides: DataFrame, settings: Settings) -> DataFrame:
+    fault = f"""case
+        when sales_window not in (3, 6) then 'sales_window'
+        when exists(array({", ".join(NUMBERS)}), number -> abs(number) >= double('inf')) then 'not_finite'
+        when delivery_lower_bound > delivery_upper_bound then 'crossed_bounds'
+        when least({", ".join(SOFT_RULES.values())}) < 0 then 'negative_weight'
+        when size(array_except(rules_off, array{RULES!r})) > 0 then 'unknown_rule'
+    end as fault"""
+    merged = _with_own_settings(overrides.select("product_id"), settings, overrides)
+    return merged.selectExpr("product_id", fault).where("fault is not null")

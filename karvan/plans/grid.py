@@ -40,9 +40,9 @@ _SUMMED = {
 
 @dataclass(frozen=True)
 class Snapshots:
-    """The five snapshots of one date, and the Jalali month that it falls in."""
+    """The five snapshots of one date, and the Jalali month that it falls in if the calendar was read."""
 
-    month: JalaliMonth
+    month: JalaliMonth | None
     factory_stock: DataFrame
     distributor_stock: DataFrame
     sales: DataFrame
@@ -108,6 +108,12 @@ def planned_distributors(grid: DataFrame) -> DataFrame:
     return pairs_of(grid).select("distributor_id").distinct()
 
 
+def count_unobserved_pairs(grid: DataFrame) -> int:
+    """How many rows ``fill_grid`` would add."""
+    all_pairs = F.count_distinct("product_id") * F.count_distinct("distributor_id")
+    return grid.agg(all_pairs - F.count("distributor_id")).first()[0]
+
+
 def product_position(grid: DataFrame) -> DataFrame:
     """Each planned product's figures, and how many distributors may receive it."""
     products = grid.groupBy("product_id", *PRODUCT_FIGURES)

@@ -1,11 +1,12 @@
 """The allocation methods by name. Any function that adds ``quantity`` and ``status`` to a model is one."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from karvan.errors import ConfigurationError
-from karvan.plans.annealing import allocate_annealed
+from karvan.plans.annealing import SCHEDULES, Schedule, allocate_annealed
 from karvan.plans.exact import allocate_exact
 from karvan.plans.proportional import allocate_proportional
 
@@ -18,7 +19,15 @@ METHODS: dict[str, Method] = {
 }
 
 
-def method_named(name: str) -> Method:
+def schedule_named(name: str) -> Schedule:
+    if name not in SCHEDULES:
+        raise ConfigurationError(f"Unknown annealing preset {name!r}; choose from {list(SCHEDULES)}")
+    return SCHEDULES[name]
+
+
+def method_named(name: str, schedule: str = "default", seed: int = 0) -> Method:
+    """A method. Only annealing uses the preset ``schedule`` and the ``seed``."""
     if name not in METHODS:
         raise ConfigurationError(f"Unknown method {name!r}; choose from {list(METHODS)}")
-    return METHODS[name]
+    annealed = partial(allocate_annealed, schedule=schedule_named(schedule), seed=seed)
+    return annealed if METHODS[name] is allocate_annealed else METHODS[name]

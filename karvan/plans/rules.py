@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError
 from karvan.operators.reshape import with_formulas
-from karvan.plans.grid import by_product, fill_grid
+from karvan.plans.grid import by_product, planned_distributors, unobserved_pairs
 from karvan.plans.settings import SOFT_RULES, Settings
 from karvan.runtime import materialize
 
@@ -75,11 +75,12 @@ def planning_model(
     """The grid with settings and thresholds: the input of every allocation method."""
     if isinstance(scenarios, Settings):
         scenarios = {"default": scenarios}
-    if any("delivery_history" in settings.rules_off for settings in scenarios.values()):
+    open_to_all = {name: settings for name, settings in scenarios.items() if "delivery_history" in settings.rules_off}
+    if open_to_all:
         # Without the history rule, distributors that never had the product may receive it too.
-        every_pair = fill_grid(materialize(grid).withColumn("given", F.lit(True)))
-        rows = with_scenarios(by_product(every_pair), scenarios)
-        rows = rows.where("given or array_contains(rules_off, 'delivery_history')").drop("given")
+        grid = materialize(grid)
+        newcomers = with_scenarios(unobserved_pairs(grid, planned_distributors(grid)), open_to_all)
+        rows = by_product(with_scenarios(grid, scenarios).unionByName(newcomers))
     else:
         rows = with_scenarios(grid, scenarios)
     return with_thresholds(rows, expected_sales)

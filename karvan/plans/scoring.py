@@ -121,11 +121,20 @@ def check_plan(plan: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     )
 
 
-def rule_summary(constraints: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """For ``check_plan``, per rule: how many constraints there are, bind, fall short and are violated."""
-    return constraints.groupBy("scenario", "rule_name").agg(
-        F.count("*").alias("constraints"),
-        F.count_if(F.abs(F.col("lhs") - F.col("rhs")) <= tolerance).alias("binding"),
+def rule_summary(constraints: DataFrame, tolerance: float = TOLERANCE, idle_pairs: int = 0) -> DataFrame:
+    """For ``check_plan``, per rule: how many constraints there are, bind, fall short and are violated.
+
+    ``idle_pairs`` counts pairs that a default plan has no row for. Having and getting nothing, they meet each of
+    their constraints exactly.
+    """
+    exactly_met = {"scenario": "default", "lhs": 0.0, "rhs": 0.0, "shortfall": 0.0, "pairs": idle_pairs}
+    idle = [exactly_met | {"rule_name": name} for name, *_ in _PAIR_CONSTRAINTS if idle_pairs]
+    schema = "scenario string, rule_name string, lhs double, rhs double, shortfall double, pairs bigint"
+    rows = stack(constraints.withColumn("pairs", F.lit(1)), report_frame(constraints.sparkSession, idle, schema))
+    binds = F.abs(F.col("lhs") - F.col("rhs")) <= tolerance
+    return rows.groupBy("scenario", "rule_name").agg(
+        F.sum("pairs").alias("constraints"),
+        F.sum(F.when(binds, F.col("pairs")).otherwise(0)).alias("binding"),
         F.count_if(F.col("shortfall") > tolerance).alias("unmet"),
         F.count_if("violated").alias("violated"),
         stable_sum("shortfall"),

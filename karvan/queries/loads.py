@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karvan.errors import BatchRefused
+from karvan.errors import BatchRefused, LedgerError
 from karvan.jobs import feeds
 from karvan.jobs.loads import Load, refresh_feeds
-from karvan.jobs.publishing import publish_snapshot
+from karvan.jobs.publishing import publish_snapshot, purge_batch
 from karvan.operators import extracts
 from karvan.operators.extracts import LoadMode, LoadWindow
 from karvan.operators.ledger import SUCCESS
@@ -95,12 +95,13 @@ def publish_staged_deliveries(
     spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish the delivery snapshot from the rows already staged, of any batch, and return it."""
-    inputs, warehouse, feed = ParquetFolder(spark, data_dir), Warehouse(spark, warehouse_dir), feeds.DELIVERIES
+    inputs, feed = ParquetFolder(spark, data_dir), feeds.DELIVERIES
+    warehouse = Warehouse(spark, warehouse_dir).adopt(inputs, feed.staging_table)
     snapshot = warehouse.table(feed.snapshot_table)
     batch_id = warehouse.ledger.start(feed.batch_type, triggered_by="publish from staging")
     with warehouse.ledger.recording_failure(batch_id):
-        rows = feed.snapshot(inputs[feed.staging_table], inputs, day)
-        publish_snapshot(snapshot, rows, feed.snapshot_keys, batch_id)
+        rows = feed.snapshot(warehouse.table(feed.staging_table).read(), inputs, day)
+        publish_snapshot(snapshot, rows, feed.snapshot_keys, batch_id, day)
     warehouse.ledger.finish(batch_id, SUCCESS, "OK")
     return snapshot.read().drop("batch_id", "created_at")
 
@@ -113,15 +114,19 @@ def publish_staged_batch(spark: SparkSession, data_dir: str, warehouse_dir: str
     )
     staged = warehouse.table(feed.staging_table).read().select("batch_id", "as_of_datetime")
     newest = staged.orderBy(F.desc("batch_id"), F.desc("as_of_datetime")).first()
-    if newest is None or newest.as_of_datetime is None:
-        log.warning("There is no dated batch to publish")
-        return report_frame(spark, [], f"{feed.snapshot_schema}, batch_id bigint")
-    load = Load(feed, inputs, warehouse, newest.as_of_datetime, LoadMode.FULL, newest.batch_id)
     try:
+        if newest is None or newest.as_of_datetime is None:
+            raise BatchRefused("There is no dated batch to publish")
+        load = Load(feed, inputs, warehouse, newest.as_of_datetime, batch_id=newest.batch_id)
         load.publish()
+        return load.published()
+    except LedgerError as contradiction:
+        log.warning("%s", contradiction)
+        for name in (feed.staging_table, feed.snapshot_table):
+            purge_batch(warehouse.table(name), newest.batch_id)
     except BatchRefused as refusal:
         log.warning("%s", refusal)
-    return load.published()
+    return report_frame(spark, [], f"{feed.snapshot_schema}, batch_id bigint")
 
 
 def land_extracts(

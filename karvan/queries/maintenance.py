@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karvan.jobs.dimensions import Content, IfExists, copy_tables, list_tables
+from karvan.jobs.feeds import FACTORY_INVENTORY
+from karvan.jobs.loads import clear_landed_batches
 from karvan.jobs.publishing import merge_into, migrate_grain, purge_batches
 from karvan.operators import extracts
 from karvan.operators.inventory import daily_factory_stock
-from karvan.operators.ledger import FAILED, INTERRUPTED, batch_states, left_running
+from karvan.operators.ledger import FAILED, INTERRUPTED, left_running
 from karvan.queries import SNAPSHOT_DATE
 from karvan.runtime import report_frame
 from karvan.sources.inputs import ParquetFolder
@@ -22,6 +24,7 @@ log = logging.getLogger(__name__)
 # The time of day at which rows merged into the stock history count as created.
 MORNING_LOAD = time(6, tzinfo=UTC)
 
+_FACTORY_TABLES = (FACTORY_INVENTORY.staging_table, FACTORY_INVENTORY.snapshot_table)
 # From an empty store to a full one, and then over it again under each policy.
 _COPY_RUNS = (
     (Content.SCHEMA, IfExists.REFUSE),
@@ -53,10 +56,15 @@ def purge_failed_batches(
     spark: SparkSession, data_dir: str, dry_run: bool = False, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Take all failed batches out of factory staging and its snapshot, with row counts before and after."""
-    inputs, names = ParquetFolder(spark, data_dir), ("stg_factory_inventory", "snp_factory_inventory")
-    warehouse = Warehouse(spark, warehouse_dir).adopt(inputs, *names)
-    failed = batch_states(inputs["batch_events"]).where(F.col("status") == FAILED)
-    return purge_batches([warehouse.table(name) for name in names], failed, dry_run)
+    warehouse = _factory_warehouse(spark, data_dir, warehouse_dir, "batch_events")
+    tables = [table for table in map(warehouse.table, _FACTORY_TABLES) if table.exists()]
+    return purge_batches(tables, warehouse.ledger.states().where(F.col("status") == FAILED), dry_run)
+
+
+def reconcile_before_staging(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Check every landed batch of factory stock, clear what inconsistent ones left, and tell which to extract again."""
+    warehouse = _factory_warehouse(spark, data_dir, warehouse_dir, "batch_events", "extract_manifests")
+    return clear_landed_batches(FACTORY_INVENTORY, warehouse)
 
 
 def migrate_snapshot_grain(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -76,7 +84,7 @@ def upsert_factory_snapshot(
     next_batch = history.read().agg(F.zeroifnull(F.max("batch_id")) + 1).scalar()
     stamps = {"batch_id": next_batch, "created_at": F.lit(datetime.combine(day, MORNING_LOAD))}
     fresh = daily_factory_stock(extracts.factory_stock(inputs["inventory_fact"])).withColumns(stamps)
-    return merge_into(history, fresh, ["snapshot_date", "factory_id", "product_id"])[1]
+    return merge_into(history, fresh, ["snapshot_date", "factory_id", "product_id"], partition_by="snapshot_date")[1]
 
 
 def close_interrupted_batches(
@@ -90,3 +98,14 @@ def close_interrupted_batches(
     return states.selectExpr(
         "batch_id", "batch_type", "started_at", "status", "message", "closed is true as closed_now"
     )
+
+
+def _factory_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None, *records: str) -> Warehouse:
+    """The warehouse with the earlier loads' tables and ``records``, unless it began with loads of its own.
+
+    Its ids would then be the earlier loads' ids too, and their records would condemn the wrong batches.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if warehouse.ledger.began_empty():
+        return warehouse
+    return warehouse.adopt(ParquetFolder(spark, data_dir), *_FACTORY_TABLES, *records)

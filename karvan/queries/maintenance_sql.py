@@ -1,6 +1,6 @@
 """The results of ``queries.maintenance`` in DuckDB's SQL."""
 
-from karvan.queries.audit_sql import BATCH_LEDGER
+from karvan.queries.audit_sql import BATCH_LEDGER, READ_EXTRACT_MANIFESTS, RECONCILE_BATCHES
 from karvan.queries.loads_sql import FACTORY_EXTRACT
 
 COPY_DIMENSIONS = """
@@ -23,6 +23,19 @@ SELECT table_name, batch_id, coalesce(status = 'FAILED', false) AS purged, count
 FROM stored LEFT JOIN ({BATCH_LEDGER}) USING (batch_id) GROUP BY 1, 2, 3
 """
 
+RECONCILE_BEFORE_STAGING = f"""
+WITH faults AS (
+    SELECT batch_id, string_agg(reason, ',' ORDER BY reason) AS listed FROM ({RECONCILE_BATCHES})
+    WHERE staged_rows > 0 OR reason NOT IN ('nothing_staged', 'snapshot_conflict') GROUP BY 1),
+landed AS (
+    SELECT batch_id, coalesce(listed, '') AS reasons, listed IS NOT NULL AS purged,
+           NOT reusable OR reasons LIKE '%query_hash%' AS extract_again,
+           (SELECT count(*) FROM stg_factory_inventory t WHERE t.batch_id = m.batch_id) AS staged_before,
+           (SELECT count(*) FROM snp_factory_inventory t WHERE t.batch_id = m.batch_id) AS snapshot_before
+    FROM ({READ_EXTRACT_MANIFESTS}) m LEFT JOIN faults USING (batch_id) WHERE batch_type = 'FACTORY_INVENTORY')
+SELECT *, if(purged, 0, staged_before) AS staged_after, if(purged, 0, snapshot_before) AS snapshot_after FROM landed
+"""
+
 MIGRATE_SNAPSHOT_GRAIN = """
 SELECT snapshot_date, product_id, sum(on_hand_qty)::BIGINT AS on_hand_qty, max(batch_id) AS batch_id,
        min(created_at) AS created_at

@@ -1,15 +1,18 @@
-"""Planning one day's shipments, and explaining the plan."""
+"""Planning one day's shipments, and explaining the plan.
+
+Given a ``warehouse_dir``, a query plans from the snapshots published there for the day, and reads no fact.
+"""
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from karvan.errors import BatchRefused
 from karvan.functions.numbers import rounded
 from karvan.jobs import planning
-from karvan.jobs.loads import refresh_feeds
 from karvan.operators.calendar import month_of
+from karvan.operators.reshape import stack
 from karvan.plans import annealing, curves, exact, grid, proportional
 from karvan.plans.methods import method_named
 from karvan.plans.rules import planning_model
@@ -18,15 +21,26 @@ from karvan.plans.settings import Settings, settings_for
 from karvan.queries import SNAPSHOT_DATE
 from karvan.runtime import materialize, scratch_path
 from karvan.schemas import PAIR
+from karvan.sources.files import Location
 from karvan.sources.inputs import ParquetFolder
 from karvan.sources.warehouse import Warehouse
 
 _OUTCOME = ("total_quantity", "target_slack", "objective")
 
 
-def load_grid(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
-    """The planner's sparse input for one day, straight from the facts and the staged deliveries."""
-    return grid.planning_grid(grid.Snapshots.from_inputs(ParquetFolder(spark, data_dir), day))
+def snapshots_of(spark: SparkSession, data_dir: str, day: date, warehouse_dir: str | None) -> grid.Snapshots:
+    """The snapshots that a warehouse published for a day, or else those of the facts and the staged deliveries."""
+    inputs = ParquetFolder(spark, data_dir)
+    if warehouse_dir is None:
+        return grid.Snapshots.from_inputs(inputs, day)
+    return planning.published_snapshots(Warehouse(spark, warehouse_dir), day, month_of(inputs["dim_date"], day))
+
+
+def load_grid(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The planner's sparse input for one day."""
+    return grid.planning_grid(snapshots_of(spark, data_dir, day, warehouse_dir))
 
 
 def plan_shipments(
@@ -38,11 +52,12 @@ def plan_shipments(
     method: str = "exact",
     include_inputs: bool = True,
     output: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The shipment plan for every pair, with names and inputs. Planners get it in ``shipments_csv``."""
     settings, allocate = settings_for(preset, overrides), method_named(method)
     output = output or scratch_path(spark, "plan")
-    plan = planning.store_plan(allocate(_model(spark, data_dir, day, settings)), output)
+    plan = planning.store_plan(allocate(_model(spark, data_dir, day, warehouse_dir, settings)), output)
     return planning.export_plan_csv(plan, ParquetFolder(spark, data_dir), output, include_inputs).drop("scenario")
 
 
@@ -53,11 +68,12 @@ def plan_summary(
     preset: str = "default",
     method: str = "exact",
     output: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The plan's totals by product, by distributor and overall. They and all shipments are written as JSON."""
     settings, allocate = settings_for(preset), method_named(method)
     output = output or scratch_path(spark, "plan")
-    plan = planning.store_plan(allocate(_model(spark, data_dir, day, settings)), output)
+    plan = planning.store_plan(allocate(_model(spark, data_dir, day, warehouse_dir, settings)), output)
     totals = planning.export_plan_json(plan, ParquetFolder(spark, data_dir), output, method)
     return totals.withColumns({name: rounded(name) for name in ("total_quantity", "objective")})
 
@@ -74,19 +90,45 @@ def refresh_and_plan(
     A feed with nothing to publish counts as empty. Any other failure stops the job before it plans.
     """
     output = output or scratch_path(spark, "plan")
-    inputs, warehouse = ParquetFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
-    for outcome in refresh_feeds(inputs, warehouse, day):
-        if outcome.error and not isinstance(outcome.error, BatchRefused):
-            raise outcome.error
-    snapshots = planning.published_snapshots(warehouse, day, month_of(inputs["dim_date"], day))
-    plan = planning.store_plan(exact.allocate_exact(planning_model(grid.planning_grid(snapshots))), output)
+    plan = planning.plan_day(ParquetFolder(spark, data_dir), Warehouse(spark, warehouse_dir), day, output)
     position = ["factory_supply", "eligible_distributors"]
     return score_products(plan).select("product_id", "status", *map(rounded, _OUTCOME), *position)
 
 
-def planning_grid(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
+def plan_consecutive_days(
+    spark: SparkSession,
+    data_dir: str,
+    last_day: date = SNAPSHOT_DATE,
+    days: int = 3,
+    warehouse_dir: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Load and plan day after day in one warehouse, and return each day's position and outcome per product.
+
+    Each day is a run of its own that finds only what the others stored, and plans as it would in a new warehouse.
+    Every run's plan stays, in a folder of its own under its date.
+    """
+    warehouse_dir = warehouse_dir or scratch_path(spark, "warehouse")
+    plans = Location(spark, output or scratch_path(spark, "plans"))
+    position = ["total_inventory", "total_sales_mtd"]
+
+    def run(day: date) -> DataFrame:
+        folder = (plans / str(day)).new_folder("run").uri
+        plan = planning.plan_day(ParquetFolder(spark, data_dir), Warehouse(spark, warehouse_dir), day, folder)
+        return score_products(plan, *(F.max(name).alias(name) for name in position)).select(
+            F.lit(day).alias("snapshot_date"),
+            *("product_id", "factory_supply", *position, "status"),
+            *map(rounded, ("total_quantity", "objective")),
+        )
+
+    return stack(*(run(last_day - timedelta(back)) for back in reversed(range(days))))
+
+
+def planning_grid(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """The planner's input for every pair of a planned product and a planned distributor."""
-    pairs = grid.pairs_of(grid.fill_grid(materialize(load_grid(spark, data_dir, day))))
+    pairs = grid.pairs_of(grid.fill_grid(materialize(load_grid(spark, data_dir, day, warehouse_dir))))
     return planning_model(pairs).select(
         *PAIR,
         "observed",
@@ -102,15 +144,19 @@ def planning_grid(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE)
     )
 
 
-def product_position(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
+def product_position(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each product's supply, distributor stock, sales so far and remaining target."""
-    return grid.product_position(load_grid(spark, data_dir, day))
+    return grid.product_position(load_grid(spark, data_dir, day, warehouse_dir))
 
 
-def rule_thresholds(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
+def rule_thresholds(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """The supply, history, coverage and smoothing limits of each observed pair."""
     limits = ("demand_gap", "target_gap", "delivery_low", "delivery_high")
-    pairs = grid.pairs_of(_model(spark, data_dir, day))
+    pairs = grid.pairs_of(_model(spark, data_dir, day, warehouse_dir))
     return pairs.select(*PAIR, "eligible", "factory_supply", *map(rounded, limits))
 
 
@@ -121,47 +167,65 @@ def allocate_exact(
     preset: str = "default",
     overrides: Mapping | None = None,
     output: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Each product's outcome under the least-cost plan, which is written to ``plan``."""
-    plan = exact.allocate_exact(_model(spark, data_dir, day, settings_for(preset, overrides)))
+    plan = exact.allocate_exact(_model(spark, data_dir, day, warehouse_dir, settings_for(preset, overrides)))
     stored = planning.store_plan(plan, output or scratch_path(spark, "plan"))
     return score_products(stored).select("product_id", "status", *map(rounded, _OUTCOME))
 
 
-def allocate_proportional(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
+def allocate_proportional(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each product's whole supply, split among eligible distributors by their shortfall against the target."""
-    plan = proportional.allocate_proportional(_model(spark, data_dir, day))
+    plan = proportional.allocate_proportional(_model(spark, data_dir, day, warehouse_dir))
     return grid.pairs_of(plan).select(*PAIR, "quantity")
 
 
-def allocate_annealed(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, seed: int = 0) -> DataFrame:
+def allocate_annealed(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, seed: int = 0, warehouse_dir: str | None = None
+) -> DataFrame:
     """A scaled-down proportional plan, and what seeded simulated annealing makes of it."""
-    plan = annealing.allocate_annealed(_model(spark, data_dir, day), seed=seed)
+    plan = annealing.allocate_annealed(_model(spark, data_dir, day, warehouse_dir), seed=seed)
     return grid.pairs_of(plan).select(*PAIR, "start_quantity", "quantity")
 
 
-def explain_shipments(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
+def explain_shipments(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """Why the least-cost plan ships what it does: the constraints of every product and observed pair."""
-    constraints = check_plan(exact.allocate_exact(_model(spark, data_dir, day))).drop("scenario")
+    constraints = check_plan(exact.allocate_exact(_model(spark, data_dir, day, warehouse_dir))).drop("scenario")
     return constraints.withColumns({name: rounded(name) for name in ("lhs", "rhs", "shortfall")})
 
 
 def pair_cost_curve(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, points: int = curves.POINTS
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SNAPSHOT_DATE,
+    points: int = curves.POINTS,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Each eligible pair's coverage and cost as its shipment runs from 0 to beyond the proportional plan's."""
-    curve = curves.pair_cost_curve(proportional.allocate_proportional(_model(spark, data_dir, day)), points)
+    plan = proportional.allocate_proportional(_model(spark, data_dir, day, warehouse_dir))
+    curve = curves.pair_cost_curve(plan, points)
     return curve.select(*PAIR, "point_no", *(rounded(name, 8) for name in ("quantity", "coverage", "cost")))
 
 
 def product_cost_curve(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, points: int = curves.POINTS
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SNAPSHOT_DATE,
+    points: int = curves.POINTS,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Each product's coverage and cost as its total runs from 0 to beyond the least-cost plan's."""
-    curve = curves.product_cost_curve(exact.allocate_exact(_model(spark, data_dir, day)), points)
+    curve = curves.product_cost_curve(exact.allocate_exact(_model(spark, data_dir, day, warehouse_dir)), points)
     figures = ("quantity", "coverage", "target_coverage", "demand_coverage", "cost")
     return curve.select("product_id", "point_no", *(rounded(name, 8) for name in figures))
 
 
-def _model(spark: SparkSession, data_dir: str, day: date, settings: Settings = Settings()) -> DataFrame:
-    return planning_model(load_grid(spark, data_dir, day), settings)
+def _model(
+    spark: SparkSession, data_dir: str, day: date, warehouse_dir: str | None, settings: Settings = Settings()
+) -> DataFrame:
+    return planning_model(load_grid(spark, data_dir, day, warehouse_dir), settings)

@@ -1,130 +1,216 @@
-"""Comparing plans: under other settings, rules, methods and demand, and against the planners' own."""
+"""Comparing plans: under other settings, rules, methods and demand, and against the planners' own.
 
+Given a ``warehouse_dir``, a query plans from the snapshots published there for the day, as the day's plan did.
+"""
+
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from karvan.functions.numbers import rounded
 from karvan.jobs import comparisons
+from karvan.jobs.feeds import DELIVERIES
+from karvan.jobs.loads import refresh_day
 from karvan.operators import extracts
 from karvan.operators.deliveries import requested_shipments
 from karvan.operators.forecasts import trend_forecast
 from karvan.plans import grid, scoring
 from karvan.plans.exact import allocate_exact
+from karvan.plans.exceptions import screen_overrides
+from karvan.plans.methods import METHODS, method_named
 from karvan.plans.proportional import allocate_proportional
 from karvan.plans.rules import planning_model
 from karvan.plans.settings import PRESETS, RULES, Settings, parse_scenarios, settings_for
 from karvan.queries import SNAPSHOT_DATE
-from karvan.queries.planning import load_grid
+from karvan.queries.planning import load_grid, snapshots_of
 from karvan.runtime import materialize, scratch_path
 from karvan.schemas import PAIR
+from karvan.sources.exports import write_json
 from karvan.sources.files import Location
 from karvan.sources.inputs import ParquetFolder
+from karvan.sources.warehouse import Warehouse
 
 
 def compare_presets(
     spark: SparkSession,
     data_dir: str,
     day: date = SNAPSHOT_DATE,
-    presets: tuple[str, ...] = tuple(PRESETS),
+    presets: Sequence[str] = tuple(PRESETS),
     output: str | None = None,
+    method: str = "exact",
+    overrides: Mapping | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Cost, volume and shortfalls under each policy preset. The comparison and every plan are written too."""
-    scenarios = {preset: settings_for(preset) for preset in presets}
+    scenarios, allocate = {preset: settings_for(preset, overrides) for preset in presets}, method_named(method)
     inputs, output = ParquetFolder(spark, data_dir), output or scratch_path(spark, "presets")
-    comparison = comparisons.export_scenarios(load_grid(spark, data_dir, day), scenarios, inputs, output)
+    sparse = load_grid(spark, data_dir, day, warehouse_dir)
+    comparison = comparisons.export_scenarios(sparse, scenarios, inputs, output, allocate)
     return comparison.withColumnRenamed("scenario", "preset")
 
 
-def plan_scenario_file(spark: SparkSession, data_dir: str, scenario_file: str, day: date = SNAPSHOT_DATE) -> DataFrame:
+def compare_published_plans(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SNAPSHOT_DATE,
+    warehouse_dir: str | None = None,
+    output: str | None = None,
+    **choices,
+) -> DataFrame:
+    """Each preset's cost and volume by each method, on the day's published snapshots.
+
+    Without a warehouse, the feeds are first run into a new one. ``choices`` go to ``comparisons.compare_published``.
+    """
+    if warehouse_dir is None:
+        warehouse_dir = scratch_path(spark, "warehouse")
+        refresh_day(ParquetFolder(spark, data_dir), Warehouse(spark, warehouse_dir), day)
+    output = output or scratch_path(spark, "comparison")
+    return comparisons.compare_published(Warehouse(spark, warehouse_dir), day, output, **choices)
+
+
+def plan_with_exceptions(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SNAPSHOT_DATE,
+    output: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Each product's outcome under the planners' exceptions and approved distributors, beside that without them.
+
+    A product whose exception has a ``fault`` is planned by the general policy. All such exceptions go to
+    ``rejected_exceptions_json``.
+    """
+    inputs, output = ParquetFolder(spark, data_dir), output or scratch_path(spark, "plan")
+    screened = materialize(screen_overrides(inputs["planning_exceptions"]))
+    rejected, usable = screened.where("fault is not null"), screened.where("fault is null").drop("fault")
+    write_json(rejected, f"{output}/rejected_exceptions_json")
+    stored = materialize(load_grid(spark, data_dir, day, warehouse_dir))
+    outcomes = comparisons.plan_with_exceptions(stored, output, usable, inputs["distributor_whitelist"].dropna())
+    return outcomes.join(rejected.select("product_id", "fault"), "product_id", "left")
+
+
+def plan_scenario_file(
+    spark: SparkSession, data_dir: str, scenario_file: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """Plan all valid scenarios of a JSON or YAML file in one job; the others come back with a ``reason``."""
     scenarios = parse_scenarios(Location(spark, scenario_file).read_text())
-    return comparisons.plan_scenarios(load_grid(spark, data_dir, day), scenarios)
+    return comparisons.plan_scenarios(load_grid(spark, data_dir, day, warehouse_dir), scenarios)
 
 
-def compare_rule_subsets(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
+def compare_rule_subsets(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """What each rule costs, found by planning with one rule at a time switched off."""
     scenarios = {"none": Settings()} | {rule: Settings(rules_off=(rule,)) for rule in RULES}
-    comparison = comparisons.compare_scenarios(load_grid(spark, data_dir, day), scenarios)
+    comparison = comparisons.compare_scenarios(load_grid(spark, data_dir, day, warehouse_dir), scenarios)
     return comparison.selectExpr("scenario as rule_off", "status", "objective", "total_quantity")
 
 
 def compare_methods(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SNAPSHOT_DATE,
+    output: str | None = None,
+    methods: Sequence[str] = tuple(METHODS),
+    preset: str = "default",
+    overrides: Mapping | None = None,
+    schedule: str = "default",
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Cost, volume and shortfalls of the exact, proportional and annealed plans. Times go to ``methods_json``."""
-    comparison = comparisons.compare_methods(load_grid(spark, data_dir, day), output or scratch_path(spark, "methods"))
-    return comparison.drop("seconds", "error")
+    settings, chosen = settings_for(preset, overrides), {name: method_named(name, schedule) for name in methods}
+    sparse, output = load_grid(spark, data_dir, day, warehouse_dir), output or scratch_path(spark, "methods")
+    return comparisons.compare_methods(sparse, output, settings, chosen).drop("seconds", "error")
 
 
 def compare_annealing_presets(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, seed: int = 0
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, seed: int = 0, warehouse_dir: str | None = None
 ) -> DataFrame:
     """How close each annealing schedule gets from the starting plan to the least cost."""
-    comparison = comparisons.compare_schedules(load_grid(spark, data_dir, day), seed=seed)
+    comparison = comparisons.compare_schedules(load_grid(spark, data_dir, day, warehouse_dir), seed=seed)
     return comparison.withColumnRenamed("scenario", "preset").drop("status")
 
 
 def plan_with_forecast(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SNAPSHOT_DATE,
+    output: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Each product's outcome when trend forecasts replace the moving average, beside the standard volume."""
     inputs = ParquetFolder(spark, data_dir)
-    snapshots = grid.Snapshots.from_inputs(inputs, day)
+    snapshots = snapshots_of(spark, data_dir, day, warehouse_dir)
     trends = trend_forecast(extracts.valid_sales(inputs["sales_fact"]), inputs["dim_date"], snapshots.month)
     stored = materialize(grid.planning_grid(snapshots))
     return comparisons.plan_with_forecast(stored, trends, output or scratch_path(spark, "plan"))
 
 
-def score_requested_plan(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
+def score_requested_plan(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """What the planners' own allocation for the month costs by the planning rules, beside the least cost."""
-    least = allocate_exact(_model_with_requests(spark, data_dir, day))
+    least = allocate_exact(_model_with_requests(spark, data_dir, day, warehouse_dir))
     plan = scoring.as_plan(least.withColumnRenamed("quantity", "least_quantity"), "requested")
     scores = scoring.score_products(plan, scoring.objective_of("least_quantity").alias("least_objective"))
     slacks = ("demand_slack", "low_slack", "high_slack", "target_slack")
     return scores.select("product_id", *map(rounded, ("total_quantity", *slacks, "objective", "least_objective")))
 
 
-def check_requested_plan(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
+def check_requested_plan(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """The planners' own allocation against every constraint, with each shortfall and violation."""
-    constraints = _requested_constraints(spark, data_dir, day).drop("scenario")
+    sparse, requests = _grid_and_requests(spark, data_dir, day, warehouse_dir)
+    every_pair = planning_model(grid.fill_grid(sparse).join(requests, PAIR, "left"))
+    constraints = scoring.check_plan(scoring.as_plan(every_pair, "zeroifnull(requested)")).drop("scenario")
     return constraints.withColumns({name: rounded(name) for name in ("lhs", "rhs", "shortfall")})
 
 
-def requested_plan_by_rule(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
+def requested_plan_by_rule(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """For each rule, how many constraints the planners' own allocation meets exactly, misses and violates."""
-    return scoring.rule_summary(_requested_constraints(spark, data_dir, day)).drop("scenario")
+    sparse = materialize(grid.with_pair_values(*_grid_and_requests(spark, data_dir, day, warehouse_dir)))
+    constraints = scoring.check_plan(scoring.as_plan(planning_model(sparse), "requested"))
+    return scoring.rule_summary(constraints, idle_pairs=grid.count_unobserved_pairs(sparse)).drop("scenario")
 
 
-def plan_distance(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
+def plan_distance(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """How far the planners' own allocation (a) lies from the proportional plan (b), per product and overall."""
-    plans = allocate_proportional(_model_with_requests(spark, data_dir, day))
+    plans = allocate_proportional(_model_with_requests(spark, data_dir, day, warehouse_dir))
     distances = scoring.plan_distance(plans.selectExpr(*PAIR, "requested as quantity_a", "quantity as quantity_b"))
     return distances.withColumns({name: rounded(name, 8) for name in ("quantity_a", "quantity_b", "distance")})
 
 
 def preset_plan_distance(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, a: str = "default", b: str = "high_coverage"
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SNAPSHOT_DATE,
+    a: str = "default",
+    b: str = "high_coverage",
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """How many units a change from one preset to another would move, per product and overall."""
-    model = planning_model(load_grid(spark, data_dir, day), {"a": settings_for(a), "b": settings_for(b)})
+    model = planning_model(load_grid(spark, data_dir, day, warehouse_dir), {"a": settings_for(a), "b": settings_for(b)})
     plans = materialize(allocate_exact(model).select("scenario", *PAIR, "quantity"))
     return scoring.plan_distance(scoring.side_by_side(plans.where("scenario = 'a'"), plans.where("scenario = 'b'")))
 
 
-def _grid_and_requests(spark: SparkSession, data_dir: str, day: date) -> tuple[DataFrame, DataFrame]:
+def _grid_and_requests(
+    spark: SparkSession, data_dir: str, day: date, warehouse_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
     inputs = ParquetFolder(spark, data_dir)
-    snapshots = grid.Snapshots.from_inputs(inputs, day)
+    snapshots = snapshots_of(spark, data_dir, day, warehouse_dir)
     dimensions = inputs["dim_product"], inputs["dim_distributor"]
-    requests = requested_shipments(inputs["stg_deliveries"], *dimensions, snapshots.month)
+    name = DELIVERIES.staging_table
+    staged = Warehouse(spark, warehouse_dir).table(name).read() if warehouse_dir else inputs[name]
+    requests = requested_shipments(staged, *dimensions, snapshots.month)
     return materialize(grid.planning_grid(snapshots)), requests.withColumnRenamed("quantity", "requested")
 
 
-def _model_with_requests(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
-    return planning_model(grid.with_pair_values(*_grid_and_requests(spark, data_dir, day)))
-
-
-def _requested_constraints(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
-    sparse, requests = _grid_and_requests(spark, data_dir, day)
-    every_pair = grid.fill_grid(sparse).join(requests, PAIR, "left")
-    return scoring.check_plan(scoring.as_plan(planning_model(every_pair), "zeroifnull(requested)"))
+def _model_with_requests(spark: SparkSession, data_dir: str, day: date, warehouse_dir: str | None) -> DataFrame:
+    return planning_model(grid.with_pair_values(*_grid_and_requests(spark, data_dir, day, warehouse_dir)))

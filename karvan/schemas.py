@@ -57,4 +57,10 @@ TABLES = {
         "triggered_by string, query_hash string, status string, message string"
     ),
     "extract_manifests": "batch_id bigint, batch_type string, manifest_json string",
+    "planning_exceptions": (
+        "product_id bigint, coverage_ratio double, target_coverage_ratio double, sales_window int, "
+        "delivery_lower_bound double, delivery_upper_bound double, weight_demand double, "
+        "weight_target_units double, weight_smoothing double, weight_shipment double, rules_off array<string>"
+    ),
+    "distributor_whitelist": "product_id bigint, distributor_id bigint",
 }

@@ -1,19 +1,25 @@
-"""Input tables by name, from a folder of Parquet files, a catalog or a database.
+"""Input tables by name, from a folder of Parquet files, a catalog or a database, and deliveries from files.
 
 Jobs take any mapping from table names to DataFrames, so these can be mixed with ``collections.ChainMap``.
 """
 
-from collections.abc import Iterator, Mapping
+from collections import ChainMap
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from karvan.errors import ConfigurationError, MissingTable, SchemaError
 from karvan.schemas import TABLES
+from karvan.sources.archives import read_archive_files, read_loose_workbooks
 from karvan.sources.files import Location
 
+# If the inputs have this table of unpacked workbooks, it takes the place of the archives.
+LOOSE_WORKBOOKS = "delivery_workbooks"
+
 type Inputs = Mapping[str, DataFrame]
 
 
@@ -102,6 +108,44 @@ class JdbcTables(_Tables):
         return self._spark.read.format("jdbc").options(**options).load()
 
 
+class _FileTable(_Tables):
+    """One table, of the files at any depth under a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, read: Callable[[SparkSession, str], DataFrame]):
+        self._spark, self._folder, self._readers = spark, folder, {name: read}
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._readers)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._readers[name](self._spark, self._folder)
+
+
+class Source(NamedTuple):
+    """Where data lies: a kind out of ``TABLE_KINDS`` or ``DELIVERY_KINDS``, and its folder or database."""
+
+    kind: str
+    place: str
+
+
+TABLE_KINDS = {"parquet_folder": ParquetFolder, "catalog": CatalogTables}
+DELIVERY_KINDS = {
+    "zip_folder": ("delivery_archives", read_archive_files),
+    "workbook_folder": (LOOSE_WORKBOOKS, read_loose_workbooks),
+}
+
+
+def open_inputs(spark: SparkSession, tables: Source, deliveries: Source | None = None) -> Inputs:
+    """The facts and dimensions of one source, with the delivery files of another if one is given."""
+    for source, kinds in ((tables, TABLE_KINDS), (deliveries, DELIVERY_KINDS)):
+        if source and source.kind not in kinds:
+            raise ConfigurationError(f"Unknown kind of source {source.kind!r}; choose from {list(kinds)}")
+    inputs = TABLE_KINDS[tables.kind](spark, tables.place)
+    if deliveries is None:
+        return inputs
+    return ChainMap(_FileTable(spark, deliveries.place, *DELIVERY_KINDS[deliveries.kind]), inputs)
+
+
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Keep the declared columns, in their order and types. A missing one is an error, not nulls."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError, KeyViolation
-from karvan.plans import annealing
 from karvan.plans.annealing import SCHEDULES, Schedule, allocate_annealed
 from karvan.plans.exact import allocate_exact
-from karvan.plans.exceptions import model_with_exceptions
+from karvan.plans.exceptions import model_with_exceptions, screen_overrides
 from karvan.plans.proportional import allocate_proportional
 from karvan.plans.rules import planning_model
 from karvan.plans.scoring import score_products
@@ -89,9 +88,20 @@ def test_proportional_plans(frame):
     assert list(shipments_of(plan).values()) == [pytest.approx(expected, abs=1e-4) for _, expected in cases]
 
 
-@pytest.mark.parametrize("max_chain_pairs", [annealing.MAX_CHAIN_PAIRS, 4])
-def test_annealing_keeps_the_hard_rules_and_closes_most_of_the_gap(frame, monkeypatch, max_chain_pairs):
-    monkeypatch.setattr(annealing, "MAX_CHAIN_PAIRS", max_chain_pairs)
+def test_annealing_moves_units_between_any_two_pairs_of_a_large_product(frame):
+    unserved = Pair(served=False)
+    products = [
+        Product(1000, 2000, [Pair(usual_delivery=1), *[unserved] * (pairs - 2), Pair(2000, usual_delivery=1000)])
+        for pairs in (1023, 1024, 5000)
+    ]
+    plan = materialize(allocate_annealed(planning_model(grid_of(frame, products))))
+    found, start = shipments_of(plan), shipments_of(plan, "start_quantity")
+    for key, product in enumerate(products):
+        assert product.allows(found["default", key])
+        assert product.cost(found["default", key]) <= (1000 + product.cost(start["default", key])) / 2
+
+
+def test_annealing_keeps_the_hard_rules_and_closes_most_of_the_gap(frame):
     products = [*random_products(40, pairs=9, unit=100), replace(ALL_SIX_RULES, supply=10**6), Product(9, 9, [Pair()])]
     model = planning_model(materialize(grid_of(frame, products)))
     plan = materialize(allocate_annealed(model))
@@ -162,3 +172,18 @@ def test_exceptions_apply_to_their_own_products_only(frame):
 def test_invalid_exceptions_are_refused(frame, schema, rows, error):
     with pytest.raises(error):
         model_with_exceptions(grid_of(frame, [ALL_SIX_RULES]), overrides=frame(f"product_id bigint, {schema}", rows))
+
+
+def test_typed_overrides_are_tidied_or_given_a_fault(frame):
+    cases = [
+        ({"rules_off": [" shipment\t", None, "", "shipment"]}, ["shipment"], None),
+        ({"rules_off": ["Shipment"]}, ["Shipment"], "unknown_rule"),
+        ({"sales_window": 4}, None, "sales_window"),
+        ({"delivery_lower_bound": 1.3}, None, "crossed_bounds"),
+        ({"weight_demand": -1.0, "rules_off": []}, [], "negative_weight"),
+        ({"coverage_ratio": float("nan")}, None, "not_finite"),
+        ({}, None, None),
+    ]
+    typed = frame("planning_exceptions", [case[0] | {"product_id": key} for key, case in enumerate(cases)])
+    screened = screen_overrides(typed).select("product_id", "rules_off", "fault")
+    assert_rows(screened, [(key, *case[1:]) for key, case in enumerate(cases)])

@@ -33,6 +33,8 @@ def test_a_day_from_loading_to_explaining(run, tmp_path):
     explanation = run("explain DATA OUTPUT 1000 --distributor 1")
     assert "demand_coverage" in explanation and "factory_supply" in explanation
     assert "delivery_low" not in explanation
+    assert "proportional_objective" in run("compare WAREHOUSE DATE OUTPUT --presets default --methods proportional")
+    assert "published for 2025-06-05" in run("plan DATA WAREHOUSE OUTPUT --date=2025-06-06", exit_code=1)
 
 
 def test_a_load_step_by_step_and_its_purge(run):
@@ -52,7 +54,7 @@ def test_a_stream_reads_each_file_once(run, tiny_dir, tmp_path):
     inbox.mkdir()
     shutil.copyfile(f"{tiny_dir}/inventory_fact.parquet", inbox / "first.parquet")
     for _ in range(2):
-        run(f"stream factory_staging DATA WAREHOUSE DATE --inbox {inbox}")
+        run(f"stream factory_staging WAREHOUSE --inbox {inbox}")
     assert run("ledger WAREHOUSE").count("SUCCESS") == 1
 
 

@@ -1,12 +1,13 @@
 """Loads from end to end: reruns, restarts, refusals and failures."""
 
+import json
 from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
 from pyspark import TaskContext
 
-from karvan.errors import BatchRefused, ConfigurationError, CountMismatch, KeyViolation, LandingError
+from karvan.errors import BatchRefused, ConfigurationError, CountMismatch, KeyViolation, LandingError, LedgerError
 from karvan.jobs import feeds
 from karvan.jobs.loads import Load, refresh_feeds
 from karvan.jobs.publishing import stage_batch
@@ -94,6 +95,56 @@ def test_a_stopped_load_resumes_from_its_landing_in_another_process(spark, input
     assert outcome(warehouse, 1) == ("SUCCESS", "OK")
 
 
+def test_a_foreign_or_unknown_batch_id_is_refused_before_any_write(inputs, warehouse):
+    stock, targets = (Load(feed, inputs, warehouse, DAY) for feed in (FEED, feeds.TARGETS))
+    stock.run()
+    targets.run()
+    before = targets.staging.version(), targets.snapshot.version()
+    for batch_id in (stock.batch_id, 99):
+        with pytest.raises(LedgerError):
+            Load(feeds.TARGETS, inputs, warehouse, DAY, batch_id=batch_id).run()
+    assert (targets.staging.version(), targets.snapshot.version()) == before
+    assert outcome(warehouse, stock.batch_id) == ("SUCCESS", "OK")
+
+
+@pytest.mark.parametrize(
+    ("feed", "mode", "days"),
+    [(FEED, LoadMode.SINGLE_DATE, (-1, 1)), (FEED, LoadMode.FULL, (1,)), (feeds.TARGETS, None, (-1, 1))],
+)
+def test_a_date_that_the_batch_cannot_cover_is_refused_before_any_write(inputs, warehouse, feed, mode, days):
+    load = Load(feed, inputs, warehouse, DAY, mode)
+    load.run()
+    before = load.staging.version(), load.snapshot.version()
+    for day in days:
+        with pytest.raises(BatchRefused, match=str(DAY)):
+            Load(feed, inputs, warehouse, DAY + timedelta(day), batch_id=1).publish()
+    assert (load.staging.version(), load.snapshot.version()) == before
+    assert outcome(warehouse, 1) == ("SUCCESS", "OK")
+
+
+def test_a_landing_with_other_parameters_is_cleared_and_refused(inputs, warehouse):
+    load = Load(FEED, inputs, warehouse, DAY)
+    load.stage_from_source()
+    warehouse.landing.land(load.staged(), replace(load.request, query="another"), load.batch_id)
+    with pytest.raises(LandingError, match="extract it again"):
+        load.stage_from_landing()
+    assert load.staged().count() == 0
+    assert Load(FEED, inputs, warehouse, DAY, batch_id=load.batch_id).run().staged_rows == 3
+
+
+def test_the_next_window_reads_no_staged_rows_and_every_change_is_reported(inputs, warehouse, tmp_path):
+    Load(FEED, inputs, warehouse, DAY).run()
+    published_report, staged_report = (json.loads(file.read_text()) for file in sorted(tmp_path.rglob("reports/0*")))
+    assert [staged_report[name] for name in ("rows_inserted", "load_type", "since_date")] == [3, "FULL", None]
+    assert [published_report[f"{name}_count"] for name in ("inserted", "updated", "total")] == [2, 0, 2]
+
+    for file in tmp_path.rglob("part-*.parquet"):
+        file.write_text("deliberately corrupted for this test")
+    assert Load(FEED, inputs, warehouse, TOMORROW).window.since == TOMORROW
+    modes = [Load(FEED, inputs, warehouse, day, LoadMode.DAILY).window.mode for day in (DAY, TOMORROW)]
+    assert modes == [LoadMode.SINGLE_DATE, LoadMode.INCREMENTAL]
+
+
 def test_an_inconsistent_batch_is_purged_and_the_snapshot_kept(inputs, warehouse):
     Load(FEED, inputs, warehouse, DAY).run()
     load = Load(FEED, inputs, warehouse, DAY, LoadMode.SINGLE_DATE)

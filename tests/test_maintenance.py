@@ -6,8 +6,11 @@ import pytest
 
 from karvan.errors import KeyViolation
 from karvan.jobs.dimensions import Copy, copy_tables, list_tables
+from karvan.jobs.feeds import FACTORY_INVENTORY
+from karvan.jobs.loads import Load
 from karvan.jobs.publishing import Changes, merge_into, migrate_grain, purge_batches, stage_batch
-from karvan.queries import maintenance
+from karvan.queries import SNAPSHOT_DATE, maintenance
+from karvan.sources.inputs import ParquetFolder
 from karvan.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
 
@@ -28,6 +31,45 @@ def test_merge_updates_inserts_and_keeps(frame, warehouse):
     assert_rows(table.read(), merged)
 
 
+def test_a_merge_and_a_purge_leave_the_files_of_other_days_alone(frame, warehouse):
+    def merge(*rows):
+        return merge_into(table, frame(schema, rows), ["day", "id"], partition_by="day")
+
+    table, schema = warehouse.table("history"), "day int, id int, batch_id bigint"
+    table.replace(frame(schema, [(1, 1, 1), (2, 1, 1), (3, 1, 1), (None, 1, 1)]))
+    merge((3, 2, 2))
+    before = table.version().parts
+
+    changes, tagged = merge((2, 1, 3), (4, 1, 3))
+    assert changes == Changes(inserted_count=1, updated_count=1)
+    assert_rows(tagged.groupBy("action").count(), [("KEEP", 4), ("UPDATE", 1), ("INSERT", 1)])
+    assert dict(table.version().parts.items() - before.items()).keys() == {"day=2", "day=4"}
+    with pytest.raises(KeyViolation):
+        merge((None, 2, 4))
+
+    purge_batches([table], frame("batch_id bigint", [(2,), (3,)]))
+    assert dict(table.version().parts.items() - before.items()).keys() == {"day=3"}
+    assert_rows(table.read(), [(1, 1, 1), (3, 1, 1), (None, 1, 1)])
+    version, folders = table.version(), table.unused_folders()
+    purge_batches([table], frame("batch_id bigint", [(2,), (9,)]))
+    assert (table.version(), table.unused_folders()) == (version, folders)
+
+
+def test_failed_batches_are_those_of_the_warehouses_own_ledger(spark, tiny_dir, warehouse, tmp_path):
+    for status in ("SUCCESS", "FAILED"):
+        load = Load(FACTORY_INVENTORY, ParquetFolder(spark, tiny_dir), warehouse, SNAPSHOT_DATE, "full")
+        rows = load.stage_from_source()
+        warehouse.ledger.finish(load.batch_id, status)
+    report = maintenance.purge_failed_batches(spark, tiny_dir, warehouse_dir=str(tmp_path / "warehouse"))
+    assert_rows(report.drop("table_name"), [(1, False, rows, rows), (2, True, rows, 0)])
+
+
+def test_reconciling_landed_batches_again_deletes_nothing(spark, data_dir, tmp_path):
+    first, second = (maintenance.reconcile_before_staging(spark, data_dir, str(tmp_path)).collect() for _ in range(2))
+    assert any(row.staged_before > row.staged_after for row in first)
+    assert all((row.staged_before, row.snapshot_before) == (row.staged_after, row.snapshot_after) for row in second)
+
+
 @pytest.mark.parametrize("keys", [[None], [1, 1], [5, 5]])
 def test_merge_refuses_null_or_repeated_keys(frame, warehouse, keys):
     table = warehouse.table("things")

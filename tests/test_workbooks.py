@@ -6,12 +6,17 @@ from collections import Counter
 import pytest
 
 from karvan.errors import BatchRefused
+from karvan.jobs.feeds import DELIVERIES
+from karvan.jobs.loads import refresh_from_sources
 from karvan.operators import delivery_sheets
+from karvan.operators.deliveries import RECEIVED
 from karvan.operators.delivery_sheets import FILE_PREFIX
-from karvan.queries import loads
+from karvan.queries import SNAPSHOT_DATE, loads
 from karvan.queries import workbooks as queries
 from karvan.sources import workbooks
 from karvan.sources.archives import archive_members, read_archive_files, read_loose_workbooks
+from karvan.sources.inputs import Source
+from karvan.sources.xlsx import Workbook
 from tests.comparing import assert_rows, read_json, rows_of, run_sql
 from tests.plain_workbooks import HEADERS, read_archives
 from tests.workbook_builder import MAIN, Raw, Sheet, workbook, zipped
@@ -237,3 +242,39 @@ def test_archives_and_loose_workbooks_are_read_from_folders(spark, tmp_path):
     for members in (read_loose_workbooks(spark, folder), archive_members(read_archive_files(spark, folder))):
         rows = delivery_sheets.deliveries(delivery_sheets.read_deliveries(delivery_sheets.delivery_files(members)))
         assert_rows(rows.select("source_file", "product_name"), [(named("a"), "zinc")])
+
+
+def test_archives_of_one_scan_task_are_unzipped_by_several(frame):
+    archives = frame("delivery_archives", [(key, "made-up.zip", zipped({"a.xlsx": ""})) for key in range(40)])
+    assert archive_members(archives.coalesce(1)).selectExpr("spark_partition_id()").distinct().count() == 4
+
+
+def test_unwanted_files_and_tables_are_never_cut(files):
+    lookup = Sheet("lookup", {number: [1] for number in range(1, 2000)}, {"codes": "A1:A2000"})
+    sheets = lookup, Sheet("main", {1: ["h"], 2: [1]}, {"a": "A1:A2"})
+    book = Workbook(workbook(*sheets))
+    book.prepare(book.tables[1:])
+    assert list(book._indexes) == ["main"]
+
+    # The damage to a sheet that isn't wanted is made up for this test.
+    damaged = workbook(*sheets, replaced={"xl/worksheets/sheet2.xml": "<worksheet><sheetData>"})
+    listed = files({named("a"): workbook(*sheets), named("a-a"): workbook(*sheets), f"old/{named('a')}": damaged})
+    blocks = delivery_sheets.factory_tables(listed).select("member_path", "readable", "table_name")
+    assert_rows(blocks, [(named("a"), True, "a"), (named("a-a"), False, None), (f"old/{named('a')}", False, None)])
+
+
+def test_the_feed_takes_a_catalog_with_zip_files_or_loose_workbooks(spark, frame, calendar, warehouse, tmp_path):
+    spark.sql("CREATE DATABASE site")
+    calendar.write.saveAsTable("site.dim_date")
+    frame("dim_product", [(1, "zinc", None)]).write.saveAsTable("site.dim_product")
+    frame("dim_distributor", [(7, "north")]).write.saveAsTable("site.dim_distributor")
+    book = deliveries_of("a", *([0, "zinc", "north", 0, 0, n, *[0] * 4, 140403, *[0] * 3, RECEIVED] for n in (3, 4)))
+    (folder := tmp_path / "inbox" / "any depth").mkdir(parents=True)
+    (folder / named("a")).write_bytes(book)
+    (folder / "all.zip").write_bytes(zipped({named("a"): book}))
+    (folder / "broken.zip").write_bytes(b"made-up damage")
+
+    for kind in ("zip_folder", "workbook_folder"):
+        sources = Source("catalog", "site"), Source(kind, str(folder.parent))
+        report = refresh_from_sources(warehouse, SNAPSHOT_DATE, *sources, feeds=[DELIVERIES])
+        assert_rows(report, [(DELIVERIES.batch_type, kind, "SUCCESS", 2, 1, 3.5)])
