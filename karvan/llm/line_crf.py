@@ -11,7 +11,7 @@ import numpy as np
 from karvan.llm.texts import owners_of, starts_of
 
 BOILERPLATE, CONTENT = 0, 1
-PENALTY = 1.0
+PENALTY = 0.05
 MAX_ITERATIONS = 100
 
 
