@@ -1,7 +1,6 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
 import os
-import string
 from functools import cached_property
 from pathlib import Path
 
@@ -10,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from karvan.errors import ConfigurationError
 from karvan.llm.texts import map_texts, owners_of, starts_of, sums_of, utf8_bytes
@@ -18,12 +17,15 @@ from karvan.llm.texts import map_texts, owners_of, starts_of, sums_of, utf8_byte
 MAX_CACHED_WORDS = 1_000_000
 
 _SLICE_BYTES = 4 << 20
-_WORDS_PER_CALL = 5_000
+_TEXTS_PER_CALL = 256
 _PIECE_COLUMNS = "start long, length long, doc_tokens long, ids binary"
-_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
-# The bytes with which a control or white-space character can begin in UTF-8.
-_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_WORDS_PER_STRING = 64
+_ID_LISTS = pa.large_list(pa.uint32())
+# A control character, and its symbol in a byte-level vocabulary.
+_SEPARATOR, _SEPARATOR_SYMBOL = "\x01", "\u0101"
+_WORD_OPTIONS = ("ignore_merges", "end_of_word_suffix", "continuing_subword_prefix")
+# The bytes with which white space beyond ASCII can begin in UTF-8.
+_SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def token_pieces(
@@ -80,23 +82,34 @@ class _Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _merger(self) -> Tokenizer | None:
+        """The merges of a plain byte-level BPE without its splitter, provided that none involves the separator."""
+        tokenizer, splitter = self._tokenizer, self._tokenizer.pre_tokenizer
+        is_plain = (
+            isinstance(splitter, pre_tokenizers.ByteLevel)
+            and (splitter.use_regex, splitter.add_prefix_space, tokenizer.normalizer) == (True, False, None)
+            and isinstance(tokenizer.model, models.BPE)
+            and not any(getattr(tokenizer.model, option) for option in _WORD_OPTIONS)
+            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+            and [token for token in tokenizer.get_vocab() if _SEPARATOR_SYMBOL in token] == [_SEPARATOR_SYMBOL]
+        )
+        merger = Tokenizer(tokenizer.model)
+        merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        return merger if is_plain else None
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
-        if self._splits_at_words():
+        if self._merger:
             words, word_counts = _cut_words(texts)
             encoded = words.dictionary_encode()
             ids = self._remembered(encoded.dictionary).take(encoded.indices)
         else:
-            ids, word_counts = self._ids(texts), np.ones(len(texts), np.int64)
+            ids, word_counts = _ids(self._tokenizer, texts), np.ones(len(texts), np.int64)
         return ids.flatten().to_numpy(), sums_of(pc.list_value_length(ids).to_numpy(), word_counts)
 
-    def _splits_at_words(self) -> bool:
-        splitter = self._tokenizer.pre_tokenizer
-        is_byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and self._tokenizer.normalizer is None
-        return is_byte_level and splitter.use_regex and not splitter.add_prefix_space
-
     def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
+        self._words, self._word_ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
 
     def _remembered(self, words: pa.Array) -> pa.Array:
         if len(self._words) > MAX_CACHED_WORDS:
@@ -104,23 +117,41 @@ class _Encoder:
         known = len(self._words)
         merged = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = merged.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._ids(self._words[known:].cast(pa.large_string()))])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._new_ids(self._words[known:].cast(pa.large_string()))])
         return self._word_ids.take(merged.indices[known:])
 
-    def _ids(self, texts: pa.Array) -> pa.Array:
-        parts = [self._word_ids[:0]]
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            batch = texts[start : start + _WORDS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._word_ids.type))
-        return pa.concat_arrays(parts)
+    def _new_ids(self, words: pa.Array) -> pa.Array:
+        """The splitter leaves a word of letters whole, so such words skip it and are merged many to a string."""
+        is_simple = pc.match_substring_regex(words, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+        simple = words.filter(is_simple)
+        groups = pa.LargeListArray.from_arrays([*range(0, len(simple), _WORDS_PER_STRING), len(simple)], simple)
+        joined = _ids(self._merger, pc.binary_join(groups, pa.scalar(_SEPARATOR, pa.large_string())))
+        separator = self._merger.token_to_id(_SEPARATOR_SYMBOL)
+        ids = np.insert(joined.flatten().to_numpy(), joined.offsets.to_numpy()[1:], separator)
+        ends = np.flatnonzero(ids == separator) - np.arange(len(simple))
+        simple_ids = pa.LargeListArray.from_arrays(np.append(0, ends), ids[ids != separator])
+        both = pa.concat_arrays([simple_ids, _ids(self._tokenizer, words.filter(~is_simple))])
+        return both.take(np.where(is_simple, np.cumsum(is_simple), len(simple) + np.cumsum(~is_simple)) - 1)
+
+
+def _ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    parts = [pa.array([], _ID_LISTS)]
+    for start in range(0, len(texts), _TEXTS_PER_CALL):
+        batch = texts[start : start + _TEXTS_PER_CALL].to_pylist()
+        encodings = tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+        parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
+    return pa.concat_arrays(parts)
 
 
 def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut where the byte-level splitter always does: before a word's leading space and its trailing punctuation."""
+    """Cut where the byte-level splitter always does: before a word's leading space and its comma or full stop."""
     data, lengths = utf8_bytes(texts)
-    is_start = np.zeros(len(data), bool)
-    is_start[:-1] = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]]
-    is_start[1:] |= _IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]]
+    before, after = data[:-1], data[1:]
+    is_start = np.append(before == ord(" "), False)[: len(data)]
+    is_start[:-1] &= after > ord(" ")
+    for lead_byte in _SPACE_LEAD_BYTES:
+        is_start[:-1] &= after != lead_byte
+    is_start[1:] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(",")) | (after == ord(".")))
     is_start[starts_of(lengths)[lengths > 0]] = True
-    return _cut_bytes(data, np.flatnonzero(is_start)), sums_of(is_start, lengths)
+    starts = np.flatnonzero(is_start)
+    return _cut_bytes(data, starts), np.diff(np.searchsorted(starts, np.cumsum(lengths)), prepend=0)
