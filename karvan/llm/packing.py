@@ -7,7 +7,6 @@ the pieces of each length, and a piece's rank tells which use of which pattern i
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -57,11 +56,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_classes: int = LENGTH_C
         raise ConfigurationError(f"{misfits} pieces have no length from 1 to {capacity}")
 
     # Most pieces may have one length. Each of its salts is ranked apart, from the count of the salts before it.
-    earlier = pa.array((np.cumsum(histogram, axis=1) - histogram)[cell])
-    bases = spark.createDataFrame(counted.drop_columns("count").append_column("earlier", earlier))
+    earlier = enumerate((np.cumsum(histogram, axis=1) - histogram).tolist())
+    bases = [{"length_class": number, "earlier": counts} for number, counts in earlier]
     in_salt = Window.partitionBy("length_class", "salt").orderBy("doc_id", "start", "length", "piece")
-    ranked = narrow.join(F.broadcast(bases), ["length_class", "salt"]).withColumn(
-        "rank", F.col("earlier") + F.row_number().over(in_salt) - 1
+    ranked = (
+        narrow.withColumn("rank", F.row_number().over(in_salt) - 1)
+        .join(F.broadcast(report_frame(spark, bases, "length_class int, earlier array<long>")), "length_class")
+        .withColumn("rank", F.col("earlier")[F.col("salt").cast("int")] + F.col("rank"))
     )
 
     places = report_frame(spark, _places(plan_patterns(histogram.sum(axis=1), classes)), _PLACE_COLUMNS)
