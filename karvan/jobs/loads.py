@@ -133,7 +133,9 @@ class Load:
                 refusal = EmptyBatch if reasons == ["nothing_staged"] else BatchRefused
                 raise refusal(f"Batch {self.batch_id} is unfit to publish: {', '.join(reasons)}")
             rows = self.feed.snapshot(self.staged(), self._inputs, self.snapshot_date)
-            changes = publish_snapshot(self.snapshot, rows, self.feed.snapshot_keys, self.batch_id, self.snapshot_date)
+            # An incremental batch that begins after its date knows nothing of that day's stock.
+            day = self.snapshot_date if (self.window.since or date.min) <= self.snapshot_date else None
+            changes = publish_snapshot(self.snapshot, rows, self.feed.snapshot_keys, self.batch_id, day)
             self._warehouse.ledger.finish(self.batch_id, SUCCESS, "OK")
             return changes
 

@@ -100,10 +100,10 @@ def latest_dates(staging: Table) -> dict[str, date]:
     return {label: date.fromisoformat(str(day)) for label, day in days.items() if day}
 
 
-def publish_snapshot(snapshot: Table, rows: DataFrame, keys: Sequence[str], batch_id: int, day: date) -> Changes:
-    """Replace a snapshot by the ``rows`` for one day, unless a key is null or repeated."""
+def publish_snapshot(snapshot: Table, rows: DataFrame, keys: Sequence[str], batch_id: int, day: date | None) -> Changes:
+    """Replace a snapshot by ``rows``, unless a key is null or repeated. Only plans for ``day`` may then use it."""
     stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "created_at": F.lit(datetime.now(UTC))}
-    count = snapshot.replace(rows.withColumns(stamps), partial(require_key, keys=keys), published_for=str(day))
+    count = snapshot.replace(rows.withColumns(stamps), partial(require_key, keys=keys), published_for=day and str(day))
     return _report(snapshot, Changes(count), batch_id=batch_id, snapshot_date=day)
 
 

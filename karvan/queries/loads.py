@@ -79,12 +79,15 @@ def refresh_delivery_snapshot(
 def refresh_all_feeds(
     spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The daily load: run all five feeds, each as its own batch, and return their outcomes."""
+    """The daily load: run all five feeds, each as its own batch, and return their outcomes.
+
+    In a warehouse that is kept from day to day, stock is loaded for the day alone once staging reaches that far.
+    """
     inputs = ParquetFolder(spark, data_dir)
     warehouse = Warehouse(spark, warehouse_dir).adopt(inputs, "stg_factory_inventory")
     outcomes = [
         vars(outcome) | asdict(outcome.changes) | {"total_count": outcome.changes.total_count}
-        for outcome in refresh_feeds(inputs, warehouse, day)
+        for outcome in refresh_feeds(inputs, warehouse, day, mode=LoadMode.DAILY if warehouse_dir else None)
     ]
     schema = """batch_type string, batch_id bigint, status string, staged_rows bigint,
         inserted_count bigint, updated_count bigint, total_count bigint"""

@@ -108,11 +108,11 @@ class NumberedFiles:
         return self._folder / self._name_of(number)
 
     def last(self, at_least: int = 0) -> int:
-        """The greatest number in use. The hint may lag behind; only without one is the folder listed."""
+        """The greatest number in use. The hint may lag behind; only without a sound one is the folder listed."""
         number = None
         with suppress(Py4JJavaError, ValueError):
             number = int(self._hint.read_text()) if self._hint.exists() else None
-        if number is None:
+        if number is None or not self[number].exists():
             number = int(re.search(r"\d+", self._folder.last_name(self._pattern) or "0")[0])
         number = max(number, at_least)
         while self[number + 1].exists():

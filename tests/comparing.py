@@ -10,15 +10,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from karvan.schemas import TABLES
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(connection.sql(sql).arrow())
 
 

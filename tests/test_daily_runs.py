@@ -41,7 +41,8 @@ def test_the_second_day_plans_as_a_new_warehouse_would(spark, tiny_dir, root, st
     assert_rows(two_days.where(two_days.snapshot_date == TODAY).select(shared), rows_of(alone))
     assert alone.where("total_quantity > 0").count() > 0
     assert sorted(plan.parts[-3] for plan in root.glob("plans/*/*/plan")) == [str(YESTERDAY), str(TODAY)]
-    assert_rows(Warehouse(spark, store).ledger.states().select("batch_id", "status"), zip(range(1, 11), ["SUCCESS"] * 10))
+    batches = Warehouse(spark, store).ledger.states().select("batch_id", "status")
+    assert_rows(batches, [(batch_id, "SUCCESS") for batch_id in range(1, 11)])
 
 
 def test_snapshots_of_another_day_or_of_none_are_refused(spark, tiny_dir, store, warehouse):

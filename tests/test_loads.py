@@ -56,6 +56,15 @@ def test_incremental_loads_add_only_newer_days(frame, inputs, warehouse):
     assert_rows(warehouse.table(FEED.staging_table).read().groupBy("batch_id").count(), [(1, 3), (3, 1)])
 
 
+def test_a_batch_that_begins_after_its_date_is_published_for_no_day(frame, inputs, warehouse):
+    load = Load(FEED, inputs, warehouse, DAY)
+    load.run()
+    assert load.snapshot.version().notes["published_for"] == str(DAY)
+    newer = frame("inventory_fact", [(1, None, None, 10, "a", TOMORROW, 4, None)])
+    Load(FEED, {"inventory_fact": newer}, warehouse, DAY).run()
+    assert load.snapshot.version().notes["published_for"] is None
+
+
 def test_running_a_batch_again_doubles_nothing(inputs, warehouse):
     batch_id = Load(FEED, inputs, warehouse, DAY).run().batch_id
     Load(FEED, inputs, warehouse, DAY, batch_id=batch_id).run()
