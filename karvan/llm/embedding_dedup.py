@@ -27,6 +27,7 @@ MAX_BLOCK_BYTES = 8 << 20
 
 _TILE = ("width", "low", "high")
 _TILE_COLUMNS = "width int, low long, high long, block long, vec_id long"
+_LINK_COLUMNS = "one long, other long, links long"
 
 
 def near_duplicate_vectors(
@@ -55,7 +56,7 @@ def near_duplicate_vectors(
 
     suspects = _screen(distinct, threshold, block_vectors or _block_vectors(distinct))
     tiles = _by_tile(suspects.join(distinct.drop("digest"), "vec_id"))
-    found = materialize(tiles.applyInArrow(lambda tile: _recompute(tile, threshold), "one long, other long, links long"))
+    found = materialize(tiles.applyInArrow(lambda tile: _recompute(tile, threshold), _LINK_COLUMNS))
 
     counts = found.groupBy(F.col("one").alias("vec_id")).agg(F.sum("links").alias("links"))
     components = connected_components(found).withColumnRenamed("node", "vec_id")

@@ -6,7 +6,9 @@ lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS core
     FROM (SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM split)
 ),
-widespread AS (SELECT core FROM (SELECT DISTINCT core, source FROM lines) WHERE core != '' GROUP BY 1 HAVING count(*) >= 5),
+widespread AS (
+    SELECT core FROM (SELECT DISTINCT core, source FROM lines) WHERE core != '' GROUP BY 1 HAVING count(*) >= 5
+),
 cleaned AS (
     SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (w.core IS NULL), '') AS text,
            count(w.core) AS n_removed_lines
@@ -33,7 +35,8 @@ patterns(pattern, regex) AS (
     SELECT '^' || word || '^', '(^|[^A-Za-z0-9])' || word || '($|[^A-Za-z0-9])'
     FROM unnest(['bets', 'betting', 'casino', 'porn', 'xxx']) t(word)
     UNION ALL
-    SELECT '||' || word || '^', '^([^/?#]*\.)?' || word || '($|[^A-Za-z0-9])' FROM unnest(['adult', 'spam', 'ads']) t(word)
+    SELECT '||' || word || '^', '^([^/?#]*\.)?' || word || '($|[^A-Za-z0-9])'
+    FROM unnest(['adult', 'spam', 'ads']) t(word)
     UNION ALL VALUES
     ('-pills.', '-pills\.'), ('/wp-login.php', '/wp-login\.php'), ('^sessionid=', '(^|[^A-Za-z0-9])sessionid='),
     ('/download/*.exe|', '(?s)/download/.*\.exe$')

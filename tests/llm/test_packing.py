@@ -93,7 +93,8 @@ def test_sequences_hold_every_document(documents):
 
 def test_odd_rows_and_empty_table(odd_documents, documents):
     pieces = tokens.token_pieces(odd_documents, queries.tokenizer_file(), 1024)
-    rows = pack_pieces(pieces.withColumns({name: F.lit("theirs") for name in ("piece", "row", "offset")}), 1024).collect()
+    clashing = pieces.withColumns({name: F.lit("theirs") for name in ("piece", "row", "offset")})
+    rows = pack_pieces(clashing, 1024).collect()
     assert sum(filled_sequences(rows, 1024)) == sum(map(len, ids_of([row[1] for row in ODD_ROWS])))
     assert [(row.length, row.piece) for row in rows if row.doc_id in (1, 2)] == [(1, "theirs")] * 2
     assert pack_pieces(tokens.token_pieces(documents(), queries.tokenizer_file(), 8), 8).count() == 0

@@ -54,7 +54,8 @@ def test_the_index_loses_no_rule(frame, broadcast_bytes):
         return "".join(draw.choice(words) + draw.choice(separators) for _ in range(count))[: draw.choice([-1, None])]
 
     addresses = [f"{jumble('.-', 2).lower()}/{jumble('/?.=(+', 4)}" for _ in range(300)]
-    patterns = [draw.choice(["", "||", "^", "/"]) + jumble("./^*?(+", 2) + draw.choice(["", "", "|"]) for _ in range(90)]
+    starts, ends = ["", "||", "^", "/"], ["", "", "|"]
+    patterns = [draw.choice(starts) + jumble("./^*?(+", 2) + draw.choice(ends) for _ in range(90)]
     rules = [UrlRule(f"r{n}", pattern, draw.choice(["allow", "block"]), n % 7) for n, pattern in enumerate(patterns)]
     claims = [[(r.priority, r.verdict, r.rule) for r in rules if fits(r.pattern, address)] for address in addresses]
     assert 50 < sum(map(bool, claims)) < 300
