@@ -14,6 +14,7 @@ from karvan.llm.line_dedup import remove_boilerplate
 from karvan.llm.mixing import mix_sources, repeat_documents
 from karvan.llm.packing import pack_pieces
 from karvan.llm.quality import judge_quality
+from karvan.llm.shingles import Similarity
 from karvan.llm.texts import WORD
 from karvan.llm.tokens import token_pieces
 from karvan.runtime import materialize
@@ -32,12 +33,13 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     cleaned = remove_boilerplate(docs.select(DOCUMENT_COLUMNS), keep_first=True)
     is_changed = F.col("n_removed_lines") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.where(~is_changed | F.col("text").rlike(WORD)).withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
+    with_words = cleaned.where(~is_changed | F.col("text").rlike(WORD))
+    return with_words.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), queries.NEAR_DUPLICATES)
+    """Of each group of documents linked by 80% of their five-word shingles, keep the one with the smallest id."""
+    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), Similarity(shingle_words=5, percent=80))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
