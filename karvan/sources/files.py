@@ -39,6 +39,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def _matches(self, pattern: str):
         wanted = self / pattern
         return wanted._fs.globStatus(wanted._path) or []
