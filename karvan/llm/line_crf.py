@@ -27,7 +27,7 @@ class LineCrf:
         return cls(parameters[:-4], parameters[-4:].reshape(2, 2))
 
     def emissions(self, features: np.ndarray) -> np.ndarray:
-        return np.stack([np.zeros(len(features)), features @ self.weights], axis=1)
+        return np.stack([np.zeros(len(features)), np.einsum("ij,j->i", features, self.weights)], axis=1)
 
     def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The labels of each chain's best path, by the Viterbi algorithm. A tie goes to content."""
@@ -57,9 +57,9 @@ class LineCrf:
         later = np.delete(np.arange(len(features)), starts_of(lengths))
         expected = np.exp(forward[later - 1, :, None] + self.transitions + (emissions + backward)[later, None, :])
         observed = np.bincount(2 * labels[later - 1] + labels[later], minlength=4)
-        value = log_totals.sum() - emissions[:, CONTENT] @ labels - observed @ self.transitions.ravel()
-        content_excess = np.exp(forward + backward)[:, CONTENT] - labels
-        return value, np.append(content_excess @ features, expected.sum(axis=0).ravel() - observed)
+        value = log_totals.sum() - emissions[labels == CONTENT].sum() - observed @ self.transitions.ravel()
+        by_weight = np.einsum("i,ij->j", np.exp(forward + backward)[:, CONTENT] - labels, features)
+        return value, np.append(by_weight, expected.sum(axis=0).ravel() - observed)
 
 
 def _steps(lengths: np.ndarray, backwards: bool = False) -> Iterator[np.ndarray]:

@@ -4,6 +4,7 @@ The labels come from a conditional random field over the shape of the lines, so
 put spaces between words. Two fixed rules, on length and on repetition, reject a document whatever its labels.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -127,7 +128,9 @@ class _Lines:
         is_duplicate = np.ones(len(filled), bool)
         is_duplicate[np.unique(text_of_line << 32 | line_codes, return_index=True)[1]] = False
         repeats = sums_of(_in_repeated_window(codes, np.repeat(text_of_line, words)), words)
-        echoes = sums_of(np.diff(codes, prepend=-1) == 0, words)
+        is_echo = np.diff(codes, prepend=-1) == 0
+        is_echo[starts_of(words)] = False
+        echoes = sums_of(is_echo, words)
 
         spelling = _Spelling(vocabulary)
         symbols = spelling.count(SYMBOLS.encode())
@@ -155,7 +158,7 @@ class _Spelling:
     def __init__(self, vocabulary: pa.Array):
         self._data, self._lengths = utf8_bytes(vocabulary)
 
-    def count(self, wanted) -> np.ndarray:
+    def count(self, wanted: Iterable[int]) -> np.ndarray:
         return sums_of(np.isin(np.arange(256), list(wanted))[self._data], self._lengths, np.int32)
 
     def ends_with(self, wanted: bytes) -> np.ndarray:

@@ -22,8 +22,10 @@ from karvan.llm.texts import word_count
 from karvan.llm.tokens import token_pieces
 from karvan.llm.url_filter import UrlRule, judge_urls, rule_table, site_rule
 from karvan.runtime import materialize, scratch_path
+from karvan.sources.files import Location
 from karvan.sources.inputs import ParquetFolder
 
+SMALL_TABLE_BYTES = 1 << 30
 SHARDS = 40
 SEQUENCE_TOKENS = 1024
 TOKENIZER_NAME = "byte_bpe_50k.json"
@@ -46,10 +48,12 @@ BLOCKED_PATTERNS = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table for work that is heavy per row. One in too few files to occupy the cores is first dealt out to them."""
-    table = ParquetFolder(spark, data_dir)[name]
-    cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores, table.columns[0]) if 2 * len(table.inputFiles()) < cores else table
+    """A table for work that is heavy per row. A small one in too few files for the cores is first dealt out to them."""
+    tables, cores = ParquetFolder(spark, data_dir), spark.sparkContext.defaultParallelism
+    table = tables[name]
+    if 2 * len(table.inputFiles()) < cores and Location(spark, tables.path(name)).total_bytes() < SMALL_TABLE_BYTES:
+        return table.repartition(cores, table.columns[0])
+    return table
 
 
 def tokenizer_file(folder: str | None = None) -> str:

@@ -3,10 +3,13 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
 from karvan.runtime import materialize
+from karvan.sources.inputs import ParquetFolder
+from tests.comparing import assert_rows, rows_of
 from tests.llm.conftest import prose
 
 
@@ -41,6 +44,18 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, odd_documents, docu
     assert (nothing.dtypes, nothing.count()) == (result.dtypes, 0)
 
 
+@pytest.mark.parametrize(("name", "stage"), STAGES)
+def test_dying_tasks_and_another_partitioning_change_no_result(spark, tiny_dir, name, stage):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of a task")
+
+    docs = ParquetFolder(spark, tiny_dir)["documents"]
+    flaky = docs.repartition(3).mapInArrow(die_on_first_attempt, docs.schema)
+    assert_rows(stage(spark, flaky, tiny_dir), rows_of(stage(spark, docs, tiny_dir)))
+
+
 def test_the_whole_run_fills_its_sequences(spark, tiny_dir):
     pieces = corpus_pipeline.run(spark, tiny_dir).collect()
     assert sum(row.length for row in pieces) > 0.97 * 1024 * len({row.sequence_id for row in pieces})

@@ -7,7 +7,7 @@ import pytest
 
 from karvan.llm import queries
 from karvan.llm.line_crf import LineCrf
-from karvan.llm.quality import fit_line_model, judge_quality
+from karvan.llm.quality import FEATURES, fit_line_model, judge_quality
 from karvan.sources.inputs import ParquetFolder
 from tests.comparing import assert_rows
 from tests.llm import plain
@@ -63,6 +63,12 @@ def test_labels_change_within_a_document(documents, model):
     assert_rows(judged, [(1, False, True, [0, 1, 5, 6]), (2, False, False, [1, 2, 3, 4, 5, 6])])
 
 
+def test_a_verdict_does_not_depend_on_the_document_before(documents):
+    against_echoes = LineCrf.from_vector(np.array([-float(name == "echoes") for name in FEATURES] + [0.0] * 4))
+    judged = judge_quality(documents([(1, "a b"), (2, "b c"), (3, "d d")]).coalesce(1), against_echoes)
+    assert_rows(judged.select("doc_id", "content_share"), [(1, 1), (2, 1), (3, 0)])
+
+
 def test_counts_of_odd_and_tricky_texts(odd_documents, documents, model):
     judged = judge_quality(odd_documents, model)
     assert_rows(judged.select("doc_id", *COUNTS), [(row[0], *plain.quality_counts(row[1])) for row in ODD_ROWS])
