@@ -1,16 +1,30 @@
-"""Joins that stay even under hot keys, and a way to carry a caller's columns past an operator's own."""
+"""Joins that stay even under hot keys, work tables, and a way to carry a caller's columns past an operator's own."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-MAX_BROADCAST_IDS = 1_000_000
+from karvan.runtime import scratch_path, write_parquet
+from karvan.sources.files import OwnLocation
+
+MAX_BROADCAST_ENTRIES = 500_000
 MAX_HOT_KEYS = 4096
 MIN_HOT_ROWS = 64
 
 
+@contextmanager
+def work_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores frames in a new folder of the shared scratch space, which goes when the block ends."""
+    folder = OwnLocation(spark, scratch_path(spark, "work"))
+    try:
+        yield lambda rows: write_parquet(rows, folder.new_folder("rows").uri)
+    finally:
+        folder.remove()
+
+
 def whole_row() -> Column:
     """All of a frame's columns as one struct named ``row``, where their names can clash with nothing."""
     return F.struct("*").alias("row")
@@ -50,10 +64,9 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str, spread_by: s
     )
 
 
-def having_ids(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` occurs in the stored table ``wanted``.
+def broadcast_if_few(narrow: DataFrame, entries: int) -> DataFrame:
+    """Broadcast a table of up to ``MAX_BROADCAST_ENTRIES`` ids and the like, which spares wide rows a shuffle.
 
-    Up to ``MAX_BROADCAST_IDS`` ids are broadcast, which spares wide rows a shuffle. More are joined by shuffle.
+    ``entries`` is its counted size. A larger table is joined by shuffle.
     """
-    ids = wanted.select(key)
-    return rows.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, key, "left_semi")
+    return F.broadcast(narrow) if entries <= MAX_BROADCAST_ENTRIES else narrow

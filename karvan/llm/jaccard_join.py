@@ -6,6 +6,7 @@ every similar pair shares a tree. There the R-tree bounds the overlaps, and the
 their full sets. A tree with more than ``BLOCK_SETS`` sets is cut into blocks, and a task takes two blocks at most.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -18,17 +19,21 @@ from pyspark.sql.window import Window
 
 from karvan.llm.components import connected_components
 from karvan.llm.count_tree import CountTree, count_vectors, is_similar
-from karvan.llm.frames import having_ids, look_up, restore_row, whole_row
-from karvan.llm.shingles import Similarity
+from karvan.llm.frames import MAX_HOT_KEYS, broadcast_if_few, look_up, restore_row, whole_row, work_tables
+from karvan.llm.shingles import LEVEL_MASK, Similarity
 from karvan.llm.texts import map_texts
 from karvan.runtime import concurrently, materialize, task_count
 
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 2_000_000
+# One document in so many is asked which keys are hot. That only balances the work; no result depends on it.
+HOT_KEY_SAMPLING = 32
 
 _LINK_COLUMNS = "one long, other long, overlap long, similarity double"
 _LINK = pa.schema({"one": pa.int64(), "other": pa.int64(), "overlap": pa.int64(), "similarity": pa.float64()})
 
+type Store = Callable[[DataFrame], DataFrame]
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS
@@ -41,22 +46,20 @@ def near_duplicate_groups(
     share an id are one document with the links of all its texts. A similarity exactly at the threshold links.
     No other column is read, and an empty table gives no rows.
     """
-    forest = _Forest(docs, similarity, block_sets)
-    in_blocks = forest.members.withColumn("block", _block_among(F.col("sets")))
-    links = materialize(forest.links(in_blocks.withColumn("partner", F.col("block"))).select("one", "other"))
-
-    split_trees = forest.members.where(F.col("sets") > F.col("block_sets"))
-    if not split_trees.isEmpty():
-        known = connected_components(links)
-        more = forest.links(_unsettled_tiles(split_trees, known))
-        links = known.toDF("one", "other").unionByName(more.select("one", "other"))
-
-    components = connected_components(links.unionByName(forest.copies.select("one", "other")))
-    # A null id joins under a scattered one, and the condition then turns it away.
-    scattered = F.coalesce("doc_id", F.xxhash64("digest"))
-    labelled = forest.profiles.join(components, scattered == F.col("node"), "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"))
+    with work_tables(docs.sparkSession) as store:
+        forest = _Forest(docs, similarity, block_sets, store)
+        in_blocks = forest.members.withColumn("block", _block_among(F.col("sets")))
+        links = forest.links(in_blocks.withColumn("partner", F.col("block"))).select("one", "other")
+        if forest.has_split_trees:
+            known = connected_components(links)
+            more = forest.links(_unsettled_tiles(forest.members.where(_is_split()), known))
+            links = known.toDF("one", "other").unionByName(more.select("one", "other"))
+
+        components = connected_components(links.unionByName(forest.copies.select("one", "other")))
+        sizes, has_id = forest.profiles.select("doc_id", "n_shingles"), F.col("doc_id").isNotNull()
+        labelled = sizes.where(has_id).join(components.toDF("doc_id", "component_id"), "doc_id", "left")
+        labelled = labelled.unionByName(sizes.where(~has_id), allowMissingColumns=True)
+        return materialize(labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS) -> DataFrame:
@@ -65,10 +68,11 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), block_
     Documents with equal sets are linked only to the smallest id among them, which stands for them all in links
     with other sets. Odd rows are treated as in ``near_duplicate_groups``.
     """
-    forest = _Forest(docs, similarity, block_sets)
-    tiles = forest.members.withColumn("block", _block_among(F.col("sets")))
-    tiles = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), _blocks_for(F.col("sets")) - 1)))
-    return forest.links(tiles, every_pair=True).distinct().unionByName(forest.copies)
+    with work_tables(docs.sparkSession) as store:
+        forest = _Forest(docs, similarity, block_sets, store)
+        tiles = forest.members.withColumn("block", _block_among(F.col("sets")))
+        tiles = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), _blocks_for(F.col("sets")) - 1)))
+        return materialize(forest.links(tiles, every_pair=True).unionByName(forest.copies).distinct())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -86,41 +90,36 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 class _Forest:
     """The stored stages of a join: ``profiles`` per row, links of exact ``copies``, and the trees' ``members``."""
 
-    def __init__(self, docs: DataFrame, similarity: Similarity, block_sets: int):
+    def __init__(self, docs: DataFrame, similarity: Similarity, block_sets: int, store: Store):
         self._percent = similarity.percent
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         columns = "n_shingles long, digest binary, keys array<long>"
-        self.profiles = materialize(map_texts(texts, "text", partial(_profile, similarity), columns, ["doc_id"]))
+        self.profiles = store(map_texts(texts, "text", partial(_profile, similarity), columns, ["doc_id"]))
         usable = self.profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        keys = usable.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
-        equal_sets, shared_keys = concurrently(
-            docs.sparkSession, [partial(_shared, usable, "digest"), partial(_shared, keys, "key")]
-        )
-
-        classed = look_up(usable.drop("keys"), equal_sets, "digest", "uses", "doc_id")
-        classed = materialize(classed.select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("one")))
+        classed, met = concurrently(docs.sparkSession, [partial(step, usable, store) for step in (_classes, _trees)])
         self.copies = classed.where(F.col("doc_id") != F.col("one")).selectExpr(
             "one", "doc_id AS other", "n_shingles AS overlap", "1D AS similarity"
         )
 
-        # All keys with the same first document make one tree, so a pair meets a few times and not once per key.
-        met = look_up(keys, shared_keys, "key", "uses", "doc_id").where(F.col("first_id").isNotNull())
-        seats = met.select(F.col("first_id").alias("tree"), "doc_id", "n_shingles").distinct()
-        seats = materialize(seats.join(classed.where(F.col("doc_id") == F.col("one")), "doc_id", "left_semi"))
-        fitting = F.greatest(F.lit(1), F.least(F.lit(block_sets), F.floor(BLOCK_SHINGLES / F.avg("n_shingles"))))
+        firsts = classed.where(F.col("doc_id") == F.col("one")).groupBy("doc_id").agg(F.max("n_shingles").alias("size"))
+        seats = store(met.join(firsts, "doc_id"))
+        fitting = F.greatest(F.lit(1), F.least(F.lit(block_sets), F.floor(BLOCK_SHINGLES / F.avg("size"))))
         trees = seats.groupBy("tree").agg(F.count("*").alias("sets"), fitting.alias("block_sets"))
-        members = look_up(seats, materialize(trees.where(F.col("sets") > 1)), "tree", "sets", "doc_id")
-        self.members = materialize(members.where(F.col("sets").isNotNull()).drop("n_shingles"))
+        trees = store(trees.where(F.col("sets") > 1))
+        seat_count, self.has_split_trees = trees.agg(F.zeroifnull(F.sum("sets")), F.bool_or(_is_split())).first()
 
-        seated = having_ids(texts, self.members, "doc_id")
-        sets = map_texts(seated, "text", partial(_shingle_sets, similarity), "shingles binary", ["doc_id"])
-        self._sets = materialize(sets)
+        # A set is stored once, with all its seats, so that it reaches its tiles in a single shuffle.
+        taken = look_up(seats, trees, "tree", "sets", "doc_id").where(F.col("sets").isNotNull())
+        by_document = taken.groupBy("doc_id").agg(F.collect_list(F.struct(*trees.columns)).alias("seats"))
+        seated = texts.join(broadcast_if_few(by_document, seat_count), "doc_id")
+        sets = map_texts(seated, "text", partial(_shingle_sets, similarity), "shingles binary", ["doc_id", "seats"])
+        self.members = store(sets).select("doc_id", "shingles", F.inline("seats"))
 
     def links(self, tiles: DataFrame, every_pair: bool = False) -> DataFrame:
         """Join each ``block`` of a tree with its ``partner``: every link, or else enough to connect the same sets."""
         known = F.col("component_id" if "component_id" in tiles.columns else "doc_id").alias("known")
         low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-        filled = tiles.select("tree", low, high, "block", "doc_id", known).join(self._sets, "doc_id")
+        filled = tiles.select("tree", low, high, "block", "doc_id", known, "shingles").where(F.length("shingles") > 0)
         dealt = filled.repartition(task_count(tiles.sparkSession), "tree", "low", "high")
         join = partial(_join, percent=self._percent, every_pair=every_pair)
         return dealt.groupBy("tree", "low", "high").applyInArrow(lambda tile: join(tile), _LINK_COLUMNS)
@@ -139,10 +138,37 @@ def _shingle_sets(similarity: Similarity, texts: pa.Array) -> dict:
     return {"shingles": [shingles.tobytes() for shingles in similarity.sets(texts)]}
 
 
-def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that several rows have, with their smallest id and their number."""
-    counted = rows.groupBy(key).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("uses"))
-    return materialize(counted.where(F.col("uses") > 1))
+def _classes(profiles: DataFrame, store: Store) -> DataFrame:
+    """For each document, ``one``: the smallest id with the very same set."""
+    counted = profiles.groupBy("digest").agg(F.min("doc_id").alias("one"), F.count("*").alias("copies"))
+    classed = look_up(profiles.drop("keys"), store(counted.where(F.col("copies") > 1)), "digest", "copies", "doc_id")
+    return store(classed.select("doc_id", "n_shingles", F.coalesce("one", "doc_id").alias("one")))
+
+
+def _trees(profiles: DataFrame, store: Store) -> DataFrame:
+    """The ``tree`` or trees of each ``doc_id`` that may have a similar set. A tree is named after a document."""
+    key = F.explode("keys").alias("key")
+    first_id, uses = F.min("doc_id"), F.count("*")
+    asked = profiles.where(F.xxhash64("doc_id") % HOT_KEY_SAMPLING == 0).select(key).groupBy("key").count()
+    hottest = asked.where(F.col("count") > 2).orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS)
+    keys, hot_keys = profiles.select("doc_id", key), F.broadcast(store(hottest.select("key")))
+
+    # A hot key is counted by partial aggregation and its rows stay where they are. All others take one shuffle.
+    hot, by_key = keys.join(hot_keys, "key"), Window.partitionBy("key")
+    hot = hot.join(F.broadcast(hot.groupBy("key").agg(first_id.alias("tree"), uses.alias("uses"))), "key")
+    cold = keys.join(hot_keys, "key", "left_anti")
+    cold = cold.withColumns({"tree": first_id.over(by_key), "uses": uses.over(by_key)})
+    shared = hot.unionByName(cold).where(F.col("uses") > 1).withColumn("level", F.col("key").bitwiseAND(LEVEL_MASK))
+
+    # Similar sets share k keys, so each can do without its k - 1 commonest. Texts that merely have a passage in
+    # common thus never meet. All keys with the same first document make one tree, so a pair meets only a few times.
+    rank = F.row_number().over(Window.partitionBy("doc_id", "level").orderBy(F.desc("uses"), "key"))
+    needed = shared.repartition("doc_id").withColumn("rank", rank).where(4 * F.col("rank") >= F.pow(2, "level"))
+    return store(needed.select("tree", "doc_id").distinct())
+
+
+def _is_split() -> Column:
+    return F.col("sets") > F.col("block_sets")
 
 
 def _blocks_for(sets: Column) -> Column:

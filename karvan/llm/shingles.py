@@ -10,6 +10,9 @@ import xxhash
 from karvan.errors import ConfigurationError
 from karvan.llm.texts import owners_of, split_words, starts_of
 
+# A key's lowest bits say into how many groups its set was hashed: two to the power of that level.
+LEVEL_MASK = 31
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -36,31 +39,32 @@ class Similarity:
         return [_distinct(shingles[start:end]) for start, end in zip(starts.tolist(), (starts + lengths).tolist())]
 
     def meeting_keys(self, shingles: np.ndarray) -> np.ndarray:
-        """Keys of which any two similar sets share one, and unrelated sets hardly ever do.
+        """Keys of which any two similar sets share several, and unrelated sets hardly any.
 
-        Similar sets differ in at most ``d`` shingles. Hashed into more than ``d`` groups, they agree wholly in all
-        but ``d`` of them, and so in one of the first ``d + 1`` in any fixed order. A key is the checksum of a group,
-        and the fullest groups come first. The number of groups follows the smaller set's size, so a set has keys
-        for each number that a similar set no larger than itself may use.
+        Similar sets differ in at most ``d`` shingles. Hashed into ``g`` groups, they agree wholly in all but ``d``
+        of them, and so in ``k`` of the first ``d + k`` in any fixed order. Here ``k`` is a quarter of ``g``, rounded
+        up. A key is the checksum of a group, and the fullest groups come first. The number of groups follows the
+        smaller set's size, so a set has keys for each level that a similar set no larger than itself may use.
         """
         size = len(shingles)
         smallest_partner = -(-size * self.percent // 100)
         running = np.append(np.uint64(0), np.cumsum(shingles))
         keys = [running[:0]]
-        for bits in range(self._group_bits(smallest_partner), self._group_bits(size) + 1) if size else ():
-            groups = np.arange(1 << bits, dtype=np.uint64)
-            bounds = np.append(np.searchsorted(shingles, groups << np.uint64(64 - bits)), size)
-            checksums = running[bounds[1:]] - running[bounds[:-1]] + groups + np.uint64(1 << bits)
+        for level in range(self._level(smallest_partner), self._level(size) + 1) if size else ():
+            floors = np.arange(1 << level, dtype=np.uint64) << np.uint64(64 - level)
+            bounds = np.append(np.searchsorted(shingles, floors), size)
+            checksums = (running[bounds[1:]] - running[bounds[:-1]] + floors) & ~np.uint64(LEVEL_MASK) | level
             fullest = np.lexsort((checksums, bounds[:-1] - bounds[1:]))
-            keys.append(checksums[fullest[: self._differences(size) + 1]])
+            keys.append(checksums[fullest[: self._differences(size) + max(1, len(floors) // 4)]])
         return np.concatenate(keys)
 
     def _differences(self, size: int) -> int:
         return size * (100 - self.percent) // self.percent
 
-    def _group_bits(self, size: int) -> int:
-        # An eighth more groups than needed leaves the emptiest ones out of the keys.
-        return (self._differences(size) * 9 // 8).bit_length()
+    def _level(self, size: int) -> int:
+        """The lowest level whose groups number at least ``d + k``."""
+        differences = self._differences(size)
+        return max(differences, -(-differences * 4 // 3) - 1).bit_length()
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:

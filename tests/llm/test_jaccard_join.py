@@ -6,10 +6,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from karvan.llm import queries
+from karvan.llm import jaccard_join, queries
 from karvan.llm.count_tree import CountTree, count_vectors, is_similar
 from karvan.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
-from karvan.llm.shingles import Similarity
+from karvan.llm.shingles import LEVEL_MASK, Similarity
+from karvan.runtime import materialize
 from karvan.sources.inputs import ParquetFolder
 from tests.comparing import assert_rows
 from tests.llm import plain
@@ -26,7 +27,8 @@ def families(seed: int) -> dict[int, str]:
             words[at : at + draw.randint(0, 1)] = [f"New{number}"] * draw.randint(0, 1)
         texts.append(words)
     ids = draw.sample(range(-500, 500), len(texts))
-    return {n: draw.choice([" ", "\n", " \t"]).join(words).upper() if n % 5 else " ".join(words) for n, words in zip(ids, texts)}
+    joined = (draw.choice([" ", "\n", " \t"]).join(words) for words in texts)
+    return {doc_id: text.upper() if doc_id % 5 else text for doc_id, text in zip(ids, joined)}
 
 
 def expected_groups(texts: dict[int, str], similarity: Similarity) -> list[tuple]:
@@ -36,14 +38,22 @@ def expected_groups(texts: dict[int, str], similarity: Similarity) -> list[tuple
 
 
 @pytest.mark.parametrize("percent", [30, 80, 90, 100])
-def test_sets_at_the_threshold_always_share_a_key(percent):
+def test_sets_at_the_threshold_share_a_quarter_of_a_levels_keys(percent):
     draw, similarity = np.random.default_rng(percent), Similarity(3, percent)
     for union in [*range(1, 400), 5000]:
         elements = draw.integers(2**64, size=union, dtype=np.uint64)
         differing = union - -(-union * percent // 100)
         for cut in (0, differing // 2):
             one, other = np.sort(elements[cut:]), np.sort(elements[: union - differing + cut])
-            assert len(np.intersect1d(similarity.meeting_keys(one), similarity.meeting_keys(other)))
+            shared = np.intersect1d(similarity.meeting_keys(one), similarity.meeting_keys(other))
+            levels, counts = np.unique(shared & LEVEL_MASK, return_counts=True)
+            assert (4 * counts >= 2**levels).any()
+
+
+@pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(5, 80)])
+def test_texts_that_only_share_a_passage_hardly_ever_meet(documents, similarity):
+    docs = documents((number, f"{prose(-1, 100)} {prose(number + 2, 150 + number % 200)}") for number in range(600))
+    assert jaccard_join._Forest(docs, similarity, 512, materialize).members.count() < 30
 
 
 def test_the_tree_returns_exactly_the_pairs_within_the_bound():
@@ -60,8 +70,12 @@ def test_the_tree_returns_exactly_the_pairs_within_the_bound():
     assert len(sets) < len(found) < len(sets) ** 2 / 5
 
 
-@pytest.mark.parametrize(("similarity", "block_sets"), [(Similarity(3, 90), 512), (Similarity(3, 90), 4), (Similarity(), 9)])
-def test_groups_equal_brute_force(documents, similarity, block_sets):
+@pytest.mark.parametrize(
+    ("similarity", "block_sets", "sampling"),
+    [(Similarity(3, 90), 512, 32), (Similarity(3, 90), 4, 1), (Similarity(), 9, 3)],
+)
+def test_groups_equal_brute_force(documents, monkeypatch, similarity, block_sets, sampling):
+    monkeypatch.setattr(jaccard_join, "HOT_KEY_SAMPLING", sampling)
     texts = families(block_sets)
     found = near_duplicate_groups(documents(texts.items()), similarity, block_sets)
     assert_rows(found, expected_groups(texts, similarity))
