@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError
-from karvan.llm.frames import look_up, restore_row, whole_row
+from karvan.llm.frames import look_up, restore_row, whole_row, work_tables
 from karvan.runtime import materialize
 
 MIN_SITES = 5
@@ -33,12 +33,7 @@ def remove_boilerplate(
     line becomes empty, and long texts are treated whole. All null sites count as one site. An empty table gives
     no rows. Other columns pass through, except that an earlier ``n_removed_lines`` is replaced.
     """
-    lines = materialize(line_occurrences(docs, site))
-    widespread = materialize(widespread_lines(lines, min_sites, sketch_bits).drop("sites", "is_exact"))
-
-    place = F.struct("doc_id", "text_hash", "line_number")
-    hits = look_up(lines.drop("site_hash"), widespread, "line_hash", "occurrences", place)
-    hits = hits.where(F.col("occurrences").isNotNull())
+    hits = widespread_lines(docs, min_sites, site, sketch_bits)
     if keep_first:
         hits = hits.where(~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
     cuts = hits.groupBy(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash")).agg(
@@ -59,37 +54,37 @@ def remove_boilerplate(
     return restore_row(joined, added)
 
 
-def line_occurrences(docs: DataFrame, site: Column | str = "source") -> DataFrame:
-    """One narrow row for each line that isn't blank: where it stands, its hash and its site's hash."""
-    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.xxhash64(site).alias("site_hash"))
-    lines = hashed.select(
-        "doc_id", "text_hash", "site_hash", F.posexplode(F.split("text", "\n")).alias("line_number", "line")
-    ).withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)))
-    return lines.where(F.col("line") != "").withColumn("line_hash", F.xxhash64("line")).drop("line")
-
-
-def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """The hashes of the ``line_occurrences`` that lie on at least ``min_sites`` sites.
+def widespread_lines(
+    docs: DataFrame, min_sites: int = MIN_SITES, site: Column | str = "source", sketch_bits: int = SKETCH_BITS
+) -> DataFrame:
+    """Every occurrence of a line that lies on at least ``min_sites`` sites, with its ``sites`` and ``is_exact``.
 
     Each task sums up a line's sites in a HyperLogLog sketch of at most ``2 ** sketch_bits`` registers, and the
     aggregation merges those, so the commonest line costs one small row per task. An estimate within
-    ``STANDARD_ERRORS`` standard errors of the threshold decides nothing: such a line's sites are counted exactly.
-    The result has ``line_hash``, ``occurrences``, ``first_doc_id``, ``sites`` and ``is_exact``.
+    ``STANDARD_ERRORS`` standard errors of the threshold decides nothing: only such lines' sites are counted exactly.
     """
     if min_sites < 2:
         raise ConfigurationError("A line needs at least two sites to be spread across sites")
     margin = max(1.0, min_sites * STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits))
-    sketched = lines.groupBy("line_hash").agg(
-        F.count("*").alias("occurrences"),
-        F.min("doc_id").alias("first_doc_id"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("site_hash", sketch_bits)).alias("sites"),
-    )
-    possible = materialize(sketched.where((F.col("occurrences") >= min_sites) & (F.col("sites") >= min_sites - margin)))
-    is_clear = F.col("sites") > min_sites + margin
-
-    # Sites are made distinct before the join, and clear lines are answered there by broadcast if they are hot.
-    line_sites = lines.select("line_hash", "site_hash").distinct()
-    doubtful = look_up(line_sites, possible, "line_hash", "sites", "site_hash").where(~is_clear)
-    counted = doubtful.groupBy("line_hash", "occurrences", "first_doc_id").agg(F.count("*").alias("sites"))
-    confirmed = counted.where(F.col("sites") >= min_sites).withColumn("is_exact", F.lit(True))
-    return possible.where(is_clear).withColumn("is_exact", F.lit(False)).unionByName(confirmed)
+    occurrences, place = F.count("*").alias("occurrences"), F.struct("doc_id", "text_hash", "line_number")
+    with work_tables(docs.sparkSession) as store:
+        lines = store(_occurrences(docs, site))
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site_hash", sketch_bits)).alias("sites")
+        sketched = lines.groupBy("line_hash").agg(occurrences, estimate, F.min("doc_id").alias("first_doc_id"))
+        possible = store(sketched.where((F.col("occurrences") >= min_sites) & (F.col("sites") >= min_sites - margin)))
+        hits = store(look_up(lines, possible, "line_hash", "occurrences", place).where(F.col("sites").isNotNull()))
+
+        hits = hits.withColumn("is_exact", F.col("sites") <= min_sites + margin)
+        doubtful = hits.where("is_exact").drop("occurrences", "sites")
+        counted = store(doubtful.groupBy("line_hash").agg(occurrences, F.count_distinct("site_hash").alias("sites")))
+        confirmed = look_up(doubtful, counted, "line_hash", "occurrences", place).where(F.col("sites") >= min_sites)
+        return materialize(hits.where("NOT is_exact").unionByName(confirmed))
+
+
+def _occurrences(docs: DataFrame, site: Column | str) -> DataFrame:
+    """One narrow row for each line that isn't blank: where it stands, its hash and its site's hash."""
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.xxhash64(site).alias("site_hash"))
+    lines = hashed.select(
+        "doc_id", "text_hash", "site_hash", F.posexplode(F.split("text", "\n")).alias("line_number", "line")
+    ).withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)))
+    return lines.where(F.col("line") != "").withColumn("line_hash", F.xxhash64("line")).drop("line")

@@ -1,6 +1,6 @@
 """Boilerplate by its spread over sites."""
 
-from karvan.llm.line_dedup import line_occurrences, remove_boilerplate, widespread_lines
+from karvan.llm.line_dedup import remove_boilerplate, widespread_lines
 from tests.comparing import assert_rows
 from tests.llm.conftest import ODD_ROWS
 
@@ -22,13 +22,15 @@ def test_lines_go_by_sites_and_not_by_occurrences(documents):
 def test_the_first_document_may_keep_its_lines(documents):
     rows = [*ROWS, (None, "x\nCookies!", "b"), (2, "Cookies!\nsame id", "b"), ROWS[2]]
     cleaned = remove_boilerplate(documents(rows), min_sites=3, keep_first=True).where("n_removed_lines > 0")
-    assert_rows(cleaned.select("doc_id", "text"), [(2, "menu\nsecond\n"), (2, "same id"), (3, ""), (3, ""), (None, "x")])
+    expected = [(2, "menu\nsecond\n"), (2, "same id"), (3, ""), (3, ""), (None, "x")]
+    assert_rows(cleaned.select("doc_id", "text"), expected)
 
 
 def test_coarse_sketches_still_decide_exactly(documents):
     # Line n is on n sites. Sketches of 128 registers err by about a tenth at these counts.
     docs = documents((site, "\n".join(f"line {n}" for n in range(site + 1, 301)), f"s{site}") for site in range(300))
-    found = widespread_lines(line_occurrences(docs), min_sites=100, sketch_bits=7).collect()
+    hits = widespread_lines(docs, min_sites=100, sketch_bits=7)
+    found = hits.select("line_hash", "occurrences", "sites", "is_exact").distinct().collect()
     assert sorted(row.occurrences for row in found) == list(range(100, 301))
     assert all(row.sites == row.occurrences for row in found if row.is_exact)
     assert all(row.is_exact for row in found if row.occurrences < 110)
