@@ -24,7 +24,7 @@ CHAIN_RUNS = 4
 SYMBOLS = "#*$%&|<>"
 FEATURES = (
     *("symbols", "no_letters", "capitals", "exclaimed", "digits", "echoes", "repeats"),
-    *("length", "word_length", "ends_sentence", "duplicate", "bias"),
+    *("length", "word_length", "duplicate", "bias"),
 )
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -146,10 +146,9 @@ class _Lines:
             spelling.count(b"0123456789") > 0,
         )
         shares = [count / words for count in (*(sums_of(trait[codes], words) for trait in traits), echoes, repeats)]
-        ends_sentence = spelling.ends_with(b".!?\"'")[codes[np.cumsum(words) - 1]]
         # Both lengths level off, so that a line longer than any seen in training isn't judged by its length alone.
         lengths = words / (words + 20), characters / (characters + 6 * words)
-        self.features = np.stack([*shares, *lengths, ends_sentence, is_duplicate, np.ones(len(words))], axis=1)
+        self.features = np.stack([*shares, *lengths, is_duplicate, np.ones(len(words))], axis=1)
 
 
 class _Spelling:
@@ -161,9 +160,6 @@ class _Spelling:
     def count(self, wanted: Iterable[int]) -> np.ndarray:
         return sums_of(np.isin(np.arange(256), list(wanted))[self._data], self._lengths, np.int32)
 
-    def ends_with(self, wanted: bytes) -> np.ndarray:
-        return np.isin(np.append(0, self._data)[np.cumsum(self._lengths)], list(wanted))
-
 
 def _in_repeated_window(codes: np.ndarray, text_of_word: np.ndarray) -> np.ndarray:
     """Which words lie in a window of three that occurs more than once in its text."""
