@@ -68,6 +68,8 @@ def text_slices(
         cuts = [*np.flatnonzero(np.diff(slice_numbers, prepend=-1)).tolist(), len(texts)]
         for start, end in zip(cuts, cuts[1:]):
             yield batch[start:end], texts[start:end]
+        # A worker outlives its task, and would otherwise hold on to its peak while the executor needs the memory.
+        pa.default_memory_pool().release_unused()
 
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:
