@@ -26,8 +26,10 @@ from karvan.runtime import concurrently, materialize, task_count
 
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 2_000_000
-# One document in so many is asked which keys are hot. That only balances the work; no result depends on it.
+# One document in so many is asked which keys are hot, that is, hold this part of a task's rows. That only balances
+# the work; no result depends on it.
 HOT_KEY_SAMPLING = 32
+HOT_KEY_LOAD = 1 / 8
 
 _LINK_COLUMNS = "one long, other long, overlap long, similarity double"
 _LINK = pa.schema({"one": pa.int64(), "other": pa.int64(), "overlap": pa.int64(), "similarity": pa.float64()})
@@ -149,8 +151,10 @@ def _trees(profiles: DataFrame, store: Store) -> DataFrame:
     """The ``tree`` or trees of each ``doc_id`` that may have a similar set. A tree is named after a document."""
     key = F.explode("keys").alias("key")
     first_id, uses = F.min("doc_id"), F.count("*")
-    asked = profiles.where(F.xxhash64("doc_id") % HOT_KEY_SAMPLING == 0).select(key).groupBy("key").count()
-    hottest = asked.where(F.col("count") > 2).orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS)
+    asked = profiles.where(F.xxhash64("doc_id") % HOT_KEY_SAMPLING == 0)
+    task_rows = asked.agg(F.sum(F.size("keys"))).scalar() / task_count(profiles.sparkSession)
+    frequent = asked.select(key).groupBy("key").count().where(F.col("count") > HOT_KEY_LOAD * task_rows)
+    hottest = frequent.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS)
     keys, hot_keys = profiles.select("doc_id", key), F.broadcast(store(hottest.select("key")))
 
     # A hot key is counted by partial aggregation and its rows stay where they are. All others take one shuffle.

@@ -76,6 +76,7 @@ def test_the_tree_returns_exactly_the_pairs_within_the_bound():
 )
 def test_groups_equal_brute_force(documents, monkeypatch, similarity, block_sets, sampling):
     monkeypatch.setattr(jaccard_join, "HOT_KEY_SAMPLING", sampling)
+    monkeypatch.setattr(jaccard_join, "HOT_KEY_LOAD", 0.005)
     texts = families(block_sets)
     found = near_duplicate_groups(documents(texts.items()), similarity, block_sets)
     assert_rows(found, expected_groups(texts, similarity))
