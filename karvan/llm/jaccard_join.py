@@ -84,7 +84,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     groups = near_duplicate_groups(docs, similarity)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select(whole_row(), "doc_id").join(firsts, "doc_id", "left_semi")
+    rows = docs.select(whole_row(), "doc_id").join(firsts.hint("shuffle_hash"), "doc_id", "left_semi")
     numbered = rows.withColumn("number", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text"))))
     return restore_row(numbered.where(F.col("number") == 1), {}).union(docs.where(F.col("doc_id").isNull()))
 
