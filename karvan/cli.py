@@ -40,6 +40,7 @@ from karvan.streaming.inbox import read_inbox
 _FEEDS = {feed.batch_type.lower(): feed for feed in FEEDS}
 _STREAM_TABLES = {
     "sales": "sales_fact",
+    "rolling_sales": "sales_fact",
     "distributor_stock": "inventory_fact",
     "ledger": "batch_events",
     "factory_staging": "inventory_fact",
@@ -112,10 +113,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse, day, every = Warehouse(spark, options.warehouse), options.date, options.every
     rows = read_inbox(spark, options.inbox, _STREAM_TABLES[options.name])
     match options.name:
-        case "sales" if not (day and options.data):
+        case "sales" | "rolling_sales" if not (day and options.data):
             raise ConfigurationError("The sales stream needs --date, and --data for the calendar")
         case "sales":
             query = current.stream_sales(rows, _inputs(spark, options)["dim_date"], warehouse, day, every)
+        case "rolling_sales":
+            query = current.stream_rolling_sales(rows, _inputs(spark, options)["dim_date"], warehouse, day, every)
         case "distributor_stock":
             query = current.stream_distributor_stock(rows, warehouse, day, every)
         case "ledger":

@@ -89,6 +89,20 @@ def sales_snapshot_by_day(
     return daily.where("first_sale <= snapshot_date").select("snapshot_date", *PAIR, "sales_mtd", "means.*")
 
 
+def sales_by_period(sales: DataFrame, calendar: DataFrame, through: date) -> DataFrame:
+    """A few sums per pair that give the same snapshots as ``sales``, for ``through`` and for every later date.
+
+    A window starts with a Gregorian month and is summed by Jalali months, so the days up to ``through`` that share
+    both are summed under the first of them. Later days stay apart, and those before the window go. The result can
+    be summed again with more sales, or for a later ``through``.
+    """
+    day, months = F.col("as_of_datetime"), calendar.select("calendar_date", "jalali_yyyymm")
+    dated = join_calendar(sales.where(day >= sales_window_start(through)), "as_of_datetime", months)
+    periods = dated.groupBy(*PAIR, "jalali_yyyymm", F.trunc(day, "month"), F.when(day > through, day))
+    sums = periods.agg(F.min(day).alias("as_of_datetime"), F.sum("sales_qty").alias("sales_qty"))
+    return sums.select(*PAIR, "as_of_datetime", "sales_qty")
+
+
 def _in_window(sales: DataFrame, calendar: DataFrame, month: JalaliMonth, first: date, last: date) -> DataFrame:
     in_window = sales.where(F.col("as_of_datetime").between(first, last))
     return join_calendar(in_window, "as_of_datetime", with_months_back(calendar, month))

@@ -11,11 +11,12 @@ from karvan.operators import extracts
 from karvan.operators.calendar import month_of
 from karvan.operators.inventory import latest_pair_stock
 from karvan.operators.ledger import batch_states
-from karvan.operators.sales import sales_snapshot
+from karvan.operators.sales import sales_by_period, sales_snapshot
 from karvan.schemas import PAIR
 from karvan.sources.warehouse import Warehouse
 from karvan.streaming.sinks import UpsertTable, start_stream
 
+_ROLLING_SALES_TABLE = "cur_sales_by_period"
 _STOCK_TABLE = "cur_distributor_stock"
 
 
@@ -38,9 +39,35 @@ def stream_sales(
     return start_stream(changes, warehouse, name, table.upsert, every)
 
 
+def rolling_sales_snapshot(warehouse: Warehouse, calendar: DataFrame, snapshot_date: date) -> DataFrame:
+    """The sales snapshot from what ``stream_rolling_sales`` has taken, for its last day or any later one."""
+    _refuse_going_back(warehouse, _ROLLING_SALES_TABLE, snapshot_date)
+    sums = warehouse.table(_ROLLING_SALES_TABLE).read()
+    return sales_snapshot(sums, calendar, snapshot_date, month_of(calendar, snapshot_date))
+
+
+def stream_rolling_sales(
+    sales: DataFrame, calendar: DataFrame, warehouse: Warehouse, through: date, every: str | None = None
+) -> StreamingQuery:
+    """Keep the sums behind the sales snapshot current for ``through`` and all later dates, under one checkpoint.
+
+    This is the form for use day after day: unlike ``stream_sales``, it reads no invoice line again for a new date.
+    A restart with a later day lets the table merge more days and forget old months, so an earlier day is refused.
+    """
+    _refuse_going_back(warehouse, _ROLLING_SALES_TABLE, through)
+    lines, summed = extracts.valid_sales(sales), partial(sales_by_period, calendar=calendar, through=through)
+    table = UpsertTable(warehouse.table(_ROLLING_SALES_TABLE), summed)
+    table.prepare(lines, warehouse, "rolling_sales", through=str(through))
+
+    def store(rows: DataFrame, increment: int) -> None:
+        table.upsert(summed(rows), increment)
+
+    return start_stream(lines, warehouse, "rolling_sales", store, every)
+
+
 def current_distributor_stock(warehouse: Warehouse) -> UpsertTable:
     """The table that ``stream_distributor_stock`` keeps, up to the day that it was last started for."""
-    return _stock_through(warehouse, _last_through(warehouse) or date.max)
+    return _stock_through(warehouse, _last_through(warehouse, _STOCK_TABLE) or date.max)
 
 
 def stream_distributor_stock(
@@ -53,8 +80,7 @@ def stream_distributor_stock(
     earlier day is refused.
     """
     through = through or date.max
-    if through < (_last_through(warehouse) or date.min):
-        raise ConfigurationError(f"The stock table has moved past {through}; only a new warehouse can go back")
+    _refuse_going_back(warehouse, _STOCK_TABLE, through)
     stock = extracts.distributor_stock(inventory).select(*PAIR, "as_of_datetime", "on_hand_qty")
     dated, table = stock.where("as_of_datetime is not null"), _stock_through(warehouse, through)
     table.prepare(dated, warehouse, "distributor_stock", through=str(through))
@@ -70,11 +96,16 @@ def _stock_through(warehouse: Warehouse, day: date) -> UpsertTable:
     return UpsertTable(warehouse.table(_STOCK_TABLE), combine, f"as_of_datetime <= date'{day}'")
 
 
-def _last_through(warehouse: Warehouse) -> date | None:
-    noted = warehouse.table(_STOCK_TABLE).version().notes.get("through")
+def _last_through(warehouse: Warehouse, table: str) -> date | None:
+    noted = warehouse.table(table).version().notes.get("through")
     return noted and date.fromisoformat(noted)
 
 
+def _refuse_going_back(warehouse: Warehouse, table: str, day: date) -> None:
+    if day < (_last_through(warehouse, table) or date.min):
+        raise ConfigurationError(f"{table} has moved past {day}; only a new warehouse can go back")
+
+
 def current_ledger(warehouse: Warehouse) -> UpsertTable:
     """The table that ``stream_ledger`` keeps."""
     return UpsertTable.latest_per_key(warehouse.table("cur_ledger"), ["batch_id"])

@@ -75,6 +75,27 @@ def test_late_sales_change_the_averages(spark, tiny_dir, calendar, warehouse, de
     assert_rows(current.current_sales(warehouse, DAY).read(), rows_of(expected))
 
 
+def test_rolling_sales_serve_later_dates_without_reading_a_line_again(
+    spark, tiny_dir, calendar, warehouse, deliver, monkeypatch
+):
+    def start(lines):
+        return current.stream_rolling_sales(lines, calendar, warehouse, next(days))
+
+    # The day moves on at every start, also between a crash and its restart, and into a new month of each calendar.
+    days = iter([date(2025, 5, 20), date(2025, 5, 23), date(2025, 6, 1), date(2025, 6, 2)])
+    monkeypatch.setattr(sinks, "MAX_PARTS", 1)
+    deliver("sales_fact", newest_first(tiny_dir, "sales_fact"), start)
+    assert warehouse.table("cur_sales_by_period").version().notes["increment"] == 1
+
+    lines = extracts.valid_sales(ParquetFolder(spark, tiny_dir)["sales_fact"])
+    for day in (date(2025, 6, 2), DAY, date(2025, 7, 1)):
+        expected = rows_of(sales_snapshot(lines, calendar, day, month_of(calendar, day)))
+        assert expected
+        assert_rows(current.rolling_sales_snapshot(warehouse, calendar, day), expected)
+    with pytest.raises(ConfigurationError, match="past"):
+        current.rolling_sales_snapshot(warehouse, calendar, date(2025, 6, 1))
+
+
 def test_late_stock_adds_to_its_day_and_older_stock_changes_nothing(frame, warehouse, deliver, monkeypatch):
     def stock(*rows):
         dated = [(None, 7, 1, key, "a", day and date(2025, 6, day), qty, STOCK_STATUSES[0]) for key, day, qty in rows]
