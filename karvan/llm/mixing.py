@@ -7,7 +7,7 @@ as far as the sources' targets allow.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from fractions import Fraction
 from itertools import cycle
 
@@ -25,6 +25,7 @@ from karvan.runtime import materialize
 MAX_CELLS = 250_000
 MAX_STRATA = 1_000
 ROUNDING_GROUP_DOCS = 256
+MAX_HELD_DOCS = 4 * ROUNDING_GROUP_DOCS
 MAX_EVALUATIONS = 200
 TOLERANCE = 1e-6
 # A stratum may miss its share by this fraction for each unit of its tilt, so no target is ever out of reach.
@@ -59,7 +60,8 @@ def mix_sources(
     The sources share ``volume`` times the corpus by their weights, as ``source_targets`` tells. ``size`` defaults
     to the words of ``text``. ``stratum`` names a column whose shares should stay, and ``prior`` is a preference
     within a source, such as a quality score. A mix is a setting with one weight per source, so sources times
-    strata may number ``MAX_CELLS`` at most. The result doesn't depend on how the rows are partitioned.
+    strata may number ``MAX_CELLS`` at most. The result doesn't depend on how the rows are partitioned, except in a
+    group that repeats of one row swell beyond ``MAX_HELD_DOCS``: that is rounded in portions, as it arrives.
 
     Every row comes back once, repeated rows and null ids too. Null is a source and a stratum like any other, a
     source without a weight is left out of the mix, and a null prior is 1. Documents without words get no copies.
@@ -80,7 +82,8 @@ def mix_sources(
     balance = _Balance(materialize(masses), weights, volume, max_copies)
     rated = balance.with_rates(rows, balance.solve(), **balance.source_facts())
 
-    lot = F.xxhash64("row.doc_id", "size", F.lit(seed))
+    in_place_of_id = F.when(F.isnull("row.doc_id"), F.col("row").cast("string"))
+    lot = F.xxhash64("row.doc_id", in_place_of_id, "size", F.lit(seed))
     dealt = rated.select(
         *("row", "size", "source_size", "target", "rate", "source"),
         F.pmod(lot, F.col("groups")).alias("group"),
@@ -218,9 +221,21 @@ def _numbered(column: pa.ChunkedArray) -> tuple[list[Source], np.ndarray]:
     return distinct, np.array([numbers[value] for value in values], np.int64)
 
 
-def _round_group(group: pa.Table) -> pa.Table:
-    copies = round_rates(*(group[name].to_numpy() for name in ("size", "rate", "draw")))
-    return group.append_column("copies", pa.array(copies))
+def _round_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for portion in _portions(batches):
+        copies = round_rates(*(portion[name].to_numpy() for name in ("size", "rate", "draw")))
+        yield from portion.append_column("copies", pa.array(copies)).to_batches()
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= MAX_HELD_DOCS:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def round_rates(sizes: np.ndarray, rates: np.ndarray, draws: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError
-from karvan.llm import queries
+from karvan.llm import mixing, queries
 from karvan.llm.mixing import mix_sources, repeat_documents, repeating_weights, round_rates, source_targets
 from tests.comparing import assert_rows
 from tests.llm import plain
@@ -70,6 +70,20 @@ def test_rounding_is_close_in_sum_and_fair_to_every_length():
     assert copies.reshape(300, 4, 50).mean(axis=(0, 2)) == pytest.approx(1.3, abs=0.03)
 
 
+@pytest.mark.parametrize(("doc_id", "most_held"), [("bigint(null)", 400), ("7L", 11_024)])
+def test_rows_that_no_id_tells_apart_are_never_held_at_once(spark, monkeypatch, doc_id, most_held):
+    def bounded(sizes, rates, draws):
+        if len(sizes) > most_held:
+            raise MemoryError(f"{len(sizes)} documents at once")
+        return round_rates(sizes, rates, draws)
+
+    monkeypatch.setattr(mixing, "round_rates", bounded)
+    docs = spark.range(40_000).selectExpr(f"{doc_id} AS doc_id", "'web' AS source", "'a b ' || id AS text")
+    totals = mix_sources(docs, {"web": 1}, volume=1.25).agg(F.count("*"), F.sum("copies")).first()
+    assert totals[0] == 40_000
+    assert totals[1] == pytest.approx(50_000, rel=1e-3)
+
+
 def test_odd_rows_and_empty_table(odd_documents, documents):
     mixed = mix_sources(odd_documents, **queries.MIX)
     expected = [(row[0], len(plain.words_of(row[1])), "theirs") for row in ODD_ROWS]
