@@ -51,7 +51,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table for work that is heavy per row. A small one in too few files for the cores is first dealt out to them."""
     tables, cores = ParquetFolder(spark, data_dir), spark.sparkContext.defaultParallelism
     table = tables[name]
-    if 2 * len(table.inputFiles()) < cores and Location(spark, tables.path(name)).total_bytes() < SMALL_TABLE_BYTES:
+    if Location(spark, tables.path(name)).total_bytes() < SMALL_TABLE_BYTES and 2 * len(table.inputFiles()) < cores:
         return table.repartition(cores, table.columns[0])
     return table
 
