@@ -5,6 +5,8 @@ with the ``documents`` and ``labels`` tables. All stages but the last return the
 drop any others. Each accepts nulls in any column, repeated rows and an empty table, as its operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +14,18 @@ from karvan.llm import queries
 from karvan.llm.jaccard_join import drop_near_duplicates
 from karvan.llm.line_dedup import remove_boilerplate
 from karvan.llm.mixing import mix_sources, repeat_documents
-from karvan.llm.packing import pack_pieces
+from karvan.llm.packing import assemble_sequences, pack_pieces
 from karvan.llm.quality import judge_quality
 from karvan.llm.shingles import Similarity
 from karvan.llm.texts import WORD
 from karvan.llm.tokens import token_pieces
-from karvan.runtime import materialize
+from karvan.runtime import build_session
+from karvan.sources.files import Location
+from karvan.sources.inputs import ParquetFolder
+from karvan.sources.warehouse import Warehouse
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+ID_BYTES = 2
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +55,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each copy, with its 16-bit ``ids``, its ``sequence_id`` and its ``offset`` there."""
-    pieces = token_pieces(docs, queries.tokenizer_file(), queries.SEQUENCE_TOKENS, id_bytes=2)
+    pieces = token_pieces(docs, queries.tokenizer_file(), queries.SEQUENCE_TOKENS, id_bytes=ID_BYTES)
     return pack_pieces(pieces, queries.SEQUENCE_TOKENS)
 
 
@@ -62,9 +68,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is written to shared scratch space and read from there."""
+def run(spark: SparkSession, sf_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each one's result is written as Parquet, counted, and read from there.
+
+    The results lie in shared scratch space, or else in ``warehouse_dir``. A later run there goes on after the last
+    stage that finished, unless the input tables have changed their place or their size.
+    """
+    warehouse, paths = Warehouse(spark, warehouse_dir), map(ParquetFolder(spark, sf_dir).path, ("documents", "labels"))
+    origin = {path: Location(spark, path).total_bytes() for path in paths}
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = warehouse.table(name)
+        if result.version().notes.get("origin") != origin:
+            result.write_report(rows=result.replace(stage(spark, docs, sf_dir), _row_count, origin=origin))
+        docs, origin = result.read(), origin | {name: result.version().parts}
     return docs
+
+
+def _row_count(stored: DataFrame) -> int:
+    return stored.count()
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Turn a folder's documents into padded training sequences. A run that was stopped can be started again."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--warehouse", help="where to keep each stage's result for a restart")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    pieces = run(build_session(), options.data, options.warehouse)
+    assemble_sequences(pieces, queries.SEQUENCE_TOKENS, id_bytes=ID_BYTES).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
