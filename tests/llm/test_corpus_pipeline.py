@@ -1,7 +1,9 @@
 """Each stage's decisions take effect, on planted cases, odd rows and the sample."""
 
 from collections import Counter
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
@@ -56,6 +58,32 @@ def test_dying_tasks_and_another_partitioning_change_no_result(spark, tiny_dir,
     assert_rows(stage(spark, flaky, tiny_dir), rows_of(stage(spark, docs, tiny_dir)))
 
 
-def test_the_whole_run_fills_its_sequences(spark, tiny_dir):
-    pieces = corpus_pipeline.run(spark, tiny_dir).collect()
+def test_the_whole_run_fills_its_sequences_and_the_command_writes_them(spark, tiny_dir, tmp_path):
+    pieces = corpus_pipeline.run(spark, tiny_dir, f"{tmp_path}/stages").collect()
     assert sum(row.length for row in pieces) > 0.97 * 1024 * len({row.sequence_id for row in pieces})
+
+    corpus_pipeline.main([f"--data={tiny_dir}", f"--warehouse={tmp_path}/stages", f"--output={tmp_path}/sequences"])
+    written = [(row["sequence_id"], len(row["ids"])) for row in pq.read_table(tmp_path / "sequences").to_pylist()]
+    assert sorted(written) == sorted({(row.sequence_id, 2048) for row in pieces})
+
+
+def test_a_restart_skips_finished_stages_until_the_input_changes(spark, documents, tmp_path, monkeypatch):
+    def stage(name, spark, docs, sf_dir):
+        started.append(name)
+        return docs.where("raise_error('made-up crash') IS NULL" if len(started) == 2 else "doc_id > 0")
+
+    def run():
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages").select("doc_id")
+
+    started = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in "abc"])
+    documents([(0, "zero"), (1, "one")]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(1).write.parquet(f"{tmp_path}/labels.parquet")
+    with pytest.raises(Exception, match="made-up crash"):
+        run()
+    for _ in range(2):
+        assert_rows(run(), [(1,)])
+        assert started == list("abbc")
+    documents([(2, "two")]).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    assert_rows(run(), [(1,), (2,)])
+    assert started == list("abbcabc")
