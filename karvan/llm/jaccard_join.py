@@ -26,6 +26,8 @@ from karvan.runtime import concurrently, materialize, task_count
 
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 2_000_000
+# One set in so many of a split tree sits in a second block too.
+SETS_PER_BRIDGE = 16
 # One document in so many is asked which keys are hot, that is, hold this part of a task's rows. That only balances
 # the work; no result depends on it.
 HOT_KEY_SAMPLING = 32
@@ -50,8 +52,7 @@ def near_duplicate_groups(
     """
     with work_tables(docs.sparkSession) as store:
         forest = _Forest(docs, similarity, block_sets, store)
-        in_blocks = forest.members.withColumn("block", _block_among(F.col("sets")))
-        links = forest.links(in_blocks.withColumn("partner", F.col("block"))).select("one", "other")
+        links = forest.links(_bridged_blocks(forest.members)).select("one", "other")
         if forest.has_split_trees:
             known = connected_components(links)
             more = forest.links(_unsettled_tiles(forest.members.where(_is_split()), known))
@@ -183,6 +184,14 @@ def _block_among(sets: Column) -> Column:
     return F.pmod(F.xxhash64("tree", "doc_id"), _blocks_for(sets))
 
 
+def _bridged_blocks(members: DataFrame) -> DataFrame:
+    """Each block as a tile of its own. The few sets that sit in two connect a group of copies across all blocks."""
+    lot, own = F.xxhash64("doc_id", "tree"), _block_among(F.col("sets"))
+    second = F.when(lot % SETS_PER_BRIDGE == 0, F.pmod(F.xxhash64(lot), _blocks_for(F.col("sets")))).otherwise(own)
+    in_blocks = members.withColumn("block", F.explode(F.array_distinct(F.array(own, second))))
+    return in_blocks.withColumn("partner", F.col("block"))
+
+
 def _unsettled_tiles(members: DataFrame, known: DataFrame) -> DataFrame:
     """Block split trees anew, their largest known component apart from the rest. Its blocks needn't meet."""
     labelled = members.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -82,6 +82,21 @@ def test_groups_equal_brute_force(documents, monkeypatch, similarity, block_sets
     assert_rows(found, expected_groups(texts, similarity))
 
 
+def test_close_copies_in_a_single_tree_cost_about_their_rows(documents, monkeypatch):
+    def counting(forest, tiles):
+        sent.append(tiles.count())
+        return links(forest, tiles)
+
+    sent, links = [], jaccard_join._Forest.links
+    monkeypatch.setattr(jaccard_join._Forest, "links", counting)
+    # The original has the smallest id and every shared key, so it names the only tree.
+    original = prose(1, 80)
+    docs = documents([(0, original), *((number, f"{original} visit{number}") for number in range(1, 3000))])
+    groups = near_duplicate_groups(docs, Similarity(3, 90), block_sets=128)
+    assert_rows(groups.groupBy("component_id").count(), [(0, 3000)])
+    assert sum(sent) < 1.2 * 3000
+
+
 def test_pairs_equal_brute_force(documents):
     texts = families(0)
     sets = {doc_id: plain.shingles(text, 5) for doc_id, text in texts.items()}
