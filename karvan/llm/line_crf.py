@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from karvan.llm.texts import owners_of, starts_of
+from karvan.llm.texts import starts_of
 
 BOILERPLATE, CONTENT = 0, 1
 PENALTY = 0.05
@@ -43,23 +43,33 @@ class LineCrf:
         return labels
 
     def loss(self, features: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-        """The labels' negative log likelihood and its gradient, by the forward-backward algorithm."""
-        emissions = self.emissions(features)
-        forward, backward = emissions.copy(), np.zeros_like(emissions)
+        """The labels' negative log likelihood and its gradient, by the forward-backward algorithm.
+
+        With two labels, one number per line is enough: its log odds of content going forward, and its probability of
+        content coming back.
+        """
+        scores = self.emissions(features)[:, CONTENT]
+        odds, arrivals = scores.copy(), []
         for rows in _steps(lengths):
-            forward[rows] += np.logaddexp.reduce(forward[rows - 1, :, None] + self.transitions, axis=1)
-        for rows in _steps(lengths, backwards=True):
-            onward = (emissions[rows] + backward[rows])[:, None, :]
-            backward[rows - 1] = np.logaddexp.reduce(self.transitions + onward, axis=2)
-        log_totals = np.logaddexp.reduce(forward[np.cumsum(lengths) - 1], axis=1)
-        backward -= log_totals[owners_of(lengths), None]
+            from_content = odds[rows - 1] + self.transitions[CONTENT, :, None]
+            from_either = np.logaddexp(from_content, self.transitions[BOILERPLATE, :, None])
+            odds[rows] += from_either[CONTENT] - from_either[BOILERPLATE]
+            arrivals.append((rows, np.exp(from_content - from_either), from_either[BOILERPLATE].sum()))
+
+        last, chances, expected = np.cumsum(lengths) - 1, np.empty(len(features)), np.zeros((2, 2))
+        closing = np.logaddexp(odds[last], 0)
+        chances[last], log_total = np.exp(odds[last] - closing), closing.sum()
+        for rows, after_content, log_scale in reversed(arrivals):
+            here = np.stack([1 - chances[rows], chances[rows]])
+            pairs = np.stack([here * (1 - after_content), here * after_content])
+            chances[rows - 1] = pairs[CONTENT].sum(axis=0)
+            expected += pairs.sum(axis=2)
+            log_total += log_scale
 
         later = np.delete(np.arange(len(features)), starts_of(lengths))
-        expected = np.exp(forward[later - 1, :, None] + self.transitions + (emissions + backward)[later, None, :])
         observed = np.bincount(2 * labels[later - 1] + labels[later], minlength=4)
-        value = log_totals.sum() - emissions[labels == CONTENT].sum() - observed @ self.transitions.ravel()
-        by_weight = np.einsum("i,ij->j", np.exp(forward + backward)[:, CONTENT] - labels, features)
-        return value, np.append(by_weight, expected.sum(axis=0).ravel() - observed)
+        value = log_total - scores[labels == CONTENT].sum() - observed @ self.transitions.ravel()
+        return value, np.append(np.einsum("i,ij->j", chances - labels, features), expected.ravel() - observed)
 
 
 def _steps(lengths: np.ndarray, backwards: bool = False) -> Iterator[np.ndarray]:
