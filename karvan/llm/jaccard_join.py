@@ -28,6 +28,8 @@ BLOCK_SETS = 512
 BLOCK_SHINGLES = 2_000_000
 # One set in so many of a split tree sits in a second block too.
 SETS_PER_BRIDGE = 16
+# With more blocks than this outside a tree's largest party, counting its shingles costs less than its tiles.
+CROWDED_BLOCKS = 3
 # One document in so many is asked which keys are hot, that is, hold this part of a task's rows. That only balances
 # the work; no result depends on it.
 HOT_KEY_SAMPLING = 32
@@ -55,7 +57,8 @@ def near_duplicate_groups(
         links = forest.links(_bridged_blocks(forest.members)).select("one", "other")
         if forest.has_split_trees:
             known = connected_components(links)
-            more = forest.links(_unsettled_tiles(forest.members.where(_is_split()), known))
+            unsettled = _unsettled_members(forest.members.where(_is_split()), known, similarity.percent, store)
+            more = forest.links(_unsettled_tiles(unsettled))
             links = known.toDF("one", "other").unionByName(more.select("one", "other"))
 
         components = connected_components(links.unionByName(forest.copies.select("one", "other")))
@@ -192,21 +195,68 @@ def _bridged_blocks(members: DataFrame) -> DataFrame:
     return in_blocks.withColumn("partner", F.col("block"))
 
 
-def _unsettled_tiles(members: DataFrame, known: DataFrame) -> DataFrame:
-    """Block split trees anew, their largest known component apart from the rest. Its blocks needn't meet."""
+def _unsettled_members(members: DataFrame, known: DataFrame, percent: int, store: Store) -> DataFrame:
+    """The sets that may yet link two known components, with their tree's ``largest`` party and its size in ``uses``.
+
+    The sets of one ``party`` needn't meet. It is their known component, unless ``_within_reach`` finds a wider one.
+    """
     labelled = members.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    largest = (
-        labelled.groupBy("tree", "component_id")
-        .count()
-        .groupBy("tree")
-        .agg(F.max(F.struct("count", "component_id")).alias("largest"), F.sum("count").alias("uses"))
+    labelled = labelled.withColumns(dict.fromkeys(["component_id", "party"], F.coalesce("component_id", "doc_id")))
+    trees = store(_unsettled_trees(labelled))
+    if not trees.where("is_crowded").isEmpty():
+        rows = store(_in_trees(labelled, trees))
+        crowded, others = (rows.where(F.col("is_crowded") == flag).select(labelled.columns) for flag in (True, False))
+        labelled = _within_reach(crowded, percent, store).unionByName(others)
+        trees = store(_unsettled_trees(labelled))
+    return _in_trees(labelled, trees)
+
+
+def _unsettled_trees(labelled: DataFrame) -> DataFrame:
+    parties = labelled.groupBy("tree", "block_sets", "party").count().groupBy("tree", "block_sets")
+    trees = parties.agg(F.max(F.struct("count", "party")).alias("largest"), F.sum("count").alias("uses"))
+    outside = F.col("uses") - F.col("largest.count")
+    is_crowded = outside > CROWDED_BLOCKS * F.col("block_sets")
+    return trees.where(outside > 0).select("tree", "largest", "uses", is_crowded.alias("is_crowded"))
+
+
+def _in_trees(members: DataFrame, trees: DataFrame) -> DataFrame:
+    return look_up(members, trees, "tree", "uses", "doc_id").where(F.col("uses").isNotNull())
+
+
+def _within_reach(members: DataFrame, percent: int, store: Store) -> DataFrame:
+    """Rule out pairs from different components by counting shingles, without comparing any two sets.
+
+    Only shingles that are ``common`` to several components can be in such a pair's overlap. A set with too many
+    others links with nothing new, and is left out. One with over half that many links only with a set that has
+    fewer, so all such sets make one party, null. That settles the pages of one template, and large groups of
+    copies that resemble each other, at about the cost of their rows.
+    """
+    named = members.withColumn("set_id", F.xxhash64("doc_id", "shingles"))
+    shingle = F.explode(F.arrow_udf(_unpack_sets, "array<long>")("shingles"))
+    elements = store(named.select("set_id", "component_id", "shingles").distinct()).withColumn("shingle", shingle)
+    is_common = F.min("component_id") < F.max("component_id")
+    spread = elements.groupBy("shingle").agg(F.count("*").alias("uses"), is_common.alias("is_common"))
+    shared = store(spread.where("is_common").select("shingle", "uses"))
+    marked = look_up(elements.select("set_id", "shingle"), shared, "shingle", "uses", "set_id")
+
+    common, size = F.count("uses"), F.count("*")
+    reach = marked.groupBy("set_id").agg(
+        is_similar(common, size, common, percent).alias("may_link"),
+        is_similar(common, size, size, percent).alias("may_link_its_like"),
     )
-    unsettled = materialize(largest.where(F.col("largest.count") < F.col("uses")))
-    rows = look_up(labelled, unsettled, "tree", "uses", "doc_id").where(F.col("uses").isNotNull())
+    reached = named.join(reach.where("may_link"), "set_id")
+    party = F.when(F.col("may_link_its_like"), F.col("party"))
+    return store(reached.withColumn("party", party).select(members.columns))
+
+
+def _unpack_sets(sets: pa.Array) -> pa.Array:
+    return pa.array([np.frombuffer(shingles, np.int64) for shingles in sets.to_pylist()], pa.list_(pa.int64()))
+
 
+def _unsettled_tiles(rows: DataFrame) -> DataFrame:
+    """Block split trees anew, their largest party apart from the rest. Its blocks needn't meet."""
     inside, outside = F.col("largest.count"), F.col("uses") - F.col("largest.count")
-    is_inside = F.col("component_id") == F.col("largest.component_id")
+    is_inside = F.col("party").eqNullSafe(F.col("largest.party"))
     block = F.when(is_inside, _blocks_for(outside) + _block_among(inside)).otherwise(_block_among(outside))
     partners = _blocks_for(outside) + F.when(is_inside, 0).otherwise(_blocks_for(inside))
     return rows.withColumn("block", block).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))

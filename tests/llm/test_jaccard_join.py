@@ -82,13 +82,20 @@ def test_groups_equal_brute_force(documents, monkeypatch, similarity, block_sets
     assert_rows(found, expected_groups(texts, similarity))
 
 
-def test_close_copies_in_a_single_tree_cost_about_their_rows(documents, monkeypatch):
+@pytest.fixture
+def sent(monkeypatch) -> list[int]:
+    """How many sets each pass of a join sends to its tiles."""
+
     def counting(forest, tiles):
-        sent.append(tiles.count())
+        counts.append(tiles.count())
         return links(forest, tiles)
 
-    sent, links = [], jaccard_join._Forest.links
+    counts, links = [], jaccard_join._Forest.links
     monkeypatch.setattr(jaccard_join._Forest, "links", counting)
+    return counts
+
+
+def test_close_copies_in_a_single_tree_cost_about_their_rows(documents, sent):
     # The original has the smallest id and every shared key, so it names the only tree.
     original = prose(1, 80)
     docs = documents([(0, original), *((number, f"{original} visit{number}") for number in range(1, 3000))])
@@ -97,6 +104,34 @@ def test_close_copies_in_a_single_tree_cost_about_their_rows(documents, monkeypa
     assert sum(sent) < 1.2 * 3000
 
 
+def test_pages_of_one_template_are_not_all_compared(documents, sent):
+    # Pages share 84% of their shingles. Only the last twenty are near copies, each of one early page.
+    pages = [f"{prose(-1, 130)} " + " ".join(f"w{number}x{word}" for word in range(12)) for number in range(2000)]
+    docs = documents(enumerate([*pages, *(f"{page} more" for page in pages[:20])]))
+    groups = near_duplicate_groups(docs, Similarity(3, 90), block_sets=64)
+    assert_rows(groups.select("doc_id", "component_id"), [(number, number % 2000) for number in range(2020)])
+    # Each page meets the forty near copies once. Meeting all other pages would take 27 times the first pass.
+    assert sent[1] < 2 * sent[0]
+
+
+def test_pages_still_find_their_bare_template(documents, monkeypatch):
+    # A page links with the template alone, and only if it adds at most 10 shingles to the template's 90.
+    monkeypatch.setattr(jaccard_join, "CROWDED_BLOCKS", 0)
+    tails = [" ".join(f"w{number}x{word}" for word in range(6 + number % 6)) for number in range(300)]
+    texts = dict(enumerate(f"{prose(-1, 92)} {tail}" for tail in [*tails, ""]))
+    found = near_duplicate_groups(documents(texts.items()), Similarity(3, 90), block_sets=16)
+    assert_rows(found, expected_groups(texts, Similarity(3, 90)))
+    assert found.where("component_id = 0").count() == 251
+
+
+def test_large_groups_that_resemble_each_other_are_not_all_compared(documents, sent):
+    editions = [f"{prose(1, 130)} {prose(edition, 12)}" for edition in (2, 3, 4)]
+    docs = documents((number, f"{editions[number % 3]} visit{number}") for number in range(3000))
+    groups = near_duplicate_groups(docs, Similarity(3, 90), block_sets=256)
+    assert_rows(groups.select("doc_id", "component_id"), [(number, number % 3) for number in range(3000)])
+    assert sent[1] < sent[0] / 10
+
+
 def test_pairs_equal_brute_force(documents):
     texts = families(0)
     sets = {doc_id: plain.shingles(text, 5) for doc_id, text in texts.items()}
