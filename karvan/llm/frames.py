@@ -1,4 +1,4 @@
-"""Joins that stay even under hot keys, work tables, and a way to carry a caller's columns past an operator's own."""
+"""Joins and ranks that stay even under hot keys, work tables, and a way to carry a caller's columns through."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -6,13 +6,16 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
+from pyspark.sql.window import Window
 
-from karvan.runtime import scratch_path, write_parquet
+from karvan.runtime import materialize, scratch_path, task_count, write_parquet
 from karvan.sources.files import OwnLocation
 
 MAX_BROADCAST_ENTRIES = 500_000
 MAX_HOT_KEYS = 4096
 MIN_HOT_ROWS = 64
+# A group of up to this many rows is never worth splitting.
+SMALL_GROUP_ROWS = 1024
 
 
 @contextmanager
@@ -64,6 +67,43 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str, spread_by: s
     )
 
 
+def task_rows(spark: SparkSession, total_rows: int) -> float:
+    """A task's fair share of some rows. A group with more is hot."""
+    return max(SMALL_GROUP_ROWS, total_rows / task_count(spark))
+
+
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` with more than ``SMALL_GROUP_ROWS`` rows, or the ``MAX_HOT_KEYS`` commonest of them."""
+    counted = rows.groupBy(key).count().where(F.col("count") > SMALL_GROUP_ROWS)
+    return counted.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key)
+
+
+def number_hot_rows(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """Add each row's ``number`` within its ``key``, gapless from 0, for a few keys that are too large for a window.
+
+    The rows are sorted into one run per task, by ``order`` and then by a hash of their content, and even equal rows
+    are shared among the runs. Only one offset per run and key is broadcast. No key may be null.
+    """
+    content = F.xxhash64(F.struct("*").cast("string")).alias("_content")
+    told_apart = materialize(rows.select("*", content, F.monotonically_increasing_id().alias("_place")))
+    ordering = [key, *order, "_content", "_place"]
+    runs = told_apart.repartitionByRange(task_count(rows.sparkSession), *ordering).sortWithinPartitions(*ordering)
+    runs = materialize(runs.withColumns({"_run": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+
+    extents = runs.groupBy(key, "_run").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+    earlier = F.sum("_rows").over(Window.partitionBy(key).orderBy("_run")) - F.col("_rows")
+    offsets = extents.select(key, "_run", (earlier - F.col("_first")).alias("_offset"))
+    number = (F.col("_place") + F.col("_offset")).alias("number")
+    return runs.join(F.broadcast(offsets), [key, "_run"]).select(*rows.columns, number)
+
+
+def redraw_hot_lots(rows: DataFrame) -> DataFrame:
+    """Where very many rows drew the same hash as their ``lot``, as repeats of one row do, give each its own."""
+    hot = F.broadcast(materialize(hot_keys(rows, "lot")))
+    redrawn = number_hot_rows(rows.join(hot, "lot", "left_semi"), "lot").withColumn("lot", F.xxhash64("lot", "number"))
+    return rows.join(hot, "lot", "left_anti").unionByName(redrawn.drop("number"))
+
+
 def broadcast_if_few(narrow: DataFrame, entries: int) -> DataFrame:
     """Broadcast a table of up to ``MAX_BROADCAST_ENTRIES`` ids and the like, which spares wide rows a shuffle.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from karvan.errors import ConfigurationError
-from karvan.llm.frames import by_name, restore_row, whole_row
+from karvan.llm.frames import by_name, hot_keys, redraw_hot_lots, restore_row, whole_row
 from karvan.llm.texts import word_count
 from karvan.runtime import materialize
 
@@ -61,7 +61,8 @@ def mix_sources(
     to the words of ``text``. ``stratum`` names a column whose shares should stay, and ``prior`` is a preference
     within a source, such as a quality score. A mix is a setting with one weight per source, so sources times
     strata may number ``MAX_CELLS`` at most. The result doesn't depend on how the rows are partitioned, except in a
-    group that repeats of one row swell beyond ``MAX_HELD_DOCS``: that is rounded in portions, as it arrives.
+    group that repeated rows swell beyond ``MAX_HELD_DOCS``: that is rounded in portions, as it arrives. A row that
+    repeats more often than that is spread over all the groups of its source.
 
     Every row comes back once, repeated rows and null ids too. Null is a source and a stratum like any other, a
     source without a weight is left out of the mix, and a null prior is 1. Documents without words get no copies.
@@ -83,11 +84,13 @@ def mix_sources(
     rated = balance.with_rates(rows, balance.solve(), **balance.source_facts())
 
     in_place_of_id = F.when(F.isnull("row.doc_id"), F.col("row").cast("string"))
-    lot = F.xxhash64("row.doc_id", in_place_of_id, "size", F.lit(seed))
-    dealt = rated.select(
+    drawn = rated.withColumn("lot", F.xxhash64("row.doc_id", in_place_of_id, "size", F.lit(seed)))
+    if not hot_keys(docs, "doc_id").isEmpty():
+        drawn = redraw_hot_lots(drawn)
+    dealt = drawn.select(
         *("row", "size", "source_size", "target", "rate", "source"),
-        F.pmod(lot, F.col("groups")).alias("group"),
-        (F.shiftrightunsigned(F.xxhash64(lot), 11) / 2**53).alias("draw"),
+        F.pmod("lot", "groups").alias("group"),
+        (F.shiftrightunsigned(F.xxhash64("lot"), 11) / 2**53).alias("draw"),
     )
     rounded_type = StructType(list(dealt.schema)).add("copies", "long")
     rounded = dealt.groupBy("source", "group").applyInArrow(_round_group, rounded_type)

@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from karvan.errors import ConfigurationError
 from karvan.llm.cutting_stock import Pattern, plan_patterns
-from karvan.llm.frames import by_name, restore_row, whole_row
+from karvan.llm.frames import by_name, redraw_hot_lots, restore_row, task_rows, whole_row
 from karvan.runtime import materialize, report_frame
 
 LENGTH_CLASSES = 256
@@ -44,23 +44,22 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_classes: int = LENGTH_C
     narrow = stored.select("piece", "row.doc_id", "row.start", "row.length").withColumns(
         {
             "length_class": F.when(F.col("length").between(1, capacity), length_class).otherwise(0).cast("int"),
-            "salt": F.pmod(F.xxhash64("doc_id", "start", F.when(F.isnull("doc_id"), F.col("piece"))), F.lit(SALTS)),
+            "lot": F.xxhash64("doc_id", "start", F.when(F.isnull("doc_id"), F.col("piece"))),
         }
     )
 
-    counted = narrow.groupBy("length_class", "salt").count().toArrow()
-    cell = counted["length_class"].to_numpy(), counted["salt"].to_numpy()
-    histogram = np.zeros((classes + 1, SALTS), np.int64)
-    histogram[cell] = counted["count"].to_numpy()
+    salted, histogram = _salted(narrow, classes)
     if misfits := histogram[0].sum():
         raise ConfigurationError(f"{misfits} pieces have no length from 1 to {capacity}")
+    if histogram.max() > task_rows(spark, histogram.sum()):
+        salted, histogram = _salted(redraw_hot_lots(narrow), classes)
 
     # Most pieces may have one length. Each of its salts is ranked apart, from the count of the salts before it.
     earlier = enumerate((np.cumsum(histogram, axis=1) - histogram).tolist())
     bases = [{"length_class": number, "earlier": counts} for number, counts in earlier]
     in_salt = Window.partitionBy("length_class", "salt").orderBy("doc_id", "start", "length", "piece")
     ranked = (
-        narrow.withColumn("rank", F.row_number().over(in_salt) - 1)
+        salted.withColumn("rank", F.row_number().over(in_salt) - 1)
         .join(F.broadcast(report_frame(spark, bases, "length_class int, earlier array<long>")), "length_class")
         .withColumn("rank", F.col("earlier")[F.col("salt").cast("int")] + F.col("rank"))
     )
@@ -76,6 +75,15 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_classes: int = LENGTH_C
     return restore_row(stored.join(placed.hint("shuffle_hash"), "piece"), by_name(["sequence_id", "offset"]))
 
 
+def _salted(pieces: DataFrame, classes: int) -> tuple[DataFrame, np.ndarray]:
+    """The pieces with the ``salt`` that their lot gives, and their numbers by length class and salt."""
+    salted = pieces.withColumn("salt", F.pmod("lot", F.lit(SALTS)))
+    counted = salted.groupBy("length_class", "salt").count().toArrow()
+    histogram = np.zeros((classes + 1, SALTS), np.int64)
+    histogram[counted["length_class"].to_numpy(), counted["salt"].to_numpy()] = counted["count"].to_numpy()
+    return salted, histogram
+
+
 def _places(plan: list[tuple[Pattern, int]]) -> list[dict]:
     """For each place in each pattern, the run of ranks that fills it, one rank for each use of the pattern."""
     places, ranks_taken, first_sequence = [], Counter(), 0

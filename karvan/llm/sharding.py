@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from karvan.errors import ConfigurationError
-from karvan.llm.frames import restore_row, whole_row
+from karvan.llm.frames import number_hot_rows, restore_row, task_rows, whole_row
 from karvan.sources.files import Location
 
 SLOTS = 8192
@@ -71,10 +71,10 @@ def assign_shards(
     if it still has ``shards`` shards within ``tolerance`` of each other; otherwise it is edited and saved as the
     next version. ``slots`` applies to the first version only. ``records`` is read twice and must be repeatable.
 
-    Every row comes back once, repeated rows too, at positions of their own. Rows with equal keys share a slot;
-    those with a null key are spread by their other columns. A null size counts as zero, and a very long record
-    may get a shard to itself. An empty table gives an even map and no rows. Input columns with the added names
-    are replaced.
+    Every row comes back once, repeated rows too, at positions of their own. Rows with equal keys share a slot,
+    which all tasks number together if it is hot; those with a null key are spread by their other columns. A null
+    size counts as zero, and a very long record or a hot slot may get a shard to itself. An empty table gives an
+    even map and no rows. Input columns with the added names are replaced.
     """
     current = store.load()
     slots = len(current.shard_of) if current else slots
@@ -99,13 +99,19 @@ def assign_shards(
         first_positions.append(filled[shard])
         filled[shard] += rows
     in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("key", "bytes")) - 1
+    fair_share = task_rows(records.sparkSession, sum(slot_rows))
+    hot_slots = [slot for slot, rows in enumerate(slot_rows) if rows > fair_share]
+    is_hot = F.col("virtual_slot").isin(hot_slots)
+    numbered = slotted.where(~is_hot).withColumn("number", in_slot)
+    if hot_slots:
+        numbered = numbered.unionByName(number_hot_rows(slotted.where(is_hot), "virtual_slot", "key", "bytes"))
     added = {
         "virtual_slot": F.col("virtual_slot"),
         "shard": _of_slot(shard_map.shard_of).cast("int"),
-        "position": _of_slot(first_positions) + in_slot,
+        "position": _of_slot(first_positions) + F.col("number"),
         "map_version": F.lit(shard_map.version),
     }
-    return restore_row(slotted, added)
+    return restore_row(numbered, added)
 
 
 def _of_slot(values: Sequence[int]) -> Column:

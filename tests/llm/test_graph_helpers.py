@@ -1,4 +1,4 @@
-"""Lookups under hot keys, and connected components."""
+"""Lookups and ranks under hot keys, and connected components."""
 
 import random
 from pathlib import Path
@@ -30,6 +30,20 @@ def test_look_up_spreads_a_key_with_a_third_of_all_rows(shuffling_spark):
     assert max(loads) < 1.2 * 30_000 / 16
 
 
+def test_hot_rows_are_numbered_in_order_by_all_tasks(shuffling_spark, monkeypatch):
+    def keeping(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    stored, materialize = [], frames.materialize
+    monkeypatch.setattr(frames, "materialize", keeping)
+    rows = shuffling_spark.range(9000).selectExpr("id % 2 AS k", "greatest(id, 6000) AS v")
+    values = {key: sorted(max(n, 6000) for n in range(key, 9000, 2)) for key in (0, 1)}
+    expected = [(key, value, number) for key in values for number, value in enumerate(values[key])]
+    assert_rows(frames.number_hot_rows(rows, "k", "v"), expected)
+    assert stored[-1].groupBy("_run").count().agg(F.max("count")).first()[0] < 2 * 9000 / 16
+
+
 @pytest.mark.parametrize(("excess", "join"), [(0, "BroadcastHashJoin"), (1, "SortMergeJoin")])
 def test_only_a_table_within_the_bound_is_broadcast(shuffling_spark, capsys, excess, join):
     ids = frames.broadcast_if_few(shuffling_spark.range(7, 12), frames.MAX_BROADCAST_ENTRIES + excess)

@@ -70,15 +70,15 @@ def test_rounding_is_close_in_sum_and_fair_to_every_length():
     assert copies.reshape(300, 4, 50).mean(axis=(0, 2)) == pytest.approx(1.3, abs=0.03)
 
 
-@pytest.mark.parametrize(("doc_id", "most_held"), [("bigint(null)", 400), ("7L", 11_024)])
-def test_rows_that_no_id_tells_apart_are_never_held_at_once(spark, monkeypatch, doc_id, most_held):
+@pytest.mark.parametrize(("doc_id", "last_word"), [("bigint(null)", "id"), ("7L", "id"), ("bigint(null)", "'c'")])
+def test_rows_that_no_id_tells_apart_are_never_held_at_once(spark, monkeypatch, doc_id, last_word):
     def bounded(sizes, rates, draws):
-        if len(sizes) > most_held:
+        if len(sizes) > 400:
             raise MemoryError(f"{len(sizes)} documents at once")
         return round_rates(sizes, rates, draws)
 
     monkeypatch.setattr(mixing, "round_rates", bounded)
-    docs = spark.range(40_000).selectExpr(f"{doc_id} AS doc_id", "'web' AS source", "'a b ' || id AS text")
+    docs = spark.range(40_000).selectExpr(f"{doc_id} AS doc_id", "'web' AS source", f"'a b ' || {last_word} AS text")
     totals = mix_sources(docs, {"web": 1}, volume=1.25).agg(F.count("*"), F.sum("copies")).first()
     assert totals[0] == 40_000
     assert totals[1] == pytest.approx(50_000, rel=1e-3)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from karvan.errors import ConfigurationError
-from karvan.llm import queries, tokens
+from karvan.llm import packing, queries, tokens
 from karvan.llm.cutting_stock import plan_patterns, solve_relaxation
 from karvan.llm.packing import assemble_sequences, pack_pieces
 from karvan.sources.inputs import ParquetFolder
@@ -100,6 +100,18 @@ def test_odd_rows_and_empty_table(odd_documents, documents):
     assert pack_pieces(tokens.token_pieces(documents(), queries.tokenizer_file(), 8), 8).count() == 0
 
 
+def test_repeats_of_one_piece_are_ranked_under_all_salts(spark, monkeypatch):
+    def noting(pieces, classes):
+        results.append(salted(pieces, classes))
+        return results[-1]
+
+    results, salted = [], packing._salted
+    monkeypatch.setattr(packing, "_salted", noting)
+    pieces = spark.range(6000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "0L AS start", "1 + id % 3 AS length")
+    assert sum(filled_sequences(pack_pieces(pieces, 6).collect(), 6)) == 12_000
+    assert results[-1][1].max() < 20
+
+
 def test_pieces_that_cannot_fit_are_refused(frame):
     with pytest.raises(ConfigurationError, match="3 pieces"):
         pack_pieces(frame("doc_id long, start long, length long", [(1, 0, 9), (2, 0, 0), (3, 0, None), (4, 0, 8)]), 8)
