@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from karvan.llm.components import connected_components
 from karvan.llm.count_tree import CountTree, count_vectors, is_similar
-from karvan.llm.frames import MAX_HOT_KEYS, broadcast_if_few, look_up, restore_row, whole_row, work_tables
+from karvan.llm.frames import MAX_HOT_KEYS, broadcast_if_few, hot_keys, look_up, restore_row, whole_row, work_tables
 from karvan.llm.shingles import LEVEL_MASK, Similarity
 from karvan.llm.texts import map_texts
 from karvan.runtime import concurrently, materialize, task_count
@@ -86,11 +86,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that share the id, the one with the greatest text stays. All columns pass through unchanged.
     """
-    groups = near_duplicate_groups(docs, similarity)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select(whole_row(), "doc_id").join(firsts.hint("shuffle_hash"), "doc_id", "left_semi")
-    numbered = rows.withColumn("number", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text"))))
-    return restore_row(numbered.where(F.col("number") == 1), {}).union(docs.where(F.col("doc_id").isNull()))
+    groups, has_id = near_duplicate_groups(docs, similarity), F.col("doc_id").isNotNull()
+    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    rows = docs.where(has_id).select(whole_row(), "doc_id")
+    if not groups.where(has_id).groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        # Spark applies this limit in each task before the shuffle, so the repeats of an id never gather.
+        number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
+        rows = rows.withColumn("number", number).where(F.col("number") == 1)
+    return restore_row(rows.join(firsts.hint("shuffle_hash"), "doc_id", "left_semi"), {}).union(docs.where(~has_id))
 
 
 class _Forest:
@@ -102,6 +105,8 @@ class _Forest:
         columns = "n_shingles long, digest binary, keys array<long>"
         self.profiles = store(map_texts(texts, "text", partial(_profile, similarity), columns, ["doc_id"]))
         usable = self.profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+        if has_hot_ids := not hot_keys(usable, "doc_id").isEmpty():
+            usable = store(usable.distinct())
         classed, met = concurrently(docs.sparkSession, [partial(step, usable, store) for step in (_classes, _trees)])
         self.copies = classed.where(F.col("doc_id") != F.col("one")).selectExpr(
             "one", "doc_id AS other", "n_shingles AS overlap", "1D AS similarity"
@@ -119,7 +124,7 @@ class _Forest:
         by_document = taken.groupBy("doc_id").agg(F.collect_list(F.struct(*trees.columns)).alias("seats"))
         seated = texts.join(broadcast_if_few(by_document, seat_count), "doc_id")
         sets = map_texts(seated, "text", partial(_shingle_sets, similarity), "shingles binary", ["doc_id", "seats"])
-        self.members = store(sets).select("doc_id", "shingles", F.inline("seats"))
+        self.members = store(sets.distinct() if has_hot_ids else sets).select("doc_id", "shingles", F.inline("seats"))
 
     def links(self, tiles: DataFrame, every_pair: bool = False) -> DataFrame:
         """Join each ``block`` of a tree with its ``partner``: every link, or else enough to connect the same sets."""
@@ -159,12 +164,12 @@ def _trees(profiles: DataFrame, store: Store) -> DataFrame:
     task_rows = asked.agg(F.sum(F.size("keys"))).scalar() / task_count(profiles.sparkSession)
     frequent = asked.select(key).groupBy("key").count().where(F.col("count") > HOT_KEY_LOAD * task_rows)
     hottest = frequent.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS)
-    keys, hot_keys = profiles.select("doc_id", key), F.broadcast(store(hottest.select("key")))
+    keys, hottest = profiles.select("doc_id", key), F.broadcast(store(hottest.select("key")))
 
     # A hot key is counted by partial aggregation and its rows stay where they are. All others take one shuffle.
-    hot, by_key = keys.join(hot_keys, "key"), Window.partitionBy("key")
+    hot, by_key = keys.join(hottest, "key"), Window.partitionBy("key")
     hot = hot.join(F.broadcast(hot.groupBy("key").agg(first_id.alias("tree"), uses.alias("uses"))), "key")
-    cold = keys.join(hot_keys, "key", "left_anti")
+    cold = keys.join(hottest, "key", "left_anti")
     cold = cold.withColumns({"tree": first_id.over(by_key), "uses": uses.over(by_key)})
     shared = hot.unionByName(cold).where(F.col("uses") > 1).withColumn("level", F.col("key").bitwiseAND(LEVEL_MASK))
 

@@ -132,6 +132,12 @@ def test_large_groups_that_resemble_each_other_are_not_all_compared(documents, s
     assert sent[1] < sent[0] / 10
 
 
+def test_a_row_that_repeats_very_often_is_compared_once(documents, sent):
+    rows = [(1, prose(1, 80)), (3, prose(3, 80)), *[(2, f"{prose(3, 80)} again")] * 2000]
+    assert_rows(drop_near_duplicates(documents(rows)).select("doc_id", "text"), [rows[0], rows[2]])
+    assert sum(sent) == 2
+
+
 def test_pairs_equal_brute_force(documents):
     texts = families(0)
     sets = {doc_id: plain.shingles(text, 5) for doc_id, text in texts.items()}
