@@ -2,15 +2,17 @@
 
 A set's elements are hashed into groups, and its count in each group is one coordinate of its point. Two sets share
 at most the smaller of their counts in each group, so the sum of the coordinates' minima bounds their overlap. The
-same sum against a box's upper corner bounds the overlap with every point in the box.
+same sum against a box's upper corner bounds the overlap with every point in the box. Elements that no other set has
+can be left out of the counts, which makes the bounds much tighter for large sets.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from karvan.llm.texts import owners_of
+from karvan.llm.texts import owners_of, sums_of
 
 GROUPS = 256
 LEAF_POINTS = 32
@@ -23,6 +25,13 @@ def count_vectors(hashes: np.ndarray, sizes: np.ndarray, groups: int = GROUPS) -
     return counts.reshape(-1, groups).astype(np.min_scalar_type(counts.max(initial=0)))
 
 
+def shared_elements(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sets laid end to end, and their sizes, without the elements that only one of them has."""
+    codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    is_shared = (np.bincount(codes) > 1)[codes]
+    return hashes[is_shared], sums_of(is_shared, sizes)
+
+
 def is_similar(overlap, one_size, other_size, percent: int):
     """Whether sets of these sizes with this overlap have a Jaccard similarity of ``percent`` or more."""
     return 100 * overlap >= percent * (one_size + other_size - overlap)
@@ -40,9 +49,9 @@ class _Box:
 class CountTree:
     """A tree packed from the top: each box is cut into slabs along its widest axis, the sets' size being one."""
 
-    def __init__(self, points: np.ndarray, members: np.ndarray):
-        """Index the rows ``members`` of ``points``, of which there must be one at least."""
-        self._points, self._sizes = points, points.sum(axis=1, dtype=np.int64)
+    def __init__(self, points: np.ndarray, sizes: np.ndarray, members: np.ndarray):
+        """Index the rows ``members``, one at least, of the ``points`` of sets with these full ``sizes``."""
+        self._points, self._sizes = points, sizes
         self._root = self._pack(members)
 
     def _pack(self, members: np.ndarray) -> _Box:

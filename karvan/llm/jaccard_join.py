@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from karvan.llm.components import connected_components
-from karvan.llm.count_tree import CountTree, count_vectors, is_similar
+from karvan.llm.count_tree import CountTree, count_vectors, is_similar, shared_elements
 from karvan.llm.frames import MAX_HOT_KEYS, broadcast_if_few, hot_keys, look_up, restore_row, whole_row, work_tables
 from karvan.llm.shingles import LEVEL_MASK, Similarity
 from karvan.llm.texts import map_texts
@@ -275,7 +275,7 @@ def _join(tile: pa.Table, percent: int, every_pair: bool) -> pa.Table:
         return _LINK.empty_table()
     sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
     sizes = pc.binary_length(tile["shingles"]).to_numpy().astype(np.int64) // 8
-    tree = CountTree(count_vectors(np.concatenate(sets).view(np.int64), sizes), indexed)
+    tree = CountTree(count_vectors(*shared_elements(np.concatenate(sets).view(np.int64), sizes)), sizes, indexed)
 
     known, links = tile["known"].to_numpy().copy(), []
     for ones, others in tree.survivors(probes, percent):

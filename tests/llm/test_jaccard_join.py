@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from karvan.llm import jaccard_join, queries
-from karvan.llm.count_tree import CountTree, count_vectors, is_similar
+from karvan.llm.count_tree import CountTree, count_vectors, is_similar, shared_elements
 from karvan.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from karvan.llm.shingles import LEVEL_MASK, Similarity
 from karvan.runtime import materialize
@@ -62,7 +62,7 @@ def test_the_tree_returns_exactly_the_pairs_within_the_bound():
     sets = [base[draw.random(len(base)) < 0.93] for base in bases for _ in range(50)]
     sizes = np.array([len(elements) for elements in sets])
     points, everyone = count_vectors(np.concatenate(sets), sizes), np.arange(len(sets))
-    found = {pair for leaf in CountTree(points, everyone).survivors(everyone, 88) for pair in zip(*leaf)}
+    found = {pair for leaf in CountTree(points, sizes, everyone).survivors(everyone, 88) for pair in zip(*leaf)}
     for a, b in combinations(everyone, 2):
         bound = int(np.minimum(points[a], points[b]).sum())
         assert ((a, b) in found) == is_similar(bound, sizes[a], sizes[b], 88)
@@ -70,6 +70,15 @@ def test_the_tree_returns_exactly_the_pairs_within_the_bound():
     assert len(sets) < len(found) < len(sets) ** 2 / 5
 
 
+def test_counts_of_shared_elements_tell_large_sets_apart():
+    draw = np.random.default_rng(0)
+    template = draw.integers(2**62, size=2760)
+    sets = [np.append(template, draw.integers(2**62, size=own)) for own in [100, 100, *[240] * 98]]
+    sizes, everyone = np.array([len(elements) for elements in sets]), np.arange(100)
+    tree = CountTree(count_vectors(*shared_elements(np.concatenate(sets), sizes)), sizes, everyone)
+    assert {(a, b) for leaf in tree.survivors(everyone, 90) for a, b in zip(*leaf) if a < b} == {(0, 1)}
+
+
 @pytest.mark.parametrize(
     ("similarity", "block_sets", "sampling"),
     [(Similarity(3, 90), 512, 32), (Similarity(3, 90), 4, 1), (Similarity(), 9, 3)],
