@@ -1,6 +1,6 @@
 """The continuous loads, run over stored history: each replays a table as a stream into a new warehouse."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +27,16 @@ def stream_sales_snapshot(
     return current.current_sales(warehouse, day).read().select(*PAIR, *MEASURES)
 
 
+def stream_rolling_sales(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, increments: int = INCREMENTS
+) -> DataFrame:
+    """The sales snapshot of ``day`` from a stream that was last started the day before, with no line read again."""
+    inputs, warehouse = ParquetFolder(spark, data_dir), Warehouse(spark)
+    lines = replay(inputs, "sales_fact", increments)
+    current.stream_rolling_sales(lines, inputs["dim_date"], warehouse, day - timedelta(1)).awaitTermination()
+    return current.rolling_sales_snapshot(warehouse, inputs["dim_date"], day).select(*PAIR, *MEASURES)
+
+
 def stream_distributor_stock(
     spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, increments: int = INCREMENTS
 ) -> DataFrame:

@@ -7,6 +7,8 @@ STREAM_SALES_SNAPSHOT = f"""
 SELECT product_id, distributor_id, sales_mtd, sales_ma_3, sales_ma_6 FROM ({REFRESH_SALES_SNAPSHOT})
 """
 
+STREAM_ROLLING_SALES = STREAM_SALES_SNAPSHOT
+
 STREAM_DISTRIBUTOR_STOCK = f"""
 SELECT product_id, distributor_id, fact_date AS as_of_datetime, sum(qty)::BIGINT AS on_hand_qty
 FROM ({DISTRIBUTOR_EXTRACT}) WHERE fact_date <= {DAY} GROUP BY 1, 2, 3
