@@ -1,5 +1,8 @@
 """The operators' results by brute force, one row or one pair at a time."""
 
+import base64
+import hashlib
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable
@@ -50,3 +53,69 @@ def general_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
+
+
+def sha256(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def k_means(rows: list[tuple], clusters: int, dimensions: int, rounds: int, scale: int, seed: int) -> tuple[list, list]:
+    """The centroids, and each usable row's id, cluster and distance, in Python's integers."""
+    usable = [
+        (vec_id, [math.floor(scale * x) for x in vector])
+        for vec_id, vector in rows
+        if vector is not None and len(vector) == dimensions and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+    drawn = sorted(usable, key=lambda row: (row[0] is None, sha256(f"{seed}:{row[0]}"), row[1]))
+    centroids = [vector for _, vector in drawn[:clusters]]
+
+    def nearest(vector: list[int]) -> tuple[int, int]:
+        return min((sum((a - b) ** 2 for a, b in zip(vector, point)), n) for n, point in enumerate(centroids))[::-1]
+
+    for _ in range(rounds):
+        members = [[] for _ in centroids]
+        for _, vector in usable:
+            members[nearest(vector)[0]].append(vector)
+        centroids = [[sum(xs) // len(own) for xs in zip(*own)] or point for own, point in zip(members, centroids)]
+    return centroids, [(vec_id, *nearest(vector)) for vec_id, vector in usable]
+
+
+def merkle_leaf(*fields) -> str:
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in fields))
+
+
+def merkle_tree(nodes: list[str], fan_out: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The top node, and for each given node the siblings before and after it, level by level."""
+    if len(nodes) == 1:
+        return nodes[0], [[]]
+    runs = [nodes[start : start + fan_out] for start in range(0, len(nodes), fan_out)]
+    top, above = merkle_tree([sha256(*run) for run in runs], fan_out)
+    steps = [[("".join(run[:slot]), "".join(run[slot + 1 :])) for slot in range(len(run))] for run in runs]
+    return top, [[step, *proof] for own, proof in zip(steps, above) for step in own]
+
+
+def merkle_proofs(docs: list, fan_out: int) -> list[tuple]:
+    """Each document's id, leaf, subroot, root and proof."""
+    groups = {}
+    for doc in docs:
+        leaf = merkle_leaf(doc.doc_id, doc.source, doc.lang, doc.n_chars, doc.text)
+        groups.setdefault(doc.source, []).append((doc.doc_id is not None, doc.doc_id, leaf))
+    ordered = [sorted(groups[source]) for source in sorted(groups, key=lambda s: (s is not None, (s or "").encode()))]
+    trees = [merkle_tree([leaf for *_, leaf in group], fan_out) for group in ordered]
+    root, above = merkle_tree([subroot for subroot, _ in trees], fan_out)
+    return [
+        (doc_id, leaf, subroot, root, proof + rest)
+        for group, (subroot, proofs), rest in zip(ordered, trees, above)
+        for (_, doc_id, leaf), proof in zip(group, proofs)
+    ]
+
+
+def page_records(pages: list[tuple[int, str | None]], min_revisit_bytes: int = 0) -> list[tuple]:
+    """Each page's id, payload bytes, digest, record type and the page that it refers to."""
+    firsts, records = {}, []
+    for page_id, html in sorted(pages):
+        payload = (html or "").encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= min_revisit_bytes else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        records.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
+    return records
