@@ -72,10 +72,11 @@ def task_rows(spark: SparkSession, total_rows: int) -> float:
     return max(SMALL_GROUP_ROWS, total_rows / task_count(spark))
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+def hot_keys(rows: DataFrame, key: str, count_as: str | None = None) -> DataFrame:
     """The values of ``key`` with more than ``SMALL_GROUP_ROWS`` rows, or the ``MAX_HOT_KEYS`` commonest of them."""
     counted = rows.groupBy(key).count().where(F.col("count") > SMALL_GROUP_ROWS)
-    return counted.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key)
+    hottest = counted.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
+    return hottest.toDF(key, count_as) if count_as else hottest.select(key)
 
 
 def number_hot_rows(rows: DataFrame, key: str, *order: str) -> DataFrame:
@@ -97,6 +98,19 @@ def number_hot_rows(rows: DataFrame, key: str, *order: str) -> DataFrame:
     return runs.join(F.broadcast(offsets), [key, "_run"]).select(*rows.columns, number)
 
 
+def number_rows(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """Add each stored row's ``number`` within its ``key``, gapless from 0 in ``order``, and the key's count of ``rows``.
+
+    Hot keys are numbered by all tasks together, and the others in a window each. No key may be null.
+    """
+    by_key, hot = Window.partitionBy(key), materialize(hot_keys(rows, key, "rows"))
+    own = {"number": F.row_number().over(by_key.orderBy(*order)).cast("long") - 1, "rows": F.count("*").over(by_key)}
+    if hot.isEmpty():
+        return rows.withColumns(own)
+    numbered = number_hot_rows(rows.join(F.broadcast(hot), key), key, *order)
+    return rows.join(F.broadcast(hot), key, "left_anti").withColumns(own).unionByName(numbered)
+
+
 def redraw_hot_lots(rows: DataFrame) -> DataFrame:
     """Where very many rows drew the same hash as their ``lot``, as repeats of one row do, give each its own."""
     hot = F.broadcast(materialize(hot_keys(rows, "lot")))
