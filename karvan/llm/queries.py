@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError
+from karvan.llm.clustering import cluster_report, cluster_vectors
 from karvan.llm.embedding_dedup import near_duplicate_vectors
 from karvan.llm.jaccard_join import near_duplicate_groups
 from karvan.llm.language import fit_text_model, identify_languages
 from karvan.llm.line_crf import LineCrf
 from karvan.llm.line_dedup import remove_boilerplate
+from karvan.llm.merkle import Manifest, proof_digest
 from karvan.llm.mixing import mix_sources, repeating_weights
 from karvan.llm.packing import pack_pieces
 from karvan.llm.quality import fit_line_model, judge_quality
@@ -21,6 +23,7 @@ from karvan.llm.shingles import Similarity
 from karvan.llm.texts import word_count
 from karvan.llm.tokens import token_pieces
 from karvan.llm.url_filter import UrlRule, judge_urls, rule_table, site_rule
+from karvan.llm.warc import archive_pages, page_inventory, read_warc, write_warc
 from karvan.runtime import materialize, scratch_path
 from karvan.sources.files import Location
 from karvan.sources.inputs import ParquetFolder
@@ -31,6 +34,7 @@ SEQUENCE_TOKENS = 1024
 TOKENIZER_NAME = "byte_bpe_50k.json"
 NEAR_DUPLICATES = Similarity(shingle_words=3, percent=90)
 COSINE_THRESHOLD = 0.95
+CLUSTERING = {"clusters": 16, "dimensions": 64, "rounds": 3, "scale": 64, "seed": 1}
 MIX = {"weights": repeating_weights(3, 1, 2), "volume": 1.5, "max_copies": 2, "stratum": "lang"}
 
 SITE_RULES = (
@@ -165,3 +169,25 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links and group, where vectors link at a cosine of 0.95 or more."""
     return near_duplicate_vectors(ParquetFolder(spark, data_dir)["embeddings"], COSINE_THRESHOLD)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's cluster, of 16, and its distance, with the inertias and a digest of its centroid."""
+    centroids, assigned = cluster_vectors(ParquetFolder(spark, data_dir)["embeddings"], **CLUSTERING)
+    described = assigned.join(F.broadcast(cluster_report(centroids, assigned)), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store all pages in ``archive``, restore their records to the files in ``warc``, and list what those hold."""
+    output = output or scratch_path(spark, "crawl")
+    archive = archive_pages(ParquetFolder(spark, data_dir)["pages"], f"{output}/archive")
+    write_warc(archive.records(), f"{output}/warc")
+    return page_inventory(read_warc(spark, f"{output}/warc"))
+
+
+def verified_copy(original: DataFrame, copy: DataFrame, manifest_dir: str | None = None) -> DataFrame:
+    """Make a manifest of the ``original`` documents, and check each one's row in a ``copy`` against its proof."""
+    manifest = Manifest.build(original, manifest_dir or scratch_path(original.sparkSession, "manifest"))
+    digest = proof_digest("proof").alias("proof_sha256")
+    return manifest.verify(copy).select("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified")
