@@ -47,6 +47,10 @@ class EmptyBatch(BatchRefused):
     """The source had nothing usable for a batch."""
 
 
+class NotConverged(KarvanError):
+    """An iterative method used up its steps before it reached its tolerance."""
+
+
 class StaleSnapshot(KarvanError):
     """A snapshot that a plan needs wasn't published for the plan's date."""
 

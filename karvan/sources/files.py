@@ -42,6 +42,11 @@ class Location:
     def total_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
+    def listing_digest(self) -> str:
+        """A checksum of the paths, sizes and modification times of all files in here. Spark lists them."""
+        files = self.spark.read.load(self.uri, format="binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
     def _matches(self, pattern: str):
         wanted = self / pattern
         return wanted._fs.globStatus(wanted._path) or []
