@@ -114,3 +114,10 @@ def test_query_digests_the_sample(spark, data_dir):
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
     assert_rows(queries.document_secrets(spark, data_dir).drop("spans"), expected)
+
+
+def test_a_password_in_an_address_is_found_at_any_length(documents):
+    lengths = [(64, 128), (65, 129), (3000, 5000)]
+    texts = [f"db://{'u' * user}:{'p' * password}@host" for user, password in lengths] + ["://u:" * 100_000]
+    expected = [[("url_password", 6 + user, 6 + user + password)] for user, password in lengths] + [[]]
+    assert spans_by_id(scan_secrets(documents(enumerate(texts)))) == dict(enumerate(expected))
