@@ -3,7 +3,8 @@
 ``P(language | page)`` is proportional to ``P(text | language) * P(declaration | language) * P(language | host)``.
 The text model is trained on labelled documents. The rest is learned from the pages themselves, each of which
 votes with the probabilities that its text alone gives. A host's prior is smoothed towards its domain's, that
-towards its address suffix's, and that towards the whole corpus's.
+towards its address suffix's, and that towards the whole corpus's. One more class stands for all the languages that
+the model doesn't know. To it every trigram is equally likely, so it wins where no known language fits the text.
 """
 
 import json
@@ -26,6 +27,8 @@ BUCKET_BITS = 15
 UNDETERMINED = "und"
 SMOOTHING_PAGES = 5.0
 SUFFIX_ODDS = 10.0
+# The odds that a page is in none of the model's languages, and by how much a declaration moves them either way.
+FOREIGN_ODDS, DECLARATION_ODDS = 0.01, 10.0
 
 # Country suffixes with one prevailing language whose code differs from the suffix, and those where it is the same.
 SUFFIX_LANGUAGES = {
@@ -35,9 +38,9 @@ SUFFIX_LANGUAGES = {
 }
 
 _BUCKETS = 1 << BUCKET_BITS
-_INVISIBLE = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z)|(nav|footer)\b.{0,20000}?</\2\s*>|[^<>]*>)|&#?\w+;"
-)
+# A menu or footer is searched only as far as the next tag of its name, so no character is passed more than thrice.
+_MENU = r"(nav|footer)\b(?:[^<]++|<(?!/?\2\b))*+</\2\s*>"
+_INVISIBLE = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z)|{_MENU}|[^<>]*+>)|&#?\w++;"
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
@@ -53,15 +56,20 @@ class TextModel:
     log_probabilities: np.ndarray
 
     def evidence(self, texts: pa.Array) -> dict[str, list]:
-        """Each text's ``log_likelihoods``, up to a constant, and its ``votes``, which add up to 1 or else are 0."""
+        """Each text's ``log_likelihoods``, up to a constant, that of a ``foreign`` language, and its ``votes``.
+
+        The votes are the languages' probabilities by the text alone. An empty text has none, and a null ``foreign``.
+        """
         buckets, counts = _buckets(texts)
         sums = [sums_of(row[buckets], counts, np.float64) for row in self.log_probabilities]
         # Every byte lies in three trigrams, so their evidence counts a third each.
-        log_likelihoods = np.stack(sums, axis=1) / 3
-        log_likelihoods -= log_likelihoods.max(axis=1, keepdims=True)
-        votes = np.exp(log_likelihoods)
-        votes *= (counts > 0)[:, None] / votes.sum(axis=1, keepdims=True)
-        return {"log_likelihoods": log_likelihoods.tolist(), "votes": votes.tolist()}
+        scores = np.stack([*sums, -counts * np.log(_BUCKETS)], axis=1) / 3
+        scores -= scores.max(axis=1, keepdims=True)
+        known, foreign = scores[:, :-1], scores[:, -1]
+        votes = np.exp(known)
+        votes *= ((counts > 0) / (votes.sum(axis=1) + FOREIGN_ODDS * np.exp(foreign)))[:, None]
+        foreign = pa.array(foreign, mask=counts == 0)
+        return {"log_likelihoods": known.tolist(), "foreign": foreign, "votes": votes.tolist()}
 
 
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,15 +77,16 @@ def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ((trigrams * np.uint32(0x9E3779B1)) >> (32 - BUCKET_BITS)).astype(np.intp), counts
 
 
-def fit_text_model(docs: DataFrame, label: str = "lang") -> TextModel:
-    """Count the trigrams of every whole ``text`` by its label, of which there may be ``MAX_LANGUAGES``.
+def fit_text_model(docs: DataFrame, label: str = "lang", max_languages: int = MAX_LANGUAGES) -> TextModel:
+    """Count the trigrams of every whole ``text`` by its label.
 
+    A language takes 128 kB in every task, and ``max_languages`` guards against a column that isn't a label at all.
     Rows without a label teach nothing. With no labelled row at all, the only language is ``UNDETERMINED``.
     """
     labelled = docs.select(F.lower(label).alias("label"), "text").where(F.col("label").isNotNull())
-    languages = sorted(row.label for row in labelled.select("label").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ConfigurationError(f"Column {label} names more than {MAX_LANGUAGES} languages")
+    languages = sorted(row.label for row in labelled.select("label").distinct().limit(max_languages + 1).collect())
+    if len(languages) > max_languages:
+        raise ConfigurationError(f"Column {label} names more than {max_languages} languages; raise max_languages")
     languages = languages or [UNDETERMINED]
     first_cells = {language: number * _BUCKETS for number, language in enumerate(languages)}
 
@@ -106,7 +115,9 @@ def identify_languages(
     Every row comes back once; repeated rows vote repeatedly. Evidence that is missing is neutral: a null or empty
     page, a declaration of a language that the model lacks, an address without a host. A page with none of the
     three is ``UNDETERMINED`` with a null probability. Long pages are read whole, ties go to the first language in
-    the alphabet, and an empty table gives no rows.
+    the alphabet, and an empty table gives no rows. Scripts, styles, comments, menus and footers of any length aren't
+    text; a menu or footer that is never closed is. A text that fits no known language has the ``text_lang``
+    ``UNDETERMINED``, and so is its ``lang``, unless it declares a language that the model lacks too.
     """
     declarations = [F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in _DECLARATIONS]
     parsed = pages.select(
@@ -115,7 +126,7 @@ def identify_languages(
         F.lower(F.coalesce(*declarations)).alias("declared_lang"),
         F.trim(F.regexp_replace(F.regexp_replace("html", _INVISIBLE, " "), r"\s\s+", " ")).alias("text"),
     )
-    columns = "log_likelihoods array<double>, votes array<double>"
+    columns = "log_likelihoods array<double>, foreign double, votes array<double>"
     scored = materialize(map_texts(parsed, "text", model.evidence, columns, ["key", "host", "declared_lang"]))
 
     languages = _constant(model.languages, "array<string>")
@@ -125,25 +136,33 @@ def identify_languages(
     for number, _, votes in _tally(scored, declared, model).collect():
         agreement[number] = votes
 
-    hosts = _host_priors(scored, model, agreement.sum(axis=0) + 1, smoothing)
+    corpus_votes = agreement.sum(axis=0) + 1
+    hosts = _host_priors(scored, model, corpus_votes, smoothing)
     known = look_up(scored, hosts, "host", "pages", F.struct("key", "votes"))
-    corpus_prior = _constant((agreement.sum(axis=0) + 1).tolist())
+    corpus_prior = _constant((corpus_votes / corpus_votes.sum()).tolist())
     prior = F.coalesce(_smoothed(F.col("host_votes"), F.col("votes"), F.col("domain_prior"), smoothing), corpus_prior)
     declaration = _constant(_declaration_likelihoods(agreement).tolist(), "array<array<double>>")[declared]
     context = F.zip_with(prior, declaration, lambda one, other: one * other)
-    fused = known.withColumn("joint", F.zip_with(context, "log_likelihoods", lambda odds, text: odds * F.exp(text)))
+    joint = F.zip_with(context, "log_likelihoods", lambda odds, text: odds * F.exp(text))
+
+    other_language = F.when(declared == 0, F.col("declared_lang"))
+    foreign_by_text = FOREIGN_ODDS * F.zeroifnull(F.exp("foreign"))
+    hint = F.when(declared > 0, 1 / DECLARATION_ODDS).when(other_language.isNotNull(), DECLARATION_ODDS).otherwise(1)
+    fused = known.withColumn("joint", F.array_append(joint, foreign_by_text * hint))
 
-    def likeliest(scores: str) -> Column:
-        return F.element_at(languages, F.array_position(scores, F.array_max(scores)).cast("int"))
+    def likeliest(scores: Column, if_foreign: Column) -> Column:
+        place = F.array_position(scores, F.array_max(scores)).cast("int")
+        return F.coalesce(F.try_element_at(languages, place), if_foreign, F.lit(UNDETERMINED))
 
-    has_text = F.array_max("votes") > 0
+    by_text = F.array_append(F.transform("log_likelihoods", lambda text: F.exp(text)), foreign_by_text)
+    has_text = F.col("foreign").isNotNull()
     has_evidence = has_text | (declared > 0) | F.col("host").isNotNull()
     return fused.select(
         F.col("key").alias(key),
         "host",
         "declared_lang",
-        F.when(has_text, likeliest("votes")).alias("text_lang"),
-        F.when(has_evidence, likeliest("joint")).otherwise(UNDETERMINED).alias("lang"),
+        F.when(has_text, likeliest(by_text, F.lit(None))).alias("text_lang"),
+        F.when(has_evidence, likeliest(F.col("joint"), other_language)).otherwise(UNDETERMINED).alias("lang"),
         F.when(has_evidence, F.round(F.array_max("joint") / _total(F.col("joint")), 6)).alias("probability"),
     )
 

@@ -1,6 +1,8 @@
 """Each kind of evidence on its own, their fusion, and held-out accuracy. The pages are made up."""
 
+import math
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -51,6 +53,44 @@ def test_the_posterior_by_hand(frame, model):
     assert_rows(found.select("text_lang", "lang", "probability"), [(None, "en", 1 - host)], tolerance=1e-6)
 
 
+def test_the_likelihood_of_a_text_equals_plain_naive_bayes(frame, model):
+    def buckets(text: str) -> list[int]:
+        data = text.encode()
+        return [int.from_bytes(data[at : at + 3]) * 0x9E3779B1 % 2**32 >> 17 for at in range(len(data) - 2)]
+
+    def likelihood(sample: str) -> float:
+        seen = Counter(buckets(sample))
+        return math.prod((seen[bucket] + 0.5) / (seen.total() + 2**14) for bucket in buckets("er bro")) ** (1 / 3)
+
+    german, english, foreign = likelihood(GERMAN * 50), likelihood(ENGLISH * 50), 0.01 * likelihood("")
+    # The page is the whole corpus, so the prior is its own vote and one more for each language.
+    votes = [1 + own / (german + english + foreign) for own in (german, english)]
+    joint = [german * votes[0] / sum(votes), english * votes[1] / sum(votes), foreign]
+    found = identify_languages(frame(PAGES, [(1, None, "er bro")]), model)
+    assert_rows(found.select("lang", "probability"), [("en", joint[1] / sum(joint))], tolerance=1e-5)
+
+
+def test_menus_of_any_length_are_not_text_but_unclosed_ones_are(frame, model):
+    links = f"<a href=/>{ENGLISH}</a>" * 6000
+    pages = [f"<nav>{links[:length]}</nav>{GERMAN}" for length in (19_999, 20_000, 500_000)]
+    pages += [f"{'<nav><footer>' * 50_000}{GERMAN}", f"<nav>{GERMAN}<NAV>{ENGLISH * 9}</nav >"]
+    found = identify_languages(frame(PAGES, [(number, None, html) for number, html in enumerate(pages)]), model)
+    assert_rows(found.select("page_id", "lang"), [(number, "de") for number in range(5)])
+
+
+def test_a_language_that_the_model_lacks_is_not_mistaken_for_one_it_has(frame, model):
+    russian = "быстрая бурая лиса прыгает через ленивую собаку и наконец бежит домой"
+    pages = [f'<html lang="ru">{russian}', russian, f'<html lang="en">{russian}', f'<html lang="ru">{ENGLISH}']
+    found = identify_languages(frame(PAGES, [(n, "http://a.ru/", html) for n, html in enumerate(pages)]), model)
+    expected = [(UNDETERMINED, "ru"), (UNDETERMINED, UNDETERMINED), (UNDETERMINED, UNDETERMINED), ("en", "en")]
+    assert_rows(found.select("page_id", "text_lang", "lang"), [(n, *row) for n, row in enumerate(expected)])
+
+
+def test_a_tie_goes_to_the_first_language(frame, model):
+    found = identify_languages(frame(PAGES, [(1, "http://a.com/", None)]), model)
+    assert_rows(found.select("lang", "probability"), [("de", 0.5)])
+
+
 def test_held_out_accuracy_of_the_text_alone(spark, data_dir):
     docs = ParquetFolder(spark, data_dir)["documents"]
     model = fit_text_model(docs.where("doc_id % 2 = 0"))
