@@ -6,8 +6,8 @@ where ``a`` and ``b`` minimise a convex dual. The strata, such as languages, the
 as far as the sources' targets allow.
 """
 
-import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import cycle
 
@@ -15,17 +15,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from karvan.errors import ConfigurationError
-from karvan.llm.frames import by_name, hot_keys, redraw_hot_lots, restore_row, whole_row
+from karvan.errors import ConfigurationError, NotConverged
+from karvan.llm.frames import broadcast_if_few, by_name, hot_keys, redraw_hot_lots, restore_row, whole_row
 from karvan.llm.texts import word_count
 from karvan.runtime import materialize
 
-MAX_CELLS = 250_000
-MAX_STRATA = 1_000
+MAX_SOURCES = 1_000_000
+# The Newton step is a dense system over the strata, and their sums are kept per source. Rare strata beyond either
+# of these sizes are balanced as one.
+SEPARATE_STRATA, SEPARATE_CELLS = 1_000, 250_000
 ROUNDING_GROUP_DOCS = 256
-MAX_HELD_DOCS = 4 * ROUNDING_GROUP_DOCS
 MAX_EVALUATIONS = 200
 TOLERANCE = 1e-6
 # A stratum may miss its share by this fraction for each unit of its tilt, so no target is ever out of reach.
@@ -33,16 +33,23 @@ STRATUM_SLACK = 0.05
 
 _MAX_TILT_STEP = 3.0
 _PRIOR_RANGE = (1e-6, 1e6)
-
-log = logging.getLogger(__name__)
+_VERDICT_COLUMNS = "place long, size long, source_size long, target double, rate double, copies long"
 
 type Source = str | None
 type Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
 
 
+@dataclass(frozen=True)
+class _Repeating:
+    weights: tuple[float, ...]
+
+    def __call__(self, sources: list[Source]) -> dict[Source, float]:
+        return dict(zip(sources, cycle(self.weights)))
+
+
 def repeating_weights(*weights: float) -> Weights:
     """Give the sources, in order of code points with null last, these weights over and over."""
-    return lambda sources: dict(zip(sources, cycle(weights)))
+    return _Repeating(weights)
 
 
 def mix_sources(
@@ -54,20 +61,20 @@ def mix_sources(
     stratum: str | None = None,
     prior: Column | None = None,
     seed: int = 0,
+    max_sources: int = MAX_SOURCES,
 ) -> DataFrame:
     """Add each document's ``size``, its source's ``source_size`` and ``target``, its ``rate`` and its ``copies``.
 
     The sources share ``volume`` times the corpus by their weights, as ``source_targets`` tells. ``size`` defaults
-    to the words of ``text``. ``stratum`` names a column whose shares should stay, and ``prior`` is a preference
-    within a source, such as a quality score. A mix is a setting with one weight per source, so sources times
-    strata may number ``MAX_CELLS`` at most. The result doesn't depend on how the rows are partitioned, except in a
-    group that repeated rows swell beyond ``MAX_HELD_DOCS``: that is rounded in portions, as it arrives. A row that
-    repeats more often than that is spread over all the groups of its source.
-
-    Every row comes back once, repeated rows and null ids too. Null is a source and a stratum like any other, a
-    source without a weight is left out of the mix, and a null prior is 1. Documents without words get no copies.
-    A document that is long against its source's target is rounded to the nearer side. An empty table gives no
-    rows. Input columns with the added names are replaced.
+    to the words of ``text``. ``stratum`` names a column whose shares should stay; if it has very many values, the
+    rare ones keep their share together. ``prior`` is a preference within a source, such as a quality score. Weights
+    are settings, so the submitting process holds a few numbers per source; ``max_sources`` guards its memory.
+
+    Every row comes back once, repeated rows and null ids too. A row's draw is a hash of all its columns, so rows
+    that tie in id and size still get the same copies under any partitioning. Null is a source and a stratum like
+    any other, a source without a weight is left out of the mix, and a null prior is 1. Documents without words get
+    no copies. A document that is long against its source's target is rounded to the nearer side. An empty table
+    gives no rows. Input columns with the added names are replaced.
     """
     if volume < 0 or max_copies < 1:
         raise ConfigurationError("A mix needs a volume of at least 0 and allows at least one copy")
@@ -79,29 +86,42 @@ def mix_sources(
         F.greatest(word_count("text") if size is None else size.cast("long"), F.lit(0)).alias("size"),
         F.least(F.greatest(prior, F.lit(_PRIOR_RANGE[0])), F.lit(_PRIOR_RANGE[1])).alias("prior"),
     )
-    masses = rows.groupBy("source", "stratum", "prior").agg(F.sum("size").alias("words"), F.count("*").alias("docs"))
+    # Numbered as they are stored, so that balancing and rounding see only narrow rows.
+    lot = F.xxhash64(F.col("row").cast("string"), F.lit(seed))
+    stored = materialize(rows.withColumns({"lot": lot, "place": F.monotonically_increasing_id()}))
+    narrow = _with_pooled_strata(stored.drop("row"), max_sources)
+    masses = narrow.groupBy("source", "stratum", "prior").agg(F.sum("size").alias("words"), F.count("*").alias("docs"))
     balance = _Balance(materialize(masses), weights, volume, max_copies)
-    rated = balance.with_rates(rows, balance.solve(), **balance.source_facts())
-
-    in_place_of_id = F.when(F.isnull("row.doc_id"), F.col("row").cast("string"))
-    drawn = rated.withColumn("lot", F.xxhash64("row.doc_id", in_place_of_id, "size", F.lit(seed)))
-    if not hot_keys(docs, "doc_id").isEmpty():
-        drawn = redraw_hot_lots(drawn)
-    dealt = drawn.select(
-        *("row", "size", "source_size", "target", "rate", "source"),
+
+    if not hot_keys(narrow, "lot").isEmpty():
+        narrow = redraw_hot_lots(narrow)
+    dealt = balance.with_rates(narrow, balance.solve(), **balance.source_facts()).select(
+        *("place", "size", "source_size", "target", "rate", "source"),
         F.pmod("lot", "groups").alias("group"),
         (F.shiftrightunsigned(F.xxhash64("lot"), 11) / 2**53).alias("draw"),
     )
-    rounded_type = StructType(list(dealt.schema)).add("copies", "long")
-    rounded = dealt.groupBy("source", "group").applyInArrow(_round_group, rounded_type)
-    return restore_row(rounded, by_name(["size", "source_size", "target", "rate", "copies"]))
+    verdicts = materialize(dealt.groupBy("source", "group").applyInArrow(_round_group, _VERDICT_COLUMNS))
+    return restore_row(stored.select("row", "place").join(verdicts, "place"), by_name(verdicts.columns[1:]))
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:
-    """Each row ``copies`` times, numbered by ``copy`` from 1."""
+    """Each row ``copies`` times, numbered from 1 by ``copy``, which replaces any column of that name."""
     return mixed.where(F.col("copies") > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
 
 
+def _with_pooled_strata(rows: DataFrame, max_sources: int) -> DataFrame:
+    """Where there are too many strata to balance apart, merge those with the fewest words into the null one."""
+    cells = rows.groupBy("source", "stratum").agg(F.sum("size").alias("words"))
+    sources, strata = cells.agg(*(F.count_distinct(F.struct(name)) for name in ("source", "stratum"))).first()
+    if sources > max_sources:
+        raise ConfigurationError(f"There are {sources} sources to weigh; raise max_sources if memory allows it")
+    if strata <= (room := max(1, min(SEPARATE_STRATA, SEPARATE_CELLS // max(sources, 1)))):
+        return rows
+    named = cells.where("stratum IS NOT NULL").groupBy("stratum").agg(F.sum("words").alias("words"))
+    largest = [row.stratum for row in named.orderBy(F.desc("words"), "stratum").take(room - 1)]
+    return rows.withColumn("stratum", F.when(F.col("stratum").isin(largest), F.col("stratum")))
+
+
 def source_targets(sizes: Sequence[int], weights: Sequence[float], volume: float, max_copies: int) -> list[float]:
     """Share ``volume`` times all sizes by weight. What exceeds ``max_copies`` times a size goes to the others."""
     if any(not 0 <= weight < float("inf") for weight in weights):
@@ -123,12 +143,9 @@ class _Balance:
         self._masses, self._max_copies = masses, max_copies
         totals = {"words": F.col("words"), "docs": F.col("docs"), "favoured": F.col("words") * F.col("prior")}
         cells = masses.groupBy("source", "stratum").agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        self._cells = cells.limit(MAX_CELLS + 1).toArrow().sort_by([("source", "ascending"), ("stratum", "ascending")])
+        self._cells = cells.toArrow().sort_by([("source", "ascending"), ("stratum", "ascending")])
         sources, self._source_of = _numbered(self._cells["source"])
         strata, self._stratum_of = _numbered(self._cells["stratum"])
-        if len(sources) * len(strata) > MAX_CELLS or len(strata) > MAX_STRATA:
-            raise ConfigurationError(f"A mix takes {MAX_STRATA} strata and {MAX_CELLS} sources times strata at most")
-
         self._shape = len(sources), len(strata)
         words = self._grid(self._cells["words"].to_numpy())
         self._sizes = words.sum(axis=1)
@@ -151,7 +168,7 @@ class _Balance:
         table = pa.table({"of_source": self._cells["source"], "of_stratum": self._cells["stratum"], "factor": factors})
         for name, values in facts.items():
             table = table.append_column(name, pa.array(values))
-        cells = F.broadcast(rows.sparkSession.createDataFrame(table))
+        cells = broadcast_if_few(rows.sparkSession.createDataFrame(table), len(table))
         joined = rows.join(cells, F.expr("source <=> of_source AND stratum <=> of_stratum"))
         return joined.withColumn("rate", F.least(F.col("prior") * F.col("factor"), F.lit(self._max_copies)))
 
@@ -169,11 +186,9 @@ class _Balance:
                 continue
             point, lowest, step = point + step, value, next_step
             if miss <= TOLERANCE:
-                break
-        else:
-            log.warning("The mix's rates have not converged after %d evaluations", MAX_EVALUATIONS)
-        # Rounded, so that the order in which Spark added the sums leaves no trace.
-        return self._tilts(point).round(9)
+                # Rounded, so that the order in which Spark added the sums leaves no trace.
+                return self._tilts(point).round(9)
+        raise NotConverged(f"After {MAX_EVALUATIONS} passes, the mix still misses a target by {miss:.2%}")
 
     def _evaluate(self, point: np.ndarray) -> tuple[float, float, np.ndarray]:
         """One pass over the masses: the dual's value, the greatest relative miss, and the Newton step."""
@@ -224,21 +239,9 @@ def _numbered(column: pa.ChunkedArray) -> tuple[list[Source], np.ndarray]:
     return distinct, np.array([numbers[value] for value in values], np.int64)
 
 
-def _round_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for portion in _portions(batches):
-        copies = round_rates(*(portion[name].to_numpy() for name in ("size", "rate", "draw")))
-        yield from portion.append_column("copies", pa.array(copies)).to_batches()
-
-
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= MAX_HELD_DOCS:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
+def _round_group(group: pa.Table) -> pa.Table:
+    copies = round_rates(*(group[name].to_numpy() for name in ("size", "rate", "draw")))
+    return group.drop_columns(["source", "group", "draw"]).append_column("copies", pa.array(copies))
 
 
 def round_rates(sizes: np.ndarray, rates: np.ndarray, draws: np.ndarray) -> np.ndarray:

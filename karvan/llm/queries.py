@@ -101,7 +101,7 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     No document is taken more than twice, and the languages keep their shares as far as that allows.
     """
     docs = read_table(spark, data_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", "lang", word_count("text").alias("size")))
+    sized = docs.select("doc_id", "source", "lang", word_count("text").alias("size"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     mixed = mix_sources(sized, size=F.col("size"), **MIX)
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")

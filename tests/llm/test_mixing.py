@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from karvan.errors import ConfigurationError
+from karvan.errors import ConfigurationError, NotConverged
 from karvan.llm import mixing, queries
 from karvan.llm.mixing import mix_sources, repeat_documents, repeating_weights, round_rates, source_targets
 from tests.comparing import assert_rows
@@ -84,6 +84,43 @@ def test_rows_that_no_id_tells_apart_are_never_held_at_once(spark, monkeypatch,
     assert totals[1] == pytest.approx(50_000, rel=1e-3)
 
 
+def test_rates_equal_those_of_iterative_scaling(frame):
+    draw = np.random.default_rng(2)
+    sources, languages = draw.choice(3, 600), draw.choice(2, 600)
+    words, priors = draw.integers(1, 300, 600), draw.lognormal(languages / 2, 0.5)
+    targets = np.array(source_targets(np.bincount(sources, words).tolist(), [3, 1, 2], 1, 2))
+    shares, by_source, by_language = np.bincount(languages, words), np.zeros(3), np.zeros(2)
+    for _ in range(5000):
+        rates = np.minimum(2, priors * np.exp(by_source[sources] + by_language[languages]))
+        by_source += np.log(targets / np.bincount(sources, words * rates)) / 2
+        wanted = shares * (1 - mixing.STRATUM_SLACK * by_language)
+        by_language += np.log(wanted / np.bincount(languages, words * rates)) / 2
+
+    docs = frame(SIZED, zip(range(600), map(str, sources), map(str, languages), words, priors))
+    mixed = mix_sources(docs, repeating_weights(3, 1, 2), size=F.col("words"), stratum="lang", prior=F.col("score"))
+    assert_rows(mixed.select("doc_id", "rate"), enumerate(rates), tolerance=1e-4)
+
+
+def test_a_mix_that_has_not_converged_says_so(frame, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_EVALUATIONS", 1)
+    docs = frame(SIZED, [(number, "ab"[number % 2], "ab"[number % 2], 10, None) for number in range(20)])
+    with pytest.raises(NotConverged):
+        mix_sources(docs, {"a": 3, "b": 1}, size=F.col("words"), stratum="lang")
+
+
+@pytest.mark.parametrize("strata", [1000, 1001, 3000])
+def test_any_number_of_strata_is_mixed(frame, strata):
+    docs = frame(SIZED, [(number, "abc"[number % 3], str(number % strata), 10, None) for number in range(3000)])
+    mixed = mix_sources(docs, repeating_weights(3, 1, 2), size=F.col("words"), stratum="lang")
+    assert_rows(mixed.groupBy("source").agg(F.sum("copies") / 1), zip("abc", [1500, 500, 1000]), tolerance=2)
+
+
+def test_rows_that_tie_in_id_and_size_get_the_same_copies_however_they_arrive(spark):
+    docs = spark.range(4500).selectExpr("id % 3 AS doc_id", "'web' AS source", "'text ' || id AS text")
+    one, other = (mix_sources(rows, {"web": 1}, volume=1.5) for rows in (docs, docs.repartition(7, "text")))
+    assert_rows(one, other.collect())
+
+
 def test_odd_rows_and_empty_table(odd_documents, documents):
     mixed = mix_sources(odd_documents, **queries.MIX)
     expected = [(row[0], len(plain.words_of(row[1])), "theirs") for row in ODD_ROWS]
