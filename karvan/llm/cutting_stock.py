@@ -2,9 +2,11 @@
 
 import numpy as np
 
+from karvan.errors import NotConverged
+
 RELATIVE_GAP = 1e-4
 ABSOLUTE_GAP = 0.5
-MAX_PRICINGS = 500
+MAX_PRICINGS = 20_000
 
 _EPSILON = 1e-9
 
@@ -51,9 +53,9 @@ def solve_relaxation(
         total = basis.uses.sum()
         lower_bound = max(lower_bound, total / basis.worth(offers).max())
         if total - lower_bound <= max(absolute_gap, RELATIVE_GAP * total):
-            break
+            return basis.patterns, basis.uses
         basis.improve(offers)
-    return basis.patterns, basis.uses
+    raise NotConverged(f"After {MAX_PRICINGS} pricings, {total:.1f} sequences remain where {lower_bound:.1f} may do")
 
 
 def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:

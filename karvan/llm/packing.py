@@ -72,7 +72,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_classes: int = LENGTH_C
         .withColumn("sequence_id", F.col("first_sequence") + F.col("rank") - F.col("first_rank"))
         .select("piece", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
     )
-    return restore_row(stored.join(placed.hint("shuffle_hash"), "piece"), by_name(["sequence_id", "offset"]))
+    return restore_row(stored.join(materialize(placed), "piece"), by_name(["sequence_id", "offset"]))
 
 
 def _salted(pieces: DataFrame, classes: int) -> tuple[DataFrame, np.ndarray]:
@@ -97,7 +97,11 @@ def _places(plan: list[tuple[Pattern, int]]) -> list[dict]:
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0, id_bytes: int = 4) -> DataFrame:
-    """One row per sequence: its ``ids``, padded to ``capacity``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """One row per sequence: its ``ids``, padded to ``capacity``, and its pieces' ``doc_ids`` and ``lengths``.
+
+    A piece without an id is listed with a null, a repeated piece as often as it was placed, and a long document in
+    every sequence that has a piece of it. No other column is read, and an empty table gives no sequences.
+    """
     piece = F.struct("offset", "doc_id", "length", "ids")
     sequences = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))

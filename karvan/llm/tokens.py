@@ -1,6 +1,7 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
 import os
+import re
 from functools import cached_property
 from pathlib import Path
 
@@ -29,19 +30,25 @@ _SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int = 0, id_bytes: int = 4
+    docs: DataFrame,
+    tokenizer_file: str,
+    max_tokens: int,
+    end_id: int = 0,
+    id_bytes: int = 4,
+    special_as_text: bool = False,
 ) -> DataFrame:
     """Tokenize each ``text``, append ``end_id``, and cut the ids after every ``max_tokens``.
 
     A piece has its ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``, and ``ids`` as
     unsigned little-endian integers of ``id_bytes`` each. ``tokenizer_file`` is a file of the ``tokenizers`` library
-    and travels with the tasks. The names of special tokens in a text are ordinary text.
+    and travels with the tasks. The ids are the tokenizer's own, so the name of a special token in a text gives that
+    token. With ``special_as_text``, such names are spelt out like any other text.
 
     A null or empty text gives one piece with ``end_id`` alone, invalid UTF-8 counts as replacement characters, and
     a very long text gives as many pieces as it needs. Repeated rows and null ids are cut like any other. No other
     column is read, and an empty table gives no pieces.
     """
-    encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), special_as_text)
     greatest_id = max(end_id, Tokenizer.from_str(encoder.definition).get_vocab_size() - 1)
     if max_tokens < 1 or id_bytes not in (2, 4) or greatest_id >= 256**id_bytes:
         raise ConfigurationError(f"Can't make pieces of {max_tokens} ids up to {greatest_id} in {id_bytes} bytes each")
@@ -68,8 +75,8 @@ def _cut_bytes(data: np.ndarray, starts: np.ndarray) -> pa.Array:
 class _Encoder:
     """A task's tokenizer. Where the tokenizer never merges across words, each distinct word is encoded once."""
 
-    def __init__(self, definition: str):
-        self.definition = definition
+    def __init__(self, definition: str, special_as_text: bool):
+        self.definition, self._special_as_text = definition, special_as_text
         self._forget()
 
     @cached_property
@@ -77,7 +84,7 @@ class _Encoder:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = self._special_as_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -91,7 +98,6 @@ class _Encoder:
             and (splitter.use_regex, splitter.add_prefix_space, tokenizer.normalizer) == (True, False, None)
             and isinstance(tokenizer.model, models.BPE)
             and not any(getattr(tokenizer.model, option) for option in _WORD_OPTIONS)
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
             and [token for token in tokenizer.get_vocab() if _SEPARATOR_SYMBOL in token] == [_SEPARATOR_SYMBOL]
         )
         merger = Tokenizer(tokenizer.model)
@@ -100,13 +106,27 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
-        if self._merger:
-            words, word_counts = _cut_words(texts)
-            encoded = words.dictionary_encode()
-            ids = self._remembered(encoded.dictionary).take(encoded.indices)
+        if not self._merger:
+            ids = _ids(self._tokenizer, texts)
+        elif (is_plain := self._lacks_added_tokens(texts)).all():
+            ids = self._word_by_word(texts)
         else:
-            ids, word_counts = _ids(self._tokenizer, texts), np.ones(len(texts), np.int64)
-        return ids.flatten().to_numpy(), sums_of(pc.list_value_length(ids).to_numpy(), word_counts)
+            # An added token changes how the text around it is split, so such a text is encoded whole.
+            whole = _ids(self._tokenizer, texts.filter(~is_plain))
+            ids = _interleaved(is_plain, self._word_by_word(texts.filter(is_plain)), whole)
+        return ids.flatten().to_numpy(), pc.list_value_length(ids).to_numpy()
+
+    def _lacks_added_tokens(self, texts: pa.Array) -> np.ndarray:
+        names = "|".join(re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values())
+        found = pc.match_substring_regex(texts, names).to_numpy(zero_copy_only=False)
+        return ~found if names else np.ones(len(texts), bool)
+
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
+        words, word_counts = _cut_words(texts)
+        encoded = words.dictionary_encode()
+        ids = self._remembered(encoded.dictionary).take(encoded.indices)
+        counts = sums_of(pc.list_value_length(ids).to_numpy(), word_counts)
+        return pa.LargeListArray.from_arrays(np.append(0, np.cumsum(counts)), ids.flatten())
 
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
@@ -130,8 +150,13 @@ class _Encoder:
         ids = np.insert(joined.flatten().to_numpy(), joined.offsets.to_numpy()[1:], separator)
         ends = np.flatnonzero(ids == separator) - np.arange(len(simple))
         simple_ids = pa.LargeListArray.from_arrays(np.append(0, ends), ids[ids != separator])
-        both = pa.concat_arrays([simple_ids, _ids(self._tokenizer, words.filter(~is_simple))])
-        return both.take(np.where(is_simple, np.cumsum(is_simple), len(simple) + np.cumsum(~is_simple)) - 1)
+        return _interleaved(is_simple, simple_ids, _ids(self._tokenizer, words.filter(~is_simple)))
+
+
+def _interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Undo the split of an array by a mask."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
 
 
 def _ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:

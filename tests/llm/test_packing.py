@@ -3,6 +3,8 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -10,9 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from karvan.errors import ConfigurationError
-from karvan.llm import packing, queries, tokens
-from karvan.llm.cutting_stock import plan_patterns, solve_relaxation
+from karvan.errors import ConfigurationError, NotConverged
+from karvan.llm import cutting_stock, packing, queries, tokens
+from karvan.llm.cutting_stock import best_patterns, plan_patterns, solve_relaxation
 from karvan.llm.packing import assemble_sequences, pack_pieces
 from karvan.sources.inputs import ParquetFolder
 from tests.llm.conftest import ODD_ROWS, prose
@@ -20,7 +22,6 @@ from tests.llm.conftest import ODD_ROWS, prose
 
 def ids_of(texts: list[str | None], file: str | None = None) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(file or queries.tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
 
 
@@ -50,6 +51,48 @@ def test_ids_equal_those_of_whole_texts(documents, monkeypatch, name):
     assert list(found.values()) == ids_of(texts, file)
 
 
+def test_the_name_of_a_special_token_is_that_token_unless_asked_otherwise(documents):
+    docs = documents([(1, "one <|endoftext|> two")])
+    as_token, as_text = (
+        np.frombuffer(tokens.token_pieces(docs, queries.tokenizer_file(), 99, special_as_text=flag).first().ids, "<u4")
+        for flag in (False, True)
+    )
+    assert as_token.tolist() == [505, 220, 50256, 734, 0]
+    assert len(as_text) == 10 and 50256 not in as_text
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_small_plans_against_exhaustive_search(seed):
+    @cache
+    def fewest(left: tuple[int, ...]) -> int:
+        rests = {tuple(max(n - used, 0) for n, used in zip(left, pattern)) for pattern in patterns} - {left}
+        return 1 + min(map(fewest, rests)) if rests else 0
+
+    draw = np.random.default_rng(seed)
+    sizes, counts = np.sort(draw.choice(np.arange(2, 16), 4, replace=False))[::-1], draw.integers(1, 5, 4)
+    patterns = [uses for uses in product(*(range(20 // size + 1) for size in sizes)) if sizes @ uses <= 20]
+    optimum = fewest(tuple(counts))
+    assert solve_relaxation(sizes, counts, 20, absolute_gap=0)[1].sum() <= optimum + 1e-3
+    assert optimum <= sum(uses for _, uses in plan_patterns(np.bincount(np.repeat(sizes, counts)), 20)) <= optimum + 1
+
+    prices = draw.random(4)
+    best = [max(prices @ uses for uses in patterns if uses[held]) for held in range(4)]
+    assert best_patterns(sizes, prices, 20) @ prices == pytest.approx(best)
+
+
+def test_an_unfinished_relaxation_says_so(monkeypatch):
+    monkeypatch.setattr(cutting_stock, "MAX_PRICINGS", 1)
+    with pytest.raises(NotConverged):
+        plan_patterns(np.bincount([51] * 6 + [27] * 6 + [26] * 6 + [23] * 12) * 1000, 100)
+
+
+def test_sequences_of_null_ids_repeats_and_an_empty_table(frame):
+    schema = "doc_id long, start long, length long, ids binary"
+    packed = pack_pieces(frame(schema, [(None, 0, 1, b"\1\0")] * 2), 3)
+    assert assemble_sequences(packed, 3, id_bytes=2).collect() == [(0, b"\1\0\1\0\0\0", [None, None], [1, 1])]
+    assert assemble_sequences(packed.limit(0), 3).count() == 0
+
+
 def test_the_relaxation_of_a_textbook_order():
     # Chvátal's example, whose linear optimum is 452.25 rolls.
     sizes, demand = np.array([45, 36, 31, 14]), np.array([97, 610, 395, 211])
