@@ -8,11 +8,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from karvan.errors import NotConverged
 from karvan.llm.texts import starts_of
 
 BOILERPLATE, CONTENT = 0, 1
 PENALTY = 0.05
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 2000
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,7 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
     for _ in range(MAX_ITERATIONS):
         step = -inverse_hessian @ gradient
         if -gradient @ step < 1e-6 * max(value, 1):
-            break
+            return point
         step /= max(1, np.abs(step).max())
         while (trial := objective(point + step))[0] > value + 1e-4 * gradient @ step:
             step /= 2
@@ -106,4 +107,4 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
         projection = identity - np.outer(step, change) / (step @ change)
         inverse_hessian = projection @ inverse_hessian @ projection.T + np.outer(step, step) / (step @ change)
         point, (value, gradient) = point + step, trial
-    return point
+    raise NotConverged(f"The line labeller's loss of {value:.6g} still falls after {MAX_ITERATIONS} steps")

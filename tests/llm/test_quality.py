@@ -5,7 +5,8 @@ from itertools import product
 import numpy as np
 import pytest
 
-from karvan.llm import queries
+from karvan.errors import NotConverged
+from karvan.llm import line_crf, queries
 from karvan.llm.line_crf import LineCrf
 from karvan.llm.quality import FEATURES, fit_line_model, judge_quality
 from karvan.sources.inputs import ParquetFolder
@@ -91,3 +92,9 @@ def test_query_counts_the_sample(spark, data_dir):
     texts = ParquetFolder(spark, data_dir)["documents"].select("doc_id", "text").collect()
     found = queries.document_quality(spark, data_dir).select("doc_id", *COUNTS)
     assert_rows(found, [(doc_id, *plain.quality_counts(text)) for doc_id, text in texts])
+
+
+def test_a_fit_that_has_not_converged_says_so(monkeypatch):
+    monkeypatch.setattr(line_crf, "MAX_ITERATIONS", 1)
+    with pytest.raises(NotConverged):
+        line_crf.fit_crf(np.eye(4), np.array([4]), np.array([0, 1, 1, 0]))
