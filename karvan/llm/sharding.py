@@ -74,7 +74,8 @@ def assign_shards(
     Every row comes back once, repeated rows too, at positions of their own. Rows with equal keys share a slot,
     which all tasks number together if it is hot; those with a null key are spread by their other columns. A null
     size counts as zero, and a very long record or a hot slot may get a shard to itself. An empty table gives an
-    even map and no rows. Input columns with the added names are replaced.
+    even map and no rows. Input columns with the added names are replaced. Within a slot, rows go by key, then by
+    size, then by a hash of their content, so their positions don't depend on the order in which they arrive.
     """
     current = store.load()
     slots = len(current.shard_of) if current else slots
@@ -83,7 +84,8 @@ def assign_shards(
 
     size = record_bytes("text") if size is None else size
     slotted = records.select(whole_row(), F.col(key).alias("key"), size.cast("long").alias("bytes"))
-    slot_hash = F.when(F.col("key").isNull(), F.xxhash64(F.col("row").cast("string"))).otherwise(F.xxhash64("key"))
+    content = F.xxhash64(F.col("row").cast("string"))
+    slot_hash = F.when(F.col("key").isNull(), content).otherwise(F.xxhash64("key"))
     slotted = slotted.withColumn("virtual_slot", F.pmod(slot_hash, F.lit(slots)).cast("int"))
 
     slot_rows, slot_bytes = [0] * slots, [0] * slots
@@ -98,7 +100,7 @@ def assign_shards(
     for shard, rows in zip(shard_map.shard_of, slot_rows):
         first_positions.append(filled[shard])
         filled[shard] += rows
-    in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("key", "bytes")) - 1
+    in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("key", "bytes", content)) - 1
     fair_share = task_rows(records.sparkSession, sum(slot_rows))
     hot_slots = [slot for slot, rows in enumerate(slot_rows) if rows > fair_share]
     is_hot = F.col("virtual_slot").isin(hot_slots)
