@@ -44,8 +44,7 @@ def remove_boilerplate(
     rows = docs.select(whole_row(), F.xxhash64("text").alias("text_hash"))
     same_row = F.col("row.doc_id").eqNullSafe(F.col("cut_id")) & (F.col("text_hash") == F.col("cut_hash"))
     has_cuts = F.col("removed").isNotNull()
-    # Hashing the narrow side spares the texts a sort.
-    joined = rows.join(cuts.hint("shuffle_hash"), same_row, "left")
+    joined = rows.join(cuts, same_row, "left")
     joined = joined.withColumn("lines", F.when(has_cuts, F.split("row.text", "\n")))
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     cleaned = F.array_join(F.transform(remaining, lambda number: F.col("lines")[number]), "\n")

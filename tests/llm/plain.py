@@ -119,3 +119,16 @@ def page_records(pages: list[tuple[int, str | None]], min_revisit_bytes: int = 0
         kind = ("response", None) if first == page_id else ("revisit", first)
         records.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
     return records
+
+
+def without_boilerplate(rows: list[tuple[int, str, str]], min_sites: int, keep_first: bool) -> list[tuple[int, str]]:
+    holders = {}
+    for doc_id, text, site in rows:
+        for line in text.split("\n"):
+            holders.setdefault(line.strip(), {})[doc_id] = site
+
+    def stays(line: str, doc_id: int) -> bool:
+        sites = holders[line.strip()]
+        return not line.strip() or len(set(sites.values())) < min_sites or keep_first and doc_id == min(sites)
+
+    return [(doc_id, "\n".join(line for line in text.split("\n") if stays(line, doc_id))) for doc_id, text, _ in rows]

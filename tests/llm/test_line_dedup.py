@@ -1,7 +1,12 @@
 """Boilerplate by its spread over sites."""
 
+import random
+
+import pytest
+
 from karvan.llm.line_dedup import remove_boilerplate, widespread_lines
 from tests.comparing import assert_rows
+from tests.llm import plain
 from tests.llm.conftest import ODD_ROWS
 
 ROWS = [
@@ -41,3 +46,12 @@ def test_odd_rows_and_empty_table(odd_documents, documents):
     cleaned = remove_boilerplate(odd_documents, min_sites=2).select("doc_id", "text", "lines", "`a.b`")
     assert_rows(cleaned, [(*row[:2], "theirs", "theirs") for row in ODD_ROWS])
     assert remove_boilerplate(documents()).count() == 0
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_random_lines_against_brute_force(documents, keep_first):
+    draw = random.Random(0)
+    lines = ["", " \t", *(f"{pad}line {number}{pad}" for number in range(150) for pad in ("", "\r"))]
+    rows = [(n, "\n".join(draw.choices(lines, k=draw.randint(0, 12))), f"site{n % 30}") for n in range(300)]
+    found = remove_boilerplate(documents(rows), min_sites=10, keep_first=keep_first)
+    assert_rows(found.select("doc_id", "text"), plain.without_boilerplate(rows, 10, keep_first))
