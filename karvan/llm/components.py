@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from karvan.llm.frames import look_up
+from karvan.llm.frames import Store, look_up, work_tables
 from karvan.runtime import materialize
 
 MAX_TASK_EDGES = 250_000
@@ -20,24 +20,24 @@ def connected_components(edges: DataFrame, task_edges: int = MAX_TASK_EDGES) ->
     chain. Once at most ``task_edges`` edges are left, a single task finishes that remnant. Edges with a null end
     or with equal ends are ignored, and repeated edges do no harm.
     """
-    edges = materialize(edges.select("one", "other").where(F.col("one") != F.col("other")))
-    passes = []
-    while edges.count() > task_edges:
-        moves, groups = _merge_neighbours(edges, len(passes))
-        passes.append((moves, groups))
-        edges = materialize(_contract(edges, moves))
-
-    labels = materialize(edges.coalesce(1).mapInArrow(_finish, "node long, component_id long"))
-    for moves, groups in reversed(passes):
-        settled = groups.join(labels.withColumnRenamed("node", "merged"), "merged", "left").select(
-            "merged", "members", F.coalesce("component_id", "merged").alias("component_id")
-        )
-        labels = look_up(moves, materialize(settled), "merged", "members", "node")
-        labels = materialize(labels.select("node", "component_id"))
-    return labels
-
-
-def _merge_neighbours(edges: DataFrame, pass_number: int) -> tuple[DataFrame, DataFrame]:
+    with work_tables(edges.sparkSession) as store:
+        edges = store(edges.select("one", "other").where(F.col("one") != F.col("other")))
+        passes = []
+        while edges.count() > task_edges:
+            moves, groups = _merge_neighbours(edges, len(passes), store)
+            passes.append((moves, groups))
+            edges = store(_contract(edges, moves))
+
+        labels = edges.coalesce(1).mapInArrow(_finish, "node long, component_id long")
+        for moves, groups in reversed(passes):
+            settled = groups.join(store(labels).withColumnRenamed("node", "merged"), "merged", "left").select(
+                "merged", "members", F.coalesce("component_id", "merged").alias("component_id")
+            )
+            labels = look_up(moves, store(settled), "merged", "members", "node").select("node", "component_id")
+        return materialize(labels)
+
+
+def _merge_neighbours(edges: DataFrame, pass_number: int, store: Store) -> tuple[DataFrame, DataFrame]:
     """Group the nodes by the first of their neighbourhood in some order, and name each group by its smallest id."""
 
     def rank(node: str) -> Column:
@@ -49,10 +49,10 @@ def _merge_neighbours(edges: DataFrame, pass_number: int) -> tuple[DataFrame, Da
         F.min_by("neighbour", rank("neighbour")).alias("first"), F.count("*").alias("degree")
     )
     hub = F.when(rank("first") < rank("node"), F.col("first")).otherwise(F.col("node"))
-    hooks = materialize(firsts.select("node", "degree", hub.alias("hub")))
-    groups = materialize(hooks.groupBy("hub").agg(F.min("node").alias("merged"), F.count("*").alias("members")))
+    hooks = store(firsts.select("node", "degree", hub.alias("hub")))
+    groups = store(hooks.groupBy("hub").agg(F.min("node").alias("merged"), F.count("*").alias("members")))
     moves = look_up(hooks, groups, "hub", "members", "node").select("node", "degree", "merged")
-    return materialize(moves), groups
+    return store(moves), groups
 
 
 def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:

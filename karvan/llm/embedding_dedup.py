@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError
 from karvan.llm.components import connected_components, merge_labels
-from karvan.llm.frames import look_up
+from karvan.llm.frames import Store, look_up, work_tables
 from karvan.llm.quantised import Quantised, cosines, possible_pairs, quantise, rescale
 from karvan.runtime import materialize, task_count
 
@@ -41,29 +41,34 @@ def near_duplicate_vectors(
     A vector that is null, empty or zero, or holds a null or a non-finite number, links with nothing. Neither do
     vectors of different lengths link. Rows that share an id count as one, with the greatest of their usable
     vectors. Rows without an id link with nothing and come back as one row with a null component, which isn't kept.
-    No other column is read, and an empty table gives no rows.
+    Very long vectors are compared whole, in smaller blocks. No other column is read, and an empty table gives no rows.
     """
     if not -1 <= threshold <= 1:
         raise ConfigurationError("A cosine lies between -1 and 1")
+    with work_tables(embeddings.sparkSession) as store:
+        return materialize(_linked(embeddings, threshold, block_vectors, store))
+
+
+def _linked(embeddings: DataFrame, threshold: float, block_vectors: int | None, store: Store) -> DataFrame:
     usable = F.when(F.col("vec_id").isNotNull() & _is_usable(F.col("embedding")), F.col("embedding"))
     vectors = embeddings.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(usable).alias("vector"))
-    vectors = materialize(vectors.withColumn("digest", F.arrow_udf(_digests, "binary")("vector")))
-    distinct = materialize(
+    vectors = store(vectors.withColumn("digest", F.arrow_udf(_digests, "binary")("vector")))
+    distinct = store(
         vectors.where(F.col("digest").isNotNull())
         .groupBy("digest")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.any_value("vector").alias("vector"))
     )
 
-    suspects = _screen(distinct, threshold, block_vectors or _block_vectors(distinct))
+    suspects = _screen(distinct, threshold, block_vectors or _block_vectors(distinct), store)
     tiles = _by_tile(suspects.join(distinct.drop("digest"), "vec_id"))
-    found = materialize(tiles.applyInArrow(lambda tile: _recompute(tile, threshold), _LINK_COLUMNS))
+    found = store(tiles.applyInArrow(lambda tile: _recompute(tile, threshold), _LINK_COLUMNS))
 
     counts = found.groupBy(F.col("one").alias("vec_id")).agg(F.sum("links").alias("links"))
     components = connected_components(found).withColumnRenamed("node", "vec_id")
     outcomes = distinct.join(counts, "vec_id", "left").join(components, "vec_id", "left")
     outcomes = outcomes.select("digest", "copies", "links", F.coalesce("component_id", "vec_id").alias("first_id"))
     component = F.coalesce("first_id", "vec_id")
-    return look_up(vectors.drop("vector"), materialize(outcomes), "digest", "copies", "vec_id").select(
+    return look_up(vectors.drop("vector"), store(outcomes), "digest", "copies", "vec_id").select(
         "vec_id",
         (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
         component.alias("component_id"),
@@ -93,13 +98,13 @@ def _by_tile(rows: DataFrame):
     return rows.repartition(task_count(rows.sparkSession), *_TILE).groupBy(*_TILE)
 
 
-def _screen(distinct: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
+def _screen(distinct: DataFrame, threshold: float, block_vectors: int, store: Store) -> DataFrame:
     """For each tile, the vectors that may have a link in it."""
     blocks = max(1, math.ceil(distinct.count() / block_vectors))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")
     dealt = distinct.select(F.size("vector").alias("width"), block, "vec_id", "vector")
     columns = "width int, block long, ids binary, codes binary, scales binary, errors binary"
-    packed = materialize(dealt.groupBy("width", "block").applyInArrow(_pack_block, columns))
+    packed = store(dealt.groupBy("width", "block").applyInArrow(_pack_block, columns))
     paired = packed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     tiles = paired.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     return _by_tile(tiles).applyInArrow(lambda tile: _suspects(tile, threshold), _TILE_COLUMNS)

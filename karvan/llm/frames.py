@@ -17,9 +17,11 @@ MIN_HOT_ROWS = 64
 # A group of up to this many rows is never worth splitting.
 SMALL_GROUP_ROWS = 1024
 
+type Store = Callable[[DataFrame], DataFrame]
+
 
 @contextmanager
-def work_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def work_tables(spark: SparkSession) -> Iterator[Store]:
     """A function that stores frames in a new folder of the shared scratch space, which goes when the block ends."""
     folder = OwnLocation(spark, scratch_path(spark, "work"))
     try:

@@ -58,6 +58,7 @@ def judge_urls(
 
     The tokens of an address fetch the rules filed under them, and only those run their regular expressions. An
     index of up to ``broadcast_bytes`` is broadcast. A larger one is joined by shuffle, with every token salted.
+    A very long address is matched whole, and each of its tokens fetches rules.
 
     Where no rule fits, ``rule`` is null and the verdict is ``default``. At equal priority ``block`` beats
     ``allow``, and then the last name wins. A null address, or one without ``://``, has an empty host and path and
