@@ -63,19 +63,23 @@ class CountTree:
             children = [self._pack(slab) for slab in np.array_split(ordered, slabs)]
         return _Box(points.max(axis=0), sizes.min(), sizes.max(), children, members)
 
-    def survivors(self, probes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Leaf by leaf, the pairs of a probing row and an indexed row whose bound reaches ``percent``."""
+    def leaves_within_reach(self, probes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each leaf, the probing rows that no box on the way to it rules out, and the leaf's own rows."""
         pending = [(self._root, probes)]
         while pending:
             box, probes = pending.pop()
             bounds = np.minimum(self._points[probes], box.upper).sum(axis=1, dtype=np.int64)
             bounds = np.minimum(bounds, box.greatest_size)
             probes = probes[is_similar(bounds, self._sizes[probes], np.maximum(box.least_size, bounds), percent)]
-            if not len(probes):
-                continue
-            pending += [(child, probes) for child in box.children]
-            if not box.children:
-                minima = np.minimum(self._points[probes, None], self._points[box.members])
-                bounds = minima.sum(axis=2, dtype=np.uint32).astype(np.int64)
-                found = np.nonzero(is_similar(bounds, self._sizes[probes, None], self._sizes[box.members], percent))
-                yield probes[found[0]], box.members[found[1]]
+            if len(probes) and box.children:
+                pending += [(child, probes) for child in box.children]
+            elif len(probes):
+                yield probes, box.members
+
+    def survivors(self, probes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Leaf by leaf, the pairs of a probing row and an indexed row whose bound reaches ``percent``."""
+        for near, members in self.leaves_within_reach(probes, percent):
+            minima = np.minimum(self._points[near, None], self._points[members])
+            bounds = minima.sum(axis=2, dtype=np.uint32).astype(np.int64)
+            found = np.nonzero(is_similar(bounds, self._sizes[near, None], self._sizes[members], percent))
+            yield near[found[0]], members[found[1]]

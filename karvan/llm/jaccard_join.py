@@ -3,10 +3,10 @@
 One tree for a whole corpus would have to compare all sets of about equal size, since boxes prune little in many
 dimensions. So the sets are first dealt into many small trees, by ``Similarity.meeting_keys``, in such a way that
 every similar pair shares a tree. There the R-tree bounds the overlaps, and the pairs that survive are verified on
-their full sets. A tree with more than ``BLOCK_SETS`` sets is cut into blocks, and a task takes two blocks at most.
+their full sets. A tree with more than ``BLOCK_SETS`` sets, or more than a task's share of all, is cut into blocks, and
+a task takes two blocks at a time.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -19,12 +19,21 @@ from pyspark.sql.window import Window
 
 from karvan.llm.components import connected_components
 from karvan.llm.count_tree import CountTree, count_vectors, is_similar, shared_elements
-from karvan.llm.frames import MAX_HOT_KEYS, broadcast_if_few, hot_keys, look_up, restore_row, whole_row, work_tables
+from karvan.llm.frames import (
+    MAX_HOT_KEYS,
+    Store,
+    broadcast_if_few,
+    hot_keys,
+    look_up,
+    restore_row,
+    whole_row,
+    work_tables,
+)
 from karvan.llm.shingles import LEVEL_MASK, Similarity
 from karvan.llm.texts import map_texts
 from karvan.runtime import concurrently, materialize, task_count
 
-BLOCK_SETS = 512
+BLOCK_SETS, MIN_BLOCK_SETS = 512, 64
 BLOCK_SHINGLES = 2_000_000
 # One set in so many of a split tree sits in a second block too.
 SETS_PER_BRIDGE = 16
@@ -38,8 +47,6 @@ HOT_KEY_LOAD = 1 / 8
 _LINK_COLUMNS = "one long, other long, overlap long, similarity double"
 _LINK = pa.schema({"one": pa.int64(), "other": pa.int64(), "overlap": pa.int64(), "similarity": pa.float64()})
 
-type Store = Callable[[DataFrame], DataFrame]
-
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS
@@ -93,7 +100,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         # Spark applies this limit in each task before the shuffle, so the repeats of an id never gather.
         number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
         rows = rows.withColumn("number", number).where(F.col("number") == 1)
-    return restore_row(rows.join(firsts.hint("shuffle_hash"), "doc_id", "left_semi"), {}).union(docs.where(~has_id))
+    return restore_row(rows.join(materialize(firsts), "doc_id", "left_semi"), {}).union(docs.where(~has_id))
 
 
 class _Forest:
@@ -114,6 +121,7 @@ class _Forest:
 
         firsts = classed.where(F.col("doc_id") == F.col("one")).groupBy("doc_id").agg(F.max("n_shingles").alias("size"))
         seats = store(met.join(firsts, "doc_id"))
+        block_sets = min(block_sets, max(MIN_BLOCK_SETS, seats.count() // task_count(docs.sparkSession)))
         fitting = F.greatest(F.lit(1), F.least(F.lit(block_sets), F.floor(BLOCK_SHINGLES / F.avg("size"))))
         trees = seats.groupBy("tree").agg(F.count("*").alias("sets"), fitting.alias("block_sets"))
         trees = store(trees.where(F.col("sets") > 1))
