@@ -20,6 +20,11 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def has_words(text: str, count: int) -> Column:
+    """Whether a text has at least ``count`` words, which takes no look at those beyond."""
+    return F.col(text).rlike(rf"\A(?:[\x20\x09-\x0D]*+{WORD}+){{{count}}}+")
+
+
 def map_texts(
     rows: DataFrame,
     text: str,
