@@ -2,22 +2,25 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir`` is the folder
 with the ``documents`` and ``labels`` tables. All stages but the last return the columns in ``DOCUMENT_COLUMNS`` and
-drop any others. Each accepts nulls in any column, repeated rows and an empty table, as its operator describes.
+drop any others. Each accepts nulls in any column, repeated rows and an empty table, and treats a text of any length
+whole.
 """
 
 import argparse
+import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karvan.llm import queries
 from karvan.llm.jaccard_join import drop_near_duplicates
-from karvan.llm.line_dedup import remove_boilerplate
+from karvan.llm.line_dedup import MIN_SITES, remove_boilerplate
 from karvan.llm.mixing import mix_sources, repeat_documents
 from karvan.llm.packing import assemble_sequences, pack_pieces
-from karvan.llm.quality import judge_quality
+from karvan.llm.quality import QualityLimits, judge_quality
 from karvan.llm.shingles import Similarity
-from karvan.llm.texts import WORD
+from karvan.llm.texts import has_words
 from karvan.llm.tokens import token_pieces
 from karvan.runtime import build_session
 from karvan.sources.files import Location
@@ -25,36 +28,53 @@ from karvan.sources.inputs import ParquetFolder
 from karvan.sources.warehouse import Warehouse
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+QUALITY = QualityLimits()
+NEAR_COPIES = Similarity(shingle_words=5, percent=80)
 ID_BYTES = 2
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or mostly boilerplate, null texts among them."""
-    judged = judge_quality(docs, queries.line_model(spark, sf_dir), keep=DOCUMENT_COLUMNS)
+    """Drop the documents that are too short, too repetitive or mostly boilerplate, null texts among them.
+
+    None is too long. Repeated rows and rows without an id are judged like any other.
+    """
+    judged = judge_quality(docs, queries.line_model(spark, sf_dir), QUALITY, keep=DOCUMENT_COLUMNS)
     return judged.where("kept").select(DOCUMENT_COLUMNS)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a line that many sources share only in its first document. A document that so loses all words goes."""
-    cleaned = remove_boilerplate(docs.select(DOCUMENT_COLUMNS), keep_first=True)
+    """Leave a line that many sources share only in its first document. A document that so becomes too short goes.
+
+    All lines of a long text count. A row that loses no line stays as it is, even if it is null, empty or repeated.
+    """
+    cleaned = remove_boilerplate(docs.select(DOCUMENT_COLUMNS), MIN_SITES, keep_first=True)
     is_changed = F.col("n_removed_lines") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
-    with_words = cleaned.where(~is_changed | F.col("text").rlike(WORD))
-    return with_words.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
+    long_enough = cleaned.where(~is_changed | has_words("text", QUALITY.min_words))
+    return long_enough.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents linked by 80% of their five-word shingles, keep the one with the smallest id."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), Similarity(shingle_words=5, percent=80))
+    """Of each group of documents linked by 80% of their five-word shingles, keep the one with the smallest id.
+
+    All shingles of a long text count. A repeated row stays once; rows without words or without an id all stay.
+    """
+    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), NEAR_COPIES)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of words. Copies keep their ``doc_id``."""
+    """Leave out or repeat documents until each source has its share of words. Copies keep their ``doc_id``.
+
+    A text is never cut, however long, and one without words goes. Null is a source of its own.
+    """
     return repeat_documents(mix_sources(docs.select(DOCUMENT_COLUMNS), **queries.MIX)).select(DOCUMENT_COLUMNS)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each copy, with its 16-bit ``ids``, its ``sequence_id`` and its ``offset`` there."""
+    """One row per piece of each copy, with its 16-bit ``ids``, its ``sequence_id`` and its ``offset`` there.
+
+    A long text gives as many pieces as it needs, and a null or empty one gives its end token alone.
+    """
     pieces = token_pieces(docs, queries.tokenizer_file(), queries.SEQUENCE_TOKENS, id_bytes=ID_BYTES)
     return pack_pieces(pieces, queries.SEQUENCE_TOKENS)
 
@@ -72,19 +92,32 @@ def run(spark: SparkSession, sf_dir: str, warehouse_dir: str | None = None) -> D
     """Apply all stages to ``documents``. Each one's result is written as Parquet, counted, and read from there.
 
     The results lie in shared scratch space, or else in ``warehouse_dir``. A later run there goes on after the last
-    stage that finished, unless the input tables have changed their place or their size.
+    stage that finished. It starts over if a file of the input tables has changed, and from any stage whose settings
+    have, the tokenizer among them.
     """
     warehouse, paths = Warehouse(spark, warehouse_dir), map(ParquetFolder(spark, sf_dir).path, ("documents", "labels"))
-    origin = {path: Location(spark, path).total_bytes() for path in paths}
-    docs = queries.read_table(spark, sf_dir, "documents")
+    origin = {path: Location(spark, path).listing_digest() for path in paths}
+    docs, settings = queries.read_table(spark, sf_dir, "documents"), _settings()
     for name, stage in STAGES:
-        result = warehouse.table(name)
+        result, origin = warehouse.table(name), origin | {"settings": repr(settings.get(name))}
         if result.version().notes.get("origin") != origin:
             result.write_report(rows=result.replace(stage(spark, docs, sf_dir), _row_count, origin=origin))
         docs, origin = result.read(), origin | {name: result.version().parts}
     return docs
 
 
+def _settings() -> dict[str, object]:
+    """All that decides each stage's result, apart from its input."""
+    tokenizer = hashlib.sha256(Path(queries.tokenizer_file()).read_bytes()).hexdigest()
+    return {
+        "quality_rules": QUALITY,
+        "line_dedup": MIN_SITES,
+        "jaccard_join": NEAR_COPIES,
+        "mixing": queries.MIX,
+        "packing": (tokenizer, queries.SEQUENCE_TOKENS, ID_BYTES),
+    }
+
+
 def _row_count(stored: DataFrame) -> int:
     return stored.count()
 
