@@ -1,5 +1,6 @@
 """Each stage's decisions take effect, on planted cases, odd rows and the sample."""
 
+import os
 from collections import Counter
 from functools import partial
 
@@ -9,10 +10,13 @@ from pyspark import TaskContext
 
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
+from karvan.llm import queries
 from karvan.runtime import materialize
 from karvan.sources.inputs import ParquetFolder
 from tests.comparing import assert_rows, rows_of
+from tests.llm import plain
 from tests.llm.conftest import prose
+from tests.llm.test_packing import ids_of
 
 
 def test_planted_cases(spark, documents, data_dir):
@@ -21,6 +25,7 @@ def test_planted_cases(spark, documents, data_dir):
     clean = [(n, prose(n, 120) + footer * (n < 10), f"site{n % 6}") for n in range(60)]
     junk = [(100, "Too short."), (101, "buy now " * 100), (102, " | ".join(prose(102, 90).split()))]
     copies = [(200, clean[30][1] + " Indeed.", "site1")] + [(210 + n, clean[40][1], f"site{n}") for n in range(6)]
+    copies += [(220, clean[40][1] + "\nMirrored here with thanks.", "site1")]
     docs, results = documents(clean + junk + copies), []
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir))
@@ -42,9 +47,21 @@ def test_planted_cases(spark, documents, data_dir):
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, odd_documents, documents, tiny_dir, name, stage):
     result, nothing = stage(spark, odd_documents, tiny_dir), stage(spark, documents(), tiny_dir)
     assert name == "packing" or result.dtypes == documents().dtypes and result.columns == DOCUMENT_COLUMNS
-    assert {5, -7, None} <= {row.doc_id for row in result.collect()}
     assert (nothing.dtypes, nothing.count()) == (result.dtypes, 0)
 
+    given, found = odd_documents.select(DOCUMENT_COLUMNS).collect(), Counter(result.collect())
+    if name == "packing":
+        expected = Counter(zip((row.doc_id for row in given), map(len, ids_of([row.text for row in given]))))
+        assert Counter((row.doc_id, row.doc_tokens) for row in found if row.start == 0) == expected
+    elif name == "mixing":
+        # The book has nearly all words and is taken once, so the small sources are taken as often as is allowed.
+        with_words = [row for row in given if plain.words_of(row.text)]
+        assert found == Counter(with_words + [row for row in with_words if row.source != "books"])
+    elif name == "quality_rules":
+        assert found == Counter(row for row in given if len(plain.words_of(row.text)) >= 50)
+    else:
+        assert found == Counter(given if name == "line_dedup" else set(given))
+
 
 @pytest.mark.parametrize(("name", "stage"), STAGES)
 def test_dying_tasks_and_another_partitioning_change_no_result(spark, tiny_dir, name, stage):
@@ -87,3 +104,29 @@ def test_a_restart_skips_finished_stages_until_the_input_changes(spark, document
     documents([(2, "two")]).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
     assert_rows(run(), [(1,), (2,)])
     assert started == list("abbcabc")
+
+
+def test_a_changed_setting_tokenizer_or_file_time_reruns_from_its_stage(spark, documents, tmp_path, monkeypatch):
+    def stage(name, spark, docs, sf_dir):
+        started.append(name)
+        return docs
+
+    def stages_run() -> list[str]:
+        started.clear()
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages")
+        return started
+
+    started, names = [], ["line_dedup", "mixing", "packing"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in names])
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    (tokenizer := tmp_path / queries.TOKENIZER_NAME).write_text("a made-up tokenizer")
+    for table in ("documents", "labels"):
+        pq.write_table(documents([(1, "one")]).toArrow(), tmp_path / f"{table}.parquet")
+    assert stages_run() == names
+    monkeypatch.setitem(queries.MIX, "volume", 0.5)
+    assert stages_run() == names[1:]
+    tokenizer.write_text("another made-up tokenizer")
+    assert stages_run() == names[2:]
+    os.utime(tmp_path / "labels.parquet", (0, 0))
+    assert stages_run() == names
+    assert stages_run() == []
