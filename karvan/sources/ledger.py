@@ -3,23 +3,29 @@
 import json
 import time
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from karvan.errors import LedgerError, describe
-from karvan.operators.ledger import FAILED, FINISH, INTERRUPTED, START, batch_states
+from karvan.operators.ledger import FAILED, FINISH, INTERRUPTED, START, SUCCESS, batch_states
 from karvan.runtime import report_frame
 from karvan.schemas import TABLES
 from karvan.sources.files import Location, NumberedFiles
 from karvan.sources.tables import Table
 
+RECENT_BATCHES = 100
+
 
 class Ledger:
-    """Single calls are small JSON files in a folder per batch; imported and bulk events lie in ``history``."""
+    """Single calls are small JSON files in a folder per batch; imported and bulk events lie in ``history``.
+
+    After every ``RECENT_BATCHES`` batches, the calls of all but that many are folded into ``history`` too. So reading
+    all states opens a bounded number of small files, however old the ledger is.
+    """
 
     def __init__(self, folder: Location):
         self._calls, self._reserved = folder / "calls", folder / "reserved"
@@ -28,12 +34,9 @@ class Ledger:
 
     def events(self, batch_id: int | None = None) -> DataFrame:
         """All events, or those of one batch."""
-        spark, schema = self._calls.spark, TABLES["batch_events"]
-        calls = self._calls if batch_id is None else self._calls / f"{batch_id:019d}"
-        if calls.exists():
-            events = spark.read.json(calls.uri, schema, recursiveFileLookup=True)
-        else:
-            events = report_frame(spark, [], schema)
+        folded = self._folded_through()
+        recent = self._read_calls(range(folded + 1, self._last_id() + 1) if batch_id is None else [batch_id])
+        events = recent.where(F.col("batch_id") > folded) if folded else recent
         if self.history.exists():
             events = events.unionByName(self.history.read(), allowMissingColumns=True)
         return events if batch_id is None else events.where(F.col("batch_id") == batch_id)
@@ -62,24 +65,44 @@ class Ledger:
                 if self._last_id() < batch_id:
                     raise
             else:
+                if batch_id % RECENT_BATCHES == 0:
+                    self._fold()
                 return batch_id
 
-    def finish(self, batch_id: int, status: str, message: str | None = None) -> None:
+    def finish(self, batch_id: int, status: str, message: str | None = None, **figures) -> None:
         """Record a batch's outcome. A later call, after a restart for instance, supersedes it."""
         if not (status or "").strip():
             raise LedgerError("A finish needs a status")
         if not self.knows(batch_id):
             raise LedgerError(f"Batch {batch_id} was never started")
-        call = self._calls / f"{batch_id:019d}/finish-{uuid.uuid4().hex}.json"
-        call.create_text(_event(batch_id, FINISH, {"status": status, "message": message}))
+        call = self._folder_of(batch_id) / f"finish-{uuid.uuid4().hex}.json"
+        call.create_text(_event(batch_id, FINISH, {"status": status, "message": message} | figures))
+        if batch_id <= self._foldable_through():
+            self.history.put(f"late-{batch_id}", self._read_calls([batch_id]))
+
+    def success(self, batch_id: int) -> dict | None:
+        """The batch's last finish with its figures, if that was a success. Imported finishes don't count."""
+        folder = self._folder_of(batch_id)
+        finishes = [json.loads((folder / name).read_text()) for name in folder.names("finish-*.json")]
+        last = max(finishes, key=lambda event: (event["event_at"], event["event_id"]), default={})
+        return last if last.get("status") == SUCCESS else None
+
+    def has_succeeded(self, batch_id: int) -> bool:
+        """Whether the batch stands as a success, be it one of this ledger's own or an imported one."""
+        if self._starts[batch_id].exists():
+            return self.success(batch_id) is not None
+        return not self.states(batch_id).where(F.col("status") == SUCCESS).isEmpty()
 
     @contextmanager
     def recording_failure(self, batch_id: int) -> Iterator[None]:
-        """Mark the batch FAILED if the block raises or is interrupted. The error is passed on."""
+        """Mark the batch FAILED if the block raises or is interrupted. The error is passed on.
+
+        A success stands. The step that failed has changed no table, and failed batches get purged.
+        """
         try:
             yield
         except BaseException as error:
-            if self.knows(batch_id):
+            if self.knows(batch_id) and not self.has_succeeded(batch_id):
                 self.finish(batch_id, FAILED, describe(error) if isinstance(error, Exception) else INTERRUPTED)
             raise
 
@@ -112,6 +135,31 @@ class Ledger:
         """Whether this ledger handed out id 1 itself, before any ids were reserved for imported data."""
         return self._starts[1].exists()
 
+    def _folder_of(self, batch_id: int) -> Location:
+        return self._calls / f"{batch_id:019d}"
+
+    def _read_calls(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The calls of these batches at least. Ids that span a reserved range are too many to look up one by one."""
+        spark, schema = self._calls.spark, TABLES["batch_events"]
+        are_few = len(batch_ids) == 1 or self._folded_through() and len(batch_ids) <= 4 * RECENT_BATCHES
+        folders = map(self._folder_of, batch_ids) if are_few else [self._calls]
+        paths = [folder.uri for folder in folders if folder.exists()]
+        return spark.read.json(paths, schema, recursiveFileLookup=True) if paths else report_frame(spark, [], schema)
+
+    def _fold(self) -> None:
+        """Copy the calls of older batches to ``history``. If another writer is in the way, the next fold does it."""
+        first, last = self._folded_through() + 1, self._foldable_through()
+        if first <= last:
+            calls = self._read_calls(range(first, last + 1)).where(F.col("batch_id").between(first, last))
+            with suppress(FileExistsError):
+                self.history.put(f"calls-{last}", calls.repartition(1), folded_through=last)
+
+    def _folded_through(self) -> int:
+        return self.history.version().notes.get("folded_through", 0)
+
+    def _foldable_through(self) -> int:
+        return (self._last_id() // RECENT_BATCHES - 1) * RECENT_BATCHES
+
     def _last_id(self) -> int:
         return self._starts.last(at_least=int(self._reserved.last_name("[0-9]*") or 0))
 
