@@ -101,11 +101,4 @@ def close_interrupted_batches(
 
 
 def _factory_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None, *records: str) -> Warehouse:
-    """The warehouse with the earlier loads' tables and ``records``, unless it began with loads of its own.
-
-    Its ids would then be the earlier loads' ids too, and their records would condemn the wrong batches.
-    """
-    warehouse = Warehouse(spark, warehouse_dir)
-    if warehouse.ledger.began_empty():
-        return warehouse
-    return warehouse.adopt(ParquetFolder(spark, data_dir), *_FACTORY_TABLES, *records)
+    return Warehouse(spark, warehouse_dir).adopt(ParquetFolder(spark, data_dir), *_FACTORY_TABLES, *records)

@@ -32,8 +32,11 @@ class Warehouse:
         """Take over staging tables, snapshots, ``batch_events`` or ``extract_manifests`` of earlier loads.
 
         The originals are never changed, and new batches get ids above all that they use. A table that the
-        warehouse already has is left alone.
+        warehouse already has is left alone. One that began with loads of its own adopts nothing: its ids are the
+        earlier loads' ids too, and their records would condemn the wrong batches.
         """
+        if self.ledger.began_empty():
+            return self
         records = {"batch_events": self.ledger.history, "extract_manifests": self.landing.imported_manifests}
         tables = {name: records.get(name) or self.table(name) for name in names}
         originals = {name: folder[name] for name, table in tables.items() if not table.exists()}
