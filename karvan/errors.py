@@ -31,10 +31,18 @@ class LandingError(KarvanError):
     """A landed extract is missing, unfinished or unverified."""
 
 
-class CountMismatch(KarvanError):
+class CopyMismatch(KarvanError):
+    """Two steps of a load don't hold the same rows."""
+
+
+class CountMismatch(CopyMismatch):
     """Two steps of a load hold different numbers of rows."""
 
 
+class ContentMismatch(CopyMismatch):
+    """Two steps of a load hold equally many rows, but with other values."""
+
+
 class KeyViolation(KarvanError):
     """A key has null or repeated values."""
 
@@ -44,7 +52,11 @@ class BatchRefused(KarvanError):
 
 
 class EmptyBatch(BatchRefused):
-    """The source had nothing usable for a batch."""
+    """The source had nothing for a batch."""
+
+
+class DamagedSource(BatchRefused):
+    """The source had files for a batch, but none that could be read as they should."""
 
 
 class NotConverged(KarvanError):

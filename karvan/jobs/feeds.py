@@ -19,6 +19,9 @@ from karvan.schemas import PAIR
 from karvan.sources.archives import archive_members
 from karvan.sources.inputs import LOOSE_WORKBOOKS, Inputs
 
+# The two steps of a load that copy rows: from the source to the landing, and into staging.
+EXTRACT, STAGE = "extract", "stage"
+
 log = logging.getLogger(__name__)
 
 
@@ -33,6 +36,10 @@ class Feed:
         snapshot: the rows to publish, from the staged batch, the inputs and the snapshot date.
         keeps_history: whether staging keeps earlier batches. If not, every load is a full one.
         lands: whether the extract is saved with a manifest before it is staged.
+        quantity: the extract's main quantity, which the checks of its copies report.
+        slice_keys: the columns, the date first, by which parts of staging are compared with the source and replaced.
+        layout: arranges the rows on their way into a step's copy, for instance by sorting them or by merging
+            partitions. The checks bypass it, so one that loses or changes a row fails the step.
     """
 
     batch_type: str
@@ -47,6 +54,9 @@ class Feed:
     snapshot: Callable[[DataFrame, Inputs, date], DataFrame]
     keeps_history: bool = False
     lands: bool = True
+    quantity: str | None = None
+    slice_keys: tuple[str, ...] = ("as_of_datetime",)
+    layout: Callable[[str, DataFrame], DataFrame] = lambda _step, rows: rows
 
 
 def _sales_snapshot(staged: DataFrame, inputs: Inputs, day: date) -> DataFrame:
@@ -85,6 +95,8 @@ FACTORY_INVENTORY = Feed(
     extract=lambda inputs, window, _: extracts.factory_stock(inputs["inventory_fact"], window),
     snapshot=lambda staged, _, day: factory_snapshot(staged, day),
     keeps_history=True,
+    quantity="on_hand_qty",
+    slice_keys=("as_of_datetime", "factory_id"),
 )
 DISTRIBUTOR_INVENTORY = Feed(
     batch_type="DISTRIBUTOR_INVENTORY",
@@ -98,6 +110,8 @@ DISTRIBUTOR_INVENTORY = Feed(
     extract=lambda inputs, window, _: extracts.distributor_stock(inputs["inventory_fact"], window),
     snapshot=lambda staged, _, day: distributor_snapshot(staged, day),
     keeps_history=True,
+    quantity="on_hand_qty",
+    slice_keys=("as_of_datetime", "distributor_id"),
 )
 SALES = Feed(
     batch_type="SALES_SNAPSHOT",
@@ -111,6 +125,7 @@ SALES = Feed(
     query="daily sales of the rolling window",
     extract=lambda inputs, _, day: extracts.daily_sales(inputs["sales_fact"], day),
     snapshot=_sales_snapshot,
+    quantity="sales_qty",
 )
 TARGETS = Feed(
     batch_type="TARGET",
@@ -124,6 +139,7 @@ TARGETS = Feed(
     query="monthly targets of the Jalali year",
     extract=lambda inputs, _, day: extracts.yearly_targets(inputs["target_fact"], day),
     snapshot=lambda staged, inputs, day: target_snapshot(staged, day, month_of(inputs["dim_date"], day)),
+    quantity="target_quantity",
 )
 DELIVERIES = Feed(
     batch_type="DISTRIBUTOR_DELIVERIES",

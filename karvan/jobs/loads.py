@@ -6,14 +6,23 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from karvan.errors import BatchRefused, ConfigurationError, EmptyBatch, LandingError, LedgerError, describe
-from karvan.jobs.feeds import DELIVERIES, FEEDS, Feed
+from karvan.errors import (
+    BatchRefused,
+    ConfigurationError,
+    CopyMismatch,
+    DamagedSource,
+    EmptyBatch,
+    LandingError,
+    LedgerError,
+    describe,
+)
+from karvan.jobs.feeds import DELIVERIES, EXTRACT, FEEDS, STAGE, Feed
 from karvan.jobs.publishing import (
     Changes,
     latest_dates,
@@ -23,13 +32,17 @@ from karvan.jobs.publishing import (
     stage_batch,
     staged_batch,
 )
+from karvan.jobs.verification import ATTEMPT_COLUMNS, CopyVerifier
+from karvan.operators.changes import compare_slices, current_rows, rows_in_slices, stale_slices
 from karvan.operators.extracts import LoadMode, LoadWindow
+from karvan.operators.fingerprints import OK, fingerprint
 from karvan.operators.ledger import FAILED, SUCCESS
 from karvan.operators.manifests import parse_manifests
 from karvan.operators.reconcile import check_landings, reconcile_batches
 from karvan.runtime import concurrently, materialize, report_frame
 from karvan.sources.inputs import Inputs, Source, open_inputs
-from karvan.sources.landing import ExtractRequest
+from karvan.sources.landing import RETIRED, ExtractRequest
+from karvan.sources.tables import Audit, Table
 from karvan.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,7 +65,12 @@ class Load:
 
     Without ``batch_id`` this opens a new batch in the ledger; with one it picks that batch up again. ``run``
     does all steps, or they can be called one by one, in separate processes too. A step that fails marks
-    the batch FAILED and can simply be run again.
+    the batch FAILED and can simply be run again. Repeating a step that is done changes nothing, even if later
+    batches have taken this one's place since.
+
+    A landing is checked against a second read of the source, and staging against the landing, by count and content.
+    A step whose copy differs is tried again, and ``verifier`` keeps what each check found. If the last attempt
+    differs too, the batch is cleared and fails.
 
     A batch that is picked up keeps the dates that it was opened for. An id that is unknown or another feed's,
     or a snapshot date that the batch can't cover, is refused here, before anything is written or recorded.
@@ -72,7 +90,8 @@ class Load:
         self._inputs, self._warehouse = inputs, warehouse
         self.staging = warehouse.table(feed.staging_table)
         self.snapshot = warehouse.table(feed.snapshot_table)
-        self._is_new = batch_id is None
+        self.verifier = CopyVerifier(feed.quantity)
+        self._is_new, self._staged_rows = batch_id is None, 0
         self.request = self._new_request(mode) if self._is_new else self._earlier_request(mode, batch_id)
         self.window = _window_of(self.request)
         if self._is_new:
@@ -82,18 +101,33 @@ class Load:
 
     def run(self) -> Outcome:
         """Go from the source to the published snapshot."""
-        if self.feed.lands:
-            self.land()
-            # A batch that was opened and landed just now has left nothing behind that could contradict it.
-            staged_rows = self._stage_landing() if self._is_new else self.stage_from_landing()
-        else:
-            staged_rows = self.stage_from_source()
-        return Outcome(self.feed.batch_type, self.batch_id, SUCCESS, staged_rows, self.publish())
+        return Outcome(self.feed.batch_type, self.batch_id, SUCCESS, self.stage(), self.publish())
+
+    def stage(self) -> int:
+        """Go from the source to staging, through the landing if the feed has one. Returns the number of rows staged."""
+        with self._recording_failure():
+            if self.request.changes_only and not self._success() and self._stale_slices().isEmpty():
+                purge_batch(self.staging, self.batch_id)
+                return 0
+        if not self.feed.lands:
+            return self.stage_from_source()
+        # A batch that was opened and landed just now has left nothing behind that could contradict it.
+        return self._stage_landing() if not self.land() and self._is_new else self.stage_from_landing()
 
     def land(self, force: bool = False) -> bool:
-        """Extract only. Returns whether a verified landing with the same parameters was reused."""
+        """Extract only. Returns whether that was needless, as the same extract is landed or staged already."""
+        landing, request, batch_id = self._warehouse.landing, self.request, self.batch_id
+
+        def copy() -> bool:
+            rows = self.feed.layout(EXTRACT, self._extract())
+            return landing.land(rows, request, batch_id, True, partial(self.verifier.check, EXTRACT, self._extract))
+
         with self._recording_failure():
-            return self._warehouse.landing.land(self._extract(), self.request, self.batch_id, force)
+            if force and self._success():
+                raise BatchRefused(f"Batch {batch_id} is finished; open a new one to read the source again")
+            if not force and (self._finished_staging() is not None or landing.is_intact(request, batch_id)):
+                return True
+            return self._until_verified(copy)
 
     def stage_from_landing(self) -> int:
         """Stage the landed extract without reading the source, then retire the landing.
@@ -102,6 +136,8 @@ class Load:
         unverified, or was made with other parameters than the ledger has, must be extracted again.
         """
         with self._recording_failure():
+            if (count := self._finished_staging()) is not None:
+                return count
             if reasons := self.inconsistencies(for_publish=False):
                 log.warning("Clearing batch %d before it is staged: %s", self.batch_id, ", ".join(reasons))
                 self._purge()
@@ -112,12 +148,29 @@ class Load:
     def stage_from_source(self) -> int:
         """Extract and stage in one step, without landing. Returns the number of rows staged."""
         with self._recording_failure():
-            return self._stage(self._extract())
+            count = self._finished_staging()
+            return self._stage(self._extract()) if count is None else count
+
+    def close(self, **figures) -> None:
+        """Record the batch as a success. ``publish`` does so itself; this is for a batch that is only to be staged."""
+        staged_rows = self._staged_rows or self.count_staged()
+        self._warehouse.ledger.finish(self.batch_id, SUCCESS, "OK", staged_rows=staged_rows, **figures)
+
+    @cached_property
+    def slices(self) -> DataFrame:
+        """How the source differs from what the other batches staged, as ``compare_slices`` tells it."""
+        source = self.feed.extract(self._inputs, self.window, self.request.snapshot_date)
+        staged = self.staging.read() if self.staging.exists() else source.limit(0).selectExpr("*", "0L as batch_id")
+        others = staged.where(F.col("batch_id") != self.batch_id)
+        return materialize(compare_slices(source, others, self.feed.slice_keys, self.feed.quantity))
 
     def staged(self) -> DataFrame:
         """The batch's rows in staging."""
         return staged_batch(self.staging, self.batch_id)
 
+    def count_staged(self) -> int:
+        return self.staged().count() if self.staging.exists() else 0
+
     def published(self) -> DataFrame:
         """The batch's rows in the snapshot, which are none unless it was the last to be published."""
         if not self.snapshot.exists():
@@ -126,17 +179,30 @@ class Load:
         return own_rows.select(*StructType.fromDDL(self.feed.snapshot_schema).names, "batch_id")
 
     def publish(self) -> Changes:
-        """Replace the snapshot by this batch's. An empty or inconsistent batch is purged and refused."""
+        """Replace the snapshot by this batch's. An empty or inconsistent batch is purged and refused.
+
+        A batch of changes holds only some slices, so it publishes the day's current rows of all batches.
+        """
         with self._recording_failure():
-            if reasons := self.inconsistencies():
+            if (done := self._success() or {}).get("snapshot_date") == str(self.snapshot_date):
+                return Changes(done["published_rows"])
+            if reasons := self.inconsistencies(for_publish=not (self.request.changes_only and self.staging.exists())):
                 self._purge()
                 refusal = EmptyBatch if reasons == ["nothing_staged"] else BatchRefused
                 raise refusal(f"Batch {self.batch_id} is unfit to publish: {', '.join(reasons)}")
-            rows = self.feed.snapshot(self.staged(), self._inputs, self.snapshot_date)
+
+            staged = self.staged()
+            if self.request.changes_only:
+                on_day = F.col(self.feed.slice_keys[0]) == self.snapshot_date
+                if _is_published_for(self.snapshot, self.snapshot_date) and staged.where(on_day).isEmpty():
+                    self.close()
+                    return Changes()
+                staged = current_rows(self.staging.read().where(on_day), self.feed.slice_keys)
+            rows = self.feed.snapshot(staged, self._inputs, self.snapshot_date)
             # An incremental batch that begins after its date knows nothing of that day's stock.
             day = self.snapshot_date if (self.window.since or date.min) <= self.snapshot_date else None
             changes = publish_snapshot(self.snapshot, rows, self.feed.snapshot_keys, self.batch_id, day)
-            self._warehouse.ledger.finish(self.batch_id, SUCCESS, "OK")
+            self.close(snapshot_date=str(self.snapshot_date), published_rows=changes.total_count)
             return changes
 
     def inconsistencies(self, for_publish: bool = True) -> list[str]:
@@ -156,8 +222,8 @@ class Load:
 
     def _new_request(self, mode: LoadMode | None, own_batch: int | None = None) -> ExtractRequest:
         window = self._choose_window(mode, own_batch)
-        single_date = window.mode == LoadMode.SINGLE_DATE
-        return ExtractRequest(self.feed.batch_type, self.feed.query, window.since, self.snapshot_date, single_date)
+        flags = window.mode == LoadMode.SINGLE_DATE, window.mode == LoadMode.CHANGES
+        return ExtractRequest(self.feed.batch_type, self.feed.query, window.since, self.snapshot_date, *flags)
 
     def _earlier_request(self, mode: LoadMode | None, batch_id: int) -> ExtractRequest:
         opening = self._warehouse.ledger.opening(batch_id)
@@ -172,7 +238,7 @@ class Load:
         first_day = (request.since or date.min) if self.feed.keeps_history else request.snapshot_date
         if not min(first_day, request.snapshot_date) <= self.snapshot_date <= request.snapshot_date:
             raise BatchRefused(f"Batch {batch_id} was opened for {request.snapshot_date}, not {self.snapshot_date}")
-        if mode in (LoadMode.FULL, LoadMode.SINGLE_DATE) and mode != _window_of(request).mode:
+        if mode in (LoadMode.FULL, LoadMode.SINGLE_DATE, LoadMode.CHANGES) and mode != _window_of(request).mode:
             raise BatchRefused(f"Batch {batch_id} was opened in {_window_of(request).mode} mode, not in {mode} mode")
         return request
 
@@ -185,37 +251,66 @@ class Load:
             raise ConfigurationError(f"{self.feed.batch_type} is always loaded in full, not in {mode} mode")
         if mode == LoadMode.SINGLE_DATE:
             return LoadWindow.on(self.snapshot_date)
+        if mode == LoadMode.CHANGES:
+            return LoadWindow(mode)
         mark = max((day for label, day in latest_dates(self.staging).items() if label != str(own_batch)), default=None)
         if mode == LoadMode.DAILY and mark and mark >= self.snapshot_date:
             return LoadWindow.on(self.snapshot_date)
         return LoadWindow.after(mark)
 
     def _extract(self) -> DataFrame:
-        return self.feed.extract(self._inputs, self.window, self.request.snapshot_date)
+        rows = self.feed.extract(self._inputs, self.window, self.request.snapshot_date)
+        return rows_in_slices(rows, self._stale_slices()) if self.request.changes_only else rows
+
+    def _stale_slices(self) -> DataFrame:
+        return stale_slices(self.slices, self.feed.slice_keys)
+
+    def _success(self) -> dict | None:
+        return self._warehouse.ledger.success(self.batch_id)
+
+    def _finished_staging(self) -> int | None:
+        """The number of rows staged, if the batch has succeeded or staging holds just what its retired landing did."""
+        if done := self._success():
+            return done.get("staged_rows") or self.count_staged()
+        landing, batch = self._warehouse.landing, (self.feed.batch_type, self.batch_id)
+        if (manifest := landing.manifest(*batch)).get("status") == RETIRED:
+            held = fingerprint(self.staged().select(manifest["column_names"]))
+            return held.rows if landing.check(*batch, held).verdict == OK else None
+        return None
 
     def _purge(self) -> None:
+        if (ledger := self._warehouse.ledger).has_succeeded(self.batch_id):
+            ledger.finish(self.batch_id, FAILED, "Its rows were found unfit, and purged")
         purge_batch(self.staging, self.batch_id)
         purge_batch(self.snapshot, self.batch_id)
 
+    def _until_verified[T](self, copy: Callable[[], T]) -> T:
+        try:
+            return self.verifier.retry(copy)
+        except CopyMismatch:
+            self._purge()
+            raise
+
     def _stage_landing(self) -> int:
         landing, batch = self._warehouse.landing, (self.feed.batch_type, self.batch_id)
+
+        def verify(stored: DataFrame) -> int:
+            held = self.verifier.check(STAGE, partial(landing.open, *batch), stored)
+            if landing.check(*batch, held).verdict != OK:
+                raise LandingError(f"The landing of batch {self.batch_id} has changed since; extract it again")
+            return held.rows
+
         with self._recording_failure():
-            count = self._stage(*landing.open(*batch))
+            count = self._until_verified(lambda: self._stage(self.feed.layout(STAGE, landing.open(*batch)), verify))
             landing.retire(*batch)
             return count
 
-    def _stage(self, rows: DataFrame, expected_rows: int | None = None) -> int:
-        count = stage_batch(
-            self.staging,
-            rows,
-            self.batch_id,
-            self.feed.source_table,
-            replace_all=not self.feed.keeps_history,
-            expected_rows=expected_rows,
-        )
+    def _stage(self, rows: DataFrame, verify: Audit[int] | None = None) -> int:
+        options = {"replace_all": not self.feed.keeps_history, "verify": verify}
+        count = self._staged_rows = stage_batch(self.staging, rows, self.batch_id, self.feed.source_table, **options)
         window = self.window
         figures = {"rows_inserted": count, "load_type": window.mode.name, "since_date": window.since}
-        self.staging.write_report(batch_id=self.batch_id, **figures)
+        self.staging.write_report(batch_id=self.batch_id, **figures, checks=self.verifier.attempts)
         if self.feed.keeps_history:
             latest_dates(self.staging)
         log.info("%s: staged %d rows (%s load, since %s)", self.staging.name, count, window.mode, window.since)
@@ -225,7 +320,13 @@ class Load:
         return self._warehouse.ledger.recording_failure(self.batch_id)
 
 
+def _is_published_for(snapshot: Table, day: date) -> bool:
+    return snapshot.version().notes.get("published_for") == str(day)
+
+
 def _window_of(request: ExtractRequest) -> LoadWindow:
+    if request.changes_only:
+        return LoadWindow(LoadMode.CHANGES)
     if request.single_date:
         return LoadWindow.on(request.since)
     return LoadWindow(LoadMode.INCREMENTAL, request.since) if request.since else LoadWindow()
@@ -264,28 +365,60 @@ def refresh_feeds(
     return concurrently(warehouse.spark, [open_batch(feed) for feed in feeds])
 
 
+def stage_feeds(
+    inputs: Inputs, warehouse: Warehouse, day: date, feeds: Sequence[Feed], mode: LoadMode = LoadMode.FULL
+) -> DataFrame:
+    """Land and stage several feeds side by side, each as its own batch, without publishing them.
+
+    Returns every check that was made, and the rows that its batch has in staging in the end. A feed whose copies
+    keep differing fails, and the others go on.
+    """
+
+    def stage(load: Load) -> list[dict]:
+        try:
+            load.stage()
+            load.close()
+        except CopyMismatch as mismatch:
+            log.error("%s failed: %s", load.feed.batch_type, describe(mismatch))
+        outcome = {"batch_type": load.feed.batch_type, "staged_rows": load.count_staged()}
+        return [attempt | outcome for attempt in load.verifier.attempts]
+
+    loads = [Load(feed, inputs, warehouse, day, mode) for feed in feeds]
+    checks = [row for rows in concurrently(warehouse.spark, [partial(stage, load) for load in loads]) for row in rows]
+    return report_frame(warehouse.spark, checks, f"batch_type string, {ATTEMPT_COLUMNS}, staged_rows bigint")
+
+
 def refresh_day(inputs: Inputs, warehouse: Warehouse, day: date) -> list[Outcome]:
     """Replace all five snapshots by those of one day, whatever earlier runs left in staging.
 
-    A feed whose source has nothing for the day gets an empty snapshot. Any other failure is raised, once all
-    feeds have ended.
+    A failure that ``excuse_missing_feeds`` doesn't make up for is raised, once all feeds have ended.
     """
     outcomes = refresh_feeds(inputs, warehouse, day, mode=LoadMode.DAILY)
-    publish_empty(warehouse, day, outcomes)
-    for outcome in outcomes:
-        if outcome.error and not isinstance(outcome.error, EmptyBatch):
-            raise outcome.error
+    if errors := excuse_missing_feeds(warehouse, day, outcomes):
+        raise errors[0]
     return outcomes
 
 
-def publish_empty(warehouse: Warehouse, day: date, outcomes: Sequence[Outcome]) -> None:
-    """Give the feeds that had nothing to load an empty snapshot for the day, so that a plan can do without them."""
-    empty = {outcome.batch_type: outcome.batch_id for outcome in outcomes if isinstance(outcome.error, EmptyBatch)}
-    for feed in FEEDS:
-        if feed.batch_type in empty:
-            snapshot = warehouse.table(feed.snapshot_table)
+def excuse_missing_feeds(warehouse: Warehouse, day: date, outcomes: Sequence[Outcome]) -> list[Exception]:
+    """Let a day be planned without the feeds that loaded nothing, where that is safe. Returns the other failures.
+
+    A snapshot that is published for the day already stays. Otherwise a feed with nothing for the day gets an empty
+    one. So does a feed whose files are all damaged, but only if that replaces no rows.
+    """
+    feeds, errors = {feed.batch_type: feed for feed in FEEDS}, []
+    for outcome in (outcome for outcome in outcomes if outcome.error):
+        feed = feeds[outcome.batch_type]
+        snapshot = warehouse.table(feed.snapshot_table)
+        if not isinstance(outcome.error, EmptyBatch | DamagedSource):
+            errors.append(outcome.error)
+        elif _is_published_for(snapshot, day):
+            log.warning("%s keeps the snapshot that it published for %s earlier", feed.batch_type, day)
+        elif isinstance(outcome.error, DamagedSource) and snapshot.exists() and not snapshot.read().isEmpty():
+            errors.append(outcome.error)
+        else:
             nothing = report_frame(warehouse.spark, [], feed.snapshot_schema)
-            publish_snapshot(snapshot, nothing, feed.snapshot_keys, empty[feed.batch_type], day)
+            publish_snapshot(snapshot, nothing, feed.snapshot_keys, outcome.batch_id, day)
+    return errors
 
 
 def refresh_from_sources(

@@ -17,7 +17,7 @@ from karvan.operators.merge import INSERT, KEEP, regrain_snapshot, upsert
 from karvan.operators.reshape import stack
 from karvan.runtime import concurrently, materialize, report_frame
 from karvan.sources.inputs import conform
-from karvan.sources.tables import BASE, Table
+from karvan.sources.tables import BASE, Audit, Table
 
 # A snapshot that was merged into or purged no longer stands for the one day that it was published for.
 _UNDATED = {"published_for": None}
@@ -62,19 +62,22 @@ def stage_batch(
     *,
     replace_all: bool = False,
     expected_rows: int | None = None,
+    verify: Audit[int] | None = None,
     **notes,
 ) -> int:
     """Store ``rows`` as a batch, in place of its earlier rows or of the whole table. Returns their number.
 
     The batch becomes visible only if the stored rows number ``expected_rows``, or by default as many as went in.
+    ``verify`` takes the place of that check: it gets the stored rows, and raises or returns their number.
     """
     stamped, written = counted(with_staging_columns(rows, batch_id, source_table))
 
-    def verify(stored: DataFrame) -> int:
+    def compare_counts(stored: DataFrame) -> int:
         expected = written() if expected_rows is None else expected_rows
         require_equal_counts(extract=expected, staging=stored.count())
         return expected
 
+    verify = verify or compare_counts
     if replace_all:
         return staging.replace(stamped, verify, str(batch_id), **notes)
     adopted_through = staging.version().notes.get("adopted_through")

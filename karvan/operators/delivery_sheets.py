@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from karvan.errors import EmptyBatch
+from karvan.errors import DamagedSource, EmptyBatch
 from karvan.functions import text
 from karvan.functions.cells import cell_date, cell_integer, cell_text, has_content
 from karvan.operators.reshape import stack, with_formulas
@@ -105,12 +105,13 @@ def load_report(readout: DataFrame) -> DataFrame:
 
 def require_usable(readout: DataFrame) -> None:
     """Refuse a load in which no file has deliveries, or in which no such file has one of the headers."""
-    present = (f"bool_or(column_nos[{place}] is not null)" for place in range(len(_HEADERS)))
-    rows, *found = readout.where("is_delivery").selectExpr("count(*)", *present).first()
+    present = (f"bool_or(is_delivery and column_nos[{place}] is not null)" for place in range(len(_HEADERS)))
+    is_broken = "problem is not null or forall(column_nos, column_no -> column_no is null)"
+    rows, broken, *found = readout.selectExpr("count_if(is_delivery)", f"bool_or({is_broken})", *present).first()
     if not rows:
-        raise EmptyBatch("No delivery workbook is usable")
+        raise DamagedSource("No delivery workbook is usable") if broken else EmptyBatch("There are no deliveries")
     if missing := [header for header, seen in zip(_HEADERS, found) if not seen]:
-        raise EmptyBatch(f"No delivery workbook has the headers {missing}")
+        raise DamagedSource(f"No delivery workbook has the headers {missing}")
 
 
 def rejected_cells(files: DataFrame) -> DataFrame:

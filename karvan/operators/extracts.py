@@ -19,12 +19,16 @@ _STOCK_COLUMNS = ["product_id", "product_batch_no", "fact_date as as_of_datetime
 
 
 class LoadMode(StrEnum):
-    """How a stock load picks its dates. A daily one is incremental unless staging already reaches its date."""
+    """How a stock load picks its dates. A daily one is incremental unless staging already reaches its date.
+
+    One of changes looks at all dates, and takes the days of a factory or distributor that staging has otherwise.
+    """
 
     FULL = "full"
     INCREMENTAL = "incremental"
     SINGLE_DATE = "single_date"
     DAILY = "daily"
+    CHANGES = "changes"
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,7 @@ class LoadWindow:
         return cls(LoadMode.SINGLE_DATE, day)
 
     def covers(self, date_column: str) -> Column:
-        if self.mode == LoadMode.FULL:
+        if self.since is None:
             return F.lit(True)
         day = F.col(date_column)
         return day == self.since if self.mode == LoadMode.SINGLE_DATE else day >= self.since
@@ -88,10 +92,10 @@ def distributor_stock(
     return rows.where(regular).selectExpr(*columns)
 
 
-def valid_sales(sales: DataFrame) -> DataFrame:
+def valid_sales(sales: DataFrame, *more: str) -> DataFrame:
     """Invoice lines with all three ids and a non-zero quantity, under the staging table's column names."""
     complete = "distributor_id is not null and center_id is not null and product_id is not null and qty != 0"
-    return sales.where(complete).selectExpr(*PAIR, "fact_date as as_of_datetime", "qty as sales_qty")
+    return sales.where(complete).selectExpr(*PAIR, "fact_date as as_of_datetime", "qty as sales_qty", *more)
 
 
 def sales_window_start(snapshot_date: date) -> date:

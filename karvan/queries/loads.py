@@ -13,6 +13,7 @@ from karvan.jobs import feeds
 from karvan.jobs.loads import Load, refresh_feeds
 from karvan.jobs.publishing import publish_snapshot, purge_batch
 from karvan.operators import extracts
+from karvan.operators.changes import slices_before_and_after
 from karvan.operators.extracts import LoadMode, LoadWindow
 from karvan.operators.ledger import SUCCESS
 from karvan.operators.profiles import profile_windows
@@ -163,6 +164,21 @@ def stage_inventory_incremental(
     return _staged(load).withColumns(window)
 
 
+def restage_changed_stock(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Pick up late and corrected factory stock: stage anew each day of a factory that differs from the source.
+
+    Returns every such day of either side with its ``action``, and its staged rows and quantity before and after.
+    """
+    inputs, feed = ParquetFolder(spark, data_dir), feeds.FACTORY_INVENTORY
+    warehouse = Warehouse(spark, warehouse_dir).adopt(inputs, feed.staging_table)
+    load = Load(feed, inputs, warehouse, day, LoadMode.CHANGES)
+    load.stage()
+    load.close()
+    return slices_before_and_after(load.slices, load.staging.read(), feed.slice_keys, feed.quantity)
+
+
 def stage_distributor_inventory_raw(
     spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:

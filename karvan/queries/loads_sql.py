@@ -125,3 +125,21 @@ WHERE as_of_datetime = (SELECT max(as_of_datetime) FROM newest) AND product_id I
   AND batch_id NOT IN (SELECT batch_id FROM ({RECONCILE_BATCHES}))
 GROUP BY ALL
 """
+
+_SLICE = "count(*) AS n, sum(qty) AS qty, list_sort(list([product_id::TEXT, product_batch_no, qty::TEXT])) AS content"
+
+RESTAGE_CHANGED_STOCK = f"""
+WITH source AS (SELECT fact_date AS day, factory_id, {_SLICE} FROM ({FACTORY_EXTRACT}) GROUP BY 1, 2),
+staged AS (
+    SELECT as_of_datetime AS day, factory_id, {_SLICE}
+    FROM (SELECT *, on_hand_qty AS qty FROM stg_factory_inventory
+          QUALIFY batch_id = max(batch_id) OVER (PARTITION BY as_of_datetime, factory_id))
+    GROUP BY 1, 2)
+SELECT coalesce(s.day, t.day) AS as_of_datetime, coalesce(s.factory_id, t.factory_id) AS factory_id,
+       CASE WHEN t.n IS NULL THEN 'new' WHEN s.n IS NULL THEN 'orphaned'
+            WHEN s.content IS DISTINCT FROM t.content THEN 'changed' ELSE 'unchanged' END AS action,
+       coalesce(t.n, 0) AS rows_before, coalesce(t.qty, 0)::BIGINT AS qty_before,
+       coalesce(s.n, t.n) AS rows_after, coalesce(s.qty, t.qty, 0)::BIGINT AS qty_after
+FROM source s FULL JOIN staged t
+  ON s.day IS NOT DISTINCT FROM t.day AND s.factory_id IS NOT DISTINCT FROM t.factory_id
+"""

@@ -9,13 +9,13 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from karvan.errors import CountMismatch, LandingError
-from karvan.operators.integrity import counted, require_equal_counts
+from karvan.errors import CopyMismatch, LandingError
+from karvan.operators.fingerprints import CopyCheck, Fingerprint, compare_copy, fingerprint
 from karvan.operators.manifests import COMPLETE, SOURCE_VERIFIED, STAGING_VERIFIED
 from karvan.runtime import report_frame, write_parquet
 from karvan.schemas import TABLES
 from karvan.sources.files import Location, OwnLocation
-from karvan.sources.tables import Table
+from karvan.sources.tables import Audit, Table
 
 EXTRACTING, RETIRED = "EXTRACTING", "RETIRED"
 
@@ -31,10 +31,13 @@ class ExtractRequest:
     since: date | None
     snapshot_date: date
     single_date: bool
+    changes_only: bool = False
 
     @property
     def fingerprint(self) -> str:
-        return hashlib.sha256(json.dumps(astuple(self), default=str).encode()).hexdigest()
+        # An ordinary request keeps the hash that ledgers and manifests already hold for it.
+        parts = astuple(self) if self.changes_only else astuple(self)[:-1]
+        return hashlib.sha256(json.dumps(parts, default=str).encode()).hexdigest()
 
     def to_json(self) -> dict:
         return {name: str(value) if isinstance(value, date) else value for name, value in asdict(self).items()}
@@ -80,16 +83,22 @@ class LandingZone:
             manifests = manifests.unionByName(imported.join(manifests, ["batch_id", "batch_type"], "left_anti"))
         return manifests
 
-    def land(self, extract: DataFrame, request: ExtractRequest, batch_id: int, force: bool = False) -> bool:
-        """Save an extract and verify its row count. Returns whether an intact earlier one was reused.
-
-        The source's rows are counted as they pass, so it is read only once.
+    def land(
+        self,
+        extract: DataFrame,
+        request: ExtractRequest,
+        batch_id: int,
+        force: bool = False,
+        verify: Audit[Fingerprint] | None = None,
+    ) -> bool:
+        """Save an extract and verify it. Returns whether an intact earlier one was reused.
+
+        The source is read a second time, apart from the read that was landed, and must agree with the landing in
+        count and content. ``verify`` takes the place of that check. Rows that fail it are deleted again.
         """
         batch = (request.batch_type, batch_id)
-        if not force and self.manifest(*batch).get("extract_query_hash") == request.fingerprint:
-            with suppress(LandingError, CountMismatch):
-                self.read(*batch)
-                return True
+        if not force and self.is_intact(request, batch_id):
+            return True
 
         target = self._batch_folder(*batch).new_folder("rows")
         self._landed_in_this_run.setdefault(batch, []).append(target)
@@ -105,29 +114,46 @@ class LandingZone:
             "folder": target.name,
         }
         self._save(*batch, manifest)
-        rows, source_count = counted(extract)
-        landed_count = write_parquet(rows, target.uri).count()
-        require_equal_counts(source=source_count(), landing=landed_count)
-        counts = {"row_count": landed_count, "source_row_count": source_count()}
+        landed = write_parquet(extract, target.uri)
+        try:
+            held = verify(landed) if verify else compare_copy(extract, landed).require("source", "landing")
+        except CopyMismatch:
+            target.remove()
+            raise
+        counts = {"row_count": held.rows, "source_row_count": held.rows, "checksum": str(held.checksum)}
         self._save(*batch, manifest | counts | {"status": COMPLETE, "last_verified_step": SOURCE_VERIFIED})
         return False
 
-    def open(self, batch_type: str, batch_id: int) -> tuple[DataFrame, int]:
-        """The rows of a verified landing, and how many the caller must find when it reads them."""
+    def is_intact(self, request: ExtractRequest, batch_id: int) -> bool:
+        """Whether the batch has a verified landing for this very request, which still holds what it did."""
+        if self.manifest(request.batch_type, batch_id).get("extract_query_hash") == request.fingerprint:
+            with suppress(LandingError, CopyMismatch):
+                self.read(request.batch_type, batch_id)
+                return True
+        return False
+
+    def open(self, batch_type: str, batch_id: int) -> DataFrame:
+        """The rows of a verified landing. The caller must hold what it reads of them against ``check``."""
         manifest = self.manifest(batch_type, batch_id)
         if not _is_reusable(manifest):
             raise LandingError(f"{batch_type} batch {batch_id} has no verified landing; extract it first")
         folder = self._batch_folder(batch_type, batch_id) / manifest["folder"]
         if not folder.exists():
             raise LandingError(f"The landed rows of {batch_type} batch {batch_id} are gone; extract it again")
-        return self._folder.spark.read.schema(manifest["schema"]).parquet(folder.uri), manifest["row_count"]
+        return self._folder.spark.read.schema(manifest["schema"]).parquet(folder.uri)
 
     def read(self, batch_type: str, batch_id: int) -> DataFrame:
-        """The rows of a verified landing, provided that they are all still there."""
-        rows, expected = self.open(batch_type, batch_id)
-        require_equal_counts(manifest=expected, landing=rows.count())
+        """The rows of a verified landing, provided that they are all still there, unchanged."""
+        rows = self.open(batch_type, batch_id)
+        self.check(batch_type, batch_id, fingerprint(rows)).require("manifest", "landing")
         return rows
 
+    def check(self, batch_type: str, batch_id: int, found: Fingerprint) -> CopyCheck:
+        """Set what was landed beside what is ``found`` now. A manifest without a checksum vouches only for a count."""
+        manifest = self.manifest(batch_type, batch_id)
+        recorded = found._replace(rows=manifest["row_count"], checksum=int(manifest.get("checksum", found.checksum)))
+        return CopyCheck(recorded, found)
+
     def retire(self, batch_type: str, batch_id: int) -> None:
         """Withdraw a landing whose rows are safely staged. Its manifest stays, as a record of the counts.
 
