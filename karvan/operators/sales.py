@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from karvan.functions.numbers import decimal_mean
 from karvan.operators.calendar import JalaliMonth, join_calendar, with_month_start, with_months_back
-from karvan.operators.extracts import sales_window_start
+from karvan.operators.extracts import sales_window_start, valid_sales
 from karvan.schemas import PAIR
 
 AVERAGE_MONTHS = (3, 6)
@@ -130,3 +130,10 @@ def _averages(history: str) -> list[Column]:
         return decimal_mean(F.expr(total), F.expr(f"least(size({history}), {months})"))
 
     return [mean_of_latest(months).alias(f"sales_ma_{months}") for months in AVERAGE_MONTHS]
+
+
+def selling_centers(sales: DataFrame, snapshot_date: date) -> DataFrame:
+    """Through how many ``centers`` each pair has sold in the rolling window, from the invoice lines."""
+    in_window = F.col("as_of_datetime").between(sales_window_start(snapshot_date), snapshot_date)
+    lines = valid_sales(sales, "center_id").where(in_window)
+    return lines.groupBy(*PAIR).agg(F.count_distinct("center_id").alias("centers"))

@@ -6,13 +6,16 @@ Operations Research 34(6), 1986).
 
 One more unit either meets demand or doesn't, and lies below, within or above the smoothing band. So there are
 only six marginal costs, here called *tiers*. Summing each tier's room over a product's pairs leaves six
-numbers to fill in order of cost, with no solver and no sorting of units.
+numbers to fill in order of cost, with no solver and no sorting of units. Added rules can give every pair
+prices of its own, so a model that has any is planned by ``segments`` instead.
 """
 
 from pyspark.sql import DataFrame
 
 from karvan.operators.reshape import with_formulas
+from karvan.plans.added_rules import ADDED_RULES
 from karvan.plans.rules import PRODUCT_WINDOW, plan_status
+from karvan.plans.segments import allocate_by_segments
 
 # Each tier's room in one pair, and what a unit there costs beyond its shipment. As a shipment grows, it
 # passes through its tiers in this order. The last has no end, so its room of 1 only weighs the pairs equally.
@@ -34,6 +37,8 @@ def allocate_exact(model: DataFrame) -> DataFrame:
     Of all least-cost plans it is one that ships least. Where a tier can be filled only in part, its pairs get
     equal fractions of their room, so no distributor is favoured for its id.
     """
+    if ADDED_RULES in model.columns:
+        return allocate_by_segments(model)
     bends = with_formulas(
         model,
         wanted="greatest(demand_gap, 0)",

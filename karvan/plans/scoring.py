@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from karvan.functions.numbers import stable_sum
 from karvan.operators.reshape import stack, with_formulas, with_overall
+from karvan.plans.added_rules import ADDED_RULES, CAP, LOWER_LIMIT, UNIT_COST, added_cost
 from karvan.plans.rules import PRODUCT_WINDOW
 from karvan.plans.settings import RULES
 from karvan.runtime import report_frame
@@ -34,6 +35,9 @@ _PRODUCT_CONSTRAINTS = (
     ("factory_supply", "{factory_supply}", "total", "<=", "factory_supply", True),
     ("target_units", "{target_units}", "total + total_inventory", ">=", "target_gap + total_inventory", False),
 )
+_ADDED_CONSTRAINT = f"""struct(rule.kind != '{UNIT_COST}' as applies, rule.name as rule_name, distributor_id,
+    quantity as lhs, if(rule.kind = '{LOWER_LIMIT}', '>=', '<=') as sense, rule.limit as rhs,
+    rule.kind = '{CAP}' as hard)"""
 
 
 def as_plan(model: DataFrame, quantity: str) -> DataFrame:
@@ -55,8 +59,11 @@ def objective_of(quantity: str) -> Column:
 
 def score_products(plan: DataFrame, *more: Column) -> DataFrame:
     """Per scenario and product: total shipped, unweighted slacks, ``objective`` and any ``more`` aggregates."""
+    objective = objective_of("quantity")
+    if ADDED_RULES in plan.columns:
+        objective += F.sum(F.expr(added_cost("quantity")))
     return plan.groupBy("scenario", "product_id", "status", "factory_supply").agg(
-        objective_of("quantity").alias("objective"),
+        objective.alias("objective"),
         F.sum("quantity").alias("total_quantity"),
         F.expr(_TARGET_SLACK.format(x="quantity")).alias("target_slack"),
         *(F.expr(f"sum({slack.format(x='quantity')}) as {name}") for name, slack in _PAIR_SLACKS.items()),
@@ -107,7 +114,10 @@ def check_plan(plan: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         total=f"sum(quantity) over {PRODUCT_WINDOW}",
         place="row_number() over (partition by product_id, scenario order by distributor_id)",
     )
-    rows = totals.selectExpr("scenario", "product_id", f"inline(array({', '.join(constraints)}))")
+    listed = f"array({', '.join(constraints)})"
+    if ADDED_RULES in plan.columns:
+        listed += f" || transform({ADDED_RULES}, rule -> {_ADDED_CONSTRAINT})"
+    rows = totals.selectExpr("scenario", "product_id", f"inline({listed})")
     shortfall = "greatest(if(sense = '<=', lhs - rhs, rhs - lhs), 0)"
     return rows.where("applies").selectExpr(
         "scenario",
