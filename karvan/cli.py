@@ -14,24 +14,27 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karvan.errors import ConfigurationError, EmptyBatch, KarvanError
+from karvan.errors import ConfigurationError, KarvanError
 from karvan.jobs import comparisons, dimensions, planning
 from karvan.jobs.feeds import FEEDS
-from karvan.jobs.loads import Load, publish_empty, refresh_feeds
+from karvan.jobs.loads import Load, excuse_missing_feeds, refresh_feeds
 from karvan.jobs.publishing import purge_batches
 from karvan.operators.extracts import LoadMode
 from karvan.operators.ledger import FAILED, INTERRUPTED
 from karvan.operators.manifests import parse_manifests
 from karvan.operators.names import resolve_products
+from karvan.plans.added_rules import parse_rules, with_added_rules
 from karvan.plans.annealing import SCHEDULES, allocate_annealed
 from karvan.plans.grid import Snapshots, planning_grid
 from karvan.plans.methods import METHODS
+from karvan.plans.picking import lot_expiries
 from karvan.plans.rules import planning_model
 from karvan.plans.scoring import check_plan
 from karvan.plans.settings import PRESETS, settings_for
 from karvan.queries import audit, deliveries, loads, maintenance, sales, streams, what_if, workbooks
 from karvan.queries import planning as planning_queries
 from karvan.runtime import build_session, report_frame
+from karvan.sources.files import Location
 from karvan.sources.inputs import DELIVERY_KINDS, TABLE_KINDS, Inputs, ParquetFolder, Source, open_inputs
 from karvan.sources.warehouse import Warehouse
 from karvan.streaming import current, staging
@@ -85,9 +88,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
         summary = outcome.error or f"{outcome.staged_rows} staged, {outcome.changes.total_count} published"
         print(f"{outcome.batch_type} batch {outcome.batch_id}: {outcome.status} ({summary})")
     if options.allow_empty:
-        publish_empty(warehouse, options.date, outcomes)
-    tolerated = EmptyBatch if options.allow_empty else ()
-    return any(outcome.error and not isinstance(outcome.error, tolerated) for outcome in outcomes)
+        return bool(excuse_missing_feeds(warehouse, options.date, outcomes))
+    return any(outcome.error for outcome in outcomes)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -139,17 +141,30 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
         except TypeError as error:
             raise ConfigurationError(f"Invalid --tune: {error}") from error
         method = partial(allocate_annealed, schedule=schedule, seed=options.seed)
+    rules = parse_rules(Location(spark, options.rules).read_text()) if options.rules else []
+    if rules and options.method != "exact":
+        raise ConfigurationError("Only the exact method keeps added rules")
     inputs = _inputs(spark, options)
     if options.warehouse:
         snapshots = planning.published_snapshots(Warehouse(spark, options.warehouse), options.date)
     else:
         snapshots = Snapshots.from_inputs(inputs, options.date)
-    plan = planning.store_plan(method(planning_model(planning_grid(snapshots), settings)), options.output)
+    model = with_added_rules(planning_model(planning_grid(snapshots), settings), rules)
+    plan = planning.store_plan(method(model), options.output)
     planning.export_plan_csv(plan, inputs, options.output, options.with_inputs)
     totals = planning.export_plan_json(plan, inputs, options.output, options.method)
     _show(totals.where("grain = 'all'").drop("grain", "entity_id", "label"))
 
 
+def _pick(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn a stored plan into transfer orders from the staged factory lots, first to expire first."""
+    stock, sheets = planning.staged_lots(Warehouse(spark, options.warehouse), options.date)
+    expiries = lot_expiries(sheets, _inputs(spark, options)["dim_product"])
+    plan = spark.read.parquet(f"{options.output}/plan")
+    picks = planning.order_transfers(plan, stock, expiries, options.date, options.output)
+    _show(picks.selectExpr("count_if(picked_qty > 0) as picked_lots", "sum(picked_qty) as picked_qty"))
+
+
 def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare policy presets and methods on a day's published snapshots."""
     choices = options.presets, dict(options.set), options.methods, options.schedule, options.seed
@@ -191,7 +206,9 @@ def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take over staging tables, snapshots, the ledger or manifests that earlier loads left elsewhere."""
-    Warehouse(spark, options.warehouse).adopt(ParquetFolder(spark, options.data), *options.tables)
+    if (warehouse := Warehouse(spark, options.warehouse)).ledger.began_empty():
+        raise ConfigurationError("This warehouse began with loads of its own, whose ids would clash with adopted ones")
+    warehouse.adopt(ParquetFolder(spark, options.data), *options.tables)
 
 
 def _copy(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -276,12 +293,15 @@ def _parser() -> argparse.ArgumentParser:
     add("--warehouse", help="plan from its published snapshots instead of straight from the facts")
     add("--preset", choices=PRESETS, default="default")
     add("--set", help="override a setting, such as coverage_ratio=2 or rules_off=[shipment]", **assignments)
+    add("--rules", metavar="FILE", help="a YAML or JSON file of further caps, unit costs and soft limits")
     add("--method", choices=METHODS, default="exact")
     add("--schedule", choices=SCHEDULES, default="default", help="the annealing preset")
     add("--tune", help="override a part of the annealing schedule, such as max_iter=500", **assignments)
     add("--seed", type=int, default=0)
     add("--with-inputs", action="store_true", help="add each pair's inputs to the CSV")
 
+    command(_pick, "data", "warehouse", "date", "output")
+
     add = command(_compare, "warehouse", "date", "output")
     add("--presets", choices=PRESETS, nargs="+", default=list(PRESETS))
     add("--set", help="override a setting in every preset", **assignments)

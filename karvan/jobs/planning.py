@@ -1,6 +1,8 @@
 """Storing and exporting a plan. Everything goes under an output folder, which must not hold it yet."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +12,15 @@ from karvan.functions.numbers import two_places
 from karvan.jobs import feeds
 from karvan.jobs.loads import refresh_day
 from karvan.operators.calendar import JalaliMonth
-from karvan.plans import reports
+from karvan.operators.changes import current_rows
+from karvan.plans import picking, reports
+from karvan.plans.added_rules import PairRule, with_added_rules
 from karvan.plans.exact import allocate_exact
 from karvan.plans.grid import Snapshots, planning_grid
 from karvan.plans.rules import planning_model
-from karvan.runtime import concurrently, materialize, write_parquet
+from karvan.plans.settings import Settings
+from karvan.runtime import concurrently, materialize, report_frame, write_parquet
+from karvan.schemas import TABLES
 from karvan.sources.exports import write_csv, write_json
 from karvan.sources.inputs import Inputs
 from karvan.sources.warehouse import Warehouse
@@ -47,12 +53,44 @@ def published_snapshots(warehouse: Warehouse, day: date, month: JalaliMonth | No
     )
 
 
+def staged_lots(warehouse: Warehouse, day: date) -> tuple[DataFrame, DataFrame]:
+    """What a warehouse knows of lots: the day's current factory stock, and the deliveries with their expiry dates."""
+    stock = warehouse.table(feeds.FACTORY_INVENTORY.staging_table).read().where(F.col("as_of_datetime") == day)
+    sheets = warehouse.table(feeds.DELIVERIES.staging_table)
+    deliveries = sheets.read() if sheets.exists() else report_frame(warehouse.spark, [], TABLES["stg_deliveries"])
+    return current_rows(stock, feeds.FACTORY_INVENTORY.slice_keys), deliveries
+
+
 def plan_day(inputs: Inputs, warehouse: Warehouse, day: date, output: str) -> DataFrame:
     """The whole day's work: publish the day's five snapshots, then store and return their least-cost plan."""
     refresh_day(inputs, warehouse, day)
     return store_plan(allocate_exact(planning_model(planning_grid(published_snapshots(warehouse, day)))), output)
 
 
+def plan_with_rules(
+    grid: DataFrame, output: str, rules: Sequence[PairRule] = (), settings: Settings = Settings()
+) -> DataFrame:
+    """Store and return the least-cost plan under the standard rules and any number of the caller's own."""
+    return store_plan(allocate_exact(with_added_rules(planning_model(grid, settings), rules)), output)
+
+
+def order_transfers(plan: DataFrame, stock: DataFrame, expiries: DataFrame, day: date, output: str) -> DataFrame:
+    """Pick a stored plan's shipments from the day's factory ``stock``, and return what each position gives.
+
+    The orders go to ``transfer_orders``, and the pairs that usable stock can't serve in full to ``uncovered_json``.
+    """
+    positions = materialize(picking.stock_positions(stock, expiries, day))
+    claims = materialize(picking.shipment_claims(plan, positions))
+    picks = materialize(picking.pick_lots(positions, claims))
+    uncovered = claims.where("uncovered_qty > 0").drop("start", "end")
+    writes = [
+        partial(write_parquet, picking.transfer_orders(picks), f"{output}/transfer_orders"),
+        partial(write_json, uncovered, f"{output}/uncovered_json"),
+    ]
+    concurrently(plan.sparkSession, writes)
+    return picks.drop("orders")
+
+
 def store_plan(plan: DataFrame, output: str) -> DataFrame:
     """Write a plan to ``plan``, with the inputs and settings that explain it, and return it as stored."""
     return write_parquet(reports.with_product_quantity(plan), f"{output}/plan")

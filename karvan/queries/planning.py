@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from karvan.functions.numbers import rounded
 from karvan.jobs import planning
+from karvan.operators import extracts
 from karvan.operators.calendar import month_of
 from karvan.operators.reshape import stack
 from karvan.plans import annealing, curves, exact, grid, proportional
 from karvan.plans.methods import method_named
+from karvan.plans.picking import lot_expiries
 from karvan.plans.rules import planning_model
 from karvan.plans.scoring import check_plan, score_products
 from karvan.plans.settings import Settings, settings_for
@@ -124,6 +126,27 @@ def plan_consecutive_days(
     return stack(*(run(last_day - timedelta(back)) for back in reversed(range(days))))
 
 
+def pick_shipment_lots(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SNAPSHOT_DATE,
+    output: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """What the least-cost plan takes of each lot at each factory, first to expire first. Expired lots give nothing.
+
+    The plan goes to ``plan``, its orders to ``transfer_orders``, and what no lot covers to ``uncovered_json``.
+    """
+    inputs, output = ParquetFolder(spark, data_dir), output or scratch_path(spark, "plan")
+    if warehouse_dir is None:
+        stock, deliveries = extracts.factory_stock(inputs["inventory_fact"]), inputs["stg_deliveries"]
+    else:
+        stock, deliveries = planning.staged_lots(Warehouse(spark, warehouse_dir), day)
+    plan = planning.plan_with_rules(load_grid(spark, data_dir, day, warehouse_dir), output)
+    picks = planning.order_transfers(plan, stock, lot_expiries(deliveries, inputs["dim_product"]), day, output)
+    return picks.withColumn("picked_qty", rounded("picked_qty"))
+
+
 def planning_grid(
     spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,8 @@ segments. It may split equally cheap units another way, so only its totals and c
 """
 
 from karvan.queries.loads_sql import (
+    DAY,
+    FACTORY_EXTRACT,
     FACTORY_STOCK,
     PUBLISH_STAGED_DELIVERIES,
     REFRESH_DISTRIBUTOR_INVENTORY,
@@ -194,3 +196,21 @@ SELECT product_id, point_no,
        {to_places(8, "quantity", "coverage", "target_coverage", "demand_coverage", "cost")}
 FROM curve
 """
+
+PICK_SHIPMENT_LOTS = f"""
+{planned()},
+expiries AS (
+    SELECT product_id, batch_number AS product_batch_no, min(expiry_date) AS expiry_date
+    FROM stg_deliveries JOIN dim_product ON rtrim(product_name, ' ') = nullif(rtrim(title, ' '), '')
+    WHERE batch_number <> '' GROUP BY ALL),
+lots AS (
+    SELECT *, if(expiry_date < {DAY}, 0, stock_qty) AS usable
+    FROM (SELECT product_id, factory_id, product_batch_no, sum(qty)::BIGINT AS stock_qty
+          FROM ({FACTORY_EXTRACT}) WHERE fact_date = {DAY} GROUP BY ALL HAVING stock_qty > 0)
+    LEFT JOIN expiries USING (product_id, product_batch_no)),
+picks AS (
+    SELECT *, least(usable, greatest(0, total_quantity + usable - sum(usable) OVER (
+        PARTITION BY product_id ORDER BY expiry_date, factory_id, product_batch_no))) AS picked_qty
+    FROM lots JOIN least USING (product_id))
+SELECT product_id, factory_id, product_batch_no, expiry_date, stock_qty, {to_places(6, "picked_qty")} FROM picks
+"""

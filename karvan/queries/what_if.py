@@ -5,6 +5,7 @@ Given a ``warehouse_dir``, a query plans from the snapshots published there for
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +13,13 @@ from karvan.functions.numbers import rounded
 from karvan.jobs import comparisons
 from karvan.jobs.feeds import DELIVERIES
 from karvan.jobs.loads import refresh_day
+from karvan.jobs.planning import plan_with_rules
 from karvan.operators import extracts
 from karvan.operators.deliveries import requested_shipments
 from karvan.operators.forecasts import trend_forecast
+from karvan.operators.sales import selling_centers
 from karvan.plans import grid, scoring
+from karvan.plans.added_rules import CAP, LOWER_LIMIT, UNIT_COST, PairRule
 from karvan.plans.exact import allocate_exact
 from karvan.plans.exceptions import screen_overrides
 from karvan.plans.methods import METHODS, method_named
@@ -24,13 +28,20 @@ from karvan.plans.rules import planning_model
 from karvan.plans.settings import PRESETS, RULES, Settings, parse_scenarios, settings_for
 from karvan.queries import SNAPSHOT_DATE
 from karvan.queries.planning import load_grid, snapshots_of
-from karvan.runtime import materialize, scratch_path
+from karvan.runtime import concurrently, materialize, scratch_path
 from karvan.schemas import PAIR
 from karvan.sources.exports import write_json
 from karvan.sources.files import Location
 from karvan.sources.inputs import ParquetFolder
 from karvan.sources.warehouse import Warehouse
 
+# Hold two months of sales at most, pay for each center that a unit must be shared with, and keep half a month's.
+LOGISTICS_RULES = (
+    PairRule("stock_cap", CAP, "greatest(0, 2 * sales_ma_6 - inventory)"),
+    PairRule("handling", UNIT_COST, weight="0.05 * centers"),
+    PairRule("safety_stock", LOWER_LIMIT, "0.5 * sales_ma_3 - inventory", weight=3),
+)
+
 
 def compare_presets(
     spark: SparkSession,
@@ -90,6 +101,30 @@ def plan_with_exceptions(
     return outcomes.join(rejected.select("product_id", "fault"), "product_id", "left")
 
 
+def plan_with_added_rules(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SNAPSHOT_DATE,
+    rules: Sequence[PairRule] = LOGISTICS_RULES,
+    output: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Each product's outcome under further ``rules``, beside that under the standard six alone.
+
+    Rules may also use a pair's number of ``centers``, from the invoice lines. The plans go to ``plan`` and
+    ``standard/plan``.
+    """
+    output = output or scratch_path(spark, "plan")
+    centers = selling_centers(ParquetFolder(spark, data_dir)["sales_fact"], day)
+    pairs = load_grid(spark, data_dir, day, warehouse_dir).join(centers, PAIR, "left")
+    stored = grid.by_product(materialize(pairs.fillna({"centers": 0})))
+    plans = [partial(plan_with_rules, stored, output, rules), partial(plan_with_rules, stored, f"{output}/standard")]
+    ruled, standard = map(scoring.score_products, concurrently(spark, plans))
+    baseline = standard.selectExpr("product_id", "total_quantity standard_quantity", "objective standard_objective")
+    figures = ["total_quantity", "target_slack", "objective", *baseline.columns[1:]]
+    return ruled.join(baseline, "product_id").select("product_id", "status", *map(rounded, figures))
+
+
 def plan_scenario_file(
     spark: SparkSession, data_dir: str, scenario_file: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of ``queries.what_if`` in DuckDB's SQL."""
 
 from karvan.queries.deliveries_sql import NAMED_DELIVERIES
+from karvan.queries.loads_sql import DAY, VALID_SALES
 from karvan.queries.planning_sql import ALLOCATE_EXACT, planned, scenario_totals, scores_of, to_places
 from karvan.queries.sales_sql import SALES_TRENDS
 
@@ -91,3 +92,38 @@ SELECT grain, product_id, {to_places(8, "quantity_a", "quantity_b", "distance")}
 """
 
 PROPORTIONAL_SCORES = f"{planned()} {scores_of('proportional')}"
+
+PLAN_WITH_ADDED_RULES = f"""
+{planned()},
+ruled AS MATERIALIZED (
+    SELECT *, least(supply, greatest(0, 2 * sales_ma_6 - inventory)) AS most, 0.05 * coalesce(centers, 0) AS handling,
+           0.5 * sales_ma_3 - inventory AS safety
+    FROM model LEFT JOIN (
+        SELECT product_id, distributor_id, count(DISTINCT center_id) AS centers
+        FROM ({VALID_SALES}) WHERE fact_date BETWEEN DATE '2024-12-01' AND {DAY} GROUP BY ALL)
+    USING (product_id, distributor_id)),
+steps AS (
+    SELECT *, lead(lo) OVER (PARTITION BY product_id, distributor_id ORDER BY lo) - lo AS units,
+           1 + handling - (lo < demand_gap)::INT - (lo < delivery_low)::INT + (lo >= delivery_high)::INT
+               - 3 * (lo < safety)::INT AS price
+    FROM (SELECT DISTINCT * EXCLUDE (bend), least(greatest(bend, 0), most) AS lo
+          FROM (SELECT *, unnest([0, demand_gap, delivery_low, delivery_high, safety, most]) AS bend
+                FROM ruled WHERE eligible))),
+taken AS (
+    SELECT *, CASE WHEN price < 0 THEN supply WHEN price < w_target THEN least(supply, target_gap) ELSE 0 END
+              - sum(units) OVER (PARTITION BY product_id ORDER BY price, distributor_id, lo) + units AS room
+    FROM steps WHERE units IS NOT NULL),
+best AS (
+    SELECT ruled.*, coalesce(x, 0) AS x FROM ruled LEFT JOIN (
+        SELECT product_id, distributor_id, sum(greatest(least(units, room), 0)) AS x FROM taken GROUP BY ALL)
+    USING (product_id, distributor_id)),
+outcomes AS (
+    SELECT s.* REPLACE (s.objective + coalesce(added, 0) AS objective),
+           least.total_quantity AS standard_quantity, least.objective AS standard_objective
+    FROM ({scores_of("best")}) s JOIN least USING (product_id) LEFT JOIN (
+        SELECT product_id, sum(handling * x + 3 * greatest(safety - x, 0)) AS added FROM best GROUP BY 1)
+    USING (product_id))
+SELECT product_id, status,
+       {to_places(6, "total_quantity", "target_slack", "objective", "standard_quantity", "standard_objective")}
+FROM outcomes
+"""
