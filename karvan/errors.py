@@ -15,6 +15,10 @@ class MissingTable(KarvanError, KeyError):
     __str__ = KarvanError.__str__
 
 
+class UnreachableFile(KarvanError):
+    """The file system failed to deliver a part of a file."""
+
+
 class SchemaError(KarvanError):
     """A table lacks a column that is needed."""
 

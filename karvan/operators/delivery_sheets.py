@@ -109,7 +109,7 @@ def require_usable(readout: DataFrame) -> None:
     is_broken = "problem is not null or forall(column_nos, column_no -> column_no is null)"
     rows, broken, *found = readout.selectExpr("count_if(is_delivery)", f"bool_or({is_broken})", *present).first()
     if not rows:
-        raise DamagedSource("No delivery workbook is usable") if broken else EmptyBatch("There are no deliveries")
+        raise (DamagedSource if broken else EmptyBatch)("No delivery workbook is usable")
     if missing := [header for header, seen in zip(_HEADERS, found) if not seen]:
         raise DamagedSource(f"No delivery workbook has the headers {missing}")
 

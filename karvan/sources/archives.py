@@ -1,30 +1,52 @@
 """Files, loose or inside ZIP archives, as rows.
 
-Both readers give archive_id, member_path, file_name, size_bytes and content.
+All readers give archive_id, member_path, file_name, size_bytes and content. Those that unzip a workbook also note
+its ``listed_tables`` while they hold it.
 """
 
 import io
-import lzma
-import zlib
+import re
 from collections.abc import Iterator
-from zipfile import BadZipFile, ZipFile
+from typing import BinaryIO
+from urllib.parse import quote
+from zipfile import ZipFile, ZipInfo
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from karvan.errors import UnreachableFile
 from karvan.runtime import task_count
-from karvan.sources.blobs import expand_files
+from karvan.sources.blobs import ZIP_ERRORS, expand_files
+from karvan.sources.files import Location
+from karvan.sources.xlsx import DAMAGE, Workbook
 
 WORKBOOK_SUFFIXES = (".xlsx", ".xls")
-# What unpacking raises on a damaged, encrypted or exotic ZIP file.
-ZIP_ERRORS = (BadZipFile, EOFError, OSError, RuntimeError, ValueError, lzma.LZMAError, zlib.error)
+WHOLE_ARCHIVE_BYTES = 32 << 20
+# The file systems from which a task can read a part of a file: Hadoop's scheme for each, and Arrow's.
+RANGED_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 
 _FILE_NAME = "substring_index(member_path, '/', -1) as file_name"
+_ARCHIVE = ["xxhash64(path) as archive_id", "path as archive_name", "content as zip_bytes"]
+_MEMBER_COLUMNS = "member_path string, size_bytes bigint, content binary, listed_tables array<string>"
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ZIP files under a folder, in the layout of the ``delivery_archives`` table."""
+    return _binary_files(spark, folder, "*.zip").selectExpr(*_ARCHIVE)
+
+
+def read_archive_folder(spark: SparkSession, folder: str, unpack: tuple[str, ...] = WORKBOOK_SUFFIXES) -> DataFrame:
+    """The ``archive_members`` of the ZIP files under a folder, which may be of any size.
+
+    No task holds an archive of more than ``WHOLE_ARCHIVE_BYTES``. One reads only its directory, the members are dealt
+    out to all, and each fetches the bytes of its own. That takes one of the ``RANGED_SCHEMES``.
+    """
     files = _binary_files(spark, folder, "*.zip")
-    return files.selectExpr("xxhash64(path) as archive_id", "path as archive_name", "content as zip_bytes")
+    can_seek = Location(spark, folder).absolute().uri.partition(":")[0] in RANGED_SCHEMES
+    is_large = (F.col("length") > WHOLE_ARCHIVE_BYTES) & can_seek
+    small, large = (files.where(wanted).selectExpr(*_ARCHIVE) for wanted in (~is_large, is_large))
+    return archive_members(small, unpack).unionByName(_members_by_range(large, unpack))
 
 
 def read_loose_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,35 +63,87 @@ def archive_members(archives: DataFrame, unpack: tuple[str, ...] = WORKBOOK_SUFF
     """
 
     def members(zip_bytes: bytes | None) -> Iterator[tuple[dict, int]]:
-        if (archive := _open_complete(zip_bytes)) is None:
-            yield {}, 0
-            return
-        for member in archive.infolist():
-            if member.is_dir():
-                continue
-            try:
-                content = archive.read(member) if member.filename.endswith(unpack) else None
-            except ZIP_ERRORS:
-                content = None
-            record = {"member_path": member.filename, "size_bytes": member.file_size, "content": content}
-            yield record, len(content or member.filename)
-
-    schema = "member_path string, size_bytes bigint, content binary"
+        archive = _open_complete(io.BytesIO(zip_bytes))
+        return (_member(archive, number, unpack) for number in _member_numbers(archive))
+
     packed = archives.select("archive_id", "zip_bytes")
     if unpack:
         # A scan can put all archives into one task, as they are few rows. Only listing them isn't worth a shuffle.
         packed = packed.repartition(task_count(archives.sparkSession), "archive_id")
-    return expand_files(packed, "zip_bytes", members, schema).selectExpr("*", _FILE_NAME)
+    return expand_files(packed, "zip_bytes", members, _MEMBER_COLUMNS).selectExpr("*", _FILE_NAME)
+
+
+def listed_tables(content: bytes | None) -> list[str]:
+    """The names of a workbook's tables; none if it is damaged."""
+    try:
+        return Workbook(content).table_names()
+    except DAMAGE:
+        return []
+
+
+def _members_by_range(archives: DataFrame, unpack: tuple[str, ...]) -> DataFrame:
+    last_opened = {}
+
+    def opened(path: str) -> ZipFile | None:
+        if path not in last_opened:
+            last_opened.clear()
+            last_opened[path] = _open_complete(_RemoteFile(path))
+        return last_opened[path]
+
+    def directory(path: str) -> Iterator[tuple[dict, int]]:
+        return (({"path": path, "member_no": number}, len(path)) for number in _member_numbers(opened(path)))
 
+    def fetch(path: str, number: int | None) -> Iterator[tuple[dict, int]]:
+        yield _member(opened(path), number, unpack)
 
-def _open_complete(zip_bytes: bytes | None) -> ZipFile | None:
+    paths = archives.select("archive_id", "archive_name")
+    listed = expand_files(paths, "archive_name", directory, "path string, member_no int")
+    dealt = listed.repartition(task_count(archives.sparkSession)).sortWithinPartitions("path", "member_no")
+    members = expand_files(dealt, "path", fetch, _MEMBER_COLUMNS, "member_no")
+    return members.selectExpr("* except (member_no)", _FILE_NAME)
+
+
+class _RemoteFile(io.RawIOBase):
+    """A file that is read by ranges. A failing read fails the task; it must never pass for a damaged archive."""
+
+    def __init__(self, path: str):
+        scheme, host, name = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", path).groups()
+        system, name = FileSystem.from_uri(f"{RANGED_SCHEMES[scheme]}://{host or ''}{quote(name)}")
+        self._file = file = system.open_input_file(name)
+        self.seek, self.tell, self.seekable = file.seek, file.tell, file.seekable
+
+    def readinto(self, buffer: bytearray) -> int:
+        try:
+            return self._file.readinto(buffer) if self._file.tell() < self._file.size() else 0
+        except OSError as error:
+            raise UnreachableFile(str(error)) from error
+
+
+def _open_complete(file: BinaryIO) -> ZipFile | None:
+    starts_with_member = file.read(4) == b"PK\x03\x04"
     try:
-        archive = ZipFile(io.BytesIO(zip_bytes), metadata_encoding="utf-8")
+        archive = ZipFile(file, metadata_encoding="utf-8")
     except ZIP_ERRORS:
         return None
     # A workbook is a ZIP file too. In an archive that was cut short, the directory found may be a workbook's.
     first_entry = min((member.header_offset for member in archive.infolist()), default=0)
-    return None if first_entry and zip_bytes.startswith(b"PK\x03\x04") else archive
+    return None if first_entry and starts_with_member else archive
+
+
+def _member_numbers(archive: ZipFile | None) -> list[int | None]:
+    return [number for number, member in enumerate(archive.infolist()) if not member.is_dir()] if archive else [None]
+
+
+def _member(archive: ZipFile | None, number: int | None, unpack: tuple[str, ...]) -> tuple[dict, int]:
+    if number is None:
+        return {}, 0
+    member: ZipInfo = archive.infolist()[number]
+    try:
+        content = archive.read(member) if member.filename.endswith(unpack) else None
+    except ZIP_ERRORS:
+        content = None
+    record = {"member_path": member.filename, "size_bytes": member.file_size, "content": content}
+    return record | {"listed_tables": listed_tables(content)}, len(content or member.filename)
 
 
 def _binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

@@ -1,12 +1,18 @@
 """Turning rows that hold a file into the rows found inside it, on the executors."""
 
+import lzma
+import zlib
 from collections.abc import Callable, Iterable, Iterator
+from zipfile import BadZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# What unpacking raises on a damaged, encrypted or exotic ZIP file.
+ZIP_ERRORS = (BadZipFile, EOFError, OSError, RuntimeError, ValueError, lzma.LZMAError, zlib.error)
+
 _BATCH_BYTES = 8 << 20
 
 

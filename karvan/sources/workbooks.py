@@ -2,12 +2,11 @@
 
 One workbook may hold a large share of all rows, so reading takes two steps. The first, which is cheap, opens
 each workbook and cuts the wanted rows into blocks without looking at their cells. Spark then spreads the blocks
-over the cluster and parses them there.
+over the cluster and parses them there. For a workbook with more than a task's share of all bytes, ``large_workbooks``
+spreads the first step too.
 """
 
 from collections.abc import Callable, Iterator
-from xml.etree.ElementTree import ParseError
-from xml.parsers.expat import ExpatError
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,16 +14,18 @@ from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError
 from karvan.functions.cells import cell_text
-from karvan.runtime import task_count
-from karvan.sources.archives import ZIP_ERRORS
+from karvan.runtime import materialize, task_count
+from karvan.sources.archives import listed_tables
 from karvan.sources.blobs import expand_files
+from karvan.sources.large_workbooks import byte_ranges, cut_ranges
 from karvan.sources.sheet_xml import BLOCK, block_rows, cell_at
-from karvan.sources.xlsx import Area, Workbook
+from karvan.sources.xlsx import DAMAGE, Area, Workbook
 
 FILE = ["archive_id", "member_path"]
 ROWS_PER_BLOCK = 500
+# A workbook of up to this size is cut in a fraction of a second, and never worth splitting.
+SMALL_WORKBOOK_BYTES = 1 << 18
 
-_DAMAGE = (*ZIP_ERRORS, AttributeError, ExpatError, LookupError, ParseError, TypeError)
 _BLOCK_COLUMNS = f"""
     readable boolean, table_names array<string>, area_no int, block_no int, sheet_name string,
     table_name string, header_row int, first_column int, last_column int, body {BLOCK}"""
@@ -33,7 +34,7 @@ _BLOCK_COLUMNS = f"""
 def table_blocks(files: DataFrame, with_rows: bool = True) -> DataFrame:
     """The blocks of every named table; ``area_no`` is the table's place in the workbook's ``table_names``.
 
-    Every table has a block 0, even without rows. A file without tables gives one row with a null table.
+    Every table has a block, even without rows. A file without tables gives one row with a null table.
     """
     return _cut(_by_file(files), lambda workbook: workbook.tables, with_rows)
 
@@ -46,20 +47,13 @@ def first_table_blocks(files: DataFrame, is_wanted: Callable[[Column], Column],
 
     @F.arrow_udf("array<string>")
     def names_in(contents: pa.Array) -> pa.Array:
-        return pa.array([_table_names(content.as_py()) for content in contents], pa.list_(pa.string()))
+        return pa.array([listed_tables(content.as_py()) for content in contents], pa.list_(pa.string()))
 
     def first(workbook: Workbook, wanted: list[str]) -> list[Area]:
         return [table for table in workbook.tables if table.table_name in wanted][:1]
 
-    named = _by_file(files).withColumn("wanted", F.filter(names_in("content"), is_wanted))
-    return _cut(named, first, with_rows, "wanted").drop("wanted")
-
-
-def _table_names(content: bytes | None) -> list[str]:
-    try:
-        return Workbook(content).table_names()
-    except _DAMAGE:
-        return []
+    names = F.col("listed_tables") if "listed_tables" in files.columns else names_in("content")
+    return _cut(files.withColumn("wanted", F.filter(names, is_wanted)), first, with_rows, "wanted").drop("wanted")
 
 
 def sheet_blocks(
@@ -148,20 +142,35 @@ def _by_file(files: DataFrame) -> DataFrame:
 
 
 def _cut(files: DataFrame, areas_of: Callable[..., list[Area]], with_rows: bool, *hints: str) -> DataFrame:
+    def wanted(workbook: Workbook, *hinted) -> list[Area]:
+        return [area if with_rows else area._replace(last_row=area.header_row) for area in areas_of(workbook, *hinted)]
+
+    files = materialize(files.drop("listed_tables").withColumn("file_no", F.monotonically_increasing_id()))
+    total, largest = files.agg(F.zeroifnull(F.try_sum("size_bytes")), F.zeroifnull(F.max("size_bytes"))).first()
+    if largest <= (fair_share := max(SMALL_WORKBOOK_BYTES, total / task_count(files.sparkSession) / 2)):
+        return _cut_whole(files, wanted, *hints)
+
+    is_large = F.col("size_bytes").isNotNull() & (F.col("size_bytes") > fair_share)
+    blocks, irregular = cut_ranges(byte_ranges(_by_file(files.where(is_large)), wanted, *hints), ROWS_PER_BLOCK)
+    others = files.where(~is_large).unionByName(files.where(is_large).join(irregular, "file_no", "left_semi"))
+    whole = _cut_whole(others, wanted, *hints)
+    return whole.unionByName(blocks.select(whole.columns))
+
+
+def _cut_whole(files: DataFrame, areas_of: Callable[..., list[Area]], *hints: str) -> DataFrame:
     def blocks(content: bytes | None, *hinted) -> Iterator[tuple[dict, int]]:
         try:
             workbook = Workbook(content)
             about = {"readable": True, "table_names": [table.table_name for table in workbook.tables]}
             workbook.prepare(areas := areas_of(workbook, *hinted))
-        except _DAMAGE:
+        except DAMAGE:
             yield {"readable": False, "area_no": 1, "block_no": 0}, 0
             return
         if not areas:
             yield about | {"area_no": 1, "block_no": 0}, 0
         for area_no, area in enumerate(areas, 1):
-            wanted = area if with_rows else area._replace(last_row=area.header_row)
-            for block_no, body in enumerate(workbook.blocks(wanted, ROWS_PER_BLOCK)):
+            for block_no, body in enumerate(workbook.blocks(area, ROWS_PER_BLOCK)):
                 place = {"area_no": area_no, "block_no": block_no, "body": body}
                 yield about | area._asdict() | place, len(body["xml"])
 
-    return expand_files(files, "content", blocks, _BLOCK_COLUMNS, *hints)
+    return expand_files(_by_file(files.drop("file_no")), "content", blocks, _BLOCK_COLUMNS, *hints)

@@ -7,12 +7,15 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import cached_property, reduce
 from itertools import batched, chain, pairwise
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 from xml.parsers import expat
-from zipfile import ZipExtFile, ZipFile
+from zipfile import ZipFile
+
+from karvan.sources.blobs import ZIP_ERRORS
 
 MAX_ROW, MAX_COLUMN = 1_048_576, 16_384
+DAMAGE = (*ZIP_ERRORS, AttributeError, expat.ExpatError, LookupError, ElementTree.ParseError, TypeError)
 
 # The built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -36,10 +39,11 @@ class Area(NamedTuple):
     last_column: int = MAX_COLUMN
 
 
-class _SheetIndex:
+class SheetIndex:
     """Where each row lies in a sheet's XML. Finding that out also proves that the XML is well-formed."""
 
-    def __init__(self, xml: ZipExtFile):
+    def __init__(self, xml: BinaryIO, row_before: int = 0):
+        self.is_ascending, self._row_no = True, row_before
         self.table_links: list[str] = []
         self.prefixes: dict[str | None, str] = {}
         self._rows: list[tuple[int, int]] = []
@@ -51,7 +55,7 @@ class _SheetIndex:
         parser.StartNamespaceDeclHandler, parser.StartDoctypeDeclHandler = self.prefixes.setdefault, _refuse_doctype
         parser.ParseFile(xml)
 
-    def rows(self, xml: ZipExtFile, first: int, last: int) -> Iterator[tuple[int, str]]:
+    def rows(self, xml: BinaryIO, first: int, last: int) -> Iterator[tuple[int, str]]:
         """The number and XML of each row from ``first`` to ``last``, read from the start of the sheet."""
         position = 0
         for (row_no, start), (_, end) in pairwise([*self._rows, (None, None)]):
@@ -60,10 +64,21 @@ class _SheetIndex:
                 text, position = xml.read(end and end - start).decode(self._encoding), end
                 yield row_no, text if end else text.rpartition("sheetData")[0].rpartition("</")[0]
 
+    def block(self, rows: list[tuple[int, str]]) -> dict:
+        """Some rows as a document of their own, with the ids of the shared strings that they use, in buckets."""
+        namespaces = "".join(f' xmlns:{prefix}="{prefix}"' for prefix in self.prefixes if prefix not in (None, "xml"))
+        xml = _ESCAPED_IN_CELLS.sub(r"&#x\1;", "".join(row for _, row in rows))
+        used = set(map(int, set(_STRING_ID.findall(xml))))
+        buckets = [[] for _ in range(len(used) // 4 + 1)]
+        for key in sorted(used):
+            buckets[key % len(buckets)].append(key)
+        numbers = [row_no for row_no, _ in rows]
+        return {"xml": f"<sheetData{namespaces}>{xml}</sheetData>", "row_numbers": numbers, "string_ids": buckets}
+
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         parent = _local(self._open_tags[1]) if len(self._open_tags) == 2 else None
         if parent == "sheetData":
-            self._enter_row(tag, int(attributes.get("r", self._rows[-1][0] + 1 if self._rows else 1)))
+            self._enter_row(tag, int(attributes.get("r", self._row_no + 1)))
             return
         if parent == "tableParts":
             self.table_links.append(_link_id(attributes))
@@ -78,6 +93,7 @@ class _SheetIndex:
 
         if _local(row_tag) != "row" or not 1 <= row_no <= MAX_ROW:
             raise ValueError(f"A sheet cannot hold a {row_tag} numbered {row_no}")
+        self.is_ascending, self._row_no = self.is_ascending and row_no > self._row_no, row_no
         self._rows.append((row_no, self._parser.CurrentByteIndex))
         self._parser.StartElementHandler, self._parser.EndElementHandler = None, leave
 
@@ -114,36 +130,23 @@ class Workbook:
             checker = expat.ParserCreate(namespace_separator="}")
             checker.StartDoctypeDeclHandler = _refuse_doctype
             checker.ParseFile(self._zip.open(self.sheets[sheet_name]))
+        strings = self._xml(self._parts["sharedStrings"]) if "sharedStrings" in self._parts else []
+        self._strings, self._formats = [rich_text(string) for string in strings], self.cell_formats()
 
-        book, parts = self._book, self._parts
-        strings = self._xml(parts["sharedStrings"]) if "sharedStrings" in parts else []
-        self._strings = [_rich_text(string) for string in strings]
-        self._date_styles = _date_styles(self._xml(parts["styles"])) if "styles" in parts else []
-        since_1904 = any(flags.get("date1904") in ("1", "true") for flags in book.iterfind("{*}workbookPr"))
-        self._day_offset = _DAYS_FROM_1900_TO_1904 if since_1904 else 0
+    def cell_formats(self) -> dict:
+        since_1904 = any(flags.get("date1904") in ("1", "true") for flags in self._book.iterfind("{*}workbookPr"))
+        styles = _date_styles(self._xml(self._parts["styles"])) if "styles" in self._parts else []
+        return {"date_styles": styles, "day_offset": _DAYS_FROM_1900_TO_1904 if since_1904 else 0}
 
     def blocks(self, area: Area, rows_per_block: int) -> Iterator[dict]:
         """A prepared area's rows as one or more of ``sheet_xml.BLOCK``. Each block repeats the header row."""
-        index, part = self._indexes[area.sheet_name], self.sheets[area.sheet_name]
-        namespaces = "".join(f' xmlns:{prefix}="{prefix}"' for prefix in index.prefixes if prefix not in (None, "xml"))
+        index, part, known = self._indexes[area.sheet_name], self.sheets[area.sheet_name], self._strings
         header = list(index.rows(self._zip.open(part), area.header_row, area.header_row))
         groups = batched(index.rows(self._zip.open(part), area.header_row + 1, area.last_row), rows_per_block)
         for group in chain([next(groups, ())], groups):
-            yield self._block(namespaces, [*header, *group])
-
-    def _block(self, namespaces: str, rows: list[tuple[int, str]]) -> dict:
-        xml = _ESCAPED_IN_CELLS.sub(r"&#x\1;", "".join(row for _, row in rows))
-        used = [key for key in set(map(int, set(_STRING_ID.findall(xml)))) if key < len(self._strings)]
-        buckets = [[] for _ in range(len(used) // 4 + 1)]
-        for key in sorted(used):
-            buckets[key % len(buckets)].append((key, self._strings[key]))
-        return {
-            "xml": f"<sheetData{namespaces}>{xml}</sheetData>",
-            "row_numbers": [row_no for row_no, _ in rows],
-            "strings": buckets,
-            "date_styles": self._date_styles,
-            "day_offset": self._day_offset,
-        }
+            block = index.block([*header, *group])
+            strings = [[(key, known[key]) for key in bucket if key < len(known)] for bucket in block["string_ids"]]
+            yield block | self._formats | {"strings": strings}
 
     def _xml(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._zip.read(part))
@@ -160,9 +163,9 @@ class Workbook:
             for link in (self._xml(listing) if listing in self._zip.namelist() else [])
         }
 
-    def _index(self, sheet_name: str) -> _SheetIndex:
+    def _index(self, sheet_name: str) -> SheetIndex:
         if sheet_name not in self._indexes:
-            self._indexes[sheet_name] = _SheetIndex(self._zip.open(self.sheets[sheet_name]))
+            self._indexes[sheet_name] = SheetIndex(self._zip.open(self.sheets[sheet_name]))
         return self._indexes[sheet_name]
 
     def _tables_of(self, sheet_name: str) -> dict[str, Area]:
@@ -193,7 +196,7 @@ def _column_no(letters: str) -> int:
     return min(reduce(lambda number, letter: number * 26 + ord(letter) % 32, letters, 0), MAX_COLUMN)
 
 
-def _rich_text(string: ElementTree.Element) -> str:
+def rich_text(string: ElementTree.Element) -> str:
     """The text of all runs of a string, without its phonetic hints."""
     namespace = string.tag.removesuffix("si")
     text = "".join([run.findtext(f"{namespace}t", "") for run in (string, *string.findall(f"{namespace}r"))])

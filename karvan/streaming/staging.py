@@ -7,7 +7,8 @@ from karvan.jobs.feeds import DELIVERIES, FACTORY_INVENTORY, Feed
 from karvan.jobs.publishing import stage_batch, with_staging_columns
 from karvan.operators import delivery_sheets, extracts
 from karvan.operators.ledger import SUCCESS
-from karvan.runtime import materialize
+from karvan.runtime import materialize, report_frame
+from karvan.schemas import TABLES
 from karvan.sources.archives import archive_members
 from karvan.sources.warehouse import Warehouse
 from karvan.sources.workbooks import FILE
@@ -32,16 +33,16 @@ def skipped_files(warehouse: Warehouse) -> UpsertTable:
 
 def stream_delivery_staging(archives: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each new archive's deliveries to staging. What can't be used goes to ``skipped_files``."""
-    readout = delivery_sheets.read_deliveries(delivery_sheets.delivery_files(archive_members(archives)))
-    _prepare(warehouse, DELIVERIES, delivery_sheets.deliveries(readout), "delivery_staging")
+    nothing = report_frame(warehouse.spark, [], f"archive_id bigint, {TABLES['stg_deliveries']}")
+    _prepare(warehouse, DELIVERIES, nothing.drop("batch_id", "ingested_at"), "delivery_staging")
 
-    def store(rows: DataFrame, increment: int) -> None:
-        parsed = materialize(rows)
+    def store(arrived: DataFrame, increment: int) -> None:
+        parsed = materialize(delivery_sheets.read_deliveries(delivery_sheets.delivery_files(archive_members(arrived))))
         skipped = delivery_sheets.load_report(parsed).where("outcome != 'loaded'").drop("staged_rows")
         skipped_files(warehouse).upsert(skipped, increment)
         _stage_increment(warehouse, DELIVERIES, delivery_sheets.deliveries(parsed), increment)
 
-    return start_stream(readout, warehouse, "delivery_staging", store, every)
+    return start_stream(archives, warehouse, "delivery_staging", store, every)
 
 
 def _prepare(warehouse: Warehouse, feed: Feed, rows: DataFrame, stream: str) -> None:
