@@ -27,16 +27,20 @@ def has_content(cell: Column) -> Column:
 
 
 def cell_text(cell: Column) -> Column:
-    """Text as it is, whole numbers without decimals, and an empty cell as empty text."""
+    """Text as it is, whole numbers without decimals, True or False, dates to the second, and no cell as empty text."""
     number = cell["number_value"]
     whole = number.try_cast("decimal(38,0)").cast("string")
     fraction = F.regexp_replace(number.try_cast("decimal(38,21)").cast("string"), "0+$", "")
     plain = F.when(number == F.rint(number), whole).when(F.abs(number) >= 1e-4, fraction)
-    return F.coalesce(cell["text_value"], plain, number.cast("string"), F.lit(""))
+    seconds = F.rint(number * 86_400).cast("bigint")
+    moment = F.timestamp_add("SECOND", seconds, F.lit(_SERIAL_EPOCH).cast("timestamp_ntz")).cast("string")
+    is_dated = (cell["kind"] == "date") & number.between(_serial(date.min), _serial(date.max))
+    spelt = F.when(is_dated, moment).when(cell["kind"] == "boolean", F.when(number != 0, "True").otherwise("False"))
+    return F.coalesce(cell["text_value"], spelt, plain, number.cast("string"), F.lit(""))
 
 
 def cell_integer(cell: Column, *, decimal_text: bool = True) -> Column:
-    """A number, or a number typed as text, cut toward zero.
+    """A number, or a number typed as text, cut toward zero. A boolean is 1 or 0.
 
     With ``decimal_text`` off, text must not have a decimal point.
     """
@@ -44,16 +48,20 @@ def cell_integer(cell: Column, *, decimal_text: bool = True) -> Column:
     numeral = F.regexp_extract(text, _DECIMAL_TEXT if decimal_text else _WHOLE_TEXT, 0)
     whole_part = F.substring_index(F.regexp_replace(numeral, r"\A[+-]?\.", "0."), ".", 1)
     from_number = cell["number_value"].try_cast("bigint")
-    return F.when(cell["kind"] == "number", from_number).otherwise(whole_part.try_cast("bigint"))
+    return F.when(cell["kind"].isin("number", "boolean"), from_number).otherwise(whole_part.try_cast("bigint"))
 
 
 def cell_date(cell: Column) -> Column:
     """A day serial, or text with year, month and day, as a date. A time of day is ignored."""
     serial = cell["number_value"].try_cast("int")
-    believable = serial.between((_FIRST_DATE - _SERIAL_EPOCH).days, (_LAST_DATE - _SERIAL_EPOCH).days)
+    believable = serial.between(_serial(_FIRST_DATE), _serial(_LAST_DATE))
     from_serial = F.when(believable, F.date_add(F.lit(_SERIAL_EPOCH), serial))
 
     typed = F.regexp_extract(ascii_digits(trim_space(cell["text_value"])), _DATE_TEXT, 1)
     parsed = F.translate(typed, "/", "-").try_cast("date")
     from_text = F.when(parsed.between(_FIRST_DATE, _LAST_DATE), parsed)
-    return F.when(cell["kind"].isin("date", "number"), from_serial).otherwise(from_text)
+    return F.when(cell["kind"] == "text", from_text).otherwise(from_serial)
+
+
+def _serial(day: date) -> int:
+    return (day - _SERIAL_EPOCH).days

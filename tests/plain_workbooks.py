@@ -5,7 +5,7 @@ import posixpath
 import re
 import unicodedata
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from xml.dom import minidom
 from zipfile import BadZipFile, ZipFile
@@ -97,12 +97,17 @@ def _alike(one, other):
 
 
 def _text(cell):
+    if cell and cell[0] == "boolean":
+        return str(bool(cell[2]))
+    if cell and cell[0] == "date":
+        return str(datetime(1899, 12, 30) + timedelta(seconds=round(cell[2] * 86_400)))
     return "" if cell is None else cell[1] or str(cell[2]).removesuffix(".0")
 
 
 def _typed(cell, column, kind):
     if kind == "string":
         return _text(cell)
+    cell = ("number", *cell[1:]) if cell and cell[0] == "boolean" else cell
     text = _text(cell).strip()
     try:
         if kind == "date":

@@ -97,12 +97,18 @@ def test_cell_text(check):
     check(cells.cell_text, CELL, cases | {number(12345678.25): "12345678.25", number(0.0005): "0.0005"})
 
 
+def test_booleans_and_dates_as_text(check):
+    cases = {number(1, "boolean"): "True", number(0, "boolean"): "False", number(1e9, "date"): "1000000000"}
+    days = {45813.75: "2025-06-05 18:00:00", 45813.9999999: "2025-06-06 00:00:00", 0: "1899-12-30 00:00:00"}
+    check(cells.cell_text, CELL, cases | {number(serial, "date"): text for serial, text in days.items()})
+
+
 def test_cell_integer(check):
     accepted = {"123.5": 123, "-1.9": -1, " +7 ": 7, "۱۲۳": 123, "٤٢": 42, "-.5": 0, "5.": 5, "007": 7}
     accepted |= {"9223372036854775807.9": 2**63 - 1}
     refused = ["abc", "1,200", "12 عدد", "-", "#N/A", "1 2", "1e3", "NaN", "9223372036854775808"]
     cases = {typed(value): result for value, result in (accepted | dict.fromkeys(refused)).items()}
-    cases |= {number(-2.9): -2, number(1e19): None, number(1, "boolean"): None, None: None}
+    cases |= {number(-2.9): -2, number(1e19): None, number(1, "boolean"): 1, number(9, "date"): None, None: None}
     check(cells.cell_integer, CELL, cases)
 
 
@@ -117,4 +123,4 @@ def test_cell_date(check):
     refused = ["1402/11/10", "2023-02-29", "2024-13-01", "30/01/2024", "2024-01", "2262-01-01", "2024-01-30 soon"]
     cases = {typed(value): day for value in accepted} | {typed(value): None for value in refused}
     cases |= {number(45321): day, number(45321.9, "date"): day, number(14030101): None, number(1e300): None}
-    check(cells.cell_date, CELL, cases | {number(1, "boolean"): None, None: None})
+    check(cells.cell_date, CELL, cases | {number(1, "boolean"): date(1899, 12, 31), None: None})
