@@ -21,6 +21,7 @@ from karvan.queries import SNAPSHOT_DATE
 from karvan.runtime import concurrently, report_frame
 from karvan.schemas import DELIVERY_COLUMNS, TABLES
 from karvan.sources.inputs import ParquetFolder, read_source
+from karvan.sources.splits import split_predicates, split_sizes
 from karvan.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -238,6 +239,12 @@ def read_source_query(
     )
 
 
+def plan_source_splits(spark: SparkSession, data_dir: str, table: str = "sales_fact", splits: int = 32) -> DataFrame:
+    """Conditions for reading a fact table from its database in even parts, each with the rows that it selects here."""
+    rows = ParquetFolder(spark, data_dir)[table]
+    return split_sizes(rows, split_predicates(rows, ["product_id", "fact_date", "distributor_id"], splits))
+
+
 def _open(
     feed: feeds.Feed,
     spark: SparkSession,

@@ -4,7 +4,7 @@ Jobs take any mapping from table names to DataFrames, so these can be mixed with
 """
 
 from collections import ChainMap
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from karvan.errors import ConfigurationError, MissingTable, SchemaError
 from karvan.schemas import TABLES
-from karvan.sources.archives import read_archive_files, read_loose_workbooks
+from karvan.sources.archives import read_archive_folder, read_loose_workbooks
 from karvan.sources.files import Location
 
 # If the inputs have this table of unpacked workbooks, it takes the place of the archives.
@@ -70,7 +70,8 @@ class CatalogTables(_Tables):
 class JdbcTable:
     """A database table, or a subquery in parentheses, and how to split its read among tasks.
 
-    The bounds only place the splits: rows outside them, or with a null in ``split_column``, are read too.
+    The bounds only place the splits: rows outside them, or with a null in ``split_column``, are read too. Where
+    keys are skewed, give ``predicates`` from ``splits.split_predicates`` instead; each is read by a task of its own.
     """
 
     relation: str
@@ -78,11 +79,14 @@ class JdbcTable:
     bounds: tuple[int, int] | tuple[date, date] | None = None
     splits: int = 32
     fetch_size: int = 10_000
+    predicates: Sequence[str] = ()
 
     def options(self) -> dict[str, str]:
         """The options of Spark's JDBC reader."""
         if (self.split_column is None) != (self.bounds is None):
             raise ConfigurationError("A split read needs both split_column and bounds")
+        if self.predicates and self.bounds:
+            raise ConfigurationError("A read is split either by bounds or by predicates")
         options = {"dbtable": self.relation, "fetchsize": self.fetch_size}
         if self.bounds:
             options |= {
@@ -104,7 +108,11 @@ class JdbcTables(_Tables):
         return iter(self._tables)
 
     def __getitem__(self, name: str) -> DataFrame:
-        options = self._connection | self._tables[name].options()
+        table = self._tables[name]
+        options = self._connection | table.options()
+        if table.predicates:
+            url, relation = options.pop("url"), options.pop("dbtable")
+            return self._spark.read.jdbc(url, relation, predicates=list(table.predicates), properties=options)
         return self._spark.read.format("jdbc").options(**options).load()
 
 
@@ -130,7 +138,7 @@ class Source(NamedTuple):
 
 TABLE_KINDS = {"parquet_folder": ParquetFolder, "catalog": CatalogTables}
 DELIVERY_KINDS = {
-    "zip_folder": ("delivery_archives", read_archive_files),
+    "zip_folder": (LOOSE_WORKBOOKS, read_archive_folder),
     "workbook_folder": (LOOSE_WORKBOOKS, read_loose_workbooks),
 }
 
