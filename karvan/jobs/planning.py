@@ -1,5 +1,6 @@
 """Storing and exporting a plan. Everything goes under an output folder, which must not hold it yet."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -19,12 +20,14 @@ from karvan.plans.exact import allocate_exact
 from karvan.plans.grid import Snapshots, planning_grid
 from karvan.plans.rules import planning_model
 from karvan.plans.settings import Settings
-from karvan.runtime import concurrently, materialize, report_frame, write_parquet
+from karvan.runtime import concurrently, materialize, report_frame, task_count, write_parquet
 from karvan.schemas import TABLES
-from karvan.sources.exports import write_csv, write_json
+from karvan.sources.exports import dealt_in_order, write_csv, write_json
 from karvan.sources.inputs import Inputs
 from karvan.sources.warehouse import Warehouse
 
+MIN_ROWS_PER_CSV = 20_000
+
 
 def published_snapshots(warehouse: Warehouse, day: date, month: JalaliMonth | None = None) -> Snapshots:
     """The warehouse's snapshots for one day. One that is missing or stands for another day is refused.
@@ -106,7 +109,9 @@ def export_plan_csv(
     detail = reports.plan_detail(plan, inputs["dim_product"], inputs["dim_distributor"])
     columns = reports.SHIPMENT_COLUMNS + (reports.INPUT_COLUMNS if include_inputs else [])
     ids = ["distributor_id", "product_id"]
-    write_csv(detail, f"{output}/shipments_csv", columns + ids, order_by=ids, folder_per=folder_per)
+    rows = math.prod(plan.agg(*map(F.approx_count_distinct, ("scenario", *ids))).first())
+    dealt = dealt_in_order(detail, plan.select(ids), min(rows // MIN_ROWS_PER_CSV, task_count(plan.sparkSession)))
+    write_csv(dealt, f"{output}/shipments_csv", columns + ids, ids, folder_per, is_dealt=True)
     return detail
 
 

@@ -2,7 +2,8 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from karvan.runtime import report_frame
 
@@ -14,17 +15,56 @@ def file_safe(name: str) -> str:
     return re.sub(r"[^\w-]+", "_", name).strip("_") or "unnamed"
 
 
+def dealt_in_order(rows: DataFrame, keys: DataFrame, parts: int) -> DataFrame:
+    """Deal ``rows`` to about that many partitions, which follow the order of the two numeric columns of ``keys``.
+
+    Spark's own sort would compute the rows twice, once to sample them. Here the cuts come from ``keys``, a small stored
+    table with about the same values. Where the first column has few values, the second splits each further.
+    """
+    if parts <= 1:
+        return rows.repartition(1)
+    (outer, inner), outer_values = keys.columns, keys.select(keys.columns[0]).dropna().distinct()
+    outer_cuts, inner_cuts = sorted(row[0] for row in outer_values.take(parts + 1)), []
+    if len(outer_cuts) > parts:
+        outer_cuts = _quantiles(outer_values, parts)
+    elif (ranges := parts // max(len(outer_cuts), 1)) > 1:
+        inner_cuts = _quantiles(keys.select(inner).distinct(), ranges)
+    ranges = max(len(inner_cuts), 1)
+    part = _range_no(outer, outer_cuts) * ranges + _range_no(inner, inner_cuts)
+    return rows.repartitionById(max(len(outer_cuts), 1) * ranges, part)
+
+
+def _quantiles(values: DataFrame, count: int) -> list[int]:
+    shares = [part / count for part in range(count)]
+    return sorted(set(values.agg(F.percentile_approx(values.columns[0], shares)).first()[0] or []))
+
+
+def _range_no(column: str, starts: list[int], first: int = 0) -> Column:
+    """The number of the range that holds a value, by bisection. Nulls and all smaller values are in the first."""
+    if (half := len(starts) // 2) == 0:
+        return F.lit(first)
+    upper = F.when(F.col(column) >= starts[half], _range_no(column, starts[half:], first + half))
+    return upper.otherwise(_range_no(column, starts[:half], first))
+
+
 def write_csv(
-    rows: DataFrame, path: str, columns: list[str], order_by: list[str], folder_per: str | None = None
+    rows: DataFrame,
+    path: str,
+    columns: list[str],
+    order_by: list[str],
+    folder_per: str | None = None,
+    is_dealt: bool = False,
 ) -> None:
     """Write CSV that spreadsheet programs open correctly, Persian text included.
 
     Tasks write their part files in parallel. Each is UTF-8 with a byte-order mark and a header, and in name
     order they follow ``order_by``. With ``folder_per``, each value of that column gets a folder of its own.
+    Rows that are ``dealt_in_order`` already are only sorted where they lie.
     """
     folders = [folder_per] if folder_per else []
     marked = rows[columns[0]].alias(BYTE_ORDER_MARK + columns[0])
-    ordered = rows.orderBy(*folders, *order_by).select(marked, *columns[1:], *folders)
+    sort = rows.sortWithinPartitions if is_dealt else rows.orderBy
+    ordered = sort(*folders, *order_by).select(marked, *columns[1:], *folders)
     ordered.write.partitionBy(*folders).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
