@@ -15,12 +15,15 @@ from karvan.operators.integrity import counted, require_equal_counts, require_ke
 from karvan.operators.joins import salted_join
 from karvan.operators.merge import INSERT, KEEP, regrain_snapshot, upsert
 from karvan.operators.reshape import stack
-from karvan.runtime import concurrently, materialize, report_frame
+from karvan.runtime import concurrently, materialize, report_frame, task_count
+from karvan.sources.buckets import BucketedParts, Bucketing
 from karvan.sources.inputs import conform
 from karvan.sources.tables import BASE, Audit, Table
 
+ROWS_PER_BUCKET = 2_000_000
+
 # A snapshot that was merged into or purged no longer stands for the one day that it was published for.
-_UNDATED = {"published_for": None}
+_UNDATED = {"published_for": None, "last_batch_id": None}
 
 log = logging.getLogger(__name__)
 
@@ -106,10 +109,16 @@ def latest_dates(staging: Table) -> dict[str, date]:
 def publish_snapshot(snapshot: Table, rows: DataFrame, keys: Sequence[str], batch_id: int, day: date | None) -> Changes:
     """Replace a snapshot by ``rows``, unless a key is null or repeated. Only plans for ``day`` may then use it."""
     stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "created_at": F.lit(datetime.now(UTC))}
-    count = snapshot.replace(rows.withColumns(stamps), partial(require_key, keys=keys), published_for=day and str(day))
+    notes = {"published_for": day and str(day), "last_batch_id": None}
+    count = snapshot.replace(rows.withColumns(stamps), partial(require_key, keys=keys), **notes)
     return _report(snapshot, Changes(count), batch_id=batch_id, snapshot_date=day)
 
 
+def last_batch_id(table: Table) -> int:
+    """The greatest ``batch_id`` in a snapshot table, or 0. The table is read only if its last change didn't note it."""
+    return table.version().notes.get("last_batch_id") or table.read().agg(F.max("batch_id")).first()[0] or 0
+
+
 def merge_into(
     table: Table,
     source: DataFrame,
@@ -120,8 +129,9 @@ def merge_into(
     """Update matching rows and insert new ones. Returns the counts, and the table with each row's ``action``.
 
     With ``partition_by``, a key of few values such as the date, only the values that the source has are joined and
-    rewritten. A table that isn't stored that way yet is split in the same pass, once. A source with a null or
-    repeated key is refused, and the table stays as it was.
+    rewritten. Each value's rows lie in buckets by key, so only the source is shuffled. A table that isn't stored that
+    way yet, or has outgrown its buckets, is dealt out in the same pass, once. A source with a null or repeated key is
+    refused, and the table stays as it was.
     """
     if partition_by not in (None, *keys):
         raise ConfigurationError(f"{partition_by} must be one of the keys {list(keys)}")
@@ -129,22 +139,28 @@ def merge_into(
     source = conform(source, target.schema)
 
     def verify(stored: DataFrame) -> tuple[Changes, DataFrame]:
-        changed = require_key(stored.where(F.col("action") != KEEP), keys)
-        inserted = stored.where(F.col("action") == INSERT).count()
+        checks = partial(require_key, stored.where(F.col("action") != KEEP), keys)
+        changed, inserted = concurrently(table.spark, [checks, stored.where(F.col("action") == INSERT).count])
         return Changes(inserted, changed - inserted), stored
 
     if partition_by is None:
         changes, tagged = table.replace(upsert(target, source, keys, keep), verify, hidden=["action"], **_UNDATED)
         return _report(table, changes), tagged
 
-    source, label, parts = materialize(source), _label_by(partition_by), table.version().parts
-    touched = [row[0] for row in source.select(label).distinct().collect()]
-    rewritten = {part for part in parts if part in touched or not part.startswith(f"{partition_by}=")}
-    old, untouched = table.read(rewritten), table.read(parts.keys() - rewritten)
-    passing = old.where(~label.isin(touched)).withColumn("action", F.lit(KEEP))
-    merged = upsert(old.where(label.isin(touched)), source, keys, keep).unionByName(passing)
-    changes, tagged = table.exchange(rewritten, merged, label, verify, **_UNDATED)
-    return _report(table, changes), tagged.unionByName(untouched.withColumn("action", F.lit(KEEP)))
+    source, label, version = materialize(source), _label_by(partition_by), table.version()
+    touched = dict(source.groupBy(label).count().collect())
+    needed = 1 << (max(touched.values(), default=0) // ROWS_PER_BUCKET).bit_length()
+    buckets = Bucketing(keys, max(needed, version.notes.get("buckets", 1)))
+    bucketed = BucketedParts(table, buckets)
+    rewritten = {part for part in version.parts if part in touched or not part.startswith(f"{partition_by}=")}
+    untouched = table.read(version.parts.keys() - rewritten).withColumn("action", F.lit(KEEP))
+    if (old := bucketed.read_buckets(rewritten)) is not None:
+        merged = upsert(old, buckets.deal(source), keys, keep)
+    else:
+        by_file = partition_by, F.pmod(F.hash(*keys), F.lit(buckets.count))
+        merged = upsert(table.read(rewritten), source, keys, keep).repartition(task_count(table.spark), *by_file)
+    changes, tagged = bucketed.exchange(rewritten, merged, label, verify, buckets=buckets.count, **_UNDATED)
+    return _report(table, changes), tagged.unionByName(untouched)
 
 
 def migrate_grain(snapshot: Table, keys: Sequence[str]) -> bool:

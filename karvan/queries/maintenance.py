@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from karvan.jobs.dimensions import Content, IfExists, copy_tables, list_tables
 from karvan.jobs.feeds import FACTORY_INVENTORY
 from karvan.jobs.loads import clear_landed_batches
-from karvan.jobs.publishing import merge_into, migrate_grain, purge_batches
+from karvan.jobs.publishing import last_batch_id, merge_into, migrate_grain, purge_batches
 from karvan.operators import extracts
 from karvan.operators.inventory import daily_factory_stock
 from karvan.operators.ledger import FAILED, INTERRUPTED, left_running
@@ -81,10 +81,13 @@ def upsert_factory_snapshot(
     """Merge daily factory stock into the stock history, and return that with each row's ``action``."""
     inputs, name = ParquetFolder(spark, data_dir), "snp_factory_inventory"
     history = Warehouse(spark, warehouse_dir).adopt(inputs, name).table(name)
-    next_batch = history.read().agg(F.zeroifnull(F.max("batch_id")) + 1).scalar()
-    stamps = {"batch_id": next_batch, "created_at": F.lit(datetime.combine(day, MORNING_LOAD))}
+    batch_id, keys = last_batch_id(history) + 1, ["snapshot_date", "factory_id", "product_id"]
+    stamps = {"batch_id": F.lit(batch_id), "created_at": F.lit(datetime.combine(day, MORNING_LOAD))}
     fresh = daily_factory_stock(extracts.factory_stock(inputs["inventory_fact"])).withColumns(stamps)
-    return merge_into(history, fresh, ["snapshot_date", "factory_id", "product_id"], partition_by="snapshot_date")[1]
+    changes, merged = merge_into(history, fresh, keys, partition_by="snapshot_date")
+    if changes.total_count:
+        history.annotate(last_batch_id=batch_id)
+    return merged
 
 
 def close_interrupted_batches(

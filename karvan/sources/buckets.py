@@ -4,14 +4,18 @@ Spark learns of buckets only through its catalog. The entries made here last jus
 is planned, and they are external, so dropping them touches no file.
 """
 
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from karvan.sources.tables import Table
+
 
 class Bucketing(NamedTuple):
     """Rows lie in ``count`` buckets by the hash of their ``keys``."""
@@ -38,6 +42,30 @@ class Bucketing(NamedTuple):
             return spark.table(name)
 
 
+class BucketedParts(Table):
+    """A view of a table that writes new parts in buckets, and reads such parts with their buckets.
+
+    A folder's name tells its bucketing, so parts that any other writer has made are never mistaken for bucketed ones.
+    """
+
+    def __init__(self, table: Table, bucketing: Bucketing):
+        super().__init__(table._folder)
+        self._bucketing = bucketing
+        self._prefix = f"rows-{bucketing.count}x{zlib.crc32(repr(list(bucketing.keys)).encode()):08x}"
+
+    def read_buckets(self, labels: Collection[str]) -> DataFrame | None:
+        """Some parts as a join takes them without a shuffle; None unless all of them lie in these buckets."""
+        version = self.version()
+        paths = [version.parts[label] for label in labels]
+        if not paths or not all(path.startswith(self._prefix) and re.fullmatch(r"[\w%=/.-]+", path) for path in paths):
+            return None
+        pattern = f"{self._folder.uri}/{{{','.join(paths)}}}"
+        return self._bucketing.read(self.spark, StructType.fromJson(version.schema), pattern)
+
+    def _save(self, rows: DataFrame, path: str, *folder_per: str) -> None:
+        self._bucketing.write(rows, path, *folder_per)
+
+
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     name = f"karvan_buckets_{uuid.uuid4().hex}"

@@ -41,7 +41,7 @@ class Table:
     """A stored table with one writer at a time; a second one fails with ``FileExistsError``."""
 
     def __init__(self, folder: Location):
-        self._folder = folder
+        self._folder, self._prefix = folder, "rows"
         self._versions = NumberedFiles(folder, "version-{:012d}.json".format, "version-*.json")
         self.spark = folder.spark
         self.name = folder.name
@@ -130,16 +130,19 @@ class Table:
         return [(self._folder / name).uri for name in self._folder.names("rows-*") if name not in in_use]
 
     def _write[T](self, rows: DataFrame, audit: Audit[T] | None, label_of: Column | None = None) -> tuple[str, T]:
-        draft = self._folder.new_folder("rows")
-        writer = rows.write if label_of is None else rows.withColumn(_LABEL, label_of).write.partitionBy(_LABEL)
+        draft = self._folder.new_folder(self._prefix)
+        labels = {} if label_of is None else {_LABEL: label_of}
         try:
-            writer.parquet(draft.uri)
+            self._save(rows.withColumns(labels), draft.uri, *labels)
             stored = self.spark.read.schema(rows.schema).parquet(draft.uri, recursiveFileLookup=True)
             return draft.name, audit(stored) if audit else None
         except Exception:
             draft.remove()
             raise
 
+    def _save(self, rows: DataFrame, path: str, *folder_per: str) -> None:
+        rows.write.partitionBy(*folder_per).parquet(path)
+
     def _publish(self, before: Version, schema: StructType, parts: dict, notes: dict) -> None:
         after = Version(before.number + 1, schema.jsonValue(), parts, notes)
         self._versions.create(after.number, json.dumps(asdict(after)))

@@ -5,11 +5,13 @@ from datetime import UTC, datetime
 import pytest
 
 from karvan.errors import KeyViolation
+from karvan.jobs import publishing
 from karvan.jobs.dimensions import Copy, copy_tables, list_tables
 from karvan.jobs.feeds import FACTORY_INVENTORY
 from karvan.jobs.loads import Load
 from karvan.jobs.publishing import Changes, merge_into, migrate_grain, purge_batches, stage_batch
 from karvan.queries import SNAPSHOT_DATE, maintenance
+from karvan.sources.buckets import Bucketing
 from karvan.sources.inputs import ParquetFolder
 from karvan.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
@@ -55,6 +57,29 @@ def test_a_merge_and_a_purge_leave_the_files_of_other_days_alone(frame, warehous
     assert (table.version(), table.unused_folders()) == (version, folders)
 
 
+def test_a_merge_shuffles_only_its_source_and_a_failed_one_leaves_the_table_whole(spark, warehouse, monkeypatch):
+    def merge(ids: range, batch_id: str) -> Changes:
+        rows = spark.range(ids.start, ids.stop).selectExpr("id % 2 as day", "id", f"bigint({batch_id}) as batch_id")
+        return merge_into(table, rows, ["day", "id"], partition_by="day")[0]
+
+    def noting(bucketing, rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(bucketing, rows.where("batch_id < 9 or id < 300 or isnull(raise_error('made-up crash'))"), *arguments)
+
+    table, plans, write = warehouse.table("history"), [], Bucketing.write
+    monkeypatch.setattr(publishing, "ROWS_PER_BUCKET", 60)
+    monkeypatch.setattr(Bucketing, "write", noting)
+    table.replace(spark.range(100).selectExpr("id % 2 as day", "id", "1L as batch_id"))
+    assert [merge(range(50, 450), "2"), merge(range(400, 500), "3")] == [Changes(350, 50), Changes(50, 50)]
+    assert (plans[1].count("Exchange"), plans[1].count("Bucketed: true")) == (1, 1)
+    assert len(table.read().inputFiles()) == 2 * 4
+
+    with pytest.raises(Exception, match="made-up crash"):
+        merge(range(400), "9")
+    assert_rows(table.read().groupBy("batch_id").count(), [(1, 50), (2, 350), (3, 100)])
+    assert merge(range(2000), "4") == Changes(1500, 500)
+
+
 def test_failed_batches_are_those_of_the_warehouses_own_ledger(spark, tiny_dir, warehouse, tmp_path):
     for status in ("SUCCESS", "FAILED"):
         load = Load(FACTORY_INVENTORY, ParquetFolder(spark, tiny_dir), warehouse, SNAPSHOT_DATE, "full")
