@@ -26,6 +26,11 @@ def rounded(name: str, places: int = 6) -> Column:
     return F.expr(f"rint(`{name}` * 1e{places}) / 1e{places} + 0d").alias(name)
 
 
+def rounded_half_up(name: str, places: int = 6) -> Column:
+    """As ``rounded``, for a figure that often lies exactly halfway. Those go away from zero, whatever the noise."""
+    return F.expr(f"double(round(cast(`{name}` as decimal(38,{places + 1})), {places}))").alias(name)
+
+
 def two_places(name: str) -> Column:
     """A column as ``decimal(18,2)``, half away from zero.
 

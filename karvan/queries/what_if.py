@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from karvan.functions.numbers import rounded
+from karvan.functions.numbers import rounded, rounded_half_up
 from karvan.jobs import comparisons
 from karvan.jobs.feeds import DELIVERIES
 from karvan.jobs.loads import refresh_day
@@ -122,7 +122,7 @@ def plan_with_added_rules(
     ruled, standard = map(scoring.score_products, concurrently(spark, plans))
     baseline = standard.selectExpr("product_id", "total_quantity standard_quantity", "objective standard_objective")
     figures = ["total_quantity", "target_slack", "objective", *baseline.columns[1:]]
-    return ruled.join(baseline, "product_id").select("product_id", "status", *map(rounded, figures))
+    return ruled.join(baseline, "product_id").select("product_id", "status", *map(rounded_half_up, figures))
 
 
 def plan_scenario_file(
