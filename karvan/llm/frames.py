@@ -126,3 +126,8 @@ def broadcast_if_few(narrow: DataFrame, entries: int) -> DataFrame:
     ``entries`` is its counted size. A larger table is joined by shuffle.
     """
     return F.broadcast(narrow) if entries <= MAX_BROADCAST_ENTRIES else narrow
+
+
+def join_by_merge(wide: DataFrame, verdicts: DataFrame, on: str | Column, how: str = "inner") -> DataFrame:
+    """Bring texts together with verdicts that grow with them. Both sides can spill, and the plan fits every size."""
+    return wide.join(verdicts.hint("merge"), on, how)

@@ -24,6 +24,7 @@ from karvan.llm.frames import (
     Store,
     broadcast_if_few,
     hot_keys,
+    join_by_merge,
     look_up,
     restore_row,
     whole_row,
@@ -100,7 +101,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         # Spark applies this limit in each task before the shuffle, so the repeats of an id never gather.
         number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
         rows = rows.withColumn("number", number).where(F.col("number") == 1)
-    return restore_row(rows.join(materialize(firsts), "doc_id", "left_semi"), {}).union(docs.where(~has_id))
+    return restore_row(join_by_merge(rows, firsts, "doc_id", "left_semi"), {}).union(docs.where(~has_id))
 
 
 class _Forest:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError
-from karvan.llm.frames import look_up, restore_row, whole_row, work_tables
+from karvan.llm.frames import join_by_merge, look_up, restore_row, whole_row, work_tables
 from karvan.runtime import materialize
 
 MIN_SITES = 5
@@ -44,7 +44,7 @@ def remove_boilerplate(
     rows = docs.select(whole_row(), F.xxhash64("text").alias("text_hash"))
     same_row = F.col("row.doc_id").eqNullSafe(F.col("cut_id")) & (F.col("text_hash") == F.col("cut_hash"))
     has_cuts = F.col("removed").isNotNull()
-    joined = rows.join(cuts, same_row, "left")
+    joined = join_by_merge(rows, cuts, same_row, "left")
     joined = joined.withColumn("lines", F.when(has_cuts, F.split("row.text", "\n")))
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     cleaned = F.array_join(F.transform(remaining, lambda number: F.col("lines")[number]), "\n")

@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError, NotConverged
-from karvan.llm.frames import broadcast_if_few, by_name, hot_keys, redraw_hot_lots, restore_row, whole_row
+from karvan.llm.frames import (
+    broadcast_if_few,
+    by_name,
+    hot_keys,
+    join_by_merge,
+    redraw_hot_lots,
+    restore_row,
+    whole_row,
+)
 from karvan.llm.texts import word_count
 from karvan.runtime import materialize
 
@@ -100,8 +108,8 @@ def mix_sources(
         F.pmod("lot", "groups").alias("group"),
         (F.shiftrightunsigned(F.xxhash64("lot"), 11) / 2**53).alias("draw"),
     )
-    verdicts = materialize(dealt.groupBy("source", "group").applyInArrow(_round_group, _VERDICT_COLUMNS))
-    return restore_row(stored.select("row", "place").join(verdicts, "place"), by_name(verdicts.columns[1:]))
+    verdicts = dealt.groupBy("source", "group").applyInArrow(_round_group, _VERDICT_COLUMNS)
+    return restore_row(join_by_merge(stored.select("row", "place"), verdicts, "place"), by_name(verdicts.columns[1:]))
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from karvan.errors import ConfigurationError
 from karvan.llm.cutting_stock import Pattern, plan_patterns
-from karvan.llm.frames import by_name, redraw_hot_lots, restore_row, task_rows, whole_row
+from karvan.llm.frames import by_name, join_by_merge, redraw_hot_lots, restore_row, task_rows, whole_row
 from karvan.runtime import materialize, report_frame
 
 LENGTH_CLASSES = 256
@@ -72,7 +72,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_classes: int = LENGTH_C
         .withColumn("sequence_id", F.col("first_sequence") + F.col("rank") - F.col("first_rank"))
         .select("piece", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
     )
-    return restore_row(stored.join(materialize(placed), "piece"), by_name(["sequence_id", "offset"]))
+    return restore_row(join_by_merge(stored, placed, "piece"), by_name(["sequence_id", "offset"]))
 
 
 def _salted(pieces: DataFrame, classes: int) -> tuple[DataFrame, np.ndarray]:
