@@ -62,10 +62,10 @@ def near_duplicate_groups(
     """
     with work_tables(docs.sparkSession) as store:
         forest = _Forest(docs, similarity, block_sets, store)
-        links = forest.links(_bridged_blocks(forest.members)).select("one", "other")
+        links = forest.links(_bridged_blocks(forest.in_even_blocks())).select("one", "other")
         if forest.has_split_trees:
             known = connected_components(links)
-            unsettled = _unsettled_members(forest.members.where(_is_split()), known, similarity.percent, store)
+            unsettled = _unsettled_members(forest.members.where(forest.is_split), known, similarity.percent, store)
             more = forest.links(_unsettled_tiles(unsettled))
             links = known.toDF("one", "other").unionByName(more.select("one", "other"))
 
@@ -122,11 +122,12 @@ class _Forest:
 
         firsts = classed.where(F.col("doc_id") == F.col("one")).groupBy("doc_id").agg(F.max("n_shingles").alias("size"))
         seats = store(met.join(firsts, "doc_id"))
-        block_sets = min(block_sets, max(MIN_BLOCK_SETS, seats.count() // task_count(docs.sparkSession)))
+        self._task_sets = max(MIN_BLOCK_SETS, seats.count() // task_count(docs.sparkSession))
         fitting = F.greatest(F.lit(1), F.least(F.lit(block_sets), F.floor(BLOCK_SHINGLES / F.avg("size"))))
         trees = seats.groupBy("tree").agg(F.count("*").alias("sets"), fitting.alias("block_sets"))
         trees = store(trees.where(F.col("sets") > 1))
-        seat_count, self.has_split_trees = trees.agg(F.zeroifnull(F.sum("sets")), F.bool_or(_is_split())).first()
+        self.is_split = F.col("sets") > F.least("block_sets", F.lit(self._task_sets))
+        seat_count, self.has_split_trees = trees.agg(F.zeroifnull(F.sum("sets")), F.bool_or(self.is_split)).first()
 
         # A set is stored once, with all its seats, so that it reaches its tiles in a single shuffle.
         taken = look_up(seats, trees, "tree", "sets", "doc_id").where(F.col("sets").isNotNull())
@@ -135,6 +136,10 @@ class _Forest:
         sets = map_texts(seated, "text", partial(_shingle_sets, similarity), "shingles binary", ["doc_id", "seats"])
         self.members = store(sets.distinct() if has_hot_ids else sets).select("doc_id", "shingles", F.inline("seats"))
 
+    def in_even_blocks(self) -> DataFrame:
+        """The members in blocks of a task's share at most. That costs nothing as long as no two blocks are paired."""
+        return self.members.withColumn("block_sets", F.least("block_sets", F.lit(self._task_sets)))
+
     def links(self, tiles: DataFrame, every_pair: bool = False) -> DataFrame:
         """Join each ``block`` of a tree with its ``partner``: every link, or else enough to connect the same sets."""
         known = F.col("component_id" if "component_id" in tiles.columns else "doc_id").alias("known")
@@ -189,10 +194,6 @@ def _trees(profiles: DataFrame, store: Store) -> DataFrame:
     return store(needed.select("tree", "doc_id").distinct())
 
 
-def _is_split() -> Column:
-    return F.col("sets") > F.col("block_sets")
-
-
 def _blocks_for(sets: Column) -> Column:
     return F.ceil(sets / F.col("block_sets"))
 
