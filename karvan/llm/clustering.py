@@ -118,7 +118,9 @@ def _packed(usable: DataFrame, dimensions: int, scale: float) -> DataFrame:
     return usable.mapInArrow(pack, _BLOCK_COLUMNS)
 
 
-def _measured(batches: Iterable[pa.RecordBatch], points: np.ndarray) -> Iterator[tuple[pa.Array, BitPlanes, np.ndarray]]:
+def _measured(
+    batches: Iterable[pa.RecordBatch], points: np.ndarray
+) -> Iterator[tuple[pa.Array, BitPlanes, np.ndarray]]:
     """Each block's ids and planes, and its vectors' distances to all centroids."""
     centroid_planes = BitPlanes.pack(points)
     for batch in batches:

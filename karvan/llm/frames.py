@@ -101,7 +101,7 @@ def number_hot_rows(rows: DataFrame, key: str, *order: str) -> DataFrame:
 
 
 def number_rows(rows: DataFrame, key: str, *order: str) -> DataFrame:
-    """Add each stored row's ``number`` within its ``key``, gapless from 0 in ``order``, and the key's count of ``rows``.
+    """Add each stored row's ``number`` within its ``key``, gapless from 0 in ``order``, and that key's ``rows``.
 
     Hot keys are numbered by all tasks together, and the others in a window each. No key may be null.
     """
