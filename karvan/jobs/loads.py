@@ -35,7 +35,7 @@ from karvan.jobs.publishing import (
 from karvan.jobs.verification import ATTEMPT_COLUMNS, CopyVerifier
 from karvan.operators.changes import compare_slices, current_rows, rows_in_slices, stale_slices
 from karvan.operators.extracts import LoadMode, LoadWindow
-from karvan.operators.fingerprints import OK, fingerprint
+from karvan.operators.fingerprints import CONTENT_MISMATCH, OK, CopyCheck, fingerprint
 from karvan.operators.ledger import FAILED, SUCCESS
 from karvan.operators.manifests import parse_manifests
 from karvan.operators.reconcile import check_landings, reconcile_batches
@@ -218,7 +218,11 @@ class Load:
             self.published(),
             for_publish,
         )
-        return sorted(finding.reason for finding in findings.collect())
+        reasons = [finding.reason for finding in findings.collect()]
+        # What this very run staged has just been checked.
+        if for_publish and not self._staged_rows and (check := self._against_retired_landing()):
+            reasons += ["content"] * (check.verdict == CONTENT_MISMATCH)
+        return sorted(reasons)
 
     def _new_request(self, mode: LoadMode | None, own_batch: int | None = None) -> ExtractRequest:
         window = self._choose_window(mode, own_batch)
@@ -272,11 +276,15 @@ class Load:
         """The number of rows staged, if the batch has succeeded or staging holds just what its retired landing did."""
         if done := self._success():
             return done.get("staged_rows") or self.count_staged()
+        check = self._against_retired_landing()
+        return check.found.rows if check and check.verdict == OK else None
+
+    def _against_retired_landing(self) -> CopyCheck | None:
+        """The batch's staged rows beside what its manifest says of them; None if it wasn't staged from a landing."""
         landing, batch = self._warehouse.landing, (self.feed.batch_type, self.batch_id)
-        if (manifest := landing.manifest(*batch)).get("status") == RETIRED:
-            held = fingerprint(self.staged().select(manifest["column_names"]))
-            return held.rows if landing.check(*batch, held).verdict == OK else None
-        return None
+        if (manifest := landing.manifest(*batch)).get("status") != RETIRED:
+            return None
+        return landing.check(*batch, fingerprint(self.staged().select(manifest["column_names"])))
 
     def _purge(self) -> None:
         if (ledger := self._warehouse.ledger).has_succeeded(self.batch_id):

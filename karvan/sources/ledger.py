@@ -77,8 +77,11 @@ class Ledger:
             raise LedgerError(f"Batch {batch_id} was never started")
         call = self._folder_of(batch_id) / f"finish-{uuid.uuid4().hex}.json"
         call.create_text(_event(batch_id, FINISH, {"status": status, "message": message} | figures))
-        if batch_id <= self._foldable_through():
-            self.history.put(f"late-{batch_id}", self._read_calls([batch_id]))
+        # Readers may no longer look into the folder of so old a batch.
+        while batch_id <= self._foldable_through():
+            with suppress(FileExistsError):
+                self.history.put(f"late-{batch_id}", self._read_calls([batch_id]))
+                break
 
     def success(self, batch_id: int) -> dict | None:
         """The batch's last finish with its figures, if that was a success. Imported finishes don't count."""

@@ -9,7 +9,7 @@ import pytest
 from karvan.errors import BatchRefused, ContentMismatch, CountMismatch, DamagedSource, EmptyBatch, LandingError
 from karvan.jobs import feeds
 from karvan.jobs.loads import Load, Outcome, excuse_missing_feeds, refresh_feeds, stage_feeds
-from karvan.jobs.publishing import publish_snapshot, purge_batches
+from karvan.jobs.publishing import publish_snapshot, purge_batches, stage_batch
 from karvan.operators.fingerprints import compare_copy
 from karvan.sources.inputs import ParquetFolder
 from tests.comparing import assert_rows
@@ -92,6 +92,16 @@ def test_a_landing_that_was_altered_since_is_refused_and_landed_anew(inputs, war
     assert not load.land()
 
 
+def test_rows_that_were_altered_in_staging_are_never_published(inputs, warehouse):
+    load = Load(FEED, inputs, warehouse, DAY)
+    load.stage()
+    stage_batch(load.staging, load.staged().fillna(""), load.batch_id, FEED.source_table)
+    with pytest.raises(BatchRefused, match="content"):
+        Load(FEED, inputs, warehouse, DAY, batch_id=load.batch_id).publish()
+    assert (load.count_staged(), load.snapshot.exists()) == (0, False)
+    assert Load(FEED, inputs, warehouse, DAY, batch_id=load.batch_id).run().changes.total_count == 2
+
+
 @pytest.mark.parametrize("feed", [FEED, feeds.TARGETS], ids=lambda feed: feed.batch_type)
 def test_repeating_any_finished_step_changes_nothing(inputs, warehouse, feed):
     def again():
