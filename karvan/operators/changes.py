@@ -18,6 +18,8 @@ from karvan.runtime import materialize
 NEW, CHANGED, UNCHANGED, ORPHANED = "new", "changed", "unchanged", "orphaned"
 MAX_BROADCAST_SLICES = 200_000
 
+_FIGURES = (("rows", "rows"), ("qty", "quantity"))
+
 
 def current_slices(staged: DataFrame, keys: Sequence[str], columns: Sequence[str], quantity: str | None) -> DataFrame:
     """Each staged slice with the fingerprint, ``staged``, of some ``columns`` of its current rows."""
@@ -68,13 +70,30 @@ def current_rows(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows_in_slices(staged, staged.groupBy(*keys).agg(F.max("batch_id").alias("batch_id")))
 
 
+def differences_within(
+    source: DataFrame, staged: DataFrame, keys: Sequence[str], finer: Sequence[str], quantity: str
+) -> DataFrame:
+    """What differs inside the changed slices, by the ``finer`` columns too. No other slice's rows are shuffled.
+
+    The ``change`` is 'late' for what only the source has, 'withdrawn' for what only staging has, or else 'corrected'.
+    """
+    changed = materialize(compare_slices(source, staged, keys).where(F.col("action") == CHANGED).select(*keys))
+    current = current_rows(rows_in_slices(staged, changed), keys)
+    compared = compare_slices(rows_in_slices(source, changed), current, [*keys, *finer], quantity)
+    change = f"case action when '{NEW}' then 'late' when '{ORPHANED}' then 'withdrawn' else 'corrected' end as change"
+    figures = [
+        f"zeroifnull({side}.{field}) as {side}_{name}" for side in ("source", "staged") for name, field in _FIGURES
+    ]
+    return compared.where(F.col("action") != UNCHANGED).selectExpr(*keys, *finer, change, *figures)
+
+
 def slices_before_and_after(compared: DataFrame, staged: DataFrame, keys: Sequence[str], quantity: str) -> DataFrame:
     """For ``compare_slices``: each slice's ``action``, and its current rows and quantity then and in ``staged`` now."""
     after = current_slices(staged, keys, [quantity], quantity).withColumnRenamed("staged", "after")
     figures = [
         F.zeroifnull(F.max(f"{time}.{field}")).alias(f"{name}_{time}")
         for time in ("before", "after")
-        for name, field in (("rows", "rows"), ("qty", "quantity"))
+        for name, field in _FIGURES
     ]
     both = stack(compared.withColumnRenamed("staged", "before"), after)
     return both.groupBy(*keys).agg(F.max("action").alias("action"), *figures)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from karvan.jobs.feeds import FACTORY_INVENTORY
 from karvan.operators import batch_diff, extracts, ledger, profiles, reconcile
+from karvan.operators.changes import differences_within
 from karvan.operators.extracts import LoadMode, LoadWindow
 from karvan.operators.integrity import key_violations
 from karvan.operators.manifests import parse_manifests
@@ -173,3 +174,10 @@ def _compare(staged: DataFrame, batch_a: int | None = None, batch_b: int | None
         staged, batches = staged.limit(0), [0, 0]
     diff = batch_diff.diff_batches(staged, *batches)
     return staged.where(F.col("batch_id").isin(batches)), diff
+
+
+def explain_stock_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a factory's day would be staged anew: the lots that came late, were withdrawn or were corrected."""
+    inputs = ParquetFolder(spark, data_dir)
+    sides = extracts.factory_stock(inputs["inventory_fact"]), inputs["stg_factory_inventory"]
+    return differences_within(*sides, FACTORY_INVENTORY.slice_keys, ["product_id", "product_batch_no"], "on_hand_qty")

@@ -178,3 +178,19 @@ SELECT snapshot_date, count(*) AS row_count, count(DISTINCT product_id) AS produ
        sum(on_hand_qty)::BIGINT AS total_on_hand_qty
 FROM snp_factory_inventory GROUP BY 1
 """
+
+EXPLAIN_STOCK_CHANGES = """
+WITH sides AS (
+    SELECT fact_date AS as_of_datetime, factory_id, product_id, product_batch_no, qty, true AS fresh
+    FROM inventory_fact WHERE factory_id IS NOT NULL AND product_id IS NOT NULL AND qty <> 0
+    UNION ALL
+    SELECT as_of_datetime, factory_id, product_id, product_batch_no, on_hand_qty, false FROM stg_factory_inventory
+    QUALIFY batch_id = max(batch_id) OVER (PARTITION BY as_of_datetime, factory_id)),
+shared AS (SELECT * FROM sides QUALIFY count(DISTINCT fresh) OVER (PARTITION BY as_of_datetime, factory_id) = 2)
+SELECT as_of_datetime, factory_id, product_id, product_batch_no,
+       CASE WHEN bool_and(fresh) THEN 'late' WHEN bool_or(fresh) THEN 'corrected' ELSE 'withdrawn' END AS change,
+       count(*) FILTER (fresh) AS source_rows, coalesce(sum(qty) FILTER (fresh), 0)::BIGINT AS source_qty,
+       count(*) FILTER (NOT fresh) AS staged_rows, coalesce(sum(qty) FILTER (NOT fresh), 0)::BIGINT AS staged_qty
+FROM shared GROUP BY 1, 2, 3, 4
+HAVING list_sort(list(qty) FILTER (fresh)) IS DISTINCT FROM list_sort(list(qty) FILTER (NOT fresh))
+"""
