@@ -142,8 +142,6 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
             raise ConfigurationError(f"Invalid --tune: {error}") from error
         method = partial(allocate_annealed, schedule=schedule, seed=options.seed)
     rules = parse_rules(Location(spark, options.rules).read_text()) if options.rules else []
-    if rules and options.method != "exact":
-        raise ConfigurationError("Only the exact method keeps added rules")
     inputs = _inputs(spark, options)
     if options.warehouse:
         snapshots = planning.published_snapshots(Warehouse(spark, options.warehouse), options.date)

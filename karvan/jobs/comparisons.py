@@ -13,6 +13,7 @@ from karvan.errors import ConfigurationError
 from karvan.functions.numbers import rounded
 from karvan.jobs.planning import export_plan_csv, published_snapshots, store_plan
 from karvan.operators.reshape import stack
+from karvan.plans.added_rules import PairRule, with_added_rules
 from karvan.plans.annealing import SCHEDULES, Schedule, allocate_annealed
 from karvan.plans.exact import allocate_exact
 from karvan.plans.exceptions import model_with_exceptions
@@ -185,3 +186,13 @@ def plan_with_forecast(grid: DataFrame, forecasts: DataFrame, output: str) -> Da
     plan = store_plan(allocate_exact(planning_model(standard, expected_sales="forecast")), output)
     scores = score_products(plan, F.sum("standard_quantity").alias("standard_quantity"))
     return scores.select("product_id", "status", *map(rounded, ("total_quantity", "objective", "standard_quantity")))
+
+
+def compare_added_rules(grid: DataFrame, rules: Sequence[PairRule], settings: Settings = Settings()) -> DataFrame:
+    """The least-cost outcome under all of a caller's ``rules``, and with each one as the ``rule_off``, in one job."""
+    scenarios = dict.fromkeys(["", *(rule.name for rule in rules)], settings)
+    model = planning_model(grid, scenarios).withColumn("rules_off", F.array_append("rules_off", F.col("scenario")))
+    scores = score_products(allocate_exact(with_added_rules(model, rules)))
+    measures = ["objective", "total_quantity", "target_slack"]
+    totals = score_scenarios(scores, scenarios, measures=measures)
+    return totals.selectExpr("nullif(scenario, '') as rule_off", "status", *measures)

@@ -73,14 +73,14 @@ def with_added_rules(model: DataFrame, rules: Sequence[PairRule]) -> DataFrame:
     """Give each pair of a ``planning_model`` its limit and weight under each rule.
 
     The rules bind the pairs that the model has; ``grid.fill_grid`` and ``grid.with_pair_values`` add further pairs
-    and further figures. A rule is refused if any pair gets a negative cap or weight, or a number that isn't finite.
+    and further figures. Like a standard rule, one is off where ``rules_off`` names it. A rule is refused if any pair
+    gets a negative cap or weight, or a number that isn't finite.
     """
     if not rules:
         return model
     if len({rule.name for rule in rules}) < len(rules) or ADDED_RULES in model.columns:
         raise ConfigurationError("Added rules must have different names, and be given all at once")
-    stated = F.array(*(_as_struct(rule) for rule in rules))
-    binding = F.filter(stated, lambda rule: F.col("distributor_id").isNotNull() & F.isnotnull(rule.limit + rule.weight))
+    binding = F.filter(F.array(*map(_as_struct, rules)), _binds)
     try:
         ruled = materialize(model.withColumn(ADDED_RULES, binding))
     except AnalysisException as error:
@@ -100,6 +100,11 @@ def added_cost(quantity: str) -> str:
     return f"aggregate({ADDED_RULES}, 0d, (cost, rule) -> cost + if(rule.kind = '{CAP}', 0, rule.weight * {slack}))"
 
 
+def _binds(rule: Column) -> Column:
+    is_on = ~F.array_contains("rules_off", rule["name"]).eqNullSafe(True)
+    return is_on & F.col("distributor_id").isNotNull() & (rule["limit"] + rule["weight"]).isNotNull()
+
+
 def _as_struct(rule: PairRule) -> Column:
     def number(value: Value) -> Column:
         return (F.expr(value) if isinstance(value, str) else F.lit(value)).cast("double")

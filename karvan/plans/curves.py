@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError
 from karvan.operators.reshape import with_formulas
+from karvan.plans.added_rules import ADDED_RULES, added_cost
 from karvan.plans.grid import by_product
 from karvan.plans.scoring import pair_cost
 from karvan.schemas import PAIR
@@ -20,8 +21,9 @@ def pair_cost_curve(plan: DataFrame, points: int = POINTS) -> DataFrame:
     """For each eligible pair, its own coverage and cost at ``points`` evenly spaced shipments."""
     landmarks = "coverage_ratio * demand, delivery_high, quantity"
     pairs = with_formulas(plan.where("eligible"), axis=f"greatest(factory_supply, 1.5 * greatest({landmarks}))")
+    cost = f"{pair_cost()} + {added_cost('quantity')}" if ADDED_RULES in plan.columns else pair_cost()
     return _along_axis(pairs, points).selectExpr(
-        "scenario", *PAIR, "point_no", "quantity", "quantity + inventory as coverage", f"{pair_cost()} as cost"
+        "scenario", *PAIR, "point_no", "quantity", "quantity + inventory as coverage", f"{cost} as cost"
     )
 
 

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from karvan.errors import ConfigurationError
 from karvan.operators.reshape import with_formulas
+from karvan.plans.added_rules import ADDED_RULES
 from karvan.plans.rules import PRODUCT_WINDOW, plan_status
 
 
@@ -10,8 +12,11 @@ def allocate_proportional(model: DataFrame) -> DataFrame:
     """Add the ``quantity`` and ``status`` of the plan that splits supply by need among eligible pairs.
 
     A pair's need is its part of the target coverage, less its stock. Parts follow demand, or are equal if
-    there is none; and if no pair has need, the supply is split by those parts.
+    there is none; and if no pair has need, the supply is split by those parts. A model with added rules is refused,
+    as this plan, and the annealing that starts from it, would pass over their caps.
     """
+    if ADDED_RULES in model.columns:
+        raise ConfigurationError("Only the exact method keeps added rules")
     parts = with_formulas(model, part=f"coalesce({_share('double(demand)')}, {_share('1d')}, 0)")
     need = "greatest(target_coverage_ratio * remaining_target * part - inventory, 0)"
     # A need that is only floating-point noise must not draw the whole supply.

@@ -115,9 +115,7 @@ def plan_with_added_rules(
     ``standard/plan``.
     """
     output = output or scratch_path(spark, "plan")
-    centers = selling_centers(ParquetFolder(spark, data_dir)["sales_fact"], day)
-    pairs = load_grid(spark, data_dir, day, warehouse_dir).join(centers, PAIR, "left")
-    stored = grid.by_product(materialize(pairs.fillna({"centers": 0})))
+    stored = grid.by_product(materialize(_grid_with_centers(spark, data_dir, day, warehouse_dir)))
     plans = [partial(plan_with_rules, stored, output, rules), partial(plan_with_rules, stored, f"{output}/standard")]
     ruled, standard = map(scoring.score_products, concurrently(spark, plans))
     baseline = standard.selectExpr("product_id", "total_quantity standard_quantity", "objective standard_objective")
@@ -125,6 +123,22 @@ def plan_with_added_rules(
     return ruled.join(baseline, "product_id").select("product_id", "status", *map(rounded_half_up, figures))
 
 
+def compare_added_rules(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SNAPSHOT_DATE,
+    rules: Sequence[PairRule] = LOGISTICS_RULES,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """What each added rule costs and does to the volume, found by leaving out one at a time."""
+    return comparisons.compare_added_rules(_grid_with_centers(spark, data_dir, day, warehouse_dir), rules)
+
+
+def _grid_with_centers(spark: SparkSession, data_dir: str, day: date, warehouse_dir: str | None) -> DataFrame:
+    centers = selling_centers(ParquetFolder(spark, data_dir)["sales_fact"], day)
+    return load_grid(spark, data_dir, day, warehouse_dir).join(centers, PAIR, "left").fillna({"centers": 0})
+
+
 def plan_scenario_file(
     spark: SparkSession, data_dir: str, scenario_file: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:

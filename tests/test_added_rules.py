@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError
+from karvan.jobs.comparisons import compare_added_rules
 from karvan.plans.added_rules import PairRule, parse_rules, with_added_rules
+from karvan.plans.annealing import allocate_annealed
+from karvan.plans.curves import pair_cost_curve
 from karvan.plans.exact import allocate_exact
 from karvan.plans.rules import planning_model
 from karvan.plans.scoring import check_plan, score_products
@@ -81,6 +84,19 @@ def test_rules_from_a_file_shape_the_plan_and_explain_it(frame):
     assert_rows(own.select("rule_name", "lhs", "sense", "rhs"), [("shelf", 20, "<=", 20), ("safety", 0, ">=", 40)])
 
 
+def test_each_rule_is_left_out_in_turn_and_shapes_the_cost_curve(frame):
+    rules = [PairRule("shelf", "cap", 4), PairRule("safety", "lower_limit", 10, weight=5)]
+    grid = materialize(grid_of(frame, [Product(100, 0, [Pair()])]))
+    # A unit costs 1 to ship and 1 above the smoothing band, and saves 5 below the safety stock.
+    expected = [(None, 2 * 4 + 5 * 6, 4), ("shelf", 2 * 10, 10), ("safety", 0, 0)]
+    assert_rows(compare_added_rules(grid, rules).select("rule_off", "objective", "total_quantity"), expected)
+
+    model = with_added_rules(planning_model(grid), rules)
+    assert_rows(pair_cost_curve(allocate_exact(model), 2).select("quantity", "cost"), [(0, 50), (100, 200)])
+    with pytest.raises(ConfigurationError, match="exact"):
+        allocate_annealed(model)
+
+
 @pytest.mark.parametrize(
     "text",
     [

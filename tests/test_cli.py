@@ -36,6 +36,14 @@ def test_a_day_from_loading_to_explaining(run, tmp_path):
     assert "proportional_objective" in run("compare WAREHOUSE DATE OUTPUT --presets default --methods proportional")
     assert "published for 2025-06-05" in run("plan DATA WAREHOUSE OUTPUT --date=2025-06-06", exit_code=1)
 
+    (tmp_path / "rules.yaml").write_text("truck: {kind: cap, limit: 50}")
+    run("load factory_inventory DATA WAREHOUSE DATE --mode changes")
+    run(f"plan DATA WAREHOUSE DATE --output={tmp_path}/ruled --rules={tmp_path}/rules.yaml")
+    assert max(float(row["quantity"]) for row in read_csv(tmp_path / "ruled/shipments_csv")) == 50
+    assert "truck" in run(f"explain DATA --output={tmp_path}/ruled 1000 --distributor 1")
+    assert "picked_lots" in run(f"pick DATA WAREHOUSE DATE --output={tmp_path}/ruled")
+    assert "of its own" in run("adopt DATA WAREHOUSE batch_events", exit_code=1)
+
 
 def test_a_load_step_by_step_and_its_purge(run):
     assert "batch 1" in run("load factory_inventory DATA WAREHOUSE DATE --step land --mode single_date")

@@ -7,6 +7,7 @@ import pytest
 
 from karvan.operators.deliveries import RECEIVED, resolve_delivery_keys
 from karvan.operators.joins import salted_join
+from karvan.plans.added_rules import PairRule, with_added_rules
 from karvan.plans.annealing import allocate_annealed
 from karvan.plans.exact import allocate_exact
 from karvan.plans.proportional import allocate_proportional
@@ -45,6 +46,11 @@ def test_allocation_adds_no_shuffle_to_those_of_the_grid(spark, tiny_dir, explai
         assert physical.count("FileScan") == 8
 
 
+def test_segments_of_added_rules_stay_where_their_product_lies(spark, tiny_dir, explain):
+    model = with_added_rules(planning_model(planning.load_grid(spark, tiny_dir)), [PairRule("shelf", "cap", 100)])
+    assert shuffles(explain(model)) == shuffles(explain(allocate_exact(model))) == 1
+
+
 def test_date_filters_and_column_lists_reach_the_scans(spark, tiny_dir, explain):
     plan = explain(planning.load_grid(spark, tiny_dir), "formatted")
     assert plan.count("EqualTo(fact_date,2025-06-05)") == 2
