@@ -33,25 +33,30 @@ def split_list(xml: BinaryIO, container: bytes, item: bytes, range_bytes: int) -
     while True:
         text += (more := xml.read(range_bytes - len(text) if len(text) < range_bytes else len(text)))
         closing = next(_tags(visible := _visible(text), container), None)
-        numbers, cut = [before], 0
-        for tag in _tags(visible[: closing and closing.start()], item):
-            if not tag[1]:
-                numbers.append(int(tag[3] or numbers[-1] + 1))
-                cut = tag.start()
+        numbers, starts = [before], _last_starts(visible[: closing and closing.start()], item)
+        for tag in starts:
+            numbers.append(int(tag[3] or numbers[-1] + 1))
         if closing or not more:
             yield Range(before, numbers[-1], head + text + xml.read())
             return
-        if len(numbers) > 2:
+        if len(starts) > 1:
+            cut = starts[-1].start()
             yield Range(before, numbers[-2], head + text[:cut] + tail)
             text, before = text[cut:], numbers[-2]
 
 
 def _visible(text: bytes) -> bytes:
-    return _OPAQUE.sub(lambda found: b" " * len(found[0]), text) if b"<!" in text or b"<?" in text else text
+    return _OPAQUE.sub(lambda found: b" " * len(found[0]), text) if b"!" in text or b"?" in text else text
 
 
-def _tags(text: bytes, name: bytes) -> Iterator[re.Match]:
+def _last_starts(text: bytes, item: bytes) -> list[re.Match]:
+    """Enough start tags to number the last two: those near the end if the first states its number, or else all."""
+    starts = [tag for tag in _tags(text, item, len(text) * 31 // 32) if not tag[1]]
+    return starts if len(starts) > 1 and starts[0][3] else [tag for tag in _tags(text, item) if not tag[1]]
+
+
+def _tags(text: bytes, name: bytes, start: int = 0) -> Iterator[re.Match]:
     """The start and end tags with this name under any prefix. Searching for the name skips all other tags."""
-    for found in re.finditer(rb"%b(?<=[</:]%b)" % (name, name), text):
+    for found in re.compile(rb"%b(?<=[</:]%b)" % (name, name)).finditer(text, start):
         if (tag := _TAG.match(text, text.rfind(b"<", 0, found.start()))) and tag.end(2) == found.end():
             yield tag
