@@ -25,6 +25,7 @@ from karvan.errors import (
 from karvan.jobs.feeds import DELIVERIES, EXTRACT, FEEDS, STAGE, Feed
 from karvan.jobs.publishing import (
     Changes,
+    last_batch_id,
     latest_dates,
     publish_snapshot,
     purge_batch,
@@ -95,8 +96,8 @@ class Load:
         self.request = self._new_request(mode) if self._is_new else self._earlier_request(mode, batch_id)
         self.window = _window_of(self.request)
         if self._is_new:
-            fingerprint, request = self.request.fingerprint, self.request.to_json()
-            batch_id = warehouse.ledger.start(feed.batch_type, triggered_by, fingerprint, request=request)
+            query_hash, request = self.request.fingerprint, self.request.to_json()
+            batch_id = warehouse.ledger.start(feed.batch_type, triggered_by, query_hash, request=request)
         self.batch_id = batch_id
 
     def run(self) -> Outcome:
@@ -181,23 +182,20 @@ class Load:
     def publish(self) -> Changes:
         """Replace the snapshot by this batch's. An empty or inconsistent batch is purged and refused.
 
-        A batch of changes holds only some slices, so it publishes the day's current rows of all batches.
+        A batch of changes holds only some slices, and may be empty. It publishes the day's current rows of all batches.
         """
         with self._recording_failure():
             if (done := self._success() or {}).get("snapshot_date") == str(self.snapshot_date):
                 return Changes(done["published_rows"])
-            if reasons := self.inconsistencies(for_publish=not (self.request.changes_only and self.staging.exists())):
+            reasons = self.inconsistencies()
+            is_empty = reasons == ["nothing_staged"]
+            if reasons and not (is_empty and self.request.changes_only and self.staging.exists()):
                 self._purge()
-                refusal = EmptyBatch if reasons == ["nothing_staged"] else BatchRefused
+                refusal = EmptyBatch if is_empty else BatchRefused
                 raise refusal(f"Batch {self.batch_id} is unfit to publish: {', '.join(reasons)}")
-
-            staged = self.staged()
-            if self.request.changes_only:
-                on_day = F.col(self.feed.slice_keys[0]) == self.snapshot_date
-                if _is_published_for(self.snapshot, self.snapshot_date) and staged.where(on_day).isEmpty():
-                    self.close()
-                    return Changes()
-                staged = current_rows(self.staging.read().where(on_day), self.feed.slice_keys)
+            if (staged := self._unpublished_day() if self.request.changes_only else self.staged()) is None:
+                self.close(snapshot_date=str(self.snapshot_date), published_rows=0)
+                return Changes()
             rows = self.feed.snapshot(staged, self._inputs, self.snapshot_date)
             # An incremental batch that begins after its date knows nothing of that day's stock.
             day = self.snapshot_date if (self.window.since or date.min) <= self.snapshot_date else None
@@ -220,8 +218,9 @@ class Load:
         )
         reasons = [finding.reason for finding in findings.collect()]
         # What this very run staged has just been checked.
-        if for_publish and not self._staged_rows and (check := self._against_retired_landing()):
-            reasons += ["content"] * (check.verdict == CONTENT_MISMATCH)
+        check = self._against_retired_landing() if for_publish and not self._staged_rows else None
+        if check and check.verdict == CONTENT_MISMATCH:
+            reasons.append("content")
         return sorted(reasons)
 
     def _new_request(self, mode: LoadMode | None, own_batch: int | None = None) -> ExtractRequest:
@@ -269,6 +268,14 @@ class Load:
     def _stale_slices(self) -> DataFrame:
         return stale_slices(self.slices, self.feed.slice_keys)
 
+    def _unpublished_day(self) -> DataFrame | None:
+        """The snapshot date's current rows of all batches; None if none was staged since that day was published."""
+        rows = self.staging.read().where(F.col(self.feed.slice_keys[0]) == self.snapshot_date)
+        if _is_published_for(self.snapshot, self.snapshot_date):
+            if rows.where(F.col("batch_id") > last_batch_id(self.snapshot)).isEmpty():
+                return None
+        return current_rows(rows, self.feed.slice_keys)
+
     def _success(self) -> dict | None:
         return self._warehouse.ledger.success(self.batch_id)
 

@@ -39,6 +39,12 @@ def test_only_differing_days_are_staged_and_the_snapshot_has_all_factories(frame
     assert (second.staging.version(), second.snapshot.version()) == versions
     assert_rows(warehouse.ledger.states().select("status"), [("SUCCESS",)] * 3)
 
+    # A correction that was staged but never published reaches the snapshot with the next load.
+    assert load(*now, (DAY, 4, "a", 100)).stage() == 1
+    last = load(*now, (DAY, 4, "a", 100))
+    assert last.run().staged_rows == 0
+    assert_rows(last.published(), [(DAY, 10, 146, 5)])
+
 
 def test_afterwards_no_row_is_missed_and_a_second_run_stages_nothing(spark, data_dir, tmp_path):
     inputs, staging = ParquetFolder(spark, data_dir), Warehouse(spark, str(tmp_path)).table("stg_factory_inventory")
