@@ -17,15 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError, NotConverged
-from karvan.llm.frames import (
-    broadcast_if_few,
-    by_name,
-    hot_keys,
-    join_by_merge,
-    redraw_hot_lots,
-    restore_row,
-    whole_row,
-)
+from karvan.llm.frames import broadcast_if_few, by_name, join_by_merge, redraw_hot_lots, restore_row, whole_row
 from karvan.llm.texts import word_count
 from karvan.runtime import materialize
 
@@ -41,7 +33,7 @@ STRATUM_SLACK = 0.05
 
 _MAX_TILT_STEP = 3.0
 _PRIOR_RANGE = (1e-6, 1e6)
-_VERDICT_COLUMNS = "place long, size long, source_size long, target double, rate double, copies long"
+_VERDICT_COLUMNS = "identity binary, size long, source_size long, target double, rate double, copies long"
 
 type Source = str | None
 type Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
@@ -77,6 +69,7 @@ def mix_sources(
     to the words of ``text``. ``stratum`` names a column whose shares should stay; if it has very many values, the
     rare ones keep their share together. ``prior`` is a preference within a source, such as a quality score. Weights
     are settings, so the submitting process holds a few numbers per source; ``max_sources`` guards its memory.
+    ``docs`` is read twice and must be repeatable. No text enters Python.
 
     Every row comes back once, repeated rows and null ids too. A row's draw is a hash of all its columns, so rows
     that tie in id and size still get the same copies under any partitioning. Null is a source and a stratum like
@@ -94,22 +87,20 @@ def mix_sources(
         F.greatest(word_count("text") if size is None else size.cast("long"), F.lit(0)).alias("size"),
         F.least(F.greatest(prior, F.lit(_PRIOR_RANGE[0])), F.lit(_PRIOR_RANGE[1])).alias("prior"),
     )
-    # Numbered as they are stored, so that balancing and rounding see only narrow rows.
-    lot = F.xxhash64(F.col("row").cast("string"), F.lit(seed))
-    stored = materialize(rows.withColumns({"lot": lot, "place": F.monotonically_increasing_id()}))
-    narrow = _with_pooled_strata(stored.drop("row"), max_sources)
+    rows, narrow = _identified(rows, seed)
+    narrow = _with_pooled_strata(narrow, max_sources)
     masses = narrow.groupBy("source", "stratum", "prior").agg(F.sum("size").alias("words"), F.count("*").alias("docs"))
     balance = _Balance(materialize(masses), weights, volume, max_copies)
 
-    if not hot_keys(narrow, "lot").isEmpty():
-        narrow = redraw_hot_lots(narrow)
     dealt = balance.with_rates(narrow, balance.solve(), **balance.source_facts()).select(
-        *("place", "size", "source_size", "target", "rate", "source"),
+        *("identity", "size", "source_size", "target", "rate", "source"),
         F.pmod("lot", "groups").alias("group"),
         (F.shiftrightunsigned(F.xxhash64("lot"), 11) / 2**53).alias("draw"),
     )
     verdicts = dealt.groupBy("source", "group").applyInArrow(_round_group, _VERDICT_COLUMNS)
-    return restore_row(join_by_merge(stored.select("row", "place"), verdicts, "place"), by_name(verdicts.columns[1:]))
+    judged = join_by_merge(rows.select("row", "identity"), verdicts, "identity", "left")
+    copies = F.coalesce("copies", F.raise_error("The documents changed between the two reads of their mix"))
+    return restore_row(judged, by_name(verdicts.columns[1:]) | {"copies": copies})
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:
@@ -117,6 +108,20 @@ def repeat_documents(mixed: DataFrame) -> DataFrame:
     return mixed.where(F.col("copies") > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
 
 
+def _identified(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The rows, each with an ``identity`` of its own, and a stored narrow copy with their ``lot``, for the rounding.
+
+    A digest of its content identifies a row. Only a table with repeated rows must be stored whole, to number them.
+    """
+    digest = F.unhex(F.md5(F.col("row").cast("string")))
+    rows = rows.withColumn("identity", digest).withColumn("lot", F.xxhash64("identity", F.lit(seed)))
+    narrow = materialize(rows.drop("row"))
+    if narrow.groupBy("identity").count().where(F.col("count") > 1).isEmpty():
+        return rows, narrow
+    rows = materialize(rows.withColumn("identity", F.unhex(F.hex(F.monotonically_increasing_id()))))
+    return rows, redraw_hot_lots(rows.drop("row"))
+
+
 def _with_pooled_strata(rows: DataFrame, max_sources: int) -> DataFrame:
     """Where there are too many strata to balance apart, merge those with the fewest words into the null one."""
     cells = rows.groupBy("source", "stratum").agg(F.sum("size").alias("words"))

@@ -121,6 +121,12 @@ def test_rows_that_tie_in_id_and_size_get_the_same_copies_however_they_arrive(sp
     assert_rows(one, other.collect())
 
 
+def test_documents_that_change_between_their_reads_are_never_lost_silently(documents):
+    docs = documents([(1, "one")]).withColumn("read_at", F.current_timestamp())
+    with pytest.raises(Exception, match="changed between"):
+        mix_sources(docs, {"web": 1}).collect()
+
+
 def test_odd_rows_and_empty_table(odd_documents, documents):
     mixed = mix_sources(odd_documents, **queries.MIX)
     expected = [(row[0], len(plain.words_of(row[1])), "theirs") for row in ODD_ROWS]
