@@ -19,7 +19,8 @@ from karvan.llm.bit_planes import BitPlanes, floored
 from karvan.llm.frames import work_tables
 from karvan.runtime import materialize, report_frame
 
-BLOCK_VECTORS = 2048
+# A task holds the distances of one block to all centroids, so blocks are smaller where centroids are many.
+BLOCK_VECTORS, BLOCK_DISTANCES = 2048, 1 << 18
 
 # Tasks send their sums in digits of this many bits, so that Spark can add integers of any size.
 _DIGIT_BITS = 32
@@ -44,7 +45,7 @@ class Centroids:
 
     def assign(self, embeddings: DataFrame) -> DataFrame:
         """Give any vectors, new ones too, their ``cluster`` and ``distance``, as ``cluster_vectors`` does."""
-        return _nearest(_packed(_usable(embeddings, self.dimensions, self.scale), self.dimensions, self.scale), self)
+        return _nearest(_packed(_usable(embeddings, self.dimensions, self.scale), self), self)
 
 
 def cluster_vectors(
@@ -68,7 +69,7 @@ def cluster_vectors(
     seeds = usable.orderBy(draw.asc_nulls_last(), "embedding").limit(clusters).toArrow()["embedding"]
     centroids = Centroids(_integers(seeds.combine_chunks(), dimensions, scale).astype(object), scale)
     with work_tables(embeddings.sparkSession) as store:
-        blocks = store(_packed(usable, dimensions, scale))
+        blocks = store(_packed(usable, centroids))
         for _ in range(rounds):
             before, centroids = centroids, _moved(blocks, centroids)
             if np.array_equal(before.points, centroids.points):
@@ -104,13 +105,15 @@ def _integers(embeddings: pa.Array, dimensions: int, scale: float) -> np.ndarray
     return floored(embeddings.flatten().cast(pa.float64()).to_numpy().reshape(-1, dimensions) * scale)
 
 
-def _packed(usable: DataFrame, dimensions: int, scale: float) -> DataFrame:
+def _packed(usable: DataFrame, centroids: Centroids) -> DataFrame:
     """The vectors' planes in blocks, each as deep as its own largest component needs."""
+    dimensions, scale = centroids.dimensions, centroids.scale
+    size = min(BLOCK_VECTORS, BLOCK_DISTANCES // max(len(centroids.points), 1) + 1)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), BLOCK_VECTORS):
-                vec_ids, embeddings = batch[start : start + BLOCK_VECTORS].columns
+            for start in range(0, len(batch), size):
+                vec_ids, embeddings = batch[start : start + size].columns
                 words = BitPlanes.pack(_integers(embeddings, dimensions, scale)).words
                 listed = pa.ListArray.from_arrays([0, len(vec_ids)], vec_ids)
                 yield pa.record_batch({"vec_ids": listed, "depth": np.int32([len(words)]), "planes": [words.tobytes()]})
