@@ -10,12 +10,11 @@ first child of each run hashes their parent. A window holds a few runs, however
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window, WindowSpec
 
 from karvan.errors import ConfigurationError, MissingTable
 from karvan.llm.frames import look_up, number_rows
@@ -25,8 +24,9 @@ from karvan.sources.files import Location
 
 RUNS_PER_WINDOW = 8
 
+_BLOCK = "PARTITION BY tree, block ORDER BY position, width NULLS FIRST"
 _NO_STEPS = "CAST(array() AS array<struct<before: string, after: string>>)"
-_NODE_COLUMNS = "tree string, position long, width long, node string"
+_NODE_COLUMNS = "tree string, position long, width long, node string, before string, after string"
 
 
 @dataclass(frozen=True)
@@ -145,7 +145,10 @@ class Manifest:
 
 @dataclass(frozen=True)
 class _Forest:
-    """The stored levels of any number of trees. The tallest has ``height`` levels above its leaves."""
+    """The stored levels of any number of trees. The tallest has ``height`` levels above its leaves.
+
+    Those levels are stored with their siblings. The leaves are too many for that, and get theirs when they are proven.
+    """
 
     folder: Location
     fan_out: int
@@ -158,15 +161,17 @@ class _Forest:
         level = numbered.withColumnsRenamed({"number": "position", "rows": "width"})
         level = write_parquet(level, (folder / "level-0").uri)
         widest, height = level.agg(F.max("width")).first()[0] or 0, 0
+        level = _in_blocks(level, fan_out).selectExpr("*", *_siblings(fan_out))
         while widest > fan_out**height:
             height += 1
-            first_children = _with_siblings(level.where("width > 1"), fan_out).where(F.col("position") % fan_out == 0)
+            first_children = level.where(f"width > 1 AND position % {fan_out} = 0")
             parents = first_children.select(
                 "tree",
                 _quotient(F.col("position"), fan_out).alias("position"),
                 _quotient(F.col("width") + fan_out - 1, fan_out).alias("width"),
                 _hash("node", "after").alias("node"),
             )
+            parents = _in_blocks(parents, fan_out).selectExpr(*parents.columns, *_siblings(fan_out))
             level = write_parquet(parents, (folder / f"level-{height}").uri)
         return cls(folder, fan_out, height)
 
@@ -184,16 +189,14 @@ class _Forest:
         Proofs are handed down. A parent's row is sorted in just ahead of its children, where the masks hide it from
         them. So the long part of a proof is shuffled once per run, and never once per leaf.
         """
-        parents, so_far = [], _window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        parents, inherited = [], f"last(above, true) OVER ({_BLOCK} ROWS UNBOUNDED PRECEDING) AS parent"
+        proof = f"if(width > 1, array(struct(before, after)), {_NO_STEPS}) || parent.proof AS proof"
         for height in reversed(range(self.height + 1)):
             ending = roots.where(F.col("height") == height)
             parents.append(ending.selectExpr("tree", "0L AS position", "struct(node AS top, proof) AS above"))
-            rows = stack(self._level(height) if height else leaves, *parents)
-            nodes = _with_siblings(rows, self.fan_out, above=F.last("above", ignorenulls=True).over(so_far))
-            step = F.when(F.col("width") > 1, F.array(F.struct("before", "after"))).otherwise(F.expr(_NO_STEPS))
-            proven = nodes.where("node IS NOT NULL").withColumns(
-                {"top": F.col("above.top"), "proof": F.concat(step, "above.proof")}
-            )
+            nodes, siblings = (self._level(height), []) if height else (leaves, _siblings(self.fan_out))
+            rows = _in_blocks(stack(nodes, *parents), self.fan_out).selectExpr("*", inherited, *siblings)
+            proven = rows.where("node IS NOT NULL").selectExpr("*", "parent.top", proof)
             first_child = f"position * {self.fan_out} AS position"
             parents = [proven.selectExpr("tree", first_child, "struct(top, proof) AS above")]
         return proven
@@ -202,23 +205,17 @@ class _Forest:
         return self.folder.spark.read.schema(_NODE_COLUMNS).parquet((self.folder / f"level-{height}").uri)
 
 
-def _window() -> WindowSpec:
-    return Window.partitionBy("tree", "block").orderBy("position", F.asc_nulls_first("width"))
+def _in_blocks(nodes: DataFrame, fan_out: int) -> DataFrame:
+    return nodes.withColumn("block", _quotient(F.col("position"), fan_out * RUNS_PER_WINDOW))
 
 
-def _with_siblings(nodes: DataFrame, fan_out: int, **more: Column) -> DataFrame:
-    """Add the digests ``before`` and ``after`` each node in its run, joined from left to right."""
-    window, offsets = _window(), range(1, fan_out)
-    slot = f"position % {fan_out}"
+def _siblings(fan_out: int) -> list[str]:
+    """SQL for the digests ``before`` and ``after`` a node in its run, joined from left to right."""
+    slot, offsets = f"position % {fan_out}", range(1, fan_out)
     run_length = f"least({fan_out}, width - position + {slot})"
-
-    def masked(shift: Callable[..., Column], offset: int, room: str) -> Column:
-        return F.when(F.expr(f"{offset} <= {room}"), shift("node", offset).over(window))
-
-    before = F.concat_ws("", *(masked(F.lag, offset, slot) for offset in reversed(offsets)))
-    after = F.concat_ws("", *(masked(F.lead, offset, f"{run_length} - 1 - {slot}") for offset in offsets))
-    blocks = nodes.withColumn("block", _quotient(F.col("position"), fan_out * RUNS_PER_WINDOW))
-    return blocks.withColumns({"before": before, "after": after, **more})
+    lags = (f"if({offset} <= {slot}, lag(node, {offset}) OVER ({_BLOCK}), '')" for offset in reversed(offsets))
+    leads = (f"if({slot} + {offset} < {run_length}, lead(node, {offset}) OVER ({_BLOCK}), '')" for offset in offsets)
+    return [f"concat({', '.join(lags)}) AS before", f"concat({', '.join(leads)}) AS after"]
 
 
 def _quotient(dividend: Column, divisor: int) -> Column:
