@@ -60,7 +60,7 @@ def cut_ranges(ranges: DataFrame, rows_per_block: int) -> tuple[DataFrame, DataF
             yield {"is_regular": False}, 0
 
     parts = materialize(expand_files(ranges, "xml", cut, _CUT_COLUMNS, "before", "areas").drop("areas"))
-    irregular = parts.where("not is_regular").select("file_no").distinct()
+    irregular = materialize(parts.where("not is_regular").select("file_no").distinct())
     blocks = parts.where("xml is not null")
     strings = parts.selectExpr("file_no", "before", "posexplode(texts) as (place, text)")
     strings = strings.selectExpr("file_no", "before + place as id", "text")
