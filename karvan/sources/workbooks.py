@@ -138,7 +138,8 @@ def _cells(parsed: DataFrame) -> DataFrame:
 
 
 def _by_file(files: DataFrame) -> DataFrame:
-    return files.repartition(task_count(files.sparkSession), *FILE)
+    """Deal files out in turn. They are too few for a hash to spread them evenly."""
+    return files.repartition(task_count(files.sparkSession))
 
 
 def _cut(files: DataFrame, areas_of: Callable[..., list[Area]], with_rows: bool, *hints: str) -> DataFrame:
