@@ -291,7 +291,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--warehouse", help="plan from its published snapshots instead of straight from the facts")
     add("--preset", choices=PRESETS, default="default")
     add("--set", help="override a setting, such as coverage_ratio=2 or rules_off=[shipment]", **assignments)
-    add("--rules", metavar="FILE", help="a YAML or JSON file of further caps, unit costs and soft limits")
+    add("--rules", metavar="FILE", help="a YAML or JSON file of further hard and soft limits and unit costs")
     add("--method", choices=METHODS, default="exact")
     add("--schedule", choices=SCHEDULES, default="default", help="the annealing preset")
     add("--tune", help="override a part of the annealing schedule, such as max_iter=500", **assignments)

@@ -21,7 +21,7 @@ from karvan.plans.grid import planning_grid, with_pair_values
 from karvan.plans.methods import METHODS, Method, method_named, schedule_named
 from karvan.plans.proportional import allocate_proportional
 from karvan.plans.rules import planning_model
-from karvan.plans.scoring import MEASURES, objective_of, score_products, score_scenarios
+from karvan.plans.scoring import MEASURES, check_plan, objective_of, score_products, score_scenarios
 from karvan.plans.settings import NUMBERS, PRESETS, Scenarios, Settings, settings_for
 from karvan.runtime import concurrently, materialize, report_frame
 from karvan.schemas import PAIR
@@ -196,3 +196,27 @@ def compare_added_rules(grid: DataFrame, rules: Sequence[PairRule], settings: Se
     measures = ["objective", "total_quantity", "target_slack"]
     totals = score_scenarios(scores, scenarios, measures=measures)
     return totals.selectExpr("nullif(scenario, '') as rule_off", "status", *measures)
+
+
+def compare_methods_under_rules(
+    grid: DataFrame,
+    rules: Sequence[PairRule],
+    output: str,
+    settings: Settings = Settings(),
+    methods: Mapping[str, Method] = METHODS,
+) -> DataFrame:
+    """Plan under a caller's ``rules`` with each method, and store each plan in a folder named after its method.
+
+    Returns each method's outcome per product, with the number of hard constraints that its stored plan has
+    ``violated``. Only an infeasible product should have any.
+    """
+    model = with_added_rules(planning_model(grid, settings), rules)
+
+    def outcomes(name: str) -> DataFrame:
+        plan = store_plan(methods[name](model), f"{output}/{file_safe(name)}")
+        violations = check_plan(plan).groupBy("product_id").agg(F.count_if("violated").alias("violated"))
+        scores = score_products(plan).join(violations, "product_id", "left").fillna({"violated": 0})
+        figures = map(rounded, ("total_quantity", "objective"))
+        return scores.select(F.lit(name).alias("method"), "product_id", "status", *figures, "violated")
+
+    return stack(*concurrently(grid.sparkSession, [partial(outcomes, name) for name in methods]))

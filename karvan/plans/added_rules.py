@@ -1,17 +1,20 @@
 """A caller's own planning rules, beside the standard six.
 
-For a shipment ``x`` to one pair:
+For a shipment ``x`` to one pair, and its product's ``total``:
 
 ===========  ====  =================================================
 cap          hard  ``x <= limit``
+commitment   hard  ``x >= limit``
+total_cap    hard  ``total <= limit``, the least that any pair gives
 unit_cost    soft  each unit of ``x`` costs ``weight``
 lower_limit  soft  each unit of ``limit - x`` costs ``weight``
 upper_limit  soft  each unit of ``x - limit`` costs ``weight``
 ===========  ====  =================================================
 
 Limits and weights may differ from pair to pair, and together they can state any convex, piecewise linear cost. The
-rules travel with a model as data, in its column ``added_rules``. So the exact method, scoring, checking and a stored
-plan's explanation all take any number of them without knowing their names.
+rules travel with a model as data, in its column ``added_rules``. So every method, scoring, checking and a stored
+plan's explanation all take any number of them without knowing their names. A product whose hard rules contradict each
+other is 'Infeasible' and ships nothing.
 """
 
 import math
@@ -20,17 +23,26 @@ from dataclasses import dataclass
 
 import yaml
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError
+from karvan.operators.reshape import with_formulas
 from karvan.plans.grid import by_product
+from karvan.plans.rules import PRODUCT_WINDOW
 from karvan.plans.settings import RULES
 from karvan.runtime import materialize
 
 ADDED_RULES = "added_rules"
-CAP, UNIT_COST, LOWER_LIMIT, UPPER_LIMIT = KINDS = "cap", "unit_cost", "lower_limit", "upper_limit"
+CAP, COMMITMENT, TOTAL_CAP = HARD_KINDS = "cap", "commitment", "total_cap"
+UNIT_COST, LOWER_LIMIT, UPPER_LIMIT = SOFT_KINDS = "unit_cost", "lower_limit", "upper_limit"
+KINDS = HARD_KINDS + SOFT_KINDS
 GREATEST_NUMBER = 1e17
+# SQL for those of a pair's added rules that cost something.
+SOFT_ADDED_RULES = f"filter({ADDED_RULES}, rule -> rule.kind in {SOFT_KINDS})"
+
+# Commitments may exceed a limit by this factor, so that 0.1 + 0.2 fits into 0.3.
+_ROUNDING = "(1 + 1e-14)"
 
 type Value = float | str | Column
 
@@ -55,7 +67,7 @@ class PairRule:
             raise ConfigurationError(f"The rule {self.name} has the unknown kind {self.kind!r}; choose from {KINDS}")
         if self.kind == UNIT_COST and (isinstance(self.limit, Column) or self.limit != 0):
             raise ConfigurationError(f"The unit cost {self.name} takes a weight and no limit")
-        for part, least in (("limit", 0 if self.kind == CAP else -math.inf), ("weight", 0)):
+        for part, least in (("limit", 0 if self.kind in HARD_KINDS else -math.inf), ("weight", 0)):
             value = getattr(self, part)
             if not isinstance(value, str | Column) and not (isinstance(value, int | float) and value >= least):
                 raise ConfigurationError(f"The rule {self.name} can't have the {part} {value!r}")
@@ -74,7 +86,7 @@ def with_added_rules(model: DataFrame, rules: Sequence[PairRule]) -> DataFrame:
 
     The rules bind the pairs that the model has; ``grid.fill_grid`` and ``grid.with_pair_values`` add further pairs
     and further figures. Like a standard rule, one is off where ``rules_off`` names it. A rule is refused if any pair
-    gets a negative cap or weight, or a number that isn't finite.
+    gets a negative hard limit or weight, or a number that isn't finite.
     """
     if not rules:
         return model
@@ -86,7 +98,8 @@ def with_added_rules(model: DataFrame, rules: Sequence[PairRule]) -> DataFrame:
     except AnalysisException as error:
         raise ConfigurationError(f"An added rule can't be worked out: {error.getMessage()}") from error
 
-    is_valid = f"weight >= 0 and greatest(weight, abs(limit)) < {GREATEST_NUMBER} and (limit >= 0 or kind != '{CAP}')"
+    is_finite = f"greatest(weight, abs(limit)) < {GREATEST_NUMBER}"
+    is_valid = f"weight >= 0 and {is_finite} and (limit >= 0 or kind in {SOFT_KINDS})"
     numbers = ruled.selectExpr("product_id", "distributor_id", f"inline({ADDED_RULES})")
     if bad := numbers.where(f"not ({is_valid})").first():
         pair = f"product {bad.product_id} at distributor {bad.distributor_id}"
@@ -94,15 +107,49 @@ def with_added_rules(model: DataFrame, rules: Sequence[PairRule]) -> DataFrame:
     return by_product(ruled)
 
 
+def with_bounds(model: DataFrame) -> DataFrame:
+    """Add what all hard rules together, standard and added, leave open to a model ``with_added_rules``.
+
+    A pair ships from its ``floor`` to its ``ceiling``. The floors add up to the product's ``committed`` units, and
+    ``spare`` is how many more it may ship. All four are 0 unless the product ``is_feasible``.
+    """
+
+    def limits(kind: str, otherwise: str) -> str:
+        return f"array_append(filter({ADDED_RULES}, rule -> rule.kind = '{kind}').limit, {otherwise})"
+
+    pairs = with_formulas(
+        model,
+        floor=f"array_max({limits(COMMITMENT, '0d')})",
+        ceiling=f"if(eligible, array_min({limits(CAP, "double('inf')")}), 0)",
+        total_limit=f"array_min({limits(TOTAL_CAP, 'supply_limit')})",
+    )
+    committed = f"sum(floor) over {PRODUCT_WINDOW}"
+    pairs_fit = f"bool_and(floor <= ceiling * {_ROUNDING}) over {PRODUCT_WINDOW}"
+    is_feasible = f"{pairs_fit} and {committed} <= total_limit * {_ROUNDING}"
+    return with_formulas(
+        with_formulas(pairs, committed=committed, is_feasible=is_feasible),
+        floor="if(is_feasible, least(floor, ceiling), 0)",
+        ceiling="if(is_feasible, ceiling, 0)",
+        committed="if(is_feasible, committed, 0)",
+        spare="if(is_feasible, greatest(total_limit - committed, 0), 0)",
+    ).drop("total_limit")
+
+
+def bounded_status(if_feasible: str) -> str:
+    """SQL for the ``status`` of a plan ``with_bounds``."""
+    return f"if(is_feasible, '{if_feasible}', 'Infeasible') as status"
+
+
 def added_cost(quantity: str) -> str:
     """SQL for what a pair's added rules cost at a given shipment."""
     slack = f"greatest(if(rule.kind = '{LOWER_LIMIT}', rule.limit - {quantity}, {quantity} - rule.limit), 0)"
-    return f"aggregate({ADDED_RULES}, 0d, (cost, rule) -> cost + if(rule.kind = '{CAP}', 0, rule.weight * {slack}))"
+    return f"aggregate({SOFT_ADDED_RULES}, 0d, (cost, rule) -> cost + rule.weight * {slack})"
 
 
 def _binds(rule: Column) -> Column:
     is_on = ~F.array_contains("rules_off", rule["name"]).eqNullSafe(True)
-    return is_on & F.col("distributor_id").isNotNull() & (rule["limit"] + rule["weight"]).isNotNull()
+    has_subject = F.col("distributor_id").isNotNull() | (rule["kind"] == TOTAL_CAP)
+    return is_on & has_subject & (rule["limit"] + rule["weight"]).isNotNull()
 
 
 def _as_struct(rule: PairRule) -> Column:
@@ -110,4 +157,8 @@ def _as_struct(rule: PairRule) -> Column:
         return (F.expr(value) if isinstance(value, str) else F.lit(value)).cast("double")
 
     names = F.lit(rule.name).alias("name"), F.lit(rule.kind).alias("kind")
-    return F.struct(*names, number(rule.limit).alias("limit"), number(rule.weight).alias("weight"))
+    limit, weight = number(rule.limit), number(rule.weight)
+    if rule.kind == TOTAL_CAP:
+        given = F.when(F.col("distributor_id").isNotNull() & weight.isNotNull(), limit)
+        limit, weight = F.min(given).over(Window.partitionBy("product_id", "scenario")), number(1)
+    return F.struct(*names, limit.alias("limit"), weight.alias("weight"))

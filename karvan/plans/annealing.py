@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError
+from karvan.operators.reshape import with_formulas
+from karvan.plans.added_rules import ADDED_RULES, LOWER_LIMIT, SOFT_ADDED_RULES, with_bounds
 from karvan.plans.grid import by_product
 from karvan.plans.proportional import allocate_proportional
 from karvan.plans.settings import SOFT_RULES
@@ -29,6 +31,16 @@ _SEARCH_INPUTS = (
     "delivery_high",
     *SOFT_RULES.values(),
 )
+# Under added rules, the search sees only what lies above the commitments. Each soft rule is a bend and a slope.
+_ABOVE_FLOORS = {
+    **{name: f"{name} - floor" for name in ("start_quantity", "demand_gap", "delivery_low", "delivery_high")},
+    "eligible": "ceiling > floor",
+    "supply_limit": "spare",
+    "target_gap": "target_gap - committed",
+    "room": "ceiling - floor",
+    "bends": f"transform({SOFT_ADDED_RULES}, rule -> rule.limit - floor)",
+    "slopes": f"transform({SOFT_ADDED_RULES}, rule -> if(rule.kind = '{LOWER_LIMIT}', -rule.weight, rule.weight))",
+}
 # How many moves are drawn at once: enough to spread numpy's cost per call, few enough to stay in cache.
 _MOVES_PER_DRAW = 8192
 
@@ -79,24 +91,39 @@ SCHEDULES = {
 def allocate_annealed(model: DataFrame, schedule: Schedule = SCHEDULES["default"], seed: int = 0) -> DataFrame:
     """Add ``start_quantity``, and the ``quantity`` and ``status`` of the best plan that the search sees.
 
-    A product's plan depends only on its own rows and the seed, not on row order, partitioning or retries.
+    A product's plan depends only on its own rows and the seed, not on row order, partitioning or retries. Hard
+    added rules hold at every step, and soft ones count towards the cost.
     """
 
     @F.arrow_udf("array<double>")
     def search(chains: pa.Array, chain_keys: pa.Array) -> pa.Array:
         sizes, pairs = chains.value_lengths().to_numpy(), chains.flatten()
-        columns = {field.name: pairs.field(field.name).to_numpy(zero_copy_only=False) for field in pairs.type}
+        columns = {field.name: _as_numpy(pairs.field(field.name)) for field in pairs.type}
         best = _anneal(columns, sizes, chain_keys.to_numpy(), schedule, seed)
         return pa.ListArray.from_arrays(np.concatenate([[0], sizes.cumsum()]), best)
 
-    start = f"{schedule.initial_scale!r}d * quantity as start_quantity"
-    rows = allocate_proportional(by_product(model)).selectExpr("* except (quantity)", start)
+    rows, scale = allocate_proportional(by_product(model)), f"{schedule.initial_scale!r}d"
+    inputs, start, quantity = {name: name for name in _SEARCH_INPUTS}, f"{scale} * quantity", "found"
+    if ADDED_RULES in model.columns:
+        rows, inputs = with_bounds(rows), inputs | _ABOVE_FLOORS
+        start, quantity = f"floor + {scale} * (quantity - floor)", "least(floor + found, ceiling)"
+    packed = f"struct({', '.join(f'{formula} as {name}' for name, formula in inputs.items())})"
+    rows = with_formulas(with_formulas(rows, start_quantity=start).drop("quantity"), inputs=packed)
     in_order = "sort_array(collect_list(struct(distributor_id as position, *))) as pairs"
     chains = rows.groupBy("product_id", "scenario").agg(F.expr(in_order))
-    inputs = F.expr(f"transform(pairs, pair -> struct({', '.join(f'pair.{name}' for name in _SEARCH_INPUTS)}))")
-    searched = chains.withColumn("quantity", search(inputs, F.xxhash64("product_id")))
-    pairs = searched.selectExpr("inline(arrays_zip(pairs, quantity))").select("pairs.*", "quantity")
-    return pairs.drop("position")
+    searched = chains.withColumn("found", search(F.col("pairs.inputs"), F.xxhash64("product_id")))
+    pairs = searched.selectExpr("inline(arrays_zip(pairs, found))").select("pairs.*", "found")
+    return pairs.selectExpr(*model.columns, "status", "start_quantity", f"{quantity} as quantity")
+
+
+def _as_numpy(values: pa.Array) -> np.ndarray:
+    """Lists become the rows of a matrix, filled up with zeros."""
+    if not pa.types.is_list(values.type):
+        return values.to_numpy(zero_copy_only=False)
+    lengths = values.value_lengths().to_numpy()
+    matrix = np.zeros((len(values), lengths.max(initial=0)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values.flatten().to_numpy()
+    return matrix
 
 
 class _Move(NamedTuple):
@@ -160,6 +187,26 @@ class _Chains:
         return np.bincount(np.arange(len(self.sizes)).repeat(self.sizes), values)
 
 
+class _RuledChains(_Chains):
+    """Chains whose pairs have limited room, and further costs that rise from a bend."""
+
+    def __init__(self, pairs: dict[str, np.ndarray], sizes: np.ndarray):
+        super().__init__(pairs, sizes)
+        wanted = self._sum((pairs["bends"] * (pairs["slopes"] < 0)).max(axis=1, initial=0))
+        self.scale = np.maximum(self.scale, wanted).clip(max=np.minimum(self._limit, self._sum(pairs["room"])))
+
+    def attempt(self, move: _Move) -> None:
+        room = self._pairs["room"].take(move.pairs[1]) - self._current.take(move.pairs[1])
+        super().attempt(move._replace(length=np.minimum(move.length, room)))
+
+    def _rise(self, where: np.ndarray, before: np.ndarray, after: np.ndarray, total: np.ndarray) -> np.ndarray:
+        bends, slopes = self._pairs["bends"][where], self._pairs["slopes"][where]
+        old, new = (np.maximum(slopes * (quantity[..., None] - bends), 0) for quantity in (before, after))
+        # Added one rule at a time, so that the zeros which other chains' rules bring can't change the rounding.
+        added = sum(np.moveaxis(new - old, 2, 0), np.zeros(where.shape))
+        return super()._rise(where, before, after, total) + added[0] + added[1]
+
+
 def _moves(chains: _Chains, keys: np.ndarray, schedule: Schedule, seed: int) -> Iterator[_Move]:
     """Draw the moves of all steps. Chains share one stream of random numbers; each scrambles it with its key."""
     stream = np.random.default_rng(seed).integers(1 << 32, size=(6, schedule.steps, 1), dtype=np.uint32)
@@ -187,7 +234,8 @@ def _anneal(
     free = columns["eligible"] & (columns["supply_limit"] > 0)
     if free.any():
         active, free_sizes = np.unique(np.arange(len(sizes)).repeat(sizes)[free], return_counts=True)
-        chains = _Chains({name: values[free] for name, values in columns.items()}, free_sizes)
+        kind = _RuledChains if "room" in columns else _Chains
+        chains = kind({name: values[free] for name, values in columns.items()}, free_sizes)
         for move in _moves(chains, keys[active], schedule, seed):
             chains.attempt(move)
         result[free] = chains.best_plan()

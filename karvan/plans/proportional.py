@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from karvan.errors import ConfigurationError
 from karvan.operators.reshape import with_formulas
-from karvan.plans.added_rules import ADDED_RULES
+from karvan.plans.added_rules import ADDED_RULES, bounded_status, with_bounds
 from karvan.plans.rules import PRODUCT_WINDOW, plan_status
 
 
@@ -12,17 +11,36 @@ def allocate_proportional(model: DataFrame) -> DataFrame:
     """Add the ``quantity`` and ``status`` of the plan that splits supply by need among eligible pairs.
 
     A pair's need is its part of the target coverage, less its stock. Parts follow demand, or are equal if
-    there is none; and if no pair has need, the supply is split by those parts. A model with added rules is refused,
-    as this plan, and the annealing that starts from it, would pass over their caps.
+    there is none; and if no pair has need, the supply is split by those parts.
+
+    Hard added rules are kept. Commitments are served first and the rest is split. What a cap turns away goes to the
+    other pairs with a share, and stays at the factory once they are all full. No soft rule sways this plan.
     """
-    if ADDED_RULES in model.columns:
-        raise ConfigurationError("Only the exact method keeps added rules")
     parts = with_formulas(model, part=f"coalesce({_share('double(demand)')}, {_share('1d')}, 0)")
     need = "greatest(target_coverage_ratio * remaining_target * part - inventory, 0)"
     # A need that is only floating-point noise must not draw the whole supply.
     needs = with_formulas(parts, need=f"if({need} > abs(inventory) * 1e-13, {need}, 0)")
-    quantity = f"greatest(factory_supply, 0) * coalesce({_share('need')}, part) as quantity"
-    return needs.selectExpr(*model.columns, quantity, plan_status("Feasible"))
+    shares = with_formulas(needs, share=f"coalesce({_share('need')}, part)")
+    if ADDED_RULES in model.columns:
+        filled = _fill_to_one_level(with_bounds(shares))
+        return filled.selectExpr(*model.columns, "quantity", bounded_status("Feasible"))
+    return shares.selectExpr(*model.columns, "greatest(factory_supply, 0) * share as quantity", plan_status("Feasible"))
+
+
+def _fill_to_one_level(shares: DataFrame) -> DataFrame:
+    """Give each pair, above its floor, the same multiple of its share, or all its room if that is less.
+
+    As that multiple rises, pairs become full in the order of room over share. Each pair works out the multiple that
+    would use up the supply if just those before it were full. None of these is too high, and one is right.
+    """
+    rooms = with_formulas(shares, room="if(share > 0, ceiling - floor, 0)")
+    queue = "partition by product_id, scenario order by try_divide(room, share) {0}, distributor_id {0}"
+    full = f"zeroifnull(sum(room) over ({queue.format('asc')} rows between unbounded preceding and 1 preceding))"
+    open_shares = f"sum(share) over ({queue.format('desc')} rows unbounded preceding)"
+    supply = "greatest(least(factory_supply - committed, spare), 0)"
+    levels = with_formulas(rooms, level=f"try_divide({supply} - {full}, {open_shares})")
+    level = f"zeroifnull(max(level) over {PRODUCT_WINDOW})"
+    return with_formulas(levels, quantity=f"least(floor + share * {level}, ceiling)")
 
 
 def _share(amount: str) -> str:

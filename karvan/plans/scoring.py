@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from karvan.functions.numbers import stable_sum
 from karvan.operators.reshape import stack, with_formulas, with_overall
-from karvan.plans.added_rules import ADDED_RULES, CAP, LOWER_LIMIT, UNIT_COST, added_cost
+from karvan.plans.added_rules import ADDED_RULES, COMMITMENT, HARD_KINDS, LOWER_LIMIT, TOTAL_CAP, UNIT_COST, added_cost
 from karvan.plans.rules import PRODUCT_WINDOW
 from karvan.plans.settings import RULES
 from karvan.runtime import report_frame
@@ -35,9 +35,14 @@ _PRODUCT_CONSTRAINTS = (
     ("factory_supply", "{factory_supply}", "total", "<=", "factory_supply", True),
     ("target_units", "{target_units}", "total + total_inventory", ">=", "target_gap + total_inventory", False),
 )
-_ADDED_CONSTRAINT = f"""struct(rule.kind != '{UNIT_COST}' as applies, rule.name as rule_name, distributor_id,
-    quantity as lhs, if(rule.kind = '{LOWER_LIMIT}', '>=', '<=') as sense, rule.limit as rhs,
-    rule.kind = '{CAP}' as hard)"""
+_ADDED_CONSTRAINT = f"""struct(
+    if(rule.kind = '{TOTAL_CAP}', place = 1, rule.kind != '{UNIT_COST}') as applies,
+    rule.name as rule_name,
+    if(rule.kind = '{TOTAL_CAP}', null, distributor_id) as distributor_id,
+    if(rule.kind = '{TOTAL_CAP}', total, quantity) as lhs,
+    if(rule.kind in ('{LOWER_LIMIT}', '{COMMITMENT}'), '>=', '<=') as sense,
+    rule.limit as rhs,
+    rule.kind in {HARD_KINDS} as hard)"""
 
 
 def as_plan(model: DataFrame, quantity: str) -> DataFrame:

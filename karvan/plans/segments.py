@@ -3,14 +3,13 @@
 A pair's cost bends at each of its limits. Between two bends lies a *segment*, in which every further unit has the
 same price, and prices only rise from one segment to the next. So the segments become rows, a product's rows are
 sorted by price, and a running sum tells how much of the supply is gone before each. They never leave the partition
-that holds their product.
+that holds their product. Committed units are shipped at any price, so a pair's segments begin above them.
 """
 
 from pyspark.sql import DataFrame
 
 from karvan.operators.reshape import with_formulas
-from karvan.plans.added_rules import ADDED_RULES, CAP, LOWER_LIMIT, UNIT_COST, UPPER_LIMIT
-from karvan.plans.rules import plan_status
+from karvan.plans.added_rules import LOWER_LIMIT, SOFT_ADDED_RULES, UNIT_COST, UPPER_LIMIT, bounded_status, with_bounds
 
 # Prices are added as decimals, so that 0.1 + 0.2 ties with 0.3.
 _PRICE = "decimal(34,12)"
@@ -44,8 +43,8 @@ def allocate_by_segments(model: DataFrame) -> DataFrame:
     filled = with_formulas(ranked, taken=f"if(room > 0, {rank_takes} / rank_room * room, 0)")
 
     own = f"(partition by product_id, scenario, distributor_id {whole})"
-    pairs = with_formulas(filled, quantity=f"least(sum(taken) over {own}, ceiling)").where("pair is not null")
-    return pairs.selectExpr("pair.*", "quantity").selectExpr("*", plan_status("Optimal"))
+    pairs = with_formulas(filled, quantity=f"least(floor + sum(taken) over {own}, ceiling)").where("pair is not null")
+    return pairs.selectExpr("pair.*", "quantity", bounded_status("Optimal"))
 
 
 def _segments(model: DataFrame) -> DataFrame:
@@ -54,14 +53,12 @@ def _segments(model: DataFrame) -> DataFrame:
         f"named_struct('name', '', 'kind', '{kind}', 'limit', {limit}, 'weight', {weight})"
         for kind, limit, weight in _STANDARD
     )
-    caps = f"filter({ADDED_RULES}, rule -> rule.kind = '{CAP}').limit"
     pairs = with_formulas(
-        model,
-        pair="struct(*)",
-        terms=f"concat(array({standard}), filter({ADDED_RULES}, rule -> rule.kind != '{CAP}'))",
-        ceiling=f"if(eligible, coalesce(array_min({caps}), double('inf')), 0)",
+        with_bounds(model),
+        pair=f"struct({', '.join(f'`{name}`' for name in model.columns)})",
+        terms=f"concat(array({standard}), {SOFT_ADDED_RULES})",
     )
-    bends = "transform(array_append(terms.limit, ceiling), bend -> least(greatest(bend, 0), ceiling))"
+    bends = "transform(array_append(terms.limit, ceiling), bend -> least(greatest(bend, floor), ceiling))"
     starts = with_formulas(pairs, bends=f"array_sort(array_distinct({bends}))").selectExpr(
         "*", "posexplode(bends) as (place, start)"
     )
@@ -70,12 +67,13 @@ def _segments(model: DataFrame) -> DataFrame:
     price = f"cast(price + cast({sign} * term.weight as {_PRICE}) as {_PRICE})"
     priced = with_formulas(starts, price=f"aggregate(terms, cast(0 as {_PRICE}), (price, term) -> {price})")
     worthwhile_total = f"""case
-        when price < 0 then supply_limit
-        when price < cast(weight_target_units as {_PRICE}) then least(supply_limit, target_gap)
+        when price < 0 then spare
+        when price < cast(weight_target_units as {_PRICE}) then least(spare, target_gap - committed)
         else 0
     end as worthwhile_total"""
     return priced.selectExpr(
-        *("product_id", "scenario", "distributor_id", "ceiling", "start", "price", worthwhile_total),
+        *("product_id", "scenario", "distributor_id", "is_feasible", "floor", "ceiling", "start", "price"),
+        worthwhile_total,
         "zeroifnull(get(bends, place + 1) - start) as length",
         "get(bends, place + 1) <=> double('inf') as is_endless",
         "start >= demand_gap as past_demand",

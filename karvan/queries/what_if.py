@@ -19,7 +19,7 @@ from karvan.operators.deliveries import requested_shipments
 from karvan.operators.forecasts import trend_forecast
 from karvan.operators.sales import selling_centers
 from karvan.plans import grid, scoring
-from karvan.plans.added_rules import CAP, LOWER_LIMIT, UNIT_COST, PairRule
+from karvan.plans.added_rules import CAP, COMMITMENT, LOWER_LIMIT, TOTAL_CAP, UNIT_COST, PairRule
 from karvan.plans.exact import allocate_exact
 from karvan.plans.exceptions import screen_overrides
 from karvan.plans.methods import METHODS, method_named
@@ -41,6 +41,11 @@ LOGISTICS_RULES = (
     PairRule("handling", UNIT_COST, weight="0.05 * centers"),
     PairRule("safety_stock", LOWER_LIMIT, "0.5 * sales_ma_3 - inventory", weight=3),
 )
+# Owe a served distributor that has run out three days of sales, and keep a tenth of the supply at the factory.
+SERVICE_RULES = (
+    PairRule("stock_out", COMMITMENT, "if(eligible and inventory <= 0, greatest(0.1 * sales_ma_6, 0), null)"),
+    PairRule("factory_reserve", TOTAL_CAP, "greatest(0.9 * factory_supply, 0)"),
+)
 
 
 def compare_presets(
@@ -134,6 +139,19 @@ def compare_added_rules(
     return comparisons.compare_added_rules(_grid_with_centers(spark, data_dir, day, warehouse_dir), rules)
 
 
+def compare_methods_under_rules(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SNAPSHOT_DATE,
+    rules: Sequence[PairRule] = LOGISTICS_RULES + SERVICE_RULES,
+    output: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Each product's cost and volume by each method under further ``rules``, commitments and a reserve among them."""
+    sparse = _grid_with_centers(spark, data_dir, day, warehouse_dir)
+    return comparisons.compare_methods_under_rules(sparse, rules, output or scratch_path(spark, "methods"))
+
+
 def _grid_with_centers(spark: SparkSession, data_dir: str, day: date, warehouse_dir: str | None) -> DataFrame:
     centers = selling_centers(ParquetFolder(spark, data_dir)["sales_fact"], day)
     return load_grid(spark, data_dir, day, warehouse_dir).join(centers, PAIR, "left").fillna({"centers": 0})

@@ -93,8 +93,7 @@ def test_each_rule_is_left_out_in_turn_and_shapes_the_cost_curve(frame):
 
     model = with_added_rules(planning_model(grid), rules)
     assert_rows(pair_cost_curve(allocate_exact(model), 2).select("quantity", "cost"), [(0, 50), (100, 200)])
-    with pytest.raises(ConfigurationError, match="exact"):
-        allocate_annealed(model)
+    assert list(shipments_of(allocate_annealed(model)).values()) == [[4]]
 
 
 @pytest.mark.parametrize(
