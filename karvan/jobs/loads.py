@@ -71,7 +71,7 @@ class Load:
 
     A landing is checked against a second read of the source, and staging against the landing, by count and content.
     A step whose copy differs is tried again, and ``verifier`` keeps what each check found. If the last attempt
-    differs too, the batch is cleared and fails.
+    differs too, the rows that differ are saved, and the batch is cleared and fails.
 
     A batch that is picked up keeps the dates that it was opened for. An id that is unknown or another feed's,
     or a snapshot date that the batch can't cover, is refused here, before anything is written or recorded.
@@ -91,7 +91,6 @@ class Load:
         self._inputs, self._warehouse = inputs, warehouse
         self.staging = warehouse.table(feed.staging_table)
         self.snapshot = warehouse.table(feed.snapshot_table)
-        self.verifier = CopyVerifier(feed.quantity)
         self._is_new, self._staged_rows = batch_id is None, 0
         self.request = self._new_request(mode) if self._is_new else self._earlier_request(mode, batch_id)
         self.window = _window_of(self.request)
@@ -99,6 +98,7 @@ class Load:
             query_hash, request = self.request.fingerprint, self.request.to_json()
             batch_id = warehouse.ledger.start(feed.batch_type, triggered_by, query_hash, request=request)
         self.batch_id = batch_id
+        self.verifier = CopyVerifier(feed.quantity, warehouse.mismatches(batch_id))
 
     def run(self) -> Outcome:
         """Go from the source to the published snapshot."""

@@ -5,9 +5,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from karvan.errors import CopyMismatch
+from karvan.errors import CopyMismatch, describe
 from karvan.jobs.feeds import EXTRACT, STAGE
 from karvan.operators.fingerprints import Fingerprint, compare_copy
+from karvan.operators.row_diff import differing_rows
+from karvan.runtime import write_parquet
+from karvan.sources.files import Location
 
 MAX_ATTEMPTS = 3
 ATTEMPT_COLUMNS = """step string, attempt int, expected_rows bigint, expected_qty bigint, found_rows bigint,
@@ -19,18 +22,24 @@ log = logging.getLogger(__name__)
 
 
 class CopyVerifier:
-    """The checks of one load. ``attempts`` has a record of ``ATTEMPT_COLUMNS`` for each that was made."""
+    """The checks of one load. ``attempts`` has a record of ``ATTEMPT_COLUMNS`` for each that was made.
 
-    def __init__(self, quantity: str | None):
-        self._quantity = quantity
+    A copy that fails is discarded. So that the cause can still be found, the ``differences`` of a step's last attempt
+    are first saved in a new folder under ``evidence``, which the error names.
+    """
+
+    def __init__(self, quantity: str | None, evidence: Location):
+        self._quantity, self._evidence, self._is_last_attempt = quantity, evidence, False
         self.attempts: list[dict] = []
+        self.differences: DataFrame | None = None
 
     def check(self, step: str, read_origin: Callable[[], DataFrame], copy: DataFrame) -> Fingerprint:
         """Raise unless a step's stored ``copy`` holds the rows of its origin.
 
         The origin is opened anew. Counting the read that made the copy could never show that this read was short.
         """
-        expected, found = check = compare_copy(read_origin(), copy, self._quantity)
+        origin = read_origin()
+        expected, found = check = compare_copy(origin, copy, self._quantity)
         self.attempts.append(
             {
                 "step": step,
@@ -42,13 +51,30 @@ class CopyVerifier:
                 "verdict": check.verdict,
             }
         )
-        return check.require(*_SIDES[step])
+        try:
+            return check.require(*_SIDES[step])
+        except CopyMismatch as mismatch:
+            if not self._is_last_attempt:
+                raise
+            raise type(mismatch)(f"{mismatch}. {self._save_differences(step, origin, copy)}") from None
 
     def retry[T](self, copy: Callable[[], T]) -> T:
         """Call ``copy`` until its check passes, ``MAX_ATTEMPTS`` times at most. It must discard what fails."""
+        self._is_last_attempt = False
         for attempt in range(1, MAX_ATTEMPTS):
             try:
                 return copy()
             except CopyMismatch as mismatch:
                 log.warning("Attempt %d of %d failed. %s", attempt, MAX_ATTEMPTS, mismatch)
+        self._is_last_attempt = True
         return copy()
+
+    def _save_differences(self, step: str, origin: DataFrame, copy: DataFrame) -> str:
+        """Returns a sentence for the error. A failure here must not hide the mismatch, on which the clean-up hangs."""
+        folder = self._evidence.new_folder(step)
+        try:
+            self.differences = write_parquet(differing_rows(origin, copy), folder.uri)
+        except Exception as error:
+            log.warning("The rows that differ could not be saved. %s", describe(error))
+            return "The rows that differ could not be saved"
+        return f"The rows that differ are in {folder.uri}"

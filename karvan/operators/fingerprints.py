@@ -47,21 +47,23 @@ class CopyCheck(NamedTuple):
         return found
 
 
-def fingerprint_of(rows: DataFrame, columns: Sequence[str], quantity: str | None = None) -> Column:
-    """An aggregate over some ``columns`` of ``rows`` that gives a struct with the fields of a ``Fingerprint``.
-
-    Texts compare exactly, and null equals only null in the same column.
-    """
+def row_hash(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """A hash of some ``columns`` of ``rows``. Texts compare exactly, and null equals only null in the same column."""
     parts = []
     for name in columns:
         value = F.col(f"`{name}`")
         # Spark's hash passes over nulls, nested ones too, as if they weren't there.
         is_flat = isinstance(rows.schema[name].dataType, AtomicType)
         parts += [value.isNull(), value if is_flat else F.to_json(F.struct(value))]
+    return F.xxhash64(*parts)
+
+
+def fingerprint_of(rows: DataFrame, columns: Sequence[str], quantity: str | None = None) -> Column:
+    """An aggregate over some ``columns`` of ``rows`` that gives a struct with the fields of a ``Fingerprint``."""
     return F.struct(
         F.count("*").alias("rows"),
         F.zeroifnull(F.try_sum(quantity or F.lit(0)).try_cast("bigint")).alias("quantity"),
-        F.zeroifnull(F.sum(F.xxhash64(*parts).cast("decimal(28,0)"))).alias("checksum"),
+        F.zeroifnull(F.sum(row_hash(rows, columns).cast("decimal(28,0)"))).alias("checksum"),
     )
 
 

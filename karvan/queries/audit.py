@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from karvan.jobs.feeds import FACTORY_INVENTORY
 from karvan.operators import batch_diff, extracts, ledger, profiles, reconcile
-from karvan.operators.changes import differences_within
+from karvan.operators.changes import current_rows, differences_within
 from karvan.operators.extracts import LoadMode, LoadWindow
 from karvan.operators.integrity import key_violations
 from karvan.operators.manifests import parse_manifests
+from karvan.operators.row_diff import differing_rows
 from karvan.queries import SNAPSHOT_DATE
 from karvan.runtime import concurrently, scratch_path, write_parquet
 from karvan.schemas import LOT
@@ -181,3 +182,10 @@ def explain_stock_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = ParquetFolder(spark, data_dir)
     sides = extracts.factory_stock(inputs["inventory_fact"]), inputs["stg_factory_inventory"]
     return differences_within(*sides, FACTORY_INVENTORY.slice_keys, ["product_id", "product_batch_no"], "on_hand_qty")
+
+
+def diff_staged_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every factory stock row that staging, as it now stands, holds more or less often than the source does."""
+    inputs = ParquetFolder(spark, data_dir)
+    staged = current_rows(inputs["stg_factory_inventory"], FACTORY_INVENTORY.slice_keys)
+    return differing_rows(extracts.factory_stock(inputs["inventory_fact"]), staged)

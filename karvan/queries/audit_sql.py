@@ -194,3 +194,14 @@ SELECT as_of_datetime, factory_id, product_id, product_batch_no,
 FROM shared GROUP BY 1, 2, 3, 4
 HAVING list_sort(list(qty) FILTER (fresh)) IS DISTINCT FROM list_sort(list(qty) FILTER (NOT fresh))
 """
+
+DIFF_STAGED_STOCK = """
+WITH sides AS (
+    SELECT factory_id, product_id, product_batch_no, fact_date AS as_of_datetime, qty AS on_hand_qty, true AS fresh
+    FROM inventory_fact WHERE factory_id IS NOT NULL AND product_id IS NOT NULL AND qty <> 0
+    UNION ALL
+    SELECT factory_id, product_id, product_batch_no, as_of_datetime, on_hand_qty, false FROM stg_factory_inventory
+    QUALIFY batch_id = max(batch_id) OVER (PARTITION BY as_of_datetime, factory_id))
+SELECT * EXCLUDE (fresh), count(*) FILTER (fresh) AS expected_rows, count(*) FILTER (NOT fresh) AS found_rows
+FROM sides GROUP BY ALL HAVING expected_rows <> found_rows
+"""

@@ -24,6 +24,10 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self._root / f"tables/{name}")
 
+    def mismatches(self, batch_id: int) -> Location:
+        """Where a batch that fails its checks leaves the rows that differed."""
+        return self._root / f"mismatches/{batch_id}"
+
     def checkpoint_path(self, stream: str) -> str:
         """Where a stream keeps its progress. It lies with the tables, since neither is valid without the other."""
         return (self._root / f"checkpoints/{stream}").uri
