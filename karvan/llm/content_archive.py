@@ -3,10 +3,11 @@
 An archive is a folder with two Parquet tables. ``heads`` has every record's header bytes, exactly as they came, and
 the digest of its payload. ``payloads`` has each distinct payload once. Joining them gives the records back, byte for
 byte. The payloads lie in buckets by digest, so that join moves only the heads, and listing or filtering an archive
-reads no payload at all.
+reads no payload at all. A later crawl adds its heads, and only those payloads that the archive doesn't have yet.
 """
 
 import json
+import uuid
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from karvan.llm.frames import MIN_HOT_ROWS, by_name, hot_keys, restore_row, whol
 from karvan.operators.reshape import stack
 from karvan.runtime import concurrently, materialize, task_count
 from karvan.sources.buckets import Bucketing
-from karvan.sources.files import Location
+from karvan.sources.files import Location, NumberedFiles
 
 COMPRESSION = "zstd"
 SALTS_PER_TASK = 8
@@ -39,6 +40,9 @@ class ContentArchive:
         if not (layout := self._folder / "layout.json").exists():
             raise MissingTable(f"There is no finished archive in {path}")
         self._buckets = Bucketing(["digest"], json.loads(layout.read_text())["buckets"])
+        self._additions = NumberedFiles(self._folder / "crawls", "{:06d}.json".format, "*.json")
+        added = self._additions.last()
+        self._crawls: dict[str, str] = json.loads(self._additions[added].read_text()) if added else {}
 
     @classmethod
     def from_records(cls, records: DataFrame, path: str) -> "ContentArchive":
@@ -48,8 +52,7 @@ class ContentArchive:
         columns stay with the heads, except that an earlier ``digest`` is replaced. An empty table gives an empty
         archive.
         """
-        parts = records.select(whole_row(), digest_of("payload").alias("digest"))
-        return cls.from_parts(restore_row(parts, by_name(["digest"])).drop("payload"), records.select("payload"), path)
+        return cls.from_parts(_heads_of(records), records.select("payload"), path)
 
     @classmethod
     def from_parts(cls, heads: DataFrame, payloads: DataFrame, path: str) -> "ContentArchive":
@@ -60,22 +63,35 @@ class ContentArchive:
         """
         spark = heads.sparkSession
         folder, buckets = Location(spark, path), Bucketing(["digest"], task_count(spark))
-        addressed = payloads.where("payload IS NOT NULL").select(digest_of("payload").alias("digest"), "payload")
-        distinct = buckets.deal(addressed.dropDuplicates(["digest"]))
-        writes = [
-            partial(heads.write.parquet, (folder / "heads").uri, compression=COMPRESSION),
-            partial(buckets.write, distinct, (folder / "payloads").absolute().uri, compression=COMPRESSION),
-        ]
-        concurrently(spark, writes)
+        _write(heads, _addressed(payloads), buckets, folder)
         (folder / "layout.json").create_text(json.dumps({"digest": "sha256", "buckets": buckets.count}))
         return cls(spark, path)
 
+    def add_crawl(self, name: str, records: DataFrame) -> "ContentArchive":
+        """Add records, as ``from_records`` takes them, and return the archive with them. This object stays as it was.
+
+        Of the stored payloads only the digests are read, and those aren't shuffled. The crawl appears whole or not at
+        all, and a ``name`` that the archive has already changes nothing, so a failed run can simply be repeated. Of
+        two additions that run at once, the later raises ``FileExistsError``, since both may have stored one payload.
+        """
+        latest = ContentArchive(records.sparkSession, self._folder.uri)
+        if name in latest._crawls:
+            return latest
+        known = _unbroadcast(latest.payloads().select("digest"))
+        unseen = self._buckets.deal(_addressed(records)).join(known, "digest", "left_anti")
+        crawls = latest._crawls | {name: f"-{uuid.uuid4().hex}"}
+        _write(_heads_of(records), unseen, self._buckets, self._folder, crawls[name])
+        self._additions.create(len(crawls), json.dumps(crawls))
+        return ContentArchive(records.sparkSession, self._folder.uri)
+
     def heads(self) -> DataFrame:
-        return self._folder.spark.read.parquet((self._folder / "heads").uri)
+        """The heads of all crawls. A column that only some of them brought is null for the others."""
+        return stack(*(self._folder.spark.read.parquet((self._folder / name).uri) for name in self._names("heads")))
 
     def payloads(self) -> DataFrame:
+        pattern = f"{{{','.join(self._names('payloads'))}}}" if self._crawls else "payloads"
         schema = StructType.fromDDL(_PAYLOAD_COLUMNS)
-        return self._buckets.read(self._folder.spark, schema, (self._folder / "payloads").absolute().uri)
+        return self._buckets.read(self._folder.spark, schema, (self._folder.absolute() / pattern).uri)
 
     def records(self, wanted: Column | str = "true") -> DataFrame:
         """The records whose heads are ``wanted``, each with its ``payload`` again.
@@ -90,6 +106,9 @@ class ContentArchive:
         """The heads whose payload is missing or doesn't have its digest."""
         return restore_row(self._joined("true").where(~_is_sound()), {})
 
+    def _names(self, table: str) -> list[str]:
+        return [table + suffix for suffix in ("", *self._crawls.values())]
+
     def _joined(self, wanted: Column | str) -> DataFrame:
         heads, payloads = self.heads().where(wanted).select(whole_row(), "digest"), self.payloads()
         bare, heads = heads.where("digest IS NULL"), heads.where("digest IS NOT NULL")
@@ -110,6 +129,25 @@ class ContentArchive:
         )
 
 
+def _heads_of(records: DataFrame) -> DataFrame:
+    parts = records.select(whole_row(), digest_of("payload").alias("digest"))
+    return restore_row(parts, by_name(["digest"])).drop("payload")
+
+
+def _addressed(rows: DataFrame) -> DataFrame:
+    payloads = rows.where("payload IS NOT NULL").select(digest_of("payload").alias("digest"), "payload")
+    return payloads.dropDuplicates(["digest"])
+
+
+def _write(heads: DataFrame, payloads: DataFrame, buckets: Bucketing, folder: Location, suffix: str = "") -> None:
+    heads_path, payloads_path = ((folder / f"{table}{suffix}").absolute().uri for table in ("heads", "payloads"))
+    writes = [
+        partial(heads.write.parquet, heads_path, compression=COMPRESSION),
+        partial(buckets.write, buckets.deal(payloads), payloads_path, compression=COMPRESSION),
+    ]
+    concurrently(folder.spark, writes)
+
+
 def _is_sound() -> Column:
     return digest_of("payload").eqNullSafe(F.col("digest"))
 

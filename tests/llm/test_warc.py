@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from karvan.errors import MissingTable
-from karvan.llm import queries
+from karvan.llm import content_archive, queries
 from karvan.llm.content_archive import ContentArchive
 from karvan.llm.warc import archive_pages, header_field, page_inventory, read_warc, write_warc
 from karvan.sources.inputs import ParquetFolder
@@ -19,6 +19,7 @@ from tests.comparing import assert_rows
 from tests.llm import plain
 
 PAGES = "page_id long, url string, html string"
+RECORDS = "head binary, payload binary"
 
 
 def record(block: bytes, kind: bytes = b"application/http;msgtype=response") -> bytes:
@@ -113,6 +114,37 @@ def test_restoring_shuffles_no_payload_but_spreads_a_hot_one(shuffling_spark, tm
     assert archive.records("id % 3 > 0")._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
+def test_later_crawls_store_only_new_payloads_and_are_restored_in_place(frame, shuffling_spark, tmp_path):
+    first = [(b"a", b"old"), (b"b", None)]
+    second = [(b"c", b"old", 2), (b"d", b"new", 2), (b"d", b"new", 2), (None, b"", 2), (b"e", None, 2)]
+    earlier = ContentArchive.from_records(frame(RECORDS, first), str(tmp_path))
+    earlier.add_crawl("second", shuffling_spark.createDataFrame(second, f"{RECORDS}, crawl int"))
+    for name, rows in (("empty", []), ("third", [(b"f", b"new")]), ("third", [(b"f", b"new")])):
+        earlier.add_crawl(name, frame(RECORDS, rows))
+
+    archive = ContentArchive(shuffling_spark, str(tmp_path))
+    restored = archive.records().select("head", "payload", "crawl")
+    assert_rows(restored, [*((*row, None) for row in first), *second, (b"f", b"new", None)])
+    assert_rows(archive.payloads().select("payload"), [(b"old",), (b"new",), (b"",)])
+    assert restored._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert_rows(earlier.records().select("head", "payload"), first)
+
+
+def test_a_crawl_that_was_overtaken_stays_invisible_until_it_is_repeated(frame, tmp_path, monkeypatch):
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        content_archive._write(*arguments)
+        archive.add_crawl("fast", frame(RECORDS, [(b"fast", b"shared")]))
+
+    archive, slow = ContentArchive.from_records(frame(RECORDS), str(tmp_path)), frame(RECORDS, [(b"slow", b"shared")])
+    monkeypatch.setattr(content_archive, "_write", overtaken)
+    with pytest.raises(FileExistsError):
+        archive.add_crawl("slow", slow)
+    assert ContentArchive(slow.sparkSession, str(tmp_path)).records().count() == 1
+    restored = archive.add_crawl("slow", slow).records()
+    assert_rows(restored.select("head", "payload"), [(b"fast", b"shared"), (b"slow", b"shared")])
+
+
 def test_odd_rows_and_empty_table(frame, tmp_path):
     rows = [(None, None, None), (3, None, ""), (3, None, ""), (5, "a", "own"), (None, "b", "alone")]
     pages = frame(PAGES, rows).withColumns({name: F.lit(0) for name in ("payload", "digest", "head", "own", "row")})
