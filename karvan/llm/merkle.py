@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError, MissingTable
-from karvan.llm.frames import look_up, number_rows
+from karvan.llm.frames import MAX_BROADCAST_ENTRIES, look_up, number_rows
+from karvan.operators.joins import salted_join
 from karvan.operators.reshape import stack
 from karvan.runtime import materialize, write_parquet
 from karvan.sources.files import Location
@@ -82,9 +83,43 @@ class Manifest:
         one. Groups go by their UTF-8 bytes, null groups and null keys come first, and rows with equal keys go by their
         leaves. Columns outside the layout aren't read. An empty table has a null root and no proofs.
         """
-        spark, folder = rows.sparkSession, Location(rows.sparkSession, path)
-        tree = F.coalesce(F.concat(F.lit(":"), F.col(layout.group).cast("string")), F.lit("")).alias("tree")
-        leaves = rows.select(tree, F.col(layout.key).alias("key"), layout.leaf().alias("node"))
+        return cls._from_leaves(_leaves_of(rows, layout), path, layout)
+
+    def revise(self, path: str, rows: DataFrame, withdrawn: DataFrame | None = None) -> "Manifest":
+        """Store in a new folder the manifest of the next release, without reading any row that stays as it is.
+
+        ``rows`` are added, in place of all leaves that have their keys, and the keys in ``withdrawn`` go. Null is a key
+        like any other. The result equals what ``build`` gives for the whole revised table.
+        """
+        fresh = materialize(_leaves_of(rows, self.layout))
+        gone = [] if withdrawn is None else [withdrawn.select(F.col(self.layout.key).alias("key"))]
+        boxed = F.struct("key").alias("boxed")
+        keys = materialize(stack(fresh, *gone).select(boxed).distinct())
+        kept = salted_join(self._groups.leaves().select("*", boxed), keys, "boxed", "left_anti")
+        return self._from_leaves(kept.select(fresh.columns).union(fresh), path, self.layout)
+
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """Each key whose rows differ between two releases, with its ``change``: 'added', 'removed' or 'changed'.
+
+        ``gained`` and ``lost`` count its leaves, repeats included. No data is read, and the leaves of groups with
+        equal subroots aren't shuffled, unless the other groups are too many to broadcast.
+        """
+        if self.layout != earlier.layout:
+            raise ConfigurationError("Only manifests of the same layout can be compared")
+        subroots = stack(self._top.leaves(), earlier._top.leaves()).groupBy("key", "node").count()
+        trees = materialize(subroots.where("count = 1").select(F.xxhash64("key").alias("tree_hash")).distinct())
+        sides = {1: self, -1: earlier}
+        leaves = stack(*(side._groups.leaves().withColumn("sign", F.lit(sign)) for sign, side in sides.items()))
+        if trees.count() <= MAX_BROADCAST_ENTRIES:
+            leaves = leaves.join(F.broadcast(trees), F.xxhash64("tree") == F.col("tree_hash"), "left_semi")
+        surplus = leaves.groupBy("tree", "key", "node").agg(F.sum("sign").alias("more")).where("more != 0")
+        counts = F.expr("sum(greatest(more, 0)) AS gained"), F.expr("sum(greatest(-more, 0)) AS lost")
+        change = F.expr("CASE WHEN lost = 0 THEN 'added' WHEN gained = 0 THEN 'removed' ELSE 'changed' END AS change")
+        return surplus.groupBy("key").agg(*counts).select(F.col("key").alias(self.layout.key), change, "gained", "lost")
+
+    @classmethod
+    def _from_leaves(cls, leaves: DataFrame, path: str, layout: Layout) -> "Manifest":
+        spark, folder = leaves.sparkSession, Location(leaves.sparkSession, path)
         groups = _Forest.grow(leaves, folder / "groups", layout.fan_out)
         subroots = groups.roots().select(F.lit("").alias("tree"), F.col("tree").alias("key"), "node", "height")
         top = _Forest.grow(subroots, folder / "top", layout.fan_out)
@@ -205,6 +240,11 @@ class _Forest:
         return self.folder.spark.read.schema(_NODE_COLUMNS).parquet((self.folder / f"level-{height}").uri)
 
 
+def _leaves_of(rows: DataFrame, layout: Layout) -> DataFrame:
+    tree = F.coalesce(F.concat(F.lit(":"), F.col(layout.group).cast("string")), F.lit("")).alias("tree")
+    return rows.select(tree, F.col(layout.key).alias("key"), layout.leaf().alias("node"))
+
+
 def _in_blocks(nodes: DataFrame, fan_out: int) -> DataFrame:
     return nodes.withColumn("block", _quotient(F.col("position"), fan_out * RUNS_PER_WINDOW))
 

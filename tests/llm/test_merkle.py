@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError, MissingTable
-from karvan.llm import queries
+from karvan.llm import merkle, queries
 from karvan.llm.merkle import Layout, Manifest, fold_proof
 from karvan.sources.inputs import ParquetFolder
 from tests.comparing import assert_rows
@@ -59,6 +59,28 @@ def test_a_stored_manifest_finds_altered_lost_and_added_rows(spark, documents, t
     assert_rows(manifest.differences(copy).drop("leaf"), [*replaced, (2, 1, 0), (9, 1, 2), (70, 0, 1)])
 
 
+def test_a_revision_equals_a_fresh_manifest_and_tells_what_changed(documents, tmp_path, monkeypatch):
+    steady = [(number, f"Text {number}", f"site{number % 3}") for number in range(10, 70)]
+    old = [(1, "a", "site0"), (2, "b", "site0"), (3, "c", "shut"), (3, "c", "shut"), (4, "d", None), (None, "e", "")]
+    new = [(1, "A", "site0"), (2, "b", "site1"), (4, "d", None), (4, "d", None), (5, None, "opened"), (None, "E", "")]
+    first = Manifest.build(documents(steady + old), f"{tmp_path}/first")
+    second = first.revise(f"{tmp_path}/second", documents(new + steady[:1]), documents([(3, ""), (999, "")]))
+    found = [(*row[:4], list(map(tuple, row.proof))) for row in second.proofs().collect()]
+    assert sorted(found, key=repr) == sorted(plain.merkle_proofs(documents(steady + new).collect(), 16), key=repr)
+
+    changes = [(3, "removed", 0, 2), (4, "added", 1, 0), (5, "added", 1, 0)]
+    changes += [(doc_id, "changed", 1, 1) for doc_id in (1, 2, None)]
+    assert_rows(second.changes_since(first), changes)
+    assert_rows(second.changes_since(second), [])
+    monkeypatch.setattr(merkle, "MAX_BROADCAST_ENTRIES", 0)
+    assert_rows(second.changes_since(first), changes)
+
+    empty = second.revise(f"{tmp_path}/empty", documents(), documents(steady + new))
+    assert (empty.root, empty.changes_since(second).where("change = 'removed'").count()) == (None, 65)
+    with pytest.raises(ConfigurationError):
+        Manifest.build(documents(), f"{tmp_path}/other", Layout(fan_out=2)).changes_since(first)
+
+
 def test_odd_rows_and_empty_table(spark, odd_documents, documents, tmp_path):
     docs = odd_documents.withColumns({name: F.lit(0) for name in ("tree", "node", "position", "width", "proof")})
     verdicts = assert_plain_proofs(docs, tmp_path / "odd").verify(docs).collect()
