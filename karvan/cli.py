@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from karvan.errors import ConfigurationError, KarvanError
 from karvan.jobs import comparisons, dimensions, planning
 from karvan.jobs.feeds import FEEDS
-from karvan.jobs.loads import Load, excuse_missing_feeds, refresh_feeds
+from karvan.jobs.loads import Load, clear_superseded_batches, excuse_missing_feeds, refresh_feeds
 from karvan.jobs.publishing import purge_batches
 from karvan.operators.extracts import LoadMode
 from karvan.operators.ledger import FAILED, INTERRUPTED
@@ -202,6 +202,12 @@ def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(purge_batches(tables, batches, dry_run=not options.apply).where("purged"))
 
 
+def _prune(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Preview taking the batches that later loads have wholly replaced out of a stock feed's staging, or do so."""
+    warehouse, feed = Warehouse(spark, options.warehouse), _FEEDS[options.feed]
+    _show(clear_superseded_batches(feed, warehouse, dry_run=not options.apply).where("purged").orderBy("batch_id"))
+
+
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take over staging tables, snapshots, the ledger or manifests that earlier loads left elsewhere."""
     if (warehouse := Warehouse(spark, options.warehouse)).ledger.began_empty():
@@ -319,6 +325,10 @@ def _parser() -> argparse.ArgumentParser:
     add("batch_ids", type=int, nargs="+")
     add("--apply", action="store_true", help="purge instead of previewing")
 
+    add = command(_prune, "warehouse")
+    add("feed", choices=[name for name, feed in _FEEDS.items() if feed.keeps_history])
+    add("--apply", action="store_true", help="purge instead of previewing")
+
     add = command(_adopt, "data", "warehouse")
     add("tables", nargs="+", help="such as stg_factory_inventory, batch_events or extract_manifests")
 

@@ -34,7 +34,7 @@ from karvan.jobs.publishing import (
     staged_batch,
 )
 from karvan.jobs.verification import ATTEMPT_COLUMNS, CopyVerifier
-from karvan.operators.changes import compare_slices, current_rows, rows_in_slices, stale_slices
+from karvan.operators.changes import compare_slices, current_rows, rows_in_slices, stale_slices, superseded_rows
 from karvan.operators.extracts import LoadMode, LoadWindow
 from karvan.operators.fingerprints import CONTENT_MISMATCH, OK, CopyCheck, fingerprint
 from karvan.operators.ledger import FAILED, SUCCESS
@@ -480,3 +480,20 @@ def clear_landed_batches(feed: Feed, warehouse: Warehouse) -> DataFrame:
     ]
     batches = checked.selectExpr("batch_id", "reasons", "reasons != '' as purged", "extract_again")
     return batches.join(purged.drop("purged"), "batch_id", "left").groupBy(batches.columns).agg(*counts)
+
+
+def clear_superseded_batches(feed: Feed, warehouse: Warehouse, dry_run: bool = False) -> DataFrame:
+    """Take out of staging the successful batches whose every slice a later success has staged again.
+
+    The current rows and the high-water mark stay as they are, and so do the snapshot and the ledger. Returns
+    ``superseded_rows`` with whether each batch is ``purged``, or in a ``dry_run`` would be.
+    """
+    if not feed.keeps_history:
+        raise ConfigurationError(f"{feed.batch_type} keeps only its last batch anyway")
+    staging = warehouse.table(feed.staging_table)
+    batches = superseded_rows(staging.read(), feed.slice_keys, warehouse.ledger.states())
+    is_needless = F.col("status").eqNullSafe(SUCCESS) & (F.col("superseded_rows") == F.col("staged_rows"))
+    batches = materialize(batches.withColumn("purged", is_needless))
+    if not dry_run:
+        purge_batches([staging], batches.where("purged"))
+    return batches

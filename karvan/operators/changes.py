@@ -7,11 +7,12 @@ difference.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from karvan.operators.fingerprints import fingerprint_of
 from karvan.operators.joins import salted_join
+from karvan.operators.ledger import SUCCESS
 from karvan.operators.reshape import stack
 from karvan.runtime import materialize
 
@@ -70,6 +71,19 @@ def current_rows(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows_in_slices(staged, staged.groupBy(*keys).agg(F.max("batch_id").alias("batch_id")))
 
 
+def superseded_rows(staged: DataFrame, keys: Sequence[str], states: DataFrame) -> DataFrame:
+    """Each staged batch's ``status`` in the ledger, its ``staged_rows``, and how many of them are ``superseded_rows``.
+
+    A row is superseded once a later batch holds its slice and has succeeded. Any other batch may yet be purged, and
+    the earlier rows would then be current again. Only counts per slice and batch are shuffled.
+    """
+    slices = materialize(staged.groupBy(*keys, "batch_id").agg(F.count("*").alias("rows")))
+    settled = F.max(F.when(F.col("status") == SUCCESS, F.col("batch_id"))).over(Window.partitionBy(*keys))
+    marked = salted_join(slices, states.select("batch_id", "status"), "batch_id", "left").withColumn("settled", settled)
+    counts = "sum(rows) as staged_rows", "sum(if(batch_id < settled, rows, 0)) as superseded_rows"
+    return marked.groupBy("batch_id", "status").agg(*map(F.expr, counts))
+
+
 def differences_within(
     source: DataFrame, staged: DataFrame, keys: Sequence[str], finer: Sequence[str], quantity: str
 ) -> DataFrame:

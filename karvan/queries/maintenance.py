@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from karvan.jobs.dimensions import Content, IfExists, copy_tables, list_tables
 from karvan.jobs.feeds import FACTORY_INVENTORY
-from karvan.jobs.loads import clear_landed_batches
+from karvan.jobs.loads import clear_landed_batches, clear_superseded_batches
 from karvan.jobs.publishing import last_batch_id, merge_into, migrate_grain, purge_batches
 from karvan.operators import extracts
 from karvan.operators.inventory import daily_factory_stock
@@ -61,6 +61,14 @@ def purge_failed_batches(
     return purge_batches(tables, warehouse.ledger.states().where(F.col("status") == FAILED), dry_run)
 
 
+def purge_superseded_batches(
+    spark: SparkSession, data_dir: str, dry_run: bool = False, warehouse_dir: str | None = None
+) -> DataFrame:
+    """How much of each factory stock batch later loads have replaced. Those replaced in full leave staging."""
+    warehouse = _factory_warehouse(spark, data_dir, warehouse_dir, "batch_events")
+    return clear_superseded_batches(FACTORY_INVENTORY, warehouse, dry_run)
+
+
 def reconcile_before_staging(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Check every landed batch of factory stock, clear what inconsistent ones left, and tell which to extract again."""
     warehouse = _factory_warehouse(spark, data_dir, warehouse_dir, "batch_events", "extract_manifests")

@@ -23,6 +23,16 @@ SELECT table_name, batch_id, coalesce(status = 'FAILED', false) AS purged, count
 FROM stored LEFT JOIN ({BATCH_LEDGER}) USING (batch_id) GROUP BY 1, 2, 3
 """
 
+PURGE_SUPERSEDED_BATCHES = f"""
+WITH marked AS (
+    SELECT batch_id, status,
+           max(batch_id) FILTER (status = 'SUCCESS') OVER (PARTITION BY as_of_datetime, factory_id) AS settled
+    FROM stg_factory_inventory LEFT JOIN ({BATCH_LEDGER}) USING (batch_id))
+SELECT batch_id, status, count(*) AS staged_rows, count(*) FILTER (batch_id < settled) AS superseded_rows,
+       coalesce(status = 'SUCCESS', false) AND superseded_rows = staged_rows AS purged
+FROM marked GROUP BY 1, 2
+"""
+
 RECONCILE_BEFORE_STAGING = f"""
 WITH faults AS (
     SELECT batch_id, string_agg(reason, ',' ORDER BY reason) AS listed FROM ({RECONCILE_BATCHES})

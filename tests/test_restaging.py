@@ -5,15 +5,15 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from karvan.jobs.feeds import FACTORY_INVENTORY
-from karvan.jobs.loads import Load
+from karvan.jobs.feeds import DISTRIBUTOR_INVENTORY, FACTORY_INVENTORY
+from karvan.jobs.loads import Load, clear_superseded_batches
 from karvan.operators import changes, extracts
 from karvan.operators.profiles import missed_rows
 from karvan.queries import loads
 from karvan.sources import ledger
 from karvan.sources.inputs import ParquetFolder
 from karvan.sources.warehouse import Warehouse
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 
 DAY = date(2025, 6, 5)
 EARLIER = DAY - timedelta(3)
@@ -46,6 +46,33 @@ def test_only_differing_days_are_staged_and_the_snapshot_has_all_factories(frame
     assert_rows(last.published(), [(DAY, 10, 146, 5)])
 
 
+@pytest.mark.parametrize("feed", [FACTORY_INVENTORY, DISTRIBUTOR_INVENTORY], ids=lambda feed: feed.batch_type)
+def test_a_batch_is_purged_once_successes_have_replaced_all_of_it(frame, warehouse, feed):
+    def load(dated, undated, batch_id=None):
+        stock = (1, DAY, dated), (2, None, undated)
+        rows = [(place, place, 1, 10, "a", day, quantity, extracts.STOCK_STATUSES[0]) for place, day, quantity in stock]
+        return Load(feed, {"inventory_fact": frame("inventory_fact", rows)}, warehouse, DAY, "changes", batch_id)
+
+    load(1, 1).run()
+    load(2, 1).run()
+    (running := load(2, 3)).stage()
+    batches = [(1, "SUCCESS", 2, 1, False), (2, "SUCCESS", 1, 0, False), (3, "RUNNING", 1, 0, False)]
+    assert_rows(clear_superseded_batches(feed, warehouse), batches)
+
+    running.publish()
+    staging, snapshot = running.staging, running.snapshot.version()
+    current = rows_of(changes.current_rows(staging.read(), feed.slice_keys))
+    for dry_run, rows_left in ((True, 4), (False, 2)):
+        assert_rows(clear_superseded_batches(feed, warehouse, dry_run).where("purged"), [(1, "SUCCESS", 2, 2, True)])
+        assert staging.read().count() == rows_left
+
+    # Neither a scheduler's retry of the purged batch nor the next load has anything to do.
+    load(1, 1, batch_id=1).run()
+    assert load(2, 3).run().staged_rows == 0
+    assert_rows(staging.read(), current)
+    assert running.snapshot.version() == snapshot
+
+
 def test_afterwards_no_row_is_missed_and_a_second_run_stages_nothing(spark, data_dir, tmp_path):
     inputs, staging = ParquetFolder(spark, data_dir), Warehouse(spark, str(tmp_path)).table("stg_factory_inventory")
     source, earlier = extracts.factory_stock(inputs["inventory_fact"]), inputs["stg_factory_inventory"]
