@@ -33,7 +33,9 @@ def split_predicates(rows: DataFrame, columns: Sequence[str], splits: int) -> li
     for name in columns:
         if not (name.isidentifier() and isinstance(rows.schema[name].dataType, IntegralType | DateType)):
             raise ConfigurationError(f"{name!r} isn't the plain name of an integer or date column")
-    drawn = rows.select(*columns, F.xxhash64("*").alias("draw")).orderBy("draw").limit(splits * SAMPLE_ROWS_PER_SPLIT)
+    # Drawn by position. By content, all repeats of a row would be drawn together, and a few rows could fill the sample.
+    draw = F.xxhash64(F.monotonically_increasing_id()).alias("draw")
+    drawn = rows.select(*columns, draw).orderBy("draw").limit(splits * SAMPLE_ROWS_PER_SPLIT)
     sample = drawn.select(*columns).orderBy(*columns).collect()
     quantiles = dict.fromkeys(sample[len(sample) * split // splits] for split in range(splits) if sample)
     bounds = [_NEVER, *(_before(columns, cut) for cut in list(quantiles)[1:]), _ALWAYS]

@@ -12,7 +12,7 @@ from karvan.queries import loads
 from karvan.runtime import write_parquet
 from karvan.sources.exports import dealt_in_order, write_csv
 from karvan.sources.inputs import JdbcTable, JdbcTables, ParquetFolder
-from karvan.sources.splits import split_predicates
+from karvan.sources.splits import split_predicates, split_sizes
 from tests.comparing import read_csv
 
 KEYS = ["product_id", "fact_date"]
@@ -70,3 +70,10 @@ def test_dealt_rows_are_computed_once_and_their_files_are_in_order(spark, tmp_pa
     assert [tuple(map(int, row.values())) for row in read_csv(tmp_path / "out")] == sorted(keys.collect())
     assert computed.value == 2400
     assert math.ceil(parts / 2) <= len(list(tmp_path.glob("out/part-*"))) <= parts
+
+
+def test_rows_that_repeat_very_often_are_still_split_evenly(spark):
+    rows = spark.range(400_000).selectExpr("id % 400 as product_id")
+    sizes = [row.row_count for row in split_sizes(rows, split_predicates(rows, ["product_id"], 8)).collect()]
+    assert (len(sizes), sum(sizes)) == (8, 400_000)
+    assert max(sizes) < 1.3 * 400_000 / 8
