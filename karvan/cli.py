@@ -19,7 +19,8 @@ from karvan.jobs import comparisons, dimensions, planning
 from karvan.jobs.feeds import FEEDS
 from karvan.jobs.loads import Load, clear_superseded_batches, excuse_missing_feeds, refresh_feeds
 from karvan.jobs.publishing import purge_batches
-from karvan.operators.extracts import LoadMode
+from karvan.operators.extracts import LoadMode, factory_stock
+from karvan.operators.inventory import main_factories
 from karvan.operators.ledger import FAILED, INTERRUPTED
 from karvan.operators.manifests import parse_manifests
 from karvan.operators.names import resolve_products
@@ -31,6 +32,7 @@ from karvan.plans.picking import lot_expiries
 from karvan.plans.rules import planning_model
 from karvan.plans.scoring import check_plan
 from karvan.plans.settings import PRESETS, settings_for
+from karvan.plans.shared_caps import parse_caps
 from karvan.queries import audit, deliveries, loads, maintenance, sales, streams, what_if, workbooks
 from karvan.queries import planning as planning_queries
 from karvan.runtime import build_session, report_frame
@@ -142,12 +144,17 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
             raise ConfigurationError(f"Invalid --tune: {error}") from error
         method = partial(allocate_annealed, schedule=schedule, seed=options.seed)
     rules = parse_rules(Location(spark, options.rules).read_text()) if options.rules else []
-    inputs = _inputs(spark, options)
-    if options.warehouse:
-        snapshots = planning.published_snapshots(Warehouse(spark, options.warehouse), options.date)
-    else:
-        snapshots = Snapshots.from_inputs(inputs, options.date)
-    model = with_added_rules(planning_model(planning_grid(snapshots), settings), rules)
+    caps = parse_caps(Location(spark, options.caps).read_text()) if options.caps else []
+    inputs, day = _inputs(spark, options), options.date
+    warehouse = Warehouse(spark, options.warehouse) if options.warehouse else None
+    snapshots = planning.published_snapshots(warehouse, day) if warehouse else Snapshots.from_inputs(inputs, day)
+    grid = planning_grid(snapshots)
+    if caps:
+        stock = planning.staged_lots(warehouse, day)[0] if warehouse else factory_stock(inputs["inventory_fact"])
+        grid = grid.join(main_factories(stock, day), "product_id", "left")
+    model = with_added_rules(planning_model(grid, settings), rules)
+    if caps:
+        model = planning.share_capacity(model, caps, options.output)
     plan = planning.store_plan(method(model), options.output)
     planning.export_plan_csv(plan, inputs, options.output, options.with_inputs)
     totals = planning.export_plan_json(plan, inputs, options.output, options.method)
@@ -298,6 +305,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--preset", choices=PRESETS, default="default")
     add("--set", help="override a setting, such as coverage_ratio=2 or rules_off=[shipment]", **assignments)
     add("--rules", metavar="FILE", help="a YAML or JSON file of further hard and soft limits and unit costs")
+    add("--caps", metavar="FILE", help="a YAML or JSON file of limits that several products share")
     add("--method", choices=METHODS, default="exact")
     add("--schedule", choices=SCHEDULES, default="default", help="the annealing preset")
     add("--tune", help="override a part of the annealing schedule, such as max_iter=500", **assignments)

@@ -20,6 +20,7 @@ from karvan.plans.exact import allocate_exact
 from karvan.plans.grid import Snapshots, planning_grid
 from karvan.plans.rules import planning_model
 from karvan.plans.settings import Settings
+from karvan.plans.shared_caps import SharedCap, ration
 from karvan.runtime import concurrently, materialize, report_frame, task_count, write_parquet
 from karvan.schemas import TABLES
 from karvan.sources.exports import dealt_in_order, write_csv, write_json
@@ -77,6 +78,13 @@ def plan_with_rules(
     return store_plan(allocate_exact(with_added_rules(planning_model(grid, settings), rules)), output)
 
 
+def share_capacity(model: DataFrame, caps: Sequence[SharedCap], output: str) -> DataFrame:
+    """Give each product of a model its part of the ``caps``, and write their usage to ``capacity_json``."""
+    rationing = ration(model, caps)
+    write_json(rationing.usage, f"{output}/capacity_json")
+    return rationing.model
+
+
 def order_transfers(plan: DataFrame, stock: DataFrame, expiries: DataFrame, day: date, output: str) -> DataFrame:
     """Pick a stored plan's shipments from the day's factory ``stock``, and return what each position gives.
 

@@ -34,6 +34,12 @@ def daily_factory_stock(staged: DataFrame) -> DataFrame:
     return _total_stock(dated, "snapshot_date", "factory_id", "product_id")
 
 
+def main_factories(staged: DataFrame, day: date) -> DataFrame:
+    """Each product's ``factory_id``: the one that holds most of it on a day, and of several the lowest."""
+    held = _total_stock(staged.where(F.col("as_of_datetime") == day), "product_id", "factory_id")
+    return held.groupBy("product_id").agg(F.expr("min_by(factory_id, struct(-on_hand_qty, factory_id)) as factory_id"))
+
+
 def published_stock(snapshot: DataFrame, snapshot_date: date | None = None) -> DataFrame:
     """Stock per product in one published snapshot, by default the newest. Nothing is carried forward."""
     day = snapshot_date or snapshot.agg(F.max("snapshot_date")).scalar()

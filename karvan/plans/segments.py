@@ -7,6 +7,7 @@ that holds their product. Committed units are shipped at any price, so a pair's
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from karvan.operators.reshape import with_formulas
 from karvan.plans.added_rules import LOWER_LIMIT, SOFT_ADDED_RULES, UNIT_COST, UPPER_LIMIT, bounded_status, with_bounds
@@ -22,6 +23,7 @@ _STANDARD = (
 )
 # At equal prices, units that meet demand go first, and then those low in the smoothing band, as without added rules.
 _RANK = "price, past_demand, band_side, is_endless"
+_WHOLE = "order by distributor_id, start rows between unbounded preceding and unbounded following"
 
 
 def allocate_by_segments(model: DataFrame) -> DataFrame:
@@ -29,22 +31,40 @@ def allocate_by_segments(model: DataFrame) -> DataFrame:
 
     Of all least-cost plans it is one that ships least. Segments of equal rank get equal fractions of their room.
     """
+    own = f"(partition by product_id, scenario, distributor_id {_WHOLE})"
+    pairs = with_formulas(_filled(model), quantity=f"least(floor + sum(taken) over {own}, ceiling)")
+    return pairs.where("pair is not null").selectExpr("pair.*", "quantity", bounded_status("Optimal"))
+
+
+def shipment_gains(model: DataFrame) -> DataFrame:
+    """Each product's least-cost total, split into ``units`` by the ``gain``, the cost that each of them saves.
+
+    Under any lower total, the least-cost plan gives up the units that gain least. Committed units have an infinite
+    gain, and every product has a row for them.
+    """
+    on_target = "if(rank_takes > 0, least(greatest(target_left - cheaper, 0), rank_takes) / rank_takes, 0)"
+    parts = """inline(array(
+        struct(double(target_saving - price) as gain, taken * on_target as units),
+        struct(double(-price) as gain, taken * (1 - on_target) as units),
+        struct(double('inf') as gain, committed as units)))"""
+    split = with_formulas(_filled(model), on_target=on_target).selectExpr("product_id", "scenario", parts)
+    units = "if(gain = double('inf'), max(units), double(sum(cast(units as decimal(38,12))))) as units"
+    return split.where("units > 0 or gain = double('inf')").groupBy("product_id", "scenario", "gain").agg(F.expr(units))
+
+
+def _filled(model: DataFrame) -> DataFrame:
+    """The segments with the units ``taken`` of each, what its whole ``rank_takes``, and the ``cheaper`` units."""
     # A pair's last segment may have no end. Its room of 1 then only weighs the pairs equally.
     segments = with_formulas(_segments(model), room="if(is_endless, 1, length)")
     earlier = f"order by {_RANK}, distributor_id, start rows between unbounded preceding and 1 preceding"
     before = f"zeroifnull(sum(length) over (partition by product_id, scenario {earlier}))"
     queued = with_formulas(segments, before=before)
 
-    whole = "order by distributor_id, start rows between unbounded preceding and unbounded following"
-    equals = f"(partition by product_id, scenario, {_RANK} {whole})"
+    equals = f"(partition by product_id, scenario, {_RANK} {_WHOLE})"
     ranked = with_formulas(queued, cheaper=f"min(before) over {equals}", rank_room=f"sum(room) over {equals}")
     left = "greatest(worthwhile_total - cheaper, 0)"
     rank_takes = f"if(is_endless, {left}, least({left}, rank_room))"
-    filled = with_formulas(ranked, taken=f"if(room > 0, {rank_takes} / rank_room * room, 0)")
-
-    own = f"(partition by product_id, scenario, distributor_id {whole})"
-    pairs = with_formulas(filled, quantity=f"least(floor + sum(taken) over {own}, ceiling)").where("pair is not null")
-    return pairs.selectExpr("pair.*", "quantity", bounded_status("Optimal"))
+    return with_formulas(ranked, rank_takes=rank_takes, taken=f"if(room > 0, {rank_takes} / rank_room * room, 0)")
 
 
 def _segments(model: DataFrame) -> DataFrame:
@@ -74,6 +94,9 @@ def _segments(model: DataFrame) -> DataFrame:
     return priced.selectExpr(
         *("product_id", "scenario", "distributor_id", "is_feasible", "floor", "ceiling", "start", "price"),
         worthwhile_total,
+        "committed",
+        "target_gap - committed as target_left",
+        f"cast(weight_target_units as {_PRICE}) as target_saving",
         "zeroifnull(get(bends, place + 1) - start) as length",
         "get(bends, place + 1) <=> double('inf') as is_endless",
         "start >= demand_gap as past_demand",

@@ -8,15 +8,17 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from karvan.functions.numbers import rounded, rounded_half_up
 from karvan.jobs import comparisons
 from karvan.jobs.feeds import DELIVERIES
 from karvan.jobs.loads import refresh_day
-from karvan.jobs.planning import plan_with_rules
+from karvan.jobs.planning import plan_with_rules, share_capacity, staged_lots, store_plan
 from karvan.operators import extracts
 from karvan.operators.deliveries import requested_shipments
 from karvan.operators.forecasts import trend_forecast
+from karvan.operators.inventory import main_factories
 from karvan.operators.sales import selling_centers
 from karvan.plans import grid, scoring
 from karvan.plans.added_rules import CAP, COMMITMENT, LOWER_LIMIT, TOTAL_CAP, UNIT_COST, PairRule
@@ -26,6 +28,7 @@ from karvan.plans.methods import METHODS, method_named
 from karvan.plans.proportional import allocate_proportional
 from karvan.plans.rules import planning_model
 from karvan.plans.settings import PRESETS, RULES, Settings, parse_scenarios, settings_for
+from karvan.plans.shared_caps import SharedCap, ration
 from karvan.queries import SNAPSHOT_DATE
 from karvan.queries.planning import load_grid, snapshots_of
 from karvan.runtime import concurrently, materialize, scratch_path
@@ -46,6 +49,11 @@ SERVICE_RULES = (
     PairRule("stock_out", COMMITMENT, "if(eligible and inventory <= 0, greatest(0.1 * sales_ma_6, 0), null)"),
     PairRule("factory_reserve", TOTAL_CAP, "greatest(0.9 * factory_supply, 0)"),
 )
+# A factory can dispatch one usual delivery to each of its pairs, and the fleet can carry 70% of all those.
+TRANSPORT_CAPS = (
+    SharedCap("dispatch", "sum(greatest(delivery_ma_6, 0))", per="factory_id"),
+    SharedCap("fleet", "0.7 * sum(greatest(delivery_ma_6, 0))"),
+)
 
 
 def compare_presets(
@@ -157,6 +165,46 @@ def _grid_with_centers(spark: SparkSession, data_dir: str, day: date, warehouse_
     return load_grid(spark, data_dir, day, warehouse_dir).join(centers, PAIR, "left").fillna({"centers": 0})
 
 
+def plan_with_shared_caps(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SNAPSHOT_DATE,
+    caps: Sequence[SharedCap] = TRANSPORT_CAPS,
+    output: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Each product's outcome in the least-cost plan when products compete for ``caps``.
+
+    Caps may be per ``factory_id``, the factory that holds most of a product. The plan goes to ``plan``.
+    """
+    output = output or scratch_path(spark, "plan")
+    model = share_capacity(_model_with_factories(spark, data_dir, day, warehouse_dir), caps, output)
+    scores = scoring.score_products(store_plan(allocate_exact(model), output), F.max("factory_id").alias("factory_id"))
+    figures = map(rounded_half_up, ("total_quantity", "target_slack", "objective"))
+    return scores.select("product_id", "factory_id", "status", *figures)
+
+
+def shared_cap_usage(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SNAPSHOT_DATE,
+    caps: Sequence[SharedCap] = TRANSPORT_CAPS,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Where capacity is short: each pool's limit, the units wanted and shipped, and the best gain it turns away."""
+    usage = ration(_model_with_factories(spark, data_dir, day, warehouse_dir), caps).usage
+    return usage.select("cap", "pool", *(rounded_half_up(name, 4) for name in usage.columns[3:]))
+
+
+def _model_with_factories(spark: SparkSession, data_dir: str, day: date, warehouse_dir: str | None) -> DataFrame:
+    if warehouse_dir:
+        stock, _ = staged_lots(Warehouse(spark, warehouse_dir), day)
+    else:
+        stock = extracts.factory_stock(ParquetFolder(spark, data_dir)["inventory_fact"])
+    sparse = load_grid(spark, data_dir, day, warehouse_dir)
+    return planning_model(sparse.join(main_factories(stock, day), "product_id", "left"))
+
+
 def plan_scenario_file(
     spark: SparkSession, data_dir: str, scenario_file: str, day: date = SNAPSHOT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of ``queries.what_if`` in DuckDB's SQL."""
 
 from karvan.queries.deliveries_sql import NAMED_DELIVERIES
-from karvan.queries.loads_sql import DAY, VALID_SALES
+from karvan.queries.loads_sql import DAY, FACTORY_EXTRACT, VALID_SALES
 from karvan.queries.planning_sql import ALLOCATE_EXACT, planned, scenario_totals, scores_of, to_places
 from karvan.queries.sales_sql import SALES_TRENDS
 
@@ -127,3 +127,59 @@ SELECT product_id, status,
        {to_places(6, "total_quantity", "target_slack", "objective", "standard_quantity", "standard_objective")}
 FROM outcomes
 """
+
+# Defines claims: each unit worth shipping with its gain, as wanted, as dispatched and as carried.
+_RATIONED = f"""
+{planned()},
+products AS MATERIALIZED (
+    SELECT product_id, factory_id,
+           if(factory_id IS NULL, NULL, sum(coalesce(usual, 0)) OVER (PARTITION BY factory_id)) AS dispatch,
+           0.7 * sum(coalesce(usual, 0)) OVER () AS fleet
+    FROM positions
+    LEFT JOIN (SELECT product_id, sum(greatest(delivery_ma_6, 0)) AS usual FROM grid GROUP BY 1) USING (product_id)
+    LEFT JOIN (SELECT product_id, factory_id FROM ({FACTORY_EXTRACT}) WHERE fact_date = {DAY} GROUP BY 1, 2
+               QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY sum(qty) DESC, factory_id) = 1)
+    USING (product_id)),
+gains AS (
+    SELECT product_id, unnest([w_target - price, -price]) AS gain, unnest([on_target, x - on_target]) AS wanted
+    FROM (SELECT *, greatest(least(units, room), 0) AS x,
+                 least(x, greatest(0, target_gap + units - sum(units) OVER (
+                     PARTITION BY product_id ORDER BY price, distributor_id, lo))) AS on_target
+          FROM filled)),
+at_the_gate AS (
+    SELECT *, wanted * if(dispatch IS NULL, 1, least(1, greatest(0,
+                  1 + (dispatch - sum(wanted) OVER (PARTITION BY factory_id ORDER BY gain DESC))
+                      / sum(wanted) OVER (PARTITION BY factory_id, gain)))) AS dispatched
+    FROM gains JOIN products USING (product_id) WHERE wanted > 0),
+claims AS MATERIALIZED (
+    SELECT *, if(dispatched = 0, 0, dispatched * least(1, greatest(0,
+                  1 + (fleet - fsum(dispatched) OVER (ORDER BY gain DESC))
+                      / fsum(dispatched) OVER (PARTITION BY gain)))) AS carried
+    FROM at_the_gate)
+"""
+
+PLAN_WITH_SHARED_CAPS = f"""
+{_RATIONED},
+outcomes AS (
+    SELECT product_id, factory_id, status, coalesce(carried, 0)::DECIMAL(38,7) AS total_quantity,
+           greatest(target_gap - coalesce(carried, 0), 0)::DECIMAL(38,7) AS target_slack,
+           (objective + coalesce(forgone, 0))::DECIMAL(38,7) AS objective
+    FROM products JOIN least USING (product_id) JOIN goals USING (product_id) LEFT JOIN (
+        SELECT product_id, fsum(carried) AS carried, fsum(gain * (wanted - carried)) AS forgone FROM claims GROUP BY 1)
+    USING (product_id))
+SELECT product_id, factory_id, status, {to_places(6, "total_quantity", "target_slack", "objective")} FROM outcomes
+"""
+
+SHARED_CAP_USAGE = f"""
+{_RATIONED},
+entries (cap, pool, capacity, gain, wanted, admitted, shipped) AS (
+    SELECT 'dispatch', factory_id::VARCHAR, dispatch, gain, wanted, dispatched, carried FROM claims
+    UNION ALL SELECT 'fleet', 'all', fleet, gain, dispatched, carried, carried FROM claims
+    UNION ALL SELECT 'dispatch', factory_id::VARCHAR, dispatch, 0, 0, 0, 0 FROM products
+    UNION ALL SELECT 'fleet', 'all', fleet, 0, 0, 0, 0 FROM products),
+pools AS (
+    SELECT cap, pool, capacity::DECIMAL(38,5) AS capacity, fsum(wanted)::DECIMAL(38,5) AS wanted,
+           fsum(shipped)::DECIMAL(38,5) AS shipped, max(if(admitted < wanted - 1e-9, gain, 0)) AS cutoff_gain
+    FROM entries WHERE capacity IS NOT NULL GROUP BY ALL)
+SELECT cap, pool, {to_places(4, "capacity", "wanted", "shipped", "cutoff_gain")} FROM pools
+"""
