@@ -13,7 +13,7 @@ from karvan.errors import ConfigurationError
 from karvan.operators.extracts import high_water_mark
 from karvan.operators.integrity import counted, require_equal_counts, require_key
 from karvan.operators.joins import salted_join
-from karvan.operators.merge import INSERT, KEEP, regrain_snapshot, upsert
+from karvan.operators.merge import INSERT, KEEP, WITHDRAWN, regrain_snapshot, upsert
 from karvan.operators.reshape import stack
 from karvan.runtime import concurrently, materialize, report_frame, task_count
 from karvan.sources.buckets import BucketedParts, Bucketing
@@ -125,18 +125,22 @@ def merge_into(
     keys: Sequence[str],
     keep: Collection[str] = ("created_at",),
     partition_by: str | None = None,
+    withdrawn: DataFrame | None = None,
 ) -> tuple[Changes, DataFrame]:
     """Update matching rows and insert new ones. Returns the counts, and the table with each row's ``action``.
 
     With ``partition_by``, a key of few values such as the date, only the values that the source has are joined and
     rewritten. Each value's rows lie in buckets by key, so only the source is shuffled. A table that isn't stored that
     way yet, or has outgrown its buckets, is dealt out in the same pass, once. A source with a null or repeated key is
-    refused, and the table stays as it was.
+    refused, and the table stays as it was. The keys in ``withdrawn`` leave it in the same change, unless the source
+    has them too.
     """
     if partition_by not in (None, *keys):
         raise ConfigurationError(f"{partition_by} must be one of the keys {list(keys)}")
     target = table.read()
     source = conform(source, target.schema)
+    if withdrawn is not None:
+        source = stack(source, conform(withdrawn, target.select(*keys).schema).withColumn(WITHDRAWN, F.lit(True)))
 
     def verify(stored: DataFrame) -> tuple[Changes, DataFrame]:
         checks = partial(require_key, stored.where(F.col("action") != KEEP), keys)

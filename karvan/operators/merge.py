@@ -5,7 +5,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INSERT, UPDATE, KEEP = "INSERT", "UPDATE", "KEEP"
+INSERT, UPDATE, DELETE, KEEP = "INSERT", "UPDATE", "DELETE", "KEEP"
+# A source may have this column. Where it is true, the row's key is to leave the target.
+WITHDRAWN = "_withdrawn"
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], keep: Collection[str] = ()) -> DataFrame:
@@ -16,7 +18,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], keep: Coll
     """
     values = [name for name in target.columns if name not in keys]
     old = target.select(*keys, F.struct(*values).alias("old"))
-    new = source.select(*keys, F.struct(*values).alias("new"))
+    flags = [WITHDRAWN] if WITHDRAWN in source.columns else []
+    new = source.select(*keys, F.struct(*values).alias("new"), *flags)
 
     def merged(name: str) -> str:
         if name in keys:
@@ -25,7 +28,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], keep: Coll
         return f"if({stays}, old.`{name}`, new.`{name}`) as `{name}`"
 
     action = f"case when old is null then '{INSERT}' when new is null then '{KEEP}' else '{UPDATE}' end"
-    return old.join(new, list(keys), "full").selectExpr(*map(merged, target.columns), f"{action} as action")
+    joined = old.join(new, list(keys), "full").where(f"{WITHDRAWN} is not true" if flags else "true")
+    return joined.selectExpr(*map(merged, target.columns), f"{action} as action")
 
 
 def regrain_snapshot(snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from karvan.jobs.dimensions import Content, IfExists, copy_tables, list_tables
 from karvan.jobs.feeds import FACTORY_INVENTORY
+from karvan.jobs.history import correct_history
 from karvan.jobs.loads import clear_landed_batches, clear_superseded_batches
 from karvan.jobs.publishing import last_batch_id, merge_into, migrate_grain, purge_batches
 from karvan.operators import extracts
@@ -98,6 +99,25 @@ def upsert_factory_snapshot(
     return merged
 
 
+def correct_stock_history(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SNAPSHOT_DATE,
+    dry_run: bool = False,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Carry late, corrected and withdrawn factory stock into the days that the stock history has published.
+
+    Returns each row that changes with its ``action``, the ``published_qty`` and the ``source_qty``.
+    """
+    inputs, name = ParquetFolder(spark, data_dir), "snp_factory_inventory"
+    history = Warehouse(spark, warehouse_dir).adopt(inputs, name).table(name)
+    source = daily_factory_stock(extracts.factory_stock(inputs["inventory_fact"]))
+    now = datetime.combine(day, MORNING_LOAD)
+    found = correct_history(history, source, ["snapshot_date", "factory_id"], ["product_id"], now, dry_run)
+    return found.selectExpr("* except (old, new)", "old.on_hand_qty as published_qty", "new.on_hand_qty as source_qty")
+
+
 def close_interrupted_batches(
     spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE, max_days: int = 7, warehouse_dir: str | None = None
 ) -> DataFrame:

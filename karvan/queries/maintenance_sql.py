@@ -70,3 +70,15 @@ SELECT batch_id, batch_type, started_at, if(closed_now, 'FAILED', status) AS sta
 FROM (SELECT *, status = 'RUNNING' AND started_at < TIMESTAMPTZ '2025-05-29 00:00:00+00' AS closed_now
       FROM ({BATCH_LEDGER}))
 """
+
+CORRECT_STOCK_HISTORY = f"""
+WITH source AS (
+    SELECT fact_date AS snapshot_date, factory_id, product_id, sum(qty)::BIGINT AS source_qty
+    FROM ({FACTORY_EXTRACT}) WHERE fact_date IN (SELECT snapshot_date FROM snp_factory_inventory) GROUP BY 1, 2, 3),
+published AS (FROM snp_factory_inventory SEMI JOIN source USING (snapshot_date, factory_id))
+SELECT snapshot_date, factory_id, product_id,
+       CASE WHEN batch_id IS NULL THEN 'INSERT' WHEN source_qty IS NULL THEN 'DELETE' ELSE 'UPDATE' END AS action,
+       on_hand_qty AS published_qty, source_qty
+FROM published FULL JOIN source USING (snapshot_date, factory_id, product_id)
+WHERE source_qty IS NULL OR on_hand_qty IS DISTINCT FROM source_qty
+"""
