@@ -87,7 +87,7 @@ def _members_by_range(archives: DataFrame, unpack: tuple[str, ...]) -> DataFrame
     def opened(path: str) -> ZipFile | None:
         if path not in last_opened:
             last_opened.clear()
-            last_opened[path] = _open_complete(_RemoteFile(path))
+            last_opened[path] = _open_complete(RemoteFile(path))
         return last_opened[path]
 
     def directory(path: str) -> Iterator[tuple[dict, int]]:
@@ -103,14 +103,14 @@ def _members_by_range(archives: DataFrame, unpack: tuple[str, ...]) -> DataFrame
     return members.selectExpr("* except (member_no)", _FILE_NAME)
 
 
-class _RemoteFile(io.RawIOBase):
+class RemoteFile(io.RawIOBase):
     """A file that is read by ranges. A failing read fails the task; it must never pass for a damaged archive."""
 
     def __init__(self, path: str):
         scheme, host, name = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", path).groups()
         system, name = FileSystem.from_uri(f"{RANGED_SCHEMES[scheme]}://{host or ''}{quote(name)}")
         self._file = file = system.open_input_file(name)
-        self.seek, self.tell, self.seekable = file.seek, file.tell, file.seekable
+        self.seek, self.tell, self.seekable, self.readable = file.seek, file.tell, file.seekable, file.readable
 
     def readinto(self, buffer: bytearray) -> int:
         try:

@@ -87,11 +87,11 @@ class Location:
         """Make this file appear whole, or raise ``FileExistsError`` if another writer was first."""
         draft = OwnLocation(self.spark, f"{self.uri.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
         draft.write_text(text)
-        with _naming_lock:
-            if not self.exists() and self._fs.rename(draft._path, self._path):
-                return
-        draft.remove()
-        raise FileExistsError(self.uri)
+        try:
+            draft.move_to(self)
+        except FileExistsError:
+            draft.remove()
+            raise
 
     def new_folder(self, prefix: str) -> "OwnLocation":
         """Name a folder inside this one that nobody else uses."""
@@ -99,7 +99,13 @@ class Location:
 
 
 class OwnLocation(Location):
-    """A location whose name was made up in this run. Nothing else can be removed."""
+    """A location whose name was made up in this run. Nothing else can be moved or removed."""
+
+    def move_to(self, target: Location) -> None:
+        """Give this its lasting name, or raise ``FileExistsError`` if another writer was first."""
+        with _naming_lock:
+            if target.exists() or not self._fs.rename(self._path, target._path):
+                raise FileExistsError(target.uri)
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -106,13 +106,13 @@ def test_several_tasks_read_one_archive_and_none_holds_it(spark, tmp_path, monke
         return count
 
     books = {f"a/{number} é.xlsx": workbook(long_sheet(200 + number, own="A1:B9")) for number in range(24)}
-    archive, read = zipped(books | {"notes.txt": "made up", "folder/": ""}), archives._RemoteFile.readinto
+    archive, read = zipped(books | {"notes.txt": "made up", "folder/": ""}), archives.RemoteFile.readinto
     (folder := tmp_path / "odd %41 name").mkdir()
     # The second archive is cut short for this test.
     for name, content in {"large": archive, "broken": archive[:-30], "small": zipped({"b.xlsx": ""})}.items():
         (folder / f"{name}.zip").write_bytes(content)
     monkeypatch.setattr(archives, "WHOLE_ARCHIVE_BYTES", 1000)
-    monkeypatch.setattr(archives._RemoteFile, "readinto", bounded)
+    monkeypatch.setattr(archives.RemoteFile, "readinto", bounded)
 
     members = read_archive_folder(spark, str(tmp_path))
     assert_rows(members, rows_of(archive_members(read_archive_files(spark, str(tmp_path)))))
