@@ -187,8 +187,7 @@ def _parse_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1]))
     found, size = [], 0
     for file, rows in groupby(pieces, itemgetter(0)):
-        stream = io.BufferedReader(_Pieces(piece.as_py() for _, piece in rows))
-        for position, (head, payload) in enumerate(_parse_stream(stream)):
+        for position, (head, payload) in enumerate(parse_records(piece.as_py() for _, piece in rows)):
             found.append({"file": file, "position": position, "head": head, "payload": payload})
             if (size := size + len(head or file) + len(payload or b"")) >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(found, _RECORD)
@@ -196,8 +195,9 @@ def _parse_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(found, _RECORD)
 
 
-def _parse_stream(stream: io.BufferedReader) -> Iterator[tuple[bytes | None, bytes | None]]:
-    is_lost = False
+def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[bytes | None, bytes | None]]:
+    """The head and payload of each record in a stream of bytes; two nulls for a stretch that isn't one."""
+    stream, is_lost = io.BufferedReader(_Pieces(pieces)), False
     while line := stream.readline():
         if not line.strip():
             continue
