@@ -6,18 +6,20 @@ is shuffled, and a cluster that holds most of them costs no more than any other.
 """
 
 import hashlib
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karvan.errors import ConfigurationError
 from karvan.llm.bit_planes import BitPlanes, floored
 from karvan.llm.frames import work_tables
 from karvan.runtime import materialize, report_frame
+from karvan.sources.files import Location
 
 # A task holds the distances of one block to all centroids, so blocks are smaller where centroids are many.
 BLOCK_VECTORS, BLOCK_DISTANCES = 2048, 1 << 18
@@ -47,6 +49,30 @@ class Centroids:
         """Give any vectors, new ones too, their ``cluster`` and ``distance``, as ``cluster_vectors`` does."""
         return _nearest(_packed(_usable(embeddings, self.dimensions, self.scale), self), self)
 
+    def refine(self, embeddings: DataFrame, rounds: int) -> tuple["Centroids", DataFrame]:
+        """Go on from these centroids for more ``rounds``, and return what ``cluster_vectors`` does.
+
+        On the same vectors, this equals one longer run. On a corpus that has grown, the clusters keep their numbers.
+        """
+        centroids = self
+        with work_tables(embeddings.sparkSession) as store:
+            blocks = store(_packed(_usable(embeddings, self.dimensions, self.scale), self))
+            for _ in range(rounds if len(self.points) else 0):
+                before, centroids = centroids, _moved(blocks, centroids)
+                if np.array_equal(before.points, centroids.points):
+                    break
+            return centroids, materialize(_nearest(blocks, centroids))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, from which ``load`` gives exactly these centroids."""
+        about = {"scale": self.scale, "dimensions": self.dimensions, "points": self.points.tolist()}
+        Location(spark, path).create_text(json.dumps(about))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Centroids":
+        about = json.loads(Location(spark, path).read_text())
+        return cls(np.array(about["points"], object).reshape(-1, about["dimensions"]), about["scale"])
+
 
 def cluster_vectors(
     embeddings: DataFrame, clusters: int, dimensions: int, rounds: int = 10, scale: float = 64, seed: int = 0
@@ -68,13 +94,7 @@ def cluster_vectors(
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     seeds = usable.orderBy(draw.asc_nulls_last(), "embedding").limit(clusters).toArrow()["embedding"]
     centroids = Centroids(_integers(seeds.combine_chunks(), dimensions, scale).astype(object), scale)
-    with work_tables(embeddings.sparkSession) as store:
-        blocks = store(_packed(usable, centroids))
-        for _ in range(rounds):
-            before, centroids = centroids, _moved(blocks, centroids)
-            if np.array_equal(before.points, centroids.points):
-                break
-        return centroids, materialize(_nearest(blocks, centroids))
+    return centroids.refine(embeddings, rounds)
 
 
 def cluster_report(centroids: Centroids, assigned: DataFrame) -> DataFrame:
@@ -159,13 +179,15 @@ def _moved(blocks: DataFrame, centroids: Centroids) -> Centroids:
 
 
 def _nearest(blocks: DataFrame, centroids: Centroids) -> DataFrame:
+    points = centroids.points
+
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for vec_ids, _, distances in _measured(batches, centroids.points):
+        for vec_ids, _, distances in _measured(batches, points):
             least = distances.min(axis=1)
             least = pa.array(list(map(_as_long, least)) if least.dtype == object else least, pa.int64())
             yield pa.record_batch({"vec_id": vec_ids, "cluster": np.int32(distances.argmin(axis=1)), "distance": least})
 
-    if not len(centroids.points):
+    if not len(points):
         return report_frame(blocks.sparkSession, [], _ASSIGNMENT_COLUMNS)
     return blocks.mapInArrow(assign, _ASSIGNMENT_COLUMNS)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from karvan.errors import ConfigurationError
 from karvan.llm import clustering, queries
 from karvan.llm.bit_planes import BitPlanes
-from karvan.llm.clustering import cluster_report, cluster_vectors
+from karvan.llm.clustering import Centroids, cluster_report, cluster_vectors
 from karvan.sources.inputs import ParquetFolder
 from tests.comparing import assert_rows
 from tests.llm import plain
@@ -65,6 +65,19 @@ def test_huge_components_are_exact(frame, clusters):
     assert (cluster_report(centroids, assigned).first().inertia is None) == (clusters == 1)
 
 
+def test_saved_centroids_go_on_as_one_longer_run_would(spark, frame, tmp_path):
+    rows = list(enumerate([*np.random.default_rng(1).normal(0, 1, (200, 3)).tolist(), [1e30, 0.0, 0.0]]))
+    first, _ = cluster_vectors(frame(VECTORS, rows), 5, 3, rounds=1, seed=1)
+    first.save(spark, f"{tmp_path}/first.json")
+    refined, assigned = Centroids.load(spark, f"{tmp_path}/first.json").refine(frame(VECTORS, rows), 3)
+    points, expected = plain.k_means(rows, clusters=5, dimensions=3, rounds=4, scale=64, seed=1)
+    assert first.points.tolist() != refined.points.tolist() == points
+    assert_rows(assigned, expected)
+
+    cluster_vectors(frame(VECTORS), 5, 3)[0].save(spark, f"{tmp_path}/none.json")
+    assert Centroids.load(spark, f"{tmp_path}/none.json").refine(frame(VECTORS, rows), 1)[1].count() == 0
+
+
 def test_odd_rows_and_empty_table(frame):
     unusable = [None, [], [1.0], [1.0] * 100_000, [None, 1.0], [math.nan, 0.0], [0.0, -math.inf]]
     rows = [*enumerate(unusable), (None, [2.0, 2.0]), (7, [0.0, 0.0]), (7, [0.0, 0.0]), (-(2**63), [-1.0, 1e-30])]
