@@ -141,6 +141,19 @@ class Manifest:
         """
         return self._proven(self._groups.leaves())
 
+    def proofs_for(self, wanted: DataFrame) -> DataFrame:
+        """The ``proofs`` of the keys in ``wanted``, such as one shard's. Of the leaves, only their runs are windowed.
+
+        Null is a key like any other. A key gives all its leaves once, however often it is asked for, or else no row.
+        """
+        keys = materialize(wanted.select(F.struct(F.col(self.layout.key).alias("key")).alias("boxed")).distinct())
+        run = F.struct("tree", _quotient(F.col("position"), self.layout.fan_out).alias("number"))
+        leaves = self._groups.leaves().withColumns({"boxed": F.struct("key"), "run": run})
+        runs = salted_join(leaves, keys, "boxed", "left_semi").groupBy("run")
+        runs = materialize(runs.agg(F.collect_list("position").alias("asked")))
+        neighbours = leaves.join(runs, "run").withColumn("asked", F.array_contains("asked", F.col("position")))
+        return self._proven(neighbours, "asked").where("asked").drop("asked")
+
     def verify(self, rows: DataFrame) -> DataFrame:
         """The ``proofs``, each with the ``folded_root`` that its row gives now, and whether that is ``verified``.
 

@@ -81,6 +81,17 @@ def test_a_revision_equals_a_fresh_manifest_and_tells_what_changed(documents, tm
         Manifest.build(documents(), f"{tmp_path}/other", Layout(fan_out=2)).changes_since(first)
 
 
+def test_the_proofs_of_some_keys_equal_those_of_the_whole_tree(documents, tmp_path):
+    rows = [(number, f"Text {number}", f"site{number % 2}") for number in range(200)]
+    docs = documents([*rows, rows[7], (7, "elsewhere", None), (None, "no id", "site0")])
+    manifest, asked = Manifest.build(docs, str(tmp_path), Layout(fan_out=3)), [0, 7, 7, 50, 52, 199, None, 999]
+    proofs = manifest.proofs_for(documents([(doc_id, "") for doc_id in asked]))
+    found = [(*row[:4], list(map(tuple, row.proof))) for row in proofs.collect()]
+    expected = [proof for proof in plain.merkle_proofs(docs.collect(), 3) if proof[0] in asked]
+    assert len(found) == 8 and sorted(found, key=repr) == sorted(expected, key=repr)
+    assert manifest.proofs_for(documents()).count() == 0
+
+
 def test_odd_rows_and_empty_table(spark, odd_documents, documents, tmp_path):
     docs = odd_documents.withColumns({name: F.lit(0) for name in ("tree", "node", "position", "width", "proof")})
     verdicts = assert_plain_proofs(docs, tmp_path / "odd").verify(docs).collect()
