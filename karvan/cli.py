@@ -19,13 +19,13 @@ from karvan.jobs import comparisons, dimensions, planning
 from karvan.jobs.feeds import FEEDS
 from karvan.jobs.loads import Load, clear_superseded_batches, excuse_missing_feeds, refresh_feeds
 from karvan.jobs.publishing import purge_batches
-from karvan.operators.extracts import LoadMode, factory_stock
-from karvan.operators.inventory import main_factories
+from karvan.operators.extracts import LoadMode
 from karvan.operators.ledger import FAILED, INTERRUPTED
 from karvan.operators.manifests import parse_manifests
 from karvan.operators.names import resolve_products
 from karvan.plans.added_rules import parse_rules, with_added_rules
 from karvan.plans.annealing import SCHEDULES, allocate_annealed
+from karvan.plans.cartons import allocate_cartons
 from karvan.plans.grid import Snapshots, planning_grid
 from karvan.plans.methods import METHODS
 from karvan.plans.picking import lot_expiries
@@ -150,8 +150,12 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
     snapshots = planning.published_snapshots(warehouse, day) if warehouse else Snapshots.from_inputs(inputs, day)
     grid = planning_grid(snapshots)
     if caps:
-        stock = planning.staged_lots(warehouse, day)[0] if warehouse else factory_stock(inputs["inventory_fact"])
-        grid = grid.join(main_factories(stock, day), "product_id", "left")
+        grid = planning.with_factories(grid, inputs, day, warehouse)
+    if options.cartons:
+        if caps or options.method != "exact":
+            raise ConfigurationError("Whole cartons are planned by the exact method only, and without shared caps")
+        grid = planning.with_carton_sizes(grid, inputs, warehouse)
+        method = partial(allocate_cartons, carton_size="carton_size")
     model = with_added_rules(planning_model(grid, settings), rules)
     if caps:
         model = planning.share_capacity(model, caps, options.output)
@@ -306,6 +310,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--set", help="override a setting, such as coverage_ratio=2 or rules_off=[shipment]", **assignments)
     add("--rules", metavar="FILE", help="a YAML or JSON file of further hard and soft limits and unit costs")
     add("--caps", metavar="FILE", help="a YAML or JSON file of limits that several products share")
+    add("--cartons", action="store_true", help="ship whole cartons, of the sizes that the delivery sheets tell")
     add("--method", choices=METHODS, default="exact")
     add("--schedule", choices=SCHEDULES, default="default", help="the annealing preset")
     add("--tune", help="override a part of the annealing schedule, such as max_iter=500", **assignments)

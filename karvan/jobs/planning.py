@@ -14,8 +14,11 @@ from karvan.jobs import feeds
 from karvan.jobs.loads import refresh_day
 from karvan.operators.calendar import JalaliMonth
 from karvan.operators.changes import current_rows
+from karvan.operators.extracts import factory_stock
+from karvan.operators.inventory import main_factories
 from karvan.plans import picking, reports
 from karvan.plans.added_rules import PairRule, with_added_rules
+from karvan.plans.cartons import carton_sizes
 from karvan.plans.exact import allocate_exact
 from karvan.plans.grid import Snapshots, planning_grid
 from karvan.plans.rules import planning_model
@@ -65,6 +68,19 @@ def staged_lots(warehouse: Warehouse, day: date) -> tuple[DataFrame, DataFrame]:
     return current_rows(stock, feeds.FACTORY_INVENTORY.slice_keys), deliveries
 
 
+def with_factories(grid: DataFrame, inputs: Inputs, day: date, warehouse: Warehouse | None = None) -> DataFrame:
+    """Add the ``factory_id`` that holds most of each product, by the facts or by what a warehouse has staged."""
+    stock = staged_lots(warehouse, day)[0] if warehouse else factory_stock(inputs["inventory_fact"])
+    return grid.join(main_factories(stock, day), "product_id", "left")
+
+
+def with_carton_sizes(grid: DataFrame, inputs: Inputs, warehouse: Warehouse | None = None) -> DataFrame:
+    """Add each product's ``carton_size``, by the given deliveries or by those that a warehouse has staged."""
+    name = feeds.DELIVERIES.staging_table
+    sheets = warehouse.table(name).read() if warehouse else inputs[name]
+    return grid.join(carton_sizes(sheets, inputs["dim_product"]), "product_id", "left")
+
+
 def plan_day(inputs: Inputs, warehouse: Warehouse, day: date, output: str) -> DataFrame:
     """The whole day's work: publish the day's five snapshots, then store and return their least-cost plan."""
     refresh_day(inputs, warehouse, day)

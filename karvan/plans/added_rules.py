@@ -107,6 +107,12 @@ def with_added_rules(model: DataFrame, rules: Sequence[PairRule]) -> DataFrame:
     return by_product(ruled)
 
 
+def with_rule_list(model: DataFrame) -> DataFrame:
+    """Give a model without added rules an empty list of them."""
+    no_rules = F.array().cast("array<struct<name: string, kind: string, limit: double, weight: double>>")
+    return model if ADDED_RULES in model.columns else model.withColumn(ADDED_RULES, no_rules)
+
+
 def with_bounds(model: DataFrame) -> DataFrame:
     """Add what all hard rules together, standard and added, leave open to a model ``with_added_rules``.
 

@@ -21,6 +21,9 @@ _STANDARD = (
     (LOWER_LIMIT, "delivery_low", "weight_smoothing"),
     (UPPER_LIMIT, "delivery_high", "weight_smoothing"),
 )
+_TERM = "named_struct('name', '', 'kind', '{}', 'limit', {}, 'weight', {})"
+# SQL for all of a pair's soft rules, standard and added.
+SOFT_TERMS = f"concat(array({', '.join(_TERM.format(*rule) for rule in _STANDARD)}), {SOFT_ADDED_RULES})"
 # At equal prices, units that meet demand go first, and then those low in the smoothing band, as without added rules.
 _RANK = "price, past_demand, band_side, is_endless"
 _WHOLE = "order by distributor_id, start rows between unbounded preceding and unbounded following"
@@ -69,14 +72,10 @@ def _filled(model: DataFrame) -> DataFrame:
 
 def _segments(model: DataFrame) -> DataFrame:
     """One row per bend, for the segment that starts there. The last has no length, and carries the whole ``pair``."""
-    standard = ", ".join(
-        f"named_struct('name', '', 'kind', '{kind}', 'limit', {limit}, 'weight', {weight})"
-        for kind, limit, weight in _STANDARD
-    )
     pairs = with_formulas(
         with_bounds(model),
         pair=f"struct({', '.join(f'`{name}`' for name in model.columns)})",
-        terms=f"concat(array({standard}), {SOFT_ADDED_RULES})",
+        terms=SOFT_TERMS,
     )
     bends = "transform(array_append(terms.limit, ceiling), bend -> least(greatest(bend, floor), ceiling))"
     starts = with_formulas(pairs, bends=f"array_sort(array_distinct({bends}))").selectExpr(

@@ -22,7 +22,7 @@ from karvan.functions.numbers import stable_sum
 from karvan.operators.joins import salted_join
 from karvan.operators.reshape import stack, with_formulas
 from karvan.operators.running import running_totals
-from karvan.plans.added_rules import ADDED_RULES, GREATEST_NUMBER, TOTAL_CAP
+from karvan.plans.added_rules import ADDED_RULES, GREATEST_NUMBER, TOTAL_CAP, with_rule_list
 from karvan.plans.grid import by_product
 from karvan.plans.scoring import TOLERANCE
 from karvan.plans.segments import shipment_gains
@@ -32,7 +32,6 @@ from karvan.runtime import materialize
 MAX_BROADCAST_POOLS = 100_000
 
 _PRODUCT = ["product_id", "scenario"]
-_NO_RULES = "cast(array() as array<struct<name: string, kind: string, limit: double, weight: double>>)"
 # Running sums are made of whole parts of a unit, so that the order of the rows can't move a cutoff.
 _PARTS = 1e9
 
@@ -84,9 +83,8 @@ def ration(model: DataFrame, caps: Sequence[SharedCap]) -> Rationing:
     """
     if not caps or len({cap.name for cap in caps}) < len(caps):
         raise ConfigurationError("There must be a shared cap, and each must have another name")
-    ruled = model if ADDED_RULES in model.columns else with_formulas(model, **{ADDED_RULES: _NO_RULES})
     try:
-        pooled = materialize(_with_pools(ruled, caps))
+        pooled = materialize(_with_pools(with_rule_list(model), caps))
         limits = [_limits(pooled, cap, level) for level, cap in enumerate(caps)]
     except AnalysisException as error:
         raise ConfigurationError(f"A shared cap can't be worked out: {error.getMessage()}") from error

@@ -14,14 +14,14 @@ from karvan.functions.numbers import rounded, rounded_half_up
 from karvan.jobs import comparisons
 from karvan.jobs.feeds import DELIVERIES
 from karvan.jobs.loads import refresh_day
-from karvan.jobs.planning import plan_with_rules, share_capacity, staged_lots, store_plan
+from karvan.jobs.planning import plan_with_rules, share_capacity, store_plan, with_carton_sizes, with_factories
 from karvan.operators import extracts
 from karvan.operators.deliveries import requested_shipments
 from karvan.operators.forecasts import trend_forecast
-from karvan.operators.inventory import main_factories
 from karvan.operators.sales import selling_centers
 from karvan.plans import grid, scoring
 from karvan.plans.added_rules import CAP, COMMITMENT, LOWER_LIMIT, TOTAL_CAP, UNIT_COST, PairRule
+from karvan.plans.cartons import allocate_cartons
 from karvan.plans.exact import allocate_exact
 from karvan.plans.exceptions import screen_overrides
 from karvan.plans.methods import METHODS, method_named
@@ -197,12 +197,30 @@ def shared_cap_usage(
 
 
 def _model_with_factories(spark: SparkSession, data_dir: str, day: date, warehouse_dir: str | None) -> DataFrame:
-    if warehouse_dir:
-        stock, _ = staged_lots(Warehouse(spark, warehouse_dir), day)
-    else:
-        stock = extracts.factory_stock(ParquetFolder(spark, data_dir)["inventory_fact"])
-    sparse = load_grid(spark, data_dir, day, warehouse_dir)
-    return planning_model(sparse.join(main_factories(stock, day), "product_id", "left"))
+    inputs, warehouse = ParquetFolder(spark, data_dir), Warehouse(spark, warehouse_dir) if warehouse_dir else None
+    return planning_model(with_factories(load_grid(spark, data_dir, day, warehouse_dir), inputs, day, warehouse))
+
+
+def plan_whole_cartons(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SNAPSHOT_DATE,
+    output: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Each product's outcome in the least-cost plan of whole cartons, beside that of the continuous plan.
+
+    A product whose ``carton_size`` no delivery sheet tells goes in single units. The plan goes to ``plan``.
+    """
+    inputs, warehouse = ParquetFolder(spark, data_dir), Warehouse(spark, warehouse_dir) if warehouse_dir else None
+    model = planning_model(with_carton_sizes(load_grid(spark, data_dir, day, warehouse_dir), inputs, warehouse))
+    continuous = allocate_exact(model).withColumnRenamed("quantity", "standard").drop("status")
+    plan = store_plan(allocate_cartons(continuous, "carton_size"), output or scratch_path(spark, "plan"))
+    sums = "max(carton_size) as carton_size", "sum(cartons) as cartons", "sum(standard) as standard_quantity"
+    standard_objective = scoring.objective_of("standard").alias("standard_objective")
+    scores = scoring.score_products(plan, *map(F.expr, sums), standard_objective)
+    figures = map(rounded, ("total_quantity", "objective", "standard_quantity", "standard_objective"))
+    return scores.select("product_id", "status", "carton_size", "cartons", *figures)
 
 
 def plan_scenario_file(

@@ -183,3 +183,34 @@ pools AS (
     FROM entries WHERE capacity IS NOT NULL GROUP BY ALL)
 SELECT cap, pool, {to_places(4, "capacity", "wanted", "shipped", "cutoff_gain")} FROM pools
 """
+
+_COST_AT = """({x} + greatest(demand_gap - {x}, 0) + greatest(delivery_low - {x}, 0)
+    + greatest({x} - delivery_high, 0))"""
+# Every single carton that a pair could take is a row here.
+PLAN_WHOLE_CARTONS = f"""
+{planned()},
+sizes AS (
+    SELECT product_id, delivered_quantity_round_up - delivered_quantity_round_down AS carton_size
+    FROM stg_deliveries JOIN dim_product ON rtrim(product_name, ' ') = nullif(rtrim(title, ' '), '')
+    WHERE carton_size > 0 GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, carton_size) = 1),
+offers AS (
+    SELECT product_id, distributor_id, demand_gap, delivery_low, delivery_high, target_gap, supply,
+           coalesce(carton_size, 1) AS size,
+           unnest(range(0, least(supply, ceil(greatest(demand_gap, delivery_low, target_gap))::BIGINT), size)) AS lo
+    FROM model LEFT JOIN sizes USING (product_id) WHERE eligible),
+queue AS (
+    SELECT *, size * row_number() OVER (PARTITION BY product_id ORDER BY price, lo) AS total
+    FROM (SELECT *, {_COST_AT.format(x="(lo + size)")} - {_COST_AT.format(x="lo")} AS price FROM offers)),
+boxed AS (
+    SELECT model.*, coalesce(x, 0) AS x FROM model LEFT JOIN (
+        SELECT product_id, distributor_id, sum(size)::BIGINT AS x FROM queue
+        WHERE total <= supply AND price < 2 * least(size, greatest(target_gap - total + size, 0)) GROUP BY ALL)
+    USING (product_id, distributor_id)),
+outcomes AS (
+    SELECT s.*, carton_size, least.total_quantity AS standard_quantity, least.objective AS standard_objective
+    FROM ({scores_of("boxed")}) s JOIN least USING (product_id) LEFT JOIN sizes USING (product_id))
+SELECT product_id, status, carton_size, total_quantity::BIGINT // coalesce(carton_size, 1) AS cartons,
+       {to_places(6, "total_quantity", "objective", "standard_quantity", "standard_objective")}
+FROM outcomes
+"""
