@@ -4,7 +4,8 @@ One frame passes through the steps, gaining columns on the way::
 
     snapshots --planning_grid--> grid --planning_model--> model --allocate_*--> plan --score_products--> scores
 
-No rule links two products, so the frame is partitioned by product once and planned where it then lies.
+Only ``shared_caps`` link two products, and those are turned into a limit for each before planning. So the frame is
+partitioned by product once and planned where it then lies.
 By then the facts are summed to one row per distributor, so a product's group stays small even if it holds a
 third of all sales.
 """
