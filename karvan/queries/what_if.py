@@ -49,10 +49,10 @@ SERVICE_RULES = (
     PairRule("stock_out", COMMITMENT, "if(eligible and inventory <= 0, greatest(0.1 * sales_ma_6, 0), null)"),
     PairRule("factory_reserve", TOTAL_CAP, "greatest(0.9 * factory_supply, 0)"),
 )
-# A factory can dispatch one usual delivery to each of its pairs, and the fleet can carry 70% of all those.
+# A factory can dispatch one usual delivery to each of its pairs, and the fleet can carry 60% of all those.
 TRANSPORT_CAPS = (
     SharedCap("dispatch", "sum(greatest(delivery_ma_6, 0))", per="factory_id"),
-    SharedCap("fleet", "0.7 * sum(greatest(delivery_ma_6, 0))"),
+    SharedCap("fleet", "0.6 * sum(greatest(delivery_ma_6, 0))"),
 )
 
 

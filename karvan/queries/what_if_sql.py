@@ -134,7 +134,7 @@ _RATIONED = f"""
 products AS MATERIALIZED (
     SELECT product_id, factory_id,
            if(factory_id IS NULL, NULL, sum(coalesce(usual, 0)) OVER (PARTITION BY factory_id)) AS dispatch,
-           0.7 * sum(coalesce(usual, 0)) OVER () AS fleet
+           0.6 * sum(coalesce(usual, 0)) OVER () AS fleet
     FROM positions
     LEFT JOIN (SELECT product_id, sum(greatest(delivery_ma_6, 0)) AS usual FROM grid GROUP BY 1) USING (product_id)
     LEFT JOIN (SELECT product_id, factory_id FROM ({FACTORY_EXTRACT}) WHERE fact_date = {DAY} GROUP BY 1, 2
