@@ -44,7 +44,10 @@ def split_predicates(rows: DataFrame, columns: Sequence[str], splits: int) -> li
 
 def split_sizes(rows: DataFrame, predicates: Sequence[str]) -> DataFrame:
     """Each ``predicate`` with its ``split_no`` and the ``row_count`` that it selects, from one scan."""
-    counts = rows.agg(F.array(*(F.count_if(F.expr(text)) for text in predicates)).alias("counts"))
+    # An aggregate per predicate would put them all into one generated method, too long for the JVM to compile.
+    met = F.array_compact(F.array(*(F.when(F.expr(text), number) for number, text in enumerate(predicates))))
+    tallies = (F.count_if(F.col("met") == number) for number in range(len(predicates)))
+    counts = rows.select(F.explode(met).alias("met")).agg(F.array(*tallies).alias("counts"))
     sizes = counts.selectExpr("posexplode(counts) as (split_no, row_count)")
     return sizes.select("split_no", F.lit(list(predicates))[F.col("split_no")].alias("predicate"), "row_count")
 

@@ -1,6 +1,9 @@
 """Even splits of a skewed source, and of an ordered export."""
 
+import io
 import math
+import re
+from contextlib import redirect_stdout
 from unittest.mock import MagicMock
 
 import duckdb
@@ -77,3 +80,15 @@ def test_rows_that_repeat_very_often_are_still_split_evenly(spark):
     sizes = [row.row_count for row in split_sizes(rows, split_predicates(rows, ["product_id"], 8)).collect()]
     assert (len(sizes), sum(sizes)) == (8, 400_000)
     assert max(sizes) < 1.3 * 400_000 / 8
+
+
+def test_many_predicates_are_counted_by_code_that_the_jvm_compiles(spark):
+    rows = spark.range(3200).selectExpr("id % 50 as product_id", "id % 7 as day_no", "nullif(id, 5) as line_no")
+    predicates = [*split_predicates(rows, rows.columns, 32), "line_no < 10", "1 = 0"]
+    sizes = split_sizes(rows, predicates)
+    counts = [row.row_count for row in sorted(sizes.collect())]
+    assert counts == [100] * 32 + [9, 0]
+    with redirect_stdout(io.StringIO()) as plan:
+        sizes.explain("codegen")
+    # The JVM only interprets a method of more than 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan.getvalue()))) < 8000
