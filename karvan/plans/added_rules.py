@@ -38,6 +38,8 @@ CAP, COMMITMENT, TOTAL_CAP = HARD_KINDS = "cap", "commitment", "total_cap"
 UNIT_COST, LOWER_LIMIT, UPPER_LIMIT = SOFT_KINDS = "unit_cost", "lower_limit", "upper_limit"
 KINDS = HARD_KINDS + SOFT_KINDS
 GREATEST_NUMBER = 1e17
+# Each rule of a pair can add a segment, and a task sorts its segments several times. So tasks grow in number, not size.
+PAIR_RULES_PER_TASK = 150_000
 # SQL for those of a pair's added rules that cost something.
 SOFT_ADDED_RULES = f"filter({ADDED_RULES}, rule -> rule.kind in {SOFT_KINDS})"
 
@@ -104,7 +106,7 @@ def with_added_rules(model: DataFrame, rules: Sequence[PairRule]) -> DataFrame:
     if bad := numbers.where(f"not ({is_valid})").first():
         pair = f"product {bad.product_id} at distributor {bad.distributor_id}"
         raise ConfigurationError(f"The rule {bad.name} gives {pair} the limit {bad.limit} and the weight {bad.weight}")
-    return by_product(ruled)
+    return by_product(ruled, math.ceil(ruled.count() * len(rules) / PAIR_RULES_PER_TASK))
 
 
 def with_rule_list(model: DataFrame) -> DataFrame:

@@ -65,9 +65,9 @@ class Snapshots:
         )
 
 
-def by_product(rows: DataFrame) -> DataFrame:
+def by_product(rows: DataFrame, least_tasks: int = 1) -> DataFrame:
     """Spread rows over all tasks by product. Spark skips the shuffle if they lie that way already."""
-    return rows.repartition(task_count(rows.sparkSession), "product_id")
+    return rows.repartition(max(task_count(rows.sparkSession), least_tasks), "product_id")
 
 
 def planning_grid(snapshots: Snapshots) -> DataFrame:

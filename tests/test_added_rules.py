@@ -120,3 +120,12 @@ def test_rules_that_are_invalid_for_some_pair_are_refused(frame):
     for rules in [*([PairRule("own", *definition)] for definition in invalid), RULES[:1] * 2]:
         with pytest.raises(ConfigurationError):
             with_added_rules(model, rules)
+
+
+def test_more_pairs_under_rules_make_more_tasks(frame, monkeypatch):
+    model = planning_model(grid_of(frame, random_products(40, 3)), WHOLE)
+    usual = with_added_rules(model, RULES)
+    monkeypatch.setattr("karvan.plans.added_rules.PAIR_RULES_PER_TASK", 10 * len(RULES))
+    spread = with_added_rules(model, RULES)
+    assert spread.rdd.getNumPartitions() == math.ceil(model.count() / 10) > usual.rdd.getNumPartitions()
+    assert shipments_of(allocate_exact(spread)) == shipments_of(allocate_exact(usual))
