@@ -3,6 +3,7 @@
 import io
 import random
 import statistics
+from contextlib import redirect_stdout
 from datetime import date
 from xml.etree import ElementTree
 from zipfile import ZipFile
@@ -117,3 +118,12 @@ def test_several_tasks_read_one_archive_and_none_holds_it(spark, tmp_path, monke
     members = read_archive_folder(spark, str(tmp_path))
     assert_rows(members, rows_of(archive_members(read_archive_files(spark, str(tmp_path)))))
     assert members.where("size_bytes > 1000").select(F.spark_partition_id()).distinct().count() == 4
+
+
+def test_python_gets_archives_one_at_a_time(frame):
+    rows = [(number, "made-up.zip", zipped({"a.xlsx": b"x", "b.xlsx": b"y"})) for number in [*range(30), 7, None]]
+    members = archive_members(frame("delivery_archives", rows))
+    assert_rows(members.select("archive_id", "content"), [(row[0], text) for row in rows for text in (b"x", b"y")])
+    with redirect_stdout(io.StringIO()) as plan:
+        members.explain()
+    assert "FlatMapGroupsInArrow [archive_id" in plan.getvalue() and plan.getvalue().count("Exchange") == 1
