@@ -1,7 +1,7 @@
 """Simulated annealing from a scaled-down proportional plan.
 
 Products are independent, so each is a chain of its own, in which any two eligible pairs can trade. Spark spreads
-the chains over the cluster, and a task advances all of its chains together, one array operation per step.
+the chains over the cluster, and a task advances many of its chains together, one array operation per step.
 """
 
 import math
@@ -43,6 +43,8 @@ _ABOVE_FLOORS = {
 }
 # How many moves are drawn at once: enough to spread numpy's cost per call, few enough to stay in cache.
 _MOVES_PER_DRAW = 8192
+# How many chains advance together. Every step reads their pairs at random, so those must stay in cache too.
+_CHAINS_PER_SEARCH = 2048
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,7 @@ def allocate_annealed(model: DataFrame, schedule: Schedule = SCHEDULES["default"
     def search(chains: pa.Array, chain_keys: pa.Array) -> pa.Array:
         sizes, pairs = chains.value_lengths().to_numpy(), chains.flatten()
         columns = {field.name: _as_numpy(pairs.field(field.name)) for field in pairs.type}
-        best = _anneal(columns, sizes, chain_keys.to_numpy(), schedule, seed)
+        best = _anneal_in_groups(columns, sizes, chain_keys.to_numpy(), schedule, seed)
         return pa.ListArray.from_arrays(np.concatenate([[0], sizes.cumsum()]), best)
 
     rows, scale = allocate_proportional(by_product(model)), f"{schedule.initial_scale!r}d"
@@ -194,16 +196,19 @@ class _RuledChains(_Chains):
         super().__init__(pairs, sizes)
         wanted = self._sum((pairs["bends"] * (pairs["slopes"] < 0)).max(axis=1, initial=0))
         self.scale = np.maximum(self.scale, wanted).clip(max=np.minimum(self._limit, self._sum(pairs["room"])))
+        # A flat array per rule, as numpy is slow along an axis of only a few numbers.
+        self._rules = list(zip(pairs["bends"].T.copy(), pairs["slopes"].T.copy()))
 
     def attempt(self, move: _Move) -> None:
         room = self._pairs["room"].take(move.pairs[1]) - self._current.take(move.pairs[1])
         super().attempt(move._replace(length=np.minimum(move.length, room)))
 
     def _rise(self, where: np.ndarray, before: np.ndarray, after: np.ndarray, total: np.ndarray) -> np.ndarray:
-        bends, slopes = self._pairs["bends"][where], self._pairs["slopes"][where]
-        old, new = (np.maximum(slopes * (quantity[..., None] - bends), 0) for quantity in (before, after))
         # Added one rule at a time, so that the zeros which other chains' rules bring can't change the rounding.
-        added = sum(np.moveaxis(new - old, 2, 0), np.zeros(where.shape))
+        added = np.zeros(where.shape)
+        for bends, slopes in self._rules:
+            bend, slope = bends.take(where), slopes.take(where)
+            added += np.maximum(slope * (after - bend), 0) - np.maximum(slope * (before - bend), 0)
         return super()._rise(where, before, after, total) + added[0] + added[1]
 
 
@@ -226,6 +231,19 @@ def _moves(chains: _Chains, keys: np.ndarray, schedule: Schedule, seed: int) ->
         yield from map(_Move, pairs, is_transfer, length, -temperatures[steps] * np.log(1 - luck))
 
 
+def _anneal_in_groups(
+    columns: dict[str, np.ndarray], sizes: np.ndarray, keys: np.ndarray, schedule: Schedule, seed: int
+) -> np.ndarray:
+    """``_anneal`` for ``_CHAINS_PER_SEARCH`` chains at a time."""
+    bounds, result = np.concatenate([[0], sizes.cumsum()]), np.empty(sizes.sum())
+    for first in range(0, len(sizes), _CHAINS_PER_SEARCH):
+        last = min(first + _CHAINS_PER_SEARCH, len(sizes))
+        group, pairs = slice(first, last), slice(bounds[first], bounds[last])
+        own = {name: values[pairs] for name, values in columns.items()}
+        result[pairs] = _anneal(own, sizes[group], keys[group], schedule, seed)
+    return result
+
+
 def _anneal(
     columns: dict[str, np.ndarray], sizes: np.ndarray, keys: np.ndarray, schedule: Schedule, seed: int
 ) -> np.ndarray:

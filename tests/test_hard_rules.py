@@ -4,8 +4,10 @@ import itertools
 import math
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
+from karvan.plans import annealing
 from karvan.plans.added_rules import PairRule, with_added_rules
 from karvan.plans.annealing import allocate_annealed
 from karvan.plans.exact import allocate_exact
@@ -13,7 +15,7 @@ from karvan.plans.methods import METHODS
 from karvan.plans.proportional import allocate_proportional
 from karvan.plans.rules import planning_model
 from karvan.plans.scoring import as_plan, check_plan, score_products
-from karvan.plans.settings import Settings
+from karvan.plans.settings import SOFT_RULES, Settings
 from karvan.queries import what_if
 from karvan.runtime import materialize
 from tests.comparing import assert_rows, rows_of
@@ -141,3 +143,15 @@ def test_no_method_beats_the_exact_one_on_the_sample(spark, data_dir):
     for row in rows:
         assert row.status == "Infeasible" if row.violated else exact[row.product_id].status == "Optimal"
         assert row.objective >= exact[row.product_id].objective - 1e-5
+
+
+def test_annealing_in_small_groups_changes_no_plan(monkeypatch):
+    draw, sizes = np.random.default_rng(0), np.array([3, 1, 4, 2, 5])
+    names = ("start_quantity", "demand_gap", "delivery_low", "delivery_high", "target_gap", *SOFT_RULES.values())
+    columns = {name: draw.random(15) * 9 for name in names} | {"eligible": np.arange(15) % 4 < 3}
+    columns |= {"supply_limit": np.full(15, 60.0), "room": np.full(15, 20.0)}
+    columns |= {"bends": draw.random((15, 2)) * 9, "slopes": draw.normal(size=(15, 2))}
+    search = columns, sizes, draw.integers(1 << 60, size=5), annealing.SCHEDULES["fast"], 0
+    monkeypatch.setattr(annealing, "_CHAINS_PER_SEARCH", 2)
+    together = annealing._anneal(*search).tolist()
+    assert annealing._anneal_in_groups(*search).tolist() == together != columns["start_quantity"].tolist()
