@@ -102,7 +102,7 @@ def test_odd_rows_a_long_text_and_an_empty_table(odd_documents, documents):
     assert_rows(scan_secrets(odd_documents), [(row[0], []) for row in ODD_ROWS])
     long_text = "é" * 3_000_000 + " token=made-up"
     found = spans_by_id(scan_secrets(documents([(1, long_text), (2, "ab")]).coalesce(1)))
-    assert found == {1: [("assign", 3_000_007, 3_000_014)], 2: []}
+    assert found == {1: [("assign", 3_000_001, 3_000_014)], 2: []}
     assert scan_secrets(documents()).count() == 0
 
 
@@ -121,3 +121,13 @@ def test_a_password_in_an_address_is_found_at_any_length(documents):
     texts = [f"db://{'u' * user}:{'p' * password}@host" for user, password in lengths] + ["://u:" * 100_000]
     expected = [[("url_password", 6 + user, 6 + user + password)] for user, password in lengths] + [[]]
     assert spans_by_id(scan_secrets(documents(enumerate(texts)))) == dict(enumerate(expected))
+
+
+def test_an_assignment_spans_its_name_and_only_its_value_must_be_long(documents):
+    texts = ["😀 Token = 'abcdef'", "password=abcde", "api_key:" + "0a" * 12, "secret=AKIA" + "Z" * 16]
+    assert spans_by_id(scan_secrets(documents(enumerate(texts)))) == {
+        0: [("assign", 2, 17)],
+        1: [],
+        2: [("assign", 0, 32), ("hex", 8, 32)],
+        3: [("assign", 0, 27), ("access", 7, 27)],
+    }
