@@ -16,6 +16,7 @@ from karvan.queries import workbooks as queries
 from karvan.sources import workbooks
 from karvan.sources.archives import archive_members, read_archive_files, read_loose_workbooks
 from karvan.sources.inputs import Source
+from karvan.sources.sheet_xml import BLOCK, block_rows
 from karvan.sources.xlsx import Workbook
 from tests.comparing import assert_rows, read_json, rows_of, run_sql
 from tests.plain_workbooks import HEADERS, read_archives
@@ -278,3 +279,31 @@ def test_the_feed_takes_a_catalog_with_zip_files_or_loose_workbooks(spark, frame
         sources = Source("catalog", "site"), Source(kind, str(folder.parent))
         report = refresh_from_sources(warehouse, SNAPSHOT_DATE, *sources, feeds=[DELIVERIES])
         assert_rows(report, [(DELIVERIES.batch_type, kind, "SUCCESS", 2, 1, 3.5)])
+
+
+def test_plain_cells_are_read_without_the_xml_parser_and_mean_the_same(frame):
+    # Deliberately odd cells, made up for this test.
+    kinds = ["", ' t="s"', ' s="1"', ' t="n" s="1"', ' s="0" t="b"', ' t="d"', ' t="str"', ' t="inlineStr"']
+    values = ["", "0", " 1 ", "1e3", "NaN", "true", "2024-01-30", " ", "a\n&amp;lt; &lt;row&gt; &quot;&apos;$1\\ é😀"]
+    contents = ["", "<f>A1&lt;2</f>", *(f'<f t="shared" si="0"/><v>{value}</v>' for value in values)]
+    contents += [f'<is><t xml:space="preserve">{value}</t></is>' for value in values]
+    rows = ["".join(f'<c r="A{chr(65 + n)}1"{kind}>{text}</c>' for n, text in enumerate(contents)) for kind in kinds]
+    plain = "".join(f'<row spans="1:2">{row}\n<c r="XFD1" s="1"/></row>' for row in rows)
+
+    def cells(xml):
+        block = {"xml": xml, "row_numbers": list(range(len(rows))), "strings": [[(0, "shared")]], "day_offset": 0}
+        blocks = frame(f"body {BLOCK}", [(block | {"date_styles": [False, True]},)])
+        return blocks.select(block_rows("body")).first()[0]
+
+    by_parser = cells(f"<sheetData><!-- other markup -->{plain}</sheetData>")
+    assert {cell.kind for row in by_parser for cell in row.cells if cell} == {"text", "number", "date", "boolean"}
+    assert cells(f"<sheetData>{plain}</sheetData>") == by_parser
+    # The parser would refuse a block that isn't closed.
+    assert cells(f"<sheetData>{plain}") == by_parser
+
+
+def test_references_and_line_ends_in_plain_cells_are_resolved(files):
+    texts = {"&#1705;&#x41;": "کA", "one\r\ntwo": "one\ntwo"}
+    books = (workbook(Sheet("a", {2: [Raw('t="str"', f"<v>{text}</v>")]}, {"t": "A1:A2"})) for text in texts)
+    cells = workbooks.read_tables(files(*({named("a"): book} for book in books)))
+    assert_rows(cells.select("archive_id", "text_value"), enumerate(texts.values()))
