@@ -307,3 +307,12 @@ def test_references_and_line_ends_in_plain_cells_are_resolved(files):
     books = (workbook(Sheet("a", {2: [Raw('t="str"', f"<v>{text}</v>")]}, {"t": "A1:A2"})) for text in texts)
     cells = workbooks.read_tables(files(*({named("a"): book} for book in books)))
     assert_rows(cells.select("archive_id", "text_value"), enumerate(texts.values()))
+
+
+def test_small_files_make_tasks_by_their_bytes_and_not_by_their_number(spark, tmp_path, monkeypatch):
+    for number in range(300):
+        (tmp_path / f"{number}.xlsx").write_bytes(b"made up")
+    found = read_loose_workbooks(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() == 4 and found.where("length(content) = 7").count() == 300
+    monkeypatch.setattr("karvan.sources.archives.FILE_BYTES_PER_TASK", 50 * 7)
+    assert read_loose_workbooks(spark, str(tmp_path)).rdd.getNumPartitions() == 6
