@@ -135,3 +135,20 @@ def test_more_workbooks_make_more_tasks(frame, monkeypatch):
     monkeypatch.setattr(workbooks, "WORKBOOK_BYTES_PER_TASK", 2 * len(book))
     blocks = workbooks.table_blocks(files)
     assert blocks.rdd.getNumPartitions() == 12 and blocks.where("body is not null").count() == 24
+
+
+def test_a_large_workbook_is_cut_by_ranges_however_small_its_share(frame, monkeypatch):
+    def noting(ranges, rows_per_block):
+        dealt.append((rows_of(ranges.select("member_path").distinct()), ranges.rdd.getNumPartitions()))
+        return large_workbooks.cut_ranges(ranges, rows_per_block)
+
+    large, small = (workbook(long_sheet(rows, lots=f"A1:F{rows}")) for rows in (60, 10))
+    assert len(large) < 40 * len(small) / 8
+    files = members_of(frame, {"large": large} | {f"small {number}": small for number in range(40)})
+    cells, dealt = rows_of(workbooks.read_tables(files)), []
+    monkeypatch.setattr(workbooks, "cut_ranges", noting)
+    monkeypatch.setattr(workbooks, "SMALL_WORKBOOK_BYTES", 0)
+    monkeypatch.setattr(workbooks, "WORKBOOK_BYTES_PER_TASK", len(large) - 1)
+    monkeypatch.setattr(large_workbooks, "RANGE_BYTES", 1000)
+    assert_rows(workbooks.read_tables(files), cells)
+    assert dealt == [([("large.xlsx",)], 12)]
